@@ -1,0 +1,78 @@
+"""Sets of days, and look-backs and as-of lookups over them that need no range join."""
+
+from __future__ import annotations
+
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _literals(days: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+
+
+class Calendar:
+    """Distinct days in order.
+
+    However large a table grows it gains one date a day, so its dates fit in a plan as literals. There they prune
+    partitions, and one plan serves a single day as well as a backfill of years.
+    """
+
+    def __init__(self, days: Iterable[date]) -> None:
+        self._days = sorted(set(days))
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str = "snapshot_date") -> Calendar:
+        """The days on which a table has rows."""
+        return cls(row[0] for row in rows.select(column).distinct().collect() if row[0] is not None)
+
+    def __iter__(self) -> Iterator[date]:
+        return iter(self._days)
+
+    def __len__(self) -> int:
+        return len(self._days)
+
+    @property
+    def first(self) -> Column:
+        """The earliest day, or null if there is none."""
+        return F.lit(min(self._days, default=None)).cast("date")
+
+    @property
+    def last(self) -> Column:
+        """The latest day, or null if there is none."""
+        return F.lit(max(self._days, default=None)).cast("date")
+
+    def newest(self, count: int = 1, *, before: date | None = None) -> Calendar:
+        """The newest days, optionally among those strictly before a date."""
+        return Calendar([day for day in self._days if before is None or day < before][-count:])
+
+    def contains(self, column: str = "snapshot_date") -> Column:
+        """Whether a date column holds one of the days."""
+        return F.expr(f"{column} IN ({_literals(self._days)})") if self._days else F.lit(False)
+
+    def repeat(self, rows: DataFrame, name: str = "as_of") -> DataFrame:
+        """Every row once for every day."""
+        return rows.withColumn(name, F.explode(F.expr(f"CAST(array({_literals(self._days)}) AS array<date>)")))
+
+    def spread(self, rows: DataFrame, start: str, end: str, name: str = "as_of") -> DataFrame:
+        """Every row once for each of the days from its ``start`` to its ``end``. A null end is open."""
+        first, last = F.greatest(start, self.first), F.least(end, self.last)
+        return rows.where(first <= last).withColumn(name, F.explode(F.sequence(first, last))).where(self.contains(name))
+
+    def carry_forward(self, rows: DataFrame, derive: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """For each day, as ``as_of``, the rows of the newest snapshot on or before it.
+
+        ``derive`` transforms the snapshots that are needed, once each, before they are repeated.
+        """
+        stored = list(Calendar.of(rows))
+        served: dict[date, list[date]] = {}
+        for day in self._days:
+            if earlier := bisect_right(stored, day):
+                served.setdefault(stored[earlier - 1], []).append(day)
+        needed = rows.where(Calendar(served).contains())
+        pairs = ", ".join(f"{_literals([snapshot])}, array({_literals(days)})" for snapshot, days in served.items())
+        days_served = F.expr(f"CAST(map({pairs}) AS map<date, array<date>>)[snapshot_date]")
+        return (derive(needed) if derive else needed).withColumn("as_of", F.explode(days_served))

@@ -1,0 +1,61 @@
+"""Choosing rows from tables in which rows repeat, arrive late and get corrected."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, position: str
+) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1 in the column ``position``.
+
+    Spark applies the limit in every task before the shuffle, so a huge group never gathers in one place.
+    """
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(position, number).where(f"{position} <= {limit:d}")
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    """The first row of each key in the given order. Null keys are equal."""
+    return top_per_group(rows, key, order, 1, "_first").drop("_first")
+
+
+def current_rows(rows: DataFrame, key: Sequence[str], version: str = "row_id") -> DataFrame:
+    """The latest version of each key, once, however often it landed."""
+    return first_per_key(rows, key, F.desc(version))
+
+
+def newest_date(rows: DataFrame) -> Column:
+    """The greatest ``snapshot_date`` of the rows, as a scalar subquery."""
+    return rows.agg(F.max("snapshot_date")).scalar()
+
+
+def newest_snapshot(rows: DataFrame) -> DataFrame:
+    """The rows of the newest date. The comparison reaches the scan, which skips every other date."""
+    return rows.where(F.col("snapshot_date") == newest_date(rows))
+
+
+def explode_numbered(rows: DataFrame, items: Column | str, position: str, item: str = "item") -> DataFrame:
+    """One row per element of a list, with its position counted from 1.
+
+    For a plain ``posexplode`` Spark adds a non-empty test on the list and pushes it below the expression that
+    builds the list, so a JSON or CSV body would be parsed three times. The outer form parses it once.
+    """
+    exploded = rows.select("*", F.posexplode_outer(items).alias(position, item))
+    return exploded.where(f"{position} IS NOT NULL").withColumn(position, F.expr(f"{position} + 1"))
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all tables, matched by column name. Columns that a table lacks are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
+def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Exactly the given columns, in order and type. Those that the rows lack are null."""
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in types.items())
+    )

@@ -1,0 +1,116 @@
+"""Stored tables with one folder per date, in Parquet or CSV, that are safe to write again."""
+
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from chartlens.operators.calendar import Calendar
+from chartlens.operators.snapshots import current_rows
+from chartlens.sources.csv_files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, flatten_lists
+from chartlens.sources.storage import Location, no_rows
+
+_PENDING = "_pending"
+_STAGED = "_STAGED"
+_APPLIED = "_APPLIED"
+
+
+class DatedTable:
+    """A Parquet table partitioned by a date column. Writes touch only the dates they hold; one writer at a time."""
+
+    def __init__(self, folder: Location, schema: StructType | str, date_column: str = "snapshot_date") -> None:
+        self.folder = folder
+        self.schema = schema
+        self.date_column = date_column
+
+    @property
+    def _partition(self) -> str:
+        return self.date_column
+
+    def days(self) -> list[date]:
+        """The stored dates, from the folder names alone."""
+        prefix = f"{self._partition}="
+        names = [name for name in self.folder.names() if name.startswith(prefix)]
+        return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """All rows, or those of some dates. A table that was never written is empty."""
+        if days is None:
+            folders = [self.folder] if self.folder.exists() else []
+        else:
+            folders = [self.folder / f"{self._partition}={day}" for day in self._stored_among(days)]
+        return self._load([folder.path for folder in folders]) if folders else no_rows(self.folder.spark, self.schema)
+
+    def replace_days(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Replace the dates that the rows hold, and leave all others as they are. ``order`` sorts each file."""
+        self._writer(rows, order).parquet(self.folder.path)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows in place of all stored rows with the same key. A key never spans two dates."""
+        self._merge(rows, lambda stored: stored.join(rows, list(key), "left_anti").unionByName(rows))
+
+    def upsert_versions(self, rows: DataFrame, key: Sequence[str], version: str) -> None:
+        """Keep the greatest version of every key, whichever side it is on, so that arrival order does not matter."""
+        self._merge(rows, lambda stored: current_rows(stored.unionByName(rows), key, version))
+
+    def _merge(self, rows: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the dates that ``rows`` touch with ``revise(stored rows of those dates)``.
+
+        Replacing a date is not atomic on plain files. The new content is therefore staged in full first, so that
+        :meth:`recover` can finish a replacement that a stop interrupted.
+        """
+        self.recover()
+        overlap = self._stored_among(Calendar.of(rows, self.date_column)) if self.folder.exists() else []
+        stored = self.read(overlap)
+        revised = revise(stored).select(stored.columns)
+        if not overlap:
+            self.replace_days(revised)
+            return
+        with (self.folder / _PENDING).working_folder() as staging:
+            revised.write.parquet(staging.path)
+            (staging / _STAGED).touch()
+            self._apply(staging)
+
+    def recover(self) -> None:
+        """Finish a merge that was staged in full but stopped before all its dates were replaced."""
+        pending = self.folder / _PENDING
+        for staging in (pending / name for name in pending.names()):
+            if (staging / _STAGED).exists() and not (staging / _APPLIED).exists():
+                self._apply(staging)
+
+    def _stored_among(self, days: Iterable[date]) -> list[date]:
+        return [day for day in days if (self.folder / f"{self._partition}={day}").exists()]
+
+    def _apply(self, staging: Location) -> None:
+        self.replace_days(self.folder.spark.read.schema(self.schema).parquet(staging.path))
+        (staging / _APPLIED).touch()
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        return self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths)
+
+    def _writer(self, rows: DataFrame, order: Sequence[str]) -> DataFrameWriter:
+        # Rebalancing gives a small date one file and spreads a large one over as many tasks as it needs.
+        arranged = rows.hint("rebalance", self._partition).sortWithinPartitions(self._partition, *order)
+        return arranged.write.partitionBy(self._partition).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
+class DatedCsv(DatedTable):
+    """The same as UTF-8 CSV with a header, in folders named ``date=...``.
+
+    The files keep the date column, so each can be handed on alone. Null is blank, and lists are joined by pipes.
+    """
+
+    @property
+    def _partition(self) -> str:
+        return "date"
+
+    def replace_days(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Replace the dates that the rows hold, and leave all others as they are. ``order`` sorts each file."""
+        dated = flatten_lists(rows).withColumn(self._partition, F.col(self.date_column))
+        self._writer(dated, order).options(**CSV_WRITE_OPTIONS).csv(self.folder.path)
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(self.schema).options(**CSV_READ_OPTIONS, basePath=self.folder.path)
+        return reader.csv(paths).drop(self._partition)

@@ -1,0 +1,124 @@
+"""Locations on any file system that Spark can reach, and scratch tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from chartlens.errors import SharedFolderError
+
+_CHOOSING_FOLDER = threading.Lock()
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder, handled through Hadoop's file system so that local, HDFS and object-store paths all work."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def _resolve(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self) -> bool:
+        """Whether anything is stored here."""
+        files, path = self._resolve()
+        return files.exists(path)
+
+    def is_folder(self) -> bool:
+        """Whether a folder, and not a file or nothing, is stored here."""
+        files, path = self._resolve()
+        return files.isDirectory(path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        files, path = self._resolve()
+        return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
+
+    def touch(self) -> None:
+        """Create an empty marker file."""
+        files, path = self._resolve()
+        files.create(path).close()
+
+    def join_files(self, parts: Iterable[Location]) -> None:
+        """Stream the parts into this one file, which readers see only once it is whole."""
+        jvm, settings = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        files, path = self._resolve()
+        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+        target = files.create(draft)
+        try:
+            for part in parts:
+                part_files, part_path = part._resolve()
+                source = part_files.open(part_path)
+                try:
+                    jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, target, settings, False)
+                finally:
+                    source.close()
+        finally:
+            target.close()
+        # Not every file system renames onto an existing file.
+        if not files.rename(draft, path):
+            jvm.org.apache.hadoop.fs.FileUtil.copy(files, draft, files, path, True, True, settings)
+
+    @contextmanager
+    def working_folder(self) -> Iterator[Location]:
+        """A new, uniquely named folder in this one. It is removed if the block succeeds and kept if it fails."""
+        folder = self / uuid.uuid4().hex
+        yield folder
+        files, path = folder._resolve()
+        files.delete(path, True)
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
+    context = spark.sparkContext
+    with _CHOOSING_FOLDER:
+        named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not named:
+            if not context.master.startswith("local"):
+                raise SharedFolderError("set spark.checkpoint.dir to a folder that every executor can reach")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="chartlens-"))
+            named = context.getCheckpointDir()
+    return Location(spark, named)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a scratch table that lasts until the application ends.
+
+    Unlike a cache, the table outlives any executor. It also cuts the plan, lets each reader prune columns and tells
+    the optimizer the true size of the rows before it picks a join strategy.
+    """
+    spark = rows.sparkSession
+    scratch = shared_folder(spark) / f"chartlens-scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(scratch.path)
+    files, path = scratch._resolve()
+    files.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(scratch.path)
+
+
+def read_parquet(source: Location, schema: StructType | str) -> DataFrame:
+    """A Parquet table with a declared schema. One that was never written is empty."""
+    return source.spark.read.schema(schema).parquet(source.path) if source.exists() else no_rows(source.spark, schema)
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A handful of rows as literals in the plan, which needs no Python worker to produce them."""
+    values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(values.cast(f"array<struct<{schema}>>")))
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, and it drops the joins and unions that use it."""
+    return spark.createDataFrame([], schema).limit(0)
