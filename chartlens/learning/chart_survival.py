@@ -12,6 +12,7 @@ from chartlens.sources.storage import materialize
 HORIZON_DAYS = 7
 
 _UNKNOWN_AGE_DAYS = 180
+_FEATURE_STEP = 0.125
 _TRACK = ("chart_id", "apple_track_id")
 
 
@@ -72,7 +73,7 @@ def predict(rows: DataFrame, cutoff: Column) -> tuple[DataFrame, PipelineModel |
         .where(f"days_to_cutoff = 0 OR (days_to_cutoff >= {HORIZON_DAYS} AND survived IS NOT NULL)")
     )
     examples = days.where("days_to_cutoff > 0").withColumn("label", F.col("survived").cast("double"))
-    model = linear.fit(examples, list(features), "binomial")
+    model = linear.fit(linear.condensed(examples, list(features), _FEATURE_STEP), list(features), "binomial")
     predicted = linear.predict(model, days.where("days_to_cutoff = 0"), 1 / (1 + F.col("depth_squared")))
     chances = predicted.selectExpr(
         *_TRACK, "snapshot_date AS cutoff_date", "chart_rank", "survived", "prediction AS probability"

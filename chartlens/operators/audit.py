@@ -1,10 +1,13 @@
-"""Checking that every dataset delivered on every day."""
+"""Checking that every dataset delivered on every day, and that the master tables agree with each other."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlens.functions.parsing import utc_date
+from chartlens.functions.text import match_key
+from chartlens.operators.attribution import usable
 from chartlens.operators.snapshots import union_all
 
 _FILLED = {
@@ -62,3 +65,38 @@ def with_warning(audit: DataFrame) -> DataFrame:
         F.col("subscribers_filled") == 0, "subscribers_empty"
     )
     return audit.withColumn("warning", warning)
+
+
+def arrival_delays(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per whole days of delay: how many keys of a snapshot table first landed then, and how many last changed then."""
+    delay = F.datediff(utc_date(F.unix_seconds("landed_at")), "snapshot_date")
+    keys = rows.groupBy(*key).agg(F.min(delay).alias("first"), F.max_by(delay, "row_id").alias("final"))
+    events = keys.selectExpr("stack(2, first, 1, 0, final, 0, 1) AS (days_late, landed, settled)")
+    return events.groupBy("days_late").agg(F.sum("landed").alias("keys_landed"), F.sum("settled").alias("keys_settled"))
+
+
+def _shared(rows: DataFrame, subject: str, value: Column) -> DataFrame:
+    """The subjects that have a value in common with another."""
+    claims = rows.select(F.col(subject).alias("subject"), value.alias("detail")).where("detail != ''")
+    return claims.join(claims.groupBy("detail").count().where("count > 1"), "detail", "left_semi")
+
+
+def _dangling(rows: DataFrame, subject: Column, link: str, target: DataFrame) -> DataFrame:
+    """The subjects whose link leads to no row of the target."""
+    lost = rows.dropna(subset=link).join(target, link, "left_anti")
+    return lost.select(subject.alias("subject"), F.col(link).alias("detail"))
+
+
+def master_problems(roster: DataFrame, agencies: DataFrame, tracks: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Entries of the hand-kept tables that make figures count twice, match ambiguously or go uncredited."""
+    provider_id = F.concat_ws(":", "platform", "external_artist_id")
+    problems = {
+        "shared_channel": _shared(roster, "artist_name_en", F.col("youtube_channel_id")),
+        "shared_store_id": _shared(roster, "artist_name_en", F.col("apple_artist_id")),
+        "ambiguous_name": _shared(roster, "artist_name_en", match_key("artist_name_en")),
+        "shared_video": _shared(tracks, "track_id", F.col("youtube_video_id")),
+        "unknown_agency": _dangling(roster, F.col("artist_name_en"), "agency", agencies),
+        "track_of_unknown_artist": _dangling(tracks, F.col("track_id"), "artist_name_en", roster),
+        "id_of_unknown_artist": _dangling(usable(crosswalk), provider_id, "artist_name_en", roster),
+    }
+    return union_all(rows.selectExpr(f"'{name}' AS problem", "subject", "detail") for name, rows in problems.items())

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlens.functions.measures import percent
-from chartlens.operators.snapshots import current_rows, union_all
+from chartlens.operators.snapshots import colocated, current_rows, union_all
 from chartlens.rules import STORE, STREAMING, UNREGISTERED, UNREGISTERED_IN_GENRE, WEEKLY
 
 PLATFORMS = {"apple_chart": STORE, "line_chart": STREAMING, "weekly_chart": WEEKLY}
@@ -57,11 +57,13 @@ def current_entries(rows: DataFrame) -> DataFrame:
     return current_rows(rows, [*ISSUE, "chart_rank"])
 
 
-def with_points(entries: DataFrame) -> DataFrame:
-    """Add ``chart_size`` and ``points``: the size for the top place, one less per place below, and at least 1.
+def scored_entries(rows: DataFrame) -> DataFrame:
+    """The entries with ``chart_size`` and ``points``: the size at the top, one less per place below, and at least 1.
 
-    Pass whole issues, since the size counts every place. The window holds one issue, so a chart's depth bounds it.
+    Pass all rows of an issue, since the size counts every place. The window holds one issue's current rows, so a
+    chart's depth bounds it.
     """
+    entries = current_entries(colocated(rows, *ISSUE))
     sized = entries.withColumn("chart_size", F.count("*").over(Window.partitionBy(*ISSUE)))
     return sized.withColumn("points", F.expr("if(chart_rank IS NULL, NULL, greatest(chart_size - chart_rank + 1, 1))"))
 

@@ -25,9 +25,10 @@ def join_contained(
     characters, at least one. Every matching pair comes out once. Artists with a small catalogue are joined directly,
     which bounds the comparisons per title; prolific ones go through an index of key fragments.
     """
-    titles = titles.where(F.length("title_key") >= min_length)
     catalogue = catalogue.where(F.length("track_key") >= min_length).dropna(subset=[artist])
-    matches = "contains(title_key, track_key)" + (" OR contains(track_key, title_key)" if either_way else "")
+    matches, title_is_long = "contains(title_key, track_key)", f"length(title_key) >= {min_length:d}"
+    if either_way:
+        matches += f" OR ({title_is_long} AND contains(track_key, title_key))"
     prolific = catalogue.groupBy(artist).count().where(F.col("count") > small_catalogue).select(artist)
     if prolific.isEmpty():
         return titles.join(catalogue, artist).where(matches)
@@ -39,9 +40,8 @@ def join_contained(
         _join_on_anchors(titles, "title_key", large, "track_key", artist),
     ]
     if either_way:
-        within_tracks = _join_on_anchors(
-            large, "track_key", titles.join(prolific, artist, "left_semi"), "title_key", artist
-        )
+        their_titles = titles.where(title_is_long).join(prolific, artist, "left_semi")
+        within_tracks = _join_on_anchors(large, "track_key", their_titles, "title_key", artist)
         pairs.append(within_tracks.where("title_key != track_key"))
     return union_all(pairs)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartlens.functions.measures import at_least_zero, or_zero
 from chartlens.operators.calendar import Calendar
-from chartlens.operators.charts import ISSUE, with_points
+from chartlens.operators.charts import ISSUE, scored_entries
 from chartlens.operators.tracks import resolve_titles
 from chartlens.rules import SCORING, STORE, STREAMING, WEEKLY, ScoringRules
 from chartlens.sources.storage import materialize
@@ -29,10 +29,10 @@ def source_names(sources: Column | str, rules: ScoringRules = SCORING) -> Column
     return F.filter(F.lit(_source_labels(rules)), lambda _, bit: F.getbit(sources, bit) == 1)
 
 
-def scoring_entries(entries: DataFrame, days: Calendar, daily_span: int, rules: ScoringRules = SCORING) -> DataFrame:
-    """The entries that score on any of the days, with ``points``, their ``sources`` bit and ``counts_until``."""
+def _counting_entries(chart_rows: DataFrame, days: Calendar, daily_span: int, rules: ScoringRules) -> DataFrame:
+    """The entries that count on any of the days, with ``points``, their ``sources`` bit and ``counts_until``."""
     is_weekly = F.col("platform") == WEEKLY
-    known = entries.where(F.col("snapshot_date") <= days.last)
+    known = chart_rows.where(F.col("snapshot_date") <= days.last)
     by_chart = Window.partitionBy("chart_id").orderBy("snapshot_date")
     weekly_issues = (
         known.where(is_weekly)
@@ -43,7 +43,7 @@ def scoring_entries(entries: DataFrame, days: Calendar, daily_span: int, rules:
     expires_on = F.when(is_weekly, F.col("displaced_on")).otherwise(F.date_add("snapshot_date", daily_span))
     label = F.concat_ws("_", "platform", "country")
     return (
-        with_points(known.where(is_weekly | (F.col("snapshot_date") > F.date_sub(days.first, daily_span))))
+        scored_entries(known.where(is_weekly | (F.col("snapshot_date") > F.date_sub(days.first, daily_span))))
         .withColumn("source", F.array_position(F.lit(_source_labels(rules)), label))
         .where("source > 0")
         .join(weekly_issues, list(ISSUE), "left")
@@ -60,12 +60,12 @@ def scoring_entries(entries: DataFrame, days: Calendar, daily_span: int, rules:
 
 
 def dated_track_points(
-    entries: DataFrame, tracks: DataFrame, days: Calendar, rules: ScoringRules = SCORING
+    chart_rows: DataFrame, tracks: DataFrame, days: Calendar, rules: ScoringRules = SCORING
 ) -> DataFrame:
     """Points, debuts and climbs per chart date and title, with the title's ``track_id``. Both song lists start here."""
     span = max(rules.lookback_days, 2 * rules.momentum_days)
     by_title = materialize(
-        scoring_entries(entries, days, span, rules)
+        _counting_entries(chart_rows, days, span, rules)
         .dropna(subset=_TITLE)
         .groupBy(*_TITLE, *_SPAN, "is_weekly")
         .agg(
@@ -75,7 +75,8 @@ def dated_track_points(
             F.sum(at_least_zero("rank_variation")).alias("climbs"),
         )
     )
-    return by_title.join(resolve_titles(by_title.select(_TITLE).distinct(), tracks), _TITLE).drop(*_TITLE, "method")
+    track_ids = materialize(resolve_titles(by_title.select(_TITLE).distinct(), tracks).drop("method"))
+    return by_title.join(track_ids, _TITLE).drop(*_TITLE)
 
 
 def _within(dated: DataFrame, days: Calendar, daily_span: int) -> DataFrame:
@@ -115,11 +116,11 @@ def breakout_signals(dated: DataFrame, days: Calendar, rules: ScoringRules = SCO
     return periods.withColumn("bonus", bonus)
 
 
-def artist_momentum(entries: DataFrame, pool: DataFrame, days: Calendar, rules: ScoringRules = SCORING) -> DataFrame:
+def artist_momentum(chart_rows: DataFrame, pool: DataFrame, days: Calendar, rules: ScoringRules = SCORING) -> DataFrame:
     """Every pool artist's points and number of sources on every day, 0 for those off the charts."""
     is_tracked = (F.col("platform") != STORE) | F.col("in_genre") | F.isnotnull("agency")
     dated = (
-        scoring_entries(entries, days, rules.lookback_days, rules)
+        _counting_entries(chart_rows, days, rules.lookback_days, rules)
         .where(is_tracked & F.isnotnull("artist_name_master"))
         .groupBy(F.col("artist_name_master").alias("artist_name"), *_SPAN, "is_weekly")
         .agg(F.sum("points").alias("points"), F.bit_or("sources").alias("sources"))

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_HARMLESS_GROUP_ROWS = 10_000
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, position: str
@@ -28,6 +30,20 @@ def current_rows(rows: DataFrame, key: Sequence[str], version: str = "row_id") -
     return first_per_key(rows, key, F.desc(version))
 
 
+def colocated(rows: DataFrame, *group: str) -> DataFrame:
+    """The rows partitioned by a part of their key, provided that no such group is hot.
+
+    Choosing current rows and then working per issue or per series takes two shuffles of everything; partitioning by
+    the group first lets one serve both. That shuffle cannot fold copies together on the way, so the groups are counted
+    first, from their own columns alone. If one is large enough to hold up its task the rows are left as they are, and
+    :func:`current_rows` thins them out before it shuffles.
+    """
+    largest, total = rows.groupBy(*group).count().selectExpr("max(count)", "sum(count)").first()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_even = not total or largest <= max(_HARMLESS_GROUP_ROWS, total / partitions / 4)
+    return rows.repartition(*group) if is_even else rows
+
+
 def newest_date(rows: DataFrame) -> Column:
     """The greatest ``snapshot_date`` of the rows, as a scalar subquery."""
     return rows.agg(F.max("snapshot_date")).scalar()

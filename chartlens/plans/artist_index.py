@@ -28,7 +28,7 @@ def _pool(work: Workspace) -> DataFrame:
 
 def score_pool(work: Workspace, days: Calendar, rules: ScoringRules = SCORING) -> DataFrame:
     """Every pool artist's score on each of the days."""
-    momentum = points.artist_momentum(work.entries(), _pool(work), days, rules)
+    momentum = points.artist_momentum(work.chart_rows(), _pool(work), days, rules)
     return artist_index.pool_scores(momentum, work.current("artist_daily").where(days.contains()), rules)
 
 
@@ -57,7 +57,7 @@ def artist_chart_momentum(
 ) -> DataFrame:
     """Sum each independent artist's points over seven days of daily charts and two weekly issues."""
     work = Workspace(spark, data_dir)
-    return points.artist_momentum(work.entries(), _pool(work), work.ranking_days(as_of), rules)
+    return points.artist_momentum(work.chart_rows(), _pool(work), work.ranking_days(as_of), rules)
 
 
 def pool_composite_scores(

@@ -1,4 +1,4 @@
-"""Jobs that check whether collection delivered everything it should."""
+"""Jobs that check whether collection delivered everything it should, and whether the masters are sound."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.operators import audit
+from chartlens.operators.snapshots import union_all
 from chartlens.plans.workspace import Workspace
-from chartlens.schemas import SNAPSHOT_TABLES
+from chartlens.schemas import SNAPSHOT_TABLES, TABLES
 from chartlens.sources.storage import literal_rows, materialize
 
 
@@ -40,3 +41,19 @@ def empty_feed_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of days on which a required feed is absent or the artist snapshot has no subscriber figures."""
     counts = _audit_history(Workspace(spark, data_dir), audit.REQUIRED_DATASETS)
     return audit.with_warning(counts).select("audit_date", "warning").dropna()
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late each dataset's rows land and settle, to learn how many past days a rerun has to cover."""
+    work = Workspace(spark, data_dir)
+    return union_all(
+        audit.arrival_delays(work.table(name), TABLES[name].key).selectExpr(f"'{name}' AS dataset", "*")
+        for name in SNAPSHOT_TABLES
+    )
+
+
+def master_data_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List shared IDs, ambiguous names and broken links in the master tables, for their keepers to fix."""
+    work = Workspace(spark, data_dir)
+    masters = (work.table(name) for name in ("agencies", "tracks", "artist_crosswalk"))
+    return audit.master_problems(work.current("artists"), *masters)

@@ -37,7 +37,7 @@ _ENTRY_COLUMNS = (
 def unified_chart_entries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the three chart layouts as one long table, with points for every place."""
     work = Workspace(spark, data_dir, output_dir)
-    entries = charts.with_points(work.entries()).selectExpr(*_ENTRY_COLUMNS)
+    entries = charts.scored_entries(work.chart_rows()).selectExpr(*_ENTRY_COLUMNS)
     return work.write_dated_table("chart_entries", entries).read().selectExpr(*_ENTRY_COLUMNS)
 
 
@@ -74,13 +74,13 @@ def country_rank_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_chart_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which a store chart only repeated itself, to learn how often the feed really updates."""
-    return charts.stale_issues(Workspace(spark, data_dir).current("apple_chart"))
+    return charts.stale_issues(Workspace(spark, data_dir).series("apple_chart", "chart_id"))
 
 
 def chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each track's store-chart history into unbroken runs, with length, peak and re-entries."""
     work = Workspace(spark, data_dir)
-    return charts.runs(work.current("apple_chart"), issues=work.table("apple_chart"))
+    return charts.runs(work.series("apple_chart", "chart_id"), issues=work.table("apple_chart"))
 
 
 def approx_charted_reach(spark: SparkSession, data_dir: str) -> DataFrame:

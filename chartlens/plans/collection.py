@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from chartlens.errors import MissingInputError
 from chartlens.operators import attribution, charts, feeds, roster, videos
-from chartlens.operators.snapshots import union_all
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import STREAMING, VIDEOS, WEEKLY, VideoRules
 from chartlens.session import run_concurrently
@@ -129,12 +128,15 @@ def _uploads(landed: DataFrame, rules: VideoRules) -> DataFrame:
     return feeds.video_listings(landed, "channel_uploads", rules.newest_uploads)
 
 
+def _listings(landed: DataFrame, rules: VideoRules) -> DataFrame:
+    return _uploads(landed, rules).union(feeds.video_listings(landed, "channel_top", rules.list_size))
+
+
 def publish_video_selections(work: Workspace, landed: DataFrame, rules: VideoRules = VIDEOS) -> DataFrame:
     """Publish every artist's three video lists, and a report of their sizes."""
 
     def selections() -> DataFrame:
-        listings = union_all([_uploads(landed, rules), feeds.video_listings(landed, "channel_top", rules.list_size)])
-        lists = videos.channel_lists(listings, feeds.video_details(landed), rules)
+        lists = videos.channel_lists(_listings(landed, rules), feeds.video_details(landed), rules)
         return videos.artist_lists(lists, roster.real_artists(work.current("artists")))
 
     rejects = _bad_responses(landed, "channel_uploads", "channel_top", "video_details")
@@ -230,6 +232,18 @@ def flatten_video_details(
     return feeds.video_details(landed)
 
 
+def flatten_channel_stats(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
+    """Turn channel-statistics responses into one typed row per channel and day, on the roster or not."""
+    return feeds.channel_stats(Workspace(spark, data_dir).landed(run_date)).drop("file_id")
+
+
+def flatten_video_listings(
+    spark: SparkSession, data_dir: str, run_date: date | None = None, rules: VideoRules = VIDEOS
+) -> DataFrame:
+    """List each channel's newest and most-viewed videos per day: those whose details have to be fetched."""
+    return _listings(Workspace(spark, data_dir).landed(run_date), rules)
+
+
 def hot_videos_per_channel(
     spark: SparkSession, data_dir: str, run_date: date | None = None, rules: VideoRules = VIDEOS
 ) -> DataFrame:

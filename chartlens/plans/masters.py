@@ -4,7 +4,6 @@ Each ``update_...`` step saves a new edition of its table under ``state/``, whic
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartlens.operators import identity, media, tracks, videos
 from chartlens.operators.snapshots import union_all
@@ -112,6 +111,14 @@ def merge_artist_crosswalk(spark: SparkSession, data_dir: str, output_dir: str |
     return _update_artist_crosswalk(work, identity.sightings(work.entries()))
 
 
+def match_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview a merge of the artist crosswalk: each charted ID's suggestion beside the status it would get."""
+    work = Workspace(spark, data_dir)
+    suggestions = materialize(_suggestions(work, identity.sightings(work.entries())))
+    merged = identity.merge_artist_crosswalk(work.table("artist_crosswalk"), suggestions)
+    return identity.review_queue(merged, suggestions)
+
+
 def merge_track_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mine track IDs from all chart history and merge them into the crosswalk, inheriting artist and status."""
     return update_crosswalks(Workspace(spark, data_dir, output_dir))

@@ -29,11 +29,10 @@ def rank_songs(
 ) -> dict[str, DataFrame]:
     """The named song lists of the days. Lists ranked together share the work on charts and videos."""
     master = work.table("tracks")
-    keep = materialize if len(names) > 1 else (lambda rows: rows)
     dated, counters = run_concurrently(
         work.spark,
-        lambda: keep(points.dated_track_points(work.entries(), master, days, rules)),
-        lambda: keep(days.carry_forward(work.table("video_daily"), partial(_counters, master))),
+        lambda: points.dated_track_points(work.chart_rows(), master, days, rules),
+        lambda: materialize(days.carry_forward(work.table("video_daily"), partial(_counters, master))),
     )
 
     def rank(name: str) -> DataFrame:
@@ -105,7 +104,7 @@ def track_chart_points(
     """Sum each track's points over seven days of daily charts and two weekly issues."""
     work = Workspace(spark, data_dir)
     days = work.ranking_days(as_of)
-    dated = points.dated_track_points(work.entries(), work.table("tracks"), days, rules)
+    dated = points.dated_track_points(work.chart_rows(), work.table("tracks"), days, rules)
     totals = points.window_points(dated, "track_id", days, rules)
     return totals.withColumn("platforms", points.source_names("sources", rules)).drop("sources")
 
@@ -116,7 +115,7 @@ def track_breakout_signals(
     """Compare each track's last three days of points with the three before, and add debut and climb bonuses."""
     work = Workspace(spark, data_dir)
     days = work.ranking_days(as_of)
-    dated = points.dated_track_points(work.entries(), work.table("tracks"), days, rules)
+    dated = points.dated_track_points(work.chart_rows(), work.table("tracks"), days, rules)
     return points.breakout_signals(dated, days, rules).drop("sources")
 
 

@@ -3,7 +3,8 @@ SELECT coalesce(try_strptime(payload ->> 'date', '%Y/%m/%d')::DATE, run_date) AS
     request_key AS chart_id, position AS list_position,
     try_cast(regexp_extract(item ->> 'rank', '^\d+$') AS INT) AS chart_rank,
     try_strptime(
-        list_filter(string_split(payload ->> 'prevHosoDate', '/'), lambda part: part ~ '\d{8}')[1], '%Y%m%d'
+        list_filter(string_split(payload ->> 'prevHosoDate', '/'), lambda part: regexp_full_match(part, '\d{8}'))[1],
+        '%Y%m%d'
     )::DATE AS previous_date,
     nullif(trim(item ->> 'songId'), '') AS spaceshower_song_id,
     nullif(item ->> 'songTitle', '') AS track_name,

@@ -12,7 +12,7 @@ SELECT run_date AS snapshot_date, item ->> 'id' AS video_id,
     coalesce(
         nullif(item ->> '$.snippet.thumbnails.medium.url', ''), nullif(item ->> '$.snippet.thumbnails.default.url', '')
     ) AS thumbnail_url,
-    CASE WHEN duration ~ 'PT(\d+H)?(\d+M)?(\d+S)?' THEN
+    CASE WHEN regexp_full_match(duration, 'PT(\d+H)?(\d+M)?(\d+S)?') THEN
         ('0' || regexp_extract(duration, '(\d+)H', 1))::INT * 3600
         + ('0' || regexp_extract(duration, '(\d+)M', 1))::INT * 60
         + ('0' || regexp_extract(duration, '(\d+)S', 1))::INT

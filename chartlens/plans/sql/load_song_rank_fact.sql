@@ -5,6 +5,6 @@ SELECT try_cast(request_key[5:14] AS DATE) AS snapshot_date, request_key[1:3] AS
     decimals['score'] AS score, decimals['chart_points'] AS chart_points, decimals['chart_delta'] AS chart_delta,
     integers['youtube_views'] AS youtube_views, texts['platforms'] AS platforms
 FROM csv_records
-WHERE feed = 'csv_song_ranking' AND request_key ~ '(top|hot)_\d{4}-\d\d-\d\d\.csv'
+WHERE feed = 'csv_song_ranking' AND regexp_full_match(request_key, '(top|hot)_\d{4}-\d\d-\d\d\.csv')
     AND snapshot_date IS NOT NULL AND song_rank IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY request_key, song_rank ORDER BY arrival DESC) = 1

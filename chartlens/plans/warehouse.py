@@ -1,20 +1,22 @@
 """Jobs that load landed CSV files into the warehouse in ``output_dir``, and export history as CSV."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.operators import songs
-from chartlens.operators.snapshots import newest_snapshot, union_all
+from chartlens.operators.ranking import number_rows
+from chartlens.operators.snapshots import conform, newest_snapshot, union_all
 from chartlens.plans.views import publish_views
 from chartlens.plans.workspace import Workspace
 from chartlens.schemas import TABLES
 from chartlens.session import run_concurrently
 from chartlens.sources import warehouse
+from chartlens.sources.csv_files import land_folder
 from chartlens.sources.dated_tables import DatedCsv
-from chartlens.sources.storage import materialize
+from chartlens.sources.storage import Location, materialize, no_rows
 from chartlens.sources.warehouse import Fact, Warehouse
 
 
@@ -40,6 +42,22 @@ def _load_with_outcomes(spark: SparkSession, data_dir: str, output_dir: str | No
     return rows.selectExpr(*_key_first(list(fact.types), fact.key), "coalesce(outcome, 'kept') AS outcome")
 
 
+def land_csv_folder(spark: SparkSession, data_dir: str, folder: str, feed: str, run_date: date) -> DataFrame:
+    """Add a folder's CSV files to the landing zone as a feed's newest, and list them. No folder adds nothing.
+
+    This is the one job that writes to the data folder, where ``landed_files.parquet`` has to be a folder of files.
+    """
+    work, source = Workspace(spark, data_dir), Location(spark, str(folder))
+    layout = TABLES["landed_files"]
+    if not source.exists():
+        return no_rows(spark, layout.ddl).drop("body")
+    last_id = work.landed().agg(F.max("file_id")).first()[0] or 0
+    files = number_rows(land_folder(source, feed, run_date), ["request_key"], "file_id")
+    landed = conform(files.withColumn("file_id", F.col("file_id") + last_id), layout.types)
+    landed.write.mode("append").parquet((work.data / "landed_files.parquet").path)
+    return landed.drop("body")
+
+
 def load_artist_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert landed artist snapshot files, of which there must be at least one, into the daily artist fact."""
     return _load_with_outcomes(spark, data_dir, output_dir, warehouse.ARTIST_FACT)

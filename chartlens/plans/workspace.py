@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from chartlens.errors import MissingInputError
 from chartlens.operators import charts
 from chartlens.operators.calendar import Calendar
-from chartlens.operators.snapshots import conform, current_rows, newest_snapshot
-from chartlens.schemas import CHART_TABLES, MASTER_TABLES, TABLES
+from chartlens.operators.snapshots import colocated, conform, current_rows, newest_snapshot
+from chartlens.schemas import ARTIST_DAY, CHART_TABLES, MASTER_TABLES, TABLES, VIDEO_DAY
 from chartlens.sources.csv_files import write_csv
 from chartlens.sources.dated_tables import DatedCsv, DatedTable
 from chartlens.sources.state import SavedTable
@@ -52,6 +52,11 @@ class Workspace:
         """A table's latest row per key, by default its natural key."""
         return current_rows(self.table(name), key or TABLES[name].key)
 
+    def series(self, name: str, subject: str, key: Sequence[str] | None = None) -> DataFrame:
+        """The same rows as :meth:`current`, arranged for work on the whole history of each chart, artist or video."""
+        rest = [column for column in key or TABLES[name].key if column != subject]
+        return current_rows(colocated(self.table(name), subject), [subject, *rest])
+
     def newest(self, name: str) -> DataFrame:
         """A snapshot table's current rows on its newest date."""
         return current_rows(newest_snapshot(self.table(name)), TABLES[name].key)
@@ -62,12 +67,12 @@ class Workspace:
         return landed if run_date is None else landed.where(F.col("run_date") == run_date)
 
     def artist_days(self) -> DataFrame:
-        """One snapshot per date and artist, whatever the agency."""
-        return self.current("artist_daily", ["snapshot_date", "artist_name"])
+        """Every artist's series, with one snapshot per date whatever the agency."""
+        return self.series("artist_daily", "artist_name", ARTIST_DAY)
 
     def video_days(self) -> DataFrame:
-        """One row per date and video, whatever the list."""
-        return self.current("video_daily", ["snapshot_date", "video_id"])
+        """Every video's series, with one row per date whatever the list."""
+        return self.series("video_daily", "video_id", VIDEO_DAY)
 
     def chart_rows(self) -> DataFrame:
         """All rows of the three chart tables in the long layout."""

@@ -1,18 +1,23 @@
 """Building small tables for tests, and comparing results."""
 
+import csv
+import hashlib
+import io
 import json
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import UTC, date, datetime, timedelta
+from contextlib import redirect_stdout
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from chartlens.schemas import TABLES
+from chartlens.definitions import sql_for
+from chartlens.schemas import TABLES, Layout
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -25,22 +30,110 @@ _ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 
+FIRST_DAY = date(2025, 3, 3)
+
+
+def day(number: int) -> date:
+    """A date by its number. Day 1 is a Monday."""
+    return FIRST_DAY + timedelta(days=number - 1)
+
+
+def key_of(text: str | None) -> str:
+    """The match key, worked out without Spark."""
+    return "".join(letter for letter in (text or "").lower() if letter.isascii() and letter.isalnum())
+
+
+def hashed_id(artist: str | None, title: str | None) -> str:
+    """The hashed track ID, worked out without Spark."""
+    return "trk_" + hashlib.sha1(f"{key_of(artist)}|{key_of(title)}".encode()).hexdigest()[:12]
+
+
+def _arrow(layout: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
+    """Rows as a table. Mappings may leave columns out: IDs then count up and everything else is null."""
+    types = (TABLES.get(layout) or Layout(layout, key=())).types
+    filled = [
+        {"row_id": number, "file_id": number, **row} if isinstance(row, Mapping) else dict(zip(types, row, strict=True))
+        for number, row in enumerate(rows, start=1)
+    ]
+    return pa.Table.from_pylist(filled, pa.schema({name: _ARROW_TYPES[kind] for name, kind in types.items()}))
+
+
+def frame(spark: SparkSession, layout: str, rows: Iterable[Mapping | Sequence] = ()) -> DataFrame:
+    """A DataFrame with the columns of a stored table, or of a DDL string."""
+    return spark.createDataFrame(_arrow(layout, rows))
+
+
+def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
+    """Add one file of rows to each named table of a data folder, and return the folder."""
+    for name, rows in tables.items():
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        pq.write_table(_arrow(name, rows), table / f"part-{len(list(table.iterdir())):04d}.parquet")
+    return str(folder)
+
+
+def response(feed: str, key: str, body: object, **columns: object) -> dict:
+    """A landed response. A body that is not text is written as JSON."""
+    text = body if body is None or isinstance(body, str) else json.dumps(body, ensure_ascii=False)
+    return {"feed": feed, "run_date": day(1), "request_key": key, "http_status": 200, "body": text, **columns}
+
+
+def csv_file(feed: str, name: str, records: Iterable[Sequence], **columns: object) -> dict:
+    """A landed CSV file, whose first record is its header."""
+    text = io.StringIO()
+    csv.writer(text).writerows(records)
+    return {"feed": feed, "run_date": day(1), "request_key": name, "body": text.getvalue(), **columns}
+
+
+def read_csv(folder: Path) -> list[dict[str, str]]:
+    """The records of all CSV files under a folder, as a reader that knows nothing of Spark sees them."""
+    records = []
+    for path in sorted(folder.rglob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
+def read_parquet(folder: Path) -> list[dict]:
+    """The rows of all Parquet files under a folder, without their partition columns."""
+    return [row for path in sorted(folder.rglob("*.parquet")) for row in pq.ParquetFile(path).read().to_pylist()]
+
+
+def lookup(rows: DataFrame, key: str, *values: str) -> dict:
+    """A result as a dictionary from one unique column to another, or to a tuple of several."""
+    collected = rows.select(key, *values).collect()
+    assert len({row[0] for row in collected}) == len(collected), f"{key} is not unique"
+    return {row[0]: row[1] if len(values) == 1 else tuple(row[1:]) for row in collected}
+
 
 def sample_data(name: str) -> str:
     """The folder of one of the sample data sets."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the folder's tables as views."""
+def connect(data_dir: str, kind: str = "VIEW") -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with the folder's tables, each as a ``VIEW`` or copied into a ``TABLE``."""
     connection = duckdb.connect()
     for name in TABLES:
         source = Path(data_dir) / f"{name}.parquet"
         files = source / "*.parquet" if source.is_dir() else source
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        connection.sql(f"CREATE {kind} {name} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
+def sql_rows(name: str, data_dir: str) -> list[tuple]:
+    """The rows of one of the library's SQL statements."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql_for(name)).fetchall()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that rounding noise cannot reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
