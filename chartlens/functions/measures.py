@@ -19,9 +19,15 @@ def ratio(amount: Column, base: Column) -> Column:
     return F.when(base > 0, amount / base)
 
 
+def rounded(value: Column | str, decimals: int) -> Column:
+    """Round half to even in floating point. ``bround`` goes through decimal text, at many times the cost."""
+    scale = 10**decimals
+    return F.rint((F.col(value) if isinstance(value, str) else value) * scale) / scale
+
+
 def percent(part: Column, whole: Column) -> Column:
-    """An unrounded percentage. Multiplying first keeps exact halves exact for later rounding."""
-    return part * 100 / whole
+    """A percentage, rounded half to even to one decimal. Dividing last keeps exact halves exact."""
+    return F.rint(part * 1000 / whole) / 10
 
 
 def min_max(value: Column, least: Column, greatest: Column) -> Column:

@@ -38,22 +38,24 @@ def _features() -> dict[str, Column]:
     }
 
 
-def predict(rows: DataFrame, cutoff: Column) -> tuple[DataFrame, PipelineModel | None]:
+def _issues_by_chart(all_rows: DataFrame) -> DataFrame:
+    """Per chart, a map from each issue's date to facts about it. Joining by chart alone keeps the rows in place."""
+    facts = F.struct(
+        F.greatest(_past_week(F.max("last_rank"), "chart_id"), F.lit(1)).alias("chart_depth"),
+        _past_week(F.count("*"), "chart_id").alias("recent_issues"),
+        _seen_next_week("chart_id").alias("has_next_issue"),
+    )
+    issues = all_rows.groupBy("chart_id", "snapshot_date").agg(F.max("chart_rank").alias("last_rank"))
+    by_date = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "facts")))
+    return issues.withColumn("facts", facts).groupBy("chart_id").agg(by_date.alias("issues"))
+
+
+def predict(rows: DataFrame, all_rows: DataFrame, cutoff: Column) -> tuple[DataFrame, PipelineModel | None]:
     """For every track charting on the cutoff date, its chance to survive and whether it did, and the model.
 
-    Features look only backwards, and the model learns only from outcomes that were known by the cutoff.
+    ``rows`` are the current ones among ``all_rows``. Features look only backwards, and the model learns only from
+    outcomes that were known by the cutoff.
     """
-    issues = (
-        rows.groupBy("chart_id", "snapshot_date")
-        .agg(F.max("chart_rank").alias("last_rank"))
-        .withColumns(
-            {
-                "chart_depth": F.greatest(_past_week(F.max("last_rank"), "chart_id"), F.lit(1)),
-                "recent_issues": _past_week(F.count("*"), "chart_id"),
-                "has_next_issue": _seen_next_week("chart_id"),
-            }
-        )
-    )
     places = (
         rows.dropna(subset="apple_track_id")
         .groupBy(*_TRACK, "snapshot_date")
@@ -61,7 +63,9 @@ def predict(rows: DataFrame, cutoff: Column) -> tuple[DataFrame, PipelineModel |
     )
     features = _features()
     days = materialize(
-        places.join(issues, ["chart_id", "snapshot_date"])
+        places.join(_issues_by_chart(all_rows), "chart_id")
+        .withColumn("issue", F.expr("issues[snapshot_date]"))
+        .select(*places.columns, "issue.*")
         .select(
             *_TRACK,
             "snapshot_date",

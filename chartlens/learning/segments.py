@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartlens.operators.snapshots import current_rows
 from chartlens.sources.storage import materialize
 
+FIGURES = ("youtube_subscribers", "youtube_total_views", "youtube_video_count")
 SCORES = ("size_z", "affinity_z", "output_z")
 
 _SEED = 7
@@ -15,7 +16,7 @@ _SEED = 7
 
 def standard_scores(artist_days: DataFrame) -> DataFrame:
     """Each artist's newest complete figures as standard scores of log audience, loyalty and output."""
-    complete = artist_days.where("youtube_subscribers > 0 AND youtube_total_views > 0 AND youtube_video_count > 0")
+    complete = artist_days.where(" AND ".join(f"{name} > 0" for name in FIGURES))
     logs = materialize(
         current_rows(complete, ["artist_name"], "snapshot_date").selectExpr(
             "artist_name",
@@ -47,4 +48,5 @@ def segment(scores: DataFrame, count: int = 5) -> DataFrame:
 
 def centres(segmented: DataFrame) -> DataFrame:
     """Each segment's number of artists and mean scores."""
-    return segmented.groupBy("segment").agg(F.count("*").alias("artists"), *(F.avg(name).alias(name) for name in SCORES))
+    means = [F.avg(name).alias(name) for name in SCORES]
+    return segmented.groupBy("segment").agg(F.count("*").alias("artists"), *means)

@@ -27,7 +27,7 @@ def _pace(days: int) -> Column:
 def _features() -> dict[str, Column]:
     """What is known about a video on one day. A video without earlier counts is judged by its lifetime pace alone."""
     age = age_in_days("published_at", "snapshot_date", _UNKNOWN_AGE_DAYS)
-    usual_pace = F.coalesce(_pace(HORIZON_DAYS), _pace(max(_PACE_DAYS)))
+    usual_pace = F.coalesce("seen_pace_7d", "seen_pace_14d")
     is_new = usual_pace.isNull().cast("double")
     lifetime = {
         "lifetime_pace": F.log1p(at_least_zero("view_count") * HORIZON_DAYS / (age + 1)),
@@ -35,7 +35,7 @@ def _features() -> dict[str, Column]:
         "freshness": HORIZON_DAYS / (age + HORIZON_DAYS),
     }
     return {
-        **{f"pace_{days}d": F.coalesce(_pace(days), usual_pace, F.lit(0.0)) for days in _PACE_DAYS},
+        **{f"pace_{days}d": F.coalesce(f"seen_pace_{days}d", usual_pace, F.lit(0.0)) for days in _PACE_DAYS},
         **lifetime,
         **{f"new_{name}": value * is_new for name, value in lifetime.items()},
         "is_new": is_new,
@@ -48,14 +48,20 @@ def forecast(video_days: DataFrame, cutoff: Column) -> tuple[DataFrame, Pipeline
     Features look only backwards, and the model learns only from weeks that ended by the cutoff.
     """
     features = _features()
+    changes = {
+        "previous_gain": gain("view_count", HORIZON_DAYS, "video_id"),
+        "actual_gain": -gain("view_count", -HORIZON_DAYS, "video_id"),
+        **{f"seen_pace_{days}d": _pace(days) for days in _PACE_DAYS},
+    }
     days = materialize(
         video_days.dropna(subset="view_count")
+        .withColumns(changes)
         .select(
             "video_id",
             "snapshot_date",
+            "previous_gain",
+            "actual_gain",
             F.datediff(cutoff, "snapshot_date").alias("days_to_cutoff"),
-            gain("view_count", HORIZON_DAYS, "video_id").alias("previous_gain"),
-            (-gain("view_count", -HORIZON_DAYS, "video_id")).alias("actual_gain"),
             *(value.alias(name) for name, value in features.items()),
         )
         .where(f"days_to_cutoff = 0 OR (days_to_cutoff >= {HORIZON_DAYS} AND actual_gain >= 0)")

@@ -3,27 +3,27 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlens.functions.measures import at_least_zero
+from chartlens.functions.measures import at_least_zero, rounded
 from chartlens.operators.ranking import blend, number_rows
-from chartlens.operators.snapshots import top_per_group
+from chartlens.operators.snapshots import current_figures, top_per_group
 from chartlens.rules import INDEPENDENT, INDEX, SCORING, IndexRules, ScoringRules
 from chartlens.sources.storage import materialize
 
 _ARTIST_DAY = ["as_of", "artist_name"]
 
 
-def pool_scores(momentum: DataFrame, snapshots: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:
-    """Blend every pool artist's chart momentum with the log of that very day's subscribers."""
-    subscribers = snapshots.where(F.col("agency") == INDEPENDENT).selectExpr(
-        "snapshot_date AS as_of", "artist_name", "youtube_subscribers"
-    )
-    signals = materialize(momentum.join(subscribers, _ARTIST_DAY, "left"))
+def pool_scores(momentum: DataFrame, artist_daily: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:
+    """Blend every pool artist's chart momentum with the log of the subscribers in that very day's snapshot."""
+    independents = artist_daily.where(F.col("agency") == INDEPENDENT).withColumnRenamed("snapshot_date", "as_of")
+    subscribers = current_figures(independents, _ARTIST_DAY, "youtube_subscribers")
+    # Counters compress so well that by file size this side could pass for small enough to broadcast.
+    signals = materialize(momentum.join(subscribers.hint("merge"), _ARTIST_DAY, "left"))
     scored = blend(signals, F.col("chart_points"), F.log1p(at_least_zero("youtube_subscribers")), rules)
     return scored.withColumnRenamed("audience_norm", "subscribers_norm")
 
 
 def _pool_order(rules: ScoringRules) -> list[Column | str]:
-    return [F.bround("score", rules.score_decimals).desc(), F.desc("platforms_hit"), "artist_name"]
+    return [rounded("score", rules.score_decimals).desc(), F.desc("platforms_hit"), "artist_name"]
 
 
 def rank_pool(scores: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from chartlens.functions.parsing import utc_date
 from chartlens.functions.text import match_key
 from chartlens.operators.attribution import usable
-from chartlens.operators.snapshots import union_all
+from chartlens.operators.snapshots import current_figures, union_all
+from chartlens.schemas import TABLES
 
 _FILLED = {
     "subscribers_filled": "youtube_subscribers",
@@ -17,7 +18,7 @@ _FILLED = {
 }
 
 # The warning raised when a required dataset is absent.
-REQUIRED_DATASETS = {
+_REQUIRED_DATASETS = {
     "artist_daily": "artist_snapshot_missing",
     "apple_chart": "apple_chart_missing",
     "line_chart": "line_chart_missing",
@@ -25,12 +26,17 @@ REQUIRED_DATASETS = {
 
 
 def deliveries(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """Per dataset and ``data_date``, the number of rows and, for artist snapshots, of figures that are filled."""
+    """Per snapshot table and ``data_date``, the number of current rows and of artist figures that are filled.
+
+    A table cut down to its date column counts one row per date, which is a cheap way to tell present from absent.
+    """
 
     def count(name: str, rows: DataFrame) -> DataFrame:
-        filled = [F.count(column).alias(label) for label, column in _FILLED.items() if column in rows.columns]
-        days = rows.groupBy(F.lit(name).alias("dataset"), F.col("snapshot_date").alias("data_date"))
-        return days.agg(F.count("*").alias("row_count"), *filled)
+        filled = {label: column for label, column in _FILLED.items() if column in rows.columns}
+        key = [column for column in TABLES[name].key if column in rows.columns]
+        current = current_figures(rows, key, *filled.values())
+        days = current.groupBy(F.lit(name).alias("dataset"), F.col("snapshot_date").alias("data_date"))
+        return days.agg(F.count("*").alias("row_count"), *(F.count(filled[label]).alias(label) for label in filled))
 
     return union_all(count(name, rows) for name, rows in datasets.items())
 
@@ -60,7 +66,7 @@ def completeness(delivered: DataFrame, days: DataFrame, datasets: list[str]) ->
 
 def with_warning(audit: DataFrame) -> DataFrame:
     """Add a ``warning`` to a :func:`completeness` audit where a required dataset is absent or has no subscribers."""
-    missing = F.create_map(*(F.lit(part) for pair in REQUIRED_DATASETS.items() for part in pair))
+    missing = F.create_map(*(F.lit(part) for pair in _REQUIRED_DATASETS.items() for part in pair))
     warning = F.when(F.isnull("row_count"), F.try_element_at(missing, "dataset")).when(
         F.col("subscribers_filled") == 0, "subscribers_empty"
     )

@@ -72,7 +72,7 @@ def _shares(rows: DataFrame, issue: Sequence[str], holder: Column) -> DataFrame:
     """Places per issue and holder. Places without a holder count towards the issue's size only."""
     held = rows.groupBy(*issue, holder.alias("agency")).agg(F.count("*").alias("charted_tracks"))
     sized = held.withColumn("chart_size", F.sum("charted_tracks").over(Window.partitionBy(*issue)))
-    share = F.bround(percent(F.col("charted_tracks"), F.col("chart_size")), 1)
+    share = percent(F.col("charted_tracks"), F.col("chart_size"))
     return sized.where("agency IS NOT NULL").withColumn("share_pct", share)
 
 
@@ -95,7 +95,7 @@ def genre_shares(rows: DataFrame) -> DataFrame:
     countries = issues.groupBy("snapshot_date", "country").agg(
         F.count("*").alias("charts"), F.sum("places").alias("chart_rows"), F.sum("in_genre").alias("genre_rows")
     )
-    return countries.withColumn("share_pct", F.bround(percent(F.col("genre_rows"), F.col("chart_rows")), 1))
+    return countries.withColumn("share_pct", percent(F.col("genre_rows"), F.col("chart_rows")))
 
 
 def rank_gaps(rows: DataFrame, countries: Sequence[str] = ("jp", "kr", "us")) -> DataFrame:
@@ -139,49 +139,38 @@ def stale_issues(rows: DataFrame) -> DataFrame:
     return compared.withColumn("days_unchanged", F.datediff("snapshot_date", last_fresh))
 
 
-def best_places(rows: DataFrame) -> DataFrame:
-    """Each store track's best rank in every issue that lists it."""
-    identified = rows.dropna(subset="apple_track_id")
-    return identified.groupBy("chart_id", "apple_track_id", "snapshot_date").agg(
-        F.min("chart_rank").alias("chart_rank")
-    )
-
-
 def runs(rows: DataFrame, issues: DataFrame) -> DataFrame:
     """Each store track's unbroken runs on a chart. ``issues`` lists every chart's dates; other days break nothing.
 
-    While a track stays on a chart, the issue's number and the track's own count of appearances rise together, so
-    their difference names the run. All windows hold at most one row per date.
+    Issues are numbered up to 0, the newest. While a track stays on a chart, that number and the track's own count of
+    appearances rise together, so their difference names the run. Every step works within a chart, so rows that are
+    partitioned by chart stay where they are.
     """
-    by_chart = Window.partitionBy("chart_id").orderBy("snapshot_date")
-    numbered = issues.select("chart_id", "snapshot_date").distinct()
-    numbered = numbered.withColumns(
-        {"issue": F.row_number().over(by_chart), "is_newest": F.lead("snapshot_date").over(by_chart).isNull()}
+    dates = issues.select("chart_id", "snapshot_date").distinct()
+    calendars = dates.groupBy("chart_id").agg(F.sort_array(F.collect_list("snapshot_date")).alias("issue_dates"))
+    track = ["chart_id", "apple_track_id"]
+    appearances = (
+        rows.dropna(subset="apple_track_id")
+        .groupBy(*track, "snapshot_date")
+        .agg(F.min("chart_rank").alias("chart_rank"))
+        .join(calendars, "chart_id")
+        .withColumn("issue", F.expr("array_position(issue_dates, snapshot_date) - size(issue_dates)"))
     )
-    by_track = Window.partitionBy("chart_id", "apple_track_id")
-    appearances = best_places(rows).join(numbered, ["chart_id", "snapshot_date"])
+    by_track = Window.partitionBy(*track)
     stretches = (
-        appearances.withColumn("run", F.col("issue") - F.row_number().over(by_track.orderBy("snapshot_date")))
-        .groupBy("chart_id", "apple_track_id", "run")
+        appearances.withColumn("run", F.col("issue") - F.row_number().over(by_track.orderBy("issue")))
+        .groupBy(*track, "run")
         .agg(
             F.min("snapshot_date").alias("first_date"),
             F.max("snapshot_date").alias("last_date"),
             F.count("*").alias("issues"),
-            F.min(F.struct("chart_rank", "snapshot_date")).alias("peak"),
-            F.bool_or("is_newest").alias("ongoing"),
+            F.min("chart_rank").alias("peak_rank"),
+            F.expr("min_by(snapshot_date, shiftleft(bigint(chart_rank), 31) + issue) AS peak_date"),
+            F.expr("max(issue) = 0 AS ongoing"),
         )
     )
-    return stretches.withColumn("run_number", F.row_number().over(by_track.orderBy("run"))).selectExpr(
-        "chart_id",
-        "apple_track_id",
-        "run_number",
-        "first_date",
-        "last_date",
-        "issues",
-        "peak.chart_rank AS peak_rank",
-        "peak.snapshot_date AS peak_date",
-        "ongoing",
-    )
+    numbered = stretches.withColumn("run", F.row_number().over(by_track.orderBy("run")))
+    return numbered.withColumnRenamed("run", "run_number")
 
 
 def estimated_reach(rows: DataFrame) -> DataFrame:
@@ -211,4 +200,4 @@ def rolling_shares(daily_places: DataFrame, window_days: int = 7) -> DataFrame:
         .agg(F.sum("places").alias("charted_rows"))
     )
     total = F.sum("charted_rows").over(Window.partitionBy("window_end", "country"))
-    return held.withColumn("share_pct", percent(F.col("charted_rows"), total))
+    return held.withColumn("share_pct", F.col("charted_rows") * 100 / total)

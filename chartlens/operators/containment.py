@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.operators.snapshots import union_all
+from chartlens.operators.snapshots import in_parallel, union_all
 from chartlens.sources.storage import materialize
 
 # Up to this many tracks, checking a title against each of them costs less than cutting it into pieces.
@@ -58,9 +58,8 @@ def _join_on_anchors(texts: DataFrame, text: str, phrases: DataFrame, phrase: st
     widths = phrases.select(artist, width.alias("_width")).distinct()
     fragments = F.expr(f"transform(sequence(1, length({text}) - _width + 1), at -> substr({text}, at, _width))")
     probes = (
-        texts.join(widths, artist)
+        in_parallel(texts.join(widths, artist), text)
         .where(f"_width <= length({text})")
-        .repartition(texts.sparkSession.sparkContext.defaultParallelism, text)
         .withColumn("_anchor", F.explode(F.array_distinct(fragments)))
     )
     return probes.join(anchored, [artist, "_anchor"]).where(f"contains({text}, {phrase})").drop("_anchor", "_width")

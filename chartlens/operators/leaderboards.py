@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.operators.media import agency_logos, roster_images
+from chartlens.operators.metrics import AUDIENCE_FIGURES
 from chartlens.operators.ranking import number_rows
 from chartlens.rules import INDEPENDENT
 
-_COUNTERS = ("youtube_subscribers", "youtube_total_views", "wikipedia_pv_ja", "wikipedia_pv_en")
-
 
 def _as_reported(snapshot: DataFrame) -> DataFrame:
-    return snapshot.fillna({"agency": INDEPENDENT, **dict.fromkeys(_COUNTERS, 0)})
+    return snapshot.fillna({"agency": INDEPENDENT, **dict.fromkeys(AUDIENCE_FIGURES, 0)})
 
 
 def artists_by_subscribers(snapshot: DataFrame, artists: DataFrame, agencies: DataFrame) -> DataFrame:
@@ -22,7 +21,7 @@ def artists_by_subscribers(snapshot: DataFrame, artists: DataFrame, agencies: Da
         .join(agency_logos(agencies), "agency", "left")
         .withColumn("image_url", F.coalesce("artist_image_url", "youtube_channel_thumbnail"))
     )
-    shown = ["artist_name", "agency", "sub_agency", *_COUNTERS, "image_url", "agency_logo_url"]
+    shown = ["artist_name", "agency", "sub_agency", *AUDIENCE_FIGURES, "image_url", "agency_logo_url"]
     order = [F.desc("youtube_subscribers"), "artist_name", "row_id"]
     overall = number_rows(pictured.select(*shown, "row_id"), order, "overall_rank")
     return number_rows(overall, ["overall_rank"], "agency_rank", within=["agency"]).selectExpr(

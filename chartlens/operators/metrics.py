@@ -12,6 +12,8 @@ from chartlens.operators.ranking import number_rows
 from chartlens.operators.snapshots import first_per_key, union_all
 from chartlens.rules import ALERTS, INDEPENDENT, MUSIC_CATEGORY_ID, AlertRules
 
+AUDIENCE_FIGURES = ("youtube_subscribers", "youtube_total_views", "wikipedia_pv_ja", "wikipedia_pv_en")
+
 _WINDOWS = (7, 28)
 _VIDEO_COUNTERS = {"views": "view_count", "likes": "like_count", "comments": "comment_count"}
 _SNAPSHOT_COLUMNS = (
@@ -229,8 +231,8 @@ def price_correlation(snapshots: DataFrame, prices: DataFrame) -> DataFrame:
     A close is repeated, and sometimes revised, while the market is shut; only its last version counts.
     """
     closes = prices.groupBy("agency", "trade_date").agg(F.max_by("close_price", "snapshot_date").alias("close"))
-    audience = agency_totals(snapshots).selectExpr(
-        "agency", "snapshot_date AS trade_date", "youtube_subscribers AS subscribers"
+    audience = snapshots.groupBy("agency", F.col("snapshot_date").alias("trade_date")).agg(
+        F.sum("youtube_subscribers").alias("subscribers")
     )
     days = closes.join(audience, ["agency", "trade_date"], "left").selectExpr(
         "agency",

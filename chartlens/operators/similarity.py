@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.functions.text import match_key
-from chartlens.operators.snapshots import top_per_group
+from chartlens.operators.snapshots import in_parallel, top_per_group
 
 _MIN_KEY_LENGTH = 4
 # Beyond this length a key has more deletion variants than are worth listing, and its pieces are rare enough to join on.
@@ -42,9 +42,8 @@ def close_keys(probes: DataFrame, targets: DataFrame, max_distance: int) -> Data
 
     Both sides list signatures that close keys are bound to share, and only keys that share one are compared, in full.
     """
-    spread = probes.sparkSession.sparkContext.defaultParallelism
-    probes = probes.select("probe_key").distinct().repartition(spread, "probe_key")
-    targets = targets.select("target_key").distinct().repartition(spread, "target_key")
+    probes = in_parallel(probes.select("probe_key").distinct(), "probe_key")
+    targets = in_parallel(targets.select("target_key").distinct(), "target_key")
     probe_signatures = _deletions(
         probes.where(F.length("probe_key") <= _LONG_KEY + max_distance), "probe_key", max_distance
     ).union(_pieces(probes, "probe_key", max_distance, slack=max_distance))

@@ -30,6 +30,18 @@ def current_rows(rows: DataFrame, key: Sequence[str], version: str = "row_id") -
     return first_per_key(rows, key, F.desc(version))
 
 
+def current_figures(rows: DataFrame, key: Sequence[str], *figures: str) -> DataFrame:
+    """The key and some numeric columns of the current rows. Numbers alone can be picked without sorting."""
+    if not figures:
+        return rows.select(*key).distinct()
+    return rows.groupBy(*key).agg(*(F.expr(f"max_by({name}, row_id) AS {name}") for name in figures))
+
+
+def in_parallel(rows: DataFrame, key: str) -> DataFrame:
+    """The rows spread over all cores, ahead of a step that multiplies them. Spark would size tasks by what goes in."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(key))
+
+
 def colocated(rows: DataFrame, *group: str) -> DataFrame:
     """The rows partitioned by a part of their key, provided that no such group is hot.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.functions.measures import at_least_zero, or_zero
+from chartlens.functions.measures import at_least_zero, or_zero, rounded
 from chartlens.operators.points import source_names
 from chartlens.operators.ranking import blend
 from chartlens.operators.snapshots import top_per_group
@@ -22,10 +22,10 @@ def _named(candidates: DataFrame, tracks: DataFrame) -> DataFrame:
 
 def _cut(scored: DataFrame, tie_break: str, rules: ScoringRules) -> DataFrame:
     """Each day's best songs. Scores are rounded first, so that floating-point noise decides no rank."""
-    rounded = scored.withColumn("score", F.bround("score", rules.score_decimals))
+    scored = scored.withColumn("score", rounded("score", rules.score_decimals))
     order = [F.desc("score"), F.desc(tie_break), "artist_name_en", "track_name", "track_id"]
     return (
-        top_per_group(rounded, ["as_of"], order, rules.song_list_size, "song_rank")
+        top_per_group(scored, ["as_of"], order, rules.song_list_size, "song_rank")
         .withColumns({"platforms_hit": or_zero(F.bit_count("sources")), "platforms": source_names("sources", rules)})
         .withColumnRenamed("audience_norm", "youtube_norm")
     )

@@ -84,7 +84,8 @@ def video_owners(videos: DataFrame, tracks: DataFrame) -> DataFrame:
     Only distinct titles are matched, however many days and lists repeat them.
     """
     tracks = active(tracks)
-    listed = videos.select("video_id", "artist_name", "title").distinct().withColumn("title_key", match_key("title"))
+    titles = videos.dropna(subset=["video_id", "artist_name"]).select("video_id", "artist_name", "title").distinct()
+    listed = titles.withColumn("title_key", match_key("title"))
     by_id = (
         tracks.dropna(subset="youtube_video_id")
         .groupBy(F.col("youtube_video_id").alias("video_id"))
@@ -107,7 +108,7 @@ def video_owners(videos: DataFrame, tracks: DataFrame) -> DataFrame:
 def daily_counters(videos: DataFrame, owners: DataFrame) -> DataFrame:
     """Per track and day, the counters of its most-viewed video among current video rows and :func:`video_owners`."""
     owners = owners.selectExpr("video_id AS owned_id", "artist_name AS owner", "title AS owned_title", "track_id")
-    owned = videos.join(owners, F.expr("video_id = owned_id AND artist_name <=> owner AND title <=> owned_title"))
+    owned = videos.join(owners, F.expr("video_id = owned_id AND artist_name = owner AND title <=> owned_title"))
     best = first_per_key(
         owned, ["snapshot_date", "track_id"], or_zero("view_count").desc(), "video_id", F.desc("row_id")
     )

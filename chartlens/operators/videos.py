@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.functions.measures import age_in_days, at_least_zero
+from chartlens.functions.measures import age_in_days, at_least_zero, rounded
 from chartlens.functions.text import mentions_any
 from chartlens.functions.urls import thumbnail_url, watch_url
 from chartlens.operators.snapshots import first_per_key, top_per_group
@@ -55,7 +55,7 @@ def channel_lists(listings: DataFrame, details: DataFrame, rules: VideoRules = V
         F.when(is_upload, "recent").otherwise("top_views"), F.when(is_upload & F.col("eligible"), "hot_mv")
     )
     entries = judged.withColumn("selection", F.explode(selections)).where("selection IS NOT NULL")
-    heat = F.when(F.col("selection") == "hot_mv", F.bround("velocity", 6))
+    heat = F.when(F.col("selection") == "hot_mv", rounded("velocity", 6))
     return top_per_group(entries, [*_CHANNEL_DAY, "selection"], [heat.desc(), "position"], rules.list_size, "list_rank")
 
 
@@ -101,7 +101,7 @@ def trending(videos: DataFrame, report_date: Column, rules: ReportRules = REPORT
     )
     preference = F.array_position(F.lit(list(reversed(SELECTIONS))), F.col("selection"))
     distinct = first_per_key(scored, _VIDEO_DAY, preference.desc(), F.desc("hot_score"), F.desc("row_id"))
-    order = [F.bround("hot_score", 2).desc(), "video_id"]
+    order = [rounded("hot_score", 2).desc(), "video_id"]
     return top_per_group(distinct, ["snapshot_date"], order, rules.trending_size, "video_rank")
 
 

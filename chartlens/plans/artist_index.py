@@ -29,7 +29,7 @@ def _pool(work: Workspace) -> DataFrame:
 def score_pool(work: Workspace, days: Calendar, rules: ScoringRules = SCORING) -> DataFrame:
     """Every pool artist's score on each of the days."""
     momentum = points.artist_momentum(work.chart_rows(), _pool(work), days, rules)
-    return artist_index.pool_scores(momentum, work.current("artist_daily").where(days.contains()), rules)
+    return artist_index.pool_scores(momentum, work.table("artist_daily").where(days.contains()), rules)
 
 
 def _contenders(work: Workspace, days: Calendar, rules: IndexRules) -> DataFrame:
@@ -104,4 +104,5 @@ def agency_label_rollup(
     in_force = Calendar.of(work.table("artist_daily")).carry_forward(
         lists.selectExpr("as_of AS snapshot_date", "members")
     )
-    return metrics.label_rollup(snapshots, in_force.selectExpr("as_of AS snapshot_date", "explode(members) artist_name"))
+    members = in_force.selectExpr("as_of AS snapshot_date", "explode(members) AS artist_name")
+    return metrics.label_rollup(snapshots, members)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlens.operators import metrics, power, videos
+from chartlens.operators.snapshots import current_figures
 from chartlens.plans.views import publish_artist_view
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import ALERTS, VIDEOS, AlertRules, VideoRules
-from chartlens.schemas import ARTIST_DAY, VIDEO_DAY
+from chartlens.schemas import ARTIST_DAY, TABLES, VIDEO_DAY
 
 
 def artist_daily_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,9 @@ def artist_delta_7d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agency_power_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each agency's audience per day, also as the view ``v_agency_power_daily``."""
-    return publish_artist_view("v_agency_power_daily", Workspace(spark, data_dir).current("artist_daily"))
+    rows = Workspace(spark, data_dir).table("artist_daily")
+    snapshots = current_figures(rows, TABLES["artist_daily"].key, *metrics.AUDIENCE_FIGURES)
+    return publish_artist_view("v_agency_power_daily", snapshots)
 
 
 def artist_growth_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +88,5 @@ def organic_attention_spikes(spark: SparkSession, data_dir: str, rules: AlertRul
 def power_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each listed agency's total subscribers with its share price."""
     work = Workspace(spark, data_dir)
-    return metrics.price_correlation(work.current("artist_daily"), work.current("stock_daily"))
+    snapshots = current_figures(work.table("artist_daily"), TABLES["artist_daily"].key, "youtube_subscribers")
+    return metrics.price_correlation(snapshots, work.current("stock_daily"))

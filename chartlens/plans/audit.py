@@ -1,6 +1,6 @@
 """Jobs that check whether collection delivered everything it should, and whether the masters are sound."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +10,18 @@ from chartlens.operators import audit
 from chartlens.operators.snapshots import union_all
 from chartlens.plans.workspace import Workspace
 from chartlens.schemas import SNAPSHOT_TABLES, TABLES
-from chartlens.sources.storage import literal_rows, materialize
+from chartlens.sources.storage import literal_rows
 
 
-def _audit_history(work: Workspace, names: Iterable[str]) -> DataFrame:
-    datasets = {name: work.current(name) for name in names}
-    delivered = materialize(audit.deliveries(datasets))
+def _audit_history(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    delivered = audit.deliveries(datasets)
     return audit.completeness(delivered, audit.every_day(delivered), list(datasets))
 
 
 def publish_audit(work: Workspace, day: date) -> None:
     """Write one day's counts per dataset, each beside its warning if it has one."""
     datasets = {
-        name: work.current(name).where(
+        name: work.table(name).where(
             F.col("snapshot_date") <= day if name == "weekly_chart" else F.col("snapshot_date") == day
         )
         for name in SNAPSHOT_TABLES
@@ -34,12 +33,15 @@ def publish_audit(work: Workspace, day: date) -> None:
 
 def collection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each dataset delivered on every calendar day, showing absent days."""
-    return _audit_history(Workspace(spark, data_dir), SNAPSHOT_TABLES)
+    work = Workspace(spark, data_dir)
+    return _audit_history({name: work.table(name) for name in SNAPSHOT_TABLES})
 
 
 def empty_feed_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of days on which a required feed is absent or the artist snapshot has no subscriber figures."""
-    counts = _audit_history(Workspace(spark, data_dir), audit.REQUIRED_DATASETS)
+    work = Workspace(spark, data_dir)
+    chart_dates = {name: work.table(name).select("snapshot_date") for name in ("apple_chart", "line_chart")}
+    counts = _audit_history({"artist_daily": work.table("artist_daily"), **chart_dates})
     return audit.with_warning(counts).select("audit_date", "warning").dropna()
 
 

@@ -9,12 +9,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
 from functools import partial
+from time import monotonic
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.functions.measures import or_zero
+from chartlens.operators import identity
 from chartlens.operators.calendar import Calendar
 from chartlens.operators.ranking import number_rows
 from chartlens.operators.snapshots import conform, union_all
@@ -24,14 +26,15 @@ from chartlens.plans.audit import publish_audit
 from chartlens.plans.report import publish_report
 from chartlens.plans.songs import publish_song_lists
 from chartlens.plans.workspace import Workspace
+from chartlens.rules import WEEKLY
 from chartlens.schemas import CHART_TABLES, MASTER_TABLES, SNAPSHOT_TABLES, TABLES
 from chartlens.session import run_concurrently
-from chartlens.sources.storage import Location, literal_rows, no_rows
+from chartlens.sources.storage import Location, literal_rows, materialize, no_rows
 
 logger = logging.getLogger(__name__)
 
 _ISSUE = ("snapshot_date", "chart_id")
-_STAGE_STATUS = "run_date date, step int, stage string, status string, error string"
+_STAGE_STATUS = "run_date date, stage string, status string, error string"
 _LIST_ENTRY = "as_of date, list_name string, list_rank int, member string, score double"
 
 
@@ -108,32 +111,46 @@ class DayWorkspace(Workspace):
         return unrevised.unionByName(self.spark.read.schema(TABLES[name].ddl).parquet(*revised.values()))
 
 
+class ChartHistory:
+    """The sightings in all chart history, of which the bulk is read only once however many days are run.
+
+    A run adds daily charts only on its own date, so those from before the first run are settled. Weekly issues of any
+    age can be fetched again.
+    """
+
+    def __init__(self, first_run: date) -> None:
+        self._is_settled = (F.col("platform") != WEEKLY) & (F.col("snapshot_date") < first_run)
+        self._settled: DataFrame | None = None
+
+    def settled(self, work: Workspace) -> DataFrame:
+        """The sightings that no run can change."""
+        if self._settled is None:
+            self._settled = materialize(identity.sightings(work.entries().where(self._is_settled)))
+        return self._settled
+
+    def sightings(self, work: Workspace) -> DataFrame:
+        """All sightings, as the charts stand now."""
+        return self.settled(work).unionByName(materialize(identity.sightings(work.entries().where(~self._is_settled))))
+
+
 class DailyRun:
     """One day's stages. A stage that fails is recorded, and the later ones go on with the tables as they are."""
 
-    def __init__(self, work: DayWorkspace) -> None:
+    def __init__(self, work: DayWorkspace, history: ChartHistory) -> None:
         self.work = work
+        self.history = history
         self.errors: dict[str, str | None] = {}
 
     def run(self) -> list[DataFrame]:
-        """Run every stage, and return the entries of the lists that were ranked."""
+        """Run every stage, independent ones side by side, and return the entries of the lists that were ranked."""
         work, today = self.work, Calendar([self.work.day])
         try:
-            self._together(**{f"collect_{name}": partial(self._collect, name) for name in _COLLECTORS})
             self._together(
-                crosswalks=lambda: masters.update_crosswalks(work),
+                **{f"collect_{name}": partial(self._collect, name) for name in _COLLECTORS},
+                read_chart_history=lambda: self.history.settled(work),
                 agency_logos=lambda: masters.update_agency_logos(work),
             )
-            # IDs that were matched a moment ago can now be credited on today's charts.
-            self._together(
-                recredit_line_chart=partial(self._collect, "line_chart"),
-                recredit_weekly_chart=partial(self._collect, "weekly_chart"),
-                track_master=lambda: masters.update_track_master(work),
-            )
-            self._together(
-                artist_images=lambda: masters.update_artist_images(work),
-                track_artwork=lambda: masters.update_track_artwork(work),
-            )
+            self._update_masters()
             song_lists, members = self._together(
                 song_lists=lambda: publish_song_lists(work, today), index=lambda: publish_index(work, today)
             )
@@ -148,28 +165,51 @@ class DailyRun:
         collector = _COLLECTORS[table]
         self.work.add_rows(table, collector.publish(self.work, self.work.landed(self.work.day)), collector.order)
 
+    def _update_masters(self) -> None:
+        work = self.work
+        [seen] = self._together(mine_ids=lambda: self.history.sightings(work))
+        if seen is None:
+            seen = identity.sightings(work.entries().limit(0))
+
+        def update_tracks() -> None:
+            self._together(track_crosswalk=lambda: masters.update_track_crosswalk(work, seen))
+            self._together(track_master=lambda: masters.update_track_master(work))
+
+        def credit_newly_matched_ids() -> None:
+            self._together(
+                recollect_line_chart=partial(self._collect, "line_chart"),
+                recollect_weekly_chart=partial(self._collect, "weekly_chart"),
+            )
+
+        self._together(artist_crosswalk=lambda: masters.update_artist_crosswalk(work, seen))
+        run_concurrently(work.spark, update_tracks, credit_newly_matched_ids)
+        self._together(
+            artist_images=lambda: masters.update_artist_images(work),
+            track_artwork=lambda: masters.update_track_artwork(work),
+        )
+
     def _together(self, **stages: Callable[[], Any]) -> list[Any]:
         """Run independent stages at once, and return their results: None for one that failed."""
-        self.errors.update(dict.fromkeys(stages, "interrupted"))
         return run_concurrently(self.work.spark, *(partial(self._attempt, *stage) for stage in stages.items()))
 
     def _attempt(self, name: str, stage: Callable[[], Any]) -> Any:
+        self.errors[name] = "interrupted"
+        self.work.spark.sparkContext.setJobDescription(f"{self.work.day} {name}")
+        started = monotonic()
         try:
             result = stage()
         except Exception as error:
             logger.exception("stage %s failed on %s", name, self.work.day)
             self.errors[name] = f"{type(error).__name__}: {error}".splitlines()[0]
             return None
+        logger.info("stage %s took %.1f s on %s", name, monotonic() - started, self.work.day)
         self.errors[name] = None
         return result
 
     def _write_statuses(self) -> None:
-        statuses = [
-            (self.work.day, number, stage, "ok" if error is None else "failed", error)
-            for number, (stage, error) in enumerate(self.errors.items(), start=1)
-        ]
+        statuses = [(self.work.day, stage, "failed" if error else "ok", error) for stage, error in self.errors.items()]
         rows = literal_rows(self.work.spark, statuses, _STAGE_STATUS)
-        self.work.write_dated_csv("stage_status", rows, "run_date", order=["step"])
+        self.work.write_dated_csv("stage_status", rows, "run_date", order=["stage"])
 
 
 def _list_entries(name: str, rows: DataFrame, rank: str, member: str) -> DataFrame:
@@ -180,14 +220,14 @@ def daily_refresh(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    first_day: date | None = None,
-    last_day: date | None = None,
+    first_day: date = date.min,
+    last_day: date = date.max,
 ) -> DataFrame:
     """Run the daily cycle for every day on which store charts landed, or a range of them, and return its lists."""
     work = Workspace(spark, data_dir, output_dir)
     landed_days = Calendar.of(work.landed().where("feed = 'country_chart'"), "run_date")
-    entries = [no_rows(spark, _LIST_ENTRY)]
-    for day in landed_days:
-        if (first_day or day) <= day <= (last_day or day):
-            entries += DailyRun(DayWorkspace(spark, data_dir, work.output.path, day)).run()
-    return union_all(entries)
+    days = [day for day in landed_days if first_day <= day <= last_day]
+    history, entries = ChartHistory(min(days, default=first_day)), []
+    for day in days:
+        entries += DailyRun(DayWorkspace(spark, data_dir, work.output.path, day), history).run()
+    return union_all(entries) if entries else no_rows(spark, _LIST_ENTRY)

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.learning import chart_survival, cross_script, segments, view_forecast
-from chartlens.operators.snapshots import newest_date
+from chartlens.operators.snapshots import current_figures, newest_date
 from chartlens.plans.workspace import Workspace
+from chartlens.schemas import ARTIST_DAY
 from chartlens.session import run_concurrently
 
 
@@ -30,7 +31,7 @@ def predict_chart_survival(spark: SparkSession, data_dir: str, output_dir: str |
     """Predict which tracks stayed on their store chart over the last stored week from what was known before it."""
     work = Workspace(spark, data_dir, output_dir)
     cutoff = F.date_sub(newest_date(work.table("apple_chart")), chart_survival.HORIZON_DAYS)
-    chances, model = chart_survival.predict(work.series("apple_chart", "chart_id"), cutoff)
+    chances, model = chart_survival.predict(work.series("apple_chart", "chart_id"), work.table("apple_chart"), cutoff)
     _publish(work, "chart_survival", model, chart_survival.quality(chances))
     return chances
 
@@ -38,7 +39,8 @@ def predict_chart_survival(spark: SparkSession, data_dir: str, output_dir: str |
 def artist_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 5) -> DataFrame:
     """Group artists into peer segments by audience size, loyalty and output, and report the segments' centres."""
     work = Workspace(spark, data_dir, output_dir)
-    segmented = segments.segment(segments.standard_scores(work.artist_days()), count)
+    figures = current_figures(work.table("artist_daily"), ARTIST_DAY, *segments.FIGURES)
+    segmented = segments.segment(segments.standard_scores(figures), count)
     work.write_report("artist_segments", segments.centres(segmented))
     return segmented
 

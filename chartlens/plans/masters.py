@@ -14,16 +14,12 @@ from chartlens.sources.storage import materialize
 _ENTITIES = ("artist", "track")
 
 
-def _sightings(work: Workspace) -> DataFrame:
-    """The one pass over chart history from which both kinds of ID are mined."""
-    return materialize(identity.sightings(work.entries()))
-
-
 def _suggestions(work: Workspace, seen: DataFrame) -> DataFrame:
     return identity.suggest_owners(identity.observed_ids(seen, "artist"), work.current("artists"))
 
 
-def _update_artist_crosswalk(work: Workspace, seen: DataFrame) -> DataFrame:
+def update_artist_crosswalk(work: Workspace, seen: DataFrame) -> DataFrame:
+    """Merge the artist IDs among some chart sightings into their crosswalk."""
     suggestions = materialize(_suggestions(work, seen))
     merged = work.save_master(
         "artist_crosswalk", identity.merge_artist_crosswalk(work.table("artist_crosswalk"), suggestions)
@@ -36,13 +32,12 @@ def _update_artist_crosswalk(work: Workspace, seen: DataFrame) -> DataFrame:
     return merged
 
 
-def update_crosswalks(work: Workspace) -> DataFrame:
-    """Update the artist crosswalk and then the track crosswalk, which depends on it and is returned."""
-    seen = _sightings(work)
-    artists = _update_artist_crosswalk(work, seen)
+def update_track_crosswalk(work: Workspace, seen: DataFrame) -> DataFrame:
+    """Merge the track IDs among some chart sightings into their crosswalk. Update the artists' first."""
+    track_ids = identity.observed_ids(seen, "track")
     merged = work.save_master(
         "track_crosswalk",
-        identity.merge_track_crosswalk(work.table("track_crosswalk"), identity.observed_ids(seen, "track"), artists),
+        identity.merge_track_crosswalk(work.table("track_crosswalk"), track_ids, work.table("artist_crosswalk")),
     )
     work.write_report("track_match_counts", identity.status_counts(merged, "track"))
     return merged
@@ -89,7 +84,7 @@ def update_agency_logos(work: Workspace) -> DataFrame:
 
 def mine_observed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every artist and track ID ever charted, with the dates it was seen and its latest names."""
-    seen = _sightings(Workspace(spark, data_dir))
+    seen = materialize(identity.sightings(Workspace(spark, data_dir).entries()))
     return union_all(identity.observed_ids(seen, entity) for entity in _ENTITIES)
 
 
@@ -108,7 +103,7 @@ def suggest_artist_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_artist_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mine artist IDs from all chart history and merge them into the crosswalk without undoing confirmations."""
     work = Workspace(spark, data_dir, output_dir)
-    return _update_artist_crosswalk(work, identity.sightings(work.entries()))
+    return update_artist_crosswalk(work, identity.sightings(work.entries()))
 
 
 def match_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +116,10 @@ def match_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_track_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mine track IDs from all chart history and merge them into the crosswalk, inheriting artist and status."""
-    return update_crosswalks(Workspace(spark, data_dir, output_dir))
+    work = Workspace(spark, data_dir, output_dir)
+    seen = materialize(identity.sightings(work.entries()))
+    update_artist_crosswalk(work, seen)
+    return update_track_crosswalk(work, seen)
 
 
 def match_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:

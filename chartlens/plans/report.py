@@ -77,13 +77,14 @@ def _meta(work: Workspace, sections: Mapping[str, DataFrame], song_days: Calenda
     }
     from_hot_lists = sections["youtube_hot"].selectExpr("bool_or(selection = 'hot_mv')").scalar()
     population = F.when(from_hot_lists, "each channel's hot music videos").otherwise("all videos")
+    method = F.concat(F.lit(f"views / (age in days + {rules.age_offset_days}) among "), population)
     agencies = sections["agencies"].selectExpr("sort_array(collect_list(struct(list_position, agency))) AS agencies")
     return agencies.withColumns(source_dates).select(
         F.lit(rules.title).alias("title"),
         F.coalesce(*source_dates).alias("report_date"),
         F.lit(datetime.now(UTC)).alias("generated_at"),
         F.struct(*source_dates).alias("source_dates"),
-        F.concat(F.lit(f"views / (age in days + {rules.age_offset_days}) among "), population).alias("hot_video_method"),
+        method.alias("hot_video_method"),
         F.col("agencies.agency").alias("agencies"),
     )
 

@@ -21,7 +21,7 @@ SONG_LISTS = ("top", "hot")
 
 def _counters(master: DataFrame, video_rows: DataFrame) -> DataFrame:
     current = current_rows(video_rows, TABLES["video_daily"].key)
-    return tracks.daily_counters(current, tracks.video_owners(video_rows, master))
+    return tracks.daily_counters(current, materialize(tracks.video_owners(video_rows, master)))
 
 
 def rank_songs(

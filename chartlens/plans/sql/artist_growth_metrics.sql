@@ -1,6 +1,7 @@
 -- uses: artist_days
 SELECT t.snapshot_date, t.artist_name, t.youtube_subscribers - m.youtube_subscribers AS subscribers_28d,
-    t.youtube_total_views - m.youtube_total_views AS views_28d, t.youtube_total_views - w.youtube_total_views AS views_7d,
+    t.youtube_total_views - m.youtube_total_views AS views_28d,
+    t.youtube_total_views - w.youtube_total_views AS views_7d,
     CASE WHEN w.youtube_total_views > f.youtube_total_views
         THEN views_7d / (w.youtube_total_views - f.youtube_total_views) - 1
     END AS weekly_growth,

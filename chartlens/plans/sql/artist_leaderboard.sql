@@ -1,7 +1,8 @@
 -- uses: newest_snapshots, roster_images
 WITH shown AS (
     SELECT row_id, artist_name, coalesce(agency, 'OTHER') AS agency, sub_agency,
-        coalesce(youtube_subscribers, 0) AS youtube_subscribers, coalesce(youtube_total_views, 0) AS youtube_total_views,
+        coalesce(youtube_subscribers, 0) AS youtube_subscribers,
+        coalesce(youtube_total_views, 0) AS youtube_total_views,
         coalesce(wikipedia_pv_ja, 0) AS wikipedia_pv_ja, coalesce(wikipedia_pv_en, 0) AS wikipedia_pv_en,
         coalesce(artist_image_url, youtube_channel_thumbnail) AS image_url
     FROM newest_snapshots LEFT JOIN roster_images ON artist_name_en = artist_name

@@ -1,6 +1,7 @@
 -- uses: current_store_rows
 WITH numbered AS (
-    SELECT *, dense_rank() OVER (PARTITION BY chart_id ORDER BY snapshot_date DESC) AS issues_back FROM current_store_rows
+    SELECT *, dense_rank() OVER (PARTITION BY chart_id ORDER BY snapshot_date DESC) AS issues_back
+    FROM current_store_rows
 ), places AS (
     SELECT chart_id, apple_track_id, snapshot_date, issues_back, min(chart_rank) AS best
     FROM numbered

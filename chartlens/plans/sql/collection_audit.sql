@@ -13,7 +13,9 @@ WITH counts AS (
 ), due AS (
     SELECT audit_date,
         unnest(['artist_daily', 'video_daily', 'stock_daily', 'apple_chart', 'line_chart', 'weekly_chart']) AS dataset
-    FROM (SELECT unnest(generate_series(min(data_date), max(data_date), INTERVAL 1 DAY))::DATE AS audit_date FROM counts)
+    FROM (
+        SELECT unnest(generate_series(min(data_date), max(data_date), INTERVAL 1 DAY))::DATE AS audit_date FROM counts
+    )
 )
 SELECT due.*, c.* EXCLUDE (dataset)
 FROM due

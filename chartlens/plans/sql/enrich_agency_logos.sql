@@ -7,6 +7,7 @@ WITH everyone AS (
     LEFT JOIN agencies USING (agency)
     LEFT JOIN good_responses ON feed = 'logo_summary' AND is_last AND request_key = wikipedia_title
 )
-SELECT agency, coalesce(found, logo_url) AS logo_url, if(found IS NULL, logo_source, 'wikipedia_summary') AS logo_source,
+SELECT agency, coalesce(found, logo_url) AS logo_url,
+    if(found IS NULL, logo_source, 'wikipedia_summary') AS logo_source,
     if(found IS NULL, notes, wikipedia_title) AS notes, found IS NOT NULL AS filled
 FROM offered

@@ -4,14 +4,17 @@ WITH unmatched AS (
     FROM artist_crosswalk
     WHERE match_status = 'unmatched' AND length(observed_key) >= 4
 ), names AS (
-    SELECT DISTINCT artist_name_en, regexp_replace(lower(coalesce(artist_name_en, '')), '[^a-z0-9]', '', 'g') AS roster_key
+    SELECT DISTINCT artist_name_en,
+        regexp_replace(lower(coalesce(artist_name_en, '')), '[^a-z0-9]', '', 'g') AS roster_key
     FROM artists
     WHERE length(roster_key) >= 4
 ), compared AS (
     SELECT *, levenshtein(observed_key, roster_key)::INT AS distance FROM unmatched CROSS JOIN names
 )
 SELECT platform, external_artist_id,
-    row_number() OVER (PARTITION BY platform, external_artist_id ORDER BY distance, artist_name_en)::INT AS candidate_rank,
+
+    row_number() OVER (PARTITION BY platform, external_artist_id ORDER BY distance, artist_name_en)::INT
+        AS candidate_rank,
     observed_name, artist_name_en, distance
 FROM compared
 WHERE distance <= 2

@@ -2,7 +2,8 @@
 WITH signals AS (
     SELECT *, chart_delta + bonus AS heat,
         CASE WHEN video_id IS NOT NULL
-            THEN ln(1 + greatest(like_count, 0) + 2 * greatest(comment_count, 0)) + 0.1 * ln(1 + greatest(view_count, 1))
+            THEN ln(1 + greatest(like_count, 0) + 2 * greatest(comment_count, 0))
+                + 0.1 * ln(1 + greatest(view_count, 1))
         END AS buzz
     FROM track_breakout_signals LEFT JOIN counters_in_force USING (as_of, track_id)
 ), scored AS (

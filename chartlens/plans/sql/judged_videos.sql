@@ -8,7 +8,8 @@ SELECT origin, snapshot_date, video_id,
         || 'highlight|full album|dance practice|choreography practice|scheduled|countdown|unboxing|fan cam|직캠',
         ' ', '[\s\pZ]*'
     )) AS excluded,
-    coalesce(duration_sec BETWEEN 1 AND 600, false) AND NOT excluded AND (mv_title OR coalesce(category_id, '10') = '10')
+    coalesce(duration_sec BETWEEN 1 AND 600, false) AND NOT excluded
+        AND (mv_title OR coalesce(category_id, '10') = '10')
         AS eligible,
     greatest(view_count, 0) / (greatest(coalesce(snapshot_date - published_at, 30), 0) + 7)
         * if(mv_title, 1.35, 1) * if(category_id = '10', 1.15, 1) AS velocity

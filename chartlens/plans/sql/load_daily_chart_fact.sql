@@ -23,7 +23,9 @@ WITH history AS (
     FROM csv_records
     WHERE feed = 'csv_line_chart' AND is_dated
         AND snapshot_date IS NOT NULL AND chart_id IS NOT NULL AND chart_rank IS NOT NULL AND line_track_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY snapshot_date, chart_id, chart_rank, line_track_id ORDER BY arrival DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY snapshot_date, chart_id, chart_rank, line_track_id ORDER BY arrival DESC
+    ) = 1
 )
 SELECT *, 'kept' AS outcome FROM history ANTI JOIN loaded USING (snapshot_date, chart_id, chart_rank, line_track_id)
 UNION ALL

@@ -2,11 +2,12 @@
 WITH merged AS (
     SELECT platform, external_artist_id, coalesce(m.observed_name, s.observed_name) AS observed_name,
         least(s.first_seen, m.first_seen) AS first_seen, greatest(s.last_seen, m.last_seen) AS last_seen,
+        if(m.reason = 'chart_artist_name_master_unverified', 'candidate', 'confirmed') AS suggested_status,
         CASE
             WHEN m.reason IS NULL OR (s.match_status = 'confirmed' AND s.artist_name_en IS NOT NULL)
                 THEN [s.artist_name_en, s.source_file, s.match_status, s.notes]
             WHEN m.suggested_name IS NOT NULL
-                THEN [m.suggested_name, m.source_file, if(m.reason LIKE '%unverified', 'candidate', 'confirmed'), m.reason]
+                THEN [m.suggested_name, m.source_file, suggested_status, m.reason]
             WHEN s.match_status IN ('confirmed', 'candidate')
                 THEN [s.artist_name_en, s.source_file, s.match_status, s.notes]
             ELSE [s.artist_name_en, s.source_file, 'unmatched', m.reason]

@@ -2,10 +2,12 @@
 WITH found AS (
     SELECT g.*, video_id, a.agency, a.sub_agency
     FROM (
-        SELECT *, regexp_replace(lower(coalesce(track_name, '')), '[^a-z0-9]', '', 'g') AS track_key FROM canonical_track_groups
+        SELECT *, regexp_replace(lower(coalesce(track_name, '')), '[^a-z0-9]', '', 'g') AS track_key
+        FROM canonical_track_groups
     ) g
     LEFT JOIN current_artists a USING (artist_name_en)
-    LEFT JOIN scored_videos ON artist_name = artist_name_en AND length(track_key) >= 3 AND contains(title_key, track_key)
+    LEFT JOIN scored_videos ON artist_name = artist_name_en AND length(track_key) >= 3
+        AND contains(title_key, track_key)
     QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY score DESC, video_id DESC) = 1
 ), merged AS (
     SELECT track_id, f.artist_name_en, coalesce(t.track_name, f.track_name) AS track_name,
@@ -13,7 +15,9 @@ WITH found AS (
         coalesce(t.track_type, 'chart') AS track_type, coalesce(t.status, 'active') AS status,
         coalesce(t.youtube_video_id, f.video_id) AS youtube_video_id, t.artwork_url,
         list_sort(list_distinct([p FOR p IN list_concat(f.platforms, t.platforms) IF p != ''])) AS platforms,
-        [r FOR r IN list_concat(['chart:' || p FOR p IN f.platforms], t.selection_reason) IF r != ''] AS selection_reason,
+
+        [r FOR r IN list_concat(['chart:' || p FOR p IN f.platforms], t.selection_reason) IF r != '']
+            AS selection_reason,
         least(t.first_seen, f.first_seen) AS first_seen, greatest(t.last_seen, f.last_seen) AS last_seen
     FROM found f LEFT JOIN tracks t USING (track_id)
 ), tagged AS (

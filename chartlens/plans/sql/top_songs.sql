@@ -23,10 +23,11 @@ WITH candidates AS (
 )
 SELECT as_of,
     row_number() OVER (
-        PARTITION BY as_of ORDER BY score DESC, points DESC, artist_name_en NULLS FIRST, track_name NULLS FIRST, track_id
+        PARTITION BY as_of
+        ORDER BY score DESC, points DESC, artist_name_en NULLS FIRST, track_name NULLS FIRST, track_id
     )::INT AS song_rank,
-    track_id, artist_name_en, track_name, agency, score, points AS chart_points, chart_norm, youtube_views, youtube_norm,
-    sources AS platforms
+    track_id, artist_name_en, track_name, agency, score, points AS chart_points, chart_norm, youtube_views,
+    youtube_norm, sources AS platforms
 FROM scored LEFT JOIN active_tracks USING (track_id)
 WHERE points > 0 OR youtube_norm > 0
 QUALIFY song_rank <= 20

@@ -1,6 +1,7 @@
 -- uses: newest_videos
 WITH scored AS (
-    SELECT video_id, title, artist_name, coalesce(agency, 'OTHER') AS agency, selection, coalesce(view_count, 0) AS views,
+    SELECT video_id, title, artist_name, coalesce(agency, 'OTHER') AS agency, selection,
+        coalesce(view_count, 0) AS views,
         greatest(coalesce(coalesce(report_date, snapshot_date) - published_at, 14), 0)::INT AS age_days,
         views / (age_days + 7) AS hot_score, views / (age_days + 1) AS views_per_day
     FROM newest_videos, (SELECT max(snapshot_date) AS report_date FROM artist_daily)

@@ -14,6 +14,10 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A daily cycle compiles several hundred classes, and the next day needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # No job adds jars to its session, and looking for them slows every compilation down.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

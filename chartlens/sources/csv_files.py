@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.functions.parsing import parse_as
-from chartlens.functions.text import non_empty
 from chartlens.operators.snapshots import current_rows, explode_numbered
 from chartlens.sources.storage import Location
 
@@ -34,13 +33,13 @@ _RECORD = rf"(?=[^\r\n])(?!\A﻿){_CELL}(?:,{_CELL})*+"
 
 
 def _cells(record: Column | str) -> Column:
-    """A record's cells without their quoting; an empty cell is null."""
+    """A record's cells without their quoting. Most records hold no quote at all, and are simply split."""
 
     def unquoted(cell: Column) -> Column:
         return F.when(cell.startswith('"'), F.regexp_replace(cell, '^"|"("?)', "$1")).otherwise(cell)
 
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.transform(F.transform(quoted, unquoted), non_empty)
+    return F.when(F.contains(record, F.lit('"')), F.transform(quoted, unquoted)).otherwise(F.split(record, ","))
 
 
 def _header() -> Column:
@@ -57,7 +56,7 @@ def current_files(landed: DataFrame, feed: str, name_pattern: str | None = None)
 
 def column_names(files: DataFrame) -> list[str]:
     """The sorted column names that occur in any file's header."""
-    names = files.select(F.explode(_header()).alias("name")).dropna().distinct()
+    names = files.select(F.explode(_header()).alias("name")).where("name != ''").distinct()
     return sorted(row.name for row in names.collect())
 
 
@@ -74,7 +73,7 @@ def csv_records(files: DataFrame, types: Mapping[str, str], keep: Sequence[Colum
     lines = explode_numbered(located, F.regexp_extract_all("body", F.lit(_RECORD), 0), "_line", "_record")
     records = lines.where("_line > 1").withColumns({"record_number": F.expr("_line - 1"), "_cells": _cells("_record")})
     values = [
-        parse_as(F.expr(f"get(_cells, _places[{place}])"), spark_type).alias(name)
+        parse_as(F.expr(f"nullif(get(_cells, _places[{place}]), '')"), spark_type).alias(name)
         for place, (name, spark_type) in enumerate(types.items())
     ]
     return records.select(*keep, *values)

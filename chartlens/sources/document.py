@@ -47,7 +47,8 @@ def write_document(target: Location, meta: DataFrame, sections: Mapping[str, Dat
 def read_meta(document: Location, schema: str) -> DataFrame:
     """The named fields of the document's ``meta``, as one row."""
     opening = document.spark.read.text(document.path).where(F.col("value").startswith(_OPENING))
-    return opening.select(F.from_json(F.substr("value", F.lit(len(_OPENING) + 1)), schema).alias("meta")).select("meta.*")
+    meta = F.from_json(F.substr("value", F.lit(len(_OPENING) + 1)), schema)
+    return opening.select(meta.alias("meta")).select("meta.*")
 
 
 def read_entries(document: Location, schema: str) -> DataFrame:

@@ -67,7 +67,7 @@ def stream_channel_stats(
 
     landed = table_stream(work, "landed_files", files_per_batch)
     catch_up(work, "channel_stats", responses.of_feeds(landed, "channel_stats"), apply)
-    return figures.read().selectExpr(*key, "channel_title", "subscribers", "total_views", "video_count", "thumbnail_url")
+    return figures.read().select(*key, "channel_title", "subscribers", "total_views", "video_count", "thumbnail_url")
 
 
 def stream_subscriber_milestones(
@@ -98,7 +98,7 @@ def stream_subscriber_milestones(
         best_so_far = (
             history.where(is_settled)
             .groupBy("artist_name")
-            .agg(F.max("snapshot_date").alias("snapshot_date"), F.max("youtube_subscribers").alias("youtube_subscribers"))
+            .agg(*(F.max(name).alias(name) for name in ("snapshot_date", "youtube_subscribers")))
         )
         revised = metrics.first_milestones(history.where(~is_settled).unionByName(best_so_far), rules)
         milestones.save(milestones.rows().where(is_settled).unionByName(revised))

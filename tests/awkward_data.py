@@ -18,7 +18,10 @@ NAMES = [
 ]
 SPELLINGS = [*NAMES, "GLOWWORM", "Gloworm", "Ｇｌｏｗｗｏｒｍ", "unit-aa", "Nobody Known", "★"]
 AGENCIES = ["OTHER", "OTHER", "OTHER", "OTHER", "OTHER", "North", "South", "Unlisted"]
-TITLES = ["Glow", "GLOW!", "Glow (Remix)", "Afterglow", "Run", "Run Run", "별", "달", "Ｒｕｎ", 'Say "Hi",\nNow', "Go", "Hi Now"]
+TITLES = [
+    *("Glow", "GLOW!", "Glow (Remix)", "Afterglow", "Run", "Run Run"),
+    *("별", "달", "Ｒｕｎ", 'Say "Hi",\nNow', "Go", "Hi Now"),
+]
 VIDEO_ENDINGS = ["", " MV", " M/V", " official", " Live", " EP. 3", " 뮤직　비디오", " Fan　Cam", " Olive", "\r\n tail "]
 IDS = [f"{number:03d}" for number in range(30)]
 CHANNELS = [f"ch{number}" for number in range(8)]
@@ -59,7 +62,8 @@ class _Maker(random.Random):
         }
 
     def arrival(self, row: dict) -> datetime:
-        return datetime.combine(row["snapshot_date"], time.min, UTC) + timedelta(hours=self.choice([0, 21, 21, 24, 200]))
+        delay = timedelta(hours=self.choice([0, 21, 21, 24, 200]))
+        return datetime.combine(row["snapshot_date"], time.min, UTC) + delay
 
     def landed_again(self, rows: Iterable[dict], key: Sequence[str]) -> list[dict]:
         """The rows with row IDs, some corrected under a later ID and some repeated exactly, in no order."""
@@ -187,7 +191,11 @@ class _Maker(random.Random):
             for place in self.places(["jp1", "s2", "s3"], HISTORY, ranked=False)
         ]
         weekly = [
-            {**place, "spaceshower_artist_id": self.maybe(place["ids"]), "spaceshower_song_id": self.maybe(place["ids"])}
+            {
+                **place,
+                "spaceshower_artist_id": self.maybe(place["ids"]),
+                "spaceshower_song_id": self.maybe(place["ids"]),
+            }
             for place in self.places(["w1", "w2", "jp1"], [day(n) for n in (-20, -6, 2, 9, 23, 30, 50)], ranked=False)
         ]
         artists = [
@@ -294,6 +302,9 @@ class _Maker(random.Random):
                 "contentDetails": {"duration": maybe(durations[:3] * 3 + durations)},
             }
 
+        def upload():
+            return {"contentDetails": {"videoId": maybe(VIDEOS)}}
+
         def quotes():
             quote = {name: bars([9.5, 10.0]) for name in ("open", "high", "low", "close")} | {"volume": bars([5])}
             meta = {"currency": maybe(["JPY", ""]), "regularMarketPrice": maybe([11.0], 0.3)}
@@ -312,7 +323,7 @@ class _Maker(random.Random):
                 "ranking": self.items(broadcast_song),
             },
             "channel_stats": lambda: {"items": self.items(channel)},
-            "channel_uploads": lambda: {"items": self.items(lambda: {"contentDetails": {"videoId": maybe(VIDEOS)}}, 70)},
+            "channel_uploads": lambda: {"items": self.items(upload, 70)},
             "channel_top": lambda: {"items": self.items(lambda: {**video(), "id": {"videoId": maybe(VIDEOS)}}, 14)},
             "video_details": lambda: {"items": self.items(video, 25)},
             "pageviews": lambda: {"items": self.items(lambda: {"views": maybe([0, 40])})},

@@ -82,7 +82,8 @@ def test_the_last_whole_bar_is_the_price_and_priceless_responses_are_set_aside(s
         response("price_bars", "refused", {"chart": {"error": {"code": "Not Found"}}}),
     ]
     data = write_tables(tmp_path / "data", landed_files=landed, agencies=LISTED)
-    prices = lookup(collection.collect_share_prices(spark, data, tmp_path), "agency", "close_price", "volume", "currency")
+    rows = collection.collect_share_prices(spark, data, tmp_path)
+    prices = lookup(rows, "agency", "close_price", "volume", "currency")
     assert prices == {"bar": (11.0, None, "KRW"), "quoted": (7.5, None, "JPY")}
     reasons = {row["request_key"]: row["reason"] for row in read_parquet(tmp_path / "quarantine")}
     assert reasons == {"none": "no_price", "refused": "provider_error"}
@@ -141,12 +142,16 @@ def test_hot_lists_hold_short_music_videos_by_boosted_velocity(spark, tmp_path):
     data = write_tables(tmp_path / "data", landed_files=landed, artists=[ARTIST])
 
     hot = lookup(collection.hot_videos_per_channel(spark, data), "video_id", "list_rank", "velocity")
-    assert hot == {"boosted": (1, pytest.approx(2100 / 37 * 1.35 * 1.15)), "plain": (2, pytest.approx(2500 / 37 * 1.15))}
+    assert hot == {
+        "boosted": (1, pytest.approx(2100 / 37 * 1.35 * 1.15)),
+        "plain": (2, pytest.approx(2500 / 37 * 1.15)),
+    }
 
     collection.collect_video_selections(spark, data, tmp_path)
     sizes = {row["selection"]: row["videos"] for row in read_csv(tmp_path / "reports" / "video_list_sizes")}
     assert sizes == {"recent": "5", "hot_mv": "2"}
-    assert all(row["url"].endswith(row["video_id"]) and row["thumbnail_url"] for row in read_csv(tmp_path / "video_daily"))
+    for row in read_csv(tmp_path / "video_daily"):
+        assert row["video_id"] in row["url"] and row["video_id"] in row["thumbnail_url"]
 
 
 def test_search_reports_show_hits_and_failures(spark, tmp_path):

@@ -8,7 +8,7 @@ from chartlens.plans import daily, masters
 from chartlens.plans.workspace import Workspace
 from tests.awkward_data import RUNS
 from tests.daily_cycle_in_sql import DailyCycleInSql
-from tests.support import assert_same_rows, day, hashed_id, lookup, read_csv, response, write_tables
+from tests.support import assert_same_rows, hashed_id, lookup, read_csv, response, write_tables
 
 
 def test_a_run_that_was_stopped_and_resumed_equals_the_jobs_done_one_by_one(spark, awkward_dir, tmp_path, monkeypatch):
@@ -46,5 +46,5 @@ def test_the_first_day_ever_goes_on_past_a_failed_stage(spark, tmp_path):
 
     failed = {row["stage"]: row["error"] for row in read_csv(tmp_path / "stage_status") if row["status"] != "ok"}
     assert failed == {"collect_stock_daily": "MissingInputError: no listed agency has a price"}
-    audit = {row["dataset"]: (row["row_count"], row["warning"]) for row in read_csv(tmp_path / "audit" / f"date={day(1)}")}
+    audit = {row["dataset"]: (row["row_count"], row["warning"]) for row in read_csv(tmp_path / "audit")}
     assert (audit["apple_chart"], audit["line_chart"]) == (("1", ""), ("", "line_chart_missing"))

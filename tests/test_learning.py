@@ -38,7 +38,8 @@ def test_the_forecast_beats_repeating_last_week_and_never_looks_ahead(spark, tmp
 
     predicted = lookup(forecasts, "video_id", "predicted_gain")
     assert all(0 <= value < np.inf for value in predicted.values())
-    judged = np.log1p([(*pair, predicted[video]) for video, pair in gains.items() if None not in pair and min(pair) >= 0])
+    known = {video: pair for video, pair in gains.items() if None not in pair and min(pair) >= 0}
+    judged = np.log1p([(*pair, predicted[video]) for video, pair in known.items()])
     naive_error, model_error = (np.abs(judged[:, column] - judged[:, 1]).mean() for column in (0, 2))
     assert model_error < 0.8 * naive_error
     [report] = read_csv(tmp_path / "reports" / "view_forecast_quality")
@@ -54,7 +55,8 @@ def test_survival_chances_rank_well_are_calibrated_and_never_look_ahead(spark, t
     rows = sample_rows("apple_chart")
     last = max(row["snapshot_date"] for row in rows)
     cutoff = last - timedelta(days=7)
-    chances = {row[:2]: row for row in learning.predict_chart_survival(spark, sample_data("sf0.01"), tmp_path).collect()}
+    predicted = learning.predict_chart_survival(spark, sample_data("sf0.01"), tmp_path)
+    chances = {row[:2]: row for row in predicted.collect()}
 
     def charting(when):
         current = latest(rows, "snapshot_date", "chart_id", "chart_rank").values()

@@ -75,7 +75,8 @@ def test_tracks_inherit_from_artists_matched_in_the_same_run_but_never_by_an_emp
     )
     crosswalk = [stored("settled", "confirmed", "Glowworm")]
     data = write_tables(tmp_path, artists=ROSTER, apple_chart=charted, track_crosswalk=crosswalk)
-    assert lookup(masters.merge_track_crosswalk(spark, data), "external_track_id", "artist_name_en", "match_status") == {
+    merged = masters.merge_track_crosswalk(spark, data)
+    assert lookup(merged, "external_track_id", "artist_name_en", "match_status") == {
         "inherits": ("Runner", "confirmed"),
         "credited": ("Glowworm", "confirmed"),
         "empty_key": (None, "unmatched"),
@@ -108,7 +109,8 @@ def test_titles_resolve_exactly_by_containment_or_to_a_hashed_id(spark):
     ]
     names = ["GLOW!", "Glow (Remix)", "Run (Remix)", "Fade"]
     titles = frame(spark, "artist_name_master string, track_name string", [("unit-a", name) for name in names])
-    assert lookup(tracks.resolve_titles(titles, frame(spark, "tracks", master)), "track_name", "track_id", "method") == {
+    resolved = tracks.resolve_titles(titles, frame(spark, "tracks", master))
+    assert lookup(resolved, "track_name", "track_id", "method") == {
         "GLOW!": ("glow", "exact"),
         "Glow (Remix)": ("glow", "contains"),
         "Run (Remix)": (hashed_id("Unit A", "Run (Remix)"), "hashed"),

@@ -40,7 +40,7 @@ def test_written_song_lists_are_in_order_and_carry_images(spark, tmp_path):
         tmp_path / "data",
         apple_chart=[place("Glow", 1), place("Fade", 2), place("Unlisted", 3)],
         tracks=[track("Glow", youtube_video_id="v", artwork_url="cover"), track("Fade")],
-        video_daily=[{**video, "thumbnail_url": "still"}, {**video, "snapshot_date": day(8), "thumbnail_url": "future"}],
+        video_daily=[{**video, "thumbnail_url": "still"}, {**video, "snapshot_date": day(8), "thumbnail_url": "late"}],
         artists=[{"artist_name_en": "A", "image_url": "portrait"}],
         agencies=[{"agency": "North", "logo_url": "logo"}],
     )
@@ -73,7 +73,8 @@ def test_one_day_ranks_as_it_does_in_a_backfill(spark, awkward_dir, job):
 
 
 @pytest.mark.parametrize(
-    ("last_member", "entered", "dropped"), [(17, [], []), (18, ["rank 01"], ["rank 18"]), (99, ["rank 01"], ["rank 99"])]
+    ("last_member", "entered", "dropped"),
+    [(17, [], []), (18, ["rank 01"], ["rank 18"]), (99, ["rank 01"], ["rank 99"])],
 )
 def test_a_newcomer_ranked_first_waits_for_a_vacancy(spark, last_member, entered, dropped):
     today = [(day(9), f"rank {rank:02d}", rank) for rank in range(1, 21)]

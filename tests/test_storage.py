@@ -56,7 +56,8 @@ def test_writes_touch_only_their_own_dates_and_keys(spark, tmp_path, kind):
     table.replace_days(frame(spark, NOTES, [(number, "old", day(number // 2)) for number in range(6)]))
     table.replace_days(frame(spark, NOTES, [(0, "replaced", day(0))]))
     table.upsert(frame(spark, NOTES, [(2, "updated", day(1)), (9, "inserted", day(7))]), ["snapshot_date", "id"])
-    assert lookup(table.read(), "id", "note") == {0: "replaced", 2: "updated", 3: "old", 4: "old", 5: "old", 9: "inserted"}
+    notes = lookup(table.read(), "id", "note")
+    assert notes == {0: "replaced", 2: "updated", 3: "old", 4: "old", 5: "old", 9: "inserted"}
     assert table.days() == [day(0), day(1), day(2), day(7)]
 
 

@@ -99,7 +99,8 @@ def test_the_index_stream_ranks_only_new_days(spark, tmp_path):
     store_rows = tables.pop("apple_chart")
     data = write_tables(tmp_path / "data", **tables)
     for is_late in (False, True):
-        write_tables(tmp_path / "data", apple_chart=[r for r in store_rows if (r["snapshot_date"] > day(16)) == is_late])
+        arriving = [row for row in store_rows if (row["snapshot_date"] > day(16)) == is_late]
+        write_tables(tmp_path / "data", apple_chart=arriving)
         log = artist_index.stream_index_rebalance(spark, data, tmp_path)
     assert_matches_sql(log, sql_for("stream_index_rebalance"), data)
     assert len(read_parquet(tmp_path / "ranked_days")) == len(sql_rows("pool_composite_scores", data))

@@ -78,8 +78,8 @@ def test_the_artist_dimension_follows_the_files_columns_and_stays_without_files(
         return lookup(warehouse.refresh_dimensions(spark, data, tmp_path), "artist_name_en", "apple_artist_id")
 
     refresh("first", csv_file("csv_artist_master", "a.csv", [("artist_name_en", "retired column"), ("Old", "x")]))
-    header = ("apple_artist_id", "artist_name_en", "fan.club")
-    assert refresh("second", csv_file("csv_artist_master", "b.csv", [header, ("007", "New", "Glows")])) == {"New": "007"}
+    records = [("apple_artist_id", "artist_name_en", "fan.club"), ("007", "New", "Glows")]
+    assert refresh("second", csv_file("csv_artist_master", "b.csv", records)) == {"New": "007"}
     [stored] = read_parquet(tmp_path / "dim_artist")
     assert stored["fan.club"] == "Glows" and "retired column" not in stored
     assert refresh("third") == {"New": "007"}
