@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chartlens.functions.text import wide_key
 from chartlens.learning import linear
 from chartlens.operators.charts import PLATFORMS
+from chartlens.operators.joins import skew_join
 from chartlens.operators.snapshots import first_per_key, union_all
 from chartlens.sources.storage import materialize
 
@@ -80,11 +81,11 @@ def candidates(
         [
             _name_clues(roster, roster_names, F.lit("roster").alias("source"), "artist_name_en"),
             _title_clues(track_crosswalk.where(is_confirmed), title, source, "artist_name_en"),
-            clues.join(artist_crosswalk.where(is_confirmed), _ID).select(source, "artist_name_en", *_CLUE),
+            skew_join(clues, artist_crosswalk.where(is_confirmed), _ID).select(source, "artist_name_en", *_CLUE),
         ]
-    ).join(roster, "artist_name_en", "left_semi")
+    ).transform(skew_join, roster, "artist_name_en", "left_semi")
     tallies = (
-        clues.join(_votes(evidence), ["platform", *_CLUE])
+        skew_join(clues, _votes(evidence), ["platform", *_CLUE])
         .groupBy(*_ID, "candidate")
         .agg(
             F.expr("max(if(kind = 'name', share, 0)) AS name_vote"),
@@ -95,7 +96,7 @@ def candidates(
     titles = clues.groupBy(_ID).agg(F.expr("greatest(count_if(kind = 'title'), 1) AS titles"))
     ids = artist_crosswalk.selectExpr(*_ID, "observed_name", "match_status", "artist_name_en AS owner")
     features = {"title_votes": F.log1p("title_share"), "title_coverage": F.col("title_share") / F.col("titles")}
-    return materialize(tallies.join(titles, _ID).join(ids, _ID).withColumns(features))
+    return materialize(skew_join(tallies, titles.join(ids, _ID), _ID).withColumns(features))
 
 
 def _confirmed(pairs: DataFrame, held_out: bool) -> DataFrame:

@@ -1,13 +1,13 @@
 """Crediting chart rows to roster artists.
 
-Every lookup is made unique on its key first, so attribution never adds or drops a chart row. One act can hold a large
-part of every chart; these are plain left joins, which adaptive execution broadcasts or splits by their real size.
+Every lookup is made unique on its key first, so attribution never adds or drops a chart row.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.operators.charts import ARTIST_ID_COLUMNS
+from chartlens.operators.joins import skew_join
 from chartlens.operators.snapshots import current_rows
 from chartlens.rules import STORE
 
@@ -31,7 +31,7 @@ def by_store_id(rows: DataFrame, artists: DataFrame) -> DataFrame:
     owners = store_id_owners(artists).selectExpr(
         "apple_artist_id", "artist_name_en AS artist_name_master", "agency", "sub_agency"
     )
-    return rows.join(owners, "apple_artist_id", "left").selectExpr(*rows.columns, *CREDIT_COLUMNS)
+    return skew_join(rows, owners, "apple_artist_id", "left").selectExpr(*rows.columns, *CREDIT_COLUMNS)
 
 
 def by_crosswalk(rows: DataFrame, platform: str, crosswalk: DataFrame, roster: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def by_crosswalk(rows: DataFrame, platform: str, crosswalk: DataFrame, roster: D
     owners = (
         usable(crosswalk)
         .where(F.col("platform") == platform)
-        .join(roster.select("artist_name_en", "agency", "sub_agency"), "artist_name_en", "left")
+        .transform(skew_join, roster.select("artist_name_en", "agency", "sub_agency"), "artist_name_en", "left")
         .selectExpr(
             f"external_artist_id AS {artist_id}",
             "artist_name_en AS artist_name_master",
@@ -49,7 +49,7 @@ def by_crosswalk(rows: DataFrame, platform: str, crosswalk: DataFrame, roster: D
             "sub_agency",
         )
     )
-    return rows.join(owners, artist_id, "left").selectExpr(*rows.columns, *owners.columns[1:])
+    return skew_join(rows, owners, artist_id, "left").selectExpr(*rows.columns, *owners.columns[1:])
 
 
 def reattribute(rows: DataFrame, platform: str, crosswalk: DataFrame, roster: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartlens.functions.parsing import utc_date
 from chartlens.functions.text import match_key
 from chartlens.operators.attribution import usable
+from chartlens.operators.joins import skew_join
 from chartlens.operators.snapshots import current_figures, union_all
 from chartlens.schemas import TABLES
 
@@ -84,12 +85,12 @@ def arrival_delays(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def _shared(rows: DataFrame, subject: str, value: Column) -> DataFrame:
     """The subjects that have a value in common with another."""
     claims = rows.select(F.col(subject).alias("subject"), value.alias("detail")).where("detail != ''")
-    return claims.join(claims.groupBy("detail").count().where("count > 1"), "detail", "left_semi")
+    return skew_join(claims, claims.groupBy("detail").count().where("count > 1"), "detail", "left_semi")
 
 
 def _dangling(rows: DataFrame, subject: Column, link: str, target: DataFrame) -> DataFrame:
     """The subjects whose link leads to no row of the target."""
-    lost = rows.dropna(subset=link).join(target, link, "left_anti")
+    lost = skew_join(rows.dropna(subset=link), target, link, "left_anti")
     return lost.select(subject.alias("subject"), F.col(link).alias("detail"))
 
 

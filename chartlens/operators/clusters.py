@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.operators.attribution import ACCEPTED
+from chartlens.operators.joins import skew_join
 from chartlens.operators.snapshots import union_all
 from chartlens.sources.storage import materialize
 
@@ -13,13 +14,13 @@ _ID = ["platform", "external_artist_id"]
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's greater neighbours at the least node it knows."""
     least = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("least"))
-    return edges.join(least, "parent", "left").selectExpr("node", "coalesce(least, parent) AS parent")
+    return skew_join(edges, least, "parent", "left").selectExpr("node", "coalesce(least, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and its lesser neighbours at the least of them."""
     least = edges.groupBy("node").agg(F.min("parent").alias("least"))
-    return edges.join(least, "node").selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
+    return skew_join(edges, least, "node").selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -56,10 +57,10 @@ def identity_clusters(crosswalk: DataFrame, chart_rows: DataFrame) -> DataFrame:
     ]
     ties = materialize(union_all(credits).distinct())
     ids = ties.groupBy(_ID).agg(F.min("name").alias("node"))
-    roots = connected_components(ties.join(ids, _ID).select("name", "node").dropna())
+    roots = connected_components(skew_join(ties, ids, _ID).select("name", "node").dropna())
 
     label = F.concat_ws(":", *_ID)
-    placed = ids.join(roots, "node", "left").select(*_ID, F.coalesce("parent", "node").alias("root"))
+    placed = skew_join(ids, roots, "node", "left").select(*_ID, F.coalesce("parent", "node").alias("root"))
     further_names = roots.groupBy(F.col("parent").alias("root")).agg(F.count("*").alias("further_names"))
     clusters = (
         placed.dropna(subset="root")
@@ -67,7 +68,7 @@ def identity_clusters(crosswalk: DataFrame, chart_rows: DataFrame) -> DataFrame:
         .agg(F.min(label).alias("least_label"), F.count("*").alias("ids"))
         .join(further_names, "root", "left")
     )
-    return placed.join(clusters, "root", "left").select(
+    return skew_join(placed, clusters, "root", "left").select(
         *_ID,
         F.coalesce("least_label", label).alias("cluster_id"),
         F.expr("coalesce(ids, 1) AS cluster_ids"),

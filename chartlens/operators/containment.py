@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.operators.joins import skew_join
 from chartlens.operators.snapshots import in_parallel, union_all
 from chartlens.sources.storage import materialize
 
@@ -31,16 +32,16 @@ def join_contained(
         matches += f" OR ({title_is_long} AND contains(track_key, title_key))"
     prolific = catalogue.groupBy(artist).count().where(F.col("count") > small_catalogue).select(artist)
     if prolific.isEmpty():
-        return titles.join(catalogue, artist).where(matches)
+        return skew_join(titles, catalogue, artist).where(matches)
 
     titles, prolific = materialize(titles), materialize(prolific)
-    large = materialize(catalogue.join(prolific, artist, "left_semi"))
+    large = materialize(skew_join(catalogue, prolific, artist, "left_semi"))
     pairs = [
-        titles.join(catalogue.join(prolific, artist, "left_anti"), artist).where(matches),
+        skew_join(titles, skew_join(catalogue, prolific, artist, "left_anti"), artist).where(matches),
         _join_on_anchors(titles, "title_key", large, "track_key", artist),
     ]
     if either_way:
-        their_titles = titles.where(title_is_long).join(prolific, artist, "left_semi")
+        their_titles = skew_join(titles.where(title_is_long), prolific, artist, "left_semi")
         within_tracks = _join_on_anchors(large, "track_key", their_titles, "title_key", artist)
         pairs.append(within_tracks.where("title_key != track_key"))
     return union_all(pairs)
@@ -58,8 +59,10 @@ def _join_on_anchors(texts: DataFrame, text: str, phrases: DataFrame, phrase: st
     widths = phrases.select(artist, width.alias("_width")).distinct()
     fragments = F.expr(f"transform(sequence(1, length({text}) - _width + 1), at -> substr({text}, at, _width))")
     probes = (
-        in_parallel(texts.join(widths, artist), text)
+        in_parallel(skew_join(texts, widths, artist))
         .where(f"_width <= length({text})")
         .withColumn("_anchor", F.explode(F.array_distinct(fragments)))
     )
-    return probes.join(anchored, [artist, "_anchor"]).where(f"contains({text}, {phrase})").drop("_anchor", "_width")
+    # Size estimates do not see that each text becomes many fragments, so rule out a broadcast based on them.
+    candidates = skew_join(probes, anchored.hint("merge"), [artist, "_anchor"])
+    return candidates.where(f"contains({text}, {phrase})").drop("_anchor", "_width")

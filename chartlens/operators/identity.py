@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlens.functions.text import match_key
 from chartlens.operators.attribution import ACCEPTED, store_id_owners, usable
+from chartlens.operators.joins import skew_join
 from chartlens.operators.snapshots import first_per_key
 from chartlens.rules import STORE
 
@@ -95,7 +96,7 @@ def match_names(entries: DataFrame, roster: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("chart_rows"))
         .withColumn("match_key", match_key("observed_name"))
     )
-    return spellings.join(_names_by_key(roster), "match_key", "left").selectExpr(
+    return skew_join(spellings, _names_by_key(roster), "match_key", "left").selectExpr(
         "observed_name",
         "chart_rows",
         "match_key",
@@ -112,6 +113,7 @@ def suggest_owners(artist_ids: DataFrame, roster: DataFrame) -> DataFrame:
     credited name as it stands, unverified.
     """
     names = _names_by_key(roster)
+    by_credit = names.selectExpr("match_key AS credited_key", "owner AS credited_owner")
     by_store_id = store_id_owners(roster).select(
         F.lit(STORE).alias("platform"),
         F.col("apple_artist_id").alias("external_id"),
@@ -122,8 +124,8 @@ def suggest_owners(artist_ids: DataFrame, roster: DataFrame) -> DataFrame:
     )
     evidence = (
         keyed.join(by_store_id, ["platform", "external_id"], "left")
-        .join(names.select("match_key", "namesakes", "owner"), "match_key", "left")
-        .join(names.selectExpr("match_key AS credited_key", "owner AS credited_owner"), "credited_key", "left")
+        .transform(skew_join, names.select("match_key", "namesakes", "owner"), "match_key", "left")
+        .transform(skew_join, by_credit, "credited_key", "left")
         .withColumn("best", F.coalesce("id_owner", "owner", "credited_owner"))
     )
     return evidence.selectExpr(
@@ -214,7 +216,7 @@ def merge_track_crosswalk(stored: DataFrame, track_ids: DataFrame, artist_crossw
     linked = (
         track_ids.withColumnRenamed("external_id", "external_track_id")
         .withColumn("artist_key", match_key("observed_artist_name"))
-        .join(_artist_links(artist_crosswalk), ["platform", "artist_key"], "left")
+        .transform(skew_join, _artist_links(artist_crosswalk), ["platform", "artist_key"], "left")
     )
     action = f"""
         CASE

@@ -1,0 +1,19 @@
+"""The join for keys that can be hot, such as an artist, an agency or a missing ID."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join that Spark can always spread over several tasks where one key holds many of the ``rows``.
+
+    A small side is broadcast as usual. Otherwise adaptive execution splits a hot partition, but only in a join that
+    reads both sides straight from a shuffle and whose partitioning no later step relies on. A side that was just made
+    unique on the key breaks that rule, since Spark reuses its shuffle. Joining on the key's hash as well changes no
+    result, and gives the join a partitioning that it shares with nothing before or after it.
+    """
+    key = [on] if isinstance(on, str) else list(on)
+    tag = F.hash(*key)
+    return rows.withColumn("_tag", tag).join(other.withColumn("_tag", tag), [*key, "_tag"], how).drop("_tag")

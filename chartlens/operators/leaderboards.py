@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.operators.joins import skew_join
 from chartlens.operators.media import agency_logos, roster_images
 from chartlens.operators.metrics import AUDIENCE_FIGURES
 from chartlens.operators.ranking import number_rows
@@ -17,8 +18,8 @@ def artists_by_subscribers(snapshot: DataFrame, artists: DataFrame, agencies: Da
     """Every artist's rank, overall and within the agency, with the images shown beside it."""
     pictured = (
         _as_reported(snapshot)
-        .join(roster_images(artists, "artist_name"), "artist_name", "left")
-        .join(agency_logos(agencies), "agency", "left")
+        .transform(skew_join, roster_images(artists, "artist_name"), "artist_name", "left")
+        .transform(skew_join, agency_logos(agencies), "agency", "left")
         .withColumn("image_url", F.coalesce("artist_image_url", "youtube_channel_thumbnail"))
     )
     shown = ["artist_name", "agency", "sub_agency", *AUDIENCE_FIGURES, "image_url", "agency_logo_url"]

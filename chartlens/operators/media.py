@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlens.functions.text import match_key, non_empty
 from chartlens.functions.urls import larger_artwork, thumbnail_url, watch_url
+from chartlens.operators.joins import skew_join
 from chartlens.operators.snapshots import first_per_key, union_all
 from chartlens.operators.tracks import active
 from chartlens.rules import INDEPENDENT, STORE, STREAMING
@@ -49,7 +50,7 @@ def enrich_artist_images(artists: DataFrame, streaming_rows: DataFrame, snapshot
     thumbnails = _last_image(
         snapshots, F.col("artist_name").alias("artist_name_en"), "youtube_channel_thumbnail", "row_id", "thumbnail"
     )
-    offered = artists.join(portraits, "artist_name_en", "left").join(thumbnails, "artist_name_en", "left")
+    offered = skew_join(artists, portraits.join(thumbnails, "artist_name_en", "full"), "artist_name_en", "left")
     sources = {"chart": "portrait", "stored": "image_url", "channel": "thumbnail"}
     return _choose(offered, "image_url", "image_source", sources).select(*artists.columns, "image_source", "changed")
 
@@ -68,11 +69,10 @@ def enrich_track_artwork(tracks: DataFrame, store_rows: DataFrame, streaming_row
     last_in_japan = F.when(F.col("country") == "jp", place).desc_nulls_last()
     covers = first_per_key(pictured(store_rows, "artwork_url"), _TRACK_KEY, last_in_japan, "country", place)
     albums = first_per_key(pictured(streaming_rows, "album_image_url"), _TRACK_KEY, place.desc())
-    offered = (
-        _keyed(tracks, "artist_name_en")
-        .join(covers.select(*_TRACK_KEY, larger_artwork("artwork_url").alias("cover")), _TRACK_KEY, "left")
-        .join(albums.select(*_TRACK_KEY, "album_image_url"), _TRACK_KEY, "left")
+    images = covers.select(*_TRACK_KEY, larger_artwork("artwork_url").alias("cover")).join(
+        albums.select(*_TRACK_KEY, "album_image_url"), _TRACK_KEY, "full"
     )
+    offered = skew_join(_keyed(tracks, "artist_name_en"), images, _TRACK_KEY, "left")
     sources = {STORE: "cover", "stored": "artwork_url", STREAMING: "album_image_url"}
     chosen = _choose(offered, "artwork_url", "artwork_source", sources)
     return chosen.select(*tracks.columns, "artwork_source", "changed")
@@ -101,9 +101,9 @@ def display_details(tracks: DataFrame, artists: DataFrame, agencies: DataFrame,
     thumbnails = _last_image(videos, F.col("video_id").alias("youtube_video_id"), "thumbnail_url", "row_id", "seen")
     return (
         active(tracks)
-        .join(agency_logos(agencies), "agency", "left")
-        .join(roster_images(artists, "artist_name_en"), "artist_name_en", "left")
-        .join(thumbnails, "youtube_video_id", "left")
+        .transform(skew_join, agency_logos(agencies), "agency", "left")
+        .transform(skew_join, roster_images(artists, "artist_name_en"), "artist_name_en", "left")
+        .transform(skew_join, thumbnails, "youtube_video_id", "left")
         .select(
             "track_id",
             "artist_name_en",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartlens.functions.measures import by_day, days_earlier, gain, or_zero, ratio, weekly_growth
+from chartlens.operators.joins import skew_join
 from chartlens.operators.ranking import number_rows
 from chartlens.operators.snapshots import first_per_key, union_all
 from chartlens.rules import ALERTS, INDEPENDENT, MUSIC_CATEGORY_ID, AlertRules
@@ -220,7 +221,7 @@ def launch_stability(video_days: DataFrame) -> DataFrame:
         F.avg("view_count").alias("mean_views"),
         F.stddev_samp("view_count").alias("deviation"),
     )
-    middle = ordered.join(summary, "artist_name").where("2 * place BETWEEN launches AND launches + 2")
+    middle = skew_join(ordered, summary, "artist_name").where("2 * place BETWEEN launches AND launches + 2")
     medians = middle.groupBy(summary.columns).agg(F.avg("view_count").alias("median_views"))
     return medians.withColumn("variation", F.try_divide("deviation", "mean_views")).drop("deviation")
 

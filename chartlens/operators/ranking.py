@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.functions.measures import min_max, ratio
+from chartlens.operators.joins import skew_join
 from chartlens.rules import ScoringRules
 from chartlens.sources.storage import materialize
 
@@ -28,7 +29,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, withi
     if not within:
         return numbered
     starts = numbered.groupBy(*within).agg(F.min(name).alias("_start"))
-    return numbered.join(starts, list(within)).withColumn(name, F.expr(f"{name} - _start + 1")).drop("_start")
+    return skew_join(numbered, starts, within).withColumn(name, F.expr(f"{name} - _start + 1")).drop("_start")
 
 
 def _with_daily_statistics(rows: DataFrame, day: str, statistics: Mapping[str, Column]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlens.operators import feeds
 from chartlens.operators.calendar import Calendar
+from chartlens.operators.joins import skew_join
 from chartlens.operators.snapshots import current_rows, union_all
 from chartlens.rules import INDEPENDENT
 from chartlens.sources.responses import of_feeds, problem, with_payload
@@ -45,14 +46,14 @@ def artist_snapshots(landed: DataFrame, roster: DataFrame, pageviews_every_day:
         "video_count AS youtube_video_count",
         "thumbnail_url AS youtube_channel_thumbnail",
     )
-    rows = runs.repeat(roster, "snapshot_date").join(channels, ["snapshot_date", "youtube_channel_id"], "left")
+    rows = skew_join(runs.repeat(roster, "snapshot_date"), channels, ["snapshot_date", "youtube_channel_id"], "left")
     pageview_runs = Calendar(day for day in runs if pageviews_every_day or day.weekday() == MONDAY)
     articles = feeds.article_views(landed.where(pageview_runs.contains("run_date")))
     for lang in LANGUAGES:
         views = articles.where(F.col("lang") == lang).selectExpr(
             "run_date AS snapshot_date", f"article AS wikipedia_title_{lang}", f"views AS wikipedia_pv_{lang}"
         )
-        rows = rows.join(views, ["snapshot_date", f"wikipedia_title_{lang}"], "left")
+        rows = skew_join(rows, views, ["snapshot_date", f"wikipedia_title_{lang}"], "left")
     return rows.selectExpr(
         "snapshot_date",
         "artist_name_en AS artist_name",
@@ -74,7 +75,7 @@ def weekly_pageviews(landed: DataFrame, roster: DataFrame) -> DataFrame:
     articles = titles.unpivot(["artist_name", "agency"], list(LANGUAGES), "lang", "article").dropna(subset="article")
     expected = Calendar.of(of_feeds(landed, "pageviews"), "run_date").repeat(articles, "run_date")
     period_end = F.date_sub("run_date", _PAGEVIEW_DELAY_DAYS)
-    return expected.join(feeds.article_views(landed), ["run_date", "article", "lang"], "left").select(
+    return skew_join(expected, feeds.article_views(landed), ["run_date", "article", "lang"], "left").select(
         "run_date",
         "artist_name",
         "lang",
@@ -160,5 +161,6 @@ def track_seeds(landed: DataFrame, roster: DataFrame, entries: DataFrame, top_vi
         "track_name",
         F.concat("platform", F.lit("_chart")).alias("selection_reason"),
     )
-    seeds = [artists.join(videos, "youtube_channel_id"), artists.join(titles.dropna().distinct(), "artist_name_en")]
-    return union_all(seeds).drop("youtube_channel_id")
+    from_videos = skew_join(artists, videos, "youtube_channel_id")
+    from_charts = skew_join(titles.dropna().distinct(), artists, "artist_name_en")
+    return union_all([from_videos, from_charts]).drop("youtube_channel_id")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.functions.text import match_key
+from chartlens.operators.joins import skew_join
 from chartlens.operators.snapshots import in_parallel, top_per_group
 
 _MIN_KEY_LENGTH = 4
@@ -42,8 +43,8 @@ def close_keys(probes: DataFrame, targets: DataFrame, max_distance: int) -> Data
 
     Both sides list signatures that close keys are bound to share, and only keys that share one are compared, in full.
     """
-    probes = in_parallel(probes.select("probe_key").distinct(), "probe_key")
-    targets = in_parallel(targets.select("target_key").distinct(), "target_key")
+    probes = in_parallel(probes.select("probe_key").distinct())
+    targets = in_parallel(targets.select("target_key").distinct())
     probe_signatures = _deletions(
         probes.where(F.length("probe_key") <= _LONG_KEY + max_distance), "probe_key", max_distance
     ).union(_pieces(probes, "probe_key", max_distance, slack=max_distance))
@@ -69,6 +70,6 @@ def nearest_names(crosswalk: DataFrame, roster: DataFrame, max_distance: int = 2
     showable = top_per_group(names, ["target_key"], ["artist_name_en"], shown, "namesake")
     candidates = close_keys(unmatched, names, max_distance).join(showable, "target_key")
     best = top_per_group(candidates, ["probe_key"], ["distance", "artist_name_en"], shown, "candidate_rank")
-    return unmatched.join(best, "probe_key").select(
+    return skew_join(unmatched, best, "probe_key").select(
         "platform", "external_artist_id", "candidate_rank", "observed_name", "artist_name_en", "distance"
     )

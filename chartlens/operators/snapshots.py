@@ -37,9 +37,9 @@ def current_figures(rows: DataFrame, key: Sequence[str], *figures: str) -> DataF
     return rows.groupBy(*key).agg(*(F.expr(f"max_by({name}, row_id) AS {name}") for name in figures))
 
 
-def in_parallel(rows: DataFrame, key: str) -> DataFrame:
+def in_parallel(rows: DataFrame) -> DataFrame:
     """The rows spread over all cores, ahead of a step that multiplies them. Spark would size tasks by what goes in."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(key))
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def colocated(rows: DataFrame, *group: str) -> DataFrame:

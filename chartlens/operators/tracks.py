@@ -7,6 +7,7 @@ from chartlens.functions.measures import or_zero
 from chartlens.functions.text import clean_tokens, hashed_track_id, match_key, wide_key
 from chartlens.operators.attribution import usable
 from chartlens.operators.containment import join_contained
+from chartlens.operators.joins import skew_join
 from chartlens.operators.snapshots import first_per_key, union_all
 
 # The shortest key that may match as part of another: among chart titles, and in the title of a track's own video.
@@ -49,7 +50,7 @@ def resolve_titles(titles: DataFrame, tracks: DataFrame) -> DataFrame:
         .groupBy(key)
         .agg(F.min("first_track")["track_id"].alias("partial_id"))
     )
-    matched = keyed.join(exact, key, "left").join(partial, key, "left")
+    matched = keyed.transform(skew_join, exact, key, "left").transform(skew_join, partial, key, "left")
     method = F.when(F.isnotnull("exact_id"), "exact").when(F.isnotnull("partial_id"), "contains").otherwise("hashed")
     return matched.select(
         *titles.columns,
@@ -96,7 +97,7 @@ def video_owners(videos: DataFrame, tracks: DataFrame) -> DataFrame:
     ).agg(F.min(_master_place()).alias("track"))
     claims = union_all(
         [
-            listed.join(by_id, "video_id").withColumn("by_title", F.lit(False)),
+            skew_join(listed, by_id, "video_id").withColumn("by_title", F.lit(False)),
             join_contained(listed, catalogue, "artist_name").withColumn("by_title", F.lit(True)),
         ]
     )
@@ -136,7 +137,7 @@ def suggest_videos(tracks: DataFrame, videos: DataFrame) -> DataFrame:
         .groupBy(key)
         .agg(F.max("video").alias("video"))
     )
-    return keyed.join(best, key, "left").select(*tracks.columns, "video.video_id", "video.score")
+    return skew_join(keyed, best, key, "left").select(*tracks.columns, "video.video_id", "video.score")
 
 
 def canonical_groups(crosswalk: DataFrame) -> DataFrame:
@@ -160,7 +161,7 @@ def merge_master(tracks: DataFrame, groups: DataFrame, roster: DataFrame, videos
     """Fold :func:`canonical_groups` into the master. Curated values win, gaps are filled and no track is removed."""
     found = (
         suggest_videos(groups, videos)
-        .join(roster.select("artist_name_en", "agency", "sub_agency"), "artist_name_en", "left")
+        .transform(skew_join, roster.select("artist_name_en", "agency", "sub_agency"), "artist_name_en", "left")
         .select("track_id", F.struct("*").alias("found"))
     )
     platforms = clean_tokens("found.platforms")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartlens.functions.measures import age_in_days, at_least_zero, rounded
 from chartlens.functions.text import mentions_any
 from chartlens.functions.urls import thumbnail_url, watch_url
+from chartlens.operators.joins import skew_join
 from chartlens.operators.snapshots import first_per_key, top_per_group
 from chartlens.rules import INDEPENDENT, MUSIC_CATEGORY_ID, REPORT, VIDEOS, ReportRules, VideoRules
 
@@ -49,7 +50,7 @@ def channel_lists(listings: DataFrame, details: DataFrame, rules: VideoRules = V
     The first two keep the provider's order, and an entry stays even without details. The hot list holds the fastest
     eligible uploads, ties going to the newer. All three come from one join and one window.
     """
-    judged = classify(listings.join(details, _VIDEO_DAY, "left"), rules)
+    judged = classify(skew_join(listings, details, _VIDEO_DAY, "left"), rules)
     is_upload = F.col("feed") == "channel_uploads"
     selections = F.array(
         F.when(is_upload, "recent").otherwise("top_views"), F.when(is_upload & F.col("eligible"), "hot_mv")
@@ -63,7 +64,7 @@ def artist_lists(lists: DataFrame, roster: DataFrame) -> DataFrame:
     """The :func:`channel_lists` as daily video rows, once for every artist on the channel."""
     artists = roster.selectExpr("youtube_channel_id", "agency", "sub_agency", "artist_name_en AS artist_name")
     links = {"url": watch_url("video_id"), "thumbnail_url": F.coalesce("thumbnail_url", thumbnail_url("video_id"))}
-    linked = lists.join(artists, "youtube_channel_id").withColumns(links)
+    linked = skew_join(lists, artists, "youtube_channel_id").withColumns(links)
     return linked.selectExpr(
         "snapshot_date",
         "artist_name",

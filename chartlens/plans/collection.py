@@ -97,7 +97,7 @@ def publish_weekly_charts(work: Workspace, landed: DataFrame) -> DataFrame:
 
 def publish_share_prices(work: Workspace, landed: DataFrame) -> DataFrame:
     """Publish the listed agencies' prices. Some may lack one, but if all do, the feed is broken and this raises."""
-    quotes = feeds.price_responses(landed)
+    quotes = materialize(feeds.price_responses(landed))
     rows = _collect(
         work,
         "stock_daily",

@@ -10,7 +10,8 @@ from tests.support import sample_data, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a time zone other than UTC, so that no result can depend on the zone unnoticed."""
-    settings = {
+    values = {
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Tokyo",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -18,20 +19,30 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", values)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture
-def many_tasks(spark):
-    """Keep even tiny inputs spread over several tasks and joined by shuffle, as large ones are."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
         spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_tasks(settings):
+    """Keep even tiny inputs spread over several tasks and joined by shuffle, as large ones are."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture(scope="session")

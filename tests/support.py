@@ -7,7 +7,6 @@ import json
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -128,10 +127,8 @@ def sql_rows(name: str, data_dir: str) -> list[tuple]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan, as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    """The physical plan as text. Capturing what ``explain`` prints would not work from several threads."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def _sort_key(row: Sequence) -> tuple:
