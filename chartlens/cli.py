@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args
 
+from chartlens.errors import ChartlensError
 from chartlens.jobs import all_jobs
 from chartlens.session import build_session
 
@@ -19,6 +20,12 @@ _OPTIONS = {
     bool: {"action": "store_true"},
     Sequence[str]: {"nargs": "+"},
 }
+_HELP = {
+    "output_dir": "folder for outputs and state; by default a new one under spark.checkpoint.dir",
+    "as_of": "handle only this day (YYYY-MM-DD) instead of every day",
+    "run_date": "the collection run (YYYY-MM-DD)",
+    "files_per_batch": "take in at most this many new files at a time",
+}
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
@@ -27,7 +34,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
         if kind in _OPTIONS:
             flag, required = "--" + parameter.name.replace("_", "-"), parameter.default is parameter.empty
-            command.add_argument(flag, required=required, default=argparse.SUPPRESS, **_OPTIONS[kind])
+            explanation = _HELP.get(parameter.name, None if required else f"default: {parameter.default}")
+            command.add_argument(flag, required=required, default=argparse.SUPPRESS, help=explanation, **_OPTIONS[kind])
     command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if it is not saved")
 
@@ -45,7 +53,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chartlens").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    try:
+        result = job(build_session(), **options)
+    except ChartlensError as error:
+        parser.exit(1, f"chartlens: {error}\n")
     if save:
         result.write.parquet(save)
     else:

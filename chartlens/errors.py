@@ -1,9 +1,17 @@
 """Errors that jobs raise on purpose."""
 
 
-class MissingInputError(RuntimeError):
+class ChartlensError(RuntimeError):
+    """A problem with a job's input or settings, which its message is enough to put right."""
+
+
+class InvalidInputError(ChartlensError):
+    """An input would damage the stored tables, and was refused."""
+
+
+class MissingInputError(ChartlensError):
     """A required input is absent or empty, so going on would publish a misleading result."""
 
 
-class SharedFolderError(RuntimeError):
+class SharedFolderError(ChartlensError):
     """The session runs on a cluster but names no folder that all executors can reach."""

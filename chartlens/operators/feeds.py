@@ -191,15 +191,15 @@ def video_details(landed: DataFrame) -> DataFrame:
     ).drop("file_id")
 
 
-def video_listings(landed: DataFrame, feed: str, length: int, every_run: bool = True) -> DataFrame:
-    """The first videos of each channel's ``channel_uploads`` or ``channel_top`` listing, in the provider's order.
+def video_listings(landed: DataFrame, feed: str, length: int | None = None, every_run: bool = True) -> DataFrame:
+    """All videos, or the first few, of each channel's ``channel_uploads`` or ``channel_top`` listing, in its order.
 
     Items without a video ID take no position. Unless ``every_run``, only a channel's newest listing counts.
     """
     video_id, published = _LISTING_FIELDS[feed]
     responses = good_payloads(landed, feed, _DAILY_REQUEST if every_run else ["request_key"])
-    listed = F.expr(f"slice(filter(payload.items, item -> item.{video_id} != ''), 1, {length:d})")
-    return explode_numbered(responses, listed, "position").select(
+    listed = F.expr(f"filter(payload.items, item -> item.{video_id} != '')")
+    return explode_numbered(responses, listed if length is None else F.slice(listed, 1, length), "position").select(
         F.col("run_date").alias("snapshot_date"),
         F.col("request_key").alias("youtube_channel_id"),
         "feed",

@@ -41,7 +41,7 @@ def publish_index(work: Workspace, days: Calendar, rules: IndexRules = INDEX) ->
     stored = DatedCsv(work.output / "index_members", _MEMBER, "as_of")
     last_stored = Calendar(stored.days()).newest(before=min(days, default=date.min))
     ranked = _contenders(work, days, rules)
-    lists = artist_index.member_lists(ranked, stored.read(last_stored) if last_stored else None, rules)
+    lists = materialize(artist_index.member_lists(ranked, stored.read(last_stored) if last_stored else None, rules))
     members = artist_index.members(ranked, lists)
     changelog = artist_index.changelog(lists, ranked, _pool(work), rules)
     run_concurrently(
@@ -100,7 +100,7 @@ def agency_label_rollup(
     if statuses is not None:
         chosen = work.current("artists").where(F.col("status").isin(*statuses))
         snapshots = snapshots.join(chosen.selectExpr("artist_name_en AS artist_name"), "artist_name", "left_semi")
-    lists = artist_index.member_lists(_contenders(work, work.ranking_days(), rules), rules=rules)
+    lists = materialize(artist_index.member_lists(_contenders(work, work.ranking_days(), rules), rules=rules))
     in_force = Calendar.of(work.table("artist_daily")).carry_forward(
         lists.selectExpr("as_of AS snapshot_date", "members")
     )

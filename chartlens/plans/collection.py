@@ -46,7 +46,7 @@ def publish_country_charts(work: Workspace, landed: DataFrame) -> DataFrame:
     )
     run_concurrently(
         work.spark,
-        lambda: work.write_dated_csv("apple_chart", rows),
+        lambda: work.write_dated_csv("apple_chart", rows, order=["chart_id", "chart_rank"]),
         lambda: work.write_dated_csv("apple_chart_summary", charts.country_chart_shares(rows)),
     )
     return rows
@@ -66,7 +66,7 @@ def publish_daily_charts(work: Workspace, landed: DataFrame) -> DataFrame:
     )
     run_concurrently(
         work.spark,
-        lambda: work.write_dated_csv("line_chart", rows),
+        lambda: work.write_dated_csv("line_chart", rows, order=["chart_id", "list_position"]),
         lambda: work.write_dated_csv("line_chart_summary", charts.genre_chart_shares(rows, _ISSUE)),
     )
     return rows
@@ -128,15 +128,12 @@ def _uploads(landed: DataFrame, rules: VideoRules) -> DataFrame:
     return feeds.video_listings(landed, "channel_uploads", rules.newest_uploads)
 
 
-def _listings(landed: DataFrame, rules: VideoRules) -> DataFrame:
-    return _uploads(landed, rules).union(feeds.video_listings(landed, "channel_top", rules.list_size))
-
-
 def publish_video_selections(work: Workspace, landed: DataFrame, rules: VideoRules = VIDEOS) -> DataFrame:
     """Publish every artist's three video lists, and a report of their sizes."""
 
     def selections() -> DataFrame:
-        lists = videos.channel_lists(_listings(landed, rules), feeds.video_details(landed), rules)
+        listings = _uploads(landed, rules).union(feeds.video_listings(landed, "channel_top", rules.list_size))
+        lists = videos.channel_lists(listings, feeds.video_details(landed), rules)
         return videos.artist_lists(lists, roster.real_artists(work.current("artists")))
 
     rejects = _bad_responses(landed, "channel_uploads", "channel_top", "video_details")
@@ -237,11 +234,10 @@ def flatten_channel_stats(spark: SparkSession, data_dir: str, run_date: date | N
     return feeds.channel_stats(Workspace(spark, data_dir).landed(run_date)).drop("file_id")
 
 
-def flatten_video_listings(
-    spark: SparkSession, data_dir: str, run_date: date | None = None, rules: VideoRules = VIDEOS
-) -> DataFrame:
-    """List each channel's newest and most-viewed videos per day: those whose details have to be fetched."""
-    return _listings(Workspace(spark, data_dir).landed(run_date), rules)
+def flatten_video_listings(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
+    """List every video in each channel's newest and most-viewed listings per day, in the provider's order."""
+    landed = Workspace(spark, data_dir).landed(run_date)
+    return feeds.video_listings(landed, "channel_uploads").union(feeds.video_listings(landed, "channel_top"))
 
 
 def hot_videos_per_channel(

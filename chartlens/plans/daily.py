@@ -27,8 +27,9 @@ from chartlens.plans.report import publish_report
 from chartlens.plans.songs import publish_song_lists
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import WEEKLY
-from chartlens.schemas import CHART_TABLES, MASTER_TABLES, SNAPSHOT_TABLES, TABLES
+from chartlens.schemas import CHART_TABLES, SNAPSHOT_TABLES, TABLES
 from chartlens.session import run_concurrently
+from chartlens.sources.dated_tables import dates_in
 from chartlens.sources.storage import Location, literal_rows, materialize, no_rows
 
 logger = logging.getLogger(__name__)
@@ -65,9 +66,9 @@ class DayWorkspace(Workspace):
     from the newest edition that has it, or else from the data folder.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, day: date) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, run_date: date) -> None:
         super().__init__(spark, data_dir, output_dir)
-        self.day = day
+        self.run_date = run_date
         self._own_editions: dict[str, list[Location]] = {name: [] for name in SNAPSHOT_TABLES}
 
     def add_rows(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
@@ -75,36 +76,26 @@ class DayWorkspace(Workspace):
         table, layout = self.table(name), TABLES[name]
         arrival = {
             "row_id": F.col("row_id") + or_zero(table.agg(F.max("row_id")).scalar()),
-            "landed_at": F.lit(datetime.combine(self.day, time.min, UTC)),
+            "landed_at": F.lit(datetime.combine(self.run_date, time.min, UTC)),
         }
         added = conform(number_rows(rows, order, "row_id").withColumns(arrival), layout.types)
         kept = table.where(Calendar.of(rows).contains())
         if name in CHART_TABLES:
             kept = kept.join(rows, list(_ISSUE), "left_anti")
         revised = added.unionByName(kept).withColumn("date", F.col("snapshot_date"))
-        self._own_editions[name].append(self._saved(name).save(revised, self._edition_label, partition_by=["date"]))
+        self._own_editions[name].append(self._saved(name).save(revised, self.run_date, partition_by=["date"]))
         self._tables[name] = self._open(name)
 
-    @property
-    def _edition_label(self) -> str:
-        return self.day.isoformat()
-
     def _open(self, name: str) -> DataFrame:
-        if name in MASTER_TABLES:
-            saved = self._saved(name).newest(before=self._edition_label)
-            return self._stored(name) if saved is None else saved
-        if name in SNAPSHOT_TABLES:
-            return self._with_revised_dates(name)
-        return self._stored(name).where(F.col("run_date") <= self.day)
+        if name == "landed_files":
+            return self._stored(name).where(F.col("run_date") <= self.run_date)
+        return self._with_revised_dates(name) if name in SNAPSHOT_TABLES else super()._open(name)
 
     def _with_revised_dates(self, name: str) -> DataFrame:
-        editions = [*self._saved(name).editions(before=self._edition_label), *self._own_editions[name]]
-        revised = {
-            date.fromisoformat(folder.removeprefix("date=")): (edition / folder).path
-            for edition in editions
-            for folder in edition.names()
-            if folder.startswith("date=")
-        }
+        revised: dict[date, str] = {}
+        for edition in [*reversed(self._own_editions[name]), *self._saved(name).editions(before=self.run_date)]:
+            for day in dates_in(edition, "date"):
+                revised.setdefault(day, (edition / f"date={day}").path)
         if not revised:
             return self._stored(name)
         unrevised = self._stored(name).where(~Calendar(revised).contains())
@@ -143,7 +134,7 @@ class DailyRun:
 
     def run(self) -> list[DataFrame]:
         """Run every stage, independent ones side by side, and return the entries of the lists that were ranked."""
-        work, today = self.work, Calendar([self.work.day])
+        work, today = self.work, Calendar([self.work.run_date])
         try:
             self._together(
                 **{f"collect_{name}": partial(self._collect, name) for name in _COLLECTORS},
@@ -156,14 +147,14 @@ class DailyRun:
             )
             self._together(report=lambda: publish_report(work, today, song_lists))
         finally:
-            self._together(audit=lambda: publish_audit(work, work.day))
+            self._together(audit=lambda: publish_audit(work, work.run_date))
             self._write_statuses()
         entries = [_list_entries(name, rows, "song_rank", "track_id") for name, rows in (song_lists or {}).items()]
         return entries if members is None else [*entries, _list_entries("index", members, "index_rank", "artist_name")]
 
     def _collect(self, table: str) -> None:
         collector = _COLLECTORS[table]
-        self.work.add_rows(table, collector.publish(self.work, self.work.landed(self.work.day)), collector.order)
+        self.work.add_rows(table, collector.publish(self.work, self.work.landed(self.work.run_date)), collector.order)
 
     def _update_masters(self) -> None:
         work = self.work
@@ -194,20 +185,21 @@ class DailyRun:
 
     def _attempt(self, name: str, stage: Callable[[], Any]) -> Any:
         self.errors[name] = "interrupted"
-        self.work.spark.sparkContext.setJobDescription(f"{self.work.day} {name}")
+        self.work.spark.sparkContext.setJobDescription(f"{self.work.run_date} {name}")
         started = monotonic()
         try:
             result = stage()
         except Exception as error:
-            logger.exception("stage %s failed on %s", name, self.work.day)
+            logger.exception("stage %s failed on %s", name, self.work.run_date)
             self.errors[name] = f"{type(error).__name__}: {error}".splitlines()[0]
             return None
-        logger.info("stage %s took %.1f s on %s", name, monotonic() - started, self.work.day)
+        logger.info("stage %s took %.1f s on %s", name, monotonic() - started, self.work.run_date)
         self.errors[name] = None
         return result
 
     def _write_statuses(self) -> None:
-        statuses = [(self.work.day, stage, "failed" if error else "ok", error) for stage, error in self.errors.items()]
+        day = self.work.run_date
+        statuses = [(day, stage, "failed" if error else "ok", error) for stage, error in self.errors.items()]
         rows = literal_rows(self.work.spark, statuses, _STAGE_STATUS)
         self.work.write_dated_csv("stage_status", rows, "run_date", order=["stage"])
 

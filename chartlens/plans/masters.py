@@ -5,9 +5,11 @@ Each ``update_...`` step saves a new edition of its table under ``state/``, whic
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlens.errors import InvalidInputError
 from chartlens.operators import identity, media, tracks, videos
 from chartlens.operators.snapshots import union_all
 from chartlens.plans.workspace import Workspace
+from chartlens.schemas import MASTER_TABLES, TABLES
 from chartlens.session import run_concurrently
 from chartlens.sources.storage import materialize
 
@@ -183,3 +185,16 @@ def enrich_agency_logos(spark: SparkSession, data_dir: str, output_dir: str | No
     """Give every agency a row, and fill missing logos from landed article summaries."""
     rows = update_agency_logos(Workspace(spark, data_dir, output_dir))
     return rows.select("agency", "logo_url", "logo_source", "notes", "filled")
+
+
+def adopt_edited_master(spark: SparkSession, data_dir: str, output_dir: str, table: str, edited: str) -> DataFrame:
+    """Make a hand-edited Parquet copy of a master table the edition that later jobs and daily runs start from."""
+    if table not in MASTER_TABLES:
+        raise InvalidInputError(f"{table} is none of the master tables {', '.join(MASTER_TABLES)}")
+    rows = spark.read.parquet(str(edited))
+    # An act may have several roster lines, so a line is known by its row ID.
+    key = ("row_id",) if table == "artists" else TABLES[table].key
+    is_faulty = " OR ".join(["count > 1", *(f"{name} IS NULL" for name in key)])
+    if not rows.groupBy(*key).count().where(is_faulty).isEmpty():
+        raise InvalidInputError(f"the edited {table} has a missing or repeated {', '.join(key)}")
+    return Workspace(spark, data_dir, output_dir).save_master(table, rows.select(*TABLES[table].types))

@@ -6,4 +6,3 @@ SELECT snapshot_date, youtube_channel_id, feed, listed_at AS position, video_id,
         AS DATE
     ) AS listed_date
 FROM listed_videos
-WHERE listed_at <= if(feed = 'channel_top', 10, 50)

@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ class Workspace:
     is empty. A master table that a job has saved in the output folder takes the place of the one in the data folder.
     """
 
+    # The daily run that masters are read and saved for. Outside one, a job goes on from the newest edition.
+    run_date: date | None = None
+
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> None:
         self.spark = spark
         self.data = Location(spark, str(data_dir))
@@ -35,12 +39,14 @@ class Workspace:
         self._run_name = f"chartlens-output-{uuid.uuid4().hex}"
         self._tables: dict[str, DataFrame] = {}
 
-    @property
+    @cached_property
     def output(self) -> Location:
         """The output folder: the one given, or else one for this run in the cluster's shared folder."""
-        if self._output_dir is None:
-            return shared_folder(self.spark) / self._run_name
-        return Location(self.spark, str(self._output_dir))
+        if self._output_dir is not None:
+            return Location(self.spark, str(self._output_dir))
+        folder = shared_folder(self.spark) / self._run_name
+        logger.info("writing to %s", folder.path)
+        return folder
 
     def table(self, name: str) -> DataFrame:
         """A table with all its rows, repeated and superseded ones included."""
@@ -89,7 +95,7 @@ class Workspace:
     def save_master(self, name: str, rows: DataFrame) -> DataFrame:
         """Save a master table as the state for later reads and runs, and return it as saved."""
         saved = self._saved(name)
-        self._tables[name] = saved.read(saved.save(conform(rows, TABLES[name].types), self._edition_label))
+        self._tables[name] = saved.read(saved.save(conform(rows, TABLES[name].types), self.run_date))
         return self._tables[name]
 
     def write_dated_csv(
@@ -98,25 +104,24 @@ class Workspace:
         """Write CSV per date, replacing the dates that the rows hold."""
         DatedCsv(self.output / name, rows.schema, date_column).replace_days(rows, order)
 
-    def write_dated_table(self, name: str, rows: DataFrame, date_column: str = "snapshot_date") -> DatedTable:
+    def write_dated_table(
+        self, name: str, rows: DataFrame, date_column: str = "snapshot_date", order: Sequence[str] = ()
+    ) -> DatedTable:
         """Write Parquet per date, replacing the dates that the rows hold."""
         table = DatedTable(self.output / name, rows.schema, date_column)
-        table.replace_days(rows)
+        table.replace_days(rows, order)
         return table
 
     def write_report(self, name: str, rows: DataFrame) -> None:
         """Replace one of the CSV reports meant for people."""
         write_csv(rows, self.output / "reports" / name)
 
-    @property
-    def _edition_label(self) -> str:
-        return "edition"
-
     def _saved(self, name: str) -> SavedTable:
         return SavedTable(self.output / "state" / name, TABLES[name].ddl)
 
     def _open(self, name: str) -> DataFrame:
-        saved = self._saved(name).newest() if name in MASTER_TABLES and self._output_dir is not None else None
+        may_be_saved = name in MASTER_TABLES and self._output_dir is not None
+        saved = self._saved(name).newest(before=self.run_date or date.max) if may_be_saved else None
         return self._stored(name) if saved is None else saved
 
     def _stored(self, name: str) -> DataFrame:

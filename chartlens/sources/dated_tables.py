@@ -17,6 +17,12 @@ _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
 
 
+def dates_in(folder: Location, partition: str) -> list[date]:
+    """The dates of a partitioned folder, from its subfolders' names alone."""
+    prefix = f"{partition}="
+    return [date.fromisoformat(name.removeprefix(prefix)) for name in folder.names() if name.startswith(prefix)]
+
+
 class DatedTable:
     """A Parquet table partitioned by a date column. Writes touch only the dates they hold; one writer at a time."""
 
@@ -30,10 +36,8 @@ class DatedTable:
         return self.date_column
 
     def days(self) -> list[date]:
-        """The stored dates, from the folder names alone."""
-        prefix = f"{self._partition}="
-        names = [name for name in self.folder.names() if name.startswith(prefix)]
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
+        """The stored dates."""
+        return dates_in(self.folder, self._partition)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of some dates. A table that was never written is empty."""

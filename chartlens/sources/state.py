@@ -1,6 +1,7 @@
 """Tables that one run hands to the next."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -13,37 +14,39 @@ _COMPLETE = "_COMPLETE"
 class SavedTable:
     """A table saved as a series of editions, each in a new folder that counts only once it is marked complete.
 
-    A job can read one edition while it writes the next, and a stop half-way leaves the last edition intact.
-    Editions sort by their label, such as a run date, and then by the order in which they were saved.
+    A job can read one edition while it writes the next, and a stop half-way leaves the last edition intact. Folders
+    are named ``<run date>.<number>``, so a daily run can go back to the table as the days before it left it.
     """
 
     def __init__(self, folder: Location, schema: StructType | str) -> None:
         self.folder = folder
         self.schema = schema
 
-    def editions(self, before: str | None = None) -> list[Location]:
-        """The complete editions, oldest first, optionally only those labelled before ``before``."""
-        names = [name for name in self.folder.names() if before is None or name < before]
-        return [self.folder / name for name in names if (self.folder / name / _COMPLETE).exists()]
+    def editions(self, before: date = date.max) -> Iterator[Location]:
+        """The complete editions of the runs before a date, newest first."""
+        for name in reversed(self.folder.names()):
+            if name < before.isoformat() and (self.folder / name / _COMPLETE).exists():
+                yield self.folder / name
 
     def read(self, edition: Location) -> DataFrame:
         """The rows of one edition."""
         return self.folder.spark.read.schema(self.schema).parquet(edition.path)
 
-    def newest(self, before: str | None = None) -> DataFrame | None:
+    def newest(self, before: date = date.max) -> DataFrame | None:
         """The rows of the newest complete edition, if there is one."""
-        editions = self.editions(before)
-        return self.read(editions[-1]) if editions else None
+        return next(map(self.read, self.editions(before)), None)
 
     def rows(self) -> DataFrame:
         """The table as it stands: its newest complete edition, or no rows if it was never saved."""
         newest = self.newest()
         return no_rows(self.folder.spark, self.schema) if newest is None else newest
 
-    def save(self, rows: DataFrame, label: str = "edition", partition_by: Sequence[str] = ()) -> Location:
-        """Write the next edition under a label and return its folder."""
-        taken = [int(name.rpartition(".")[2]) for name in self.folder.names() if name.startswith(f"{label}.")]
-        edition = self.folder / f"{label}.{max(taken, default=0) + 1:06d}"
+    def save(self, rows: DataFrame, run_date: date | None = None, partition_by: Sequence[str] = ()) -> Location:
+        """Write the next edition of a run, by default of the latest one, and return its folder."""
+        taken = [name.split(".") for name in self.folder.names() if name[0].isdigit()]
+        run = str(run_date or max((run for run, _ in taken), default=date.min))
+        last_number = max((int(number) for other_run, number in taken if other_run == run), default=0)
+        edition = self.folder / f"{run}.{last_number + 1:06d}"
         rows.write.parquet(edition.path, partitionBy=list(partition_by) or None)
         (edition / _COMPLETE).touch()
         return edition

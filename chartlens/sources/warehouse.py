@@ -179,7 +179,7 @@ class Warehouse:
         table = self.table(fact)
         if not (table.folder / _CREATED).exists():
             if history is not None:
-                table.replace_days(self._stamped(current_rows(history, fact.key).selectExpr(*fact.types)))
+                table.replace_days(self._stamped(current_rows(history, fact.key).selectExpr(*fact.types)), fact.key)
             (table.folder / _CREATED).touch()
         table.recover()
 

@@ -15,6 +15,13 @@ def test_a_job_takes_its_options_and_saves_its_result(spark, awkward_dir, tmp_pa
     assert {row["snapshot_date"] for row in read_parquet(tmp_path / "result")} == {day(35)}
 
 
+def test_a_missing_input_ends_with_a_message_and_no_traceback(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["chart_runs", str(tmp_path / "mistyped")])
+    assert "mistyped does not exist" in capsys.readouterr().err
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -2,6 +2,7 @@
 
 import pytest
 
+from chartlens.errors import InvalidInputError
 from chartlens.operators import identity, tracks
 from chartlens.plans import masters
 from tests.support import assert_same_rows, day, frame, hashed_id, lookup, read_csv, read_parquet, write_tables
@@ -143,3 +144,19 @@ def test_the_track_master_can_start_from_nothing(spark, tmp_path):
     }
     coverage = {row["label"]: row["total"] for row in read_csv(tmp_path / "reports" / "track_coverage")}
     assert coverage == {"all": "1", "with_video": "0", "with_artwork": "0", "apple": "1"}
+
+
+def test_a_confirmation_made_by_hand_outlasts_the_next_merge(spark, tmp_path):
+    data = write_tables(tmp_path / "data", artists=ROSTER, apple_chart=places(("a", "ランナー")))
+    merged = masters.merge_artist_crosswalk(spark, data, tmp_path)
+    assert lookup(merged, "external_artist_id", "match_status") == {"a": "unmatched"}
+
+    def adopt(folder, *rows):
+        edited = f"{write_tables(tmp_path / folder, artist_crosswalk=rows)}/artist_crosswalk.parquet"
+        masters.adopt_edited_master(spark, data, tmp_path, "artist_crosswalk", edited)
+
+    adopt("edit", stored("a", "confirmed", "Runner"))
+    with pytest.raises(InvalidInputError, match="repeated"):
+        adopt("faulty_edit", stored("a", "confirmed", "Glowworm"), stored("a", "confirmed", "ab"))
+    merged = masters.merge_artist_crosswalk(spark, data, tmp_path)
+    assert lookup(merged, "external_artist_id", "artist_name_en") == {"a": "Runner"}

@@ -82,11 +82,19 @@ def test_an_upsert_that_stops_while_replacing_a_date_loses_nothing(spark, tmp_pa
 def test_an_unfinished_edition_does_not_count(spark, tmp_path):
     table = SavedTable(Location(spark, str(tmp_path)), NOTES)
     assert table.newest() is None
-    table.save(frame(spark, NOTES, [(1, "first", day(1))]), "2025-03-01")
-    table.save(frame(spark, NOTES, [(1, "second", day(1))]), "2025-03-02")
-    frame(spark, NOTES, [(1, "unfinished", day(1))]).write.parquet(str(tmp_path / "2025-03-03.000001"))
+    table.save(frame(spark, NOTES, [(1, "first", day(1))]), day(1))
+    table.save(frame(spark, NOTES, [(1, "second", day(1))]), day(2))
+    frame(spark, NOTES, [(1, "unfinished", day(1))]).write.parquet(str(tmp_path / f"{day(3)}.000001"))
     assert table.rows().first().note == "second"
-    assert table.newest(before="2025-03-02").first().note == "first"
+    assert table.newest(before=day(2)).first().note == "first"
+
+
+def test_an_edition_saved_between_two_runs_reaches_the_next_run_only(spark, tmp_path):
+    table = SavedTable(Location(spark, str(tmp_path)), NOTES)
+    table.save(frame(spark, NOTES, [(1, "before any run", day(1))]))
+    table.save(frame(spark, NOTES, [(1, "by the run", day(1))]), day(1))
+    table.save(frame(spark, NOTES, [(1, "by hand", day(1))]))
+    assert [table.newest(before=day(number)).first().note for number in (1, 2)] == ["before any run", "by hand"]
 
 
 @pytest.mark.usefixtures("many_tasks")
