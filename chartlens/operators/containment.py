@@ -48,21 +48,25 @@ def join_contained(
 
 
 def _join_on_anchors(texts: DataFrame, text: str, phrases: DataFrame, phrase: str, artist: str) -> DataFrame:
-    """Pair texts with the phrases they contain, through an equi-join on fragments.
+    """Pair texts with the phrases they contain, by equi-joins that never pair a text with a phrase it lacks.
 
-    A phrase's anchor is its opening characters, as many as the largest power of two that fits. A text that holds
-    the phrase also holds its anchor, so listing a text's fragments of those few widths misses nothing. The whole
-    phrase is then checked against the whole text.
+    A phrase's anchor is its opening characters, as many as the largest power of two that fits. A text that holds the
+    phrase also holds its anchor, so its fragments of those few widths show every place where a phrase may start. There
+    the text is cut to each length that the anchor's phrases have, and the cutting is looked up as a whole phrase.
     """
     width = F.expr(f"least(shiftleft(1, length(bin(length({phrase}))) - 1), {_WIDEST_ANCHOR})")
-    anchored = phrases.withColumn("_anchor", F.left(phrase, width))
     widths = phrases.select(artist, width.alias("_width")).distinct()
-    fragments = F.expr(f"transform(sequence(1, length({text}) - _width + 1), at -> substr({text}, at, _width))")
-    probes = (
+    anchors = phrases.select(artist, F.left(phrase, width).alias("_anchor"), F.length(phrase).alias("_size")).distinct()
+    fragments = (
         in_parallel(skew_join(texts, widths, artist))
         .where(f"_width <= length({text})")
-        .withColumn("_anchor", F.explode(F.array_distinct(fragments)))
+        .withColumn("_at", F.expr(f"explode(sequence(1, length({text}) - _width + 1))"))
+        .withColumn("_anchor", F.substr(text, "_at", "_width"))
     )
     # Size estimates do not see that each text becomes many fragments, so rule out a broadcast based on them.
-    candidates = skew_join(probes, anchored.hint("merge"), [artist, "_anchor"])
-    return candidates.where(f"contains({text}, {phrase})").drop("_anchor", "_width")
+    cuttings = (
+        skew_join(fragments, anchors.hint("merge"), [artist, "_anchor"])
+        .withColumn(phrase, F.substr(text, "_at", "_size"))
+        .where(f"length({phrase}) = _size AND instr({text}, {phrase}) = _at")
+    )
+    return skew_join(cuttings.select(*texts.columns, phrase), phrases, [artist, phrase])

@@ -1,4 +1,7 @@
-"""Finding all pairs of names within a small edit distance, without comparing every name with every other."""
+"""Finding the nearest names by edit distance, exactly and without comparing every name with every other.
+
+Both sides list *signatures* that two close keys are bound to have in common, and only keys that share one are compared.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,17 +12,21 @@ from chartlens.operators.snapshots import in_parallel, top_per_group
 
 _MIN_KEY_LENGTH = 4
 # Beyond this length a key has more deletion variants than are worth listing, and its pieces are rare enough to join on.
-_LONG_KEY = 32
+_LONG_KEY = 64
 
 
 def _deletions(keys: DataFrame, key: str, edits: int) -> DataFrame:
-    """A ``signature`` for every way to delete up to ``edits`` characters. Keys that close always share one."""
-    variants = keys.selectExpr(key, f"{key} AS variant", "1 AS cut")
+    """A ``signature`` for what is left after any ``cuts`` of up to ``edits`` characters."""
+    variants = keys.selectExpr("*", f"{key} AS variant", "1 AS cut", "0L AS cuts")
     for _ in range(edits):
         # Cutting from left to right lists each set of positions once; a cut past the end deletes nothing.
-        cuts = variants.selectExpr(key, "variant", "explode(sequence(cut, length(variant) + 1)) AS cut")
-        variants = cuts.selectExpr(key, "overlay(variant PLACING '' FROM cut FOR 1) AS variant", "cut")
-    return variants.select(key, F.xxhash64("variant").alias("signature"))
+        variants = variants.withColumn("cut", F.expr("explode(sequence(cut, length(variant) + 1))")).withColumns(
+            {
+                "cuts": F.expr("if(cut > length(variant), cuts, cuts * 256 + cut)"),
+                "variant": F.expr("overlay(variant PLACING '' FROM cut FOR 1)"),
+            }
+        )
+    return variants.selectExpr(*keys.columns, "xxhash64(variant) AS signature", "cuts")
 
 
 def _pieces(keys: DataFrame, key: str, edits: int, slack: int) -> DataFrame:
@@ -28,32 +35,40 @@ def _pieces(keys: DataFrame, key: str, edits: int, slack: int) -> DataFrame:
     With ``slack`` it lists the pieces that a key of up to that much more or less length could have left here, moved
     by up to as many places.
     """
-    parts = edits + 1
     return (
-        keys.selectExpr(key, f"explode(sequence(length({key}) - {slack}, length({key}) + {slack})) AS size")
+        keys.selectExpr("*", f"explode(sequence(length({key}) - {slack}, length({key}) + {slack})) AS size")
         .where(f"size > {_LONG_KEY}")
         .selectExpr("*", f"explode(sequence(0, {edits})) AS part")
-        .selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS shift", f"int(size div {parts}) AS width")
-        .selectExpr(key, f"xxhash64(size, part, substr({key}, 1 + part * width + shift, width)) AS signature")
+        .selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS shift", f"int(size div {edits + 1}) AS width")
+        .selectExpr(*keys.columns, f"xxhash64(size, part, substr({key}, 1 + part * width + shift, width)) AS signature")
     )
 
 
-def close_keys(probes: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
-    """Every ``probe_key`` and ``target_key`` within a Levenshtein distance, with that ``distance``.
+def _sharing_a_signature(probes: DataFrame, names: DataFrame) -> DataFrame:
+    # Size estimates do not see that each key becomes many signatures, so rule out a broadcast based on them.
+    return probes.join(names.hint("merge"), "signature").select("probe_key", "name", "name_key")
+
+
+def nearest_keys(probes: DataFrame, names: DataFrame, max_distance: int, shown: int) -> DataFrame:
+    """For each ``probe_key``, the first few names by the Levenshtein ``distance`` of their ``name_key``.
 
-    Both sides list signatures that close keys are bound to share, and only keys that share one are compared, in full.
+    Names that differ only in the characters cut from the same positions are equally far from any probe that has to
+    replace those characters. Only the first ``shown`` of them can make its list, so the others are left out under that
+    signature, and a crowd of near-identical names costs no more than a few.
     """
-    probes = in_parallel(probes.select("probe_key").distinct())
-    targets = in_parallel(targets.select("target_key").distinct())
-    probe_signatures = _deletions(
-        probes.where(F.length("probe_key") <= _LONG_KEY + max_distance), "probe_key", max_distance
-    ).union(_pieces(probes, "probe_key", max_distance, slack=max_distance))
-    target_signatures = _deletions(
-        targets.where(F.length("target_key") <= _LONG_KEY), "target_key", max_distance
-    ).union(_pieces(targets, "target_key", max_distance, slack=0))
-    # Size estimates do not see that each key becomes many signatures, so rule out a broadcast based on them.
-    pairs = probe_signatures.join(target_signatures.hint("merge"), "signature").drop("signature").distinct()
-    return pairs.withColumn("distance", F.levenshtein("probe_key", "target_key", max_distance)).where("distance >= 0")
+    probes, names = in_parallel(probes.select("probe_key").distinct()), in_parallel(names.select("name", "name_key"))
+    short_names = _deletions(names.where(F.length("name_key") <= _LONG_KEY), "name_key", max_distance)
+    short_pairs = _sharing_a_signature(
+        _deletions(probes.where(F.length("probe_key") <= _LONG_KEY + max_distance), "probe_key", max_distance),
+        top_per_group(short_names, ["signature", "cuts"], ["name"], shown, "place"),
+    )
+    long_pairs = _sharing_a_signature(
+        _pieces(probes, "probe_key", max_distance, slack=max_distance),
+        _pieces(names, "name_key", max_distance, slack=0),
+    )
+    distance = F.levenshtein("probe_key", "name_key", max_distance).alias("distance")
+    close = short_pairs.union(long_pairs).select("probe_key", "name", distance).where("distance >= 0").distinct()
+    return top_per_group(close, ["probe_key"], ["distance", "name"], shown, "candidate_rank")
 
 
 def nearest_names(crosswalk: DataFrame, roster: DataFrame, max_distance: int = 2, shown: int = 3) -> DataFrame:
@@ -63,13 +78,12 @@ def nearest_names(crosswalk: DataFrame, roster: DataFrame, max_distance: int = 2
         .select("platform", "external_artist_id", "observed_name", match_key("observed_name").alias("probe_key"))
         .where(F.length("probe_key") >= _MIN_KEY_LENGTH)
     )
-    names = roster.select("artist_name_en", match_key("artist_name_en").alias("target_key")).where(
-        F.length("target_key") >= _MIN_KEY_LENGTH
+    names = (
+        roster.selectExpr("artist_name_en AS name")
+        .distinct()
+        .withColumn("name_key", match_key("name"))
+        .where(F.length("name_key") >= _MIN_KEY_LENGTH)
     )
-    # Names with one key are equally close to everything, so only the first few of them can ever be shown.
-    showable = top_per_group(names, ["target_key"], ["artist_name_en"], shown, "namesake")
-    candidates = close_keys(unmatched, names, max_distance).join(showable, "target_key")
-    best = top_per_group(candidates, ["probe_key"], ["distance", "artist_name_en"], shown, "candidate_rank")
-    return skew_join(unmatched, best, "probe_key").select(
-        "platform", "external_artist_id", "candidate_rank", "observed_name", "artist_name_en", "distance"
+    return skew_join(unmatched, nearest_keys(unmatched, names, max_distance, shown), "probe_key").selectExpr(
+        "platform", "external_artist_id", "candidate_rank", "observed_name", "name AS artist_name_en", "distance"
     )

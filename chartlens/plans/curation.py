@@ -43,7 +43,7 @@ def seed_track_candidates(
 def fuzzy_artist_candidates(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
     """Offer the three nearest roster names for each unmatched artist ID whose spelling is slightly off."""
     work = Workspace(spark, data_dir)
-    return similarity.nearest_names(work.table("artist_crosswalk"), work.current("artists"), max_distance)
+    return similarity.nearest_names(work.table("artist_crosswalk"), work.table("artists"), max_distance)
 
 
 def artist_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The operators that avoid a single task or an all-pairs join, against plain Python that does it the obvious way."""
 
 import random
+from functools import cache
 from itertools import groupby
 
 import pytest
@@ -10,7 +11,7 @@ from chartlens.operators.calendar import Calendar
 from chartlens.operators.clusters import connected_components
 from chartlens.operators.containment import join_contained
 from chartlens.operators.ranking import normalize, number_rows
-from chartlens.operators.similarity import close_keys
+from chartlens.operators.similarity import nearest_keys
 from chartlens.operators.snapshots import colocated, current_rows
 from tests.support import assert_same_rows, day, frame, lookup, plan_of
 
@@ -80,6 +81,7 @@ def test_containment_join_finds_every_pair_once(spark, either_way, small_catalog
     assert_same_rows(pairs.select("artist", "title_key", "track_key").collect(), expected)
 
 
+@cache
 def edit_distance(one, other):
     costs = list(range(len(other) + 1))
     for row, letter in enumerate(one, start=1):
@@ -89,8 +91,8 @@ def edit_distance(one, other):
     return costs[-1]
 
 
-@pytest.mark.parametrize("max_distance", [1, 2])
-def test_no_close_key_is_missed_at_any_length(spark, max_distance):
+@pytest.mark.parametrize(("max_distance", "shown"), [(1, 999), (2, 999), (2, 3), (2, 1)])
+def test_no_close_name_is_missed_at_any_length_or_in_a_crowd(spark, max_distance, shown):
     chance = random.Random(3)
 
     def misspelt(word):
@@ -99,18 +101,19 @@ def test_no_close_key_is_missed_at_any_length(spark, max_distance):
             word = word[:at] + chance.choice(["", "a", "z"]) + word[at + chance.randrange(2) :]
         return word
 
-    targets = words(chance, 50, [4, 5, 7, 12, 30, 31, 32, 33, 34, 35, 60], "abcd")
-    probes = sorted({misspelt(word) for word in targets * 4})
-    distances = [
-        (probe, target, edit_distance(probe, target))
-        for probe in probes
-        for target in targets
-        if abs(len(probe) - len(target)) <= max_distance
-    ]
-    found = close_keys(
-        frame(spark, "probe_key string", zip(probes)), frame(spark, "target_key string", zip(targets)), max_distance
-    )
-    assert_same_rows(found.collect(), [pair for pair in distances if pair[2] <= max_distance])
+    scattered = words(chance, 24, [4, 5, 7, 12, 30, 62, 63, 64, 65, 66, 67, 90], "abcd")
+    crowd = [f"unit{chance.randrange(300)}" for _ in range(250)]
+    names = [(f"name {chance.random()}", key) for key in scattered + crowd]
+    probes = sorted({misspelt(word) for word in scattered * 4 + crowd[:60]})
+
+    def nearest(probe):
+        near = [(edit_distance(probe, key), name) for name, key in names if abs(len(probe) - len(key)) <= max_distance]
+        best = sorted(pair for pair in near if pair[0] <= max_distance)[:shown]
+        return [(probe, name, distance, rank) for rank, (distance, name) in enumerate(best, start=1)]
+
+    probe_rows = frame(spark, "probe_key string", zip(probes))
+    found = nearest_keys(probe_rows, frame(spark, "name string, name_key string", names), max_distance, shown)
+    assert_same_rows(found.collect(), [row for probe in probes for row in nearest(probe)])
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
