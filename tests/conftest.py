@@ -51,7 +51,7 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
-@pytest.fixture(params=["awkward", "sample"])
-def any_data_dir(request, awkward_dir):
-    """The awkward tables, and then the sample data, which is larger and more like the real thing."""
-    return awkward_dir if request.param == "awkward" else sample_data("sf0.01")
+@pytest.fixture(scope="session")
+def data_dirs(awkward_dir):
+    """The awkward tables, and the sample data, which is larger and more like the real thing."""
+    return {"awkward": awkward_dir, "sample": sample_data("sf0.01")}

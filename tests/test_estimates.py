@@ -13,6 +13,11 @@ from tests.support import connect
 QUANTILES = (0.5, 0.9, 0.99)
 
 
+@pytest.fixture(params=["awkward", "sample"])
+def any_data_dir(request, data_dirs):
+    return data_dirs[request.param]
+
+
 def test_reach_has_the_exact_groups_and_close_counts(spark, any_data_dir):
     exact = connect(any_data_dir).sql(f"""
         SELECT date_trunc('week', snapshot_date)::DATE AS week, country, agency,
