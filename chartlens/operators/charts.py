@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from chartlens.functions.measures import percent
 from chartlens.operators.snapshots import colocated, current_rows, union_all
 from chartlens.rules import STORE, STREAMING, UNREGISTERED, UNREGISTERED_IN_GENRE, WEEKLY
+from chartlens.schemas import ISSUE_KEY
 
 PLATFORMS = {"apple_chart": STORE, "line_chart": STREAMING, "weekly_chart": WEEKLY}
 ARTIST_ID_COLUMNS = {STORE: "apple_artist_id", STREAMING: "line_artist_id", WEEKLY: "spaceshower_artist_id"}
 TRACK_ID_COLUMNS = {STORE: "apple_track_id", STREAMING: "line_track_id", WEEKLY: "spaceshower_song_id"}
 
-ISSUE = ("platform", "snapshot_date", "chart_id")
+ISSUE = ("platform", *ISSUE_KEY)
 
 # Sketches with 2^14 registers err by under 1% and take at most 16 KB each.
 _SKETCH_PRECISION = 14

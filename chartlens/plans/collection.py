@@ -14,13 +14,12 @@ from chartlens.errors import MissingInputError
 from chartlens.operators import attribution, charts, feeds, roster, videos
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import STREAMING, VIDEOS, WEEKLY, VideoRules
+from chartlens.schemas import ISSUE_KEY
 from chartlens.session import run_concurrently
 from chartlens.sources import responses
 from chartlens.sources.dated_tables import DatedCsv
 from chartlens.sources.storage import materialize
 
-_ISSUE = ["snapshot_date", "chart_id"]
-
 
 def _collect(work: Workspace, name: str, rows: Callable[[], DataFrame], rejects: DataFrame) -> DataFrame:
     """Compute a step's rows once, for all that is written from them, while its rejects go to quarantine."""
@@ -67,7 +66,7 @@ def publish_daily_charts(work: Workspace, landed: DataFrame) -> DataFrame:
     run_concurrently(
         work.spark,
         lambda: work.write_dated_csv("line_chart", rows, order=["chart_id", "list_position"]),
-        lambda: work.write_dated_csv("line_chart_summary", charts.genre_chart_shares(rows, _ISSUE)),
+        lambda: work.write_dated_csv("line_chart_summary", charts.genre_chart_shares(rows, ISSUE_KEY)),
     )
     return rows
 
@@ -85,12 +84,12 @@ def publish_weekly_charts(work: Workspace, landed: DataFrame) -> DataFrame:
     )
 
     def replace_issues(name: str, issues: DataFrame) -> None:
-        DatedCsv(work.output / name, issues.schema).upsert(issues, _ISSUE)
+        DatedCsv(work.output / name, issues.schema).upsert(issues, ISSUE_KEY)
 
     run_concurrently(
         work.spark,
         lambda: replace_issues("weekly_chart", rows),
-        lambda: replace_issues("weekly_chart_summary", charts.genre_chart_shares(rows, _ISSUE)),
+        lambda: replace_issues("weekly_chart_summary", charts.genre_chart_shares(rows, ISSUE_KEY)),
     )
     return rows
 

@@ -5,9 +5,9 @@ its own date. Any day can therefore be run again, after a stop or a fix, and giv
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time
+from datetime import date
 from functools import partial
 from time import monotonic
 from typing import Any
@@ -15,26 +15,22 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlens.functions.measures import or_zero
 from chartlens.operators import identity
 from chartlens.operators.calendar import Calendar
-from chartlens.operators.ranking import number_rows
-from chartlens.operators.snapshots import conform, union_all
+from chartlens.operators.snapshots import union_all
 from chartlens.plans import collection, masters
 from chartlens.plans.artist_index import publish_index
 from chartlens.plans.audit import publish_audit
 from chartlens.plans.report import publish_report
 from chartlens.plans.songs import publish_song_lists
-from chartlens.plans.workspace import Workspace
+from chartlens.plans.workspace import DayWorkspace, Workspace
 from chartlens.rules import WEEKLY
-from chartlens.schemas import CHART_TABLES, SNAPSHOT_TABLES, TABLES
+from chartlens.schemas import ISSUE_KEY, SNAPSHOT_TABLES
 from chartlens.session import run_concurrently
-from chartlens.sources.dated_tables import dates_in
-from chartlens.sources.storage import Location, literal_rows, materialize, no_rows
+from chartlens.sources.storage import literal_rows, materialize, no_rows
 
 logger = logging.getLogger(__name__)
 
-_ISSUE = ("snapshot_date", "chart_id")
 _STAGE_STATUS = "run_date date, stage string, status string, error string"
 _LIST_ENTRY = "as_of date, list_name string, list_rank int, member string, score double"
 
@@ -53,55 +49,12 @@ _COLLECTORS = {
         collection.publish_video_selections, ("snapshot_date", "artist_name", "selection", "list_rank")
     ),
     "stock_daily": _Collector(collection.publish_share_prices, ("snapshot_date", "agency")),
-    "apple_chart": _Collector(collection.publish_country_charts, (*_ISSUE, "country", "chart_rank")),
-    "line_chart": _Collector(collection.publish_daily_charts, (*_ISSUE, "list_position")),
-    "weekly_chart": _Collector(collection.publish_weekly_charts, (*_ISSUE, "list_position")),
+    "apple_chart": _Collector(collection.publish_country_charts, (*ISSUE_KEY, "country", "chart_rank")),
+    "line_chart": _Collector(collection.publish_daily_charts, (*ISSUE_KEY, "list_position")),
+    "weekly_chart": _Collector(collection.publish_weekly_charts, (*ISSUE_KEY, "list_position")),
 }
 
 
-class DayWorkspace(Workspace):
-    """The tables as one day's run sees them.
-
-    Stored history is never copied. A run saves only the dates it changes, and each date of a snapshot table is read
-    from the newest edition that has it, or else from the data folder.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, run_date: date) -> None:
-        super().__init__(spark, data_dir, output_dir)
-        self.run_date = run_date
-        self._own_editions: dict[str, list[Location]] = {name: [] for name in SNAPSHOT_TABLES}
-
-    def add_rows(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
-        """Add collected rows to a snapshot table as its latest. A collected chart issue replaces the stored one."""
-        table, layout = self.table(name), TABLES[name]
-        arrival = {
-            "row_id": F.col("row_id") + or_zero(table.agg(F.max("row_id")).scalar()),
-            "landed_at": F.lit(datetime.combine(self.run_date, time.min, UTC)),
-        }
-        added = conform(number_rows(rows, order, "row_id").withColumns(arrival), layout.types)
-        kept = table.where(Calendar.of(rows).contains())
-        if name in CHART_TABLES:
-            kept = kept.join(rows, list(_ISSUE), "left_anti")
-        revised = added.unionByName(kept).withColumn("date", F.col("snapshot_date"))
-        self._own_editions[name].append(self._saved(name).save(revised, self.run_date, partition_by=["date"]))
-        self._tables[name] = self._open(name)
-
-    def _open(self, name: str) -> DataFrame:
-        if name == "landed_files":
-            return self._stored(name).where(F.col("run_date") <= self.run_date)
-        return self._with_revised_dates(name) if name in SNAPSHOT_TABLES else super()._open(name)
-
-    def _with_revised_dates(self, name: str) -> DataFrame:
-        revised: dict[date, str] = {}
-        for edition in [*reversed(self._own_editions[name]), *self._saved(name).editions(before=self.run_date)]:
-            for day in dates_in(edition, "date"):
-                revised.setdefault(day, (edition / f"date={day}").path)
-        if not revised:
-            return self._stored(name)
-        unrevised = self._stored(name).where(~Calendar(revised).contains())
-        return unrevised.unionByName(self.spark.read.schema(TABLES[name].ddl).parquet(*revised.values()))
-
-
 class ChartHistory:
     """The sightings in all chart history, of which the bulk is read only once however many days are run.
 
@@ -223,3 +176,20 @@ def daily_refresh(
     for day in days:
         entries += DailyRun(DayWorkspace(spark, data_dir, work.output.path, day), history).run()
     return union_all(entries) if entries else no_rows(spark, _LIST_ENTRY)
+
+
+def archive_collected_rows(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Append what the daily runs collected to the data folder's snapshot tables, where all other jobs find it.
+
+    Each table has to be a folder of files. Rows that are there already are skipped; the result counts the others.
+    """
+    collected, stored = DayWorkspace(spark, data_dir, output_dir, date.max), Workspace(spark, data_dir)
+
+    def archive(name: str) -> DataFrame:
+        revised = collected.revised_days(name).contains()
+        archived = stored.table(name).where(revised)
+        rows = materialize(collected.table(name).where(revised).join(archived, "row_id", "left_anti"))
+        rows.write.mode("append").parquet((stored.data / f"{name}.parquet").path)
+        return rows.selectExpr(f"'{name}' AS dataset", "count(*) AS appended")
+
+    return union_all(run_concurrently(spark, *(partial(archive, name) for name in SNAPSHOT_TABLES)))

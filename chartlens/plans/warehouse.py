@@ -1,6 +1,6 @@
 """Jobs that load landed CSV files into the warehouse in ``output_dir``, and export history as CSV."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from chartlens.operators import songs
 from chartlens.operators.ranking import number_rows
 from chartlens.operators.snapshots import conform, newest_snapshot, union_all
+from chartlens.plans.songs import SONG_LISTS
 from chartlens.plans.views import publish_views
-from chartlens.plans.workspace import Workspace
+from chartlens.plans.workspace import DayWorkspace, Workspace
 from chartlens.schemas import TABLES
 from chartlens.session import run_concurrently
 from chartlens.sources import warehouse
-from chartlens.sources.csv_files import land_folder
+from chartlens.sources.csv_files import land_folder, read_csv
 from chartlens.sources.dated_tables import DatedCsv
 from chartlens.sources.storage import Location, materialize, no_rows
 from chartlens.sources.warehouse import Fact, Warehouse
@@ -25,8 +26,9 @@ def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[W
     return work, Warehouse(work.output, loaded_at=datetime.now(UTC))
 
 
-def _load(work: Workspace, store: Warehouse, fact: Fact) -> DataFrame:
-    return store.load(fact, work.landed(), work.table(fact.history) if fact.history else None)
+def _load(work: Workspace, store: Warehouse, fact: Fact, records: DataFrame | None = None) -> DataFrame:
+    history = work.table(fact.history) if fact.history else None
+    return store.load(fact, fact.records(work.landed()) if records is None else records, history)
 
 
 def _key_first(columns: list[str], key: tuple[str, ...]) -> list[str]:
@@ -45,7 +47,7 @@ def _load_with_outcomes(spark: SparkSession, data_dir: str, output_dir: str | No
 def land_csv_folder(spark: SparkSession, data_dir: str, folder: str, feed: str, run_date: date) -> DataFrame:
     """Add a folder's CSV files to the landing zone as a feed's newest, and list them. No folder adds nothing.
 
-    This is the one job that writes to the data folder, where ``landed_files.parquet`` has to be a folder of files.
+    It appends to the data folder, where ``landed_files.parquet`` has to be a folder of files.
     """
     work, source = Workspace(spark, data_dir), Location(spark, str(folder))
     layout = TABLES["landed_files"]
@@ -104,7 +106,9 @@ def load_song_rank_fact(spark: SparkSession, data_dir: str, output_dir: str | No
     work, store = _open(spark, data_dir, output_dir)
     fact = warehouse.SONG_RANK_FACT
     _load(work, store, fact)
-    return store.table(fact).read().selectExpr(*fact.types)
+    song = ("track_id", "artist_name_en", "track_name", "agency")
+    measures = ("score", "chart_points", "chart_delta", "youtube_views", "platforms")
+    return store.table(fact).read().selectExpr(*fact.key, *song, *measures)
 
 
 def refresh_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -136,6 +140,30 @@ def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return union_all(_extent(name, rows) for name, rows in tables.items())
 
 
+def load_daily_run(
+    spark: SparkSession, data_dir: str, daily_dir: str, run_date: date, output_dir: str | None = None
+) -> DataFrame:
+    """Upsert the snapshots and song lists that one daily run wrote to ``daily_dir``, and count the outcomes."""
+    work, store = _open(spark, data_dir, output_dir)
+    after_run = DayWorkspace(spark, data_dir, daily_dir, run_date + timedelta(days=1))
+
+    def song_lists() -> DataFrame:
+        folders = {name: after_run.output / f"{name}_songs" / f"date={run_date}" for name in SONG_LISTS}
+        lists = [
+            read_csv(folder).selectExpr("*", "as_of AS snapshot_date", f"'{name}' AS rank_type")
+            for name, folder in folders.items()
+            if folder.exists()
+        ]
+        return union_all(lists) if lists else no_rows(spark, "snapshot_date date")
+
+    def load(fact: Fact) -> DataFrame:
+        rows = after_run.table(fact.history).where(F.col("snapshot_date") == run_date) if fact.history else song_lists()
+        outcomes = _load(work, store, fact, fact.records_of_run(rows, run_date))
+        return outcomes.groupBy(F.lit(fact.name).alias("table_name"), "outcome").agg(F.count("*").alias("row_count"))
+
+    return union_all(run_concurrently(spark, *(partial(load, fact) for fact in warehouse.FACTS)))
+
+
 def _extent(name: str, rows: DataFrame) -> DataFrame:
     dates = [F.min("snapshot_date").alias("first_date"), F.max("snapshot_date").alias("last_date")]
     size = [F.lit(name).alias("table_name"), F.count("*").alias("row_count")]

@@ -3,19 +3,21 @@
 import logging
 import uuid
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.errors import MissingInputError
+from chartlens.functions.measures import or_zero
 from chartlens.operators import charts
 from chartlens.operators.calendar import Calendar
+from chartlens.operators.ranking import number_rows
 from chartlens.operators.snapshots import colocated, conform, current_rows, newest_snapshot
-from chartlens.schemas import ARTIST_DAY, CHART_TABLES, MASTER_TABLES, TABLES, VIDEO_DAY
+from chartlens.schemas import ARTIST_DAY, CHART_TABLES, ISSUE_KEY, MASTER_TABLES, SNAPSHOT_TABLES, TABLES, VIDEO_DAY
 from chartlens.sources.csv_files import write_csv
-from chartlens.sources.dated_tables import DatedCsv, DatedTable
+from chartlens.sources.dated_tables import DatedCsv, DatedTable, dates_in
 from chartlens.sources.state import SavedTable
 from chartlens.sources.storage import Location, no_rows, shared_folder
 
@@ -23,7 +25,7 @@ logger = logging.getLogger(__name__)
 
 
 class Workspace:
-    """A data folder, which is only read, and an output folder.
+    """A data folder and an output folder.
 
     The data folder holds each table as ``<name>.parquet``, a file or a folder of files. A table that is not there yet
     is empty. A master table that a job has saved in the output folder takes the place of the one in the data folder.
@@ -132,3 +134,54 @@ class Workspace:
             raise MissingInputError(f"the data folder {self.data.path} does not exist")
         logger.warning("%s does not exist and is taken to be empty", source.path)
         return no_rows(self.spark, TABLES[name].ddl)
+
+
+class DayWorkspace(Workspace):
+    """The tables as one day's run sees them.
+
+    Stored history is never copied. A run saves only the dates it changes, and each date of a snapshot table is read
+    from the newest edition that has it, or else from the data folder.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, run_date: date) -> None:
+        super().__init__(spark, data_dir, output_dir)
+        self.run_date = run_date
+        self._own_editions: dict[str, list[Location]] = {name: [] for name in SNAPSHOT_TABLES}
+
+    def add_rows(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
+        """Add collected rows to a snapshot table as its latest. A collected chart issue replaces the stored one."""
+        table, layout = self.table(name), TABLES[name]
+        arrival = {
+            "row_id": F.col("row_id") + or_zero(table.agg(F.max("row_id")).scalar()),
+            "landed_at": F.lit(datetime.combine(self.run_date, time.min, UTC)),
+        }
+        added = conform(number_rows(rows, order, "row_id").withColumns(arrival), layout.types)
+        kept = table.where(Calendar.of(rows).contains())
+        if name in CHART_TABLES:
+            kept = kept.join(rows, list(ISSUE_KEY), "left_anti")
+        revised = added.unionByName(kept).withColumn("date", F.col("snapshot_date"))
+        self._own_editions[name].append(self._saved(name).save(revised, self.run_date, partition_by=["date"]))
+        self._tables[name] = self._open(name)
+
+    def revised_days(self, name: str) -> Calendar:
+        """The dates of a snapshot table that runs have changed."""
+        return Calendar(self._revisions(name))
+
+    def _open(self, name: str) -> DataFrame:
+        if name == "landed_files":
+            return self._stored(name).where(F.col("run_date") <= self.run_date)
+        return self._with_revised_dates(name) if name in SNAPSHOT_TABLES else super()._open(name)
+
+    def _revisions(self, name: str) -> dict[date, str]:
+        revised: dict[date, str] = {}
+        for edition in [*reversed(self._own_editions[name]), *self._saved(name).editions(before=self.run_date)]:
+            for day in dates_in(edition, "date"):
+                revised.setdefault(day, (edition / f"date={day}").path)
+        return revised
+
+    def _with_revised_dates(self, name: str) -> DataFrame:
+        revised = self._revisions(name)
+        if not revised:
+            return self._stored(name)
+        unrevised = self._stored(name).where(~Calendar(revised).contains())
+        return unrevised.unionByName(self.spark.read.schema(TABLES[name].ddl).parquet(*revised.values()))

@@ -27,7 +27,8 @@ MASTER_TABLES = ("agencies", "artists", "tracks", "artist_crosswalk", "track_cro
 ARTIST_DAY = ("snapshot_date", "artist_name")
 VIDEO_DAY = ("snapshot_date", "video_id")
 
-_CHART_PLACE = ("snapshot_date", "chart_id", "chart_rank")
+ISSUE_KEY = ("snapshot_date", "chart_id")
+_CHART_PLACE = (*ISSUE_KEY, "chart_rank")
 
 TABLES = {
     "agencies": Layout(

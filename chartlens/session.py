@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Landed bodies run to over 100 KB, so the usual 4,096 rows per batch could take hundreds of MB in every task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording a Python call site for every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A daily cycle compiles several hundred classes, and the next day needs the same ones again.

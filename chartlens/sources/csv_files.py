@@ -71,7 +71,7 @@ def csv_records(files: DataFrame, types: Mapping[str, str], keep: Sequence[Colum
         "_places", F.transform(F.lit(list(types)), lambda name: (F.array_position("header", name) - 1).cast("int"))
     )
     lines = explode_numbered(located, F.regexp_extract_all("body", F.lit(_RECORD), 0), "_line", "_record")
-    records = lines.where("_line > 1").withColumns({"record_number": F.expr("_line - 1"), "_cells": _cells("_record")})
+    records = lines.where("_line > 1").withColumns({"record_number": F.expr("_line - 1L"), "_cells": _cells("_record")})
     values = [
         parse_as(F.expr(f"nullif(get(_cells, _places[{place}]), '')"), spark_type).alias(name)
         for place, (name, spark_type) in enumerate(types.items())
@@ -97,6 +97,11 @@ def flatten_lists(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.array_join(name, "|") for name in lists}) if lists else rows
 
 
+def read_csv(folder: Location) -> DataFrame:
+    """CSV files that this library wrote, with every column as text."""
+    return folder.spark.read.options(**CSV_READ_OPTIONS).csv(folder.path)
+
+
 def write_csv(rows: DataFrame, folder: Location) -> None:
     """Replace an undated CSV report."""
     flatten_lists(rows).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(folder.path)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from chartlens.errors import MissingInputError
 from chartlens.functions.parsing import parse_as
 from chartlens.functions.urls import thumbnail_url
 from chartlens.operators.calendar import Calendar
-from chartlens.operators.snapshots import current_rows, first_per_key
+from chartlens.operators.snapshots import conform, current_rows, first_per_key
 from chartlens.schemas import TABLES, Layout
 from chartlens.session import run_concurrently
 from chartlens.sources.csv_files import DATED_FILE, column_names, csv_records, current_files
@@ -32,7 +32,9 @@ ROSTER_COLUMNS = (
 
 _SONG_RANKS = Layout(
     """snapshot_date date, rank_type string, song_rank int, track_id string, artist_name_en string, track_name string,
-    agency string, score double, chart_points double, chart_delta double, youtube_views bigint, platforms string""",
+    agency string, score double, chart_points double, chart_delta double, youtube_views bigint, platforms string,
+    sub_agency string, youtube_video_id string, agency_logo_url string, artist_image_url string, artwork_url string,
+    thumbnail_url string""",
     key=("snapshot_date", "rank_type", "song_rank"),
 )
 _SONG_LIST_FILE = r"^(top|hot)_(\d{4}-\d\d-\d\d)\.csv\z"
@@ -87,6 +89,12 @@ class Fact:
         """Every typed record of the feed's current files, with the file and position it came from."""
         return self.reader(current_files(landed, self.feed, self.file_pattern), self.types)
 
+    def records_of_run(self, rows: DataFrame, run_date: date) -> DataFrame:
+        """A daily run's own rows as records, as if from one file in the order of their ``row_id``."""
+        typed = conform(rows, {**self.types, "row_id": "bigint"})
+        origin = (F.lit(run_date), F.lit(0).cast("bigint"), F.lit("daily run"), F.col("row_id"))
+        return typed.withColumns(dict(zip(_ORIGIN, origin, strict=True))).selectExpr(*_ORIGIN, *self.types)
+
     def winners(self, records: DataFrame) -> DataFrame:
         """The last record of every whole key."""
         keyed = records.dropna(subset=list(self.key))
@@ -132,18 +140,16 @@ class Warehouse:
         columns = ", ".join(f"{name} {kind}" for name, kind in fact.types.items())
         return DatedTable(self.folder / fact.name, f"{columns}, loaded_at timestamp")
 
-    def load(self, fact: Fact, landed: DataFrame, history: DataFrame | None) -> DataFrame:
-        """Upsert the fact's landed files, and return each loaded key's ``outcome``: inserted or updated.
+    def load(self, fact: Fact, records: DataFrame, history: DataFrame | None) -> DataFrame:
+        """Upsert some of the fact's records, and return each loaded key's ``outcome``: inserted or updated.
 
         Only the dates that the files touch are read and rewritten. A row that comes again unchanged keeps its load
         time, so a repeated load leaves the table exactly as it was. Records without a whole key go to quarantine.
         """
         spark = self.folder.spark
-        records, _ = run_concurrently(
-            spark, lambda: materialize(fact.records(landed)), lambda: self._prepare(fact, history)
-        )
+        parsed, _ = run_concurrently(spark, lambda: materialize(records), lambda: self._prepare(fact, history))
         outcomes, _ = run_concurrently(
-            spark, lambda: self._upsert(fact, records), lambda: self._quarantine(fact, records)
+            spark, lambda: self._upsert(fact, parsed), lambda: self._quarantine(fact, parsed)
         )
         return outcomes
 

@@ -4,11 +4,11 @@ import json
 
 import pytest
 
-from chartlens.plans import daily, masters
+from chartlens.plans import charts, daily, masters, warehouse
 from chartlens.plans.workspace import Workspace
 from tests.awkward_data import RUNS
 from tests.daily_cycle_in_sql import DailyCycleInSql
-from tests.support import assert_same_rows, hashed_id, lookup, read_csv, response, write_tables
+from tests.support import assert_same_rows, day, hashed_id, lookup, read_csv, read_parquet, response, write_tables
 
 
 def test_a_run_that_was_stopped_and_resumed_equals_the_jobs_done_one_by_one(spark, awkward_dir, tmp_path, monkeypatch):
@@ -34,17 +34,36 @@ def test_a_run_that_was_stopped_and_resumed_equals_the_jobs_done_one_by_one(spar
     assert json.loads((tmp_path / "report.json").read_text(encoding="utf-8"))["meta"]["report_date"] == str(RUNS[1])
 
 
-def test_the_first_day_ever_goes_on_past_a_failed_stage(spark, tmp_path):
+@pytest.fixture(scope="module")
+def first_day(spark, tmp_path_factory):
+    """The first day ever, on which only a store chart landed: the data folder, the output folder and the lists."""
     chart = {"feed": {"results": [{"id": "1", "name": "Glow", "artistId": "007", "artistName": "Unit A"}]}}
     data = write_tables(
-        tmp_path / "data",
+        tmp_path_factory.mktemp("data"),
         landed_files=[response("country_chart", "c", chart, locale="jp")],
         artists=[{"artist_name_en": "Unit A", "agency": "OTHER", "apple_artist_id": "007"}],
     )
-    lists = lookup(daily.daily_refresh(spark, data, tmp_path), "list_name", "member")
-    assert lists == {"top": hashed_id("Unit A", "Glow"), "hot": hashed_id("Unit A", "Glow"), "index": "Unit A"}
+    output = tmp_path_factory.mktemp("output")
+    return data, output, lookup(daily.daily_refresh(spark, data, output), "list_name", "member")
+
 
-    failed = {row["stage"]: row["error"] for row in read_csv(tmp_path / "stage_status") if row["status"] != "ok"}
+def test_a_day_goes_on_past_a_failed_stage_and_absent_tables(first_day):
+    _, output, lists = first_day
+    assert lists == {"top": hashed_id("Unit A", "Glow"), "hot": hashed_id("Unit A", "Glow"), "index": "Unit A"}
+    failed = {row["stage"]: row["error"] for row in read_csv(output / "stage_status") if row["status"] != "ok"}
     assert failed == {"collect_stock_daily": "MissingInputError: no listed agency has a price"}
-    audit = {row["dataset"]: (row["row_count"], row["warning"]) for row in read_csv(tmp_path / "audit")}
+    audit = {row["dataset"]: (row["row_count"], row["warning"]) for row in read_csv(output / "audit")}
     assert (audit["apple_chart"], audit["line_chart"]) == (("1", ""), ("", "line_chart_missing"))
+
+
+def test_a_day_reaches_the_warehouse_and_the_data_folder(spark, first_day, tmp_path):
+    data, output, _ = first_day
+    loaded = lookup(warehouse.load_daily_run(spark, data, output, day(1), tmp_path), "table_name", "row_count")
+    assert loaded == {"fact_apple_chart_daily": 1, "fact_song_rank_daily": 2}
+    ranks = {row["rank_type"]: row["chart_points"] for row in read_parquet(tmp_path / "fact_song_rank_daily")}
+    assert ranks == {"top": 1.0, "hot": None}
+
+    for expected in (1, 0):
+        appended = lookup(daily.archive_collected_rows(spark, data, output), "dataset", "appended")
+        assert appended["apple_chart"] == sum(appended.values()) == expected
+    assert lookup(charts.chart_runs(spark, data), "apple_track_id", "first_date") == {"1": day(1)}
