@@ -38,7 +38,8 @@ def segment(scores: DataFrame, count: int = 5) -> DataFrame:
     if scores.isEmpty():
         return scores.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(SCORES), outputCol="features").transform(scores)
-    model = KMeans(k=count, seed=_SEED, maxIter=100, tol=0.005).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=count, seed=_SEED, maxIter=100, tol=0.005, solver="row").fit(points)
     clustered = materialize(model.transform(points).drop("features"))
     sizes = clustered.groupBy("prediction").agg(F.avg("size_z").alias("size")).collect()
     by_size = [row.prediction for row in sorted(sizes, key=lambda row: (row.size, row.prediction))]

@@ -9,6 +9,7 @@ from chartlens.operators.attribution import usable
 from chartlens.operators.containment import join_contained
 from chartlens.operators.joins import skew_join
 from chartlens.operators.snapshots import first_per_key, union_all
+from chartlens.sources.storage import materialize
 
 # The shortest key that may match as part of another: among chart titles, and in the title of a track's own video.
 _MIN_PARTIAL_TITLE = 4
@@ -85,8 +86,8 @@ def video_owners(videos: DataFrame, tracks: DataFrame) -> DataFrame:
     Only distinct titles are matched, however many days and lists repeat them.
     """
     tracks = active(tracks)
-    titles = videos.dropna(subset=["video_id", "artist_name"]).select("video_id", "artist_name", "title").distinct()
-    listed = titles.withColumn("title_key", match_key("title"))
+    titles = videos.select("video_id", "artist_name", "title").distinct()
+    listed = materialize(titles.withColumn("title_key", match_key("title")))
     by_id = (
         tracks.dropna(subset="youtube_video_id")
         .groupBy(F.col("youtube_video_id").alias("video_id"))

@@ -172,7 +172,7 @@ def daily_refresh(
     work = Workspace(spark, data_dir, output_dir)
     landed_days = Calendar.of(work.landed().where("feed = 'country_chart'"), "run_date")
     days = [day for day in landed_days if first_day <= day <= last_day]
-    history, entries = ChartHistory(min(days, default=first_day)), []
+    history, entries = ChartHistory(min(days, default=last_day)), []
     for day in days:
         entries += DailyRun(DayWorkspace(spark, data_dir, work.output.path, day), history).run()
     return union_all(entries) if entries else no_rows(spark, _LIST_ENTRY)

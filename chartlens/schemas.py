@@ -24,8 +24,8 @@ SNAPSHOT_TABLES = ("artist_daily", "video_daily", "stock_daily", *CHART_TABLES)
 MASTER_TABLES = ("agencies", "artists", "tracks", "artist_crosswalk", "track_crosswalk")
 
 # Keys under which a change of agency, or a video's place in several lists, makes no second row.
-ARTIST_DAY = ("snapshot_date", "artist_name")
-VIDEO_DAY = ("snapshot_date", "video_id")
+ARTIST_DAY = ("artist_name", "snapshot_date")
+VIDEO_DAY = ("video_id", "snapshot_date")
 
 ISSUE_KEY = ("snapshot_date", "chart_id")
 _CHART_PLACE = (*ISSUE_KEY, "chart_rank")

@@ -103,12 +103,15 @@ def test_segments_are_tight_and_ordered_by_size(spark, tmp_path):
     assert sum(int(row["artists"]) for row in read_csv(tmp_path / "reports" / "artist_segments")) == len(rows)
 
 
-def test_identical_artists_share_one_segment(spark, tmp_path):
-    figures = {"snapshot_date": day(1), "youtube_subscribers": 3, "youtube_total_views": 10, "youtube_video_count": 7}
-    snapshots = [{**figures, "artist_name": name} for name in "ABC"]
-    hidden = {**figures, "artist_name": "Hidden", "youtube_subscribers": None}
-    segments = learning.artist_segments(spark, write_tables(tmp_path, artist_daily=[*snapshots, hidden]))
-    assert lookup(segments, "artist_name", "size_z", "segment") == dict.fromkeys("ABC", (0.0, 0))
+@pytest.mark.parametrize(("subscribers", "expected"), [([3], [0]), ([3, 3], [0, 0]), ([9, 3, 9, 5], [2, 0, 2, 1])])
+def test_fewer_distinct_artists_than_segments(spark, tmp_path, subscribers, expected):
+    figures = {"snapshot_date": day(1), "youtube_total_views": 10, "youtube_video_count": 7}
+    snapshots = [
+        {**figures, "artist_name": str(number), "youtube_subscribers": count}
+        for number, count in enumerate([*subscribers, None])
+    ]
+    segments = learning.artist_segments(spark, write_tables(tmp_path, artist_daily=snapshots))
+    assert [row.segment for row in sorted(segments.collect())] == expected
 
 
 def test_folded_keys_ignore_width_and_kana(spark):
