@@ -133,3 +133,20 @@ def artist_momentum(chart_rows: DataFrame, pool: DataFrame, days: Calendar, rule
         .withColumns({"chart_points": or_zero("chart_points"), "platforms_hit": or_zero(F.bit_count("sources"))})
         .drop("sources")
     )
+
+
+def release_curves(dated: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Each dated master track's points per week since its release, and their share of its best week's.
+
+    Week 1 starts on the release day. Counting from there makes comebacks of different dates comparable.
+    """
+    releases = tracks.select("track_id", "artist_name_en", "track_name", "release_date")
+    days = dated.groupBy("track_id", "snapshot_date").agg(F.sum("points").alias("points"))
+    weeks = (
+        days.join(releases, "track_id")
+        .where("snapshot_date >= release_date")
+        .groupBy(*releases.columns, F.expr("int(datediff(snapshot_date, release_date) div 7 + 1) AS week"))
+        .agg(F.count("*").alias("days_charted"), F.sum("points").alias("chart_points"))
+    )
+    best_week = F.max("chart_points").over(Window.partitionBy("track_id"))
+    return weeks.withColumn("share_of_best_week", F.try_divide("chart_points", best_week))

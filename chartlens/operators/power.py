@@ -1,6 +1,6 @@
 """Weekly composite scores of artists and agencies. They are taken on Mondays, the days that carry page views."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlens.functions.measures import gain, or_zero, ratio
@@ -64,6 +64,14 @@ def agency_power(scores: DataFrame) -> DataFrame:
     return totals.withColumn("top3_share", F.try_divide("top3_score", "total_score"))
 
 
+def agency_profiles(scores: DataFrame) -> DataFrame:
+    """Each agency's strength on every measure of :func:`artist_power`, as a fraction of that week's leading agency."""
+    measures = ("subscribers", "views", "pageviews", "chart")
+    totals = scores.groupBy("snapshot_date", "agency").agg(*(F.sum(f"{name}_norm").alias(name) for name in measures))
+    that_week = Window.partitionBy("snapshot_date")
+    return totals.withColumns({name: or_zero(F.try_divide(name, F.max(name).over(that_week))) for name in measures})
+
+
 def three_layers(artist_days: DataFrame, video_days: DataFrame, method: str = "min_max") -> DataFrame:
     """The mean of reach (how many see an artist), engagement (how they react) and affinity (how often they return)."""
     reactions = (

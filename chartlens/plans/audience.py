@@ -66,6 +66,11 @@ def agency_power_score(spark: SparkSession, data_dir: str, method: str = "min_ma
     return power.agency_power(artist_power_score(spark, data_dir, method))
 
 
+def agency_radar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the agencies weekly on subscribers, views, page views and charts, each from 0 to 1 for a radar chart."""
+    return power.agency_profiles(artist_power_score(spark, data_dir))
+
+
 def three_layer_score(spark: SparkSession, data_dir: str, method: str = "min_max") -> DataFrame:
     """Score every artist weekly on reach, engagement and affinity."""
     work = Workspace(spark, data_dir)

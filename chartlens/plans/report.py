@@ -10,7 +10,7 @@ from chartlens.functions.urls import thumbnail_url, watch_url
 from chartlens.operators import leaderboards, media, songs, videos
 from chartlens.operators.calendar import Calendar
 from chartlens.operators.snapshots import newest_date
-from chartlens.plans.songs import rank_songs, with_images
+from chartlens.plans.songs import rank_songs
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import REPORT, ReportRules
 from chartlens.session import run_concurrently
@@ -108,7 +108,7 @@ def publish_report(
 
     def song_sections() -> dict[str, DataFrame]:
         lists = song_lists or rank_songs(work, song_days)
-        return {f"{name}_songs": _song_section(with_images(work, rows, song_days)) for name, rows in lists.items()}
+        return {f"{name}_songs": _song_section(rows) for name, rows in lists.items()}
 
     def video_sections() -> dict[str, DataFrame]:
         rows = materialize(work.newest("video_daily"))

@@ -1,6 +1,6 @@
 """Jobs that score and rank songs. Those with ``as_of`` handle that day, or backfill every day in one pass."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlens.operators import media, metrics, points, songs, tracks
 from chartlens.operators.calendar import Calendar
-from chartlens.operators.snapshots import current_rows, newest_snapshot
+from chartlens.operators.snapshots import current_rows, newest_snapshot, union_all
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import SCORING, ScoringRules
 from chartlens.schemas import TABLES
@@ -18,6 +18,8 @@ from chartlens.sources.storage import materialize
 
 SONG_LISTS = ("top", "hot")
 
+_RANKED_SONG = ("as_of", "song_rank", "track_id", "artist_name_en", "track_name", "agency", "score")
+
 
 def _counters(master: DataFrame, video_rows: DataFrame) -> DataFrame:
     current = current_rows(video_rows, TABLES["video_daily"].key)
@@ -27,7 +29,7 @@ def _counters(master: DataFrame, video_rows: DataFrame) -> DataFrame:
 def rank_songs(
     work: Workspace, days: Calendar, names: Sequence[str] = SONG_LISTS, rules: ScoringRules = SCORING
 ) -> dict[str, DataFrame]:
-    """The named song lists of the days. Lists ranked together share the work on charts and videos."""
+    """The named song lists of the days, with images. Lists ranked together share the work on charts and videos."""
     master = work.table("tracks")
     dated, counters = run_concurrently(
         work.spark,
@@ -42,28 +44,31 @@ def rank_songs(
             ranked = songs.hot_songs(points.breakout_signals(dated, days, rules), counters, master, rules)
         return materialize(ranked)
 
-    return dict(zip(names, run_concurrently(work.spark, *(partial(rank, name) for name in names)), strict=True))
+    lists = run_concurrently(work.spark, *(partial(rank, name) for name in names))
+    details = _display_details(work, lists, days)
+    return {
+        name: rows.join(details, "track_id", "left").selectExpr(*rows.columns, *details.columns[1:])
+        for name, rows in zip(names, lists, strict=True)
+    }
 
 
-def with_images(work: Workspace, ranked: DataFrame, days: Calendar) -> DataFrame:
-    """A song list with the label, video and images that are shown beside each song."""
-    listed = work.table("tracks").join(ranked, "track_id", "left_semi")
+def _display_details(work: Workspace, lists: Iterable[DataFrame], days: Calendar) -> DataFrame:
+    """The label, video and images of the listed tracks, with thumbnails as they were on the last of the days."""
+    listed = work.table("tracks").join(union_all(rows.select("track_id") for rows in lists), "track_id", "left_semi")
     videos = newest_snapshot(work.table("video_daily").where(F.col("snapshot_date") <= days.last))
     details = media.display_details(listed, work.table("artists"), work.table("agencies"), videos)
-    shown = details.drop("artist_name_en", "track_name", "agency")
-    return ranked.join(shown, "track_id", "left").selectExpr(*ranked.columns, *shown.columns[1:])
+    return materialize(details.drop("artist_name_en", "track_name", "agency"))
 
 
 def publish_song_lists(
     work: Workspace, days: Calendar, names: Sequence[str] = SONG_LISTS, rules: ScoringRules = SCORING
 ) -> dict[str, DataFrame]:
-    """Rank the named lists and write each, with its images, as CSV per date."""
+    """Rank the named lists and write each as CSV per date."""
     lists = rank_songs(work, days, names, rules)
-
-    def write(name: str) -> None:
-        work.write_dated_csv(f"{name}_songs", with_images(work, lists[name], days), "as_of", order=["song_rank"])
-
-    run_concurrently(work.spark, *(partial(write, name) for name in names))
+    run_concurrently(
+        work.spark,
+        *(partial(work.write_dated_csv, f"{name}_songs", rows, "as_of", ["song_rank"]) for name, rows in lists.items()),
+    )
     return lists
 
 
@@ -76,7 +81,8 @@ def top_songs(
 ) -> DataFrame:
     """Rank the TOP songs by a week of chart points blended with video views."""
     work = Workspace(spark, data_dir, output_dir)
-    return publish_song_lists(work, work.ranking_days(as_of), ["top"], rules)["top"].drop("platforms_hit")
+    ranked = publish_song_lists(work, work.ranking_days(as_of), ["top"], rules)["top"]
+    return ranked.selectExpr(*_RANKED_SONG, "chart_points", "chart_norm", "youtube_views", "youtube_norm", "platforms")
 
 
 def hot_songs(
@@ -89,7 +95,8 @@ def hot_songs(
     """Rank the HOT songs by three days of chart momentum blended with video engagement."""
     work = Workspace(spark, data_dir, output_dir)
     ranked = publish_song_lists(work, work.ranking_days(as_of), ["hot"], rules)["hot"]
-    return ranked.drop("youtube_views", "youtube_likes", "youtube_comments", "platforms", "platforms_hit")
+    momentum = ("chart_delta", "chart_recent", "chart_prev", "is_new_hits")
+    return ranked.selectExpr(*_RANKED_SONG, *momentum, "chart_norm", "youtube_norm")
 
 
 def resolve_chart_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +126,13 @@ def track_breakout_signals(
     return points.breakout_signals(dated, days, rules).drop("sources")
 
 
+def comeback_trajectories(spark: SparkSession, data_dir: str, rules: ScoringRules = SCORING) -> DataFrame:
+    """Follow each release's chart points week by week from its release date, to compare how comebacks rise and fade."""
+    work = Workspace(spark, data_dir)
+    rows, master = work.chart_rows(), work.table("tracks")
+    return points.release_curves(points.dated_track_points(rows, master, Calendar.of(rows), rules), master)
+
+
 def track_daily_counters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Map videos to tracks, and store each track's most-viewed video and its counters per day."""
     work = Workspace(spark, data_dir, output_dir)

@@ -106,12 +106,10 @@ class Workspace:
         """Write CSV per date, replacing the dates that the rows hold."""
         DatedCsv(self.output / name, rows.schema, date_column).replace_days(rows, order)
 
-    def write_dated_table(
-        self, name: str, rows: DataFrame, date_column: str = "snapshot_date", order: Sequence[str] = ()
-    ) -> DatedTable:
+    def write_dated_table(self, name: str, rows: DataFrame, date_column: str = "snapshot_date") -> DatedTable:
         """Write Parquet per date, replacing the dates that the rows hold."""
         table = DatedTable(self.output / name, rows.schema, date_column)
-        table.replace_days(rows, order)
+        table.replace_days(rows)
         return table
 
     def write_report(self, name: str, rows: DataFrame) -> None:
@@ -158,7 +156,7 @@ class DayWorkspace(Workspace):
         added = conform(number_rows(rows, order, "row_id").withColumns(arrival), layout.types)
         kept = table.where(Calendar.of(rows).contains())
         if name in CHART_TABLES:
-            kept = kept.join(rows, list(ISSUE_KEY), "left_anti")
+            kept = kept.join(rows.select(*ISSUE_KEY).distinct(), list(ISSUE_KEY), "left_anti")
         revised = added.unionByName(kept).withColumn("date", F.col("snapshot_date"))
         self._own_editions[name].append(self._saved(name).save(revised, self.run_date, partition_by=["date"]))
         self._tables[name] = self._open(name)
