@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.core.skew import skew_join
+from chartlens.core.storage import materialize
 from chartlens.functions.measures import min_max, ratio
-from chartlens.operators.joins import skew_join
 from chartlens.rules import ScoringRules
-from chartlens.sources.storage import materialize
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()) -> DataFrame:

@@ -12,12 +12,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.core.frames import first_per_key, union_all
+from chartlens.core.skew import skew_join
+from chartlens.core.storage import materialize
 from chartlens.functions.text import wide_key
 from chartlens.learning import linear
 from chartlens.operators.charts import PLATFORMS
-from chartlens.operators.joins import skew_join
-from chartlens.operators.snapshots import first_per_key, union_all
-from chartlens.sources.storage import materialize
 
 _ID = ["platform", "external_artist_id"]
 _CLUE = ["kind", "clue"]

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlens.core.frames import top_per_group
+from chartlens.core.ranking import blend, number_rows
+from chartlens.core.snapshots import current_figures
+from chartlens.core.storage import materialize
 from chartlens.functions.measures import at_least_zero, rounded
-from chartlens.operators.ranking import blend, number_rows
-from chartlens.operators.snapshots import current_figures, top_per_group
 from chartlens.rules import INDEPENDENT, INDEX, SCORING, IndexRules, ScoringRules
-from chartlens.sources.storage import materialize
 
 _ARTIST_DAY = ["as_of", "artist_name"]
 

@@ -6,9 +6,9 @@ Every lookup is made unique on its key first, so attribution never adds or drops
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.core.skew import skew_join
+from chartlens.core.snapshots import current_rows
 from chartlens.operators.charts import ARTIST_ID_COLUMNS
-from chartlens.operators.joins import skew_join
-from chartlens.operators.snapshots import current_rows
 from chartlens.rules import STORE
 
 CREDIT_COLUMNS = ("artist_name_master", "agency", "sub_agency")

@@ -5,11 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlens.core.frames import union_all
+from chartlens.core.skew import skew_join
+from chartlens.core.snapshots import current_figures
 from chartlens.functions.parsing import utc_date
 from chartlens.functions.text import match_key
 from chartlens.operators.attribution import usable
-from chartlens.operators.joins import skew_join
-from chartlens.operators.snapshots import current_figures, union_all
 from chartlens.schemas import TABLES
 
 _FILLED = {

@@ -10,8 +10,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlens.core.frames import union_all
+from chartlens.core.skew import colocated
+from chartlens.core.snapshots import current_rows
 from chartlens.functions.measures import percent
-from chartlens.operators.snapshots import colocated, current_rows, union_all
 from chartlens.rules import STORE, STREAMING, UNREGISTERED, UNREGISTERED_IN_GENRE, WEEKLY
 from chartlens.schemas import ISSUE_KEY
 

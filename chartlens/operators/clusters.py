@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.core.frames import union_all
+from chartlens.core.skew import skew_join
+from chartlens.core.storage import materialize
 from chartlens.operators.attribution import ACCEPTED
-from chartlens.operators.joins import skew_join
-from chartlens.operators.snapshots import union_all
-from chartlens.sources.storage import materialize
 
 _ID = ["platform", "external_artist_id"]
 

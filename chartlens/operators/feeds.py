@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.core.frames import explode_numbered, first_per_key
 from chartlens.functions import parsing
 from chartlens.functions.text import non_empty
 from chartlens.functions.urls import larger_artwork
-from chartlens.operators.snapshots import explode_numbered, first_per_key
 from chartlens.rules import TRACKED_GENRE_ID
 from chartlens.sources.responses import REQUEST, good_payloads
 

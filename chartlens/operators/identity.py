@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.core.frames import first_per_key
+from chartlens.core.skew import skew_join
 from chartlens.functions.text import match_key
 from chartlens.operators.attribution import ACCEPTED, store_id_owners, usable
-from chartlens.operators.joins import skew_join
-from chartlens.operators.snapshots import first_per_key
 from chartlens.rules import STORE
 
 # A confirmed, named row was settled by a person or by hard evidence. No later run may change its owner.

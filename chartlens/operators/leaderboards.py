@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.operators.joins import skew_join
+from chartlens.core.ranking import number_rows
+from chartlens.core.skew import skew_join
 from chartlens.operators.media import agency_logos, roster_images
 from chartlens.operators.metrics import AUDIENCE_FIGURES
-from chartlens.operators.ranking import number_rows
 from chartlens.rules import INDEPENDENT
 
 

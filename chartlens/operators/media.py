@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.core.frames import first_per_key, union_all
+from chartlens.core.skew import skew_join
+from chartlens.core.storage import literal_rows
 from chartlens.functions.text import match_key, non_empty
 from chartlens.functions.urls import larger_artwork, thumbnail_url, watch_url
-from chartlens.operators.joins import skew_join
-from chartlens.operators.snapshots import first_per_key, union_all
 from chartlens.operators.tracks import active
 from chartlens.rules import INDEPENDENT, STORE, STREAMING
 from chartlens.sources.responses import good_payloads
-from chartlens.sources.storage import literal_rows
 
 _TRACK_KEY = ["artist_key", "track_key"]
 

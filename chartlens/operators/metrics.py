@@ -7,10 +7,10 @@ or video, so that a change of agency or list breaks no series. Every window here
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chartlens.core.frames import first_per_key, union_all
+from chartlens.core.ranking import number_rows
+from chartlens.core.skew import skew_join
 from chartlens.functions.measures import by_day, days_earlier, gain, or_zero, ratio, weekly_growth
-from chartlens.operators.joins import skew_join
-from chartlens.operators.ranking import number_rows
-from chartlens.operators.snapshots import first_per_key, union_all
 from chartlens.rules import ALERTS, INDEPENDENT, MUSIC_CATEGORY_ID, AlertRules
 
 AUDIENCE_FIGURES = ("youtube_subscribers", "youtube_total_views", "wikipedia_pv_ja", "wikipedia_pv_en")

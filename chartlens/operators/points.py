@@ -8,12 +8,12 @@ join is needed and a track that fills many charts is one row per date by the tim
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlens.core.calendar import Calendar
+from chartlens.core.storage import materialize
 from chartlens.functions.measures import at_least_zero, or_zero
-from chartlens.operators.calendar import Calendar
 from chartlens.operators.charts import ISSUE, scored_entries
 from chartlens.operators.tracks import resolve_titles
 from chartlens.rules import SCORING, STORE, STREAMING, WEEKLY, ScoringRules
-from chartlens.sources.storage import materialize
 
 _TITLE = ["artist_name_master", "track_name"]
 _SPAN = ["snapshot_date", "counts_until"]

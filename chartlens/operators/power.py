@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlens.core.frames import top_per_group, union_all
+from chartlens.core.ranking import normalize
+from chartlens.core.storage import materialize
 from chartlens.functions.measures import gain, or_zero, ratio
 from chartlens.operators.metrics import pageviews, video_gains
-from chartlens.operators.ranking import normalize
 from chartlens.operators.roster import MONDAY
-from chartlens.operators.snapshots import top_per_group, union_all
-from chartlens.sources.storage import materialize
 
 _ARTIST_WEEK = ["snapshot_date", "artist_name"]
 

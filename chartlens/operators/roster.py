@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.core.calendar import Calendar
+from chartlens.core.frames import union_all
+from chartlens.core.skew import skew_join
+from chartlens.core.snapshots import current_rows
 from chartlens.operators import feeds
-from chartlens.operators.calendar import Calendar
-from chartlens.operators.joins import skew_join
-from chartlens.operators.snapshots import current_rows, union_all
 from chartlens.rules import INDEPENDENT
 from chartlens.sources.responses import of_feeds, problem, with_payload
 

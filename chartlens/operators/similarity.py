@@ -6,9 +6,9 @@ Both sides list *signatures* that two close keys are bound to have in common, an
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.core.frames import top_per_group
+from chartlens.core.skew import in_parallel, skew_join
 from chartlens.functions.text import match_key
-from chartlens.operators.joins import skew_join
-from chartlens.operators.snapshots import in_parallel, top_per_group
 
 _MIN_KEY_LENGTH = 4
 # Beyond this length a key has more deletion variants than are worth listing, and its pieces are rare enough to join on.

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.core.frames import top_per_group
+from chartlens.core.ranking import blend
+from chartlens.core.storage import materialize
 from chartlens.functions.measures import at_least_zero, or_zero, rounded
 from chartlens.operators.points import source_names
-from chartlens.operators.ranking import blend
-from chartlens.operators.snapshots import top_per_group
 from chartlens.operators.tracks import active
 from chartlens.rules import INDEPENDENT, SCORING, ScoringRules
-from chartlens.sources.storage import materialize
 
 _TRACK_DAY = ["as_of", "track_id"]
 

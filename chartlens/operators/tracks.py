@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.core.frames import first_per_key, union_all
+from chartlens.core.skew import skew_join
+from chartlens.core.storage import materialize
 from chartlens.functions.measures import or_zero
 from chartlens.functions.text import clean_tokens, hashed_track_id, match_key, wide_key
 from chartlens.operators.attribution import usable
 from chartlens.operators.containment import join_contained
-from chartlens.operators.joins import skew_join
-from chartlens.operators.snapshots import first_per_key, union_all
-from chartlens.sources.storage import materialize
 
 # The shortest key that may match as part of another: among chart titles, and in the title of a track's own video.
 _MIN_PARTIAL_TITLE = 4

@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.core.frames import first_per_key, top_per_group
+from chartlens.core.skew import skew_join
 from chartlens.functions.measures import age_in_days, at_least_zero, rounded
 from chartlens.functions.text import mentions_any
 from chartlens.functions.urls import thumbnail_url, watch_url
-from chartlens.operators.joins import skew_join
-from chartlens.operators.snapshots import first_per_key, top_per_group
 from chartlens.rules import INDEPENDENT, MUSIC_CATEGORY_ID, REPORT, VIDEOS, ReportRules, VideoRules
 
 # The three lists kept per channel, from the one that says most about what is hot to the one that says least.

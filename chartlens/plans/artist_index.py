@@ -6,14 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.core.calendar import Calendar
+from chartlens.core.storage import materialize
 from chartlens.operators import artist_index, metrics, points
-from chartlens.operators.calendar import Calendar
 from chartlens.operators.roster import index_pool
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import INDEX, SCORING, IndexRules, ScoringRules
 from chartlens.session import run_concurrently
 from chartlens.sources.dated_tables import DatedCsv
-from chartlens.sources.storage import materialize
 
 RANKED_DAY = """
     as_of date, artist_name string, sub_agency string, chart_points bigint, platforms_hit int,

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlens.core.snapshots import current_figures
 from chartlens.operators import metrics, power, videos
-from chartlens.operators.snapshots import current_figures
 from chartlens.plans.views import publish_artist_view
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import ALERTS, VIDEOS, AlertRules, VideoRules

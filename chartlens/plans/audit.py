@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.core.frames import union_all
+from chartlens.core.storage import literal_rows
 from chartlens.operators import audit
-from chartlens.operators.snapshots import union_all
 from chartlens.plans.workspace import Workspace
 from chartlens.schemas import SNAPSHOT_TABLES, TABLES
-from chartlens.sources.storage import literal_rows
 
 
 def _audit_history(datasets: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.core.frames import union_all
+from chartlens.core.storage import materialize
 from chartlens.operators import attribution, charts
-from chartlens.operators.snapshots import union_all
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import STORE
 from chartlens.session import run_concurrently
-from chartlens.sources.storage import materialize
 
 _ENTRY_COLUMNS = (
     "platform",

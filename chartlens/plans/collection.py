@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.core.storage import materialize
 from chartlens.errors import MissingInputError
 from chartlens.operators import attribution, charts, feeds, roster, videos
 from chartlens.plans.workspace import Workspace
@@ -18,7 +19,6 @@ from chartlens.schemas import ISSUE_KEY
 from chartlens.session import run_concurrently
 from chartlens.sources import responses
 from chartlens.sources.dated_tables import DatedCsv
-from chartlens.sources.storage import materialize
 
 
 def _collect(work: Workspace, name: str, rows: Callable[[], DataFrame], rejects: DataFrame) -> DataFrame:

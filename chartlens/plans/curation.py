@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.core.calendar import Calendar
+from chartlens.core.storage import materialize
 from chartlens.operators import charts, clusters, roster, similarity, tracks
-from chartlens.operators.calendar import Calendar
 from chartlens.plans.workspace import Workspace
 from chartlens.schemas import CHART_TABLES
-from chartlens.sources.storage import materialize
 
 
 def _as_report(work: Workspace, name: str, rows: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.core.calendar import Calendar
+from chartlens.core.frames import union_all
+from chartlens.core.storage import literal_rows, materialize, no_rows
 from chartlens.operators import identity
-from chartlens.operators.calendar import Calendar
-from chartlens.operators.snapshots import union_all
 from chartlens.plans import collection, masters
 from chartlens.plans.artist_index import publish_index
 from chartlens.plans.audit import publish_audit
@@ -27,7 +28,6 @@ from chartlens.plans.workspace import DayWorkspace, Workspace
 from chartlens.rules import WEEKLY
 from chartlens.schemas import ISSUE_KEY, SNAPSHOT_TABLES
 from chartlens.session import run_concurrently
-from chartlens.sources.storage import literal_rows, materialize, no_rows
 
 logger = logging.getLogger(__name__)
 

@@ -4,8 +4,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.core.snapshots import current_figures, newest_date
 from chartlens.learning import chart_survival, cross_script, segments, view_forecast
-from chartlens.operators.snapshots import current_figures, newest_date
 from chartlens.plans.workspace import Workspace
 from chartlens.schemas import ARTIST_DAY
 from chartlens.session import run_concurrently

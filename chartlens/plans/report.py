@@ -6,16 +6,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.core.calendar import Calendar
+from chartlens.core.snapshots import newest_date
+from chartlens.core.storage import Location, materialize
 from chartlens.functions.urls import thumbnail_url, watch_url
 from chartlens.operators import leaderboards, media, songs, videos
-from chartlens.operators.calendar import Calendar
-from chartlens.operators.snapshots import newest_date
 from chartlens.plans.songs import rank_songs
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import REPORT, ReportRules
 from chartlens.session import run_concurrently
 from chartlens.sources import document
-from chartlens.sources.storage import Location, materialize
 
 _VIDEO_COLUMNS = ("video_rank", "video_id", "title", "artist_name", "agency", "selection")
 _VELOCITY_COLUMNS = ("age_days", "hot_score", "views_per_day")

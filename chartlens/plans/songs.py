@@ -7,14 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.core.calendar import Calendar
+from chartlens.core.frames import union_all
+from chartlens.core.snapshots import current_rows, newest_snapshot
+from chartlens.core.storage import materialize
 from chartlens.operators import media, metrics, points, songs, tracks
-from chartlens.operators.calendar import Calendar
-from chartlens.operators.snapshots import current_rows, newest_snapshot, union_all
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import SCORING, ScoringRules
 from chartlens.schemas import TABLES
 from chartlens.session import run_concurrently
-from chartlens.sources.storage import materialize
 
 SONG_LISTS = ("top", "hot")
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from chartlens.core.snapshots import newest_snapshot
 from chartlens.operators import metrics
-from chartlens.operators.snapshots import newest_snapshot
 
 ARTIST_VIEWS = {
     "v_artist_daily_with_lag": metrics.with_previous_snapshot,

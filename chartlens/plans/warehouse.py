@@ -6,9 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.core.frames import conform, union_all
+from chartlens.core.ranking import number_rows
+from chartlens.core.snapshots import newest_snapshot
+from chartlens.core.storage import Location, materialize, no_rows
 from chartlens.operators import songs
-from chartlens.operators.ranking import number_rows
-from chartlens.operators.snapshots import conform, newest_snapshot, union_all
 from chartlens.plans.songs import SONG_LISTS
 from chartlens.plans.views import publish_views
 from chartlens.plans.workspace import DayWorkspace, Workspace
@@ -17,7 +19,6 @@ from chartlens.session import run_concurrently
 from chartlens.sources import warehouse
 from chartlens.sources.csv_files import land_folder, read_csv
 from chartlens.sources.dated_tables import DatedCsv
-from chartlens.sources.storage import Location, materialize, no_rows
 from chartlens.sources.warehouse import Fact, Warehouse
 
 

@@ -9,17 +9,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.core.calendar import Calendar
+from chartlens.core.frames import conform
+from chartlens.core.ranking import number_rows
+from chartlens.core.skew import colocated
+from chartlens.core.snapshots import current_rows, newest_snapshot
+from chartlens.core.storage import Location, no_rows, shared_folder
 from chartlens.errors import MissingInputError
 from chartlens.functions.measures import or_zero
 from chartlens.operators import charts
-from chartlens.operators.calendar import Calendar
-from chartlens.operators.ranking import number_rows
-from chartlens.operators.snapshots import colocated, conform, current_rows, newest_snapshot
 from chartlens.schemas import ARTIST_DAY, CHART_TABLES, ISSUE_KEY, MASTER_TABLES, SNAPSHOT_TABLES, TABLES, VIDEO_DAY
 from chartlens.sources.csv_files import write_csv
 from chartlens.sources.dated_tables import DatedCsv, DatedTable, dates_in
 from chartlens.sources.state import SavedTable
-from chartlens.sources.storage import Location, no_rows, shared_folder
 
 logger = logging.getLogger(__name__)
 

@@ -10,9 +10,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.core.frames import explode_numbered
+from chartlens.core.snapshots import current_rows
+from chartlens.core.storage import Location
 from chartlens.functions.parsing import parse_as
-from chartlens.operators.snapshots import current_rows, explode_numbered
-from chartlens.sources.storage import Location
 
 _DIALECT = {
     "header": "true",

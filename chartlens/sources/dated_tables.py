@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartlens.operators.calendar import Calendar
-from chartlens.operators.snapshots import current_rows
+from chartlens.core.calendar import Calendar
+from chartlens.core.snapshots import current_rows
+from chartlens.core.storage import Location, no_rows
 from chartlens.sources.csv_files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, flatten_lists
-from chartlens.sources.storage import Location, no_rows
 
 _PENDING = "_pending"
 _STAGED = "_STAGED"

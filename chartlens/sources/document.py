@@ -10,8 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.operators.snapshots import union_all
-from chartlens.sources.storage import Location, shared_folder
+from chartlens.core.frames import union_all
+from chartlens.core.storage import Location, shared_folder
 
 _OPENING = '{"meta":'
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.operators.snapshots import current_rows
+from chartlens.core.snapshots import current_rows
 from chartlens.schemas import PAYLOADS
 
 REQUEST = ("run_date", "request_key", "locale")

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from chartlens.sources.storage import Location, no_rows
+from chartlens.core.storage import Location, no_rows
 
 _COMPLETE = "_COMPLETE"
 

@@ -7,16 +7,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.core.calendar import Calendar
+from chartlens.core.frames import conform, first_per_key
+from chartlens.core.snapshots import current_rows
+from chartlens.core.storage import Location, materialize, no_rows
 from chartlens.errors import MissingInputError
 from chartlens.functions.parsing import parse_as
 from chartlens.functions.urls import thumbnail_url
-from chartlens.operators.calendar import Calendar
-from chartlens.operators.snapshots import conform, current_rows, first_per_key
 from chartlens.schemas import TABLES, Layout
 from chartlens.session import run_concurrently
 from chartlens.sources.csv_files import DATED_FILE, column_names, csv_records, current_files
 from chartlens.sources.dated_tables import DatedTable
-from chartlens.sources.storage import Location, materialize, no_rows
 
 ROSTER_COLUMNS = (
     "artist_name_en",

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.core.calendar import Calendar
+from chartlens.core.storage import materialize, read_parquet
 from chartlens.operators import artist_index
-from chartlens.operators.calendar import Calendar
 from chartlens.plans.artist_index import RANKED_DAY, score_pool
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import INDEX, IndexRules
 from chartlens.sources.state import SavedTable
-from chartlens.sources.storage import materialize, read_parquet
 from chartlens.streaming.runner import catch_up, read_stream
 
 _CHANGE = "as_of date, artist_name string, change string, pool_rank int"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.core.calendar import Calendar
 from chartlens.operators import feeds, metrics
-from chartlens.operators.calendar import Calendar
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import ALERTS, AlertRules
 from chartlens.schemas import TABLES

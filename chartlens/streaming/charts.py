@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.core.calendar import Calendar
+from chartlens.core.snapshots import current_rows
 from chartlens.operators import charts, identity
-from chartlens.operators.calendar import Calendar
-from chartlens.operators.snapshots import current_rows
 from chartlens.plans.workspace import Workspace
 from chartlens.schemas import CHART_TABLES, TABLES
 from chartlens.sources.dated_tables import DatedTable

@@ -4,9 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from chartlens.core.storage import Location
 from chartlens.plans.workspace import Workspace
 from chartlens.schemas import TABLES
-from chartlens.sources.storage import Location
 
 
 def read_stream(source: Location, schema: str, files_per_batch: int | None = None) -> DataFrame:

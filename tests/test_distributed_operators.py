@@ -7,12 +7,13 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from chartlens.operators.calendar import Calendar
+from chartlens.core.calendar import Calendar
+from chartlens.core.ranking import normalize, number_rows
+from chartlens.core.skew import colocated
+from chartlens.core.snapshots import current_rows
 from chartlens.operators.clusters import connected_components
 from chartlens.operators.containment import join_contained
-from chartlens.operators.ranking import normalize, number_rows
 from chartlens.operators.similarity import nearest_keys
-from chartlens.operators.snapshots import colocated, current_rows
 from tests.support import assert_same_rows, day, frame, lookup, plan_of
 
 pytestmark = pytest.mark.usefixtures("many_tasks")

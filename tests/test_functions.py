@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlens.functions import parsing, text, urls
-from chartlens.functions.measures import gain, min_max, weekly_growth
+from chartlens.functions.measures import gain, min_max, percent, weekly_growth
 from chartlens.rules import VIDEOS
 from tests.support import day, frame, hashed_id, lookup
 
@@ -29,6 +29,22 @@ def test_hashed_track_id_ignores_spelling(spark):
     check(spark, lambda title: text.hashed_track_id(F.lit("UNIT-a"), title), {"Glow": expected, "G.L.O.W": expected})
 
 
+def test_track_ids_that_are_in_circulation_never_change(spark):
+    known = {
+        "trk_5eeb53e07d6b": ("ILLIT", "It's Me"),
+        "trk_69c5375146af": ("ATEEZ", "BAD"),
+        "trk_11accf1e0993": ("BIGBANG", "별"),
+    }
+    tracks = frame(spark, "artist string, title string", known.values())
+    assert lookup(tracks.withColumn("id", text.hashed_track_id("artist", "title")), "id", "artist", "title") == known
+
+
+def test_shares_round_exact_halves_to_even(spark):
+    cases = {(15, 40): 37.5, (1, 16): 6.2, (3, 16): 18.8, (3, 2000): 0.2, (1, 3): 33.3}
+    rows = frame(spark, "part int, whole int", cases).withColumn("share", percent(F.col("part"), F.col("whole")))
+    assert {row[:2]: row.share for row in rows.collect()} == cases
+
+
 def test_wide_keys_tell_non_latin_titles_apart(spark):
     titles = frame(spark, "artist string, title string", [("A", "별"), ("A", "달")])
     assert titles.select(text.hashed_track_id("artist", "title")).distinct().count() == 1

@@ -86,6 +86,15 @@ def test_a_newcomer_ranked_first_waits_for_a_vacancy(spark, last_member, entered
     assert lookup(index.changes(lists), "previous_as_of", "entered", "dropped") == {day(1): (entered, dropped)}
 
 
+def test_without_subscribers_the_charts_decide_and_ties_go_by_code_point(spark):
+    points = {"First": 443, "Second": 211, "Third": 127, "Upper": 0, "lower": 0}
+    layout = "as_of date, artist_name string, chart_points bigint, platforms_hit int"
+    momentum = frame(spark, layout, [(day(1), name, total, 0) for name, total in points.items()])
+    ranked = index.rank_pool(index.pool_scores(momentum, frame(spark, "artist_daily"))).orderBy("pool_rank").collect()
+    assert [row.artist_name for row in ranked] == list(points)
+    assert [round(row.score, 6) for row in ranked] == [1.0, 0.476298, 0.286682, 0.0, 0.0]
+
+
 def test_members_cannot_outnumber_the_ranks_at_which_they_stay():
     with pytest.raises(ValueError, match="stay_rank"):
         IndexRules(size=15, stay_rank=10)

@@ -7,13 +7,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from chartlens.core.storage import Location, materialize, shared_folder
 from chartlens.errors import MissingInputError, SharedFolderError
 from chartlens.plans.workspace import Workspace
 from chartlens.sources.csv_files import csv_records
 from chartlens.sources.dated_tables import DatedCsv, DatedTable
 from chartlens.sources.document import read_entries, write_document
 from chartlens.sources.state import SavedTable
-from chartlens.sources.storage import Location, materialize, shared_folder
 from tests.support import assert_same_rows, csv_file, day, frame, lookup, read_csv
 
 NOTES = "id int, note string, snapshot_date date"

@@ -5,11 +5,11 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chartlens.core.storage import Location
 from chartlens.definitions import sql_for
 from chartlens.plans.artist_index import RANKED_DAY
 from chartlens.plans.workspace import Workspace
 from chartlens.schemas import CHART_TABLES
-from chartlens.sources.storage import Location
 from chartlens.streaming import artist_index, audience, charts, runner
 from tests.awkward_data import awkward_tables
 from tests.support import assert_matches_sql, assert_same_rows, day, frame, lookup, read_parquet, sql_rows, write_tables
