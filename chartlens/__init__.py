@@ -1,7 +1,8 @@
 """Music-chart and audience analytics on PySpark.
 
-``functions`` builds columns, ``operators`` turns DataFrames into DataFrames and ``sources`` reads and writes them.
-``plans`` and ``streaming`` put those together as jobs that take a Spark session and a data folder.
+``functions`` builds columns and ``core`` holds general steps that work at any scale. ``sources`` reads and writes
+tables, ``operators`` holds the business rules and ``learning`` the models. ``plans`` and ``streaming`` put those
+together as jobs that take a Spark session and a data folder.
 """
 
 __version__ = "0.1.0"

@@ -47,7 +47,7 @@ class Calendar:
 
     def newest(self, count: int = 1, *, before: date | None = None) -> Calendar:
         """The newest days, optionally among those strictly before a date."""
-        return Calendar([day for day in self._days if before is None or day < before][-count:])
+        return Calendar([day for day in reversed(self._days) if before is None or day < before][:count])
 
     def contains(self, column: str = "snapshot_date") -> Column:
         """Whether a date column holds one of the days."""
@@ -58,7 +58,7 @@ class Calendar:
         return rows.withColumn(name, F.explode(F.expr(f"CAST(array({_literals(self._days)}) AS array<date>)")))
 
     def spread(self, rows: DataFrame, start: str, end: str, name: str = "as_of") -> DataFrame:
-        """Every row once for each of the days from its ``start`` to its ``end``. A null end is open."""
+        """Every row once for each of the days from its ``start`` to its ``end``. A null bound is open."""
         first, last = F.greatest(start, self.first), F.least(end, self.last)
         return rows.where(first <= last).withColumn(name, F.explode(F.sequence(first, last))).where(self.contains(name))
 

@@ -40,7 +40,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Exactly the given columns, in order and type. Those that the rows lack are null."""
-    present = set(rows.columns)
+    present = {name.lower() for name in rows.columns}
     return rows.selectExpr(
-        *(f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in types.items())
+        *(f"CAST({name if name.lower() in present else 'NULL'} AS {kind}) AS {name}" for name, kind in types.items())
     )

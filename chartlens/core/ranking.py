@@ -1,14 +1,12 @@
-"""Numbering, normalizing and blending over populations too large for one task."""
+"""Ranking populations that are too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.core.skew import skew_join
 from chartlens.core.storage import materialize
-from chartlens.functions.measures import min_max, ratio
-from chartlens.rules import ScoringRules
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -30,58 +28,3 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, withi
         return numbered
     starts = numbered.groupBy(*within).agg(F.min(name).alias("_start"))
     return skew_join(numbered, starts, within).withColumn(name, F.expr(f"{name} - _start + 1")).drop("_start")
-
-
-def _with_daily_statistics(rows: DataFrame, day: str, statistics: Mapping[str, Column]) -> DataFrame:
-    """Attach aggregates of each row's day. They make one row per calendar day, so the rows need no shuffle."""
-    per_day = rows.groupBy(day).agg(*(value.alias(name) for name, value in statistics.items()))
-    return rows.join(F.broadcast(per_day), day)
-
-
-def normalize(rows: DataFrame, day: str, measures: Mapping[str, Column], method: str = "min_max") -> DataFrame:
-    """Add each measure scaled within its day, by ``min_max`` or ``z_score``.
-
-    A null value scales to 0, and so does every value of a day on which all are equal.
-    """
-    if method not in ("min_max", "z_score"):
-        raise ValueError(f"unknown normalization method: {method}")
-    statistics, scaled = {}, {}
-    for name, value in measures.items():
-        summary = F.col(f"_{name}")
-        if method == "min_max":
-            statistics[f"_{name}"] = F.struct(F.min(value).alias("least"), F.max(value).alias("greatest"))
-            scaled[name] = min_max(value, summary["least"], summary["greatest"])
-        else:
-            statistics[f"_{name}"] = F.struct(F.avg(value).alias("mean"), F.stddev_pop(value).alias("deviation"))
-            scaled[name] = F.coalesce(ratio(value - summary["mean"], summary["deviation"]), F.lit(0.0))
-    return _with_daily_statistics(rows, day, statistics).withColumns(scaled).drop(*statistics)
-
-
-def blend(
-    rows: DataFrame, chart: Column, audience: Column, rules: ScoringRules, chart_floor: Column | None = None
-) -> DataFrame:
-    """Add ``chart_norm``, ``audience_norm`` and their weighted ``score``, scaled within each ``as_of``.
-
-    Rows without an audience figure take no part in its scale and get 0. On a day without any positive audience
-    figure ``audience_norm`` is null and the charts decide alone. ``chart_floor`` is an aggregate that replaces the
-    day's least chart value, for populations whose zero rows are left out.
-    """
-    bounded = _with_daily_statistics(
-        rows,
-        "as_of",
-        {
-            "_chart_min": F.min(chart) if chart_floor is None else chart_floor,
-            "_chart_max": F.max(chart),
-            "_audience_min": F.min(audience),
-            "_audience_max": F.max(audience),
-        },
-    )
-    audience_max = F.col("_audience_max")
-    chart_norm = min_max(chart, F.col("_chart_min"), F.col("_chart_max"))
-    audience_norm = F.when(audience_max > 0, min_max(audience, F.col("_audience_min"), audience_max))
-    weighted = F.col("chart_norm") * rules.chart_weight + F.col("audience_norm") * rules.audience_weight
-    return (
-        bounded.withColumns({"chart_norm": chart_norm, "audience_norm": audience_norm})
-        .withColumn("score", F.coalesce(weighted, "chart_norm"))
-        .drop("_chart_min", "_chart_max", "_audience_min", "_audience_max")
-    )

@@ -17,6 +17,8 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     result, and gives the join a partitioning that it shares with nothing before or after it.
     """
     key = [on] if isinstance(on, str) else list(on)
+    if any(rows.schema[name].dataType != other.schema[name].dataType for name in key):
+        raise TypeError(f"{', '.join(key)} must have the same type on both sides, or equal keys would hash differently")
     tag = F.hash(*key)
     return rows.withColumn("_tag", tag).join(other.withColumn("_tag", tag), [*key, "_tag"], how).drop("_tag")
 

@@ -58,6 +58,7 @@ class Location:
         files, path = self._resolve()
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         target = files.create(draft)
+        files.deleteOnExit(draft)
         try:
             for part in parts:
                 part_files, part_path = part._resolve()

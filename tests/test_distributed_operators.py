@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
-from chartlens.core.ranking import normalize, number_rows
-from chartlens.core.skew import colocated
+from chartlens.core.ranking import number_rows
+from chartlens.core.skew import colocated, skew_join
 from chartlens.core.snapshots import current_rows
 from chartlens.operators.clusters import connected_components
 from chartlens.operators.containment import join_contained
+from chartlens.operators.scoring import normalize
 from chartlens.operators.similarity import nearest_keys
 from tests.support import assert_same_rows, day, frame, lookup, plan_of
 
@@ -52,6 +53,11 @@ def test_a_hot_group_of_copies_is_thinned_out_before_any_shuffle(spark, copies,
     assert current.selectExpr("count(*)", "max(row_id)").first() == (40_001, 39_999 + copies)
 
 
+def test_a_skew_join_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="same type"):
+        skew_join(frame(spark, "id int"), frame(spark, "id bigint"), "id")
+
+
 @pytest.mark.parametrize("either_way", [False, True])
 @pytest.mark.parametrize("small_catalogue", [5, 1000])
 def test_containment_join_finds_every_pair_once(spark, either_way, small_catalogue):
@@ -124,6 +130,12 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert lookup(connected_components(frame(spark, "one int, other int", edges)), "node", "parent") == expected
 
 
+def test_the_newest_days_of_a_calendar():
+    days = Calendar(map(day, (9, 2, 4, 4)))
+    assert [list(days.newest(count)) for count in (0, 2, 5)] == [[], [day(4), day(9)], list(days)]
+    assert list(days.newest(before=day(9))) == [day(4)]
+
+
 def test_rows_spread_over_the_calendar_days_in_their_span(spark):
     spans = [("closed", day(1), day(4)), ("open", day(4), None), ("past", day(-9), day(0)), ("future", day(20), None)]
     rows = frame(spark, "name string, start date, until date", spans)
