@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartlens.core.storage import materialize
 from chartlens.functions.measures import age_in_days, by_day, days_earlier
 from chartlens.learning import linear
+from chartlens.operators.charts import track_places
 
 HORIZON_DAYS = 7
 
@@ -39,7 +40,7 @@ def _features() -> dict[str, Column]:
 
 
 def _issues_by_chart(all_rows: DataFrame) -> DataFrame:
-    """Per chart, a map from each issue's date to facts about it. Joining by chart alone keeps the rows in place."""
+    """Per chart, a map from each issue's date to facts about it."""
     facts = F.struct(
         F.greatest(_past_week(F.max("last_rank"), "chart_id"), F.lit(1)).alias("chart_depth"),
         _past_week(F.count("*"), "chart_id").alias("recent_issues"),
@@ -50,22 +51,16 @@ def _issues_by_chart(all_rows: DataFrame) -> DataFrame:
     return issues.withColumn("facts", facts).groupBy("chart_id").agg(by_date.alias("issues"))
 
 
-def predict(rows: DataFrame, all_rows: DataFrame, cutoff: Column) -> tuple[DataFrame, PipelineModel | None]:
+def predict(all_rows: DataFrame, cutoff: Column) -> tuple[DataFrame, PipelineModel | None]:
     """For every track charting on the cutoff date, its chance to survive and whether it did, and the model.
 
-    ``rows`` are the current ones among ``all_rows``. Features look only backwards, and the model learns only from
-    outcomes that were known by the cutoff.
+    Features look only backwards, and the model learns only from outcomes that were known by the cutoff.
     """
-    places = (
-        rows.dropna(subset="apple_track_id")
-        .groupBy(*_TRACK, "snapshot_date")
-        .agg(F.min("chart_rank").alias("chart_rank"), F.min("release_date").alias("release_date"))
-    )
     features = _features()
     days = materialize(
-        places.join(_issues_by_chart(all_rows), "chart_id")
+        track_places(all_rows, _issues_by_chart(all_rows))
         .withColumn("issue", F.expr("issues[snapshot_date]"))
-        .select(*places.columns, "issue.*")
+        .select("*", "issue.*")
         .select(
             *_TRACK,
             "snapshot_date",

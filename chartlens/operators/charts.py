@@ -1,7 +1,8 @@
 """The three chart layouts as one long table, and shares, gaps and runs measured on chart rows.
 
 An *issue* is one chart on one date, and a *place* one rank in an issue. *Entries* are the current rows of all charts in
-the long layout; a filter on their platform or date reaches the scans underneath.
+the long layout; a filter on their platform or date reaches the scans underneath. A parameter named ``all_rows`` takes
+rows as they are stored, repeated and superseded ones included.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlens.core.frames import union_all
-from chartlens.core.skew import colocated
+from chartlens.core.skew import is_even, skew_join
 from chartlens.core.snapshots import current_rows
 from chartlens.functions.measures import percent
 from chartlens.rules import STORE, STREAMING, UNREGISTERED, UNREGISTERED_IN_GENRE, WEEKLY
@@ -55,19 +56,23 @@ def chart_rows(store: DataFrame, streaming: DataFrame, weekly: DataFrame) -> Dat
     )
 
 
-def current_entries(rows: DataFrame) -> DataFrame:
+def current_entries(all_rows: DataFrame) -> DataFrame:
     """The latest row of each place among :func:`chart_rows`."""
-    return current_rows(rows, [*ISSUE, "chart_rank"])
+    return current_rows(all_rows, [*ISSUE, "chart_rank"])
 
 
-def scored_entries(rows: DataFrame) -> DataFrame:
+def scored_entries(all_rows: DataFrame) -> DataFrame:
     """The entries with ``chart_size`` and ``points``: the size at the top, one less per place below, and at least 1.
 
-    Pass all rows of an issue, since the size counts every place. The window holds one issue's current rows, so a
-    chart's depth bounds it.
+    Pass all rows of an issue, since the size counts every place. As long as no issue is hot, one shuffle by issue
+    serves both to choose its current rows and to count them. Otherwise no step gathers an issue in one task.
     """
-    entries = current_entries(colocated(rows, *ISSUE))
-    sized = entries.withColumn("chart_size", F.count("*").over(Window.partitionBy(*ISSUE)))
+    if is_even(all_rows, *ISSUE):
+        entries = current_entries(all_rows.repartition(*ISSUE))
+        sized = entries.withColumn("chart_size", F.count("*").over(Window.partitionBy(*ISSUE)))
+    else:
+        sizes = all_rows.select(*ISSUE, "chart_rank").distinct().groupBy(*ISSUE).agg(F.count("*").alias("chart_size"))
+        sized = skew_join(current_entries(all_rows), sizes, ISSUE)
     return sized.withColumn("points", F.expr("if(chart_rank IS NULL, NULL, greatest(chart_size - chart_rank + 1, 1))"))
 
 
@@ -142,23 +147,32 @@ def stale_issues(rows: DataFrame) -> DataFrame:
     return compared.withColumn("days_unchanged", F.datediff("snapshot_date", last_fresh))
 
 
-def runs(rows: DataFrame, issues: DataFrame) -> DataFrame:
-    """Each store track's unbroken runs on a chart. ``issues`` lists every chart's dates; other days break nothing.
+def track_places(all_rows: DataFrame, charts: DataFrame) -> DataFrame:
+    """Each store track's best current rank in every issue that lists it, beside its chart's one row of ``charts``.
+
+    As long as no chart is hot the result is partitioned by chart, so that no later step within a chart shuffles again.
+    """
+    even = is_even(all_rows, "chart_id")
+    current = current_rows(all_rows.repartition("chart_id") if even else all_rows, [*ISSUE_KEY, "chart_rank"])
+    places = (
+        current.dropna(subset="apple_track_id")
+        .groupBy("chart_id", "apple_track_id", "snapshot_date")
+        .agg(F.min("chart_rank").alias("chart_rank"), F.min("release_date").alias("release_date"))
+    )
+    return places.join(charts, "chart_id") if even else skew_join(places, charts, "chart_id")
+
+
+def runs(all_rows: DataFrame) -> DataFrame:
+    """Each store track's unbroken runs on a chart. A day on which the chart has no issue breaks nothing.
 
     Issues are numbered up to 0, the newest. While a track stays on a chart, that number and the track's own count of
-    appearances rise together, so their difference names the run. Every step works within a chart, so rows that are
-    partitioned by chart stay where they are.
+    appearances rise together, so their difference names the run.
     """
-    dates = issues.select("chart_id", "snapshot_date").distinct()
+    dates = all_rows.select("chart_id", "snapshot_date").distinct()
     calendars = dates.groupBy("chart_id").agg(F.sort_array(F.collect_list("snapshot_date")).alias("issue_dates"))
     track = ["chart_id", "apple_track_id"]
-    appearances = (
-        rows.dropna(subset="apple_track_id")
-        .groupBy(*track, "snapshot_date")
-        .agg(F.min("chart_rank").alias("chart_rank"))
-        .join(calendars, "chart_id")
-        .withColumn("issue", F.expr("array_position(issue_dates, snapshot_date) - size(issue_dates)"))
-    )
+    issue = F.expr("array_position(issue_dates, snapshot_date) - size(issue_dates)")
+    appearances = track_places(all_rows, calendars).withColumn("issue", issue)
     by_track = Window.partitionBy(*track)
     stretches = (
         appearances.withColumn("run", F.col("issue") - F.row_number().over(by_track.orderBy("issue")))

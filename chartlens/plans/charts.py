@@ -79,8 +79,7 @@ def stale_chart_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each track's store-chart history into unbroken runs, with length, peak and re-entries."""
-    work = Workspace(spark, data_dir)
-    return charts.runs(work.series("apple_chart", "chart_id"), issues=work.table("apple_chart"))
+    return charts.runs(Workspace(spark, data_dir).table("apple_chart"))
 
 
 def approx_charted_reach(spark: SparkSession, data_dir: str) -> DataFrame:

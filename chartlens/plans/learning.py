@@ -31,7 +31,7 @@ def predict_chart_survival(spark: SparkSession, data_dir: str, output_dir: str |
     """Predict which tracks stayed on their store chart over the last stored week from what was known before it."""
     work = Workspace(spark, data_dir, output_dir)
     cutoff = F.date_sub(newest_date(work.table("apple_chart")), chart_survival.HORIZON_DAYS)
-    chances, model = chart_survival.predict(work.series("apple_chart", "chart_id"), work.table("apple_chart"), cutoff)
+    chances, model = chart_survival.predict(work.table("apple_chart"), cutoff)
     _publish(work, "chart_survival", model, chart_survival.quality(chances))
     return chances
 

@@ -97,7 +97,9 @@ class DatedTable:
     def _writer(self, rows: DataFrame, order: Sequence[str]) -> DataFrameWriter:
         # Rebalancing gives a small date one file and spreads a large one over as many tasks as it needs.
         arranged = rows.hint("rebalance", self._partition).sortWithinPartitions(self._partition, *order)
-        return arranged.write.partitionBy(self._partition).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = arranged.write.partitionBy(self._partition)
+        # A new table has nothing to replace, which saves moving every file a second time.
+        return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic") if self.folder.exists() else writer
 
 
 class DatedCsv(DatedTable):
