@@ -182,6 +182,7 @@ def archive_collected_rows(spark: SparkSession, data_dir: str, output_dir: str)
     """Append what the daily runs collected to the data folder's snapshot tables, where all other jobs find it.
 
     Each table has to be a folder of files. Rows that are there already are skipped; the result counts the others.
+    Appending removes nothing, so a weekly issue that was refetched with fewer places keeps its surplus ones there.
     """
     collected, stored = DayWorkspace(spark, data_dir, output_dir, date.max), Workspace(spark, data_dir)
 
