@@ -1,9 +1,7 @@
-"""Locations on any file system that Spark can reach, and scratch tables in the cluster's shared folder."""
+"""Locations on any file system that Spark can reach, the cluster's shared folder among them."""
 
 from __future__ import annotations
 
-import tempfile
-import threading
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -15,8 +13,6 @@ from pyspark.sql.types import StructType
 
 from chartlens.errors import SharedFolderError
 
-_CHOOSING_FOLDER = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Location:
@@ -32,6 +28,11 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The full address, with its scheme."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         files, path = self._resolve()
@@ -83,30 +84,14 @@ class Location:
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
-    context = spark.sparkContext
-    with _CHOOSING_FOLDER:
-        named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if not named:
-            if not context.master.startswith("local"):
-                raise SharedFolderError("set spark.checkpoint.dir to a folder that every executor can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="chartlens-"))
-            named = context.getCheckpointDir()
-    return Location(spark, named)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a scratch table that lasts until the application ends.
-
-    Unlike a cache, the table outlives any executor. It also cuts the plan, lets each reader prune columns and tells
-    the optimizer the true size of the rows before it picks a join strategy.
-    """
-    spark = rows.sparkSession
-    scratch = shared_folder(spark) / f"chartlens-scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(scratch.path)
-    files, path = scratch._resolve()
-    files.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(scratch.path)
+    """The folder named in ``spark.checkpoint.dir``; without one, a folder in the session's warehouse."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return Location(spark, named)
+    warehouse = Location(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.uri().startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise SharedFolderError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return warehouse / "chartlens-shared"
 
 
 def read_parquet(source: Location, schema: StructType | str) -> DataFrame:

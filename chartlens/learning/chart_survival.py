@@ -5,7 +5,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.core.storage import materialize
+from chartlens.core.scratch import materialize
 from chartlens.functions.measures import age_in_days, by_day, days_earlier
 from chartlens.learning import linear
 from chartlens.operators.charts import track_places

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.core.frames import first_per_key, union_all
+from chartlens.core.scratch import materialize
 from chartlens.core.skew import skew_join
-from chartlens.core.storage import materialize
 from chartlens.functions.text import wide_key
 from chartlens.learning import linear
 from chartlens.operators.charts import PLATFORMS

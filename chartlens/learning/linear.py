@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.core.storage import materialize
+from chartlens.core.scratch import materialize
 
 # Just enough shrinkage to keep the fit defined when features are constant or classes separate perfectly.
 _RIDGE = 1e-3

@@ -5,8 +5,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.core.scratch import materialize
 from chartlens.core.snapshots import current_rows
-from chartlens.core.storage import materialize
 
 FIGURES = ("youtube_subscribers", "youtube_total_views", "youtube_video_count")
 SCORES = ("size_z", "affinity_z", "output_z")

@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.core.storage import materialize
+from chartlens.core.scratch import materialize
 from chartlens.functions.measures import age_in_days, at_least_zero, by_day, gain
 from chartlens.learning import linear
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from chartlens.core.frames import top_per_group
 from chartlens.core.ranking import number_rows
+from chartlens.core.scratch import materialize
 from chartlens.core.snapshots import current_figures
-from chartlens.core.storage import materialize
 from chartlens.functions.measures import at_least_zero, rounded
 from chartlens.operators.scoring import blend
 from chartlens.rules import INDEPENDENT, INDEX, SCORING, IndexRules, ScoringRules

@@ -4,47 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.core.frames import union_all
+from chartlens.core.graph import connected_components
+from chartlens.core.scratch import materialize
 from chartlens.core.skew import skew_join
-from chartlens.core.storage import materialize
 from chartlens.operators.attribution import ACCEPTED
 
 _ID = ["platform", "external_artist_id"]
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point every node's greater neighbours at the least node it knows."""
-    least = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("least"))
-    return skew_join(edges, least, "parent", "left").selectExpr("node", "coalesce(least, parent) AS parent")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point every node and its lesser neighbours at the least of them."""
-    least = edges.groupBy("node").agg(F.min("parent").alias("least"))
-    return skew_join(edges, least, "node").selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node has one parent and no parent has a parent of its own."""
-    ends = edges.selectExpr("stack(2, node, 1, parent, 0) AS (vertex, as_node)")
-    tangled = ends.groupBy("vertex").agg(F.expr("max(as_node) = 1 AND count(*) > 1 AS tangled"))
-    return tangled.where("tangled").isEmpty()
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For an undirected graph given as two columns, each ``node`` with the least node of its component as ``parent``.
-
-    The least nodes themselves get no row. This alternates the large-star and small-star steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014): a chain halves with every pass, the number of edges never
-    grows, and a hub's neighbours are only ever reduced to their minimum, never gathered.
-    """
-    one, other = edges.columns
-    oriented = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-    edges = materialize(oriented.where("node != parent").distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
-    return edges
-
-
 def identity_clusters(crosswalk: DataFrame, chart_rows: DataFrame) -> DataFrame:
     """Every artist ID with its cluster: all IDs linked to it by a chain of shared names. Two names mean a conflict.
 

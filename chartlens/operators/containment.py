@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.core.frames import union_all
+from chartlens.core.scratch import materialize
 from chartlens.core.skew import in_parallel, skew_join
-from chartlens.core.storage import materialize
 
 # Up to this many tracks, checking a title against each of them costs less than cutting it into pieces.
 SMALL_CATALOGUE = 128

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
-from chartlens.core.storage import materialize
+from chartlens.core.scratch import materialize
 from chartlens.functions.measures import at_least_zero, or_zero
 from chartlens.operators.charts import ISSUE, scored_entries
 from chartlens.operators.tracks import resolve_titles

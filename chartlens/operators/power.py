@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlens.core.frames import top_per_group, union_all
-from chartlens.core.storage import materialize
+from chartlens.core.scratch import materialize
 from chartlens.functions.measures import gain, or_zero, ratio
 from chartlens.operators.metrics import pageviews, video_gains
 from chartlens.operators.roster import MONDAY

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.core.frames import top_per_group
-from chartlens.core.storage import materialize
+from chartlens.core.scratch import materialize
 from chartlens.functions.measures import at_least_zero, or_zero, rounded
 from chartlens.operators.points import source_names
 from chartlens.operators.scoring import blend

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
-from chartlens.core.storage import materialize
+from chartlens.core.scratch import materialize
 from chartlens.operators import artist_index, metrics, points
 from chartlens.operators.roster import index_pool
 from chartlens.plans.workspace import Workspace

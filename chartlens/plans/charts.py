@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.core.frames import union_all
-from chartlens.core.storage import materialize
+from chartlens.core.scratch import materialize
 from chartlens.operators import attribution, charts
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import STORE

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlens.core.storage import materialize
+from chartlens.core.scratch import materialize
 from chartlens.errors import MissingInputError
 from chartlens.operators import attribution, charts, feeds, roster, videos
 from chartlens.plans.workspace import Workspace

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
 from chartlens.core.frames import union_all
-from chartlens.core.storage import literal_rows, materialize, no_rows
+from chartlens.core.scratch import materialize
+from chartlens.core.storage import literal_rows, no_rows
 from chartlens.operators import identity
 from chartlens.plans import collection, masters
 from chartlens.plans.artist_index import publish_index

@@ -6,7 +6,7 @@ Each ``update_...`` step saves a new edition of its table under ``state/``, whic
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlens.core.frames import union_all
-from chartlens.core.storage import materialize
+from chartlens.core.scratch import materialize
 from chartlens.errors import InvalidInputError
 from chartlens.operators import identity, media, tracks, videos
 from chartlens.plans.workspace import Workspace

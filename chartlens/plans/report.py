@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
+from chartlens.core.scratch import materialize
 from chartlens.core.snapshots import newest_date
-from chartlens.core.storage import Location, materialize
+from chartlens.core.storage import Location
 from chartlens.functions.urls import thumbnail_url, watch_url
 from chartlens.operators import leaderboards, media, songs, videos
 from chartlens.plans.songs import rank_songs

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
 from chartlens.core.frames import union_all
+from chartlens.core.scratch import materialize
 from chartlens.core.snapshots import current_rows, newest_snapshot
-from chartlens.core.storage import materialize
 from chartlens.operators import media, metrics, points, songs, tracks
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import SCORING, ScoringRules

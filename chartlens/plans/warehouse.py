@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from chartlens.core.frames import conform, union_all
 from chartlens.core.ranking import number_rows
+from chartlens.core.scratch import materialize
 from chartlens.core.snapshots import newest_snapshot
-from chartlens.core.storage import Location, materialize, no_rows
+from chartlens.core.storage import Location, no_rows
 from chartlens.operators import songs
 from chartlens.plans.songs import SONG_LISTS
 from chartlens.plans.views import publish_views

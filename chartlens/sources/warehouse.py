@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
 from chartlens.core.frames import conform, first_per_key
+from chartlens.core.scratch import materialize
 from chartlens.core.snapshots import current_rows
-from chartlens.core.storage import Location, materialize, no_rows
+from chartlens.core.storage import Location, no_rows
 from chartlens.errors import MissingInputError
 from chartlens.functions.parsing import parse_as
 from chartlens.functions.urls import thumbnail_url

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
-from chartlens.core.storage import materialize, read_parquet
+from chartlens.core.scratch import materialize
+from chartlens.core.storage import read_parquet
 from chartlens.operators import artist_index
 from chartlens.plans.artist_index import RANKED_DAY, score_pool
 from chartlens.plans.workspace import Workspace

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
+from chartlens.core.graph import connected_components
 from chartlens.core.ranking import number_rows
 from chartlens.core.skew import colocated, skew_join
 from chartlens.core.snapshots import current_rows
-from chartlens.operators.clusters import connected_components
 from chartlens.operators.containment import join_contained
 from chartlens.operators.scoring import normalize
 from chartlens.operators.similarity import nearest_keys

@@ -7,7 +7,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from chartlens.core.storage import Location, materialize, shared_folder
+from chartlens.core.scratch import materialize
+from chartlens.core.storage import Location, shared_folder
 from chartlens.errors import MissingInputError, SharedFolderError
 from chartlens.plans.workspace import Workspace
 from chartlens.sources.csv_files import csv_records
