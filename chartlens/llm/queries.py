@@ -1,24 +1,82 @@
 """The corpus operators as jobs over a data folder, with the parameters used in production."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlens.llm import host_rules, jaccard, language_model, repeats
+from chartlens.core.scratch import frees_scratch, scratch_folder
+from chartlens.llm import (
+    decontamination,
+    host_rules,
+    jaccard,
+    language_model,
+    packing,
+    pii,
+    quality,
+    repeats,
+    secret_scan,
+    starter_labels,
+    warc,
+)
+
+QUALITY_THRESHOLD = 0.7
+
+_TOKENIZER = "word_bpe_49k.json"
+_END_OF_DOCUMENT = 1
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's Parquet tables: ``documents``, ``labels``, ``benchmark`` or ``pages``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
-def fold(folds: int) -> Column:
+def _fold(folds: int) -> Column:
     """A document's fold: the CRC-32 of its ID as text, modulo ``folds``. Any tool can reproduce it."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def _is_quality_test() -> Column:
+    return _fold(4).eqNullSafe(2)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The quality classifier, learned from three quarters of the folder's labels."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_quality_test()).selectExpr("doc_id", "quality AS label")
+    return quality.train_quality_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def pii_tagger(spark: SparkSession) -> pii.PiiTagger:
+    """The personal-data tagger, learned from the starter examples."""
+    return pii.train_pii_tagger(starter_labels.personal_data_examples(spark))
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents as pieces of 2,048-token sequences. The vocabulary lies in ``TOKENIZER_DIR`` unless a folder is given."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], _TOKENIZER)
+    pieces = packing.pack_examples(docs, tokenizer_file, _END_OF_DOCUMENT, max_padding=8, by_word=True)
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens", "ids"
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with an interpolated trigram model learned from nine tenths of them."""
-    return language_model.score_documents(read_table(spark, data_dir, "documents"), training=fold(10) != 0)
+    return language_model.score_documents(read_table(spark, data_dir, "documents"), training=_fold(10) != 0)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds half of a benchmark item or more, in any order."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination(docs, benchmark)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, marking those whose labels were held out of training."""
+    score = quality_model(spark, data_dir).score("text")
+    docs = read_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", _is_quality_test().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +96,38 @@ def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose four-word shingles agree to 85% or more."""
-    groups = jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
-    return groups.select("doc_id", "n_shingles", "component_id")
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every possible credential in the documents with the forest's verdict. The source serves as the path."""
+    secret_filter = secret_scan.train_secret_filter(starter_labels.secret_findings(spark))
+    return secret_scan.scan_secrets(read_table(spark, data_dir, "documents"), F.col("source"), secret_filter)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's personal data, with counts and a digest of what the fixed patterns alone find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_pattern = F.filter("spans", lambda span: span["by_pattern"])
+    found = read_table(spark, data_dir, "documents").select("doc_id", pii_tagger(spark).spans("text").alias("spans"))
+    digest = F.sha2(listed(by_pattern), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, pii.PATTERN_KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
+@frees_scratch
+def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive every page, with copies as revisits, and index the archives as they read back.
+
+    Without ``archive_dir`` the archives are scratch files, and only the index remains.
+    """
+    folder = archive_dir or scratch_folder(spark).path
+    warc.write_warc(read_table(spark, data_dir, "pages"), folder)
+    return warc.page_index(warc.read_warc(spark, folder))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents, and list where every piece lies with a checksum of its tokens."""
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")

@@ -59,6 +59,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(ended.buffers()[2], np.uint8, offsets[-1]), offsets
 
 
+def translate(data: np.ndarray, table: bytes) -> np.ndarray:
+    """Each byte replaced by its entry in a table of 256."""
+    return np.frombuffer(data.tobytes().translate(table), np.uint8)
+
+
 def words_in(data: np.ndarray, offsets: np.ndarray) -> Words:
     """Split a buffer at white space. Every text in it must end with white space."""
     in_word = (data != 32) & (data - np.uint8(9) > 4)
@@ -77,8 +82,8 @@ def strings(texts: pa.Array) -> list[str]:
     return [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about 2 MB, which bounds the arrays that are derived from them."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+def slices(*columns: pa.Array) -> Iterator[slice]:
+    """Cut a batch into runs of whole rows with about 2 MB of text, which bounds the arrays derived from them."""
+    sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy() for texts in columns)
     cuts = np.flatnonzero(changes(bounds_of(sizes)[:-1] // _SLICE_BYTES)).tolist()
-    return map(slice, cuts, [*cuts[1:], len(texts)])
+    return map(slice, cuts, [*cuts[1:], len(sizes)])

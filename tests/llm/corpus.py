@@ -1,11 +1,14 @@
 """Small corpora for the tests. All text is made up."""
 
+import os
 import random
 import re
 from collections.abc import Iterable
+from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +44,10 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     return spark.createDataFrame(table).repartition(partitions).withColumns(dict.fromkeys(_CLASHING, F.lit("clash")))
+
+
+def tokenizer_file(name: str) -> Path:
+    """One of the public vocabulary files. The test is skipped where they are not available."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder of vocabulary files")
+    return Path(os.environ["TOKENIZER_DIR"], name)
