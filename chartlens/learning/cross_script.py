@@ -1,8 +1,8 @@
 """Proposing owners for unmatched artist IDs spelt in kana, hangul or full-width letters, which match keys erase.
 
-An ID leaves *clues*: the ways it was spelt and the titles it charted with. Each clue votes for the artist it is best
-known for, with the share of the evidence that this artist holds, so a title that many artists use counts for little
-and never multiplies rows. A logistic model, fitted on the confirmed IDs, turns the votes into a probability.
+An ID leaves *clues*: the ways it was spelt and the titles it charted with. Each clue votes for every artist it is known
+for, with the share of the evidence that the artist holds, so a title that many artists use counts for little. A
+logistic model, fitted on the confirmed IDs, turns the votes into a probability.
 
 An ID is judged only by the roster and by what is confirmed on *other* platforms. A confirmed ID thus never vouches for
 itself, and the model trains on the same kind of evidence that it later gets.
@@ -21,11 +21,13 @@ from chartlens.operators.charts import PLATFORMS
 
 _ID = ["platform", "external_artist_id"]
 _CLUE = ["kind", "clue"]
-_FEATURES = ("name_vote", "title_votes", "title_coverage")
+_FEATURES = ("name_vote", "title_votes", "title_coverage", "title_overlap")
 
 _OTHER_SCRIPT = r"[\p{IsHiragana}\p{IsKatakana}\p{IsHangul}０-９Ａ-Ｚａ-ｚ]"
 _BRACKETS = r"[()\[\]（）]"
 _HELD_OUT_ONE_IN = 5
+# A clue that more artists than this are known for is *common*.
+_RARE_CLUE_ARTISTS = 16
 
 # Full-width ASCII and hiragana each lie a fixed distance from plain ASCII and katakana.
 _FOLDS = {
@@ -52,23 +54,51 @@ def _title_clues(rows: DataFrame, title: Column | str, *keep: Column | str) -> D
 
 
 def _votes(evidence: DataFrame) -> DataFrame:
-    """For use on each platform, the artist whom a clue points to, and that artist's ``share`` of the evidence."""
-    support = (
+    """For use on each platform, every artist whom a clue points to, with that artist's ``share`` of the evidence."""
+    support = materialize(
         evidence.withColumn("platform", F.explode(F.lit(list(PLATFORMS.values()))))
         .where("platform != source")
-        .groupBy("platform", *_CLUE, "artist_name_en")
+        .groupBy("platform", *_CLUE, F.col("artist_name_en").alias("candidate"))
         .count()
     )
-    return support.groupBy("platform", *_CLUE).agg(
-        F.expr("min_by(artist_name_en, struct(-count, artist_name_en)) AS candidate"),
-        F.expr("max(count) / sum(count) AS share"),
+    totals = support.groupBy("platform", *_CLUE).agg(
+        F.sum("count").alias("total"), (F.count("*") > _RARE_CLUE_ARTISTS).alias("is_common")
     )
+    votes = skew_join(support, totals, ["platform", *_CLUE])
+    return materialize(votes.withColumn("share", F.expr("count / total")).drop("count", "total"))
+
+
+def _clue_pairs(rows: DataFrame, holder: str) -> DataFrame:
+    """A key for every two clues of each holder."""
+    keyed = rows.select("platform", holder, F.xxhash64(*_CLUE).alias("one"))
+    return skew_join(keyed, keyed.withColumnRenamed("one", "other"), ["platform", holder]).where("one < other")
+
+
+def _cast_votes(clues: DataFrame, votes: DataFrame) -> DataFrame:
+    """All votes of each ID's clues for each of its candidates.
+
+    A common clue would pair every ID that has it with every artist who does. A candidate therefore needs a rare clue,
+    a common one that is largely the artist's, or two common ones. It is then credited with all the clues it shares.
+    """
+    key = ["platform", *_CLUE]
+    common_votes = votes.where("is_common")
+    common_clues = skew_join(clues, common_votes.select(key).distinct(), key)
+    telling = votes.where(f"NOT is_common OR share * {_RARE_CLUE_ARTISTS} >= 1")
+    by_one = materialize(skew_join(clues, telling, key))
+    by_two = skew_join(
+        _clue_pairs(common_clues, "external_artist_id"),
+        _clue_pairs(common_votes, "candidate"),
+        ["platform", "one", "other"],
+    )
+    paired = union_all(rows.select(*_ID, "candidate") for rows in (by_one, by_two)).distinct()
+    on_common_clues = skew_join(skew_join(paired, common_clues, _ID), common_votes, [*key, "candidate"])
+    return by_one.where("NOT is_common").unionByName(on_common_clues)
 
 
 def candidates(
     artist_crosswalk: DataFrame, track_crosswalk: DataFrame, roster: DataFrame, chart_rows: DataFrame
 ) -> DataFrame:
-    """One row per crosswalk ID and roster artist that any of its clues votes for, with the model's features."""
+    """One row per crosswalk ID and roster artist whom its clues point to, with the model's features."""
     charted = materialize(chart_rows.select(*_ID, "artist_name_local", "track_name").dropna(subset=_ID).distinct())
     spellings = artist_crosswalk.select(*_ID, "observed_name").union(charted.select(*_ID, "artist_name_local"))
     clues = materialize(
@@ -85,7 +115,7 @@ def candidates(
         ]
     ).transform(skew_join, roster, "artist_name_en", "left_semi")
     tallies = (
-        skew_join(clues, _votes(evidence), ["platform", *_CLUE])
+        _cast_votes(clues, _votes(evidence))
         .groupBy(*_ID, "candidate")
         .agg(
             F.expr("max(if(kind = 'name', share, 0)) AS name_vote"),
@@ -95,7 +125,11 @@ def candidates(
     )
     titles = clues.groupBy(_ID).agg(F.expr("greatest(count_if(kind = 'title'), 1) AS titles"))
     ids = artist_crosswalk.selectExpr(*_ID, "observed_name", "match_status", "artist_name_en AS owner")
-    features = {"title_votes": F.log1p("title_share"), "title_coverage": F.col("title_share") / F.col("titles")}
+    features = {
+        "title_votes": F.log1p("title_share"),
+        "title_coverage": F.col("title_share") / F.col("titles"),
+        "title_overlap": F.col("shared_titles") / F.col("titles"),
+    }
     return materialize(skew_join(tallies, titles.join(ids, _ID), _ID).withColumns(features))
 
 
@@ -113,7 +147,8 @@ def fit(pairs: DataFrame) -> PipelineModel | None:
 
 
 def _best(pairs: DataFrame, model: PipelineModel | None) -> DataFrame:
-    scored = linear.predict(model, pairs, F.greatest("name_vote", F.col("title_coverage") / 2))
+    rule_of_thumb = F.expr("greatest(name_vote, title_overlap * title_share / (title_share + 1))")
+    scored = linear.predict(model, pairs, rule_of_thumb)
     return first_per_key(scored.withColumnRenamed("prediction", "probability"), _ID, F.desc("probability"), "candidate")
 
 
@@ -134,12 +169,14 @@ def proposals(pairs: DataFrame, model: PipelineModel | None, min_probability: fl
     )
 
 
-def quality(pairs: DataFrame, model: PipelineModel | None, min_probability: float) -> DataFrame:
-    """Precision and recall on held-out confirmed IDs that have a candidate, those in other scripts apart."""
+def quality(crosswalk: DataFrame, pairs: DataFrame, model: PipelineModel | None, min_probability: float) -> DataFrame:
+    """Precision and recall on all held-out confirmed IDs, with or without a candidate, those in other scripts apart."""
+    best = _best(_confirmed(pairs, held_out=True), model).select(*_ID, "candidate", "probability")
     is_proposed = F.col("probability") >= min_probability
     correct = F.count_if(is_proposed & (F.col("candidate") == F.col("owner")))
     return (
-        _best(_confirmed(pairs, held_out=True), model)
+        _confirmed(crosswalk.withColumnRenamed("artist_name_en", "owner"), held_out=True)
+        .join(best, _ID, "left")
         .groupBy(F.col("observed_name").rlike(_OTHER_SCRIPT).eqNullSafe(True).alias("other_script"))
         .agg(
             F.count("*").alias("ids"),

@@ -8,22 +8,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.core.scratch import materialize
-
 # Just enough shrinkage to keep the fit defined when features are constant or classes separate perfectly.
 _RIDGE = 1e-3
 
 
-def condensed(examples: DataFrame, features: Sequence[str], step: float) -> DataFrame:
-    """Examples whose features all lie within one ``step`` merged into their mean, with their number as ``weight``.
-
-    Every example still counts, but the passes of the fit read a table whose size no longer depends on the data's.
-    """
-    cells = examples.groupBy(*(F.floor(F.col(name) / step).alias(f"_{name}") for name in features))
-    means = [F.avg(name).alias(name) for name in (*features, "label")]
-    return materialize(cells.agg(*means, F.count("*").alias("weight")).select(*features, "label", "weight"))
-
-
 def fit(examples: DataFrame, features: Sequence[str], family: str) -> PipelineModel | None:
     """Fit a ``gaussian`` or ``binomial`` model of the column ``label``, or none if there are no examples.
 
@@ -34,8 +22,6 @@ def fit(examples: DataFrame, features: Sequence[str], family: str) -> PipelineMo
         return None
     assemble = VectorAssembler(inputCols=list(features), outputCol="features")
     regress = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3)
-    if "weight" in examples.columns:
-        regress.setWeightCol("weight")
     return Pipeline(stages=[assemble, regress]).fit(examples)
 
 

@@ -50,9 +50,8 @@ def learn_cross_script_matches(
 ) -> DataFrame:
     """Propose roster artists for unmatched IDs spelt in kana, hangul or full-width letters."""
     work = Workspace(spark, data_dir, output_dir)
-    pairs = cross_script.candidates(
-        work.table("artist_crosswalk"), work.table("track_crosswalk"), work.current("artists"), work.chart_rows()
-    )
+    crosswalk = work.table("artist_crosswalk")
+    pairs = cross_script.candidates(crosswalk, work.table("track_crosswalk"), work.current("artists"), work.chart_rows())
     model = cross_script.fit(pairs)
-    _publish(work, "cross_script_matches", model, cross_script.quality(pairs, model, min_probability))
+    _publish(work, "cross_script_matches", model, cross_script.quality(crosswalk, pairs, model, min_probability))
     return cross_script.proposals(pairs, model, min_probability)

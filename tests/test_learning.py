@@ -135,3 +135,37 @@ def test_cross_script_proposals_recover_owners_that_were_hidden(spark, tmp_path)
     assert sum(verdicts) >= 0.75 * len(hidden) > 20
     assert np.mean(verdicts) >= 0.9
     assert read_csv(tmp_path / "reports" / "cross_script_matches_quality")
+
+
+def confirmed_titles(owners):
+    """A track crosswalk in which each artist is confirmed, on the store platform, as the owner of some titles."""
+    credits = [(artist, title) for artist, titles in owners.items() for title in titles]
+    return [
+        {"platform": "apple", "external_track_id": str(n), "artist_name_en": artist, "track_name": title}
+        | {"match_status": "confirmed"}
+        for n, (artist, title) in enumerate(credits)
+    ]
+
+
+@pytest.mark.parametrize("namesakes", [1, 20], ids=["rare titles", "common titles"])
+def test_the_artist_who_owns_all_of_an_ids_titles_beats_those_who_own_one(spark, tmp_path, namesakes):
+    titles = ["Glow", "Fade", "Run"]
+    owners = {f"A {title} {number}": [title] for title in titles for number in range(namesakes)} | {"Zed": titles}
+    unmatched = {"platform": "line", "external_artist_id": "9", "match_status": "unmatched", "observed_name": "ゼッド"}
+    data = write_tables(
+        tmp_path,
+        artists=[{"artist_name_en": name} for name in owners],
+        artist_crosswalk=[unmatched],
+        track_crosswalk=confirmed_titles(owners),
+        line_chart=[{"line_artist_id": "9", "track_name": title} for title in titles],
+    )
+    proposals = learning.learn_cross_script_matches(spark, data, min_probability=0.5 if namesakes == 1 else 0.1)
+    assert lookup(proposals, "external_artist_id", "artist_name_en", "shared_titles") == {"9": ("Zed", 3)}
+
+
+def test_recall_counts_held_out_ids_that_have_no_candidate(spark, tmp_path):
+    confirmed = {"platform": "line", "match_status": "confirmed", "observed_name": "ほし"}
+    crosswalk = [{**confirmed, "external_artist_id": str(n), "artist_name_en": f"Act {n}"} for n in range(40)]
+    learning.learn_cross_script_matches(spark, write_tables(tmp_path / "data", artist_crosswalk=crosswalk), tmp_path)
+    [report] = read_csv(tmp_path / "reports" / "cross_script_matches_quality")
+    assert int(report["ids"]) > 0 and report["recall"] == "0.0"
