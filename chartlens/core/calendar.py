@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -62,17 +62,19 @@ class Calendar:
         first, last = F.greatest(start, self.first), F.least(end, self.last)
         return rows.where(first <= last).withColumn(name, F.explode(F.sequence(first, last))).where(self.contains(name))
 
-    def carry_forward(self, rows: DataFrame, derive: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """For each day, as ``as_of``, the rows of the newest snapshot on or before it.
+    def in_force(self, snapshots: Calendar) -> Calendar:
+        """Those of the snapshots that are the newest one on or before any of the days."""
+        return Calendar(self._served_by(snapshots))
 
-        ``derive`` transforms the snapshots that are needed, once each, before they are repeated.
-        """
-        stored = list(Calendar.of(rows))
+    def carry_forward(self, rows: DataFrame, snapshots: Calendar) -> DataFrame:
+        """For each day, as ``as_of``, the rows of the newest of the snapshots on or before it."""
+        served = self._served_by(snapshots)
+        pairs = ", ".join(f"{_literals([snapshot])}, array({_literals(days)})" for snapshot, days in served.items())
+        return rows.withColumn("as_of", F.expr(f"explode(CAST(map({pairs}) AS map<date, array<date>>)[snapshot_date])"))
+
+    def _served_by(self, snapshots: Calendar) -> dict[date, list[date]]:
         served: dict[date, list[date]] = {}
         for day in self._days:
-            if earlier := bisect_right(stored, day):
-                served.setdefault(stored[earlier - 1], []).append(day)
-        needed = rows.where(Calendar(served).contains())
-        pairs = ", ".join(f"{_literals([snapshot])}, array({_literals(days)})" for snapshot, days in served.items())
-        days_served = F.expr(f"CAST(map({pairs}) AS map<date, array<date>>)[snapshot_date]")
-        return (derive(needed) if derive else needed).withColumn("as_of", F.explode(days_served))
+            if earlier := bisect_right(snapshots._days, day):
+                served.setdefault(snapshots._days[earlier - 1], []).append(day)
+        return served

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HARMLESS_GROUP_ROWS = 10_000
-
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join that Spark can always spread over several tasks where one key holds many of the ``rows``.
@@ -23,23 +21,6 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return rows.withColumn("_tag", tag).join(other.withColumn("_tag", tag), [*key, "_tag"], how).drop("_tag")
 
 
-def is_even(rows: DataFrame, *group: str) -> bool:
-    """Whether no group is large enough to hold up its task. This reads only the group's columns, and sums in place."""
-    largest, total = rows.groupBy(*group).count().selectExpr("max(count)", "sum(count)").first()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return not total or largest <= max(_HARMLESS_GROUP_ROWS, total / partitions / 4)
-
-
-def colocated(rows: DataFrame, *group: str) -> DataFrame:
-    """The rows partitioned by a part of their key, provided that no such group is hot.
-
-    Choosing current rows and then working per series takes two shuffles of everything; partitioning by the series
-    first lets one serve both. That shuffle cannot fold copies together on the way, so with a hot group the rows are
-    left as they are, and ``current_rows`` thins them out before it shuffles.
-    """
-    return rows.repartition(*group) if is_even(rows, *group) else rows
-
-
 def in_parallel(rows: DataFrame) -> DataFrame:
     """The rows spread over all cores, ahead of a step that multiplies them. Spark would size tasks by what goes in."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

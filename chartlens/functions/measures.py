@@ -20,7 +20,10 @@ def ratio(amount: Column, base: Column) -> Column:
 
 
 def rounded(value: Column | str, decimals: int) -> Column:
-    """Round half to even in floating point. ``bround`` goes through decimal text, at many times the cost."""
+    """Round the binary value half to even, so 203 / 200, which lies just under 1.015, becomes 1.01.
+
+    ``bround`` rounds the shortest decimal text instead, at many times the cost, and would give 1.02.
+    """
     scale = 10**decimals
     return F.rint((F.col(value) if isinstance(value, str) else value) * scale) / scale
 

@@ -38,16 +38,16 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _issues_by_chart(all_rows: DataFrame) -> DataFrame:
-    """Per chart, a map from each issue's date to facts about it."""
-    facts = F.struct(
+def _issue_facts(all_rows: DataFrame) -> DataFrame:
+    """Per issue: how deep its chart ran and how often it came out that week, and whether it did a week later."""
+    issues = all_rows.groupBy("chart_id", "snapshot_date").agg(F.max("chart_rank").alias("last_rank"))
+    return issues.select(
+        "chart_id",
+        "snapshot_date",
         F.greatest(_past_week(F.max("last_rank"), "chart_id"), F.lit(1)).alias("chart_depth"),
         _past_week(F.count("*"), "chart_id").alias("recent_issues"),
         _seen_next_week("chart_id").alias("has_next_issue"),
     )
-    issues = all_rows.groupBy("chart_id", "snapshot_date").agg(F.max("chart_rank").alias("last_rank"))
-    by_date = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "facts")))
-    return issues.withColumn("facts", facts).groupBy("chart_id").agg(by_date.alias("issues"))
 
 
 def predict(all_rows: DataFrame, cutoff: Column) -> tuple[DataFrame, PipelineModel | None]:
@@ -57,9 +57,7 @@ def predict(all_rows: DataFrame, cutoff: Column) -> tuple[DataFrame, PipelineMod
     """
     features = _features()
     days = materialize(
-        track_places(all_rows, _issues_by_chart(all_rows))
-        .withColumn("issue", F.expr("issues[snapshot_date]"))
-        .select("*", "issue.*")
+        track_places(all_rows, _issue_facts(all_rows))
         .select(
             *_TRACK,
             "snapshot_date",

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlens.core.frames import union_all
-from chartlens.core.skew import is_even, skew_join
+from chartlens.core.scratch import materialize
+from chartlens.core.skew import skew_join
 from chartlens.core.snapshots import current_rows
 from chartlens.functions.measures import percent
 from chartlens.rules import STORE, STREAMING, UNREGISTERED, UNREGISTERED_IN_GENRE, WEEKLY
@@ -61,19 +62,30 @@ def current_entries(all_rows: DataFrame) -> DataFrame:
     return current_rows(all_rows, [*ISSUE, "chart_rank"])
 
 
-def scored_entries(all_rows: DataFrame) -> DataFrame:
+def issue_sizes(all_rows: DataFrame, having: Column | None = None) -> DataFrame:
+    """The ``chart_size`` of every issue, or only of those ``having`` a row that meets a condition.
+
+    Ranks are counted as bits, 64 to a row, so an issue shuffles next to nothing however often its rows repeat.
+    """
+    stretches = all_rows.groupBy(*ISSUE, F.shiftright("chart_rank", 6)).agg(
+        F.expr("bit_or(shiftleft(1L, coalesce(chart_rank, 0) & 63)) AS ranks"),
+        F.bool_or(F.lit(True) if having is None else having).alias("is_wanted"),
+    )
+    issues = stretches.groupBy(*ISSUE).agg(
+        F.sum(F.bit_count("ranks")).alias("chart_size"), F.bool_or("is_wanted").alias("is_wanted")
+    )
+    return issues.where("is_wanted").drop("is_wanted")
+
+
+def scored_entries(all_rows: DataFrame, issues: DataFrame | None = None) -> DataFrame:
     """The entries with ``chart_size`` and ``points``: the size at the top, one less per place below, and at least 1.
 
-    Pass all rows of an issue, since the size counts every place. As long as no issue is hot, one shuffle by issue
-    serves both to choose its current rows and to count them. Otherwise no step gathers an issue in one task.
+    ``issues`` narrows them to some of the :func:`issue_sizes`. Those are stored first, so that Spark knows how few they
+    are and can drop the rows of all others before it shuffles any.
     """
-    if is_even(all_rows, *ISSUE):
-        entries = current_entries(all_rows.repartition(*ISSUE))
-        sized = entries.withColumn("chart_size", F.count("*").over(Window.partitionBy(*ISSUE)))
-    else:
-        sizes = all_rows.select(*ISSUE, "chart_rank").distinct().groupBy(*ISSUE).agg(F.count("*").alias("chart_size"))
-        sized = skew_join(current_entries(all_rows), sizes, ISSUE)
-    return sized.withColumn("points", F.expr("if(chart_rank IS NULL, NULL, greatest(chart_size - chart_rank + 1, 1))"))
+    sized = skew_join(all_rows, materialize(issue_sizes(all_rows) if issues is None else issues), ISSUE)
+    points = F.expr("if(chart_rank IS NULL, NULL, greatest(chart_size - chart_rank + 1, 1))")
+    return current_entries(sized).withColumn("points", points)
 
 
 def _shares(rows: DataFrame, issue: Sequence[str], holder: Column) -> DataFrame:
@@ -147,19 +159,15 @@ def stale_issues(rows: DataFrame) -> DataFrame:
     return compared.withColumn("days_unchanged", F.datediff("snapshot_date", last_fresh))
 
 
-def track_places(all_rows: DataFrame, charts: DataFrame) -> DataFrame:
-    """Each store track's best current rank in every issue that lists it, beside its chart's one row of ``charts``.
-
-    As long as no chart is hot the result is partitioned by chart, so that no later step within a chart shuffles again.
-    """
-    even = is_even(all_rows, "chart_id")
-    current = current_rows(all_rows.repartition("chart_id") if even else all_rows, [*ISSUE_KEY, "chart_rank"])
+def track_places(all_rows: DataFrame, issues: DataFrame) -> DataFrame:
+    """Each store track's best current rank in every issue that lists it, beside that issue's row of ``issues``."""
     places = (
-        current.dropna(subset="apple_track_id")
+        current_rows(all_rows, [*ISSUE_KEY, "chart_rank"])
+        .dropna(subset="apple_track_id")
         .groupBy("chart_id", "apple_track_id", "snapshot_date")
         .agg(F.min("chart_rank").alias("chart_rank"), F.min("release_date").alias("release_date"))
     )
-    return places.join(charts, "chart_id") if even else skew_join(places, charts, "chart_id")
+    return skew_join(places, materialize(issues), ISSUE_KEY)
 
 
 def runs(all_rows: DataFrame) -> DataFrame:
@@ -168,11 +176,10 @@ def runs(all_rows: DataFrame) -> DataFrame:
     Issues are numbered up to 0, the newest. While a track stays on a chart, that number and the track's own count of
     appearances rise together, so their difference names the run.
     """
-    dates = all_rows.select("chart_id", "snapshot_date").distinct()
-    calendars = dates.groupBy("chart_id").agg(F.sort_array(F.collect_list("snapshot_date")).alias("issue_dates"))
+    newest_first = Window.partitionBy("chart_id").orderBy(F.desc("snapshot_date"))
+    issues = all_rows.select(*ISSUE_KEY).distinct().withColumn("issue", 1 - F.row_number().over(newest_first))
     track = ["chart_id", "apple_track_id"]
-    issue = F.expr("array_position(issue_dates, snapshot_date) - size(issue_dates)")
-    appearances = track_places(all_rows, calendars).withColumn("issue", issue)
+    appearances = track_places(all_rows, issues)
     by_track = Window.partitionBy(*track)
     stretches = (
         appearances.withColumn("run", F.col("issue") - F.row_number().over(by_track.orderBy("issue")))

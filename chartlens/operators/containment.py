@@ -19,15 +19,18 @@ def join_contained(
     min_length: int = 1,
     either_way: bool = False,
     small_catalogue: int = SMALL_CATALOGUE,
+    or_equal: bool = False,
 ) -> DataFrame:
     """Pair each title with the same artist's tracks whose ``track_key`` lies within its ``title_key``.
 
     With ``either_way`` the title may also lie within the track's key. The contained key needs ``min_length``
-    characters, at least one. Every matching pair comes out once. Artists with a small catalogue are joined directly,
-    which bounds the comparisons per title; prolific ones go through an index of key fragments.
+    characters, at least one; with ``or_equal`` a shorter key still matches an equal one. Every matching pair comes out
+    once. Artists with a small catalogue are joined directly, which bounds the comparisons per title; prolific ones go
+    through an index of key fragments.
     """
-    catalogue = catalogue.where(F.length("track_key") >= min_length).dropna(subset=[artist])
-    matches, title_is_long = "contains(title_key, track_key)", f"length(title_key) >= {min_length:d}"
+    track_is_long, title_is_long = (f"length({key}) >= {min_length:d}" for key in ("track_key", "title_key"))
+    catalogue = (catalogue if or_equal else catalogue.where(track_is_long)).dropna(subset=[artist])
+    matches = f"title_key = track_key OR ({track_is_long} AND contains(title_key, track_key))"
     if either_way:
         matches += f" OR ({title_is_long} AND contains(track_key, title_key))"
     prolific = catalogue.groupBy(artist).count().where(F.col("count") > small_catalogue).select(artist)
@@ -38,8 +41,11 @@ def join_contained(
     large = materialize(skew_join(catalogue, prolific, artist, "left_semi"))
     pairs = [
         skew_join(titles, skew_join(catalogue, prolific, artist, "left_anti"), artist).where(matches),
-        _join_on_anchors(titles, "title_key", large, "track_key", artist),
+        _join_on_anchors(titles, "title_key", large.where(track_is_long), "track_key", artist),
     ]
+    if or_equal:
+        short = large.where(f"NOT {track_is_long}").withColumn("title_key", F.col("track_key"))
+        pairs.append(skew_join(titles, short, [artist, "title_key"]))
     if either_way:
         their_titles = skew_join(titles.where(title_is_long), prolific, artist, "left_semi")
         within_tracks = _join_on_anchors(large, "track_key", their_titles, "title_key", artist)

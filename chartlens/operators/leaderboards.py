@@ -1,6 +1,6 @@
 """Artists and agencies ranked by subscribers on one snapshot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlens.core.ranking import number_rows
@@ -34,7 +34,7 @@ def agencies_by_subscribers(snapshot: DataFrame, agencies: DataFrame) -> DataFra
     """Every agency's rank by its artists' subscribers. All independents count, as one agency."""
     totals = (
         _as_reported(snapshot)
-        .groupBy("agency")
+        .groupBy("snapshot_date", "agency")
         .agg(
             F.count("*").alias("artists"),
             F.sum("youtube_subscribers").alias("subscribers"),
@@ -42,5 +42,5 @@ def agencies_by_subscribers(snapshot: DataFrame, agencies: DataFrame) -> DataFra
         )
         .join(agencies.select("agency", "logo_url"), "agency", "left")
     )
-    ranked = number_rows(totals, [F.desc("subscribers"), "agency"], "agency_rank")
-    return ranked.selectExpr("int(agency_rank) AS agency_rank", *totals.columns)
+    order = Window.partitionBy("snapshot_date").orderBy(F.desc("subscribers"), "agency")
+    return totals.select(F.row_number().over(order).alias("agency_rank"), "*").drop("snapshot_date")

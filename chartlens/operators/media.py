@@ -96,25 +96,32 @@ def enrich_agency_logos(agencies: DataFrame, artists: DataFrame, landed: DataFra
     return filled.select(*agencies.columns, "filled")
 
 
-def display_details(tracks: DataFrame, artists: DataFrame, agencies: DataFrame, videos: DataFrame) -> DataFrame:
-    """Each active track's images and links. A thumbnail seen among the video rows beats one built from the ID."""
-    thumbnails = _last_image(videos, F.col("video_id").alias("youtube_video_id"), "thumbnail_url", "row_id", "seen")
+def seen_thumbnails(videos: DataFrame) -> DataFrame:
+    """Per date and video, the last ``seen_thumbnail`` among some video rows."""
+    by_video = videos.dropna(subset="thumbnail_url").groupBy("snapshot_date", F.col("video_id").alias("youtube_video_id"))
+    return by_video.agg(F.max_by("thumbnail_url", "row_id").alias("seen_thumbnail"))
+
+
+def with_images(tracks: DataFrame, artists: DataFrame, agencies: DataFrame, thumbnails: DataFrame) -> DataFrame:
+    """Add images and links to rows of tracks. A thumbnail that was seen beats one built from the video's ID.
+
+    ``thumbnails`` has a ``seen_thumbnail``, and is matched on all its other columns.
+    """
+    links = {
+        "watch_url": watch_url("youtube_video_id"),
+        "thumbnail_url": F.coalesce("seen_thumbnail", thumbnail_url("youtube_video_id", "default")),
+    }
     return (
-        active(tracks)
-        .transform(skew_join, agency_logos(agencies), "agency", "left")
+        tracks.transform(skew_join, agency_logos(agencies), "agency", "left")
         .transform(skew_join, roster_images(artists, "artist_name_en"), "artist_name_en", "left")
-        .transform(skew_join, thumbnails, "youtube_video_id", "left")
-        .select(
-            "track_id",
-            "artist_name_en",
-            "track_name",
-            "agency",
-            "sub_agency",
-            "youtube_video_id",
-            "artwork_url",
-            "agency_logo_url",
-            "artist_image_url",
-            watch_url("youtube_video_id").alias("watch_url"),
-            F.coalesce("seen", thumbnail_url("youtube_video_id", "default")).alias("thumbnail_url"),
-        )
+        .transform(skew_join, thumbnails, thumbnails.drop("seen_thumbnail").columns, "left")
+        .withColumns(links)
+        .select(*tracks.columns, "agency_logo_url", "artist_image_url", *links)
     )
+
+
+def display_details(tracks: DataFrame, artists: DataFrame, agencies: DataFrame, videos: DataFrame) -> DataFrame:
+    """Each active track's images and links, with the thumbnails seen in one snapshot of the videos."""
+    shown = ("track_id", "artist_name_en", "track_name", "agency", "youtube_video_id", "artwork_url")
+    thumbnails = seen_thumbnails(videos).drop("snapshot_date")
+    return with_images(active(tracks).select(*shown), artists, agencies, thumbnails).drop("youtube_video_id")

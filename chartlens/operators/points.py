@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartlens.core.calendar import Calendar
 from chartlens.core.scratch import materialize
 from chartlens.functions.measures import at_least_zero, or_zero
-from chartlens.operators.charts import ISSUE, scored_entries
+from chartlens.operators.charts import issue_sizes, scored_entries
 from chartlens.operators.tracks import resolve_titles
 from chartlens.rules import SCORING, STORE, STREAMING, WEEKLY, ScoringRules
 
@@ -30,32 +30,28 @@ def source_names(sources: Column | str, rules: ScoringRules = SCORING) -> Column
 
 
 def _counting_entries(chart_rows: DataFrame, days: Calendar, daily_span: int, rules: ScoringRules) -> DataFrame:
-    """The entries that count on any of the days, with ``points``, their ``sources`` bit and ``counts_until``."""
+    """The entries that count on any of the days, with ``points``, their ``sources`` bit and ``counts_until``.
+
+    Whole issues are chosen first, so those of other countries and weekly ones long displaced are never shuffled.
+    """
     is_weekly = F.col("platform") == WEEKLY
-    known = chart_rows.where(F.col("snapshot_date") <= days.last)
-    by_chart = Window.partitionBy("chart_id").orderBy("snapshot_date")
-    weekly_issues = (
-        known.where(is_weekly)
-        .select(*ISSUE)
-        .distinct()
-        .withColumn("displaced_on", F.lead("snapshot_date", rules.weekly_issues).over(by_chart))
+    is_recent = F.col("snapshot_date") > F.date_sub(days.first, daily_span)
+    known = chart_rows.where((F.col("snapshot_date") <= days.last) & (is_weekly | is_recent))
+    source = F.array_position(F.lit(_source_labels(rules)), F.concat_ws("_", "platform", "country")).cast("int")
+    by_chart = Window.partitionBy("platform", "chart_id").orderBy("snapshot_date")
+    displaced_on = F.lead("snapshot_date", rules.weekly_issues).over(by_chart)
+    expires_on = F.when(is_weekly, displaced_on).otherwise(F.date_add("snapshot_date", daily_span))
+    issues = (
+        issue_sizes(known, having=source > 0)
+        .withColumn("counts_until", F.date_sub(expires_on, 1))
+        .where(F.isnull("counts_until") | (F.col("counts_until") >= days.first))
     )
-    expires_on = F.when(is_weekly, F.col("displaced_on")).otherwise(F.date_add("snapshot_date", daily_span))
-    label = F.concat_ws("_", "platform", "country")
     return (
-        scored_entries(known.where(is_weekly | (F.col("snapshot_date") > F.date_sub(days.first, daily_span))))
-        .withColumn("source", F.array_position(F.lit(_source_labels(rules)), label))
+        scored_entries(known.withColumn("source", source), issues)
         .where("source > 0")
-        .join(weekly_issues, list(ISSUE), "left")
         .withColumns(
-            {
-                "points": or_zero("points"),
-                "sources": F.expr("shiftleft(1L, int(source) - 1)"),
-                "is_weekly": is_weekly,
-                "counts_until": F.date_sub(expires_on, 1),
-            }
+            {"points": or_zero("points"), "sources": F.expr("shiftleft(1L, source - 1)"), "is_weekly": is_weekly}
         )
-        .where(F.isnull("counts_until") | (F.col("counts_until") >= days.first))
     )
 
 
@@ -75,8 +71,7 @@ def dated_track_points(
             F.sum(at_least_zero("rank_variation")).alias("climbs"),
         )
     )
-    track_ids = materialize(resolve_titles(by_title.select(_TITLE).distinct(), tracks).drop("method"))
-    return by_title.join(track_ids, _TITLE).drop(*_TITLE)
+    return resolve_titles(by_title, tracks).drop(*_TITLE, "method")
 
 
 def _within(dated: DataFrame, days: Calendar, daily_span: int) -> DataFrame:

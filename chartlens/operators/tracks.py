@@ -14,6 +14,8 @@ from chartlens.operators.containment import join_contained
 # The shortest key that may match as part of another: among chart titles, and in the title of a track's own video.
 _MIN_PARTIAL_TITLE = 4
 _MIN_VIDEO_TITLE = 3
+# Each of the two ways to claim a video implies half of this. Stating it whole lets both share one shuffle.
+_IS_NAMED_VIDEO = "video_id IS NOT NULL AND artist_name IS NOT NULL"
 
 # Choosing a track's video: an official-looking title beats any view count, and each list costs some views.
 _OFFICIAL_TITLE = "M/V|MV|Official"
@@ -33,25 +35,28 @@ def _master_place() -> Column:
 
 
 def resolve_titles(titles: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Add ``track_id`` and ``method`` to distinct pairs of ``artist_name_master`` and ``track_name``.
+    """Add ``track_id`` and ``method`` to rows with an ``artist_name_master`` and a ``track_name``.
 
     A title resolves to the artist's active track with the same key (``exact``), else to one whose key it contains or
     lies within, as with a remix (``contains``), else to the ID that the master would give it (``hashed``).
     """
-    key = ["artist_key", "title_key"]
-    keyed = titles.withColumns({"artist_key": match_key("artist_name_master"), "title_key": match_key("track_name")})
+    title = ["artist_name_master", "track_name"]
+    keys = {"artist_key": match_key("artist_name_master"), "title_key": match_key("track_name")}
     catalogue = (
         active(tracks)
         .groupBy(match_key("artist_name_en").alias("artist_key"), match_key("track_name").alias("track_key"))
         .agg(F.min(_master_place()).alias("first_track"), F.max(_master_place()).alias("last_track"))
     )
-    exact = catalogue.selectExpr("artist_key", "track_key AS title_key", "last_track.track_id AS exact_id")
-    partial = (
-        join_contained(keyed.select(key), catalogue, "artist_key", _MIN_PARTIAL_TITLE, either_way=True)
-        .groupBy(key)
-        .agg(F.min("first_track")["track_id"].alias("partial_id"))
+    keyed = titles.select(title).distinct().withColumns(keys)
+    found = (
+        join_contained(keyed, catalogue, "artist_key", _MIN_PARTIAL_TITLE, either_way=True, or_equal=True)
+        .groupBy(title)
+        .agg(
+            F.expr("max(if(title_key = track_key, last_track.track_id, NULL)) AS exact_id"),
+            F.min("first_track")["track_id"].alias("partial_id"),
+        )
     )
-    matched = keyed.transform(skew_join, exact, key, "left").transform(skew_join, partial, key, "left")
+    matched = titles.join(materialize(found), title, "left")
     method = F.when(F.isnotnull("exact_id"), "exact").when(F.isnotnull("partial_id"), "contains").otherwise("hashed")
     return matched.select(
         *titles.columns,
@@ -86,8 +91,8 @@ def video_owners(videos: DataFrame, tracks: DataFrame) -> DataFrame:
     Only distinct titles are matched, however many days and lists repeat them.
     """
     tracks = active(tracks)
-    titles = videos.select("video_id", "artist_name", "title").distinct()
-    listed = materialize(titles.withColumn("title_key", match_key("title")))
+    titles = videos.select("video_id", "artist_name", "title").where(_IS_NAMED_VIDEO).distinct()
+    listed = titles.withColumn("title_key", match_key("title"))
     by_id = (
         tracks.dropna(subset="youtube_video_id")
         .groupBy(F.col("youtube_video_id").alias("video_id"))

@@ -36,6 +36,15 @@ def _contenders(work: Workspace, days: Calendar, rules: IndexRules) -> DataFrame
     return materialize(artist_index.contenders(score_pool(work, days, rules.scoring), rules))
 
 
+def members_in_force(work: Workspace, days: Calendar, rules: IndexRules = INDEX) -> DataFrame:
+    """For each of the days, as ``snapshot_date``, every ``artist_name`` on the newest index list up to it."""
+    last = max(days, default=date.min)
+    ranked_days = Calendar(day for day in work.ranking_days() if day <= last)
+    lists = artist_index.member_lists(_contenders(work, ranked_days, rules), rules=rules)
+    in_force = days.carry_forward(lists.selectExpr("as_of AS snapshot_date", "members"), ranked_days)
+    return in_force.selectExpr("as_of AS snapshot_date", "explode(members) AS artist_name")
+
+
 def publish_index(work: Workspace, days: Calendar, rules: IndexRules = INDEX) -> DataFrame:
     """Rebalance over the days, from the newest list stored before them, and write members and changelog per date."""
     stored = DatedCsv(work.output / "index_members", _MEMBER, "as_of")
@@ -100,9 +109,4 @@ def agency_label_rollup(
     if statuses is not None:
         chosen = work.current("artists").where(F.col("status").isin(*statuses))
         snapshots = snapshots.join(chosen.selectExpr("artist_name_en AS artist_name"), "artist_name", "left_semi")
-    lists = materialize(artist_index.member_lists(_contenders(work, work.ranking_days(), rules), rules=rules))
-    in_force = Calendar.of(work.table("artist_daily")).carry_forward(
-        lists.selectExpr("as_of AS snapshot_date", "members")
-    )
-    members = in_force.selectExpr("as_of AS snapshot_date", "explode(members) AS artist_name")
-    return metrics.label_rollup(snapshots, members)
+    return metrics.label_rollup(snapshots, members_in_force(work, Calendar.of(work.table("artist_daily")), rules))

@@ -7,18 +7,18 @@ from chartlens.operators import metrics, power, videos
 from chartlens.plans.views import publish_artist_view
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import ALERTS, VIDEOS, AlertRules, VideoRules
-from chartlens.schemas import ARTIST_DAY, TABLES, VIDEO_DAY
+from chartlens.schemas import TABLES
 
 
 def artist_daily_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each artist snapshot beside the artist's previous one, also as the view ``v_artist_daily_with_lag``."""
-    snapshots = Workspace(spark, data_dir).series("artist_daily", "artist_name")
+    snapshots = Workspace(spark, data_dir).current("artist_daily")
     return publish_artist_view("v_artist_daily_with_lag", snapshots)
 
 
 def artist_delta_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each artist's change over exactly seven days, also as the view ``v_artist_metrics_7d``."""
-    snapshots = Workspace(spark, data_dir).series("artist_daily", "artist_name")
+    snapshots = Workspace(spark, data_dir).current("artist_daily")
     return publish_artist_view("v_artist_metrics_7d", snapshots)
 
 
@@ -41,24 +41,24 @@ def engagement_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_music_videos(spark: SparkSession, data_dir: str, rules: VideoRules = VIDEOS) -> DataFrame:
     """Decide which stored videos count as music videos, and score how fast they gather views."""
-    judged = videos.classify(Workspace(spark, data_dir).current("video_daily", VIDEO_DAY), rules)
+    judged = videos.classify(Workspace(spark, data_dir).video_days(), rules)
     return judged.selectExpr("snapshot_date", "video_id", "mv_title", "excluded", "eligible", "velocity")
 
 
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper quantiles of video views per agency and day, as yardsticks for one video."""
-    return videos.view_quantiles(Workspace(spark, data_dir).current("video_daily", VIDEO_DAY))
+    return videos.view_quantiles(Workspace(spark, data_dir).video_days())
 
 
 def launch_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how steady each artist's first-week views are from release to release."""
-    return metrics.launch_stability(Workspace(spark, data_dir).current("video_daily", VIDEO_DAY))
+    return metrics.launch_stability(Workspace(spark, data_dir).video_days())
 
 
 def artist_power_score(spark: SparkSession, data_dir: str, method: str = "min_max") -> DataFrame:
     """Score every artist weekly, half by size and half by momentum, scaled by ``min_max`` or ``z_score``."""
     work = Workspace(spark, data_dir)
-    return power.artist_power(work.current("artist_daily", ARTIST_DAY), work.entries(), method)
+    return power.artist_power(work.artist_days(), work.entries(), method)
 
 
 def agency_power_score(spark: SparkSession, data_dir: str, method: str = "min_max") -> DataFrame:
@@ -74,7 +74,7 @@ def agency_radar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def three_layer_score(spark: SparkSession, data_dir: str, method: str = "min_max") -> DataFrame:
     """Score every artist weekly on reach, engagement and affinity."""
     work = Workspace(spark, data_dir)
-    return power.three_layers(work.current("artist_daily", ARTIST_DAY), work.current("video_daily", VIDEO_DAY), method)
+    return power.three_layers(work.artist_days(), work.video_days(), method)
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str, rules: AlertRules = ALERTS) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that score and rank songs. Those with ``as_of`` handle that day, or backfill every day in one pass."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
-from chartlens.core.frames import union_all
 from chartlens.core.scratch import materialize
 from chartlens.core.snapshots import current_rows, newest_snapshot
 from chartlens.operators import media, metrics, points, songs, tracks
@@ -32,10 +31,16 @@ def rank_songs(
 ) -> dict[str, DataFrame]:
     """The named song lists of the days, with images. Lists ranked together share the work on charts and videos."""
     master = work.table("tracks")
-    dated, counters = run_concurrently(
-        work.spark,
-        lambda: points.dated_track_points(work.chart_rows(), master, days, rules),
-        lambda: materialize(days.carry_forward(work.table("video_daily"), partial(_counters, master))),
+
+    def from_videos() -> tuple[DataFrame, DataFrame]:
+        snapshots = days.in_force(Calendar.of(work.table("video_daily")))
+        rows = work.table("video_daily").where(snapshots.contains())
+        own_videos = rows.join(master.selectExpr("youtube_video_id AS video_id"), "video_id", "left_semi")
+        thumbnails = days.carry_forward(media.seen_thumbnails(own_videos), snapshots).drop("snapshot_date")
+        return materialize(days.carry_forward(_counters(master, rows), snapshots)), thumbnails
+
+    dated, (counters, thumbnails) = run_concurrently(
+        work.spark, lambda: points.dated_track_points(work.chart_rows(), master, days, rules), from_videos
     )
 
     def rank(name: str) -> DataFrame:
@@ -43,22 +48,11 @@ def rank_songs(
             ranked = songs.top_songs(points.window_points(dated, "track_id", days, rules), counters, master, rules)
         else:
             ranked = songs.hot_songs(points.breakout_signals(dated, days, rules), counters, master, rules)
-        return materialize(ranked)
-
-    lists = run_concurrently(work.spark, *(partial(rank, name) for name in names))
-    details = _display_details(work, lists, days)
-    return {
-        name: rows.join(details, "track_id", "left").selectExpr(*rows.columns, *details.columns[1:])
-        for name, rows in zip(names, lists, strict=True)
-    }
-
+        details = tracks.active(master).select("track_id", "sub_agency", "youtube_video_id", "artwork_url")
+        detailed = ranked.join(details, "track_id", "left").select(*ranked.columns, *details.columns[1:])
+        return materialize(media.with_images(detailed, work.table("artists"), work.table("agencies"), thumbnails))
 
-def _display_details(work: Workspace, lists: Iterable[DataFrame], days: Calendar) -> DataFrame:
-    """The label, video and images of the listed tracks, with thumbnails as they were on the last of the days."""
-    listed = work.table("tracks").join(union_all(rows.select("track_id") for rows in lists), "track_id", "left_semi")
-    videos = newest_snapshot(work.table("video_daily").where(F.col("snapshot_date") <= days.last))
-    details = media.display_details(listed, work.table("artists"), work.table("agencies"), videos)
-    return materialize(details.drop("artist_name_en", "track_name", "agency"))
+    return dict(zip(names, run_concurrently(work.spark, *(partial(rank, name) for name in names)), strict=True))
 
 
 def publish_song_lists(
@@ -151,5 +145,4 @@ def track_display_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every active track the images and links that rankings and reports show beside it."""
     work = Workspace(spark, data_dir)
     masters = (work.table(name) for name in ("tracks", "artists", "agencies"))
-    details = media.display_details(*masters, newest_snapshot(work.table("video_daily")))
-    return details.drop("sub_agency", "youtube_video_id")
+    return media.display_details(*masters, newest_snapshot(work.table("video_daily")))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from chartlens.core.calendar import Calendar
 from chartlens.core.frames import conform
 from chartlens.core.ranking import number_rows
-from chartlens.core.skew import colocated
 from chartlens.core.snapshots import current_rows, newest_snapshot
 from chartlens.core.storage import Location, no_rows, shared_folder
 from chartlens.errors import MissingInputError
@@ -62,11 +61,6 @@ class Workspace:
         """A table's latest row per key, by default its natural key."""
         return current_rows(self.table(name), key or TABLES[name].key)
 
-    def series(self, name: str, subject: str, key: Sequence[str] | None = None) -> DataFrame:
-        """The same rows as :meth:`current`, arranged for work on the whole history of each chart, artist or video."""
-        rest = [column for column in key or TABLES[name].key if column != subject]
-        return current_rows(colocated(self.table(name), subject), [subject, *rest])
-
     def newest(self, name: str) -> DataFrame:
         """A snapshot table's current rows on its newest date."""
         return current_rows(newest_snapshot(self.table(name)), TABLES[name].key)
@@ -78,11 +72,11 @@ class Workspace:
 
     def artist_days(self) -> DataFrame:
         """Every artist's series, with one snapshot per date whatever the agency."""
-        return self.series("artist_daily", "artist_name", ARTIST_DAY)
+        return self.current("artist_daily", ARTIST_DAY)
 
     def video_days(self) -> DataFrame:
         """Every video's series, with one row per date whatever the list."""
-        return self.series("video_daily", "video_id", VIDEO_DAY)
+        return self.current("video_daily", VIDEO_DAY)
 
     def chart_rows(self) -> DataFrame:
         """All rows of the three chart tables in the long layout."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartlens.core.calendar import Calendar
 from chartlens.core.graph import connected_components
 from chartlens.core.ranking import number_rows
-from chartlens.core.skew import colocated, skew_join
+from chartlens.core.skew import skew_join
 from chartlens.core.snapshots import current_rows
 from chartlens.operators.containment import join_contained
 from chartlens.operators.scoring import normalize
@@ -48,7 +48,7 @@ def test_z_scores_are_taken_within_each_day(spark):
 @pytest.mark.parametrize(("copies", "thinned_before_shuffle"), [(10, False), (20_000, True)])
 def test_a_hot_group_of_copies_is_thinned_out_before_any_shuffle(spark, copies, thinned_before_shuffle):
     rows = spark.range(40_000 + copies).selectExpr("id AS row_id", "least(id, 40000) AS place", "place div 50 AS issue")
-    current = current_rows(colocated(rows, "issue"), ["issue", "place"])
+    current = current_rows(rows, ["issue", "place"])
     assert ("Partial" in plan_of(current)) == thinned_before_shuffle
     assert current.selectExpr("count(*)", "max(row_id)").first() == (40_001, 39_999 + copies)
 

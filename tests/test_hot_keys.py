@@ -1,18 +1,16 @@
-"""Jobs that take another route when a key is hot still return exactly what their SQL statement does."""
+"""With hot keys in the data, jobs still return exactly what their SQL statement does."""
 
 import pytest
 
-from chartlens.core.skew import is_even
 from chartlens.definitions import sql_for
 from chartlens.jobs import all_jobs
 from chartlens.operators.containment import SMALL_CATALOGUE
-from chartlens.plans.workspace import Workspace
 from tests.awkward_data import NAMES, awkward_tables
 from tests.support import assert_matches_sql, write_tables
 
 
 @pytest.fixture(scope="module")
-def hot_dir(spark, tmp_path_factory):
+def hot_dir(tmp_path_factory):
     """The awkward tables, with thousands of copies of one chart row and one snapshot, and a prolific artist."""
     tables = awkward_tables(seed=3)
     for name in ("apple_chart", "artist_daily"):
@@ -21,9 +19,7 @@ def hot_dir(spark, tmp_path_factory):
         {"track_id": f"extra_{number}", "artist_name_en": NAMES[0], "track_name": f"Afterglow {number}"}
         for number in range(SMALL_CATALOGUE + 1)
     ]
-    data_dir = write_tables(tmp_path_factory.mktemp("hot"), **tables)
-    assert not is_even(Workspace(spark, data_dir).table("apple_chart"), "chart_id")
-    return data_dir
+    return write_tables(tmp_path_factory.mktemp("hot"), **tables)
 
 
 @pytest.mark.parametrize("name", ["top_songs", "suggest_track_video", "chart_runs", "artist_delta_7d"])

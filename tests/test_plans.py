@@ -6,11 +6,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from chartlens.core.calendar import Calendar
 from chartlens.jobs import all_jobs
-from chartlens.operators import attribution, feeds
+from chartlens.operators import attribution, feeds, points
 from chartlens.plans import songs
 from chartlens.plans.workspace import Workspace
-from tests.support import day, frame, plan_of
+from chartlens.rules import SCORING
+from tests.support import day, frame, lookup, plan_of, write_tables
 
 
 @pytest.fixture
@@ -38,10 +40,25 @@ def test_no_job_pairs_all_rows_sorts_in_one_task_or_runs_python(spark, awkward_d
 
 def test_ranking_one_day_reads_only_its_look_back_and_the_columns_it_needs(spark, awkward_dir, written_plans):
     songs.track_chart_points(spark, awkward_dir, as_of=day(30))
-    [store_scan] = [line for line in written_plans[0].splitlines() if "FileScan" in line and "country" in line]
-    assert f"GreaterThan(snapshot_date,{day(23)})" in store_scan
-    assert f"LessThanOrEqual(snapshot_date,{day(30)})" in store_scan
-    assert "artwork_url" not in store_scan
+    store_scans = [line for line in "".join(written_plans).splitlines() if "FileScan" in line and "country" in line]
+    assert len(store_scans) == 2
+    for store_scan in store_scans:
+        assert f"GreaterThan(snapshot_date,{day(23)})" in store_scan
+        assert f"LessThanOrEqual(snapshot_date,{day(30)})" in store_scan
+        assert "artwork_url" not in store_scan
+
+
+def test_issues_that_do_not_score_are_dropped_before_chart_rows_are_shuffled(spark, tmp_path):
+    place = {"snapshot_date": day(30), "chart_rank": 1}
+    store = [{**place, "chart_id": country, "country": country} for country in ("jp", "us")]
+    weekly = [{**place, "chart_id": "w", "snapshot_date": day(number)} for number in (1, 8, 15)]
+    rows = Workspace(spark, write_tables(tmp_path, apple_chart=store, weekly_chart=weekly)).chart_rows()
+    entries = points._counting_entries(rows, Calendar([day(30)]), 7, SCORING)
+
+    issues = spark.read.parquet(*(name for name in entries.inputFiles() if "scratch" in name))
+    assert lookup(issues, "snapshot_date", "chart_id") == {day(8): "w", day(15): "w", day(30): "jp"}
+    above_shuffle, below_shuffle = plan_of(entries).split("Exchange hashpartitioning")
+    assert "Join" in below_shuffle and "Join" not in above_shuffle
 
 
 @pytest.mark.parametrize("flatten", [feeds.country_chart_rows, feeds.weekly_chart_rows, feeds.video_details])

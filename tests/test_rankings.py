@@ -51,6 +51,22 @@ def test_written_song_lists_are_in_order_and_carry_images(spark, tmp_path):
     assert images == ["cover", "portrait", "logo", "still"]
 
 
+def test_a_backfill_writes_the_same_files_as_runs_of_single_days(spark, tmp_path):
+    video = {"video_id": "v", "selection": "recent", "artist_name": "A"}
+    data = write_tables(
+        tmp_path / "data",
+        apple_chart=[place("Glow", 1, number) for number in (1, 3)],
+        tracks=[track("Glow", youtube_video_id="v")],
+        video_daily=[{**video, "snapshot_date": day(number), "thumbnail_url": f"still {number}"} for number in (1, 2)],
+    )
+    songs.top_songs(spark, data, tmp_path / "backfill")
+    for number in (1, 3):
+        songs.top_songs(spark, data, tmp_path / "daily", day(number))
+    written = read_csv(tmp_path / "backfill")
+    assert written == read_csv(tmp_path / "daily")
+    assert [row["thumbnail_url"] for row in written] == ["still 1", "still 2"]
+
+
 def test_breakout_bonus_and_weekly_issues(spark, tmp_path):
     climbs = [(5, 40, True), (6, 30, True), (7, -5, False), (4, 99, True)]
     data = write_tables(
