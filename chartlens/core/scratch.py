@@ -35,6 +35,14 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def _read_by(rows: DataFrame, folders: list[Location]) -> list[Location]:
+    """The folders that the rows may read. Spark does not list what a subquery reads, so that could be any of them."""
+    if not folders or rows._jdf.queryExecution().analyzed().subqueriesAll().nonEmpty():
+        return list(folders)
+    read = {name for file in rows.inputFiles() for name in file.split("/")}
+    return [folder for folder in folders if folder.path.rsplit("/", 1)[-1] in read]
+
+
 @contextmanager
 def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the scratch tables that the block makes when it ends.
@@ -44,8 +52,7 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     outer, made = _MADE.get([]), []
 
     def keep(rows: DataFrame) -> DataFrame:
-        read = {file.rsplit("/", 2)[-2] for file in rows.inputFiles()} if made else set()
-        for folder in [folder for folder in made if folder.path.rsplit("/", 1)[-1] in read]:
+        for folder in _read_by(rows, made):
             made.remove(folder)
             outer.append(folder)
         return rows

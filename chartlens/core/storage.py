@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +28,13 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toString()
+
     def uri(self) -> str:
-        """The full address, with its scheme."""
+        """The same as a URI, with special characters escaped."""
         files, path = self._resolve()
         return files.makeQualified(path).toUri().toASCIIString()
 
@@ -53,6 +58,18 @@ class Location:
         files, path = self._resolve()
         files.create(path).close()
 
+    def write_text(self, text: str) -> None:
+        """Create or replace a small UTF-8 file."""
+        files, path = self._resolve()
+        with closing(files.create(path)) as target:
+            target.write(text.encode())
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        files, path = self._resolve()
+        with closing(files.open(path)) as source:
+            return bytes(source.readAllBytes()).decode()
+
     def join_files(self, parts: Iterable[Location]) -> None:
         """Stream the parts into this one file, which readers see only once it is whole."""
         jvm, settings = self.spark._jvm, self.spark._jsc.hadoopConfiguration()

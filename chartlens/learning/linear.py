@@ -6,7 +6,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 # Just enough shrinkage to keep the fit defined when features are constant or classes separate perfectly.
 _RIDGE = 1e-3

@@ -131,6 +131,48 @@ def rank_gaps(rows: DataFrame, countries: Sequence[str] = ("jp", "kr", "us")) ->
     return ranks.selectExpr("*", *gaps, f"{present} AS countries")
 
 
+def lead_and_lag(rows: DataFrame) -> DataFrame:
+    """For every two countries: how many of the first one's new tracks chart there earlier, later, or only there.
+
+    A track is new unless it was already charting on some country's first day. Tracks are compared within one row
+    that has an entry per country, and the median comes from counts per number of days, so no group grows with the data.
+    """
+    debuts = materialize(
+        rows.dropna(subset="apple_track_id")
+        .groupBy("apple_track_id", "country")
+        .agg(F.min("snapshot_date").alias("debut"))
+    )
+    starts = materialize(debuts.groupBy("country").agg(F.min("debut").alias("start")))
+    new_tracks = (
+        skew_join(debuts, starts, "country")
+        .groupBy("apple_track_id")
+        .agg(F.collect_list(F.struct("country", "debut")).alias("debuts"), F.expr("bool_and(debut > start) AS is_new"))
+        .where("is_new")
+    )
+    leads = materialize(
+        new_tracks.selectExpr("inline(debuts)", "debuts")
+        .selectExpr("country", "debut", "inline(debuts) AS (other_country, other_debut)")
+        .groupBy("country", "other_country", F.datediff("other_debut", "debut").alias("lead"))
+        .count()
+    )
+    crossings = leads.groupBy("country", "other_country").agg(
+        F.expr("sum(if(lead > 0, count, 0)) AS ahead"),
+        F.expr("sum(if(lead = 0, count, 0)) AS same_day"),
+        F.expr("sum(if(lead < 0, count, 0)) AS behind"),
+        F.expr("percentile(if(lead > 0, lead, NULL), 0.5, count) AS median_lead_days"),
+    )
+    others = starts.agg(F.collect_list("country")).scalar()
+    pairs = starts.select("country", others.alias("others")).selectExpr("country", "explode(others) AS other_country")
+    counts = ["tracks", "ahead", "same_day", "behind"]
+    return (
+        pairs.where("country != other_country")
+        .join(leads.where("country = other_country").selectExpr("country", "count AS tracks"), "country", "left")
+        .join(crossings, pairs.columns, "left")
+        .fillna(0, subset=counts)
+        .selectExpr(*pairs.columns, *counts, "tracks - ahead - same_day - behind AS never_crossed", "median_lead_days")
+    )
+
+
 def stale_issues(rows: DataFrame) -> DataFrame:
     """Whether each store issue only repeats the one before, and for how many days its content has stood still.
 

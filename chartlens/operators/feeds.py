@@ -91,6 +91,7 @@ def weekly_chart_rows(landed: DataFrame) -> DataFrame:
         non_empty("item.songTitle").alias("track_name"),
         _provider_id("item.artistId").alias("spaceshower_artist_id"),
         non_empty("item.artistName").alias("artist_name_local"),
+        "file_id",
     )
 
 

@@ -18,19 +18,24 @@ def _latest(name: str) -> Column:
     return F.max_by(name, F.when(F.isnotnull(name), F.col("recency")))
 
 
-def sightings(entries: DataFrame) -> DataFrame:
+def sightings(entries: DataFrame, *per: str) -> DataFrame:
     """Chart history reduced to its distinct combinations of IDs and names, each with its date range and recency.
 
     Recency packs the collection date and the row ID into one number. That keeps this pass over all of history a hash
     aggregation, which folds a dominant act's rows together inside each task.
     """
     recency = F.expr(f"unix_date(snapshot_date) * {2**64} + row_id")
-    return entries.groupBy(
-        "platform", "external_artist_id", "external_track_id", "artist_name_local", "track_name", "artist_name_master"
-    ).agg(
-        F.min("chart_date").alias("first_seen"),
-        F.max("chart_date").alias("last_seen"),
-        F.max(recency).alias("recency"),
+    seen = {"first_seen": F.col("chart_date"), "last_seen": F.col("chart_date"), "recency": recency}
+    return merged_sightings(entries.withColumns(seen), *per)
+
+
+def merged_sightings(seen: DataFrame, *per: Column | str) -> DataFrame:
+    """Sightings of the same IDs and names as one, overall or within some periods."""
+    names = ("external_artist_id", "external_track_id", "artist_name_local", "track_name", "artist_name_master")
+    return seen.groupBy(*per, "platform", *names).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.max("recency").alias("recency"),
     )
 
 

@@ -98,7 +98,8 @@ def enrich_agency_logos(agencies: DataFrame, artists: DataFrame, landed: DataFra
 
 def seen_thumbnails(videos: DataFrame) -> DataFrame:
     """Per date and video, the last ``seen_thumbnail`` among some video rows."""
-    by_video = videos.dropna(subset="thumbnail_url").groupBy("snapshot_date", F.col("video_id").alias("youtube_video_id"))
+    pictured = videos.dropna(subset="thumbnail_url")
+    by_video = pictured.groupBy("snapshot_date", F.col("video_id").alias("youtube_video_id"))
     return by_video.agg(F.max_by("thumbnail_url", "row_id").alias("seen_thumbnail"))
 
 

@@ -17,14 +17,6 @@ AUDIENCE_FIGURES = ("youtube_subscribers", "youtube_total_views", "wikipedia_pv_
 
 _WINDOWS = (7, 28)
 _VIDEO_COUNTERS = {"views": "view_count", "likes": "like_count", "comments": "comment_count"}
-_SNAPSHOT_COLUMNS = (
-    "snapshot_date",
-    "agency",
-    "artist_name",
-    "sub_agency",
-    "youtube_subscribers",
-    "youtube_total_views",
-)
 
 
 def pageviews() -> Column:
@@ -36,52 +28,21 @@ def _earlier_days() -> WindowSpec:
     return by_day("artist_name").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_previous_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Each snapshot beside the one before it, however old. A change of agency starts a new series."""
-    series = Window.partitionBy("agency", "artist_name").orderBy("snapshot_date")
-    return snapshots.select(
-        *_SNAPSHOT_COLUMNS,
-        F.lag("youtube_subscribers").over(series).alias("youtube_subscribers_prev"),
-        F.lag("youtube_total_views").over(series).alias("youtube_total_views_prev"),
-    )
-
-
-def weekly_deltas(snapshots: DataFrame) -> DataFrame:
-    """Each snapshot's change over exactly seven days under the same, known agency."""
-
-    def delta(counter: str) -> Column:
-        return F.when(F.isnotnull("agency"), gain(counter, 7, "agency", "artist_name"))
-
-    return snapshots.select(
-        *_SNAPSHOT_COLUMNS,
-        "wikipedia_pv_ja",
-        "wikipedia_pv_en",
-        delta("youtube_subscribers").alias("subscribers_delta_7d"),
-        delta("youtube_total_views").alias("views_delta_7d"),
-    )
-
-
-def agency_totals(snapshots: DataFrame) -> DataFrame:
-    """Each agency's artists, subscribers, views and page views per day."""
-    return snapshots.groupBy("snapshot_date", "agency").agg(
-        F.count("*").alias("artist_count"),
-        F.sum("youtube_subscribers").alias("youtube_subscribers"),
-        F.sum("youtube_total_views").alias("youtube_total_views"),
-        F.sum(pageviews()).alias("wikipedia_pv"),
-    )
-
-
-def label_rollup(snapshots: DataFrame, index_members: DataFrame) -> DataFrame:
-    """Daily audience per label, per agency and overall.
+def counted_for_agencies(rows: DataFrame, index_members: DataFrame) -> DataFrame:
+    """The rows of artists that count when agencies are compared.
 
     Independents would outweigh any agency by sheer number, so one counts only on the dates on which
     ``index_members`` lists them.
     """
     listed = index_members.selectExpr("snapshot_date", "artist_name", "TRUE AS in_index")
     # The index holds a fixed number of artists per calendar day.
-    counted = snapshots.join(F.broadcast(listed), ["snapshot_date", "artist_name"], "left").where(
-        ~F.col("agency").eqNullSafe(INDEPENDENT) | F.col("in_index")
-    )
+    marked = rows.join(F.broadcast(listed), ["snapshot_date", "artist_name"], "left")
+    return marked.where(~F.col("agency").eqNullSafe(INDEPENDENT) | F.col("in_index")).select(rows.columns)
+
+
+def label_rollup(snapshots: DataFrame, index_members: DataFrame) -> DataFrame:
+    """Daily audience per label, per agency and overall, with independents only while they are in the index."""
+    counted = counted_for_agencies(snapshots, index_members)
     levels = ["snapshot_date", "agency", "sub_agency"]
     sums = [F.sum(name).alias(name) for name in ("youtube_subscribers", "youtube_total_views")]
     labels = counted.groupBy(levels).agg(F.count("*").alias("artists"), *sums)
@@ -175,8 +136,11 @@ def alerts(artist_days: DataFrame, rules: AlertRules = ALERTS) -> DataFrame:
     return measured.select("snapshot_date", "artist_name", F.inline(checks)).dropna(subset="alert")
 
 
-def first_milestones(artist_days: DataFrame, rules: AlertRules = ALERTS) -> DataFrame:
-    """The days on which an artist reaches a subscriber level for the first time. Regaining one is no news."""
+def record_highs(artist_days: DataFrame, rules: AlertRules = ALERTS) -> DataFrame:
+    """The days on which an artist has more subscribers than ever, with the ``milestone`` if that is a new level.
+
+    The first reading is a record but no milestone, and regaining a level is neither.
+    """
     readings = artist_days.dropna(subset="youtube_subscribers").select(
         "artist_name",
         "snapshot_date",
@@ -184,7 +148,8 @@ def first_milestones(artist_days: DataFrame, rules: AlertRules = ALERTS) -> Data
         F.col("youtube_subscribers").alias("subscribers"),
         F.max("youtube_subscribers").over(_earlier_days()).alias("previous_best"),
     )
-    return readings.where("milestone > 0 AND milestone > previous_best")
+    records = readings.where("previous_best IS NULL OR subscribers > previous_best")
+    return records.withColumn("milestone", F.expr("if(milestone > 0 AND milestone > previous_best, milestone, NULL)"))
 
 
 def attention_spikes(artist_days: DataFrame, promotions: DataFrame, rules: AlertRules = ALERTS) -> DataFrame:

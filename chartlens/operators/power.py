@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlens.core.frames import top_per_group, union_all
+from chartlens.core.ranking import number_rows
 from chartlens.core.scratch import materialize
-from chartlens.functions.measures import gain, or_zero, ratio
+from chartlens.functions.measures import gain, or_zero, ratio, rounded
 from chartlens.operators.metrics import pageviews, video_gains
 from chartlens.operators.roster import MONDAY
 from chartlens.operators.scoring import normalize
 
 _ARTIST_WEEK = ["snapshot_date", "artist_name"]
+# Scores are rounded before they are ranked, so that floating-point noise decides nothing.
+_RANK_DECIMALS = 6
 
 
 def _mondays(rows: DataFrame) -> DataFrame:
@@ -47,23 +50,45 @@ def artist_power(artist_days: DataFrame, entries: DataFrame, method: str = "min_
 
 
 def agency_power(scores: DataFrame) -> DataFrame:
-    """Each agency's total score, and how much of it rests on its three strongest artists."""
+    """Each agency's total score, how much of it rests on its three strongest artists, and its ``top_artist``."""
     group = ["snapshot_date", "agency"]
-    everyone = scores.select(*group, "score")
+    everyone = scores.select(*group, "artist_name", "score")
     strongest = top_per_group(everyone, group, [F.desc("score")], 3, "place").selectExpr(*group, "score AS top_score")
+    # Two sums of the same scores can differ in the last bit. Without negative scores a part cannot exceed the whole.
+    top3 = F.when(F.min("score") >= 0, F.least(F.sum("top_score"), F.sum("score"))).otherwise(F.sum("top_score"))
+    standing = F.when(F.isnotnull("score"), F.struct(-rounded("score", _RANK_DECIMALS), "artist_name"))
     totals = (
         union_all([everyone, strongest])
         .groupBy(group)
         .agg(
             F.count("score").alias("artists"),
             F.sum("score").alias("total_score"),
-            # Two sums of the same scores can differ in the last bit.
-            F.least(F.sum("top_score"), F.sum("score")).alias("top3_score"),
+            top3.alias("top3_score"),
+            F.min_by("artist_name", standing).alias("top_artist"),
         )
     )
     return totals.withColumn("top3_share", F.try_divide("top3_score", "total_score"))
 
 
+def agency_ranking(totals: DataFrame) -> DataFrame:
+    """The :func:`agency_power` of every week with ``agency_rank``, and ``rank_change``: places gained in seven days."""
+    that_week = Window.partitionBy("snapshot_date").orderBy(rounded("total_score", _RANK_DECIMALS).desc(), "agency")
+    ranked = totals.withColumn("agency_rank", F.row_number().over(that_week))
+    return ranked.withColumn("rank_change", -gain("agency_rank", 7, "agency"))
+
+
+def agency_series(ranked: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per agency with its ``weeks``, whose first column is the date, and a ``list_position`` by the newest."""
+    series = ranked.groupBy("agency").agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("weeks"))
+    newest = F.element_at("weeks", -1)
+    return number_rows(series, [newest["snapshot_date"].desc(), newest["agency_rank"]], "list_position")
+
+
+def artist_ranking(scores: DataFrame) -> DataFrame:
+    """One week's scores with their ``list_position``, the best first."""
+    return number_rows(scores, [rounded("score", _RANK_DECIMALS).desc(), "artist_name"], "list_position")
+
+
 def agency_profiles(scores: DataFrame) -> DataFrame:
     """Each agency's strength on every measure of :func:`artist_power`, as a fraction of that week's leading agency."""
     measures = ("subscribers", "views", "pageviews", "chart")

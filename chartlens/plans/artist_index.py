@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
-from chartlens.core.scratch import materialize
+from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.operators import artist_index, metrics, points
 from chartlens.operators.roster import index_pool
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import INDEX, SCORING, IndexRules, ScoringRules
 from chartlens.session import run_concurrently
-from chartlens.sources.dated_tables import DatedCsv
+from chartlens.sources.partitioned import DatedCsv
 
 RANKED_DAY = """
     as_of date, artist_name string, sub_agency string, chart_points bigint, platforms_hit int,
@@ -36,6 +36,12 @@ def _contenders(work: Workspace, days: Calendar, rules: IndexRules) -> DataFrame
     return materialize(artist_index.contenders(score_pool(work, days, rules.scoring), rules))
 
 
+def index_history(work: Workspace, rules: IndexRules = INDEX) -> DataFrame:
+    """The members of every day, worked out from the first."""
+    ranked = _contenders(work, work.ranking_days(), rules)
+    return artist_index.members(ranked, artist_index.member_lists(ranked, rules=rules))
+
+
 def members_in_force(work: Workspace, days: Calendar, rules: IndexRules = INDEX) -> DataFrame:
     """For each of the days, as ``snapshot_date``, every ``artist_name`` on the newest index list up to it."""
     last = max(days, default=date.min)
@@ -55,12 +61,13 @@ def publish_index(work: Workspace, days: Calendar, rules: IndexRules = INDEX) ->
     changelog = artist_index.changelog(lists, ranked, _pool(work), rules)
     run_concurrently(
         work.spark,
-        lambda: work.write_dated_csv("index_members", members, "as_of", order=["index_rank"]),
-        lambda: work.write_dated_csv("index_changelog", changelog, "as_of"),
+        lambda: work.write_dated_csv("index_members", members, "as_of", order=["index_rank"], days=days),
+        lambda: work.write_dated_csv("index_changelog", changelog, "as_of", days=days),
     )
     return members
 
 
+@frees_scratch
 def artist_chart_momentum(
     spark: SparkSession, data_dir: str, as_of: date | None = None, rules: ScoringRules = SCORING
 ) -> DataFrame:
@@ -69,6 +76,7 @@ def artist_chart_momentum(
     return points.artist_momentum(work.chart_rows(), _pool(work), work.ranking_days(as_of), rules)
 
 
+@frees_scratch
 def pool_composite_scores(
     spark: SparkSession, data_dir: str, as_of: date | None = None, rules: ScoringRules = SCORING
 ) -> DataFrame:
@@ -77,6 +85,7 @@ def pool_composite_scores(
     return artist_index.rank_pool(score_pool(work, work.ranking_days(as_of), rules), rules)
 
 
+@frees_scratch
 def index_rebalance(
     spark: SparkSession,
     data_dir: str,
@@ -90,6 +99,7 @@ def index_rebalance(
     return members.selectExpr("as_of", "index_rank", "artist_name", "sub_agency", "pool_rank", "score", "is_new")
 
 
+@frees_scratch
 def index_membership_changes(spark: SparkSession, data_dir: str, rules: IndexRules = INDEX) -> DataFrame:
     """Log who entered and who left the index on each day."""
     work = Workspace(spark, data_dir)
@@ -97,6 +107,7 @@ def index_membership_changes(spark: SparkSession, data_dir: str, rules: IndexRul
     return artist_index.changes(lists).withColumn("pool_size", _pool(work).agg(F.count("*")).scalar())
 
 
+@frees_scratch
 def agency_label_rollup(
     spark: SparkSession, data_dir: str, statuses: Sequence[str] | None = None, rules: IndexRules = INDEX
 ) -> DataFrame:

@@ -1,27 +1,31 @@
-"""Jobs that measure audiences: growth, engagement, composite power scores and alerts."""
+"""Jobs that measure audiences: growth, engagement and alerts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlens.core.scratch import frees_scratch
 from chartlens.core.snapshots import current_figures
-from chartlens.operators import metrics, power, videos
+from chartlens.operators import metrics, videos
 from chartlens.plans.views import publish_artist_view
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import ALERTS, VIDEOS, AlertRules, VideoRules
 from chartlens.schemas import TABLES
 
 
+@frees_scratch
 def artist_daily_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each artist snapshot beside the artist's previous one, also as the view ``v_artist_daily_with_lag``."""
     snapshots = Workspace(spark, data_dir).current("artist_daily")
     return publish_artist_view("v_artist_daily_with_lag", snapshots)
 
 
+@frees_scratch
 def artist_delta_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each artist's change over exactly seven days, also as the view ``v_artist_metrics_7d``."""
     snapshots = Workspace(spark, data_dir).current("artist_daily")
     return publish_artist_view("v_artist_metrics_7d", snapshots)
 
 
+@frees_scratch
 def agency_power_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each agency's audience per day, also as the view ``v_agency_power_daily``."""
     rows = Workspace(spark, data_dir).table("artist_daily")
@@ -29,59 +33,44 @@ def agency_power_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_artist_view("v_agency_power_daily", snapshots)
 
 
+@frees_scratch
 def artist_growth_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each artist's 28-day gains, weekly growth and views per subscriber."""
     return metrics.artist_growth(Workspace(spark, data_dir).artist_days())
 
 
+@frees_scratch
 def engagement_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each video's new likes and comments to its new views over 7 and 28 days."""
     return metrics.engagement_rates(Workspace(spark, data_dir).video_days())
 
 
+@frees_scratch
 def classify_music_videos(spark: SparkSession, data_dir: str, rules: VideoRules = VIDEOS) -> DataFrame:
     """Decide which stored videos count as music videos, and score how fast they gather views."""
     judged = videos.classify(Workspace(spark, data_dir).video_days(), rules)
     return judged.selectExpr("snapshot_date", "video_id", "mv_title", "excluded", "eligible", "velocity")
 
 
+@frees_scratch
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper quantiles of video views per agency and day, as yardsticks for one video."""
     return videos.view_quantiles(Workspace(spark, data_dir).video_days())
 
 
+@frees_scratch
 def launch_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how steady each artist's first-week views are from release to release."""
     return metrics.launch_stability(Workspace(spark, data_dir).video_days())
 
 
-def artist_power_score(spark: SparkSession, data_dir: str, method: str = "min_max") -> DataFrame:
-    """Score every artist weekly, half by size and half by momentum, scaled by ``min_max`` or ``z_score``."""
-    work = Workspace(spark, data_dir)
-    return power.artist_power(work.artist_days(), work.entries(), method)
-
-
-def agency_power_score(spark: SparkSession, data_dir: str, method: str = "min_max") -> DataFrame:
-    """Add artist scores up per agency each week, beside the total of its three strongest artists."""
-    return power.agency_power(artist_power_score(spark, data_dir, method))
-
-
-def agency_radar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the agencies weekly on subscribers, views, page views and charts, each from 0 to 1 for a radar chart."""
-    return power.agency_profiles(artist_power_score(spark, data_dir))
-
-
-def three_layer_score(spark: SparkSession, data_dir: str, method: str = "min_max") -> DataFrame:
-    """Score every artist weekly on reach, engagement and affinity."""
-    work = Workspace(spark, data_dir)
-    return power.three_layers(work.artist_days(), work.video_days(), method)
-
-
+@frees_scratch
 def threshold_alerts(spark: SparkSession, data_dir: str, rules: AlertRules = ALERTS) -> DataFrame:
     """Raise alerts for subscriber milestones, unusual weekly growth and page-view surges."""
     return metrics.alerts(Workspace(spark, data_dir).artist_days(), rules)
 
 
+@frees_scratch
 def organic_attention_spikes(spark: SparkSession, data_dir: str, rules: AlertRules = ALERTS) -> DataFrame:
     """Tell page-view surges that follow a release or an upload from those that arise without promotion."""
     work = Workspace(spark, data_dir)
@@ -90,6 +79,7 @@ def organic_attention_spikes(spark: SparkSession, data_dir: str, rules: AlertRul
     return metrics.attention_spikes(work.artist_days(), releases.union(uploads), rules)
 
 
+@frees_scratch
 def power_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each listed agency's total subscribers with its share price."""
     work = Workspace(spark, data_dir)

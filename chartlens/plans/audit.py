@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.core.frames import union_all
+from chartlens.core.scratch import frees_scratch
 from chartlens.core.storage import literal_rows
 from chartlens.operators import audit
 from chartlens.plans.workspace import Workspace
@@ -31,12 +32,14 @@ def publish_audit(work: Workspace, day: date) -> None:
     work.write_dated_csv("audit", audit.with_warning(counts), "audit_date", order=["dataset"])
 
 
+@frees_scratch
 def collection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each dataset delivered on every calendar day, showing absent days."""
     work = Workspace(spark, data_dir)
     return _audit_history({name: work.table(name) for name in SNAPSHOT_TABLES})
 
 
+@frees_scratch
 def empty_feed_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of days on which a required feed is absent or the artist snapshot has no subscriber figures."""
     work = Workspace(spark, data_dir)
@@ -45,6 +48,7 @@ def empty_feed_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.with_warning(counts).select("audit_date", "warning").dropna()
 
 
+@frees_scratch
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late each dataset's rows land and settle, to learn how many past days a rerun has to cover."""
     work = Workspace(spark, data_dir)
@@ -54,6 +58,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def master_data_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """List shared IDs, ambiguous names and broken links in the master tables, for their keepers to fix."""
     work = Workspace(spark, data_dir)

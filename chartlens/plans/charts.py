@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.core.frames import union_all
-from chartlens.core.scratch import materialize
+from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.operators import attribution, charts
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import STORE
@@ -34,6 +34,7 @@ _ENTRY_COLUMNS = (
 )
 
 
+@frees_scratch
 def unified_chart_entries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the three chart layouts as one long table, with points for every place."""
     work = Workspace(spark, data_dir, output_dir)
@@ -41,6 +42,7 @@ def unified_chart_entries(spark: SparkSession, data_dir: str, output_dir: str |
     return work.write_dated_table("chart_entries", entries).read().selectExpr(*_ENTRY_COLUMNS)
 
 
+@frees_scratch
 def chart_share_by_country(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each agency's share of every store chart per day."""
     work = Workspace(spark, data_dir, output_dir)
@@ -49,6 +51,7 @@ def chart_share_by_country(spark: SparkSession, data_dir: str, output_dir: str |
     return shares
 
 
+@frees_scratch
 def chart_share_by_agency(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each agency's share of every issue of the streaming and the weekly genre charts."""
     work = Workspace(spark, data_dir, output_dir)
@@ -62,31 +65,43 @@ def chart_share_by_agency(spark: SparkSession, data_dir: str, output_dir: str |
     return shares
 
 
+@frees_scratch
 def genre_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each country's store charts the tracked genre holds per day."""
     return charts.genre_shares(Workspace(spark, data_dir).current("apple_chart"))
 
 
+@frees_scratch
 def country_rank_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each track's rank in Japan, Korea and the United States, keeping tracks absent from a country."""
     return charts.rank_gaps(Workspace(spark, data_dir).current("apple_chart"))
 
 
+@frees_scratch
+def market_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find which countries chart new tracks first, how long the others take to follow, and what never crosses over."""
+    return charts.lead_and_lag(Workspace(spark, data_dir).current("apple_chart"))
+
+
+@frees_scratch
 def stale_chart_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which a store chart only repeated itself, to learn how often the feed really updates."""
     return charts.stale_issues(Workspace(spark, data_dir).current("apple_chart"))
 
 
+@frees_scratch
 def chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each track's store-chart history into unbroken runs, with length, peak and re-entries."""
     return charts.runs(Workspace(spark, data_dir).table("apple_chart"))
 
 
+@frees_scratch
 def approx_charted_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different tracks and artists each agency places per country, by week and overall."""
     return charts.estimated_reach(Workspace(spark, data_dir).current("apple_chart"))
 
 
+@frees_scratch
 def reattribute_chart_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all chart history as today's roster and crosswalk credit it, and list the rows whose credit changes."""
     work = Workspace(spark, data_dir, output_dir)

@@ -1,7 +1,8 @@
 """Jobs that turn landed provider responses into the day's snapshots.
 
 Each ``publish_...`` step sets bad responses aside under ``quarantine/``, writes its rows as CSV per date and returns
-them in full. The jobs run a step for one ``run_date``, or for every run that has landed.
+them in full. The jobs run a step for one ``run_date``, or for every run that has landed. A run that now yields no rows
+leaves its date empty.
 """
 
 from collections.abc import Callable
@@ -10,7 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlens.core.scratch import materialize
+from chartlens.core.calendar import Calendar
+from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.errors import MissingInputError
 from chartlens.operators import attribution, charts, feeds, roster, videos
 from chartlens.plans.workspace import Workspace
@@ -18,35 +20,39 @@ from chartlens.rules import STREAMING, VIDEOS, WEEKLY, VideoRules
 from chartlens.schemas import ISSUE_KEY
 from chartlens.session import run_concurrently
 from chartlens.sources import responses
-from chartlens.sources.dated_tables import DatedCsv
+from chartlens.sources.partitioned import DatedCsv
 
 
-def _collect(work: Workspace, name: str, rows: Callable[[], DataFrame], rejects: DataFrame) -> DataFrame:
-    """Compute a step's rows once, for all that is written from them, while its rejects go to quarantine."""
-    collected, _ = run_concurrently(
-        work.spark,
-        lambda: materialize(rows()),
-        lambda: work.write_dated_table(f"quarantine/{name}", rejects, "run_date"),
-    )
-    return collected
+def _collect(
+    work: Workspace, name: str, rows: Callable[[], DataFrame], fetched: DataFrame, unusable: DataFrame | None = None
+) -> tuple[DataFrame, Calendar]:
+    """A step's rows, computed once for all that is written from them, and the runs that fetched its responses.
 
+    Meanwhile the bad responses go to quarantine, along with any good ones that are ``unusable``.
+    """
 
-def _bad_responses(landed: DataFrame, *feed_names: str) -> DataFrame:
-    return responses.rejected(responses.of_feeds(landed, *feed_names))
+    def set_aside() -> Calendar:
+        runs, rejects = Calendar.of(fetched, "run_date"), responses.rejected(fetched)
+        rejects = rejects if unusable is None else rejects.unionByName(unusable)
+        work.write_dated_table(f"quarantine/{name}", rejects, "run_date", runs)
+        return runs
+
+    collected, runs = run_concurrently(work.spark, lambda: materialize(rows()), set_aside)
+    return collected, runs
 
 
 def publish_country_charts(work: Workspace, landed: DataFrame) -> DataFrame:
     """Publish the store charts, credited through the roster's store IDs, and their agency shares."""
-    rows = _collect(
+    rows, runs = _collect(
         work,
         "apple_chart",
         lambda: attribution.by_store_id(feeds.country_chart_rows(landed), work.table("artists")),
-        _bad_responses(landed, "country_chart"),
+        responses.of_feeds(landed, "country_chart"),
     )
     run_concurrently(
         work.spark,
-        lambda: work.write_dated_csv("apple_chart", rows, order=["chart_id", "chart_rank"]),
-        lambda: work.write_dated_csv("apple_chart_summary", charts.country_chart_shares(rows)),
+        lambda: work.write_dated_csv("apple_chart", rows, order=["chart_id", "chart_rank"], days=runs),
+        lambda: work.write_dated_csv("apple_chart_summary", charts.country_chart_shares(rows), days=runs),
     )
     return rows
 
@@ -57,16 +63,16 @@ def _credited(work: Workspace, rows: DataFrame, platform: str) -> DataFrame:
 
 def publish_daily_charts(work: Workspace, landed: DataFrame) -> DataFrame:
     """Publish the streaming charts, credited through the crosswalk, and their agency shares."""
-    rows = _collect(
+    rows, runs = _collect(
         work,
         "line_chart",
         lambda: _credited(work, feeds.daily_chart_rows(landed), STREAMING),
-        _bad_responses(landed, "daily_chart"),
+        responses.of_feeds(landed, "daily_chart"),
     )
     run_concurrently(
         work.spark,
-        lambda: work.write_dated_csv("line_chart", rows, order=["chart_id", "list_position"]),
-        lambda: work.write_dated_csv("line_chart_summary", charts.genre_chart_shares(rows, ISSUE_KEY)),
+        lambda: work.write_dated_csv("line_chart", rows, order=["chart_id", "list_position"], days=runs),
+        lambda: work.write_dated_csv("line_chart_summary", charts.genre_chart_shares(rows, ISSUE_KEY), days=runs),
     )
     return rows
 
@@ -74,38 +80,34 @@ def publish_daily_charts(work: Workspace, landed: DataFrame) -> DataFrame:
 def publish_weekly_charts(work: Workspace, landed: DataFrame) -> DataFrame:
     """Publish the weekly charts and their agency shares.
 
-    A run may refetch one programme's old issue, so it replaces single issues and not whole broadcast dates.
+    A run may refetch one programme's old issue, so it replaces single issues and not whole broadcast dates. An
+    issue keeps the ``file_id`` it came from, so running an older day again never brings an older copy back.
     """
-    rows = _collect(
+    rows, _ = _collect(
         work,
         "weekly_chart",
         lambda: _credited(work, feeds.weekly_chart_rows(landed), WEEKLY),
-        _bad_responses(landed, "weekly_issue"),
-    )
-
-    def replace_issues(name: str, issues: DataFrame) -> None:
-        DatedCsv(work.output / name, issues.schema).upsert(issues, ISSUE_KEY)
-
-    run_concurrently(
-        work.spark,
-        lambda: replace_issues("weekly_chart", rows),
-        lambda: replace_issues("weekly_chart_summary", charts.genre_chart_shares(rows, ISSUE_KEY)),
+        responses.of_feeds(landed, "weekly_issue"),
     )
+    issues = DatedCsv(work.output / "weekly_chart", rows.schema)
+    issues.upsert(rows, ISSUE_KEY, version="file_id")
+    work.write_dated_csv("weekly_chart_summary", charts.genre_chart_shares(issues.read(Calendar.of(rows)), ISSUE_KEY))
     return rows
 
 
 def publish_share_prices(work: Workspace, landed: DataFrame) -> DataFrame:
     """Publish the listed agencies' prices. Some may lack one, but if all do, the feed is broken and this raises."""
     quotes = materialize(feeds.price_responses(landed))
-    rows = _collect(
+    rows, runs = _collect(
         work,
         "stock_daily",
         lambda: feeds.share_price_rows(quotes, work.table("agencies")),
-        _bad_responses(landed, "price_bars").unionByName(quotes.where("reason IS NOT NULL").drop("price")),
+        responses.of_feeds(landed, "price_bars"),
+        quotes.where("reason IS NOT NULL").drop("price"),
     )
     if rows.isEmpty():
         raise MissingInputError("no listed agency has a price")
-    work.write_dated_csv("stock_daily", rows)
+    work.write_dated_csv("stock_daily", rows, days=runs)
     return rows
 
 
@@ -113,13 +115,13 @@ def publish_artist_snapshots(work: Workspace, landed: DataFrame, pageviews_every
     """Publish every roster artist's channel counters and page views. An empty roster raises."""
     if work.table("artists").isEmpty():
         raise MissingInputError("the artist roster is empty")
-    rows = _collect(
+    rows, runs = _collect(
         work,
         "artist_daily",
         lambda: roster.artist_snapshots(landed, work.current("artists"), pageviews_every_day),
-        _bad_responses(landed, "channel_stats", "pageviews"),
+        responses.of_feeds(landed, "channel_stats", "pageviews"),
     )
-    work.write_dated_csv("artist_daily", rows)
+    work.write_dated_csv("artist_daily", rows, days=runs)
     return rows
 
 
@@ -135,16 +137,17 @@ def publish_video_selections(work: Workspace, landed: DataFrame, rules: VideoRul
         lists = videos.channel_lists(listings, feeds.video_details(landed), rules)
         return videos.artist_lists(lists, roster.real_artists(work.current("artists")))
 
-    rejects = _bad_responses(landed, "channel_uploads", "channel_top", "video_details")
-    rows = _collect(work, "video_daily", selections, rejects)
+    fetched = responses.of_feeds(landed, "channel_uploads", "channel_top", "video_details")
+    rows, runs = _collect(work, "video_daily", selections, fetched)
     run_concurrently(
         work.spark,
-        lambda: work.write_dated_csv("video_daily", rows),
+        lambda: work.write_dated_csv("video_daily", rows, days=runs),
         lambda: work.write_report("video_list_sizes", videos.list_sizes(rows)),
     )
     return rows
 
 
+@frees_scratch
 def collect_country_charts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
@@ -153,6 +156,7 @@ def collect_country_charts(
     return publish_country_charts(work, work.landed(run_date)).drop("feed_updated")
 
 
+@frees_scratch
 def collect_daily_charts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
@@ -162,14 +166,16 @@ def collect_daily_charts(
     return rows.drop("score", "like_count", "artist_image_url", "album_image_url", "sub_agency")
 
 
+@frees_scratch
 def collect_weekly_charts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Turn weekly-chart responses, refetches and backfills included, into one credited issue per broadcast."""
     work = Workspace(spark, data_dir, output_dir)
-    return publish_weekly_charts(work, work.landed(run_date)).drop("sub_agency")
+    return publish_weekly_charts(work, work.landed(run_date)).drop("sub_agency", "file_id")
 
 
+@frees_scratch
 def collect_share_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
@@ -178,6 +184,7 @@ def collect_share_prices(
     return publish_share_prices(work, work.landed(run_date)).drop("market", "exchange_name", "quote_symbol")
 
 
+@frees_scratch
 def collect_artist_snapshots(
     spark: SparkSession,
     data_dir: str,
@@ -190,6 +197,7 @@ def collect_artist_snapshots(
     return publish_artist_snapshots(work, work.landed(run_date), pageviews_every_day)
 
 
+@frees_scratch
 def collect_video_selections(
     spark: SparkSession,
     data_dir: str,
@@ -203,6 +211,7 @@ def collect_video_selections(
     return rows.drop("sub_agency", "url", "thumbnail_url", "category_id")
 
 
+@frees_scratch
 def collect_weekly_pageviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
@@ -218,27 +227,32 @@ def collect_weekly_pageviews(
     return views
 
 
+@frees_scratch
 def flatten_video_details(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Turn video-detail responses into one typed row per video and day."""
     work = Workspace(spark, data_dir, output_dir)
     landed = work.landed(run_date)
-    work.write_dated_table("quarantine/video_details", _bad_responses(landed, "video_details"), "run_date")
+    rejects = responses.rejected(responses.of_feeds(landed, "video_details"))
+    work.write_dated_table("quarantine/video_details", rejects, "run_date")
     return feeds.video_details(landed)
 
 
+@frees_scratch
 def flatten_channel_stats(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Turn channel-statistics responses into one typed row per channel and day, on the roster or not."""
     return feeds.channel_stats(Workspace(spark, data_dir).landed(run_date)).drop("file_id")
 
 
+@frees_scratch
 def flatten_video_listings(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """List every video in each channel's newest and most-viewed listings per day, in the provider's order."""
     landed = Workspace(spark, data_dir).landed(run_date)
     return feeds.video_listings(landed, "channel_uploads").union(feeds.video_listings(landed, "channel_top"))
 
 
+@frees_scratch
 def hot_videos_per_channel(
     spark: SparkSession, data_dir: str, run_date: date | None = None, rules: VideoRules = VIDEOS
 ) -> DataFrame:
@@ -250,10 +264,11 @@ def hot_videos_per_channel(
     )
 
 
+@frees_scratch
 def response_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Count failed, malformed and recovered responses per run and feed, and quarantine the bad ones."""
     work = Workspace(spark, data_dir, output_dir)
     fetched = work.landed(run_date).where(~F.col("feed").startswith("csv_"))
-    return _collect(work, "responses", lambda: responses.health(fetched), responses.rejected(fetched))
+    return _collect(work, "responses", lambda: responses.health(fetched), fetched)[0]

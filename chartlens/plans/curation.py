@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
-from chartlens.core.scratch import materialize
+from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.operators import charts, clusters, roster, similarity, tracks
 from chartlens.plans.workspace import Workspace
 from chartlens.schemas import CHART_TABLES
@@ -16,12 +16,14 @@ def _as_report(work: Workspace, name: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
+@frees_scratch
 def store_id_candidates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List store search hits for the roster artists that lack a store ID."""
     work = Workspace(spark, data_dir, output_dir)
     return _as_report(work, "store_id_candidates", roster.store_id_candidates(work.landed(), work.current("artists")))
 
 
+@frees_scratch
 def channel_id_candidates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List channel search hits for the roster artists that lack a channel ID."""
     work = Workspace(spark, data_dir, output_dir)
@@ -29,6 +31,7 @@ def channel_id_candidates(spark: SparkSession, data_dir: str, output_dir: str |
     return _as_report(work, "channel_id_candidates", candidates)
 
 
+@frees_scratch
 def seed_track_candidates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, chart_dates: int = 3
 ) -> DataFrame:
@@ -40,12 +43,14 @@ def seed_track_candidates(
     return _as_report(work, "seed_track_candidates", seeds).drop("sub_agency")
 
 
+@frees_scratch
 def fuzzy_artist_candidates(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
     """Offer the three nearest roster names for each unmatched artist ID whose spelling is slightly off."""
     work = Workspace(spark, data_dir)
     return similarity.nearest_names(work.table("artist_crosswalk"), work.table("artists"), max_distance)
 
 
+@frees_scratch
 def artist_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the provider IDs that were ever credited to the same artist, and flag groups with conflicting owners."""
     work = Workspace(spark, data_dir)
@@ -53,6 +58,7 @@ def artist_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.identity_clusters(work.table("artist_crosswalk"), charted)
 
 
+@frees_scratch
 def track_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find different songs that share one hashed track ID because match keys drop non-Latin text."""
     return tracks.id_collisions(tracks.charted_titles(Workspace(spark, data_dir).entries()))

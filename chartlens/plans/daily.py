@@ -13,22 +13,22 @@ from time import monotonic
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
 from chartlens.core.frames import union_all
-from chartlens.core.scratch import materialize
+from chartlens.core.scratch import frees_scratch, materialize, scratch_scope
 from chartlens.core.storage import literal_rows, no_rows
 from chartlens.operators import identity
 from chartlens.plans import collection, masters
 from chartlens.plans.artist_index import publish_index
 from chartlens.plans.audit import publish_audit
+from chartlens.plans.day_workspace import DayWorkspace, take_inventory
 from chartlens.plans.report import publish_report
 from chartlens.plans.songs import publish_song_lists
-from chartlens.plans.workspace import DayWorkspace, Workspace
-from chartlens.rules import WEEKLY
+from chartlens.plans.workspace import Workspace
 from chartlens.schemas import ISSUE_KEY, SNAPSHOT_TABLES
 from chartlens.session import run_concurrently
+from chartlens.sources.state import SavedTable
 
 logger = logging.getLogger(__name__)
 
@@ -56,34 +56,11 @@ _COLLECTORS = {
 }
 
 
-class ChartHistory:
-    """The sightings in all chart history, of which the bulk is read only once however many days are run.
-
-    A run adds daily charts only on its own date, so those from before the first run are settled. Weekly issues of any
-    age can be fetched again.
-    """
-
-    def __init__(self, first_run: date) -> None:
-        self._is_settled = (F.col("platform") != WEEKLY) & (F.col("snapshot_date") < first_run)
-        self._settled: DataFrame | None = None
-
-    def settled(self, work: Workspace) -> DataFrame:
-        """The sightings that no run can change."""
-        if self._settled is None:
-            self._settled = materialize(identity.sightings(work.entries().where(self._is_settled)))
-        return self._settled
-
-    def sightings(self, work: Workspace) -> DataFrame:
-        """All sightings, as the charts stand now."""
-        return self.settled(work).unionByName(materialize(identity.sightings(work.entries().where(~self._is_settled))))
-
-
 class DailyRun:
     """One day's stages. A stage that fails is recorded, and the later ones go on with the tables as they are."""
 
-    def __init__(self, work: DayWorkspace, history: ChartHistory) -> None:
+    def __init__(self, work: DayWorkspace) -> None:
         self.work = work
-        self.history = history
         self.errors: dict[str, str | None] = {}
 
     def run(self) -> list[DataFrame]:
@@ -92,7 +69,6 @@ class DailyRun:
         try:
             self._together(
                 **{f"collect_{name}": partial(self._collect, name) for name in _COLLECTORS},
-                read_chart_history=lambda: self.history.settled(work),
                 agency_logos=lambda: masters.update_agency_logos(work),
             )
             self._update_masters()
@@ -112,7 +88,7 @@ class DailyRun:
 
     def _update_masters(self) -> None:
         work = self.work
-        [seen] = self._together(mine_ids=lambda: self.history.sightings(work))
+        [seen] = self._together(mine_ids=work.sightings)
         if seen is None:
             seen = identity.sightings(work.entries().limit(0))
 
@@ -162,6 +138,7 @@ def _list_entries(name: str, rows: DataFrame, rank: str, member: str) -> DataFra
     return rows.selectExpr("as_of", f"'{name}' AS list_name", f"{rank} AS list_rank", f"{member} AS member", "score")
 
 
+@frees_scratch
 def daily_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -170,22 +147,25 @@ def daily_refresh(
     last_day: date = date.max,
 ) -> DataFrame:
     """Run the daily cycle for every day on which store charts landed, or a range of them, and return its lists."""
-    work = Workspace(spark, data_dir, output_dir)
+    work = Workspace(spark, data_dir, output_dir, optional=SNAPSHOT_TABLES)
     landed_days = Calendar.of(work.landed().where("feed = 'country_chart'"), "run_date")
     days = [day for day in landed_days if first_day <= day <= last_day]
-    history, entries = ChartHistory(min(days, default=last_day)), []
+    inventory, entries = take_inventory(work) if days else {}, []
     for day in days:
-        entries += DailyRun(DayWorkspace(spark, data_dir, work.output.path, day), history).run()
+        with scratch_scope() as keep:
+            entries += map(keep, DailyRun(DayWorkspace(spark, data_dir, work.output.path, day, inventory)).run())
     return union_all(entries) if entries else no_rows(spark, _LIST_ENTRY)
 
 
+@frees_scratch
 def archive_collected_rows(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Append what the daily runs collected to the data folder's snapshot tables, where all other jobs find it.
 
     Each table has to be a folder of files. Rows that are there already are skipped; the result counts the others.
     Appending removes nothing, so a weekly issue that was refetched with fewer places keeps its surplus ones there.
     """
-    collected, stored = DayWorkspace(spark, data_dir, output_dir, date.max), Workspace(spark, data_dir)
+    collected = DayWorkspace(spark, data_dir, output_dir, date.max)
+    stored = Workspace(spark, data_dir, optional=SNAPSHOT_TABLES)
 
     def archive(name: str) -> DataFrame:
         revised = collected.revised_days(name).contains()
@@ -195,3 +175,12 @@ def archive_collected_rows(spark: SparkSession, data_dir: str, output_dir: str)
         return rows.selectExpr(f"'{name}' AS dataset", "count(*) AS appended")
 
     return union_all(run_concurrently(spark, *(partial(archive, name) for name in SNAPSHOT_TABLES)))
+
+
+@frees_scratch
+def expired_editions(spark: SparkSession, data_dir: str, output_dir: str, keep_runs: int = 14) -> DataFrame:
+    """List the saved editions that a retention policy may remove, if only the last ``keep_runs`` runs need a rerun."""
+    state = Workspace(spark, data_dir, output_dir).output / "state"
+    tables = {name: SavedTable(state / name, schema="") for name in state.names()}
+    expired = [(name, edition.path) for name, table in tables.items() for edition in table.expired(keep_runs)]
+    return spark.createDataFrame(expired, "table_name string, folder string")

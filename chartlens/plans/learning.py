@@ -4,6 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.core.scratch import frees_scratch
 from chartlens.core.snapshots import current_figures, newest_date
 from chartlens.learning import chart_survival, cross_script, segments, view_forecast
 from chartlens.plans.workspace import Workspace
@@ -18,6 +19,7 @@ def _publish(work: Workspace, name: str, model: PipelineModel | None, quality: D
     run_concurrently(work.spark, *steps)
 
 
+@frees_scratch
 def forecast_weekly_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast each video's views over the last stored week from what was known before it."""
     work = Workspace(spark, data_dir, output_dir)
@@ -27,6 +29,7 @@ def forecast_weekly_views(spark: SparkSession, data_dir: str, output_dir: str |
     return forecasts
 
 
+@frees_scratch
 def predict_chart_survival(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict which tracks stayed on their store chart over the last stored week from what was known before it."""
     work = Workspace(spark, data_dir, output_dir)
@@ -36,6 +39,7 @@ def predict_chart_survival(spark: SparkSession, data_dir: str, output_dir: str |
     return chances
 
 
+@frees_scratch
 def artist_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = 5) -> DataFrame:
     """Group artists into peer segments by audience size, loyalty and output, and report the segments' centres."""
     work = Workspace(spark, data_dir, output_dir)
@@ -45,13 +49,14 @@ def artist_segments(spark: SparkSession, data_dir: str, output_dir: str | None =
     return segmented
 
 
+@frees_scratch
 def learn_cross_script_matches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_probability: float = 0.5
 ) -> DataFrame:
     """Propose roster artists for unmatched IDs spelt in kana, hangul or full-width letters."""
     work = Workspace(spark, data_dir, output_dir)
-    crosswalk = work.table("artist_crosswalk")
-    pairs = cross_script.candidates(crosswalk, work.table("track_crosswalk"), work.current("artists"), work.chart_rows())
+    crosswalk, roster = work.table("artist_crosswalk"), work.current("artists")
+    pairs = cross_script.candidates(crosswalk, work.table("track_crosswalk"), roster, work.chart_rows())
     model = cross_script.fit(pairs)
     _publish(work, "cross_script_matches", model, cross_script.quality(crosswalk, pairs, model, min_probability))
     return cross_script.proposals(pairs, model, min_probability)

@@ -6,11 +6,11 @@ Each ``update_...`` step saves a new edition of its table under ``state/``, whic
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlens.core.frames import union_all
-from chartlens.core.scratch import materialize
+from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.errors import InvalidInputError
 from chartlens.operators import identity, media, tracks, videos
 from chartlens.plans.workspace import Workspace
-from chartlens.schemas import MASTER_TABLES, TABLES
+from chartlens.schemas import GROWN_MASTERS, MASTER_TABLES, TABLES
 from chartlens.session import run_concurrently
 
 _ENTITIES = ("artist", "track")
@@ -84,57 +84,66 @@ def update_agency_logos(work: Workspace) -> DataFrame:
     return _save_enriched(work, "agencies", rows, "agency_logos", "count_if(filled) AS filled")
 
 
+@frees_scratch
 def mine_observed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every artist and track ID ever charted, with the dates it was seen and its latest names."""
     seen = materialize(identity.sightings(Workspace(spark, data_dir).entries()))
     return union_all(identity.observed_ids(seen, entity) for entity in _ENTITIES)
 
 
+@frees_scratch
 def match_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every artist spelling seen on a chart to the roster, refusing ambiguous matches."""
     work = Workspace(spark, data_dir)
     return identity.match_names(work.entries(), work.current("artists"))
 
 
+@frees_scratch
 def suggest_artist_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a roster artist for every charted artist ID, with the reason."""
     work = Workspace(spark, data_dir)
     return _suggestions(work, identity.sightings(work.entries())).drop("suggested_agency")
 
 
+@frees_scratch
 def merge_artist_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mine artist IDs from all chart history and merge them into the crosswalk without undoing confirmations."""
-    work = Workspace(spark, data_dir, output_dir)
+    work = Workspace(spark, data_dir, output_dir, optional=GROWN_MASTERS)
     return update_artist_crosswalk(work, identity.sightings(work.entries()))
 
 
+@frees_scratch
 def match_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a merge of the artist crosswalk: each charted ID's suggestion beside the status it would get."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, optional=GROWN_MASTERS)
     suggestions = materialize(_suggestions(work, identity.sightings(work.entries())))
     merged = identity.merge_artist_crosswalk(work.table("artist_crosswalk"), suggestions)
     return identity.review_queue(merged, suggestions)
 
 
+@frees_scratch
 def merge_track_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mine track IDs from all chart history and merge them into the crosswalk, inheriting artist and status."""
-    work = Workspace(spark, data_dir, output_dir)
+    work = Workspace(spark, data_dir, output_dir, optional=GROWN_MASTERS)
     seen = materialize(identity.sightings(work.entries()))
     update_artist_crosswalk(work, seen)
     return update_track_crosswalk(work, seen)
 
 
+@frees_scratch
 def match_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count crosswalk rows by kind, platform and match status."""
     work = Workspace(spark, data_dir)
     return union_all(identity.status_counts(work.table(f"{entity}_crosswalk"), entity) for entity in _ENTITIES)
 
 
+@frees_scratch
 def canonical_track_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the providers' track IDs into canonical tracks with stable hashed IDs."""
     return tracks.canonical_groups(Workspace(spark, data_dir).table("track_crosswalk"))
 
 
+@frees_scratch
 def suggest_track_video(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the video that best represents each track, preferring official music videos."""
     work = Workspace(spark, data_dir)
@@ -142,9 +151,10 @@ def suggest_track_video(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggested.select("track_id", "video_id", "score")
 
 
+@frees_scratch
 def merge_track_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the tracks known from the crosswalk into the track master, keeping curated values and filling gaps."""
-    return update_track_master(Workspace(spark, data_dir, output_dir)).selectExpr(
+    return update_track_master(Workspace(spark, data_dir, output_dir, optional=["tracks"])).selectExpr(
         "track_id",
         "artist_name_en",
         "track_name",
@@ -162,6 +172,7 @@ def merge_track_master(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
+@frees_scratch
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how well platforms, videos and artwork cover the track master, and how many videos each list holds."""
     work = Workspace(spark, data_dir)
@@ -169,24 +180,28 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.coverage(work.table("tracks")).union(lists.selectExpr("'selection'", "selection", "videos"))
 
 
+@frees_scratch
 def enrich_artist_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the roster's images from the newest streaming chart and channel thumbnails."""
     rows = update_artist_images(Workspace(spark, data_dir, output_dir))
     return rows.select("row_id", "artist_name_en", "image_url", "image_source", "changed")
 
 
+@frees_scratch
 def enrich_track_artwork(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the track master's artwork from the newest store and streaming charts."""
     rows = update_track_artwork(Workspace(spark, data_dir, output_dir))
     return rows.select("track_id", "artwork_url", "artwork_source", "changed")
 
 
+@frees_scratch
 def enrich_agency_logos(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every agency a row, and fill missing logos from landed article summaries."""
     rows = update_agency_logos(Workspace(spark, data_dir, output_dir))
     return rows.select("agency", "logo_url", "logo_source", "notes", "filled")
 
 
+@frees_scratch
 def adopt_edited_master(spark: SparkSession, data_dir: str, output_dir: str, table: str, edited: str) -> DataFrame:
     """Make a hand-edited Parquet copy of a master table the edition that later jobs and daily runs start from."""
     if table not in MASTER_TABLES:

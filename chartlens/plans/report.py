@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
-from chartlens.core.scratch import materialize
+from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.core.snapshots import newest_date
 from chartlens.core.storage import Location
 from chartlens.functions.urls import thumbnail_url, watch_url
@@ -126,6 +126,7 @@ def publish_report(
     return target
 
 
+@frees_scratch
 def report_document(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: ReportRules = REPORT
 ) -> DataFrame:
@@ -146,6 +147,7 @@ def report_document(
     )
 
 
+@frees_scratch
 def artist_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all artists by subscribers on the newest snapshot, overall and within their agency."""
     work = Workspace(spark, data_dir)
@@ -153,12 +155,14 @@ def artist_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.artists_by_subscribers(snapshot, work.table("artists"), work.table("agencies"))
 
 
+@frees_scratch
 def agency_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank agencies by their artists' total subscribers on the newest snapshot."""
     work = Workspace(spark, data_dir)
     return leaderboards.agencies_by_subscribers(work.newest("artist_daily"), work.table("agencies"))
 
 
+@frees_scratch
 def trending_videos(spark: SparkSession, data_dir: str, rules: ReportRules = REPORT) -> DataFrame:
     """List the videos of the newest snapshot that gather views fastest for their age."""
     work = Workspace(spark, data_dir)
@@ -166,6 +170,7 @@ def trending_videos(spark: SparkSession, data_dir: str, rules: ReportRules = REP
     return ranked.selectExpr(*_VIDEO_COLUMNS, "view_count", *_VELOCITY_COLUMNS)
 
 
+@frees_scratch
 def most_viewed_videos(spark: SparkSession, data_dir: str, rules: ReportRules = REPORT) -> DataFrame:
     """List the most-viewed videos of the newest snapshot."""
     ranked = videos.most_viewed(Workspace(spark, data_dir).newest("video_daily"), rules)

@@ -5,10 +5,9 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
-from chartlens.core.scratch import materialize
+from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.core.snapshots import current_rows, newest_snapshot
 from chartlens.operators import media, metrics, points, songs, tracks
 from chartlens.plans.workspace import Workspace
@@ -60,13 +59,12 @@ def publish_song_lists(
 ) -> dict[str, DataFrame]:
     """Rank the named lists and write each as CSV per date."""
     lists = rank_songs(work, days, names, rules)
-    run_concurrently(
-        work.spark,
-        *(partial(work.write_dated_csv, f"{name}_songs", rows, "as_of", ["song_rank"]) for name, rows in lists.items()),
-    )
+    write = partial(work.write_dated_csv, date_column="as_of", order=["song_rank"], days=days)
+    run_concurrently(work.spark, *(partial(write, f"{name}_songs", rows) for name, rows in lists.items()))
     return lists
 
 
+@frees_scratch
 def top_songs(
     spark: SparkSession,
     data_dir: str,
@@ -80,6 +78,7 @@ def top_songs(
     return ranked.selectExpr(*_RANKED_SONG, "chart_points", "chart_norm", "youtube_views", "youtube_norm", "platforms")
 
 
+@frees_scratch
 def hot_songs(
     spark: SparkSession,
     data_dir: str,
@@ -94,12 +93,14 @@ def hot_songs(
     return ranked.selectExpr(*_RANKED_SONG, *momentum, "chart_norm", "youtube_norm")
 
 
+@frees_scratch
 def resolve_chart_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every credited chart title to a master track, or else give it a hashed ID."""
     work = Workspace(spark, data_dir)
     return tracks.resolve_titles(materialize(tracks.charted_titles(work.entries())), work.table("tracks"))
 
 
+@frees_scratch
 def track_chart_points(
     spark: SparkSession, data_dir: str, as_of: date | None = None, rules: ScoringRules = SCORING
 ) -> DataFrame:
@@ -111,6 +112,7 @@ def track_chart_points(
     return totals.withColumn("platforms", points.source_names("sources", rules)).drop("sources")
 
 
+@frees_scratch
 def track_breakout_signals(
     spark: SparkSession, data_dir: str, as_of: date | None = None, rules: ScoringRules = SCORING
 ) -> DataFrame:
@@ -121,6 +123,7 @@ def track_breakout_signals(
     return points.breakout_signals(dated, days, rules).drop("sources")
 
 
+@frees_scratch
 def comeback_trajectories(spark: SparkSession, data_dir: str, rules: ScoringRules = SCORING) -> DataFrame:
     """Follow each release's chart points week by week from its release date, to compare how comebacks rise and fade."""
     work = Workspace(spark, data_dir)
@@ -128,6 +131,7 @@ def comeback_trajectories(spark: SparkSession, data_dir: str, rules: ScoringRule
     return points.release_curves(points.dated_track_points(rows, master, Calendar.of(rows), rules), master)
 
 
+@frees_scratch
 def track_daily_counters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Map videos to tracks, and store each track's most-viewed video and its counters per day."""
     work = Workspace(spark, data_dir, output_dir)
@@ -135,12 +139,14 @@ def track_daily_counters(spark: SparkSession, data_dir: str, output_dir: str | N
     return work.write_dated_table("fact_track_daily", counters).read().selectExpr(*counters.columns)
 
 
+@frees_scratch
 def track_counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each track's 7- and 28-day gains and its weekly growth."""
     work = Workspace(spark, data_dir)
     return metrics.track_deltas(_counters(work.table("tracks"), work.table("video_daily")))
 
 
+@frees_scratch
 def track_display_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every active track the images and links that rankings and reports show beside it."""
     work = Workspace(spark, data_dir)

@@ -1,27 +1,56 @@
-"""Named views for people who query with SQL. They last as long as the Spark session."""
+"""Named views for people who query with SQL. Each is a Spark SQL statement over one table, ``{source}``."""
 
 from pyspark.sql import DataFrame
 
-from chartlens.core.snapshots import newest_snapshot
-from chartlens.operators import metrics
+from chartlens.sources.catalog import Catalog
+from chartlens.sources.warehouse import ARTIST_FACT, SONG_RANK_FACT
 
 ARTIST_VIEWS = {
-    "v_artist_daily_with_lag": metrics.with_previous_snapshot,
-    "v_artist_metrics_7d": metrics.weekly_deltas,
-    "v_agency_power_daily": metrics.agency_totals,
+    # Each snapshot beside the one before it, however old. A change of agency starts a new series.
+    "v_artist_daily_with_lag": """
+        SELECT snapshot_date, agency, artist_name, sub_agency, youtube_subscribers, youtube_total_views,
+            lag(youtube_subscribers) OVER series AS youtube_subscribers_prev,
+            lag(youtube_total_views) OVER series AS youtube_total_views_prev
+        FROM {source}
+        WINDOW series AS (PARTITION BY agency, artist_name ORDER BY snapshot_date)
+    """,
+    # Each snapshot's change over exactly seven days under the same, known agency.
+    "v_artist_metrics_7d": """
+        SELECT snapshot_date, agency, artist_name, sub_agency, youtube_subscribers, youtube_total_views,
+            wikipedia_pv_ja, wikipedia_pv_en,
+            if(agency IS NULL, NULL, youtube_subscribers - first(youtube_subscribers) OVER week_before)
+                AS subscribers_delta_7d,
+            if(agency IS NULL, NULL, youtube_total_views - first(youtube_total_views) OVER week_before)
+                AS views_delta_7d
+        FROM {source}
+        WINDOW week_before AS (
+            PARTITION BY agency, artist_name ORDER BY unix_date(snapshot_date) RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING
+        )
+    """,
+    # Each agency's artists, subscribers, views and page views per day.
+    "v_agency_power_daily": """
+        SELECT snapshot_date, agency, count(*) AS artist_count, sum(youtube_subscribers) AS youtube_subscribers,
+            sum(youtube_total_views) AS youtube_total_views,
+            sum(coalesce(wikipedia_pv_ja, 0) + coalesce(wikipedia_pv_en, 0)) AS wikipedia_pv
+        FROM {source}
+        GROUP BY snapshot_date, agency
+    """,
+}
+# The song lists of the newest date, taken over both kinds together.
+SONG_VIEWS = {
+    "v_song_rank_latest": "SELECT * FROM {source} WHERE snapshot_date = (SELECT max(snapshot_date) FROM {source})"
 }
-LATEST_SONG_RANKS = "v_song_rank_latest"
 
 
 def publish_artist_view(name: str, snapshots: DataFrame) -> DataFrame:
-    """Publish one of the ``ARTIST_VIEWS`` over artist snapshots, and return its rows."""
-    rows = ARTIST_VIEWS[name](snapshots)
+    """Publish one of the ``ARTIST_VIEWS`` over artist snapshots for this session, and return its rows."""
+    rows = snapshots.sparkSession.sql(ARTIST_VIEWS[name], source=snapshots)
     rows.createOrReplaceTempView(name)
     return rows
 
 
-def publish_views(artist_fact: DataFrame, song_rank_fact: DataFrame) -> None:
-    """Publish all views over the warehouse's facts."""
-    for name in ARTIST_VIEWS:
-        publish_artist_view(name, artist_fact)
-    newest_snapshot(song_rank_fact).createOrReplaceTempView(LATEST_SONG_RANKS)
+def publish_views(catalog: Catalog) -> None:
+    """Publish all views for good. They name the warehouse's facts, and so show every later load."""
+    for fact, views in ((ARTIST_FACT, ARTIST_VIEWS), (SONG_RANK_FACT, SONG_VIEWS)):
+        for name, query in views.items():
+            catalog.create_view(name, query.format(source=catalog.table(fact.name)))

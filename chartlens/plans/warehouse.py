@@ -1,5 +1,7 @@
-"""Jobs that load landed CSV files into the warehouse in ``output_dir``, and export history as CSV."""
+"""Jobs that load CSV files into the warehouse in ``output_dir``, publish it by name, and export history as CSV."""
 
+import re
+from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
@@ -8,19 +10,30 @@ from pyspark.sql import functions as F
 
 from chartlens.core.frames import conform, union_all
 from chartlens.core.ranking import number_rows
-from chartlens.core.scratch import materialize
-from chartlens.core.snapshots import newest_snapshot
-from chartlens.core.storage import Location, no_rows
+from chartlens.core.scratch import frees_scratch, materialize
+from chartlens.core.snapshots import current_rows, newest_snapshot
+from chartlens.core.storage import Location, literal_rows, no_rows
+from chartlens.errors import MissingInputError
 from chartlens.operators import songs
+from chartlens.plans.artist_index import index_history
+from chartlens.plans.day_workspace import DayWorkspace
 from chartlens.plans.songs import SONG_LISTS
-from chartlens.plans.views import publish_views
-from chartlens.plans.workspace import DayWorkspace, Workspace
-from chartlens.schemas import TABLES
+from chartlens.plans.views import ARTIST_VIEWS, SONG_VIEWS, publish_views
+from chartlens.plans.workspace import Workspace
+from chartlens.schemas import SNAPSHOT_TABLES, TABLES
 from chartlens.session import run_concurrently
 from chartlens.sources import warehouse
-from chartlens.sources.csv_files import land_folder, read_csv
-from chartlens.sources.dated_tables import DatedCsv
-from chartlens.sources.warehouse import Fact, Warehouse
+from chartlens.sources.catalog import Catalog
+from chartlens.sources.csv_files import DATED_FILE, land_folder, read_csv
+from chartlens.sources.partitioned import DatedCsv, DatedTable
+from chartlens.sources.warehouse import Fact, Warehouse, make_readable
+
+# The column of each artist view that the catalog's overview adds up.
+_SUBSCRIBER_COLUMNS = {
+    "v_artist_daily_with_lag": "youtube_subscribers_prev",
+    "v_artist_metrics_7d": "subscribers_delta_7d",
+    "v_agency_power_daily": "youtube_subscribers",
+}
 
 
 def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Workspace, Warehouse]:
@@ -28,9 +41,16 @@ def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[W
     return work, Warehouse(work.output, loaded_at=datetime.now(UTC))
 
 
-def _load(work: Workspace, store: Warehouse, fact: Fact, records: DataFrame | None = None) -> DataFrame:
-    history = work.table(fact.history) if fact.history else None
-    return store.load(fact, fact.records(work.landed()) if records is None else records, history)
+def _written(store: Warehouse, fact: Fact) -> DataFrame:
+    """A fact's rows after a write, which its name in the catalog, if it has one, then shows too."""
+    rows = store.table(fact).read()
+    Catalog.of(store.folder).refresh([(fact.name, rows.schema)])
+    return rows
+
+
+def _load(work: Workspace, store: Warehouse, fact: Fact) -> DataFrame:
+    store.load_landed(fact, work.landed(), work.table)
+    return _written(store, fact)
 
 
 def _key_first(columns: list[str], key: tuple[str, ...]) -> list[str]:
@@ -38,18 +58,18 @@ def _key_first(columns: list[str], key: tuple[str, ...]) -> list[str]:
 
 
 def _load_with_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None, fact: Fact) -> DataFrame:
-    """Load one fact, and return all its rows with what the load did to each: inserted, updated or kept."""
+    """Load one fact, and return all its rows with what loads last did to each: inserted, updated or kept."""
     work, store = _open(spark, data_dir, output_dir)
     fact.check_delivery(work.landed())
-    outcomes = _load(work, store, fact)
-    rows = store.table(fact).read().join(outcomes, list(fact.key), "left")
-    return rows.selectExpr(*_key_first(list(fact.types), fact.key), "coalesce(outcome, 'kept') AS outcome")
+    return _load(work, store, fact).select(*_key_first(list(fact.types), fact.key), "outcome")
 
 
+@frees_scratch
 def land_csv_folder(spark: SparkSession, data_dir: str, folder: str, feed: str, run_date: date) -> DataFrame:
-    """Add a folder's CSV files to the landing zone as a feed's newest, and list them. No folder adds nothing.
+    """Add a folder's small CSV files, such as rosters, to the landing zone as a feed's newest, and list them.
 
-    It appends to the data folder, where ``landed_files.parquet`` has to be a folder of files.
+    It appends to the data folder, where ``landed_files.parquet`` has to be a folder of files. No folder adds nothing.
+    Each file becomes one cell; snapshot files of any size go through ``load_csv_folders`` instead.
     """
     work, source = Workspace(spark, data_dir), Location(spark, str(folder))
     layout = TABLES["landed_files"]
@@ -62,17 +82,20 @@ def land_csv_folder(spark: SparkSession, data_dir: str, folder: str, feed: str,
     return landed.drop("body")
 
 
+@frees_scratch
 def load_artist_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert landed artist snapshot files, of which there must be at least one, into the daily artist fact."""
     return _load_with_outcomes(spark, data_dir, output_dir, warehouse.ARTIST_FACT)
 
 
+@frees_scratch
 def load_country_chart_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert landed store-chart files, corrections included, into the country chart fact."""
     rows = _load_with_outcomes(spark, data_dir, output_dir, warehouse.COUNTRY_CHART_FACT)
     return rows.drop("feed_updated", "sub_agency")
 
 
+@frees_scratch
 def load_daily_chart_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert landed streaming-chart files. The key includes the track, so a corrected rank keeps both tracks."""
     return _load_with_outcomes(spark, data_dir, output_dir, warehouse.DAILY_CHART_FACT).selectExpr(
@@ -91,62 +114,175 @@ def load_daily_chart_fact(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
+@frees_scratch
 def load_video_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert landed video snapshot files, in old and new layouts, into the daily video fact."""
     rows = _load_with_outcomes(spark, data_dir, output_dir, warehouse.VIDEO_FACT)
     return rows.drop("agency", "sub_agency", "youtube_channel_id", "url")
 
 
+@frees_scratch
 def load_share_price_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert landed share-price files into the daily price fact."""
     rows = _load_with_outcomes(spark, data_dir, output_dir, warehouse.SHARE_PRICE_FACT)
     return rows.drop("market", "exchange_name", "quote_symbol")
 
 
+@frees_scratch
 def load_song_rank_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load archived TOP and HOT song lists into one ranking fact, dating each by its file name."""
     work, store = _open(spark, data_dir, output_dir)
     fact = warehouse.SONG_RANK_FACT
-    _load(work, store, fact)
     song = ("track_id", "artist_name_en", "track_name", "agency")
     measures = ("score", "chart_points", "chart_delta", "youtube_views", "platforms")
-    return store.table(fact).read().selectExpr(*fact.key, *song, *measures)
+    return _load(work, store, fact).selectExpr(*fact.key, *song, *measures)
 
 
+@frees_scratch
 def refresh_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the artist dimension with the landed roster files, and the track dimension with the track master."""
     work, store = _open(spark, data_dir, output_dir)
-    artists, _ = run_concurrently(
+    artists, tracks = run_concurrently(
         spark, lambda: store.replace_artists(work.landed()), lambda: store.replace_tracks(work.table("tracks"))
     )
+    Catalog.of(store.folder).refresh([("dim_artist", artists.schema), ("dim_track", tracks.schema)])
     return artists.selectExpr("source_file", *warehouse.ROSTER_COLUMNS)
 
 
-def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh both dimensions, upsert all six facts, publish the views, and return each table's size and dates."""
-    work, store = _open(spark, data_dir, output_dir)
+def _load_and_publish(
+    work: Workspace, store: Warehouse, catalog: Catalog, **further: Callable[[], DataFrame]
+) -> dict[str, DataFrame]:
+    """Load the dimensions, the facts and any further tables side by side, register them and create the views."""
     for fact in warehouse.FACTS:
         fact.check_delivery(work.landed())
-
-    def load(fact: Fact) -> DataFrame:
-        _load(work, store, fact)
-        return store.table(fact).read()
-
     loads = {
         "dim_artist": lambda: store.replace_artists(work.landed()),
         "dim_track": lambda: store.replace_tracks(work.table("tracks")),
-        **{fact.name: partial(load, fact) for fact in warehouse.FACTS},
+        **{fact.name: partial(_load, work, store, fact) for fact in warehouse.FACTS},
+        **further,
     }
-    tables = dict(zip(loads, run_concurrently(spark, *loads.values()), strict=True))
-    publish_views(tables[warehouse.ARTIST_FACT.name], tables[warehouse.SONG_RANK_FACT.name])
+    tables = dict(zip(loads, run_concurrently(work.spark, *loads.values()), strict=True))
+    catalog.create_schemas()
+    for name, rows in tables.items():
+        catalog.register(name, rows.schema)
+    publish_views(catalog)
+    return tables
+
+
+@frees_scratch
+def warehouse_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table_schema: str | None = None,
+    view_schema: str | None = None,
+) -> DataFrame:
+    """Refresh both dimensions, upsert all six facts, publish them by name, and return each table's size and dates."""
+    work, store = _open(spark, data_dir, output_dir)
+    tables = _load_and_publish(work, store, Catalog.of(store.folder, table_schema, view_schema))
     return union_all(_extent(name, rows) for name, rows in tables.items())
 
 
+@frees_scratch
+def publish_warehouse_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table_schema: str | None = None,
+    view_schema: str | None = None,
+) -> DataFrame:
+    """Load the warehouse, add the weekly chart and the index, publish all by name, and count what each name shows."""
+    work, store = _open(spark, data_dir, output_dir)
+    catalog = Catalog.of(store.folder, table_schema, view_schema)
+
+    def weekly_chart(name: str) -> DataFrame:
+        rows, layout = work.table("weekly_chart"), TABLES["weekly_chart"]
+        table = DatedTable(store.folder / name, layout.ddl)
+        table.recover()
+        news = materialize(current_rows(rows, layout.key).join(table.read(), "row_id", "left_anti"))
+        table.upsert_versions(news, layout.key, "row_id")
+        make_readable(table)
+        return table.read()
+
+    def index(name: str) -> DataFrame:
+        members = index_history(work).withColumnRenamed("as_of", "snapshot_date")
+        table = work.write_dated_table(name, members)
+        make_readable(table)
+        return table.read()
+
+    further = {"fact_spaceshower_chart_weekly": weekly_chart, "fact_index_daily": index}
+    tables = _load_and_publish(work, store, catalog, **{name: partial(load, name) for name, load in further.items()})
+    objects = {
+        **{(name, "table"): spark.table(catalog.table(name)) for name in tables},
+        **{(name, "view"): spark.table(catalog.view(name)) for name in (*ARTIST_VIEWS, *SONG_VIEWS)},
+    }
+    shown = union_all(
+        rows.selectExpr(
+            f"'{name}' AS object_name",
+            "date(NULL) AS snapshot_date" if name.startswith("dim_") else "snapshot_date",
+            f"bigint({_SUBSCRIBER_COLUMNS.get(name, 'NULL')}) AS subscribers",
+        )
+        for (name, _), rows in objects.items()
+    )
+    counts = shown.groupBy("object_name", "snapshot_date").agg(
+        F.count("*").alias("row_count"), F.sum("subscribers").alias("subscribers")
+    )
+    overview = literal_rows(spark, list(objects), "object_name string, kind string").join(counts, "object_name", "left")
+    columns = ("object_name", "snapshot_date", "kind", "coalesce(row_count, 0) AS row_count", "subscribers")
+    return materialize(overview.selectExpr(*columns))
+
+
+@frees_scratch
+def load_csv_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Upsert folders of dated CSV files of any size into the five snapshot facts, and account for every file.
+
+    ``data_dir`` holds a folder per feed, such as ``csv_artist_daily``, which is the only one required. Of the records
+    with one key, the last in the file with the greatest name is *loaded*, and the others are *superseded*. Those that
+    lack a whole key are *rejected* and go to quarantine. A file whose name is not dated is a stray, and is not read.
+    """
+    work, store = _open(spark, data_dir, output_dir)
+    facts = [fact for fact in warehouse.FACTS if fact.history]
+    names = {fact.feed: (work.data / fact.feed).names() for fact in facts}
+    files = [(feed, name, not re.match(DATED_FILE, name)) for feed in names for name in names[feed]]
+    delivered = {feed for feed, _, is_stray in files if not is_stray}
+    if missing := [fact.feed for fact in facts if fact.required and fact.feed not in delivered]:
+        raise MissingInputError(f"{work.data.path} has no dated file in {', '.join(missing)}")
+
+    def load(fact: Fact) -> list[DataFrame]:
+        store.prepare(fact)
+        if fact.feed not in delivered:
+            return []
+        records = materialize(fact.records_in_folder(work.data / fact.feed))
+        rejected = fact.keyless(records)
+        rejected.write.mode("overwrite").parquet((store.folder / "quarantine" / fact.feed).path)
+        loaded = store.upsert(fact, records)
+        _written(store, fact)
+        counted = [(records, "1 AS records", "unreadable_cells"), (rejected, "1 AS rejected"), (loaded, "1 AS loaded")]
+        file = (f"'{fact.feed}' AS feed", "request_key AS file_name")
+        return [rows.selectExpr(*file, *counts) for rows, *counts in counted]
+
+    tallies = [rows for found in run_concurrently(spark, *(partial(load, fact) for fact in facts)) for rows in found]
+    listed = spark.createDataFrame(files, "feed string, file_name string, is_stray boolean")
+    totals = [
+        F.expr(f"if(max(is_stray), NULL, coalesce(sum({name}), 0)) AS {name}")
+        for name in ("records", "rejected", "loaded", "unreadable_cells")
+    ]
+    return (
+        union_all([listed, *tallies])
+        .groupBy("feed", "file_name")
+        .agg(F.max("is_stray").alias("is_stray"), *totals)
+        .withColumn("superseded", F.expr("records - rejected - loaded"))
+        .select(*listed.columns, "records", "rejected", "superseded", "loaded", "unreadable_cells")
+    )
+
+
+@frees_scratch
 def load_daily_run(
     spark: SparkSession, data_dir: str, daily_dir: str, run_date: date, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert the snapshots and song lists that one daily run wrote to ``daily_dir``, and count the outcomes."""
-    work, store = _open(spark, data_dir, output_dir)
+    work = Workspace(spark, data_dir, output_dir, optional=SNAPSHOT_TABLES)
+    store = Warehouse(work.output, loaded_at=datetime.now(UTC))
     after_run = DayWorkspace(spark, data_dir, daily_dir, run_date + timedelta(days=1))
 
     def song_lists() -> DataFrame:
@@ -160,7 +296,11 @@ def load_daily_run(
 
     def load(fact: Fact) -> DataFrame:
         rows = after_run.table(fact.history).where(F.col("snapshot_date") == run_date) if fact.history else song_lists()
-        outcomes = _load(work, store, fact, fact.records_of_run(rows, run_date))
+        records = materialize(fact.records_of_run(rows, run_date))
+        store.prepare(fact, work.table)
+        store.quarantine(fact, records)
+        outcomes = store.upsert(fact, records)
+        _written(store, fact)
         return outcomes.groupBy(F.lit(fact.name).alias("table_name"), "outcome").agg(F.count("*").alias("row_count"))
 
     return union_all(run_concurrently(spark, *(partial(load, fact) for fact in warehouse.FACTS)))
@@ -172,6 +312,7 @@ def _extent(name: str, rows: DataFrame) -> DataFrame:
     return rows.agg(*size, *(dates if "snapshot_date" in rows.columns else []))
 
 
+@frees_scratch
 def latest_song_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the newest archived TOP and HOT lists in the one shape that the report uses."""
     fact = warehouse.SONG_RANK_FACT
@@ -181,6 +322,7 @@ def latest_song_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def export_dated_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "video_daily"
 ) -> DataFrame:
@@ -189,5 +331,5 @@ def export_dated_csv(
     rows = work.current(table).drop("row_id", "landed_at")
     rows = rows.selectExpr(*_key_first(rows.columns, TABLES[table].key))
     files = DatedCsv(work.output / "export" / table, rows.schema)
-    files.replace_days(rows)
+    files.replace(rows)
     return files.read()

@@ -2,8 +2,8 @@
 
 import logging
 import uuid
-from collections.abc import Sequence
-from datetime import UTC, date, datetime, time
+from collections.abc import Collection, Iterable, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,32 +11,37 @@ from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
 from chartlens.core.frames import conform
-from chartlens.core.ranking import number_rows
 from chartlens.core.snapshots import current_rows, newest_snapshot
 from chartlens.core.storage import Location, no_rows, shared_folder
 from chartlens.errors import MissingInputError
-from chartlens.functions.measures import or_zero
 from chartlens.operators import charts
-from chartlens.schemas import ARTIST_DAY, CHART_TABLES, ISSUE_KEY, MASTER_TABLES, SNAPSHOT_TABLES, TABLES, VIDEO_DAY
+from chartlens.schemas import ARTIST_DAY, CHART_TABLES, MASTER_TABLES, TABLES, VIDEO_DAY
 from chartlens.sources.csv_files import write_csv
-from chartlens.sources.dated_tables import DatedCsv, DatedTable, dates_in
+from chartlens.sources.partitioned import DatedCsv, DatedTable
 from chartlens.sources.state import SavedTable
 
 logger = logging.getLogger(__name__)
 
+# A session setting with a comma-separated list of the tables that count as empty where they are absent.
+OPTIONAL_TABLES = "spark.chartlens.optionalTables"
+
 
 class Workspace:
     """A data folder and an output folder.
 
-    The data folder holds each table as ``<name>.parquet``, a file or a folder of files. A table that is not there yet
-    is empty. A master table that a job has saved in the output folder takes the place of the one in the data folder.
+    The data folder holds each table as ``<name>.parquet``, a file or a folder of files. An absent table is an error,
+    unless the job or the session declares it optional, and then it is empty. A master table that a job has saved in the
+    output folder takes the place of the one in the data folder.
     """
 
     # The daily run that masters are read and saved for. Outside one, a job goes on from the newest edition.
     run_date: date | None = None
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str | None = None, optional: Collection[str] = ()
+    ) -> None:
         self.spark = spark
+        self._optional = {*optional, *map(str.strip, spark.conf.get(OPTIONAL_TABLES, "").split(","))}
         self.data = Location(spark, str(data_dir))
         self._output_dir = output_dir
         self._run_name = f"chartlens-output-{uuid.uuid4().hex}"
@@ -51,6 +56,17 @@ class Workspace:
         logger.info("writing to %s", folder.path)
         return folder
 
+    def require(self, name: str) -> bool:
+        """Whether the data folder has a table. This raises if it has not and the table is not optional."""
+        source = self.data / f"{name}.parquet"
+        if source.exists():
+            return True
+        if not self.data.exists():
+            raise MissingInputError(f"the data folder {self.data.path} does not exist")
+        if name not in self._optional:
+            raise MissingInputError(f"{source.path} does not exist; list {name} in {OPTIONAL_TABLES} to go without it")
+        return False
+
     def table(self, name: str) -> DataFrame:
         """A table with all its rows, repeated and superseded ones included."""
         if name not in self._tables:
@@ -97,15 +113,22 @@ class Workspace:
         return self._tables[name]
 
     def write_dated_csv(
-        self, name: str, rows: DataFrame, date_column: str = "snapshot_date", order: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        date_column: str = "snapshot_date",
+        order: Sequence[str] = (),
+        days: Iterable[date] = (),
     ) -> None:
-        """Write CSV per date, replacing the dates that the rows hold."""
-        DatedCsv(self.output / name, rows.schema, date_column).replace_days(rows, order)
+        """Write CSV per date, replacing the dates that the rows hold and emptying the run's other ``days``."""
+        DatedCsv(self.output / name, rows.schema, date_column).replace(rows, order, days)
 
-    def write_dated_table(self, name: str, rows: DataFrame, date_column: str = "snapshot_date") -> DatedTable:
-        """Write Parquet per date, replacing the dates that the rows hold."""
+    def write_dated_table(
+        self, name: str, rows: DataFrame, date_column: str = "snapshot_date", days: Iterable[date] = ()
+    ) -> DatedTable:
+        """Write Parquet per date, replacing the dates that the rows hold and emptying the run's other ``days``."""
         table = DatedTable(self.output / name, rows.schema, date_column)
-        table.replace_days(rows)
+        table.replace(rows, parts=days)
         return table
 
     def write_report(self, name: str, rows: DataFrame) -> None:
@@ -121,61 +144,7 @@ class Workspace:
         return self._stored(name) if saved is None else saved
 
     def _stored(self, name: str) -> DataFrame:
-        source = self.data / f"{name}.parquet"
-        if source.exists():
-            return self.spark.read.schema(TABLES[name].ddl).parquet(source.path)
-        if not self.data.exists():
-            raise MissingInputError(f"the data folder {self.data.path} does not exist")
-        logger.warning("%s does not exist and is taken to be empty", source.path)
+        if self.require(name):
+            return self.spark.read.schema(TABLES[name].ddl).parquet((self.data / f"{name}.parquet").path)
+        logger.info("%s does not exist and is taken to be empty", name)
         return no_rows(self.spark, TABLES[name].ddl)
-
-
-class DayWorkspace(Workspace):
-    """The tables as one day's run sees them.
-
-    Stored history is never copied. A run saves only the dates it changes, and each date of a snapshot table is read
-    from the newest edition that has it, or else from the data folder.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, run_date: date) -> None:
-        super().__init__(spark, data_dir, output_dir)
-        self.run_date = run_date
-        self._own_editions: dict[str, list[Location]] = {name: [] for name in SNAPSHOT_TABLES}
-
-    def add_rows(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
-        """Add collected rows to a snapshot table as its latest. A collected chart issue replaces the stored one."""
-        table, layout = self.table(name), TABLES[name]
-        arrival = {
-            "row_id": F.col("row_id") + or_zero(table.agg(F.max("row_id")).scalar()),
-            "landed_at": F.lit(datetime.combine(self.run_date, time.min, UTC)),
-        }
-        added = conform(number_rows(rows, order, "row_id").withColumns(arrival), layout.types)
-        kept = table.where(Calendar.of(rows).contains())
-        if name in CHART_TABLES:
-            kept = kept.join(rows.select(*ISSUE_KEY).distinct(), list(ISSUE_KEY), "left_anti")
-        revised = added.unionByName(kept).withColumn("date", F.col("snapshot_date"))
-        self._own_editions[name].append(self._saved(name).save(revised, self.run_date, partition_by=["date"]))
-        self._tables[name] = self._open(name)
-
-    def revised_days(self, name: str) -> Calendar:
-        """The dates of a snapshot table that runs have changed."""
-        return Calendar(self._revisions(name))
-
-    def _open(self, name: str) -> DataFrame:
-        if name == "landed_files":
-            return self._stored(name).where(F.col("run_date") <= self.run_date)
-        return self._with_revised_dates(name) if name in SNAPSHOT_TABLES else super()._open(name)
-
-    def _revisions(self, name: str) -> dict[date, str]:
-        revised: dict[date, str] = {}
-        for edition in [*reversed(self._own_editions[name]), *self._saved(name).editions(before=self.run_date)]:
-            for day in dates_in(edition, "date"):
-                revised.setdefault(day, (edition / f"date={day}").path)
-        return revised
-
-    def _with_revised_dates(self, name: str) -> DataFrame:
-        revised = self._revisions(name)
-        if not revised:
-            return self._stored(name)
-        unrevised = self._stored(name).where(~Calendar(revised).contains())
-        return unrevised.unionByName(self.spark.read.schema(TABLES[name].ddl).parquet(*revised.values()))

@@ -21,7 +21,9 @@ class Layout:
 
 CHART_TABLES = ("apple_chart", "line_chart", "weekly_chart")
 SNAPSHOT_TABLES = ("artist_daily", "video_daily", "stock_daily", *CHART_TABLES)
-MASTER_TABLES = ("agencies", "artists", "tracks", "artist_crosswalk", "track_crosswalk")
+# The masters that jobs build up from nothing.
+GROWN_MASTERS = ("tracks", "artist_crosswalk", "track_crosswalk")
+MASTER_TABLES = ("agencies", "artists", *GROWN_MASTERS)
 
 # Keys under which a change of agency, or a video's place in several lists, makes no second row.
 ARTIST_DAY = ("artist_name", "snapshot_date")

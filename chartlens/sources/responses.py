@@ -11,13 +11,15 @@ from chartlens.schemas import PAYLOADS
 REQUEST = ("run_date", "request_key", "locale")
 
 # A parser stops after the first JSON value and forgives what follows. Setting the body in front of a marker field
-# makes it prove that the body is exactly one whole value, and it skips over the body without building anything.
+# makes it read to the end. Further fields could still pass there, but they are no valid element of an array. Both
+# checks skip over the body without building anything.
 _IS_JSON = """
     from_json(
         concat('{"body":', body, ',"whole":true}'),
         'whole boolean',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')
     ).whole IS TRUE
+    AND json_array_length(concat('[', body, ']')) <=> 1
 """
 
 

@@ -1,6 +1,7 @@
 """Tables that one run hands to the next."""
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from chartlens.core.storage import Location, no_rows
 
 _COMPLETE = "_COMPLETE"
+_DATE_INDEX = "_DATES.json"
 
 
 class SavedTable:
@@ -41,12 +43,62 @@ class SavedTable:
         newest = self.newest()
         return no_rows(self.folder.spark, self.schema) if newest is None else newest
 
-    def save(self, rows: DataFrame, run_date: date | None = None, partition_by: Sequence[str] = ()) -> Location:
+    def save(self, rows: DataFrame, run_date: date | None = None) -> Location:
         """Write the next edition of a run, by default of the latest one, and return its folder."""
-        taken = [name.split(".") for name in self.folder.names() if name[0].isdigit()]
-        run = str(run_date or max((run for run, _ in taken), default=date.min))
-        last_number = max((int(number) for other_run, number in taken if other_run == run), default=0)
-        edition = self.folder / f"{run}.{last_number + 1:06d}"
-        rows.write.parquet(edition.path, partitionBy=list(partition_by) or None)
+        edition = self.folder / self._next_name(run_date)
+        rows.write.parquet(edition.path)
         (edition / _COMPLETE).touch()
         return edition
+
+    def expired(self, keep_runs: int) -> list[Location]:
+        """The editions that no later run needs, nor a rerun of any of the last ``keep_runs`` runs."""
+        names = self._names()
+        kept_runs = sorted({name.split(".")[0] for name in names})[-max(keep_runs, 1) :]
+        older = [name for name in names if name < kept_runs[0]]
+        start = [name for name in older if (self.folder / name / _COMPLETE).exists()][-1:]
+        needed = {part for name in [*start, *names[len(older) :]] for part in [name, *self._index(name).values()]}
+        return [self.folder / name for name in older if name not in needed]
+
+    def _names(self) -> list[str]:
+        return [name for name in self.folder.names() if name[0].isdigit()]
+
+    def _next_name(self, run_date: date | None) -> str:
+        taken = [name.split(".") for name in self._names()]
+        run = str(run_date or max((run for run, _ in taken), default=date.min))
+        return f"{run}.{max((int(number) for other_run, number in taken if other_run == run), default=0) + 1:06d}"
+
+    def _index(self, name: str) -> dict[date, str]:
+        edition = self.folder / name
+        if not ((edition / _COMPLETE).exists() and (edition / _DATE_INDEX).exists()):
+            return {}
+        index = json.loads((edition / _DATE_INDEX).read_text())
+        return {date.fromisoformat(day): holder for day, holder in index.items()}
+
+
+class SavedDates(SavedTable):
+    """Editions of a snapshot table that hold only the dates they change.
+
+    Each also has an *index* of all dates changed so far, naming the edition that holds each, so a run reads one small
+    file however many came before it.
+    """
+
+    def index(self, before: date) -> dict[date, str]:
+        """The index of the newest complete edition of the runs before a date."""
+        newest = next(self.editions(before), None)
+        return {} if newest is None else self._index(newest.path.rsplit("/", 1)[1])
+
+    def read_dates(self, index: Mapping[date, str]) -> DataFrame:
+        """The rows of all dates in a non-empty index."""
+        folders = (self.folder / name / f"date={day}" for day, name in index.items())
+        return self.folder.spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
+
+    def save_dates(self, rows: DataFrame, run_date: date, index: Mapping[date, str]) -> dict[date, str]:
+        """Write the rows' dates as a run's next edition on top of an index, and return the new index."""
+        name = self._next_name(run_date)
+        edition = self.folder / name
+        rows.withColumn("date", rows["snapshot_date"]).write.parquet(edition.path, partitionBy="date")
+        days = [date.fromisoformat(part.removeprefix("date=")) for part in edition.names() if part.startswith("date=")]
+        index = {**index, **dict.fromkeys(days, name)}
+        (edition / _DATE_INDEX).write_text(json.dumps({str(day): holder for day, holder in index.items()}))
+        (edition / _COMPLETE).touch()
+        return index

@@ -1,24 +1,25 @@
 """The warehouse: two dimensions that every load replaces, and six date-partitioned facts that it upserts."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
 from chartlens.core.frames import conform, first_per_key
 from chartlens.core.scratch import materialize
 from chartlens.core.snapshots import current_rows
-from chartlens.core.storage import Location, no_rows
+from chartlens.core.storage import Location, read_parquet
 from chartlens.errors import MissingInputError
 from chartlens.functions.parsing import parse_as
 from chartlens.functions.urls import thumbnail_url
 from chartlens.schemas import TABLES, Layout
 from chartlens.session import run_concurrently
-from chartlens.sources.csv_files import DATED_FILE, column_names, csv_records, current_files
-from chartlens.sources.dated_tables import DatedTable
+from chartlens.sources.csv_files import DATED_FILE, column_names, csv_records, current_files, folder_records
+from chartlens.sources.partitioned import DatedTable
 
 ROSTER_COLUMNS = (
     "artist_name_en",
@@ -42,29 +43,40 @@ _SONG_RANKS = Layout(
 _SONG_LIST_FILE = r"^(top|hot)_(\d{4}-\d\d-\d\d)\.csv\z"
 
 _ORIGIN = ("run_date", "file_id", "request_key", "record_number")
+# What every fact row says about its last load: when, from which landed file, and "inserted", "updated" or "kept".
+_LOAD_COLUMNS = "loaded_at timestamp, file_id bigint, outcome string"
 _CREATED = "_CREATED"
+# A table without rows gets an empty file under this date, from which any reader learns its columns.
+_NO_DATE = date(1970, 1, 1)
 
+# Gives the records of some files, from the cells' types and further expressions to keep.
+RecordSource = Callable[[Mapping[str, str], Sequence[Column | str]], DataFrame]
 
-def _snapshot_records(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    return csv_records(files, types, keep=_ORIGIN)
 
+def _snapshot_records(source: RecordSource, types: Mapping[str, str], keep: Sequence[Column | str]) -> DataFrame:
+    return source(types, keep)
 
-def _video_records(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
+
+def _video_records(source: RecordSource, types: Mapping[str, str], keep: Sequence[Column | str]) -> DataFrame:
     """Files from before thumbnails were collected get the standard one. A blank cell in a newer file stays null."""
-    records = csv_records(files, types, keep=[*_ORIGIN, F.array_contains("header", "thumbnail_url").alias("is_newer")])
+    records = source(types, [*keep, F.array_contains("header", "thumbnail_url").alias("is_newer")])
     thumbnail = F.when(F.col("is_newer"), F.col("thumbnail_url")).otherwise(thumbnail_url("video_id"))
     return records.withColumn("thumbnail_url", thumbnail).drop("is_newer")
 
 
-def _song_list_records(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """A song list's kind and date stand only in its file name."""
-    from_name = {
-        "rank_type": F.regexp_extract("request_key", _SONG_LIST_FILE, 1),
+def _song_list_of_file() -> dict[str, Column]:
+    """A song list's date and kind stand only in its file name."""
+    return {
         "snapshot_date": parse_as(F.regexp_extract("request_key", _SONG_LIST_FILE, 2), "date"),
+        "rank_type": F.regexp_extract("request_key", _SONG_LIST_FILE, 1),
     }
-    lists = files.withColumns(from_name).dropna(subset="snapshot_date")
+
+
+def _song_list_records(source: RecordSource, types: Mapping[str, str], keep: Sequence[Column | str]) -> DataFrame:
+    from_name = _song_list_of_file()
     cells = {name: spark_type for name, spark_type in types.items() if name not in from_name}
-    return csv_records(lists, cells, keep=[*_ORIGIN, *from_name])
+    records = source(cells, [*keep, *(value.alias(name) for name, value in from_name.items())])
+    return records.dropna(subset="snapshot_date")
 
 
 @dataclass(frozen=True)
@@ -76,10 +88,10 @@ class Fact:
     history: str | None
     key: tuple[str, ...]
     file_pattern: str = DATED_FILE
-    reader: Callable[[DataFrame, Mapping[str, str]], DataFrame] = _snapshot_records
+    reader: Callable[[RecordSource, Mapping[str, str], Sequence[Column | str]], DataFrame] = _snapshot_records
     required: bool = False
-    # Where a file holds a whole list, the columns that name the list: loading it again drops ranks it no longer has.
-    replaces: tuple[str, ...] | None = None
+    # Where a file is a whole list, the list that its name stands for: loading it again drops ranks it no longer has.
+    list_of_file: Callable[[], dict[str, Column]] | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -89,23 +101,37 @@ class Fact:
 
     def records(self, landed: DataFrame) -> DataFrame:
         """Every typed record of the feed's current files, with the file and position it came from."""
-        return self.reader(current_files(landed, self.feed, self.file_pattern), self.types)
+        files = current_files(landed, self.feed, self.file_pattern)
+        return self.reader(partial(csv_records, files), self.types, _ORIGIN)
+
+    def records_in_folder(self, folder: Location) -> DataFrame:
+        """Every typed record of a folder's dated files, with its position and its number of ``unreadable_cells``."""
+        origin = [F.lit(None).cast("bigint").alias("file_id"), "request_key", "record_number", "unreadable_cells"]
+        return self.reader(partial(folder_records, folder), self.types, origin)
 
     def records_of_run(self, rows: DataFrame, run_date: date) -> DataFrame:
         """A daily run's own rows as records, as if from one file in the order of their ``row_id``."""
         typed = conform(rows, {**self.types, "row_id": "bigint"})
-        origin = (F.lit(run_date), F.lit(0).cast("bigint"), F.lit("daily run"), F.col("row_id"))
+        origin = (F.lit(run_date), F.lit(None).cast("bigint"), F.lit("daily run"), F.col("row_id"))
         return typed.withColumns(dict(zip(_ORIGIN, origin, strict=True))).selectExpr(*_ORIGIN, *self.types)
 
     def winners(self, records: DataFrame) -> DataFrame:
-        """The last record of every whole key."""
+        """The last record of every whole key, in the file that landed last or else has the greatest name."""
         keyed = records.dropna(subset=list(self.key))
-        return first_per_key(keyed, self.key, F.desc("file_id"), F.desc("record_number")).selectExpr(*self.types)
+        return first_per_key(keyed, self.key, F.desc("file_id"), F.desc("request_key"), F.desc("record_number"))
+
+    def keyless(self, records: DataFrame) -> DataFrame:
+        """The records without a whole key, with the names of their ``null_key_columns``."""
+        gaps = F.concat_ws(", ", *(F.expr(f"if({name} IS NULL, '{name}', NULL)") for name in self.key))
+        return records.withColumn("null_key_columns", gaps).where("null_key_columns != ''")
+
+    def landed_files(self, landed: DataFrame) -> DataFrame:
+        """Every copy of the feed's files, without the strays."""
+        return landed.where((F.col("feed") == self.feed) & F.col("request_key").rlike(self.file_pattern))
 
     def check_delivery(self, landed: DataFrame) -> None:
         """Raise if the fact is required and no file of its feed has landed."""
-        is_ours = (F.col("feed") == self.feed) & F.col("request_key").rlike(self.file_pattern)
-        if self.required and landed.where(is_ours).isEmpty():
+        if self.required and self.landed_files(landed).isEmpty():
             raise MissingInputError(f"no dated file of the feed {self.feed} has landed")
 
 
@@ -125,11 +151,17 @@ SONG_RANK_FACT = Fact(
     key=_SONG_RANKS.key,
     file_pattern=_SONG_LIST_FILE,
     reader=_song_list_records,
-    replaces=("snapshot_date", "rank_type"),
+    list_of_file=_song_list_of_file,
 )
 FACTS = (ARTIST_FACT, COUNTRY_CHART_FACT, DAILY_CHART_FACT, VIDEO_FACT, SHARE_PRICE_FACT, SONG_RANK_FACT)
 
 
+def make_readable(table: DatedTable) -> None:
+    """See to it that a table has at least one file, even if it has no rows."""
+    if not table.days():
+        table.clear(_NO_DATE)
+
+
 class Warehouse:
     """The warehouse in one folder. Everything that one instance writes carries the same ``loaded_at``."""
 
@@ -140,25 +172,85 @@ class Warehouse:
     def table(self, fact: Fact) -> DatedTable:
         """The stored table of a fact."""
         columns = ", ".join(f"{name} {kind}" for name, kind in fact.types.items())
-        return DatedTable(self.folder / fact.name, f"{columns}, loaded_at timestamp")
+        return DatedTable(self.folder / fact.name, f"{columns}, {_LOAD_COLUMNS}")
 
-    def load(self, fact: Fact, records: DataFrame, history: DataFrame | None) -> DataFrame:
-        """Upsert some of the fact's records, and return each loaded key's ``outcome``: inserted or updated.
+    def prepare(self, fact: Fact, history: Callable[[str], DataFrame] | None = None) -> None:
+        """Create a fact, from the table that ``history`` gives for its name, and finish an interrupted load."""
+        table = self.table(fact)
+        if not (table.folder / _CREATED).exists():
+            if history and fact.history:
+                rows = self._stamped(current_rows(history(fact.history), fact.key).selectExpr(*fact.types))
+                table.replace(rows.selectExpr("*", "bigint(NULL) AS file_id", "'kept' AS outcome"), fact.key)
+            make_readable(table)
+            (table.folder / _CREATED).touch()
+        table.recover()
 
-        Only the dates that the files touch are read and rewritten. A row that comes again unchanged keeps its load
-        time, so a repeated load leaves the table exactly as it was. Records without a whole key go to quarantine.
+    def load_landed(self, fact: Fact, landed: DataFrame, history: Callable[[str], DataFrame]) -> None:
+        """Upsert the current files of a fact's feed that have not been loaded yet. No other file is parsed."""
+        spark, log = self.folder.spark, self.folder / "loaded_files" / fact.name
+        loaded = read_parquet(log, "request_key string, file_id bigint")
+        copies = fact.landed_files(landed).select("request_key", "file_id").union(loaded)
+        current = copies.groupBy("request_key").agg(F.max("file_id").alias("file_id"))
+
+        def parse() -> tuple[DataFrame, DataFrame] | None:
+            files = materialize(current.join(loaded, ["request_key", "file_id"], "left_anti"))
+            if (least := files.agg(F.min("file_id")).first()[0]) is None:
+                return None
+            bodies = landed.where(F.col("file_id") >= least).join(files, "file_id", "left_semi")
+            return files, materialize(fact.records(bodies))
+
+        news, _ = run_concurrently(spark, parse, lambda: self.prepare(fact, history))
+        if news:
+            files, records = news
+            run_concurrently(spark, lambda: self.upsert(fact, records, files), lambda: self.quarantine(fact, records))
+            files.write.mode("append").parquet(log.path)
+
+    def upsert(self, fact: Fact, records: DataFrame, files: DataFrame | None = None) -> DataFrame:
+        """Upsert records into a prepared fact, and return each winner's key, ``request_key`` and ``outcome``.
+
+        Only dates on which a row changes are rewritten. A row that comes again unchanged keeps its load time, and a
+        row from a later landed file is never replaced. ``files`` names those that the records came from, so that a list
+        whose file has become empty is emptied too.
         """
-        spark = self.folder.spark
-        parsed, _ = run_concurrently(spark, lambda: materialize(records), lambda: self._prepare(fact, history))
-        outcomes, _ = run_concurrently(
-            spark, lambda: self._upsert(fact, parsed), lambda: self._quarantine(fact, parsed)
+        table, values = self.table(fact), f"struct({', '.join(fact.types)})"
+        lists = None
+        if fact.list_of_file:
+            named = records if files is None else files.withColumns(fact.list_of_file())
+            lists = named.select(*fact.list_of_file()).dropna().distinct()
+        stored = table.read(Calendar.of(records if lists is None else lists))
+        before = stored.selectExpr(*fact.key, f"struct({values} AS row, loaded_at, file_id) AS stored")
+        compared = materialize(
+            self._stamped(fact.winners(records))
+            .join(before, list(fact.key), "left")
+            .where("(stored.file_id > file_id) IS NOT TRUE")
+            .selectExpr(
+                *fact.types,
+                f"if(stored.row <=> {values}, stored.loaded_at, loaded_at) AS loaded_at",
+                "file_id",
+                "if(stored IS NULL, 'inserted', 'updated') AS outcome",
+                "request_key",
+                f"NOT (stored.row <=> {values} AND stored.file_id <=> file_id) AS differs",
+            )
         )
-        return outcomes
+        changed = compared.where("differs").drop("request_key", "differs")
+        outdated = changed.select(*fact.key)
+        if lists is not None:
+            withdrawn = stored.join(lists, lists.columns, "left_semi").join(compared, list(fact.key), "left_anti")
+            outdated = outdated.union(withdrawn.select(*fact.key))
+        if days := Calendar.of(outdated):
+            table.rewrite(days, lambda rows: rows.join(outdated, list(fact.key), "left_anti").unionByName(changed))
+        return compared.select(*fact.key, "request_key", "outcome")
+
+    def quarantine(self, fact: Fact, records: DataFrame) -> None:
+        """Set a run's records without a whole key aside, in place of those that their files gave before."""
+        keyless = fact.keyless(records)
+        table = DatedTable(self.folder / "quarantine" / fact.name, keyless.schema, "run_date")
+        table.upsert(keyless, ["run_date", "request_key"])
 
     def replace_artists(self, landed: DataFrame) -> DataFrame:
         """Replace ``dim_artist`` with all roster files, taking every column that any of them has, and return it.
 
-        Without a roster file the dimension stays as it is.
+        Without a roster file the dimension stays as it is, or is created empty.
         """
         spark, folder = self.folder.spark, self.folder / "dim_artist"
         files = current_files(landed, "csv_artist_master")
@@ -166,8 +258,8 @@ class Warehouse:
         further = {name.lower(): name for name in column_names(files) if name.lower() not in known}
         types = dict.fromkeys([*ROSTER_COLUMNS, *further.values()], "string")
         records = csv_records(files, types, keep=[F.col("request_key").alias("source_file")])
-        if landed.where("feed = 'csv_artist_master'").isEmpty():
-            return spark.read.parquet(folder.path) if folder.exists() else no_rows(spark, records.schema)
+        if folder.exists() and landed.where("feed = 'csv_artist_master'").isEmpty():
+            return spark.read.parquet(folder.path)
         return self._replace(folder, records)
 
     def replace_tracks(self, tracks: DataFrame) -> DataFrame:
@@ -181,31 +273,3 @@ class Warehouse:
         stamped = self._stamped(rows)
         stamped.write.mode("overwrite").parquet(folder.path)
         return folder.spark.read.schema(stamped.schema).parquet(folder.path)
-
-    def _prepare(self, fact: Fact, history: DataFrame | None) -> None:
-        """Create the table from the history unless that was completed before, and finish an interrupted load."""
-        table = self.table(fact)
-        if not (table.folder / _CREATED).exists():
-            if history is not None:
-                table.replace_days(self._stamped(current_rows(history, fact.key).selectExpr(*fact.types)), fact.key)
-            (table.folder / _CREATED).touch()
-        table.recover()
-
-    def _upsert(self, fact: Fact, records: DataFrame) -> DataFrame:
-        table, values = self.table(fact), f"struct({', '.join(fact.types)})"
-        stored = table.read(Calendar.of(records)).selectExpr(*fact.key, f"{values} AS stored", "loaded_at AS stored_at")
-        compared = self._stamped(fact.winners(records)).join(stored, list(fact.key), "left")
-        loaded = materialize(
-            compared.selectExpr(
-                *fact.types,
-                f"if(stored <=> {values}, stored_at, loaded_at) AS loaded_at",
-                "if(stored IS NULL, 'inserted', 'updated') AS outcome",
-            )
-        )
-        table.upsert(loaded.drop("outcome"), fact.replaces or fact.key)
-        return loaded.selectExpr(*fact.key, "outcome")
-
-    def _quarantine(self, fact: Fact, records: DataFrame) -> None:
-        gaps = F.concat_ws(", ", *(F.expr(f"if({name} IS NULL, '{name}', NULL)") for name in fact.key))
-        keyless = records.withColumn("null_key_columns", gaps).where("null_key_columns != ''")
-        DatedTable(self.folder / "quarantine" / fact.name, keyless.schema, "run_date").upsert(keyless, ["file_id"])

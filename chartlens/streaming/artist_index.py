@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
-from chartlens.core.scratch import materialize
+from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.core.storage import read_parquet
 from chartlens.operators import artist_index
 from chartlens.plans.artist_index import RANKED_DAY, score_pool
@@ -40,6 +40,7 @@ def follow_rankings(work: Workspace, ranked_days: DataFrame, rules: IndexRules =
     return read_parquet(log, _CHANGE).drop("batch")
 
 
+@frees_scratch
 def stream_index_rebalance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: IndexRules = INDEX
 ) -> DataFrame:

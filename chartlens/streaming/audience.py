@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartlens.core.calendar import Calendar
+from chartlens.core.frames import union_all
+from chartlens.core.scratch import frees_scratch
 from chartlens.operators import feeds, metrics
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import ALERTS, AlertRules
 from chartlens.schemas import TABLES
 from chartlens.session import run_concurrently
 from chartlens.sources import responses
-from chartlens.sources.dated_tables import DatedTable
-from chartlens.sources.state import SavedTable
+from chartlens.sources.partitioned import BucketedTable, DatedTable
 from chartlens.streaming.runner import catch_up, quarantine, table_stream
 
 _CHANNEL_STATS = """
@@ -21,6 +23,7 @@ _CHANNEL_STATS = """
 _MILESTONE = "artist_name string, snapshot_date date, milestone bigint, subscribers bigint, previous_best bigint"
 
 
+@frees_scratch
 def stream_snapshot_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -50,6 +53,7 @@ def stream_snapshot_upsert(
     )
 
 
+@frees_scratch
 def stream_channel_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -70,38 +74,42 @@ def stream_channel_stats(
     return figures.read().select(*key, "channel_title", "subscribers", "total_views", "video_count", "thumbnail_url")
 
 
+@frees_scratch
 def stream_subscriber_milestones(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int = 16,
     rules: AlertRules = ALERTS,
 ) -> DataFrame:
     """Announce when an artist first reaches a new million of subscribers, and retract it if a correction says so.
 
-    A batch can change nothing before its earliest date. Milestones up to there stand, and the readings up to there
-    enter as a single best figure per artist.
+    The state is every artist's record highs, milestones among them, in ``buckets`` by artist. A batch changes nothing
+    for other artists or before its earliest date, so it reads only later readings and rewrites only its own buckets.
     """
     work = Workspace(spark, data_dir, output_dir)
     stream = table_stream(work, "artist_daily", files_per_batch).select(
         "row_id", "snapshot_date", "artist_name", "youtube_subscribers"
     )
     readings = DatedTable(work.output / "subscriber_readings", stream.schema)
-    milestones = SavedTable(work.output / "subscriber_milestones", _MILESTONE)
+    columns = StructType.fromDDL(_MILESTONE)
+    highs = BucketedTable(work.output / "subscriber_milestones", columns, ["artist_name"], buckets)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        days = Calendar.of(batch)
-        if not days:
+        first = min(Calendar.of(batch), default=None)
+        if first is None:
             return
         readings.upsert_versions(batch, ["snapshot_date", "artist_name"], "row_id")
-        history, is_settled = readings.read().drop("row_id"), F.col("snapshot_date") < days.first
-        best_so_far = (
-            history.where(is_settled)
-            .groupBy("artist_name")
-            .agg(*(F.max(name).alias(name) for name in ("snapshot_date", "youtube_subscribers")))
-        )
-        revised = metrics.first_milestones(history.where(~is_settled).unionByName(best_so_far), rules)
-        milestones.save(milestones.rows().where(is_settled).unionByName(revised))
+        artists = highs.bucketed(batch.select("artist_name").distinct())
+
+        def revise(stored: DataFrame) -> DataFrame:
+            settled = stored.where(F.col("snapshot_date") < first).selectExpr("*", "subscribers AS youtube_subscribers")
+            series = union_all([settled, readings.read(day for day in readings.days() if day >= first)])
+            revised = metrics.record_highs(series.join(artists.drop("bucket"), "artist_name", "left_semi"), rules)
+            return stored.join(artists, "artist_name", "left_anti").unionByName(highs.bucketed(revised))
+
+        highs.rewrite(highs.parts_of(artists), revise)
 
     catch_up(work, "subscriber_milestones", stream, apply)
-    return milestones.rows()
+    return highs.read().dropna(subset="milestone").drop("bucket")

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
-from chartlens.core.snapshots import current_rows
+from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.operators import charts, identity
 from chartlens.plans.workspace import Workspace
 from chartlens.schemas import CHART_TABLES, TABLES
-from chartlens.sources.dated_tables import DatedTable
-from chartlens.sources.state import SavedTable
+from chartlens.sources.partitioned import BucketedTable, DatedTable
 from chartlens.streaming.runner import catch_up, table_stream
 
 _SHARE = "window_end date, country string, agency string, charted_rows bigint, share_pct double"
 
 
+@frees_scratch
 def stream_agency_chart_share(
     spark: SparkSession,
     data_dir: str,
@@ -41,28 +41,34 @@ def stream_agency_chart_share(
         window_ends = Calendar(day + offset for day in Calendar.of(batch) for offset in reach)
         covered = places.read(Calendar(end - offset for end in window_ends for offset in reach))
         daily = covered.groupBy("snapshot_date", "country", "agency").agg(F.count("*").alias("places"))
-        shares.replace_days(charts.rolling_shares(daily, window_days).where(window_ends.contains("window_end")))
+        shares.replace(charts.rolling_shares(daily, window_days).where(window_ends.contains("window_end")))
 
     catch_up(work, "rolling_chart_shares", stream, apply)
     return shares.read().selectExpr("window_end", "country", "agency", "charted_rows", "share_pct")
 
 
+@frees_scratch
 def stream_new_chart_artists(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    buckets: int = 16,
 ) -> DataFrame:
     """Keep a register of charting artist IDs that nobody has matched yet, as a source of pool candidates.
 
     The stream's state and the stored register cover every ID. Matched ones are left out on reading, so an ID leaves
-    the list as soon as it is matched, and comes back with its whole record if the match is undone.
+    the list as soon as it is matched, and comes back with its whole record if the match is undone. The register is
+    stored in ``buckets`` by ID, and a batch rewrites only those of the IDs that it changed.
     """
     work = Workspace(spark, data_dir, output_dir)
     rows = charts.chart_rows(*(table_stream(work, name, files_per_batch) for name in CHART_TABLES))
     records = identity.chart_records(rows)
-    register = SavedTable(work.output / "artist_register", records.schema)
+    key = ["platform", "external_artist_id"]
+    register = BucketedTable(work.output / "artist_register", records.schema, key, buckets)
 
     def apply(changed: DataFrame, _batch_id: int) -> None:
-        versions = changed.withColumn("is_fresh", F.lit(True)).unionByName(register.rows(), allowMissingColumns=True)
-        register.save(current_rows(versions, ["platform", "external_artist_id"], "is_fresh").drop("is_fresh"))
+        register.upsert(materialize(register.bucketed(changed)), key)
 
     catch_up(work, "artist_register", records, apply, mode="update")
-    return identity.unmatched(register.rows(), work.table("artist_crosswalk"), work.table("artists"))
+    return identity.unmatched(register.read().drop("bucket"), work.table("artist_crosswalk"), work.table("artists"))

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from chartlens.core.scratch import frees_scratch
 from chartlens.core.storage import Location
 from chartlens.plans.workspace import Workspace
 from chartlens.schemas import TABLES
@@ -20,6 +21,7 @@ def read_stream(source: Location, schema: str, files_per_batch: int | None = Non
 
 def table_stream(work: Workspace, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One of the data folder's tables as a stream."""
+    work.require(name)
     table = work.data / f"{name}.parquet"
     if not table.is_folder():
         # The file source takes a folder or a pattern, but not the plain path of a single file.
@@ -31,7 +33,7 @@ def catch_up(
     work: Workspace, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:
     """Pass every batch that the named stream has not finished yet to ``apply``, and return when none is left."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(apply).trigger(availableNow=True)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(frees_scratch(apply)).trigger(availableNow=True)
     query = writer.option("checkpointLocation", (work.output / "checkpoints" / name).path).start()
     try:
         query.awaitTermination()

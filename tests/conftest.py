@@ -4,7 +4,7 @@ import pytest
 
 from chartlens.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import sample_data, write_tables
+from tests.support import plan_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +51,15 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
-@pytest.fixture(scope="session")
-def data_dirs(awkward_dir):
-    """The awkward tables, and the sample data, which is larger and more like the real thing."""
-    return {"awkward": awkward_dir, "sample": sample_data("sf0.01")}
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of everything that gets written, which includes every intermediate result."""
+    plans, frame_type = [], type(spark.range(0))
+    write = frame_type.write.fget
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return write(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(recording))
+    return plans

@@ -7,12 +7,13 @@ import json
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlens.definitions import sql_for
@@ -37,6 +38,11 @@ def day(number: int) -> date:
     return FIRST_DAY + timedelta(days=number - 1)
 
 
+def landed_on(number: int) -> datetime:
+    """Late on a day in UTC, when it is already the next day in the tests' time zone."""
+    return datetime.combine(day(number), time(23), UTC)
+
+
 def key_of(text: str | None) -> str:
     """The match key, worked out without Spark."""
     return "".join(letter for letter in (text or "").lower() if letter.isascii() and letter.isalnum())
@@ -63,7 +69,14 @@ def frame(spark: SparkSession, layout: str, rows: Iterable[Mapping | Sequence] =
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Add one file of rows to each named table of a data folder, and return the folder."""
+    """Add one file of rows to each named table of a data folder, and return the folder. Other tables start empty."""
+    for name in TABLES:
+        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+    return write_only(folder, **tables)
+
+
+def write_only(folder: Path, **tables: Iterable[Mapping]) -> str:
+    """The same, but other tables stay absent."""
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
@@ -98,6 +111,11 @@ def read_parquet(folder: Path) -> list[dict]:
     return [row for path in sorted(folder.rglob("*.parquet")) for row in pq.ParquetFile(path).read().to_pylist()]
 
 
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files under a folder. Every write gives its files new names."""
+    return set(folder.rglob("*.parquet"))
+
+
 def lookup(rows: DataFrame, key: str, *values: str) -> dict:
     """A result as a dictionary from one unique column to another, or to a tuple of several."""
     collected = rows.select(key, *values).collect()
@@ -106,7 +124,9 @@ def lookup(rows: DataFrame, key: str, *values: str) -> dict:
 
 
 def sample_data(name: str) -> str:
-    """The folder of one of the sample data sets."""
+    """The folder of one of the sample data sets. The test is skipped where they are not available."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample data sets")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

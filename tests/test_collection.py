@@ -4,7 +4,7 @@ import pytest
 
 from chartlens.errors import MissingInputError
 from chartlens.plans import collection, curation
-from tests.support import day, lookup, read_csv, read_parquet, response, write_tables
+from tests.support import assert_same_rows, day, lookup, read_csv, read_parquet, response, write_tables
 
 ARTIST = {
     "artist_name_en": "Unit A",
@@ -34,12 +34,14 @@ def test_bad_responses_are_set_aside_and_hide_no_good_one(spark, tmp_path):
         response("country_chart", "c1", '{"feed": {"results": [', locale="jp"),
         response("country_chart", "c1", '{"feed": {}} trailing', locale="jp"),
         response("country_chart", "c1", None, locale="jp"),
+        response("country_chart", "c1", '"x","results":[]', locale="jp"),
+        response("country_chart", "c1", '{"a":1},"b":2', locale="jp"),
     ]
     data = write_tables(tmp_path / "data", landed_files=landed, artists=[ARTIST])
     rows = collection.collect_country_charts(spark, data, tmp_path)
     assert lookup(rows, "chart_rank", "track_name", "agency") == {1: ("Glow", "North"), 2: ("Run", "North")}
     reasons = {row["file_id"]: row["reason"] for row in read_parquet(tmp_path / "quarantine")}
-    assert reasons == {2: "http_503", 3: "no_response", 4: "invalid_json", 5: "invalid_json", 6: "empty_body"}
+    assert reasons == {2: "http_503", 3: "no_response", 6: "empty_body", **dict.fromkeys([4, 5, 7, 8], "invalid_json")}
     [summary] = read_csv(tmp_path / "apple_chart_summary")
     assert (summary["agency"], summary["share_pct"]) == ("North", "100.0")
 
@@ -53,7 +55,16 @@ def test_a_rerun_replaces_its_own_date_only(spark, tmp_path):
     assert [row["track_name"] for row in read_csv(tmp_path / "apple_chart")] == ["Glow", "Right"]
 
 
-def test_a_refetched_weekly_issue_replaces_only_itself(spark, tmp_path):
+def test_a_rerun_that_yields_no_rows_withdraws_its_date(spark, tmp_path):
+    data = write_tables(tmp_path / "data", landed_files=[store_chart("Glow"), store_chart("Wrong", run_date=day(2))])
+    collection.collect_country_charts(spark, data, tmp_path)
+    write_tables(tmp_path / "data", landed_files=[store_chart(run_date=day(2), file_id=3)])
+    assert collection.collect_country_charts(spark, data, tmp_path, run_date=day(2)).isEmpty()
+    for name in ("apple_chart", "apple_chart_summary"):
+        assert [row["snapshot_date"] for row in read_csv(tmp_path / name)] == [str(day(1))]
+
+
+def test_a_refetched_weekly_issue_replaces_only_itself_and_stays_when_an_older_run_is_repeated(spark, tmp_path):
     landed = [
         weekly_issue("w1", "Wrong", "Also wrong"),
         weekly_issue("w2", "Other programme"),
@@ -61,7 +72,7 @@ def test_a_refetched_weekly_issue_replaces_only_itself(spark, tmp_path):
         weekly_issue("w2", run_date=day(2)),
     ]
     data = write_tables(tmp_path / "data", landed_files=landed)
-    for run_date in (day(1), day(2)):
+    for run_date in (day(1), day(2), day(1)):
         collection.collect_weekly_charts(spark, data, tmp_path, run_date)
     assert sorted(row["track_name"] for row in read_csv(tmp_path / "weekly_chart")) == ["Other programme", "Right"]
     assert [row["chart_size"] for row in read_csv(tmp_path / "weekly_chart_summary")] == ["1", "1"]
@@ -166,3 +177,75 @@ def test_search_reports_show_hits_and_failures(spark, tmp_path):
     [row] = read_csv(tmp_path / "reports" / "store_id_candidates")
     assert row["jp_store_candidates"] == "A | 01 | ? / B | 01 | ? / C | 01 | ?"
     assert row["kr_store_candidates"] == "ERROR: HTTP 429"
+
+
+def test_streaming_places_take_their_first_artist_and_only_accepted_credits(spark, tmp_path):
+    def track(*artist_ids, **rank):
+        artists = [{"artistId": artist_id, "artistName": "ユニット"} for artist_id in artist_ids]
+        return {"trackId": " 05 ", "trackTitle": "", "listenedCount": 7, "artists": artists, "rank": rank}
+
+    tracks = [track(" 01", "02", currentRank=4, rankVariation=-2, isNew=True), track("02"), track("03"), track()]
+    body = {"response": {"result": {"chart": {"chartDate": "2025.3.2", "items": {"tracks": tracks}}}}}
+    credits = [("01", "Unit A", "confirmed"), ("02", "Not listed", "candidate"), ("03", "Unit A", "unmatched")]
+    crosswalk = [
+        {"platform": "line", "external_artist_id": artist_id, "artist_name_en": name, "match_status": status}
+        for artist_id, name, status in credits
+    ]
+    landed = [response("daily_chart", "d", body)]
+    data = write_tables(tmp_path, landed_files=landed, artist_crosswalk=crosswalk, artists=[ARTIST])
+    rows = collection.collect_daily_charts(spark, data).orderBy("list_position").collect()
+    assert rows[0][:12] == (day(1), "d", 1, day(0), 4, -2, True, "05", None, 7, "01", "ユニット")
+    assert [(row.is_new, row.artist_name_master, row.match_status, row.agency) for row in rows] == [
+        (True, "Unit A", "confirmed", "North"),
+        (False, "Not listed", "candidate", None),
+        (False, None, None, None),
+        (False, None, None, None),
+    ]
+
+
+def test_a_channels_last_mention_counts_and_listings_skip_blank_ids(spark, tmp_path):
+    def channel(**statistics):
+        return {"items": [{"id": "ch", "snippet": {"title": "Unit A"}, "statistics": statistics}, {"id": ""}]}
+
+    uploads = [
+        {"contentDetails": {"videoId": video, "videoPublishedAt": "2025-03-01T23:00:00Z"}} for video in ("", "u")
+    ]
+    landed = [
+        response("channel_stats", "1", channel(subscriberCount="5", viewCount="6", videoCount="7")),
+        response("channel_stats", "2", channel(subscriberCount="1,2", viewCount="5000000000")),
+        response("channel_uploads", "ch", {"items": uploads}),
+        response("channel_top", "ch", {"items": [{"id": {"videoId": "t"}, "snippet": {"title": "Glow"}}]}),
+    ]
+    data = write_tables(tmp_path, landed_files=landed)
+    assert collection.flatten_channel_stats(spark, data).collect() == [
+        (day(1), "ch", "Unit A", None, 5 * 10**9, None, None),
+    ]
+    assert_same_rows(
+        collection.flatten_video_listings(spark, data).collect(),
+        [(day(1), "ch", "channel_uploads", 1, "u", None, day(-1)), (day(1), "ch", "channel_top", 1, "t", "Glow", None)],
+    )
+
+
+def test_channel_searches_tell_hits_failures_and_silence_apart(spark, tmp_path):
+    hits = [{"snippet": {"channelTitle": title, "channelId": "c"}} for title in "AB"] + [{}, {}]
+    landed = [
+        response("channel_search", "Found", {"items": hits}),
+        response("channel_search", "Nothing", {}),
+        response("channel_search", "Refused", "quota", http_status=403),
+    ]
+    artists = [ARTIST, *({"artist_name_en": name} for name in ("Found", "Nothing", "Refused", "Not asked"))]
+    found = curation.channel_id_candidates(spark, write_tables(tmp_path, landed_files=landed, artists=artists))
+    expected = {"Found": "A | c / B | c / ? | ?", "Nothing": "", "Refused": "ERROR: 403 quota", "Not asked": None}
+    assert lookup(found, "artist_name_en", "youtube_candidates") == expected
+
+
+def test_track_seeds_come_from_ten_top_videos_and_three_chart_dates(spark, tmp_path):
+    items = [{"id": {"videoId": f"v{number}"}, "snippet": {"title": "Glow"}} for number in range(11)]
+    charted = [("Unit A", "Too old", 1), ("Unit A", "Glow", 2), ("Unit A", "Glow", 3), ("Stranger", "Run", 9)]
+    places = [{"artist_name_master": name, "track_name": title, "snapshot_date": day(n)} for name, title, n in charted]
+    landed = [response("channel_top", "ch", {"items": items})]
+    seeds = curation.seed_track_candidates(
+        spark, write_tables(tmp_path, landed_files=landed, artists=[ARTIST], line_chart=places)
+    )
+    expected = [(f"v{number}", "youtube_top10") for number in range(10)] + [(None, "line_chart")]
+    assert_same_rows(seeds.collect(), [("Unit A", "North", "Glow", None, *source) for source in expected])

@@ -5,10 +5,22 @@ import json
 import pytest
 
 from chartlens.plans import charts, daily, masters, warehouse
+from chartlens.plans.day_workspace import DayWorkspace, take_inventory
 from chartlens.plans.workspace import Workspace
 from tests.awkward_data import RUNS
 from tests.daily_cycle_in_sql import DailyCycleInSql
-from tests.support import assert_same_rows, day, hashed_id, lookup, read_csv, read_parquet, response, write_tables
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    day,
+    hashed_id,
+    lookup,
+    read_csv,
+    read_parquet,
+    response,
+    write_only,
+    write_tables,
+)
 
 
 def test_a_run_that_was_stopped_and_resumed_equals_the_jobs_done_one_by_one(spark, awkward_dir, tmp_path, monkeypatch):
@@ -38,7 +50,7 @@ def test_a_run_that_was_stopped_and_resumed_equals_the_jobs_done_one_by_one(spar
 def first_day(spark, tmp_path_factory):
     """The first day ever, on which only a store chart landed: the data folder, the output folder and the lists."""
     chart = {"feed": {"results": [{"id": "1", "name": "Glow", "artistId": "007", "artistName": "Unit A"}]}}
-    data = write_tables(
+    data = write_only(
         tmp_path_factory.mktemp("data"),
         landed_files=[response("country_chart", "c", chart, locale="jp")],
         artists=[{"artist_name_en": "Unit A", "agency": "OTHER", "apple_artist_id": "007"}],
@@ -67,3 +79,33 @@ def test_a_day_reaches_the_warehouse_and_the_data_folder(spark, first_day, tmp_p
         appended = lookup(daily.archive_collected_rows(spark, data, output), "dataset", "appended")
         assert appended["apple_chart"] == sum(appended.values()) == expected
     assert lookup(charts.chart_runs(spark, data), "apple_track_id", "first_date") == {"1": day(1)}
+
+
+def test_later_runs_mine_only_chart_dates_with_new_rows(spark, tmp_path, written_plans):
+    def place(number, artist_id, row_id):
+        return {
+            "snapshot_date": day(number),
+            "chart_id": "c",
+            "chart_rank": 1,
+            "apple_artist_id": artist_id,
+            "row_id": row_id,
+        }
+
+    def run(number, *landed):
+        """The IDs in a crosswalk built from all sightings, and the dates that were mined for it."""
+        data, mined = write_tables(tmp_path / "data", apple_chart=landed), tmp_path / "state" / "daily_sightings"
+        before = data_files(mined)
+        written_plans.clear()
+        work = DayWorkspace(spark, data, tmp_path, day(number), take_inventory(Workspace(spark, data, tmp_path)))
+        crosswalk = masters.update_artist_crosswalk(Workspace(spark, data), work.sightings())
+        ids = sorted(row.external_artist_id for row in crosswalk.collect())
+        return ids, sorted(file.parent.name.partition("=")[2] for file in data_files(mined) - before)
+
+    history = [place(-20, "a", 10), place(1, "wrong", 11), place(2, "b", 12)]
+    assert run(5, *history) == (["a", "b", "wrong"], [str(day(number)) for number in (-20, 1, 2)])
+    assert run(6) == (["a", "b", "wrong"], [])
+    chart_scans = [line for line in "".join(written_plans).splitlines() if "apple_chart.parquet" in line]
+    assert len(chart_scans) == 1 and "GreaterThan(row_id,12)" in chart_scans[0]
+
+    assert run(7, place(1, "right", 13)) == (["a", "b", "right"], [str(day(1))])
+    assert run(8, place(3, "low row ID", 1)) == (["a", "b", "low row ID", "right"], [str(day(3))])

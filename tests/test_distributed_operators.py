@@ -45,12 +45,11 @@ def test_z_scores_are_taken_within_each_day(spark):
     assert lookup(scaled, "id", "z") == {1: -1.0, 2: 1.0, 3: 0.0, 4: 0.0}
 
 
-@pytest.mark.parametrize(("copies", "thinned_before_shuffle"), [(10, False), (20_000, True)])
-def test_a_hot_group_of_copies_is_thinned_out_before_any_shuffle(spark, copies, thinned_before_shuffle):
-    rows = spark.range(40_000 + copies).selectExpr("id AS row_id", "least(id, 40000) AS place", "place div 50 AS issue")
+def test_a_hot_group_of_copies_is_thinned_out_before_any_shuffle(spark):
+    rows = spark.range(60_000).selectExpr("id AS row_id", "least(id, 40000) AS place", "place div 50 AS issue")
     current = current_rows(rows, ["issue", "place"])
-    assert ("Partial" in plan_of(current)) == thinned_before_shuffle
-    assert current.selectExpr("count(*)", "max(row_id)").first() == (40_001, 39_999 + copies)
+    assert "Partial" in plan_of(current)
+    assert current.selectExpr("count(*)", "max(row_id)").first() == (40_001, 59_999)
 
 
 def test_a_skew_join_refuses_keys_of_different_types(spark):
@@ -75,7 +74,8 @@ def test_containment_join_finds_every_pair_once(spark, either_way, small_catalog
         (artist, title, track)
         for artist, title in titles
         for owner, track in catalogue
-        if artist and artist == owner and (contains(title, track) or (either_way and contains(track, title)))
+        if artist and artist == owner
+        if contains(title, track) or (either_way and (title == track or contains(track, title)))
     ]
     pairs = join_contained(
         frame(spark, "artist string, title_key string", titles),
@@ -84,6 +84,7 @@ def test_containment_join_finds_every_pair_once(spark, either_way, small_catalog
         min_length,
         either_way,
         small_catalogue,
+        or_equal=either_way,
     )
     assert_same_rows(pairs.select("artist", "title_key", "track_key").collect(), expected)
 

@@ -15,6 +15,8 @@ from tests.support import write_tables
         "index_rebalance",
         "collection_audit",
         "artist_segments",
+        "weekly_power_report",
+        "market_lead_lag",
         "predict_chart_survival",
         "stream_agency_chart_share",
     ],

@@ -15,20 +15,6 @@ from chartlens.rules import SCORING
 from tests.support import day, frame, lookup, plan_of, write_tables
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch):
-    """The plan of everything that gets written, which includes every intermediate result."""
-    plans, frame_type = [], type(spark.range(0))
-    write = frame_type.write.fget
-
-    def recording(rows):
-        plans.append(plan_of(rows))
-        return write(rows)
-
-    monkeypatch.setattr(frame_type, "write", property(recording))
-    return plans
-
-
 @pytest.mark.parametrize(
     "name", ["hot_songs", "pool_composite_scores", "artist_leaderboard", "trending_videos", "fuzzy_artist_candidates"]
 )

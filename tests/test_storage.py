@@ -7,14 +7,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from chartlens.core.scratch import materialize
+from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.core.storage import Location, shared_folder
-from chartlens.errors import MissingInputError, SharedFolderError
-from chartlens.plans.workspace import Workspace
-from chartlens.sources.csv_files import csv_records
-from chartlens.sources.dated_tables import DatedCsv, DatedTable
+from chartlens.errors import InvalidInputError, MissingInputError, SharedFolderError
+from chartlens.plans.workspace import OPTIONAL_TABLES, Workspace
+from chartlens.session import run_concurrently
+from chartlens.sources.csv_files import csv_records, folder_records
 from chartlens.sources.document import read_entries, write_document
-from chartlens.sources.state import SavedTable
+from chartlens.sources.partitioned import DatedCsv, DatedTable
+from chartlens.sources.state import SavedDates, SavedTable
 from tests.support import assert_same_rows, csv_file, day, frame, lookup, read_csv
 
 NOTES = "id int, note string, snapshot_date date"
@@ -27,7 +28,7 @@ def awkward_texts(count):
     return ["".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(count)]
 
 
-def test_landed_csv_cells_survive_and_bind_by_header(spark):
+def test_csv_cells_survive_and_bind_by_header_whether_landed_or_in_a_folder(spark, tmp_path):
     texts = [*awkward_texts(300), 'long, "quoted" ' * 20_000]
     files = [
         csv_file("notes", "a.csv", [("id", "note"), *enumerate(texts)]),
@@ -41,11 +42,19 @@ def test_landed_csv_cells_survive_and_bind_by_header(spark):
     expected = {**dict(enumerate(texts)), -1: "swapped", -2: None, -3: None, -4: None, -5: '5" disk', -6: None}
     assert lookup(records, "id", "note") == expected
 
+    for number, file in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes((file["body"] or "").encode())
+    folder = Location(spark, str(tmp_path))
+    up_to_line_end = {number: (note or "").removesuffix("\r") or None for number, note in expected.items()}
+    assert lookup(folder_records(folder, {"id": "int", "note": "string"}), "id", "note") == up_to_line_end
+    with pytest.raises(InvalidInputError, match="1.csv has more than 2 columns"):
+        folder_records(folder, {"id": "int"}, max_columns=2)
+
 
 def test_dated_csv_reads_back_exactly_in_spark_and_elsewhere(spark, tmp_path):
     texts = dict(enumerate([*awkward_texts(300), None]))
     files = DatedCsv(Location(spark, str(tmp_path)), NOTES)
-    files.replace_days(frame(spark, NOTES, [(number, text, day(number % 2)) for number, text in texts.items()]))
+    files.replace(frame(spark, NOTES, [(number, text, day(number % 2)) for number, text in texts.items()]))
     assert lookup(files.read(), "id", "note") == texts
     assert {int(row["id"]): row["note"] or None for row in read_csv(tmp_path)} == texts
 
@@ -54,8 +63,8 @@ def test_dated_csv_reads_back_exactly_in_spark_and_elsewhere(spark, tmp_path):
 def test_writes_touch_only_their_own_dates_and_keys(spark, tmp_path, kind):
     table = kind(Location(spark, str(tmp_path / "notes")), NOTES)
     assert table.read().isEmpty()
-    table.replace_days(frame(spark, NOTES, [(number, "old", day(number // 2)) for number in range(6)]))
-    table.replace_days(frame(spark, NOTES, [(0, "replaced", day(0))]))
+    table.replace(frame(spark, NOTES, [(number, "old", day(number // 2)) for number in range(6)]))
+    table.replace(frame(spark, NOTES, [(0, "replaced", day(0))]))
     table.upsert(frame(spark, NOTES, [(2, "updated", day(1)), (9, "inserted", day(7))]), ["snapshot_date", "id"])
     notes = lookup(table.read(), "id", "note")
     assert notes == {0: "replaced", 2: "updated", 3: "old", 4: "old", 5: "old", 9: "inserted"}
@@ -64,15 +73,15 @@ def test_writes_touch_only_their_own_dates_and_keys(spark, tmp_path, kind):
 
 def test_an_upsert_that_stops_while_replacing_a_date_loses_nothing(spark, tmp_path, monkeypatch):
     table = DatedTable(Location(spark, str(tmp_path)), NOTES)
-    table.replace_days(frame(spark, NOTES, [(1, "kept", day(1)), (2, "old", day(1))]))
-    replace_days = table.replace_days
+    table.replace(frame(spark, NOTES, [(1, "kept", day(1)), (2, "old", day(1))]))
+    replace = table.replace
 
-    def stop_half_way(rows):
-        replace_days(rows.where("id = 2"))
+    def stop_half_way(rows, parts):
+        replace(rows.where("id = 2"), parts=parts)
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(table, "replace_days", stop_half_way)
+        patch.setattr(table, "replace", stop_half_way)
         table.upsert(frame(spark, NOTES, [(2, "new", day(1))]), ["id"])
 
     table.upsert(frame(spark, NOTES, [(2, "newer", day(1))]), ["id"])
@@ -117,13 +126,60 @@ def test_scratch_tables_go_to_the_sessions_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_job_frees_the_scratch_tables_that_its_result_does_not_read(spark):
+    made = {}
+
+    @frees_scratch
+    def job(fails=False):
+        made["step"], made["aside"] = run_concurrently(spark, *[lambda: materialize(spark.range(3))] * 2)
+        made["result"] = materialize(made["step"].where("id > 0"))
+        if fails:
+            raise OSError("stopped")
+        return made["result"]
+
+    def remaining():
+        return [name for name, rows in made.items() if Location(spark, rows.inputFiles()[0]).exists()]
+
+    assert job().count() == 2 and remaining() == ["result"]
+    with pytest.raises(OSError, match="stopped"):
+        job(fails=True)
+    assert remaining() == []
+
+
+def test_a_scratch_table_that_only_a_subquery_reads_stays(spark):
+    job = frees_scratch(lambda: spark.range(1).select(materialize(spark.range(3)).selectExpr("max(id)").scalar()))
+    assert job().first()[0] == 2
+
+
+def test_without_a_shared_folder_the_warehouse_serves_unless_it_is_local_to_one_machine_of_a_cluster(spark):
+    def session(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        settings = {"spark.sql.warehouse.dir": "file:/tables"}
+        return SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+
+    assert shared_folder(session("local[2]")).path == "file:/tables/chartlens-shared"
     with pytest.raises(SharedFolderError):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session("yarn"))
 
 
-def test_an_absent_table_is_empty_but_an_absent_data_folder_is_an_error(spark, tmp_path):
-    assert Workspace(spark, str(tmp_path)).table("tracks").isEmpty()
+def test_an_absent_table_is_an_error_unless_the_job_or_the_session_allows_it(spark, tmp_path):
+    with pytest.raises(MissingInputError, match="tracks"):
+        Workspace(spark, str(tmp_path)).table("tracks")
+    assert Workspace(spark, str(tmp_path), optional=["tracks"]).table("tracks").isEmpty()
+    lenient = spark.newSession()
+    lenient.conf.set(OPTIONAL_TABLES, "line_chart, tracks")
+    assert Workspace(lenient, str(tmp_path)).table("tracks").isEmpty()
     with pytest.raises(MissingInputError):
-        Workspace(spark, str(tmp_path / "mistyped")).table("tracks")
+        Workspace(lenient, str(tmp_path / "mistyped")).table("tracks")
+
+
+def test_an_edition_expires_once_no_kept_run_reads_it(spark, tmp_path):
+    masters = SavedTable(Location(spark, str(tmp_path / "masters")), NOTES)
+    dates, index = SavedDates(Location(spark, str(tmp_path / "dates")), NOTES), {}
+    for run, changed in enumerate([1, 2, 2, 4], start=1):
+        rows = frame(spark, NOTES, [(run, "", day(changed))])
+        masters.save(rows, day(run))
+        index = dates.save_dates(rows, day(run), index)
+    assert lookup(dates.read_dates(dates.index(before=day(4))), "snapshot_date", "id") == {day(1): 1, day(2): 3}
+    assert [Path(edition.path).stem for edition in masters.expired(keep_runs=1)] == [str(day(1)), str(day(2))]
+    assert [Path(edition.path).stem for edition in dates.expired(keep_runs=1)] == [str(day(2))]

@@ -12,7 +12,17 @@ from chartlens.plans.workspace import Workspace
 from chartlens.schemas import CHART_TABLES
 from chartlens.streaming import artist_index, audience, charts, runner
 from tests.awkward_data import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, day, frame, lookup, read_parquet, sql_rows, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    day,
+    frame,
+    lookup,
+    read_parquet,
+    sql_rows,
+    write_tables,
+)
 
 STREAMS = [
     (audience, "stream_snapshot_upsert", ["artist_daily"]),
@@ -76,6 +86,28 @@ def test_a_correction_retracts_a_milestone_and_leaves_earlier_ones(spark, tmp_pa
     }
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "state"),
+    [
+        (audience.stream_subscriber_milestones, "artist_daily", "subscriber_milestones"),
+        (charts.stream_new_chart_artists, "line_chart", "artist_register"),
+    ],
+)
+def test_a_batch_of_one_row_rewrites_one_bucket(spark, tmp_path, job, table, state):
+    def row(artist, number):
+        return reading(number, number * 1_000_000, number) | dict.fromkeys(
+            ["artist_name", "line_artist_id"], str(artist)
+        )
+
+    job(
+        spark, write_tables(tmp_path / "data", **{table: [row(artist, 1) for artist in range(40)]}), tmp_path, buckets=4
+    )
+    before = data_files(tmp_path / state)
+    job(spark, write_tables(tmp_path / "data", **{table: [row(0, 2)]}), tmp_path)
+    after = data_files(tmp_path / state)
+    assert len(before) == len(after) == 4 and len(after - before) == 1
+
+
 def test_the_index_stream_ignores_old_days_and_survives_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     ranked, feed = sql_rows("pool_composite_scores", awkward_dir), Location(spark, str(tmp_path / "feed"))
     work = Workspace(spark, awkward_dir, tmp_path)

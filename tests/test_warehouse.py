@@ -2,10 +2,10 @@
 
 import pytest
 
-from chartlens.errors import MissingInputError
+from chartlens.errors import InvalidInputError, MissingInputError
 from chartlens.plans import warehouse
 from chartlens.sources.warehouse import FACTS
-from tests.support import csv_file, day, lookup, read_parquet, write_tables
+from tests.support import assert_same_rows, csv_file, data_files, day, lookup, read_parquet, write_tables
 
 HEADER = ("snapshot_date", "agency", "artist_name", "youtube_subscribers")
 
@@ -67,9 +67,17 @@ def test_a_song_list_that_lands_again_leaves_none_of_its_old_ranks(spark, tmp_pa
         csv_file("csv_song_ranking", "hot_2025-02-01.csv", [header, (1, "c")]),
     ]
     warehouse.load_song_rank_fact(spark, write_tables(tmp_path / "first", landed_files=first), tmp_path)
-    second = [csv_file("csv_song_ranking", "top_2025-02-01.csv", [header, (1, "d")])]
+    second = [csv_file("csv_song_ranking", "top_2025-02-01.csv", [header, (1, "d")], file_id=3)]
     fact = warehouse.load_song_rank_fact(spark, write_tables(tmp_path / "second", landed_files=second), tmp_path)
     assert lookup(fact, "track_id", "rank_type") == {"c": "hot", "d": "top"}
+    emptied = [
+        csv_file("csv_song_ranking", f"{kind}_2025-02-01.csv", [header], file_id=n)
+        for n, kind in ((4, "top"), (5, "hot"))
+    ]
+    assert warehouse.load_song_rank_fact(
+        spark, write_tables(tmp_path / "third", landed_files=emptied), tmp_path
+    ).isEmpty()
+    assert read_parquet(tmp_path / "fact_song_rank_daily") == []
 
 
 def test_the_artist_dimension_follows_the_files_columns_and_stays_without_files(spark, tmp_path):
@@ -96,3 +104,91 @@ def test_a_folder_of_csv_files_can_be_landed_and_loaded(spark, tmp_path):
     landed = warehouse.land_csv_folder(spark, data, inbox, "csv_artist_daily", day(2))
     assert lookup(landed, "request_key", "file_id") == {"1.csv": 41}
     assert lookup(warehouse.load_artist_fact(spark, data), "artist_name", "youtube_subscribers") == {'별, "빛"\n': 5}
+
+
+def snapshot_file(file_id, name, *records):
+    return csv_file("csv_artist_daily", name, [HEADER, *records], file_id=file_id)
+
+
+def test_a_reload_touches_no_file_and_a_new_file_only_its_own_dates(spark, tmp_path):
+    def load(*landed):
+        rows = warehouse.load_artist_fact(spark, write_tables(tmp_path / "data", landed_files=landed), tmp_path)
+        return lookup(rows, "snapshot_date", "youtube_subscribers", "outcome"), data_files(
+            tmp_path / "fact_artist_daily"
+        )
+
+    first = load(*(snapshot_file(10 * n, f"{n}.csv", (day(n), "North", "A", n)) for n in (1, 2, 3)))
+    assert load() == first
+    assert load(snapshot_file(15, "1_late.csv", (day(2), "North", "A", 99))) == first
+    rows, files = load(snapshot_file(40, "3.csv", (day(3), "North", "A", 33)))
+    assert rows == {day(1): (1, "inserted"), day(2): (2, "inserted"), day(3): (33, "updated")}
+    assert {file.parent.name for file in files ^ first[1]} == {f"snapshot_date={day(3)}"}
+
+
+def test_published_names_read_when_empty_outlast_the_session_and_follow_later_loads(spark, tmp_path):
+    data = write_tables(tmp_path / "data", landed_files=[snapshot_file(1, "1.csv", (day(1), "North", "A", 5))])
+    output, schemas = tmp_path / "it's here", {"table_schema": "own_tables", "view_schema": "own_views"}
+    overview = warehouse.publish_warehouse_catalog(spark, data, output, **schemas)
+    shown = lookup(overview, "object_name", "snapshot_date", "kind", "row_count", "subscribers")
+    assert len(shown) == 14
+    assert (shown["dim_artist"], shown["v_agency_power_daily"]) == ((None, "table", 0, None), (day(1), "view", 1, 5))
+    for name in (name for name, (_, kind, _, _) in shown.items() if kind == "table"):
+        assert sorted(spark.read.parquet(str(output / name)).dtypes) == sorted(spark.table(f"own_tables.{name}").dtypes)
+
+    later = snapshot_file(2, "8.csv", (day(1), "North", "A", 6), (day(8), "North", "A", 9))
+    warehouse.load_artist_fact(spark, write_tables(tmp_path / "data", landed_files=[later]), output)
+    for session, view in ((spark, "v_artist_metrics_7d"), (spark.newSession(), "own_views.v_artist_metrics_7d")):
+        assert lookup(session.table(view), "snapshot_date", "subscribers_delta_7d") == {day(1): None, day(8): 3}
+
+
+def test_somebody_elses_table_of_the_same_name_is_left_alone(spark, tmp_path):
+    spark.sql("CREATE SCHEMA taken")
+    spark.range(1).write.saveAsTable("taken.dim_artist")
+    data = write_tables(tmp_path, landed_files=[snapshot_file(1, "1.csv")])
+    with pytest.raises(InvalidInputError, match="no warehouse table"):
+        warehouse.warehouse_load(spark, data, table_schema="taken")
+    assert spark.table("taken.dim_artist").count() == 1
+
+
+def test_folders_load_with_an_account_of_every_file_and_record(spark, tmp_path):
+    files = {
+        "csv_artist_daily/1.csv": [
+            HEADER,
+            (day(1), "North", "A", "n/a"),
+            (day(1), "North", "B", 2),
+            ("soon", "", "C", 1.5),
+        ],
+        "csv_artist_daily/1_fix + more.csv": [
+            HEADER[::-1],
+            (3, "A", "North", day(1)),
+            (),
+            *[(4, 'D,\r\n"d"', "North", day(2))] * 2,
+        ],
+        "csv_artist_daily/2.csv": [],
+        "csv_artist_daily/summary.csv": [HEADER, (day(1), "North", "Stray", 9)],
+        "csv_video_daily/1.csv": [("snapshot_date", "video_id", "selection"), (day(1), "v", "recent")],
+    }
+    inbox, output = tmp_path / "inbox", tmp_path / "warehouse"
+    with pytest.raises(MissingInputError, match="csv_artist_daily"):
+        warehouse.load_csv_folders(spark, inbox, output)
+    for name, records in files.items():
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_bytes(csv_file("", "", records)["body"].encode())
+
+    counts = [
+        (False, 3, 1, 1, 1, 3),
+        (False, 3, 0, 1, 2, 0),
+        (False, 0, 0, 0, 0, 0),
+        (True, *[None] * 5),
+        (False, 1, 0, 0, 1, 0),
+    ]
+    expected = [(*name.split("/"), *row) for name, row in zip(files, counts)]
+    assert_same_rows(warehouse.load_csv_folders(spark, inbox, output).collect(), expected)
+    stored = {row["artist_name"]: row["youtube_subscribers"] for row in read_parquet(output / "fact_artist_daily")}
+    assert stored == {"A": 3, "B": 2, 'D,\r\n"d"': 4}
+    assert [row["artist_name"] for row in read_parquet(output / "quarantine")] == ["C"]
+    assert read_parquet(output / "fact_youtube_video_daily")[0]["thumbnail_url"].endswith("/v/mqdefault.jpg")
+
+    written = data_files(output / "fact_artist_daily")
+    assert_same_rows(warehouse.load_csv_folders(spark, inbox, output).collect(), expected)
+    assert data_files(output / "fact_artist_daily") == written
