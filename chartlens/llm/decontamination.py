@@ -78,7 +78,7 @@ def _matches(item: list[int | None], text: list[int | None], length: int) -> Ite
 
 
 def greedy_tiles(item: Sequence[int], text: Sequence[int | None], min_match: int) -> list[tuple[int, int, int]]:
-    """Each tile's start in the item, start in the text and length: longest first, then leftmost. None matches nothing."""
+    """Each tile's start in the item and the text, and its length: longest first, then leftmost. None is a gap."""
     item, text, tiles = list(item), list(text), []
     longest = min(len(item), len(text))
     while True:
@@ -176,7 +176,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Ti
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     excerpts = _excerpts(keyed, "doc", tiling.min_match, _bloom_filter(seeds))
 
-    pairs = skew_join(_candidates(excerpts, seeds, tiling), items.selectExpr("item", "item_id", "words AS wanted"), "item")
+    wanted = items.selectExpr("item", "item_id", "words AS wanted")
+    pairs = skew_join(_candidates(excerpts, seeds, tiling), wanted, "item")
     tile = F.udf(partial(_tile_excerpt, tiling.min_match), _TILES, useArrow=False)
     tiled = skew_join(pairs, excerpts, "doc").select(
         "doc_id", "text_key", "item_id", "item_words", tile("wanted", "words", "places").alias("tiles")
@@ -189,7 +190,8 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFr
     """Each document as the struct ``row``, beside a summary of its leaks if it has any."""
     key = ["id_text", "text_key"]
     id_text = F.concat_ws("", F.col("doc_id").cast("string")).alias("id_text")
-    leaks = benchmark_matches(docs, benchmark, tiling).groupBy(id_text, "text_key").agg(
+    matches = benchmark_matches(docs, benchmark, tiling)
+    leaks = matches.groupBy(id_text, "text_key").agg(
         F.count_distinct("item_id").alias("n_items"),
         F.min_by("item_id", F.struct(-F.col("coverage"), "item_id")).alias("item_id"),
         F.max("coverage").alias("coverage"),

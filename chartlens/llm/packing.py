@@ -9,13 +9,12 @@ Every task tokenizes and packs its own rows, a bounded pool at a time, so nothin
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,7 +24,7 @@ from chartlens.llm.tokenization import TextEncoder, WordEncoder
 from chartlens.llm.words import slices
 
 _POOL_PIECES = 1024
-_SEQUENCES_PER_TASK = 1 << 32
+_SEQUENCES_PER_PARTITION = 1 << 32
 _PIECE_COLUMNS = "start long, length long, loss_tokens long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -145,13 +144,17 @@ def pack_examples(
     schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_PIECE_COLUMNS)])
     piece_type = pa.struct(to_arrow_schema(schema))
 
-    def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = _tokenized(batches, (WordEncoder if by_word else TextEncoder)(definition), end_id)
-        pieces = _piece_rows(pack(examples, limits, max_padding), TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        encoder = (WordEncoder if by_word else TextEncoder)(definition)
+        sequences = pack(_tokenized(chain([first], batches), encoder, end_id), limits, max_padding)
+        pieces = _piece_rows(sequences, first["partition"][0].as_py() * _SEQUENCES_PER_PARTITION)
         while some := list(islice(pieces, _POOL_PIECES)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, piece_type))
 
-    return rows.sortWithinPartitions(F.xxhash64(*rows.columns)).mapInArrow(pack_task, schema)
+    in_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+    return in_order.withColumn("partition", F.spark_partition_id()).mapInArrow(pack_partition, schema)
 
 
 def assemble_sequences(pieces: DataFrame, length: int, pad_id: int = 0) -> DataFrame:

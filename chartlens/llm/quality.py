@@ -129,7 +129,8 @@ class QualityModel:
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """Labelled texts in a pseudo-random order. The choice is made on IDs and sizes, so no text is shuffled."""
-    agreed = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
+    is_decided = F.col("label").isin(0, 1)
+    agreed = labels.where(is_decided).groupBy("doc_id").agg(F.avg("label").alias("label")).where(is_decided)
     draw = F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("draw")
     sized = docs.select("doc_id", draw, F.octet_length("text").alias("size"))
     usable = sized.where(F.col("size").between(1, training.max_bytes)).distinct().join(agreed, "doc_id")

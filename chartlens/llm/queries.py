@@ -52,12 +52,11 @@ def pii_tagger(spark: SparkSession) -> pii.PiiTagger:
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents as pieces of 2,048-token sequences. The vocabulary lies in ``TOKENIZER_DIR`` unless a folder is given."""
+    """Documents as pieces of 2,048-token sequences. The vocabulary's folder defaults to ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], _TOKENIZER)
     pieces = packing.pack_examples(docs, tokenizer_file, _END_OF_DOCUMENT, max_padding=8, by_word=True)
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens", "ids"
-    )
+    in_document = ("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return pieces.selectExpr(*in_document, "sequence_id", "offset", "loss_tokens", "ids")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

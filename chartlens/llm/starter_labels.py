@@ -30,7 +30,14 @@ _PERSONAL_FORMATS = {
         "{word} at {word} dot com",
         "{word}.{word} [at] {word} [dot] org",
     ],
-    "phone": ["+# (###) ###-####", "+## ## #### ####", "(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##"],
+    "phone": [
+        "+# (###) ###-####",
+        "+## ## #### ####",
+        "(###) ###-####",
+        "###-###-####",
+        "###.###.####",
+        "0# ## ## ## ##",
+    ],
     "ip": ["1##.##.#.1##", "##.1##.1##.##", "#.##.##.#", "~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~"],
     "card": ["################", "#### #### #### ####", "####-####-####-####", "#### ###### #####", "###############"],
     "national_id": ["###-##-####"],
@@ -51,7 +58,12 @@ _PLACEHOLDERS = [
     *("x" * 8, "x" * 32, "*" * 10, "0" * 32, "1234567890", "abcdef123456", "ghp_" + "x" * 36, "AKIA" + "X" * 16),
 ]
 _DIGESTS = ["~" * 32, "~" * 40, "~" * 64, "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~", "&" * 43 + "="]
-_IDENTIFIERS = ["{term}_{term}_{term}_{term}_v#", "{term}/{term}/####/{word}-{term}", "{word}-{word}-{term}-####", "#" * 22]
+_IDENTIFIERS = [
+    "{term}_{term}_{term}_{term}_v#",
+    "{term}/{term}/####/{word}-{term}",
+    "{word}-{word}-{term}-####",
+    "#" * 22,
+]
 _ASSIGNMENTS = ['token = "', "password=", "PASSWORD: ", 'API_KEY="', "secret: '", "export ACCESS_KEY=", '"pwd": "']
 _OTHER_SECRET_CUES = ["Authorization: Bearer ", "postgres://{word}:", "-----BEGIN RSA PRIVATE KEY-----\n"]
 _DIGEST_CUES = ["commit ", "sha256: ", "checksum = ", 'etag: "', "request id ", "trace_id=", "revision ", ""]
@@ -76,7 +88,11 @@ def _word(rng: Random) -> str:
 
 def _fill(rng: Random, formats: list[str]) -> str:
     alphabets = {"#": digits, "~": _HEX, "^": ascii_uppercase + digits[2:8], "&": ascii_letters + digits}
-    words = {"{word}": _word, "{Word}": lambda rng: _word(rng).capitalize(), "{term}": lambda rng: rng.choice(DICTIONARY)}
+    words = {
+        "{word}": _word,
+        "{Word}": lambda rng: _word(rng).capitalize(),
+        "{term}": lambda rng: rng.choice(DICTIONARY),
+    }
 
     def draw(mark: re.Match) -> str:
         return rng.choice(alphabets[mark[0]]) if mark[0] in alphabets else words[mark[0]](rng)

@@ -61,7 +61,7 @@ def _sha1(content: bytes) -> str:
 
 
 def _agrees(declared: str | None, content: bytes) -> bool:
-    """Whether the content has the declared digest, in base 32 or 16. One that is absent or unknown is not held against it."""
+    """Whether the content has the declared digest, in base 32 or 16. An absent or unknown digest passes."""
     algorithm, _, value = (declared or "").lower().replace("-", "").partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
@@ -141,9 +141,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     The columns are ``file``, ``offset`` and ``stored_bytes``, ``record_type``, ``record_id``, ``target_uri``, all
     ``headers`` under lower-case names, the ``payload`` (the block without any HTTP header; null in a revisit), its
-    SHA-1 in base 32 as ``payload_digest``, and ``problem``. That is null for a sound record, and otherwise ``bad_gzip``,
-    ``bad_header``, ``bad_length``, ``bad_block_digest`` or ``bad_payload_digest``. Reading goes on after damage, and an
-    empty file or folder has no rows.
+    SHA-1 in base 32 as ``payload_digest``, and ``problem``. That is null for a sound record, and otherwise one of
+    ``bad_gzip``, ``bad_header``, ``bad_length``, ``bad_block_digest`` and ``bad_payload_digest``. Reading goes on after
+    damage, and an empty file or folder has no rows.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup="true")
     return listing.load(folder).select("_metadata.file_path").mapInArrow(_read_files, from_arrow_schema(_RECORD))
@@ -215,8 +215,9 @@ def write_warc(
         F.sha2(payload, 256).alias("content_key"),
     )
     copies = keyed.where(F.length("payload") >= min_revisit_bytes).groupBy("content_key")
-    originals = copies.agg(F.max("page_id").alias("original"), F.min("page_id").alias("least")).where("least < original")
-    marked = skew_join(keyed, materialize(originals.drop("least")), "content_key", "left")
+    extremes = copies.agg(F.max("page_id").alias("original"), F.min("page_id").alias("least"))
+    originals = materialize(extremes.where("least < original").drop("least"))
+    marked = skew_join(keyed, originals, "content_key", "left")
     records = marked.withColumn("original", F.expr("if(page_id < original, original, NULL)"))
     stamp = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     files = materialize(records.mapInArrow(partial(_write_file, target.uri(), stamp), "file string, records long"))
@@ -239,8 +240,11 @@ def page_index(records: DataFrame) -> DataFrame:
             *("payload_digest", "record_type", "record_id", "target_uri", "problem"),
         )
     )
-    responses = entries.where("record_type = 'response' AND problem IS NULL").groupBy(F.col("record_id").alias("source_id"))
-    sources = responses.agg(F.max(F.struct("page_id", "payload_bytes", "payload_digest", "declared")).alias("source"))
+    sources = (
+        entries.where("record_type = 'response' AND problem IS NULL")
+        .groupBy(F.col("record_id").alias("source_id"))
+        .agg(F.max(F.struct("page_id", "payload_bytes", "payload_digest", "declared")).alias("source"))
+    )
     revisits = skew_join(entries.where("record_type = 'revisit'"), sources, "source_id", "left").selectExpr(
         *("page_id", "source.payload_bytes", "source.payload_digest", "record_type", "source.page_id AS refers_to"),
         *("target_uri", "problem IS NULL AND source IS NOT NULL AND declared <=> source.declared AS verified"),

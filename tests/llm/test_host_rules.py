@@ -48,7 +48,13 @@ def test_a_bad_record_blocks_a_large_host_but_not_a_tiny_one(spark, many_tasks):
 
 def test_each_rule_names_itself(spark):
     words = [f"w{number}" for number in range(50)]
-    texts = [" ".join(words), " ".join(words[:49]), " ".join(words[:25] * 2), "# ".join(words), " ".join(words) + "\nx" * 6]
+    texts = [
+        " ".join(words),
+        " ".join(words[:49]),
+        " ".join(words[:25] * 2),
+        "# ".join(words),
+        " ".join(words) + "\nx" * 6,
+    ]
     judged = apply_rules(documents(spark, enumerate(texts)), F.lit(None).cast("string"))
     expected = [[], ["too_short"], ["repeated_words"], ["symbols"], ["repeated_lines"]]
     assert lookup(judged, "doc_id", "failed_rules") == dict(enumerate(expected))

@@ -40,7 +40,12 @@ def corpus_with_copies():
 
 @pytest.mark.parametrize(
     ("width", "threshold", "options"),
-    [(4, 0.85, {}), (5, 0.8, {"boundary": 0}), (4, 0.85, {"boundary": 137}), (2, 0.3, {"boundary": 9, "subset_size": 3})],
+    [
+        (4, 0.85, {}),
+        (5, 0.8, {"boundary": 0}),
+        (4, 0.85, {"boundary": 137}),
+        (2, 0.3, {"boundary": 9, "subset_size": 3}),
+    ],
 )
 def test_groups_match_brute_force(spark, width, threshold, options):
     rows = corpus_with_copies()
@@ -59,7 +64,9 @@ def test_a_similarity_of_exactly_the_threshold_links_and_one_row_of_a_group_stay
 
 def test_a_large_group_of_near_copies_costs_a_few_comparisons_per_member(spark, monkeypatch):
     rng, compared, verified = random.Random(1), [], jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    monkeypatch.setattr(
+        jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest)
+    )
     original = prose(rng, 200)
     rows = [(number, " ".join(edited(rng, original, 2))) for number in range(1500)]
     assert {row.component_id for row in near_duplicate_groups(documents(spark, rows)).collect()} == {0}

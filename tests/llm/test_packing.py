@@ -54,7 +54,20 @@ def test_cutting_fills_the_gaps_that_equal_lengths_leave():
 def test_encoding_by_word_gives_the_same_ids(monkeypatch):
     monkeypatch.setattr(tokenization, "_MAX_REMEMBERED_WORDS", 50)
     rng, definition = random.Random(2), tokenizer_file("word_bpe_49k.json").read_text(encoding="utf-8")
-    parts = ["it", "'s", "ΟΔΟΣ", "e", "\u0301", "12", "!?", "😀", "<|endoftext|>", "\x1f", "\x85", *" \t\n\r\x0b\x0c\xa0"]
+    parts = [
+        "it",
+        "'s",
+        "ΟΔΟΣ",
+        "e",
+        "\u0301",
+        "12",
+        "!?",
+        "😀",
+        "<|endoftext|>",
+        "\x1f",
+        "\x85",
+        *" \t\n\r\x0b\x0c\xa0",
+    ]
     by_word, whole = tokenization.WordEncoder(definition), tokenization.TextEncoder(definition)
     for _ in range(20):
         texts = pa.array([*ODD_TEXTS[:5], *("".join(rng.choices(parts, k=12)) for _ in range(10))])
@@ -67,7 +80,7 @@ def test_round_trip_through_assembled_sequences(spark, vocabulary, by_word):
     texts = [*ODD_TEXTS, *(" ".join(prose(rng, size)) for size in [*range(0, 300, 3), 20_000])]
     docs = documents(spark, enumerate(texts))
     pieces = pack_examples(docs, path, 1, Limits(256, 16, 256), max_padding=2, by_word=by_word)
-    sequences, parts = assemble_sequences(pieces, 256, pad_id=258).collect(), defaultdict(list)
+    sequences, parts = assemble_sequences(pieces.coalesce(2), 256, pad_id=258).collect(), defaultdict(list)
     for sequence in sequences:
         ids, offset = as_ids(sequence.ids), 0
         for segment in sequence.segments:

@@ -1,4 +1,4 @@
-"""The field agrees with enumerating all paths, and the tagger finds personal data. All of it is made up for the test."""
+"""The field agrees with trying all paths, and the tagger finds personal data. All of it is made up for the test."""
 
 import random
 import re
@@ -49,7 +49,9 @@ def plain_pattern_spans(text):
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found, number: 9 <= len(number) <= 15),
     }
     for kind, (pattern, passes) in patterns.items():
-        yield from ((kind, *m.span(), True) for m in re.finditer(pattern, text) if passes(m[0], re.sub("[^0-9]", "", m[0])))
+        yield from (
+            (kind, *m.span(), True) for m in re.finditer(pattern, text) if passes(m[0], re.sub("[^0-9]", "", m[0]))
+        )
 
 
 def test_the_linear_patterns_find_what_the_plain_ones_find():
@@ -71,7 +73,9 @@ def test_held_out_precision_and_recall_on_kinds_that_no_pattern_finds(spark, tag
 
 
 def test_redaction(spark, tagger):
-    clean = "The New York Times ran 1234567 tests of Spark 4.1 on 2024-05-03. " + " ".join(prose(random.Random(1), 9000))
+    clean = "The New York Times ran 1234567 tests of Spark 4.1 on 2024-05-03. " + " ".join(
+        prose(random.Random(1), 9000)
+    )
     cases = {
         "😀 Ask Dr. Maria Okafor or call (202) 555-0143 today.": "😀 Ask Dr. [NAME] or call [PHONE] today.",
         "é 221 Quince Street\nssn 900-12-3456, jo at example dot com": "é [ADDRESS]\nssn [NATIONAL_ID], [EMAIL]",

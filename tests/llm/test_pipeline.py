@@ -1,4 +1,4 @@
-"""Every stage's decisions reach the packed sequences. The corpus, its junk and its addresses are made up for the test."""
+"""Every stage's decisions reach the packed sequences. The corpus, junk and addresses are made up for the test."""
 
 import random
 import zlib

@@ -50,7 +50,9 @@ def test_removal_matches_brute_force(spark, many_tasks, window):
 
 def test_the_first_holder_keeps_its_text_and_later_ones_keep_their_layout(spark):
     rows = [(2, "intro\na b c\noutro"), (1, "a b c a b c"), (3, "A b c")]
-    found = {r.doc_id: (r.text, list(map(tuple, r.removed))) for r in remove_repeats(documents(spark, rows), 3).collect()}
+    found = {
+        r.doc_id: (r.text, list(map(tuple, r.removed))) for r in remove_repeats(documents(spark, rows), 3).collect()
+    }
     assert found == {1: ("a b c a b c", []), 2: ("intro\n\noutro", [(1, 4)]), 3: ("A b c", [])}
 
 

@@ -47,7 +47,8 @@ def test_the_path_decides_between_equal_findings(spark, secret_filter):
 
 
 def test_features_by_hand():
-    size, entropy, lower, upper, digit, other, switches, repeats, steps, in_words, *_ = describe(["key"], "Key-1223", "", "", "")
+    features = describe(["key"], "Key-1223", "", "", "")
+    size, entropy, lower, upper, digit, other, switches, repeats, steps, in_words, *_ = features
     assert (size, entropy, lower, upper, digit, other) == (8, 2.75, 2 / 8, 1 / 8, 4 / 8, 1 / 8)
     assert (switches, repeats, steps, in_words) == (3 / 8, 1 / 8, 2 / 8, 3 / 8)
 
@@ -62,5 +63,6 @@ def test_odd_rows_and_empty_tables(spark, secret_filter):
 
 def test_without_both_verdicts_nothing_is_cleared(spark):
     rows = [("abc", None, None, None, False), (None, "", "", "", True), ("abc", "", "", "", None)]
-    one_sided = train_secret_filter(frame(spark, "value string, before string, after string, path string, is_secret boolean", rows))
-    assert [row.is_secret for row in scan_secrets(documents(spark, [(1, "pwd=changeme")]), F.lit(""), one_sided).collect()] == [True]
+    findings = frame(spark, "value string, before string, after string, path string, is_secret boolean", rows)
+    found = scan_secrets(documents(spark, [(1, "pwd=changeme")]), F.lit(""), train_secret_filter(findings))
+    assert lookup(found, "doc_id", "is_secret") == {1: True}

@@ -25,7 +25,11 @@ def digest(html):
 
 def record(block, **fields):
     """A record written without the library."""
-    head = {"WARC-Type": "resource", "Content-Length": len(block), **{k.replace("_", "-"): v for k, v in fields.items()}}
+    head = {
+        "WARC-Type": "resource",
+        "Content-Length": len(block),
+        **{k.replace("_", "-"): v for k, v in fields.items()},
+    }
     lines = "".join(f"{name}: {value}\r\n" for name, value in head.items())
     return gzip.compress(f"WARC/1.0\r\n{lines}\r\n".encode() + block + b"\r\n\r\n")
 
@@ -46,7 +50,9 @@ def test_round_trip(spark, many_tasks, tmp_path, min_revisit_bytes):
         payload = (html or "").encode()
         last = max(other for other, _, text in rows if other is not None and (text or "") == (html or ""))
         is_revisit = page_id is not None and page_id < last and len(payload) >= min_revisit_bytes
-        expected.append((page_id, len(payload), digest(html), *(("revisit", last) if is_revisit else ("response", None)), True))
+        expected.append(
+            (page_id, len(payload), digest(html), *(("revisit", last) if is_revisit else ("response", None)), True)
+        )
         payloads += [] if is_revisit else [payload]
     assert_same_rows(page_index(records).drop("target_uri").collect(), expected)
     assert sorted(bytes(row.payload) for row in records.where("record_type = 'response'").collect()) == sorted(payloads)
