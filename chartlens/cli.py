@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args
 
@@ -40,9 +40,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if it is not saved")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and print or save its result."""
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run the job that the arguments name, by default one of the chart jobs, and print or save its result."""
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="chartlens", description="Music-chart and audience analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
