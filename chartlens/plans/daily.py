@@ -150,7 +150,7 @@ def daily_refresh(
     work = Workspace(spark, data_dir, output_dir, optional=SNAPSHOT_TABLES)
     landed_days = Calendar.of(work.landed().where("feed = 'country_chart'"), "run_date")
     days = [day for day in landed_days if first_day <= day <= last_day]
-    inventory, entries = take_inventory(work) if days else {}, []
+    inventory, entries = take_inventory(work, days[-1]) if days else {}, []
     for day in days:
         with scratch_scope() as keep:
             entries += map(keep, DailyRun(DayWorkspace(spark, data_dir, work.output.path, day, inventory)).run())

@@ -41,7 +41,7 @@ def _by_table(rows: DataFrame) -> dict[str, Inventory]:
     }
 
 
-def take_inventory(work: Workspace) -> dict[str, Inventory]:
+def take_inventory(work: Workspace, run_date: date | None = None) -> dict[str, Inventory]:
     """Bring the saved inventory of the snapshot tables up to date, and return it.
 
     Only rows above the last greatest ``row_id`` are read; Parquet's statistics skip the rest. The tables' sizes, which
@@ -58,7 +58,7 @@ def take_inventory(work: Workspace) -> dict[str, Inventory]:
         ]
         dates = union_all([known, *arrivals]).groupBy("dataset", "snapshot_date")
         totals = dates.agg(F.sum("row_count").alias("row_count"), F.max("last_row_id").alias("last_row_id"))
-        return _by_table(saved.read(saved.save(totals)))
+        return _by_table(saved.read(saved.save(totals, run_date)))
 
     inventory = updated(saved.rows())
     sizes = union_all(work.table(name).selectExpr(f"'{name}' AS dataset", "count(*) AS size") for name in inventory)

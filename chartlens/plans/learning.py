@@ -4,9 +4,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlens.core.scratch import frees_scratch
+from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.core.snapshots import current_figures, newest_date
-from chartlens.learning import chart_survival, cross_script, segments, view_forecast
+from chartlens.learning import chart_survival, cross_script, segments, transliteration, view_forecast
 from chartlens.plans.workspace import Workspace
 from chartlens.schemas import ARTIST_DAY
 from chartlens.session import run_concurrently
@@ -60,3 +60,18 @@ def learn_cross_script_matches(
     model = cross_script.fit(pairs)
     _publish(work, "cross_script_matches", model, cross_script.quality(crosswalk, pairs, model, min_probability))
     return cross_script.proposals(pairs, model, min_probability)
+
+
+@frees_scratch
+def match_transliterated_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn how kana and hangul render Latin names, and propose roster artists for unmatched catalogue spellings."""
+    work = Workspace(spark, data_dir, output_dir)
+    spellings = materialize(work.current("artist_spellings").drop("track_titles"))
+    readings = materialize(transliteration.learn_readings(spellings))
+    matches = materialize(transliteration.best_matches(spellings, readings, work.current("artists")))
+    run_concurrently(
+        spark,
+        lambda: readings.write.mode("overwrite").parquet((work.output / "models" / "transliteration").path),
+        lambda: work.write_report("transliteration_quality", transliteration.quality(matches)),
+    )
+    return transliteration.proposals(matches)

@@ -284,13 +284,14 @@ def load_daily_run(
     work = Workspace(spark, data_dir, output_dir, optional=SNAPSHOT_TABLES)
     store = Warehouse(work.output, loaded_at=datetime.now(UTC))
     after_run = DayWorkspace(spark, data_dir, daily_dir, run_date + timedelta(days=1))
+    folders = {name: after_run.output / f"{name}_songs" / f"date={run_date}" for name in SONG_LISTS}
+    written = {name: folder for name, folder in folders.items() if folder.exists()}
+    list_files = spark.createDataFrame([(f"{name}_{run_date}.csv",) for name in written], "request_key string")
 
     def song_lists() -> DataFrame:
-        folders = {name: after_run.output / f"{name}_songs" / f"date={run_date}" for name in SONG_LISTS}
         lists = [
             read_csv(folder).selectExpr("*", "as_of AS snapshot_date", f"'{name}' AS rank_type")
-            for name, folder in folders.items()
-            if folder.exists()
+            for name, folder in written.items()
         ]
         return union_all(lists) if lists else no_rows(spark, "snapshot_date date")
 
@@ -299,7 +300,7 @@ def load_daily_run(
         records = materialize(fact.records_of_run(rows, run_date))
         store.prepare(fact, work.table)
         store.quarantine(fact, records)
-        outcomes = store.upsert(fact, records)
+        outcomes = store.upsert(fact, records, list_files)
         _written(store, fact)
         return outcomes.groupBy(F.lit(fact.name).alias("table_name"), "outcome").agg(F.count("*").alias("row_count"))
 

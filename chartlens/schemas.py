@@ -61,6 +61,11 @@ TABLES = {
         notes string""",
         key=("platform", "external_track_id"),
     ),
+    "artist_spellings": Layout(
+        """row_id bigint, platform string, external_artist_id string, locale string, observed_name string,
+        track_titles array<string>, first_seen date, match_status string, artist_name_en string""",
+        key=("platform", "external_artist_id"),
+    ),
     "apple_chart": Layout(
         """row_id bigint, landed_at timestamp, snapshot_date date, chart_id string, country string, chart_rank int,
         feed_updated string, track_name string, artist_name_local string, apple_artist_id string,

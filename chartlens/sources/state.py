@@ -53,11 +53,10 @@ class SavedTable:
     def expired(self, keep_runs: int) -> list[Location]:
         """The editions that no later run needs, nor a rerun of any of the last ``keep_runs`` runs."""
         names = self._names()
-        kept_runs = sorted({name.split(".")[0] for name in names})[-max(keep_runs, 1) :]
-        older = [name for name in names if name < kept_runs[0]]
-        start = [name for name in older if (self.folder / name / _COMPLETE).exists()][-1:]
-        needed = {part for name in [*start, *names[len(older) :]] for part in [name, *self._index(name).values()]}
-        return [self.folder / name for name in older if name not in needed]
+        last_of_run = {name.split(".")[0]: name for name in names if (self.folder / name / _COMPLETE).exists()}
+        starts = list(last_of_run.values())[-max(keep_runs, 0) - 1 :]
+        needed = {holder for name in starts for holder in [name, *self._index(name).values()]}
+        return [self.folder / name for name in names if name not in needed and name < max(needed, default="")]
 
     def _names(self) -> list[str]:
         return [name for name in self.folder.names() if name[0].isdigit()]

@@ -400,4 +400,4 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     tables = maker.masters() | maker.snapshots()
     landed = [*maker.responses(), *maker.csv_files(tables)]
     landed = [{**row, "file_id": number} for number, row in enumerate(maker.sample(landed, len(landed)), start=1)]
-    return tables | {"landed_files": landed + maker.some(landed, 0.05)}
+    return tables | {"landed_files": landed + maker.some(landed, 0.05), "artist_spellings": []}

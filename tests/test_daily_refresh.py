@@ -44,6 +44,8 @@ def test_a_run_that_was_stopped_and_resumed_equals_the_jobs_done_one_by_one(spar
     assert len(read_csv(tmp_path / "top_songs")) == len(read_csv(tmp_path / "hot_songs")) == 40
     assert [row["as_of"] for row in read_csv(tmp_path / "index_changelog")] == [str(run) for run in RUNS]
     assert json.loads((tmp_path / "report.json").read_text(encoding="utf-8"))["meta"]["report_date"] == str(RUNS[1])
+    expired = [row.folder for row in daily.expired_editions(spark, awkward_dir, tmp_path, keep_runs=0).collect()]
+    assert expired and not any(folder in file for folder in expired for file in saved.table("tracks").inputFiles())
 
 
 @pytest.fixture(scope="module")

@@ -15,6 +15,7 @@ from tests.support import write_tables
         "index_rebalance",
         "collection_audit",
         "artist_segments",
+        "match_transliterated_names",
         "weekly_power_report",
         "market_lead_lag",
         "predict_chart_survival",

@@ -169,3 +169,22 @@ def test_recall_counts_held_out_ids_that_have_no_candidate(spark, tmp_path):
     learning.learn_cross_script_matches(spark, write_tables(tmp_path / "data", artist_crosswalk=crosswalk), tmp_path)
     [report] = read_csv(tmp_path / "reports" / "cross_script_matches_quality")
     assert int(report["ids"]) > 0 and report["recall"] == "0.0"
+
+
+def test_spellings_by_sound_find_their_artists_and_leave_strangers_alone(spark, tmp_path):
+    # These acts and spellings are made up for the test; the sample's confirmed spellings teach how to read them.
+    spelt = {"モンタリズ・ケム（公式）": "Montaliz Kem", "몬타리즈 켐": "Montaliz Kem", "そるみかん": "SOL-mikan", "ヌヌヌガガガ": None}
+    unmatched = [
+        {
+            "platform": "own",
+            "external_artist_id": name,
+            "observed_name": name,
+            "match_status": "unmatched",
+        } for name in spelt
+    ]
+    roster = sample_rows("artists") + [{"artist_name_en": name} for name in ("Montaliz Kem", "SOL-mikan")]
+    data = write_tables(tmp_path / "data", artists=roster, artist_spellings=sample_rows("artist_spellings") + unmatched)
+    proposals = learning.match_transliterated_names(spark, data, tmp_path).where("platform = 'own'")
+    assert lookup(proposals, "observed_name", "artist_name_en") == {name: act for name, act in spelt.items() if act}
+    reports = read_csv(tmp_path / "reports" / "transliteration_quality")
+    assert len(reports) == 2 and all(float(row["precision"]) > 0.9 and float(row["recall"]) > 0.6 for row in reports)
