@@ -80,7 +80,8 @@ def learn_readings(spellings: DataFrame) -> DataFrame:
     share = F.col("count") / F.max("count").over(Window.partitionBy("unit"))
     usual = readings.withColumn("share", share).where(F.col("share") >= _USUAL_SHARE)
     merit = F.col("share") + _WORTH_OF_A_LETTER * F.length("reading")
-    return first_per_key(usual.where("reading != ''"), ["unit"], merit.desc(), "reading").select("unit", "reading", "share")
+    best = first_per_key(usual.where("reading != ''"), ["unit"], merit.desc(), "reading")
+    return best.select("unit", "reading", "share")
 
 
 def best_matches(spellings: DataFrame, readings: DataFrame, roster: DataFrame) -> DataFrame:

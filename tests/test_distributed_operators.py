@@ -146,5 +146,5 @@ def test_rows_spread_over_the_calendar_days_in_their_span(spark):
 
 def test_a_snapshot_is_carried_forward_but_never_back(spark):
     rows = frame(spark, "snapshot_date date", [(day(2),), (day(3),), (day(5),), (day(20),)])
-    carried = Calendar(map(day, (1, 2, 5, 9))).carry_forward(rows)
+    carried = Calendar(map(day, (1, 2, 5, 9))).carry_forward(rows, Calendar.of(rows))
     assert lookup(carried, "as_of", "snapshot_date") == {day(2): day(2), day(5): day(5), day(9): day(5)}

@@ -8,14 +8,14 @@ from chartlens.definitions import sql_for
 from chartlens.operators import charts, videos
 from chartlens.plans.audience import approx_view_quantiles
 from chartlens.plans.charts import approx_charted_reach
-from tests.support import connect
+from tests.support import connect, sample_data
 
 QUANTILES = (0.5, 0.9, 0.99)
 
 
 @pytest.fixture(params=["awkward", "sample"])
-def any_data_dir(request, data_dirs):
-    return data_dirs[request.param]
+def any_data_dir(request, awkward_dir):
+    return awkward_dir if request.param == "awkward" else sample_data("sf0.01")
 
 
 def test_reach_has_the_exact_groups_and_close_counts(spark, any_data_dir):
