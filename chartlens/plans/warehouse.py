@@ -25,7 +25,7 @@ from chartlens.session import run_concurrently
 from chartlens.sources import warehouse
 from chartlens.sources.catalog import Catalog
 from chartlens.sources.csv_files import DATED_FILE, land_folder, read_csv
-from chartlens.sources.partitioned import DatedCsv, DatedTable
+from chartlens.sources.partitioned import BucketedTable, DatedCsv, DatedTable
 from chartlens.sources.warehouse import Fact, Warehouse, make_readable
 
 # The column of each artist view that the catalog's overview adds up.
@@ -254,7 +254,8 @@ def load_csv_folders(spark: SparkSession, data_dir: str, output_dir: str | None
             return []
         records = materialize(fact.records_in_folder(work.data / fact.feed))
         rejected = fact.keyless(records)
-        rejected.write.mode("overwrite").parquet((store.folder / "quarantine" / fact.feed).path)
+        aside = BucketedTable(store.folder / "quarantine" / fact.feed, rejected.schema, ["request_key"], buckets=16)
+        aside.upsert(aside.bucketed(rejected), ["request_key"])
         loaded = store.upsert(fact, records)
         _written(store, fact)
         counted = [(records, "1 AS records", "unreadable_cells"), (rejected, "1 AS rejected"), (loaded, "1 AS loaded")]
