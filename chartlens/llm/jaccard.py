@@ -63,11 +63,16 @@ def _verified(pairs: DataFrame, sets: DataFrame, bounds: _Bounds) -> DataFrame:
     return store(both.where(bounds.similar("size(array_intersect(shared, other_shared))")).select("id", "other"))
 
 
-def _with_hubs(postings: DataFrame) -> DataFrame:
-    """The lists of two or more sets. A crowded one gets a ``hub``: the member with the fewest rarer elements."""
-    lists = postings.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("place", "id")).alias("first"))
-    hubs = lists.where("members > 1").selectExpr("key", f"if(members > {_CROWDED_LIST}, first.id, NULL) AS hub")
-    return skew_join(postings, hubs, "key")
+def _with_hubs(postings: DataFrame, bounds: _Bounds) -> DataFrame:
+    """The lists of two or more sets, without the entries that could not even reach their list's smallest set.
+
+    A crowded list gets a ``hub``: the member with the fewest rarer elements.
+    """
+    lists = postings.groupBy("key").agg(
+        F.count("*").alias("members"), F.min(F.struct("place", "id")).alias("first"), F.min("size").alias("other_size")
+    )
+    hubs = lists.where("members > 1").selectExpr("key", "other_size", f"if(members > {_CROWDED_LIST}, first.id, NULL) hub")
+    return skew_join(postings, hubs, "key").where(bounds.similar("reach")).drop("other_size")
 
 
 def _contested(entries: DataFrame) -> DataFrame:
@@ -140,7 +145,7 @@ def _candidates(entries: DataFrame, bounds: _Bounds, boundary: int) -> DataFrame
 @frees_scratch
 def _components(sets: DataFrame, bounds: _Bounds, boundary: int | None) -> DataFrame:
     """For different sets, each ``id`` that is connected to a smaller one with the smallest such as ``root``."""
-    postings = store(_with_hubs(bounds.postings(sets)))
+    postings = store(_with_hubs(bounds.postings(sets), bounds))
     spokes = postings.where("id != hub").selectExpr("id", "hub AS other").distinct()
     around_hubs = connected_components(_verified(spokes, sets, bounds)).toDF("id", "root")
 
