@@ -5,8 +5,8 @@ With all sets in one order, two similar sets have at least ``c`` elements in com
 subsets; they scan the inverted lists of their prefix elements and count the hits. The size that divides the two is the
 one with the least estimated cost. Every candidate pair is verified on the whole sets.
 
-Large groups never turn into all their pairs. Equal sets are joined once. A crowded list is first compared with its
-most typical member only, and after that no two sets that are already connected are compared.
+Finding groups never turns a large one into all its pairs. Equal sets are joined once. A crowded list is first compared
+with its most typical member only, and after that no two sets that are already connected are compared.
 """
 
 from dataclasses import dataclass
@@ -35,6 +35,13 @@ class _Bounds:
     threshold: Fraction
     subset_size: int
 
+    @classmethod
+    def of(cls, threshold: float, subset_size: int) -> "_Bounds":
+        """The bounds for a threshold, read as the decimal that it was written as."""
+        if subset_size < 1 or not 0 < threshold <= 1:
+            raise ValueError("subset_size must be at least 1, and threshold above 0 and at most 1")
+        return cls(Fraction(threshold).limit_denominator(1_000_000), subset_size)
+
     def similar(self, overlap: str) -> Column:
         """Whether that overlap is enough for two sets of ``size`` and ``other_size`` elements."""
         part, whole = self.threshold.as_integer_ratio()
@@ -57,10 +64,12 @@ class _Bounds:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The pairs of ``id`` and ``other`` that reach the threshold."""
+    """The pairs of ``id`` and ``other`` that reach the threshold, with their ``jaccard`` similarity."""
     others = sets.selectExpr("id AS other", "size AS other_size", "shared AS other_shared")
     both = skew_join(skew_join(pairs, sets, "id"), others, "other")
-    return store(both.where(bounds.similar("size(array_intersect(shared, other_shared))")).select("id", "other"))
+    measured = both.withColumn("overlap", F.size(F.array_intersect("shared", "other_shared")))
+    linked = measured.where(bounds.similar("overlap"))
+    return store(linked.selectExpr("id", "other", "overlap / (size + other_size - overlap) AS jaccard"))
 
 
 def _with_hubs(postings: DataFrame, bounds: _Bounds) -> DataFrame:
@@ -71,7 +80,8 @@ def _with_hubs(postings: DataFrame, bounds: _Bounds) -> DataFrame:
     lists = postings.groupBy("key").agg(
         F.count("*").alias("members"), F.min(F.struct("place", "id")).alias("first"), F.min("size").alias("other_size")
     )
-    hubs = lists.where("members > 1").selectExpr("key", "other_size", f"if(members > {_CROWDED_LIST}, first.id, NULL) hub")
+    hub = F.when(F.col("members") > _CROWDED_LIST, F.col("first.id"))
+    hubs = lists.where("members > 1").select("key", "other_size", hub.alias("hub"))
     return skew_join(postings, hubs, "key").where(bounds.similar("reach")).drop("other_size")
 
 
@@ -142,18 +152,34 @@ def _candidates(entries: DataFrame, bounds: _Bounds, boundary: int) -> DataFrame
     return light.union(hits.where(F.col("count") >= bounds.subset_size).drop("count"))
 
 
+def _links_across_groups(postings: DataFrame, sets: DataFrame, bounds: _Bounds, boundary: int | None) -> DataFrame:
+    """The size-aware join: every similar pair whose postings differ in their ``group``."""
+    entries = store(_contested(postings))
+    boundary = cheapest_boundary(entries, bounds.subset_size) if boundary is None else boundary
+    return _verified(_candidates(entries, bounds, boundary), sets, bounds)
+
+
 @frees_scratch
 def _components(sets: DataFrame, bounds: _Bounds, boundary: int | None) -> DataFrame:
     """For different sets, each ``id`` that is connected to a smaller one with the smallest such as ``root``."""
     postings = store(_with_hubs(bounds.postings(sets), bounds))
     spokes = postings.where("id != hub").selectExpr("id", "hub AS other").distinct()
-    around_hubs = connected_components(_verified(spokes, sets, bounds)).toDF("id", "root")
+    around_hubs = connected_components(_verified(spokes, sets, bounds).drop("jaccard")).toDF("id", "root")
 
     grouped = skew_join(postings, around_hubs, "id", "left").withColumn("group", F.coalesce("root", "id"))
-    entries = store(_contested(grouped.drop("hub", "root")))
-    boundary = cheapest_boundary(entries, bounds.subset_size) if boundary is None else boundary
-    links = _verified(_candidates(entries, bounds, boundary), sets, bounds)
-    return connected_components(links.union(around_hubs)).toDF("id", "root")
+    links = _links_across_groups(grouped.drop("hub", "root"), sets, bounds, boundary)
+    return connected_components(links.drop("jaccard").union(around_hubs)).toDF("id", "root")
+
+
+def _different_sets(docs: DataFrame, width: int, bounds: _Bounds) -> tuple[DataFrame, DataFrame]:
+    """Every document with the ``id`` of the first that has its set, and those first ones' sets if they can link."""
+    rows = shingle_sets(docs.where("doc_id IS NOT NULL"), width, bounds.threshold)
+    per_id = rows.groupBy("doc_id").agg(F.max(F.struct("size", "fingerprint")).alias("set")).select("doc_id", "set.*")
+    firsts = per_id.where("size > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+    members = store(skew_join(per_id, firsts, "fingerprint", "left").withColumn("id", F.coalesce("id", "doc_id")))
+    chosen = rows.where("size(shared) > 0").join(members.where("id = doc_id"), ["doc_id", "fingerprint"], "left_semi")
+    once = first_per_key(chosen, ["doc_id", "fingerprint"], "size")
+    return members, store(once.selectExpr("doc_id AS id", "size", "shared"))
 
 
 @frees_scratch
@@ -169,22 +195,29 @@ def near_duplicate_groups(
     A text of fewer than ``width`` words is one shingle. An empty or null text has none and links with nothing. Rows
     with a null ID are left out. Of rows that share an ID, one with the largest set stands for all.
     """
-    if width < 1 or subset_size < 1 or not 0 < threshold <= 1:
-        raise ValueError("width and subset_size must be at least 1, and threshold above 0 and at most 1")
-    bounds = _Bounds(Fraction(threshold).limit_denominator(1_000_000), subset_size)
-    rows = shingle_sets(docs.where("doc_id IS NOT NULL"), width, bounds.threshold)
-
-    per_id = rows.groupBy("doc_id").agg(F.max(F.struct("size", "fingerprint")).alias("set")).select("doc_id", "set.*")
-    firsts = per_id.where("size > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-    members = store(skew_join(per_id, firsts, "fingerprint", "left").withColumn("id", F.coalesce("id", "doc_id")))
-    chosen = rows.where("size(shared) > 0").join(members.where("id = doc_id"), ["doc_id", "fingerprint"], "left_semi")
-    sets = store(first_per_key(chosen, ["doc_id", "fingerprint"], "size").selectExpr("doc_id AS id", "size", "shared"))
-
+    bounds = _Bounds.of(threshold, subset_size)
+    members, sets = _different_sets(docs, width, bounds)
     return skew_join(members, _components(sets, bounds, boundary), "id", "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(root, id) AS component_id", "id AS copy_of"
     )
 
 
+@frees_scratch
+def similar_pairs(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, *, subset_size: int = 2, boundary: int | None = None
+) -> DataFrame:
+    """Every link of :func:`near_duplicate_groups` between different sets: ``doc_id``, ``other_id`` and ``jaccard``.
+
+    A set goes by its ``copy_of``, and the smaller ID comes first. Near copies that all resemble each other have links
+    by the square of their number, so prefer the groups unless the links themselves are needed.
+    """
+    bounds = _Bounds.of(threshold, subset_size)
+    _, sets = _different_sets(docs, width, bounds)
+    postings = store(_with_hubs(bounds.postings(sets), bounds).drop("hub").withColumn("group", F.col("id")))
+    links = _links_across_groups(postings, sets, bounds, boundary)
+    return links.selectExpr("other AS doc_id", "id AS other_id", "jaccard")
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the least ID of every group, once and with all its columns. Rows with a null ID all stay."""
     firsts = near_duplicate_groups(docs, width, threshold).where("doc_id = component_id").select("doc_id")

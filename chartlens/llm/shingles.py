@@ -65,6 +65,8 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     lists those that another row holds too, the rarest in the corpus first; the others cannot be in any intersection.
     It is empty if they are too few to reach the threshold, which rules out most documents before any pair is formed.
     """
+    if width < 1:
+        raise ValueError("width must be at least 1")
     blocks = word_blocks(docs.select("doc_id", "text"), lower=True)
     holders = ask_corpus(blocks, partial(_count_holders, width))
     id_type = docs.schema["doc_id"].dataType.simpleString()

@@ -1,31 +1,22 @@
 """Rule counts agree with plain Python, and host verdicts weigh the evidence."""
 
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from chartlens.llm.host_rules import apply_rules, beta_prior, measure, url_host
-from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
+from tests.llm.brute_force import rule_counts
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, frame, lookup, plan_of
 
 
-def counts(text):
-    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
-    windows = list(zip(words, words[1:], words[2:]))
-    seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
-    symbols = sum(letter in "#*$%&|<>" for letter in text or "")
-    return len(words), len("".join(words)), symbols, len(lines), len(lines) - len(set(lines)), len(repeated)
-
-
 def test_counts_match_brute_force_without_python_or_a_shuffle(spark):
     rng = random.Random(5)
     texts = ["".join(rng.choices(["a", "b", "#", "<😀", " ", " ", "\n", "\r"], k=rng.randrange(60))) for _ in range(300)]
     rows = [*enumerate([*texts, *ODD_TEXTS, "a a a", "a a a a", " ".join(prose(rng, 100_000))]), (None, "a"), (0, "a")]
     measured = measure(documents(spark, rows), F.lit("site"))
-    assert_same_rows(measured.collect(), [(doc_id, "site", *counts(text)) for doc_id, text in rows])
+    assert_same_rows(measured.collect(), [(doc_id, "site", *rule_counts(text)) for doc_id, text in rows])
     plan = plan_of(measure(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text"), F.lit("site")))
     assert not any(step in plan for step in ("Python", "Arrow", "Exchange"))
 

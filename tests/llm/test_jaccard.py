@@ -1,28 +1,15 @@
 """The size-aware join gives the groups that comparing all pairs gives, wherever the boundary lies."""
 
 import random
-from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
 from chartlens.llm import jaccard
-from chartlens.llm.jaccard import cheapest_boundary, drop_near_duplicates, near_duplicate_groups
+from chartlens.llm.jaccard import cheapest_boundary, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from tests.llm.brute_force import jaccard_groups, shingles
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words_of
-from tests.support import frame, lookup
-
-
-def brute_force(rows, width, threshold):
-    sets = {}
-    for doc_id, text in rows:
-        words = words_of(text, lower=True)
-        sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
-    group = {doc_id: {doc_id} for doc_id in sets}
-    for one, other in combinations([doc_id for doc_id in sets if sets[doc_id]], 2):
-        if Fraction(len(sets[one] & sets[other]), len(sets[one] | sets[other])) >= Fraction(str(threshold)):
-            merged = group[one] | group[other]
-            group.update(dict.fromkeys(merged, merged))
-    return {doc_id: (len(sets[doc_id]), min(group[doc_id])) for doc_id in sets}
+from tests.support import assert_same_rows, frame, lookup
 
 
 def corpus_with_copies():
@@ -50,7 +37,18 @@ def corpus_with_copies():
 def test_groups_match_brute_force(spark, width, threshold, options):
     rows = corpus_with_copies()
     groups = near_duplicate_groups(documents(spark, [*rows, *rows[:5]]), width, threshold, **options)
-    assert lookup(groups, "doc_id", "n_shingles", "component_id") == brute_force(rows, width, threshold)
+    assert lookup(groups, "doc_id", "n_shingles", "component_id") == jaccard_groups(rows, width, threshold)
+
+
+def test_no_link_between_different_sets_is_lost(spark):
+    rows = corpus_with_copies()
+    firsts = {shingles(text, 2): doc_id for doc_id, text in sorted(rows, reverse=True) if words_of(text)}
+    expected = [
+        (*sorted([firsts[one], firsts[other]]), len(one & other) / len(one | other))
+        for one, other in combinations(firsts, 2)
+        if 2 * len(one & other) >= len(one | other)
+    ]
+    assert_same_rows(similar_pairs(documents(spark, rows), 2, 0.5, boundary=59).collect(), expected)
 
 
 def test_a_similarity_of_exactly_the_threshold_links_and_one_row_of_a_group_stays(spark):

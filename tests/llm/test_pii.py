@@ -1,7 +1,6 @@
 """The field agrees with trying all paths, and the tagger finds personal data. All of it is made up for the test."""
 
 import random
-import re
 from itertools import pairwise, product
 
 import numpy as np
@@ -11,6 +10,7 @@ import pytest
 from chartlens.llm.crf import Crf
 from chartlens.llm.pii import pattern_spans, train_pii_tagger
 from chartlens.llm.starter_labels import personal_data_examples
+from tests.llm.brute_force import plain_pattern_spans
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, lookup
 
@@ -38,22 +38,6 @@ def test_viterbi_and_marginals_match_enumerating_all_paths():
     assert np.allclose(found_chances, np.concatenate(chances)) and np.allclose(found_moves, moves)
 
 
-def plain_pattern_spans(text):
-    def luhn(number):
-        return sum(int(d) for at, digit in enumerate(number[::-1]) for d in str(int(digit) * (1 + at % 2))) % 10 == 0
-
-    patterns = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found, number: True),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found, number: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda found, number: 12 <= len(number) <= 19 and luhn(number)),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found, number: 9 <= len(number) <= 15),
-    }
-    for kind, (pattern, passes) in patterns.items():
-        yield from (
-            (kind, *m.span(), True) for m in re.finditer(pattern, text) if passes(m[0], re.sub("[^0-9]", "", m[0]))
-        )
-
-
 def test_the_linear_patterns_find_what_the_plain_ones_find():
     rng = random.Random(8)
     parts = ["a", "_", "@", "@b.c", ".", ".1", ".25", "0", "0000", "4242", "256", "+1", " ", "-", "(", ")", "é", "٣"]

@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from chartlens.llm import queries
-from tests.llm import test_host_rules, test_jaccard, test_pii, test_repeats, test_warc
+from tests.llm import brute_force
 from tests.llm.corpus import tokenizer_file, words_of
 from tests.support import assert_same_rows, lookup, sample_data
 
@@ -68,14 +68,14 @@ def test_quality_is_predicted_for_held_out_labels(spark, data, docs):
 
 
 def test_substring_dedup(spark, data, docs):
-    expected = [(*counts, sha256(" ".join(kept))) for *counts, kept in test_repeats.brute_force(docs, 50)]
+    expected = [(*counts, sha256(" ".join(kept))) for *counts, kept in brute_force.without_repeats(docs, 50)]
     assert_same_rows(queries.substring_dedup(spark, data).collect(), expected)
 
 
 def test_rules_count_exactly_and_keep_nearly_all_good_documents_that_are_long_enough(spark, data, docs):
     judged = {row.doc_id: row for row in queries.host_quality_rules(spark, data).collect()}
     for doc_id, text in docs:
-        words, characters, symbols, _, lines, repeated = test_host_rules.counts(text)
+        words, characters, symbols, _, lines, repeated = brute_force.rule_counts(text)
         assert judged[doc_id][1:7] == (words, characters, symbols, lines, repeated, words < 50 or 2 * repeated > words)
     labels = [(judged[doc_id], label) for doc_id, label in table(data, "labels", "doc_id", "quality")]
     assert np.mean([row.kept == label for row, label in labels if row.n_words >= 50]) >= 0.98
@@ -88,11 +88,10 @@ def test_assigned_tokens_are_reported_as_secrets(spark, data, docs):
 
 
 def test_personal_data(spark, data, docs):
-    kinds, found = ["email", "ip", "card", "phone"], {
-        row.doc_id: row for row in queries.personal_data(spark, data).collect()
-    }
+    kinds = ["email", "ip", "card", "phone"]
+    found = {row.doc_id: row for row in queries.personal_data(spark, data).collect()}
     for doc_id, text in docs:
-        spans = sorted(test_pii.plain_pattern_spans(text or ""), key=lambda span: span[1])
+        spans = sorted(brute_force.plain_pattern_spans(text or ""), key=lambda span: span[1])
         listed = [f"{kind}:{start}:{end}" for kind, start, end, _ in spans]
         assert found[doc_id][1:6] == (
             *(sum(span[0] == kind for span in spans) for kind in kinds), sha256(",".join(listed))
@@ -108,14 +107,14 @@ def test_warc_round_trip(spark, data):
         for page_id, html in pages.items()
     }
     expected = [
-        (page_id, len(html.encode()), test_warc.digest(html), *kinds[page_id]) for page_id, html in pages.items()
+        (page_id, len(html.encode()), brute_force.digest(html), *kinds[page_id]) for page_id, html in pages.items()
     ]
     assert_same_rows([row[:5] for row in queries.warc_round_trip(spark, data).where("verified").collect()], expected)
 
 
 def test_jaccard_join(spark, data, docs):
     groups = lookup(queries.jaccard_join(spark, data), "doc_id", "n_shingles", "component_id")
-    assert groups == test_jaccard.brute_force(docs, 4, 0.85)
+    assert groups == brute_force.jaccard_groups(docs, 4, 0.85)
 
 
 def test_packed_pieces_tile_every_document_and_sequence(spark, data, docs):

@@ -7,25 +7,11 @@ import pytest
 
 from chartlens.llm.arrays import combine
 from chartlens.llm.repeats import interior_symbols, remove_repeats
+from tests.llm.brute_force import without_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words_of
 from tests.support import assert_same_rows
 
 
-def brute_force(rows, window):
-    def windows(words):
-        return [tuple(words[start : start + window]) for start in range(len(words) - window + 1)]
-
-    first = {}
-    for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda row: row[0]):
-        for passage in windows(words_of(text)):
-            first.setdefault(passage, doc_id)
-    for doc_id, text in rows:
-        words = words_of(text)
-        starts = [at for at, passage in enumerate(windows(words)) if doc_id is not None and first[passage] < doc_id]
-        gone = {start + step for start in starts for step in range(window)}
-        yield doc_id, len(words), len(gone), [word for at, word in enumerate(words) if at not in gone]
-
-
 def corpus_with_repeats(window):
     rng = random.Random(window)
     passages = [prose(rng, length) for length in (window - 1, window, window + 1, 3 * window)]
@@ -45,7 +31,9 @@ def corpus_with_repeats(window):
 def test_removal_matches_brute_force(spark, many_tasks, window):
     rows = corpus_with_repeats(window)
     found = remove_repeats(documents(spark, rows), window).collect()
-    assert_same_rows([(r.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in found], brute_force(rows, window))
+    assert_same_rows(
+        [(r.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in found], without_repeats(rows, window)
+    )
 
 
 def test_the_first_holder_keeps_its_text_and_later_ones_keep_their_layout(spark):

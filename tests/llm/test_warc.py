@@ -1,6 +1,5 @@
 """Archives read back exactly, other tools can read them, and damage costs no more than the damaged record."""
 
-import base64
 import gzip
 import hashlib
 import random
@@ -9,6 +8,7 @@ import pytest
 
 from chartlens.errors import InvalidInputError
 from chartlens.llm.warc import page_index, read_warc, write_warc
+from tests.llm.brute_force import digest
 from tests.llm.corpus import ODD_TEXTS
 from tests.support import assert_same_rows, frame
 
@@ -19,10 +19,6 @@ def pages(spark, rows):
     return frame(spark, _PAGES, [(*row, "clash") for row in rows]).repartition(3)
 
 
-def digest(html):
-    return base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
-
-
 def record(block, **fields):
     """A record written without the library."""
     head = {
