@@ -133,7 +133,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     agreed = labels.where(is_decided).groupBy("doc_id").agg(F.avg("label").alias("label")).where(is_decided)
     draw = F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("draw")
     sized = docs.select("doc_id", draw, F.octet_length("text").alias("size"))
-    usable = sized.where(F.col("size").between(1, training.max_bytes)).distinct().join(agreed, "doc_id")
+    usable = sized.where(F.col("size").between(1, training.max_bytes)).join(agreed, "doc_id").distinct()
     drawn = usable.orderBy("draw").limit(training.max_examples).select("draw", "label", "size").toArrow()
     chosen = docs.sparkSession.createDataFrame(drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= training.max_bytes))
     texts = docs.select(draw, "text").join(F.broadcast(chosen), "draw").dropDuplicates(["draw"])
