@@ -202,7 +202,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     repeats = with_answers(suspects, first_holders, partial(_verified_stretches, window), columns)
     spans = store(repeats.groupBy(_ROW).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")))
 
-    marked = skew_join(rows, spans, _ROW, "left").selectExpr("doc_id", "coalesce(removed, array()) AS removed", "text")
+    # The spans grow with the corpus and take many times their stored size in memory, so they are never broadcast.
+    joined = skew_join(rows, spans.hint("shuffle_hash"), _ROW, "left")
+    marked = joined.selectExpr("doc_id", "coalesce(removed, array()) AS removed", "text")
     cut = marked.mapInArrow(_cut_texts, StructType(list(marked.schema)).add("n_words", "long"))
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return cut.select("doc_id", "text", "n_words", n_removed.alias("n_removed"), "removed")
