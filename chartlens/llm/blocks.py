@@ -10,24 +10,38 @@ just one entry per block.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartlens.core.frames import union_all
 from chartlens.core.scratch import materialize
-from chartlens.llm.arrays import bounds_of, distinct, sums
+from chartlens.llm.arrays import distinct, sums
+from chartlens.llm.packets import (
+    PACKET_COLUMNS,
+    Entries,
+    compress,
+    equal_ranges,
+    expand,
+    range_counts,
+    read_packets,
+    relayed,
+    write_packets,
+)
 from chartlens.llm.words import slices, split_words
 from chartlens.session import session_setting
 
 _BLOCK_WORDS = 1_000_000
 _SHARD_KEYS = 2_000_000
-_PACKETS = "block long, shard int, entries long, planes array<array<binary>>"
+# Multiplying by an odd number spreads block numbers evenly over the addresses, and its inverse gives them back.
+_SPREAD = 0x9E3779B97F4A7C15
+_GATHER = pow(_SPREAD, -1, 1 << 64)
 # Rows run to megabytes, so Parquet has to check the size of a row group after every one of them.
 _LARGE_ROWS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
@@ -53,52 +67,18 @@ class Block(NamedTuple):
                 "lengths": pa.ListArray.from_arrays(whole, pa.array(self.lengths, pa.int64())),
                 "n_words": [len(slots)],
                 "n_different": [len(vocabulary)],
-                "slots": [_compress(slots)],
-                "vocabulary": [_compress(vocabulary)],
+                "slots": [compress(slots)],
+                "vocabulary": [compress(vocabulary)],
             }
         )
 
 
-def _compress(values: np.ndarray) -> list[bytes]:
-    """Integers as one compressed plane per byte position, so that small numbers take less than a byte each."""
-    wide = values.astype("<u8")
-    planes = wide.view(np.uint8).reshape(-1, 8).T
-    used = max(1, (int(wide.max(initial=0)).bit_length() + 7) // 8)
-    return [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes[:used]]
-
-
-def _expand(planes: pa.ListScalar, count: int) -> np.ndarray:
-    wide = np.zeros((count, 8), np.uint8)
-    for position, plane in enumerate(planes.as_py() if count else []):
-        wide[:, position] = np.frombuffer(pa.decompress(plane, count, "zstd", asbytes=True), np.uint8)
-    return wide.view("<i8").ravel()
-
-
 def _read_block(row: pa.Table | pa.RecordBatch) -> Block:
-    vocabulary = _expand(row["vocabulary"][0], row["n_different"][0].as_py()).view(np.uint64)
-    slots = _expand(row["slots"][0], row["n_words"][0].as_py())
+    vocabulary = expand(row["vocabulary"][0].as_py(), row["n_different"][0].as_py()).view(np.uint64)
+    slots = expand(row["slots"][0].as_py(), row["n_words"][0].as_py())
     return Block(row["docs"][0].values, row["lengths"][0].values.to_numpy(), vocabulary[slots])
 
 
-def _write_packets(blocks: np.ndarray, shards: np.ndarray, entries: np.ndarray, arrays: Sequence) -> pa.Table:
-    """Cut parallel arrays into one row per block and shard."""
-    planes = [[_compress(values[start:end]) for values in arrays] for start, end in pairwise(bounds_of(entries))]
-    return pa.table(
-        {
-            "block": pa.array(blocks, pa.int64()),
-            "shard": pa.array(shards, pa.int32()),
-            "entries": pa.array(entries, pa.int64()),
-            "planes": pa.array(planes, pa.list_(pa.list_(pa.binary()))),
-        }
-    )
-
-
-def _read_packets(packets: pa.Table) -> list[tuple[np.ndarray, ...]]:
-    """For each of the parallel arrays, its part in every packet."""
-    rows = zip(packets["planes"], packets["entries"].to_pylist())
-    return list(zip(*([_expand(planes, entries) for planes in arrays] for arrays, entries in rows)))
-
-
 def store(rows: DataFrame) -> DataFrame:
     """Write a scratch table, and free the shuffle files behind it at once instead of at some later collection."""
     with session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
@@ -159,38 +139,43 @@ def ask_corpus(
     what all blocks sent to one shard and gives arrays parallel to it. ``tally`` gets the same and gives one number;
     the column ``tally`` adds up to the total of those numbers. ``keys_per_word`` sizes the shards.
     """
-    n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    n_blocks, n_words = blocks.selectExpr("count(*)", "coalesce(sum(n_words), 0)").first()
     n_shards = max(blocks.sparkSession.sparkContext.defaultParallelism, int(n_words * keys_per_word / _SHARD_KEYS))
+    there, back = range_counts(n_shards), range_counts(n_blocks)
+    to_shards = list(map(equal_ranges, there))
+    to_blocks = [*map(equal_ranges, back[:-1]), lambda addresses: addresses * np.uint64(_GATHER)]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
             keys, *values = ask(_read_block(row))
-            shards, entries = np.unique((keys >> 32) * np.uint64(n_shards) >> 32, return_counts=True)
-            gaps, firsts = np.diff(keys, prepend=np.uint64(0)), bounds_of(entries)[:-1]
-            gaps[firsts] = keys[firsts]
-            sender = np.full(len(shards), row["block"][0].as_py())
-            yield from _write_packets(sender, shards, entries, [gaps, *values]).to_batches()
+            yield from write_packets(row["block"][0].as_py(), Entries(keys, values), to_shards[0]).to_batches()
 
     def reply(packets: pa.Table) -> pa.Table:
-        asked = _read_packets(packets)
-        asked[0] = [np.cumsum(gaps.view(np.uint64)) for gaps in asked[0]]
-        asked = [np.concatenate(parts) for parts in asked]
-        replies = _write_packets(*(packets[name].to_numpy() for name in ("block", "shard", "entries")), answer(*asked))
-        tallies = np.zeros(len(replies), np.int64)
-        tallies[0] = tally(*asked) if tally else 0
-        return replies.append_column("tally", pa.array(tallies))
+        keys, values, askers = read_packets(packets)
+        replies = Entries(askers.view(np.uint64) * np.uint64(_SPREAD), answer(keys, *values))
+        shard, counted = packets["target"][0].as_py(), tally(keys, *values) if tally else 0
+        del keys, values, askers
+        return write_packets(shard, replies.sorted_by(replies.addresses), to_blocks[0], counted)
 
-    return store(blocks.mapInArrow(send, _PACKETS).groupBy("shard").applyInArrow(reply, f"{_PACKETS}, tally long"))
+    questions = relayed(blocks.mapInArrow(send, PACKET_COLUMNS), n_blocks, there[0], to_shards[1:])
+    answers = questions.groupBy("target").applyInArrow(reply, PACKET_COLUMNS)
+    return store(relayed(answers, there[-1], back[0], to_blocks[1:]))
 
 
-def with_answers(blocks: DataFrame, answers: DataFrame, use: Callable[..., pa.Table], schema: str) -> DataFrame:
-    """The rows that ``use(block, *answers)`` gives for every block, with the answers in the order of its keys.
+def with_answers(
+    blocks: DataFrame, answers: Sequence[DataFrame], use: Callable[..., pa.Table], schema: str
+) -> DataFrame:
+    """The rows that ``use(block, *arrays)`` gives for every block.
 
-    A block that asked nothing gets one empty array.
+    The arrays hold the answers in the order of the block's keys, one table of ``answers`` after another. A block that
+    asked nothing gets one empty array.
     """
 
     def apply(row: pa.Table, packets: pa.Table) -> pa.Table:
-        arrays = [np.concatenate(parts) for parts in _read_packets(packets.sort_by("shard"))]
+        questions = sorted(packets["question"].unique().to_pylist())
+        replies = (read_packets(packets.filter(pc.field("question") == number)) for number in questions)
+        arrays = list(map(np.concatenate, zip(*(entries.sorted_by(entries.origins).values for entries in replies))))
         return use(_read_block(row), *(arrays or [np.zeros(0, np.int64)]))
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
+    numbered = union_all(rows.withColumn("question", F.lit(number)) for number, rows in enumerate(answers))
+    return blocks.groupBy("block").cogroup(numbered.groupBy("target")).applyInArrow(apply, schema)

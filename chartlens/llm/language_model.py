@@ -181,12 +181,12 @@ def score_documents(
     vocabulary = counts.agg(F.sum("tally")).first()[0] or 0
 
     event_columns = "bucket int, occurrences long, " + ", ".join(f"p{level + 1} double" for level in range(order))
-    events = store(with_answers(blocks, counts, partial(_deleted_events, order, retained), event_columns))
+    events = store(with_answers(blocks, [counts], partial(_deleted_events, order, retained), event_columns))
     weights = fit_weights(events, order, 1 / (vocabulary + 1), max_iterations, tolerance)
 
     columns = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, "
         "train_tokens long, base_score double, score double"
     )
-    scores = with_answers(blocks, counts, partial(_score_block, weights, totals, vocabulary, added_count), columns)
+    scores = with_answers(blocks, [counts], partial(_score_block, weights, totals, vocabulary, added_count), columns)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))

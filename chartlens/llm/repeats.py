@@ -164,7 +164,7 @@ def _reveal(rows: DataFrame, window: int) -> DataFrame:
     blocks = word_blocks(whole)
     holders = ask_corpus(blocks, partial(_count_holders, window), keys_per_word=min(1, 15 / window))
     schema = block_schema(whole.drop("text").schema)
-    return store_blocks(with_answers(blocks, holders, partial(_suspect_stretches, window), schema))
+    return store_blocks(with_answers(blocks, [holders], partial(_suspect_stretches, window), schema))
 
 
 def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +199,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     suspects = _reveal(rows, window)
     first_holders = ask_corpus(suspects, partial(_first_holder_in_block, window), _first_holder_in_corpus)
     columns = "doc_id long, text_key long, start long, end long"
-    repeats = with_answers(suspects, first_holders, partial(_verified_stretches, window), columns)
+    repeats = with_answers(suspects, [first_holders], partial(_verified_stretches, window), columns)
     spans = store(repeats.groupBy(_ROW).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")))
 
     # The spans grow with the corpus and take many times their stored size in memory, so they are never broadcast.

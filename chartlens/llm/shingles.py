@@ -71,4 +71,4 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     holders = ask_corpus(blocks, partial(_count_holders, width))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {id_type}, size long, fingerprint binary, shared array<long>"
-    return store(with_answers(blocks, holders, partial(_ordered_sets, width, threshold), columns))
+    return store(with_answers(blocks, [holders], partial(_ordered_sets, width, threshold), columns))

@@ -5,8 +5,9 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from chartlens.llm import blocks, words
+from chartlens.llm import blocks, packets, words
 from chartlens.llm.arrays import distinct
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
@@ -27,7 +28,9 @@ def test_distinct_is_exact_even_where_only_the_lowest_bits_differ():
     assert all(map(np.array_equal, distinct(values), np.unique(values, return_inverse=True)))
 
 
-def test_every_word_learns_its_count_across_many_blocks_and_shards(spark, many_tasks, monkeypatch):
+@pytest.mark.parametrize("fan_out", [4096, 3], ids=["direct", "relayed twice"])
+def test_every_word_learns_its_count_across_many_blocks_and_shards(spark, many_tasks, monkeypatch, fan_out):
+    monkeypatch.setattr(packets, "_MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(words, "_SLICE_BYTES", 500)
     monkeypatch.setattr(blocks, "_BLOCK_WORDS", 200)
     monkeypatch.setattr(blocks, "_SHARD_KEYS", 100)
@@ -42,7 +45,8 @@ def test_every_word_learns_its_count_across_many_blocks_and_shards(spark, many_t
         return pa.table({"doc_id": block.column("doc_id"), "counts": np.split(per_word, np.cumsum(block.lengths)[:-1])})
 
     stored = blocks.word_blocks(documents(spark, enumerate(texts)).select("doc_id", "text"))
-    found = blocks.with_answers(stored, blocks.ask_corpus(stored, ask), use, "doc_id long, counts array<long>")
+    answers = blocks.ask_corpus(stored, ask, tally=lambda keys, _: len(set(keys)))
+    found = blocks.with_answers(stored, [answers], use, "doc_id long, counts array<long>")
     counts = Counter(word for text in texts for word in words_of(text))
-    assert stored.count() > 10
+    assert stored.count() > 10 and answers.selectExpr("sum(tally)").first()[0] == len(counts)
     assert dict(found.collect()) == {n: [counts[word] for word in words_of(text)] for n, text in enumerate(texts)}
