@@ -130,7 +130,7 @@ def pack_examples(
 
     An example is cut only if it exceeds a limit by itself, which suits instruction data. With ``max_padding`` a piece
     is also cut to fill a sequence that would otherwise leave more tokens unused, which suits plain documents.
-    ``by_word`` is a shortcut for tokenizers that split at white space and drop it.
+    ``by_word`` is a shortcut for tokenizers that lower-case, drop white space and split off punctuation.
 
     There is one row per piece: ``doc_id``, ``start`` and ``length`` in the example, ``loss_tokens`` (they end the
     piece), ``doc_tokens``, ``sequence_id``, the ``offset`` there, and the ``ids`` as little-endian 32-bit integers.

@@ -9,9 +9,10 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from chartlens.llm.arrays import bounds_of, ranges
-from chartlens.llm.words import split_words, strings
+from chartlens.llm.words import Words, strings, text_bytes, words_in
 
 _MAX_REMEMBERED_WORDS = 1_000_000
+_TRIAL_TEXT = "It's a Quick, brown\tfox.\nThe end... ÉTÉ, 2.5 été"
 
 
 class TextEncoder:
@@ -32,28 +33,41 @@ class TextEncoder:
         return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def _simplified_words(texts: pa.Array) -> Words:
+    """The words without initial capitals, and apart from the full stops and commas that follow them."""
+    data, offsets = text_bytes(texts)
+    is_lower = data - np.uint8(ord("a")) < 26
+    is_initial = (data - np.uint8(ord("A")) < 26) & (np.roll(data, 1) <= ord(" ")) & np.roll(is_lower, -1)
+    stops = np.flatnonzero(((data == ord(".")) | (data == ord(","))) & np.roll(is_lower, 1))
+    lowered = data + is_initial * np.uint8(ord("a") - ord("A"))
+    return words_in(np.insert(lowered, stops, ord(" ")), offsets + np.searchsorted(stops, offsets))
+
+
 class WordEncoder(TextEncoder):
     """Encodes each different word once and remembers it, which is several times faster.
 
-    The IDs are the same if, and only if, the tokenizer splits at white space and drops it.
+    The IDs are the same for a tokenizer that lower-cases, splits at white space and drops it, and splits between
+    letters and punctuation. One that visibly does not is refused.
     """
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         self._forget()
+        if self.encode(pa.array([_TRIAL_TEXT]))[0].tolist() != self._encode_each([_TRIAL_TEXT])[0]:
+            raise ValueError("this tokenizer cannot be applied word by word")
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The IDs of each text."""
         if len(self._known) > _MAX_REMEMBERED_WORDS:
             self._forget()
-        words = split_words(texts)
+        words = _simplified_words(texts)
         hashes = words.hashes()
         entries = pd.Index(self._known).get_indexer(hashes)
         unknown = np.flatnonzero(entries < 0)
         new_hashes, firsts, slots = np.unique(hashes[unknown], return_index=True, return_inverse=True)
         entries[unknown] = len(self._known) + slots
 
-        new_ids = self._encode_each(words.spell(unknown[firsts]))
+        new_ids = self._encode_words(words.spell(unknown[firsts]))
         self._known = np.concatenate([self._known, new_hashes])
         self._sizes = np.concatenate([self._sizes, np.fromiter(map(len, new_ids), np.int64)])
         self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(new_ids), np.uint32)])
@@ -62,5 +76,15 @@ class WordEncoder(TextEncoder):
         ids = self._ids[ranges(bounds_of(self._sizes)[entries], sizes)]
         return np.split(ids, bounds_of(sizes)[words.bounds[1:-1]])
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Words of only ``a`` to ``z`` need no normalising or splitting, and go straight to the vocabulary."""
+        model = self._tokenizer.model
+        is_plain = [word.isascii() and word.isalpha() and word.islower() for word in words]
+        others = iter(self._encode_each([word for word, plain in zip(words, is_plain) if not plain]))
+        return [
+            [token.id for token in model.tokenize(word)] if plain else next(others)
+            for word, plain in zip(words, is_plain)
+        ]
+
     def _forget(self) -> None:
         self._known, self._sizes, self._ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint32)

@@ -54,26 +54,19 @@ def test_cutting_fills_the_gaps_that_equal_lengths_leave():
 def test_encoding_by_word_gives_the_same_ids(monkeypatch):
     monkeypatch.setattr(tokenization, "_MAX_REMEMBERED_WORDS", 50)
     rng, definition = random.Random(2), tokenizer_file("word_bpe_49k.json").read_text(encoding="utf-8")
-    parts = [
-        "it",
-        "'s",
-        "ΟΔΟΣ",
-        "e",
-        "\u0301",
-        "12",
-        "!?",
-        "😀",
-        "<|endoftext|>",
-        "\x1f",
-        "\x85",
-        *" \t\n\r\x0b\x0c\xa0",
-    ]
+    parts = ["it", "It", "J", "'s", "ΟΔΟΣ", "e", "\u0301", "\u030c", "12", ".", ",", "!?", "”", "😀"]
+    parts += ["<|endoftext|>", "<|Endoftext|>", *" \t\n\r\x0b\x0c\x1f\x85\xa0"]
     by_word, whole = tokenization.WordEncoder(definition), tokenization.TextEncoder(definition)
     for _ in range(20):
-        texts = pa.array([*ODD_TEXTS[:5], *("".join(rng.choices(parts, k=12)) for _ in range(10))])
+        texts = pa.array([*ODD_TEXTS[:5], *("".join(rng.choices(parts, k=12)) for _ in range(200))])
         assert [ids.tolist() for ids in by_word.encode(texts)] == [ids.tolist() for ids in whole.encode(texts)]
 
 
+def test_a_tokenizer_that_keeps_white_space_is_not_applied_by_word():
+    with pytest.raises(ValueError, match="word by word"):
+        tokenization.WordEncoder(tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8"))
+
+
 @pytest.mark.parametrize(("vocabulary", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_round_trip_through_assembled_sequences(spark, vocabulary, by_word):
     rng, path = random.Random(3), str(tokenizer_file(vocabulary))
