@@ -6,6 +6,7 @@ of the training documents is deleted from the counts and expectation-maximisatio
 Scores then use the counts of all training documents. No n-gram is pruned, and only the weights leave the executors.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -18,9 +19,8 @@ from chartlens.core.scratch import frees_scratch
 from chartlens.llm.arrays import bounds_of, combine, distinct, owners_of, sums
 from chartlens.llm.blocks import Block, ask_corpus, store, with_answers, word_blocks
 
-# The fingerprint of the token that ends a text. The lowest bit of a key is set for single tokens and no other n-gram.
+# The fingerprint of the token that ends a text.
 _END = np.uint64(0x5DEECE66DA3B9F01)
-_IS_TOKEN = np.uint64(1)
 _FREQUENCY_CLASSES = 64
 
 
@@ -31,24 +31,31 @@ class _Totals(NamedTuple):
     documents: int
 
 
-def _ngrams(block: Block, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The block's different n-grams, and for each order and token the slot of the n-gram that ends there."""
-    tokens = np.insert(block.hashes, bounds_of(block.lengths)[1:], _END)
-    firsts = bounds_of(block.lengths + 1)[:-1]
-    keys = np.empty((order, len(tokens)), np.uint64)
-    keys[0] = tokens | _IS_TOKEN
+def _ngrams(block: Block, order: int) -> Iterator[np.ndarray]:
+    """For each order from 1, the fingerprint of the n-gram that ends at each token of the block."""
+    keys = tokens = np.insert(block.hashes, bounds_of(block.lengths)[1:], _END)
+    yield keys
     for context_size in range(1, order):
-        context = np.roll(keys[context_size - 1], 1)
-        context[firsts] = context_size
-        keys[context_size] = combine(context, tokens) & ~_IS_TOKEN
-    different, slots = distinct(keys.ravel())
-    return different, slots.reshape(order, -1)
+        context = np.roll(keys, 1)
+        context[bounds_of(block.lengths + 1)[:-1]] = context_size
+        keys = combine(context, tokens)
+        yield keys
+
+
+def _counts_by_token(block: Block, order: int, answers: np.ndarray) -> np.ndarray:
+    """The answers for the block's different n-grams, spread out to a row per order and a column per token."""
+    rows = []
+    for keys, slots in map(distinct, _ngrams(block, order)):
+        rows.append(answers[slots])
+        answers = answers[len(keys) :]
+    return np.array(rows)
 
 
 def _count_in_block(order: int, block: Block) -> list[np.ndarray]:
-    keys, slots = _ngrams(block, order)
+    *_, longest = _ngrams(block, order)
+    keys, slots = distinct(longest)
     parts = (np.repeat(block.column(name), block.lengths + 1) for name in ("training", "deleted"))
-    return [keys, *(np.bincount(slots[:, part].ravel(), minlength=len(keys)) for part in parts)]
+    return [keys, *(np.bincount(slots[part], minlength=len(keys)) for part in parts)]
 
 
 def _count_in_corpus(keys: np.ndarray, training: np.ndarray, deleted: np.ndarray) -> list[np.ndarray]:
@@ -58,7 +65,7 @@ def _count_in_corpus(keys: np.ndarray, training: np.ndarray, deleted: np.ndarray
 
 
 def _count_vocabulary(keys: np.ndarray, training: np.ndarray, _deleted: np.ndarray) -> int:
-    return len(distinct(keys[(keys & _IS_TOKEN > 0) & (training > 0)])[0])
+    return len(distinct(keys[training > 0])[0])
 
 
 def _estimates(counts: np.ndarray, n_tokens: np.ndarray, totals: _Totals) -> tuple[np.ndarray, np.ndarray]:
@@ -81,9 +88,10 @@ def _estimates(counts: np.ndarray, n_tokens: np.ndarray, totals: _Totals) -> tup
 def _deleted_events(order: int, retained: _Totals, block: Block, _all: np.ndarray, counts: np.ndarray) -> pa.Table:
     """The different n-grams of the block's deleted documents: how often they occur and what the rest predicts."""
     deleted, n_tokens = block.column("deleted"), block.lengths + 1
-    slots = _ngrams(block, order)[1][:, np.repeat(deleted, n_tokens)]
-    buckets, estimates = _estimates(counts[slots], n_tokens[deleted], retained)
-    _, firsts, occurrences = np.unique(slots[-1], return_index=True, return_counts=True)
+    is_event = np.repeat(deleted, n_tokens)
+    buckets, estimates = _estimates(_counts_by_token(block, order, counts)[:, is_event], n_tokens[deleted], retained)
+    *_, longest = _ngrams(block, order)
+    _, firsts, occurrences = np.unique(longest[is_event], return_index=True, return_counts=True)
     by_order = {f"p{level}": values[firsts] for level, values in enumerate(estimates, start=1)}
     return pa.table({"bucket": buckets[firsts], "occurrences": occurrences, **by_order})
 
@@ -120,7 +128,7 @@ def _score_block(
     weights: np.ndarray, totals: _Totals, vocabulary: int, added: float, block: Block, counts: np.ndarray, _retained
 ) -> pa.Table:
     n_tokens = block.lengths + 1
-    counts = counts[_ngrams(block, weights.shape[1] - 1)[1]]
+    counts = _counts_by_token(block, weights.shape[1] - 1, counts)
     buckets, estimates = _estimates(counts, n_tokens, totals)
     mixture = sum(column[buckets] * values for column, values in zip(weights.T, [1 / (vocabulary + 1), *estimates]))
     unigram = (counts[0] + added) / (totals.tokens + added * (vocabulary + 1))
@@ -177,16 +185,18 @@ def score_documents(
     blocks = word_blocks(docs.select("doc_id", *roles, "text"), lower=True)
     totals, retained = _totals(blocks)
 
-    counts = ask_corpus(blocks, partial(_count_in_block, order), _count_in_corpus, order, _count_vocabulary)
-    vocabulary = counts.agg(F.sum("tally")).first()[0] or 0
+    # One order at a time, so that the disks hold only one order's shuffle at once.
+    counts = [ask_corpus(blocks, partial(_count_in_block, 1), _count_in_corpus, tally=_count_vocabulary)]
+    counts += [ask_corpus(blocks, partial(_count_in_block, level), _count_in_corpus) for level in range(2, order + 1)]
+    vocabulary = counts[0].agg(F.sum("tally")).first()[0] or 0
 
     event_columns = "bucket int, occurrences long, " + ", ".join(f"p{level + 1} double" for level in range(order))
-    events = store(with_answers(blocks, [counts], partial(_deleted_events, order, retained), event_columns))
+    events = store(with_answers(blocks, counts, partial(_deleted_events, order, retained), event_columns))
     weights = fit_weights(events, order, 1 / (vocabulary + 1), max_iterations, tolerance)
 
     columns = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, "
         "train_tokens long, base_score double, score double"
     )
-    scores = with_answers(blocks, [counts], partial(_score_block, weights, totals, vocabulary, added_count), columns)
+    scores = with_answers(blocks, counts, partial(_score_block, weights, totals, vocabulary, added_count), columns)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
