@@ -24,10 +24,17 @@ QUALITY_THRESHOLD = 0.7
 
 _TOKENIZER = "word_bpe_49k.json"
 _END_OF_DOCUMENT = 1
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the folder's Parquet tables: ``documents``, ``labels``, ``benchmark`` or ``pages``."""
+    """One of the folder's Parquet tables: ``documents``, ``labels``, ``benchmark`` or ``pages``.
+
+    Their rows are long, and Spark would pass them to Python in batches of up to 64 MB, of which a task holds several
+    copies outside the heap. Unless the session sets a limit of its own, it is therefore given one of 2 MB.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "2m")
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from chartlens.llm.arrays import bounds_of, changes, combine
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _LONG_WORD_BYTES = 64
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -83,7 +83,7 @@ def strings(texts: pa.Array) -> list[str]:
 
 
 def slices(*columns: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole rows with about 2 MB of text, which bounds the arrays derived from them."""
+    """Cut a batch into runs of whole rows with about 1 MB of text, which bounds the arrays derived from them."""
     sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy() for texts in columns)
     cuts = np.flatnonzero(changes(bounds_of(sizes)[:-1] // _SLICE_BYTES)).tolist()
     return map(slice, cuts, [*cuts[1:], len(sizes)])
