@@ -14,6 +14,7 @@ _JOBS = (
     queries.warc_round_trip,
     queries.jaccard_join,
     queries.packed_sequences,
+    queries.packed_conversations,
 )
 
 if __name__ == "__main__":

@@ -4,10 +4,11 @@ A sequence has room for so many tokens, so many segments and so many loss-bearin
 time, always with the fitting piece whose demands have the largest dot product with the room that is left, each as a
 share of its limit. A sequence short of loss room thus draws long prompts, and one short of tokens draws long answers.
 
-Every task tokenizes and packs its own rows, a bounded pool at a time, so nothing is shuffled.
+Every task tokenizes and packs its own rows, a bounded pool at a time. Documents are never shuffled; the turns of
+conversations are, to bring them together.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, islice
 from pathlib import Path
@@ -15,17 +16,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chartlens.core.frames import first_per_key
 from chartlens.llm.tokenization import TextEncoder, WordEncoder
 from chartlens.llm.words import slices
 
 _POOL_PIECES = 1024
 _SEQUENCES_PER_PARTITION = 1 << 32
-_PIECE_COLUMNS = "start long, length long, loss_tokens long, doc_tokens long, sequence_id long, offset long, ids binary"
+_TURN = ("doc_id", "prompt", "text", "bears_loss", "is_last")
+_PIECE_COLUMNS = """
+    start long, length long, loss_tokens long, loss_spans array<struct<start long, end long>>, doc_tokens long,
+    sequence_id long, offset long, ids binary
+"""
 
 
 @dataclass(frozen=True)
@@ -42,22 +48,33 @@ class Limits:
 
 
 class Piece(NamedTuple):
-    """``length`` of an example's ``ids`` from ``start``. The example's first ``prompt_tokens`` bear no loss."""
+    """``length`` of an example's ``ids`` from ``start``. Loss falls on the example's ``answers``, ascending ranges."""
 
     doc_id: object
     ids: np.ndarray
-    prompt_tokens: int
+    answers: Sequence[tuple[int, int]]
     start: int
     length: int
 
+    @property
+    def loss_spans(self) -> list[tuple[int, int]]:
+        """The ranges that bear loss, counted from the piece's first token."""
+        spans = ((max(first - self.start, 0), min(end - self.start, self.length)) for first, end in self.answers)
+        return [(first, end) for first, end in spans if first < end]
+
     @property
     def demands(self) -> tuple[int, int, int]:
         """Its tokens, segments and loss-bearing tokens."""
-        return self.length, 1, max(0, self.start + self.length - max(self.start, self.prompt_tokens))
+        return self.length, 1, sum(end - first for first, end in self.loss_spans)
 
     def cut(self, tokens: int, loss_tokens: int) -> tuple["Piece", "Piece"]:
         """The longest beginning that needs no more than that, and the rest. Either may be empty."""
-        length = min(self.length, tokens, max(0, self.prompt_tokens - self.start) + loss_tokens)
+        length = min(self.length, tokens)
+        for first, end in self.loss_spans:
+            if end - first > loss_tokens:
+                length = min(length, first + loss_tokens)
+                break
+            loss_tokens -= end - first
         return self._replace(length=length), self._replace(start=self.start + length, length=self.length - length)
 
 
@@ -99,23 +116,50 @@ def pack(examples: Iterable[Piece], limits: Limits, max_padding: int | None = No
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int) -> Iterator[Piece]:
-    end = np.array([end_id], "<u4")
+    """The whole examples that consecutive turns make up. A turn is its prompt, its text and the end token."""
+    end, parts, answers, length = np.array([end_id], "<u4"), [], [], 0
     for rows in (batch[part] for batch in batches for part in slices(batch["prompt"], batch["text"])):
         encoded = encoder.encode(pa.concat_arrays([rows["prompt"], rows["text"]]))
-        for doc_id, prompt, text in zip(rows["doc_id"].to_pylist(), encoded, encoded[len(rows) :]):
-            ids = np.concatenate([prompt, text, end], dtype=end.dtype)
-            yield Piece(doc_id, ids, len(prompt), 0, len(ids))
+        marks = (rows[name].to_pylist() for name in ("doc_id", "bears_loss", "is_last"))
+        for doc_id, bears_loss, is_last, prompt, text in zip(*marks, encoded, encoded[len(rows) :]):
+            parts += [prompt, text, end]
+            length += len(prompt) + len(text) + 1
+            if bears_loss:
+                answers.append((length - len(text) - 1, length))
+            if is_last:
+                yield Piece(doc_id, np.concatenate(parts, dtype=end.dtype), answers, 0, length)
+                parts, answers, length = [], [], 0
 
 
 def _piece_rows(sequences: Iterable[list[Piece]], first_id: int) -> Iterator[tuple]:
     for sequence_id, sequence in enumerate(sequences, first_id):
         offset = 0
         for piece in sequence:
-            ids = piece.ids[piece.start : piece.start + piece.length].tobytes()
-            yield piece.doc_id, piece.start, piece.length, piece.demands[2], len(piece.ids), sequence_id, offset, ids
+            ids, loss = piece.ids[piece.start :][: piece.length].tobytes(), (piece.demands[2], piece.loss_spans)
+            yield piece.doc_id, piece.start, piece.length, *loss, len(piece.ids), sequence_id, offset, ids
             offset += piece.length
 
 
+def _pack_turns(
+    turns: DataFrame, tokenizer_file: str, end_id: int, limits: Limits, max_padding: int | None, by_word: bool
+) -> DataFrame:
+    """The pieces of turns that lie in each task in a repeatable order, one whole example after another."""
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    schema = StructType([turns.schema["doc_id"], *StructType.fromDDL(_PIECE_COLUMNS)]).toNullable()
+    piece_type = pa.struct(to_arrow_schema(schema))
+
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        encoder = (WordEncoder if by_word else TextEncoder)(definition)
+        sequences = pack(_tokenized(chain([first], batches), encoder, end_id), limits, max_padding)
+        pieces = _piece_rows(sequences, first["partition"][0].as_py() * _SEQUENCES_PER_PARTITION)
+        while some := list(islice(pieces, _POOL_PIECES)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, piece_type))
+
+    return turns.select(*_TURN, F.spark_partition_id().alias("partition")).mapInArrow(pack_partition, schema)
+
+
 def pack_examples(
     docs: DataFrame,
     tokenizer_file: str,
@@ -132,29 +176,55 @@ def pack_examples(
     is also cut to fill a sequence that would otherwise leave more tokens unused, which suits plain documents.
     ``by_word`` is a shortcut for tokenizers that lower-case, drop white space and split off punctuation.
 
-    There is one row per piece: ``doc_id``, ``start`` and ``length`` in the example, ``loss_tokens`` (they end the
-    piece), ``doc_tokens``, ``sequence_id``, the ``offset`` there, and the ``ids`` as little-endian 32-bit integers.
-    Sequence IDs are unique but not consecutive. A retried task sorts its rows the same way and so packs them the same.
+    There is one row per piece: ``doc_id``, ``start`` and ``length`` in the example, ``loss_tokens`` and their
+    ``loss_spans`` in the piece, ``doc_tokens``, ``sequence_id``, the ``offset`` there, and the ``ids`` as little-endian
+    32-bit integers. Sequence IDs are unique but not consecutive. A retried task sorts its rows the same way and so
+    packs them the same.
 
     A null text or prompt is empty, so every example has at least its end token. A null ID passes through, and repeated
     rows are packed as often as they occur.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
     rows = docs.select("doc_id", (F.lit("") if prompt is None else prompt).alias("prompt"), "text")
-    schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_PIECE_COLUMNS)])
-    piece_type = pa.struct(to_arrow_schema(schema))
+    in_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+    turns = in_order.selectExpr("*", "TRUE AS bears_loss", "TRUE AS is_last")
+    return _pack_turns(turns, tokenizer_file, end_id, limits, max_padding, by_word)
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
-            return
-        encoder = (WordEncoder if by_word else TextEncoder)(definition)
-        sequences = pack(_tokenized(chain([first], batches), encoder, end_id), limits, max_padding)
-        pieces = _piece_rows(sequences, first["partition"][0].as_py() * _SEQUENCES_PER_PARTITION)
-        while some := list(islice(pieces, _POOL_PIECES)):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, piece_type))
 
-    in_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
-    return in_order.withColumn("partition", F.spark_partition_id()).mapInArrow(pack_partition, schema)
+def pack_conversations(
+    conversations: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    limits: Limits = Limits(),
+    *,
+    learned_role: str = "assistant",
+    max_turns: int = 256,
+    by_word: bool = False,
+) -> DataFrame:
+    """Pack chats, given as rows of ``conv_id``, an integer ``turn``, ``role`` and ``text``, for instruction tuning.
+
+    A turn is written as ``role:``, a line break, its text and ``end_id``. Only the texts and end tokens of the
+    ``learned_role`` bear loss. Every ``max_turns`` turn numbers start a new example, so an endless chat is spread over
+    many tasks, and an example is cut only if it exceeds a limit by itself. The rows are those of :func:`pack_examples`,
+    with a struct of ``conv_id`` and the example's ``part`` of it as ``doc_id``.
+
+    A null text or role is empty. Of rows that share a conversation and a turn number, the one with the greatest text
+    stands for all. A row that lacks either has no place in a chat, and is an example by itself.
+    """
+    if max_turns < 1:
+        raise ValueError("max_turns must be at least 1")
+    rows = conversations.select(
+        F.struct("conv_id", F.expr(f"turn div {max_turns:d}").alias("part")).alias("doc_id"),
+        "turn",
+        F.concat_ws("", "role", F.lit(":\n")).alias("prompt"),
+        "text",
+        F.col("role").eqNullSafe(learned_role).alias("bears_loss"),
+    )
+    has_place = F.isnotnull("doc_id.conv_id") & F.isnotnull("turn")
+    placed = first_per_key(rows.where(has_place), ["doc_id", "turn"], F.desc("text"), "prompt")
+    is_last = F.lead("turn").over(Window.partitionBy("doc_id").orderBy("turn")).isNull()
+    turns = placed.withColumn("is_last", is_last).union(rows.where(~has_place).withColumn("is_last", F.lit(True)))
+    in_order = turns.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "turn", "prompt", "text")
+    return _pack_turns(in_order, tokenizer_file, end_id, limits, None, by_word)
 
 
 def assemble_sequences(pieces: DataFrame, length: int, pad_id: int = 0) -> DataFrame:
@@ -162,7 +232,7 @@ def assemble_sequences(pieces: DataFrame, length: int, pad_id: int = 0) -> DataF
 
     A sequence whose length is a power of two can be batched with its like, and is not padded.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "loss_tokens", "doc_id", "start", "ids")))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", *pieces.drop("sequence_id", "offset").columns)))
     gathered = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
     missing = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(length - F.col("n_tokens")).cast("int")
     padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), missing))

@@ -24,11 +24,12 @@ QUALITY_THRESHOLD = 0.7
 
 _TOKENIZER = "word_bpe_49k.json"
 _END_OF_DOCUMENT = 1
+_CHAT_LIMITS = packing.Limits(tokens=2048, segments=8, loss_tokens=1536)
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the folder's Parquet tables: ``documents``, ``labels``, ``benchmark`` or ``pages``.
+    """One of the folder's Parquet tables: ``documents``, ``labels``, ``benchmark``, ``pages`` or ``conversations``.
 
     Their rows are long, and Spark would pass them to Python in batches of up to 64 MB, of which a task holds several
     copies outside the heap. Unless the session sets a limit of its own, it is therefore given one of 2 MB.
@@ -58,10 +59,13 @@ def pii_tagger(spark: SparkSession) -> pii.PiiTagger:
     return pii.train_pii_tagger(starter_labels.personal_data_examples(spark))
 
 
+def _tokenizer_file(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], _TOKENIZER)
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents as pieces of 2,048-token sequences. The vocabulary's folder defaults to ``TOKENIZER_DIR``."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], _TOKENIZER)
-    pieces = packing.pack_examples(docs, tokenizer_file, _END_OF_DOCUMENT, max_padding=8, by_word=True)
+    pieces = packing.pack_examples(docs, _tokenizer_file(tokenizer_dir), _END_OF_DOCUMENT, max_padding=8, by_word=True)
     in_document = ("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
     return pieces.selectExpr(*in_document, "sequence_id", "offset", "loss_tokens", "ids")
 
@@ -143,3 +147,10 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents, and list where every piece lies with a checksum of its tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def packed_conversations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all chats into padded sequences of up to eight, in which at most three quarters of the room bears loss."""
+    chats, vocabulary = read_table(spark, data_dir, "conversations"), _tokenizer_file(tokenizer_dir)
+    pieces = packing.pack_conversations(chats, vocabulary, _END_OF_DOCUMENT, _CHAT_LIMITS, by_word=True)
+    return packing.assemble_sequences(pieces, _CHAT_LIMITS.tokens)

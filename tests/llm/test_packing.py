@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chartlens.llm import packing, tokenization
-from chartlens.llm.packing import Limits, Piece, assemble_sequences, pack, pack_examples
+from chartlens.llm.packing import Limits, Piece, assemble_sequences, pack, pack_conversations, pack_examples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tokenizer_file
+from tests.support import assert_same_rows, frame
+
+_CHATS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def example(number, prompt_tokens, answer_tokens):
-    return Piece(number, np.zeros(0), prompt_tokens, 0, prompt_tokens + answer_tokens)
+    length = prompt_tokens + answer_tokens
+    return Piece(number, np.zeros(0), [(prompt_tokens, length)], 0, length)
 
 
 def as_ids(data):
@@ -31,7 +35,7 @@ def test_all_three_limits_hold_and_every_token_is_placed_once(monkeypatch, max_p
     for sequence in pack(examples, limits, max_padding):
         places = [(piece, place) for piece in sequence for place in range(piece.start, piece.start + piece.length)]
         assert len(places) <= 100 and 1 <= len(sequence) <= 4
-        assert sum(place >= piece.prompt_tokens for piece, place in places) <= 40
+        assert sum(place in range(*piece.answers[0]) for piece, place in places) <= 40
         for piece in sequence:
             pieces[piece.doc_id].append(range(piece.start, piece.start + piece.length))
     for whole in examples:
@@ -93,3 +97,33 @@ def test_prompts_bear_no_loss_and_odd_rows_are_packed(spark):
     pieces = pack_examples(docs, path, 1, prompt=prompt).select("doc_id", "length", "loss_tokens").collect()
     assert sorted(map(tuple, pieces), key=str) == [(1, 6, 3), (1, 6, 3), (2, 1, 1), (None, 3, 3)]
     assert pack_examples(documents(spark, []), path, 1).collect() == []
+
+
+def test_chats_come_back_in_order_with_loss_on_the_answers_alone(spark, many_tasks):
+    # The chat turns are made up for the test.
+    rng, path, roles = random.Random(4), str(tokenizer_file("word_bpe_49k.json")), ["user", "assistant", None]
+    lengths = {**{conv_id: rng.randint(1, 6) for conv_id in range(60)}, 99: 100}
+    texts = [*ODD_TEXTS, *(" ".join(prose(rng, size)) for size in (1, 3, 8, 20, 150))]
+    placed = [(conv, turn, rng.choice(roles), rng.choice(texts)) for conv in lengths for turn in range(lengths[conv])]
+    placed.append((100, 0, "assistant", "revised"))
+    loose = [(None, 0, "user", "no chat"), (3, None, "assistant", "no turn"), (None, None, None, None)]
+    rows = [*placed, *loose, placed[0], (100, 0, "assistant", "draft")]
+    chats = frame(spark, _CHATS, rng.sample(rows, len(rows))).selectExpr("*", "1 AS doc_id", "2 AS prompt")
+    pieces = pack_conversations(chats.repartition(3), path, 1, Limits(128, 3, 48), max_turns=8)
+
+    tokenizer, expected = Tokenizer.from_file(path), defaultdict(list)
+    for conv_id, turn, role, text in [*placed, *loose]:
+        head, body = (e.ids for e in tokenizer.encode_batch([f"{role or ''}:\n", text or ""], add_special_tokens=False))
+        tokens = [*((token, False) for token in head), *((token, role == "assistant") for token in [*body, 1])]
+        expected[conv_id, None if turn is None else turn // 8] += tokens
+
+    found = []
+    for sequence in assemble_sequences(pieces, 128).collect():
+        assert sequence.n_tokens <= 128 and len(sequence.segments) <= 3
+        assert sum(end - start for segment in sequence.segments for start, end in segment.loss_spans) <= 48
+        for segment in sequence.segments:
+            for at, token in enumerate(as_ids(sequence.ids)[segment.offset :][: segment.length]):
+                bears_loss = any(start <= at < end for start, end in segment.loss_spans)
+                found.append((*segment.doc_id, segment.start + at, token, bears_loss))
+    assert_same_rows(found, [(*key, at, *token) for key in expected for at, token in enumerate(expected[key])])
+    assert pack_conversations(frame(spark, _CHATS), path, 1).collect() == []

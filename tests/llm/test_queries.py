@@ -135,3 +135,13 @@ def test_packed_pieces_tile_every_document_and_sequence(spark, data, docs):
     assert {doc_id: gapless_length(parts) for doc_id, parts in by_document.items()} == {n: len(ids[n]) for n in ids}
     lengths = list(map(gapless_length, by_sequence.values()))
     assert max(lengths) <= 2048 and np.mean(lengths) > 0.99 * 2048
+
+
+def test_every_chat_is_packed_within_all_three_limits_and_with_little_padding(spark, data):
+    sequences = queries.packed_conversations(spark, data, str(tokenizer_file("word_bpe_49k.json").parent)).collect()
+    packed = {segment.doc_id.conv_id for row in sequences for segment in row.segments}
+    assert packed == {conv_id for [conv_id] in table(data, "conversations", "conv_id")}
+    for row in sequences:
+        assert row.n_tokens <= 2048 and len(row.segments) <= 8
+        assert sum(segment.loss_tokens for segment in row.segments) <= 1536
+    assert np.mean([row.n_tokens for row in sequences]) > 0.85 * 2048
