@@ -15,6 +15,7 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
 from string import punctuation
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -78,19 +79,30 @@ def _next_member(stream: pa.NativeFile, offset: int) -> int:
     return stream.seek(stream.size())
 
 
-def _members(stream: pa.NativeFile) -> Iterator[tuple[int, int, bytes | None]]:
-    """The start, end and content of each gzip member in turn. A damaged one has none and reaches to the next header."""
+class _Member(NamedTuple):
+    """Where a gzip member lies, and its content: none if it is damaged, and only the beginning if it is too large."""
+
+    start: int
+    end: int
+    content: bytes | None
+    is_too_large: bool
+
+
+def _members(stream: pa.NativeFile, max_bytes: int) -> Iterator[_Member]:
+    """Each gzip member in turn. A damaged one reaches to the next header."""
     start, unread = 0, b""
     while unread := unread or stream.read(_READ_BYTES):
-        inflater, parts = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS), []
+        inflater, parts, size = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS), [], 0
         try:
             while unread and not inflater.eof:
                 parts.append(inflater.decompress(unread))
+                if (size := size + len(parts[-1])) > max_bytes:
+                    parts = [parts[0][:_READ_BYTES]]
                 unread = inflater.unused_data if inflater.eof else stream.read(_READ_BYTES)
         except zlib.error:
             unread = b""
         end = stream.tell() - len(unread) if inflater.eof else _next_member(stream, start + 1)
-        yield start, end, b"".join(parts) if inflater.eof else None
+        yield _Member(start, end, b"".join(parts) if inflater.eof else None, size > max_bytes)
         start = end
 
 
@@ -121,22 +133,29 @@ def _parse(member: bytes) -> dict:
     }
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fields(member: _Member) -> dict:
+    if member.content is None:
+        return {"problem": "bad_gzip"}
+    unread = {"payload": None, "payload_digest": None, "problem": "too_large"}
+    return _parse(member.content) | (unread if member.is_too_large else {})
+
+
+def _read_files(max_record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, held = [], 0
     for uri in (uri for batch in batches for uri in batch[0].to_pylist()):
         files, path = _file_system(uri)
         with files.open_input_file(path) as stream:
-            for start, end, member in _members(stream):
-                fields = {"problem": "bad_gzip"} if member is None else _parse(member)
-                records.append({"file": uri, "offset": start, "stored_bytes": end - start, **fields})
-                held += len(member or b"") + len(uri)
+            for member in _members(stream, max_record_bytes):
+                place = {"file": uri, "offset": member.start, "stored_bytes": member.end - member.start}
+                records.append(place | _fields(member))
+                held += len(member.content or b"") + len(uri)
                 if held >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(records, _RECORD)
                     records, held = [], 0
     yield pa.RecordBatch.from_pylist(records, _RECORD)
 
 
-def read_warc(spark: SparkSession, folder: str) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = 1 << 30) -> DataFrame:
     """One row per record of the ``*.warc.gz`` files under a folder.
 
     The columns are ``file``, ``offset`` and ``stored_bytes``, ``record_type``, ``record_id``, ``target_uri``, all
@@ -144,9 +163,13 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     SHA-1 in base 32 as ``payload_digest``, and ``problem``. That is null for a sound record, and otherwise one of
     ``bad_gzip``, ``bad_header``, ``bad_length``, ``bad_block_digest`` and ``bad_payload_digest``. Reading goes on after
     damage, and an empty file or folder has no rows.
+
+    A few megabytes of gzip can hold gigabytes. A record that inflates to over ``max_record_bytes`` is therefore listed
+    with its place and headers but no payload, and with the problem ``too_large``.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup="true")
-    return listing.load(folder).select("_metadata.file_path").mapInArrow(_read_files, from_arrow_schema(_RECORD))
+    files = listing.load(folder).select("_metadata.file_path")
+    return files.mapInArrow(partial(_read_files, max_record_bytes), from_arrow_schema(_RECORD))
 
 
 def _record_id(page_id: object, content_key: str) -> str:

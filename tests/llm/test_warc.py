@@ -83,6 +83,20 @@ def test_each_kind_of_damage_is_named_and_reading_goes_on(spark, tmp_path):
     assert page_index(records).where("verified").count() == 1
 
 
+def test_a_record_that_inflates_beyond_the_limit_is_listed_without_its_payload(spark, tmp_path):
+    blocks = [b"first", bytes(3_000_000), random.Random(2).randbytes(300_000), b"last"]
+    members = [record(block, WARC_Record_ID=number) for number, block in enumerate(blocks)]
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(members))
+    found = read_warc(spark, str(tmp_path), max_record_bytes=100_000).orderBy("offset").collect()
+    assert [row.stored_bytes for row in found] == list(map(len, members))
+    assert [(row.record_id, row.payload, row.problem) for row in found] == [
+        ("0", b"first", None),
+        ("1", None, "too_large"),
+        ("2", None, "too_large"),
+        ("3", b"last", None),
+    ]
+
+
 def test_an_empty_table_and_a_folder_in_use(spark, tmp_path):
     folder = str(tmp_path / "archive")
     assert write_warc(pages(spark, []), folder).collect() == page_index(read_warc(spark, folder)).collect() == []
