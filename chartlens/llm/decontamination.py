@@ -12,13 +12,14 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from chartlens.core.scratch import frees_scratch, materialize
@@ -31,7 +32,7 @@ _MAX_FILTER_CELLS = 1 << 22
 # A seed sets one bit of its 64-bit cell for each of these six-bit fields of its hash; the bits above choose the cell.
 _BIT_FIELDS = (0, 6, 12)
 _CELL_SHIFT = 18
-_TILES = "array<struct<item_start int, doc_start int, length int>>"
+_TILES = pa.list_(pa.struct(dict.fromkeys(["item_start", "doc_start", "length"], pa.int32())))
 
 
 @dataclass(frozen=True)
@@ -91,15 +92,27 @@ def greedy_tiles(item: Sequence[int], text: Sequence[int | None], min_match: int
             tiles.append((start, place, longest))
 
 
-def _tile_excerpt(min_match: int, item: list[int], words: list[int], places: list[int]) -> list[tuple[int, int, int]]:
-    text, origins = [], []
-    for word, place in zip(words, places):
-        if origins and place > origins[-1] + 1:
-            text.append(None)
-            origins.append(place)
-        text.append(word)
-        origins.append(place)
-    return [(start, origins[place], length) for start, place, length in greedy_tiles(item, text, min_match)]
+def _seeded_part(min_match: int, item: np.ndarray, words: np.ndarray, places: np.ndarray) -> tuple[tuple, np.ndarray]:
+    """The excerpt's words that lie in one of this item's seeds, with None at every gap, and their places."""
+    seeds, wanted = (window_hashes(hashes.view(np.uint64), min_match) for hashes in (words, item))
+    kept = ranges(*merge_windows(np.flatnonzero(np.isin(seeds, wanted)), min_match))
+    gaps = np.flatnonzero(np.diff(places[kept]) > 1) + 1
+    return tuple(np.insert(words[kept].astype(object), gaps, None)), np.insert(places[kept], gaps, -1)
+
+
+def _tiles(min_match: int, item: str, words: str, places: str) -> Column:
+    """The tiles of an item in an excerpt. Copies of one quotation are tiled once, wherever in their texts they lie."""
+
+    def tile(items: pa.Array, excerpts: pa.Array, excerpt_places: pa.Array) -> pa.Array:
+        remembered, found = lru_cache(greedy_tiles), []
+        for row in zip(items, excerpts, excerpt_places):
+            wanted, *excerpt = (cell.values.to_numpy() for cell in row)
+            text, origins = _seeded_part(min_match, wanted, *excerpt)
+            tiles = remembered(tuple(wanted.tolist()), text, min_match)
+            found.append([(start, origins[place], length) for start, place, length in tiles])
+        return pa.array(found, _TILES)
+
+    return F.arrow_udf(tile, from_arrow_type(_TILES))(item, words, places)
 
 
 def _cut_excerpts(min_match: int, cells: np.ndarray | None, batches: Iterator[pa.RecordBatch]) -> Iterator:
@@ -178,10 +191,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Ti
 
     wanted = items.selectExpr("item", "item_id", "words AS wanted")
     pairs = skew_join(_candidates(excerpts, seeds, tiling), wanted, "item")
-    tile = F.udf(partial(_tile_excerpt, tiling.min_match), _TILES, useArrow=False)
-    tiled = skew_join(pairs, excerpts, "doc").select(
-        "doc_id", "text_key", "item_id", "item_words", tile("wanted", "words", "places").alias("tiles")
-    )
+    tiles = _tiles(tiling.min_match, "wanted", "words", "places").alias("tiles")
+    tiled = skew_join(pairs, excerpts, "doc").select("doc_id", "text_key", "item_id", "item_words", tiles)
     covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
     return materialize(tiled).where(tiling.is_enough(covered)).withColumn("coverage", covered / F.col("item_words"))
 

@@ -9,7 +9,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
@@ -110,8 +109,12 @@ def describe(dictionary: Sequence[str], value: str, before: str | None, after: s
 
 
 def _with_features(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:
-    features = F.udf(partial(describe, dictionary), "array<double>", useArrow=False)
-    return findings.withColumn("features", array_to_vector(features("value", "before", "after", "path")))
+    def describe_all(values: pa.Array, before: pa.Array, after: pa.Array, paths: pa.Array) -> pa.Array:
+        candidates = zip(*map(strings, (values, before, after, paths)))
+        return pa.array([describe(dictionary, *candidate) for candidate in candidates], pa.list_(pa.float64()))
+
+    features = F.arrow_udf(describe_all, "array<double>")("value", "before", "after", "path")
+    return findings.withColumn("features", array_to_vector(features))
 
 
 @dataclass(frozen=True)
