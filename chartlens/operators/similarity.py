@@ -13,6 +13,7 @@ from chartlens.functions.text import match_key
 _MIN_KEY_LENGTH = 4
 # Beyond this length a key has more deletion variants than are worth listing, and its pieces are rare enough to join on.
 _LONG_KEY = 64
+_PIECE_WIDTH = 8
 
 
 def _deletions(keys: DataFrame, key: str, edits: int) -> DataFrame:
@@ -30,20 +31,32 @@ def _deletions(keys: DataFrame, key: str, edits: int) -> DataFrame:
 
 
 def _pieces(keys: DataFrame, key: str, edits: int, slack: int) -> DataFrame:
-    """A ``signature`` for each of the ``edits + 1`` pieces of a long key, of which the edits leave at least one intact.
+    """A ``signature`` for each of the consecutive pieces of a long key. There are more pieces than ``edits``.
 
     With ``slack`` it lists the pieces that a key of up to that much more or less length could have left here, moved
     by up to as many places.
     """
+    width = min(_PIECE_WIDTH, _LONG_KEY // (edits + 1))
+    piece = f"substr({key}, 1 + part * {width} + shift, {width})"
     return (
         keys.selectExpr("*", f"explode(sequence(length({key}) - {slack}, length({key}) + {slack})) AS size")
         .where(f"size > {_LONG_KEY}")
-        .selectExpr("*", f"explode(sequence(0, {edits})) AS part")
-        .selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS shift", f"int(size div {edits + 1}) AS width")
-        .selectExpr(*keys.columns, f"xxhash64(size, part, substr({key}, 1 + part * width + shift, width)) AS signature")
+        .selectExpr("*", f"explode(sequence(0, int(size div {width}) - 1)) AS part")
+        .selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS shift")
+        .selectExpr(*keys.columns, f"xxhash64(size, part, {piece}) AS signature")
     )
 
 
+def _rarest_pieces(names: DataFrame, probe_pieces: DataFrame, edits: int) -> DataFrame:
+    """The ``edits + 1`` pieces of each long name that the fewest probes list.
+
+    The edits leave one of any so many pieces intact, so text that many keys share need not be joined on.
+    """
+    demand = probe_pieces.groupBy("signature").count().hint("merge")
+    pieces = skew_join(_pieces(names.distinct(), "name_key", edits, slack=0), demand, "signature", "left")
+    return top_per_group(pieces, ["name", "name_key"], [F.asc_nulls_first("count"), "signature"], edits + 1, "place")
+
+
 def _sharing_a_signature(probes: DataFrame, names: DataFrame) -> DataFrame:
     # Size estimates do not see that each key becomes many signatures, so rule out a broadcast based on them.
     return probes.join(names.hint("merge"), "signature").select("probe_key", "name", "name_key")
@@ -62,10 +75,8 @@ def nearest_keys(probes: DataFrame, names: DataFrame, max_distance: int, shown:
         _deletions(probes.where(F.length("probe_key") <= _LONG_KEY + max_distance), "probe_key", max_distance),
         top_per_group(short_names, ["signature", "cuts"], ["name"], shown, "place"),
     )
-    long_pairs = _sharing_a_signature(
-        _pieces(probes, "probe_key", max_distance, slack=max_distance),
-        _pieces(names, "name_key", max_distance, slack=0),
-    )
+    probe_pieces = _pieces(probes, "probe_key", max_distance, slack=max_distance)
+    long_pairs = _sharing_a_signature(probe_pieces, _rarest_pieces(names, probe_pieces, max_distance))
     distance = F.levenshtein("probe_key", "name_key", max_distance).alias("distance")
     close = short_pairs.union(long_pairs).select("probe_key", "name", distance).where("distance >= 0").distinct()
     return top_per_group(close, ["probe_key"], ["distance", "name"], shown, "candidate_rank")

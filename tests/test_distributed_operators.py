@@ -12,6 +12,7 @@ from chartlens.core.graph import connected_components
 from chartlens.core.ranking import number_rows
 from chartlens.core.skew import skew_join
 from chartlens.core.snapshots import current_rows
+from chartlens.operators import similarity
 from chartlens.operators.containment import join_contained
 from chartlens.operators.scoring import normalize
 from chartlens.operators.similarity import nearest_keys
@@ -124,6 +125,17 @@ def test_no_close_name_is_missed_at_any_length_or_in_a_crowd(spark, max_distance
     assert_same_rows(found.collect(), [row for probe in probes for row in nearest(probe)])
 
 
+def test_long_names_that_share_half_their_text_are_not_all_compared(spark, monkeypatch):
+    compared, sharing = [], similarity._sharing_a_signature
+    monkeypatch.setattr(similarity, "_sharing_a_signature", lambda *sides: compared.append(sides) or sharing(*sides))
+    keys = ["thesymphonyorchestraandchorusofthecityof" + own for own in words(random.Random(5), 200, [40], "abcdefgh")]
+    probes = {key[:50] + key[51:]: key for key in keys}
+    names = frame(spark, "name string, name_key string", zip(keys, keys))
+    found = nearest_keys(frame(spark, "probe_key string", zip(probes)), names, max_distance=2, shown=3)
+    assert lookup(found, "probe_key", "name") == probes
+    assert sum(sharing(*sides).count() for sides in compared) < 5 * len(keys)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(4).sample(range(100, 300), 200)
     edges = [*zip(chain, chain[1:]), *((450, leaf) for leaf in range(400, 500)), (1, 2), (2, 3), (3, 1), (2, 1), (9, 9)]
