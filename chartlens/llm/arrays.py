@@ -44,12 +44,12 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
     order = hashes & ~low_bits
-    order |= np.arange(len(hashes), dtype=np.uint64)
+    order |= np.arange(len(hashes), dtype=np.uint32)
     order.sort()
     order = (order & low_bits).astype(np.int32)
     ordered = hashes[order]
-    finish = np.argsort(ordered, kind="stable")
-    order, ordered = order[finish], ordered[finish]
+    order = order[np.argsort(ordered, kind="stable")]
+    ordered.sort(kind="stable")
     firsts = changes(ordered)
     slots = np.empty(len(hashes), np.int32)
     slots[order] = np.cumsum(firsts, dtype=np.int32) - 1

@@ -74,6 +74,8 @@ class Block(NamedTuple):
 
 
 def _read_block(row: pa.Table | pa.RecordBatch) -> Block:
+    # Arrow keeps the memory that earlier batches freed, and numpy, which is about to need its most, cannot use that.
+    pa.default_memory_pool().release_unused()
     vocabulary = expand(row["vocabulary"][0].as_py(), row["n_different"][0].as_py()).view(np.uint64)
     slots = expand(row["slots"][0].as_py(), row["n_words"][0].as_py())
     return Block(row["docs"][0].values, row["lengths"][0].values.to_numpy(), vocabulary[slots])
@@ -122,7 +124,7 @@ def word_blocks(docs: DataFrame, lower: bool = False) -> DataFrame:
 
 def add_up(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """The answer to every key is the total of its counts."""
-    _, slots = distinct(keys)
+    slots = distinct(keys)[1]
     return [sums(slots, counts)[slots]]
 
 
@@ -152,10 +154,11 @@ def ask_corpus(
 
     def reply(packets: pa.Table) -> pa.Table:
         keys, values, askers = read_packets(packets)
-        replies = Entries(askers.view(np.uint64) * np.uint64(_SPREAD), answer(keys, *values))
-        shard, counted = packets["target"][0].as_py(), tally(keys, *values) if tally else 0
+        counted = tally(keys, *values) if tally else 0
+        values, keys = answer(keys, *values), askers.view(np.uint64) * np.uint64(_SPREAD)
+        replies = Entries(keys, values).sorted_by(keys)
         del keys, values, askers
-        return write_packets(shard, replies.sorted_by(replies.addresses), to_blocks[0], counted)
+        return write_packets(packets["target"][0].as_py(), replies, to_blocks[0], counted)
 
     questions = relayed(blocks.mapInArrow(send, PACKET_COLUMNS), n_blocks, there[0], to_shards[1:])
     answers = questions.groupBy("target").applyInArrow(reply, PACKET_COLUMNS)

@@ -51,16 +51,20 @@ class _Features(NamedTuple):
     piece_weights: np.ndarray
 
 
-def _character_ngrams(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the chosen words with a space on either side: which of them each n-gram is from, and its hash."""
+def _character_ngrams(words: Words, chosen: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the chosen words with a space on either side: which of them each n-gram is from, and its bucket."""
     sizes = words.ends[chosen] - words.starts[chosen] + 2
     data, bounds = words.data[ranges(words.starts[chosen] - 1, sizes)], bounds_of(sizes)
     data[bounds[:-1]] = data[bounds[1:] - 1] = ord(" ")
     characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
     lengths = np.diff(np.searchsorted(characters, bounds))
-    starts = [window_starts(lengths, size) for size in _NGRAM_SIZES]
-    firsts, lasts = np.concatenate(starts), np.concatenate([at + size for at, size in zip(starts, _NGRAM_SIZES)])
-    return owners_of(lengths)[firsts], Words(data, characters[firsts], characters[lasts], bounds).hashes()
+    owners, found = [], []
+    for size in _NGRAM_SIZES:
+        firsts = window_starts(lengths, size)
+        ngrams = Words(data, characters[firsts], characters[firsts + size], bounds)
+        owners.append(owners_of(lengths)[firsts])
+        found.append((ngrams.hashes() % buckets).astype(np.int32))
+    return np.concatenate(owners), np.concatenate(found)
 
 
 def _features(texts: pa.Array, buckets: int) -> _Features:
@@ -69,7 +73,7 @@ def _features(texts: pa.Array, buckets: int) -> _Features:
     slots, different = pd.factorize(hashes)
     examples = np.empty(len(different), np.int64)
     examples[slots] = np.arange(len(slots))
-    ngram_slots, ngrams = _character_ngrams(words, examples)
+    ngram_slots, ngrams = _character_ngrams(words, examples, buckets)
 
     before = np.roll(hashes, 1)
     before[words.bounds[:-1][words.counts > 0]] = 1
@@ -80,7 +84,7 @@ def _features(texts: pa.Array, buckets: int) -> _Features:
         slots=slots,
         pairs=(pairs % buckets).astype(np.int32),
         piece_slots=np.concatenate([np.arange(len(different)), ngram_slots]),
-        pieces=(np.concatenate([combine(different, 0), ngrams]) % buckets).astype(np.int32),
+        pieces=np.concatenate([(combine(different, 0) % buckets).astype(np.int32), ngrams]),
         piece_weights=np.concatenate([np.ones(len(different)), 1 / np.bincount(ngram_slots)[ngram_slots]]),
     )
 

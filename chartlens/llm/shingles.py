@@ -12,8 +12,8 @@ from chartlens.llm.arrays import bounds_of, changes, combine, distinct, owners_o
 from chartlens.llm.blocks import Block, ask_corpus, store, with_answers, word_blocks
 
 
-def _memberships(width: int, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The block's different shingles, and the different pairs of a document and a shingle's slot, by document."""
+def _occurrences(width: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprint and the document of every shingle in the block."""
     starts = window_starts(block.lengths, width)
     hashes, owners = [window_hashes(block.hashes, width)[starts]], [owners_of(block.lengths)[starts]]
     firsts = bounds_of(block.lengths)
@@ -21,11 +21,18 @@ def _memberships(width: int, block: Block) -> tuple[np.ndarray, np.ndarray, np.n
         short = np.flatnonzero(block.lengths == length)
         words = block.hashes[(firsts[short, None] + np.arange(length)).ravel()]
         hashes.append(combine(window_hashes(words, length)[::length], length))
-        owners.append(short)
-    shingles, slots = distinct(np.concatenate(hashes))
-    pairs = np.sort(np.concatenate(owners).astype(np.int64) << 32 | slots)
+        owners.append(short.astype(np.int32))
+    return np.concatenate(hashes), np.concatenate(owners)
+
+
+def _memberships(width: int, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The block's different shingles, and the different pairs of a document and a shingle's slot, by document."""
+    shingles, owners = _occurrences(width, block)
+    shingles, slots = distinct(shingles)
+    pairs = owners.astype(np.int64) << 32 | slots
+    pairs.sort()
     pairs = pairs[changes(pairs)]
-    return shingles, pairs >> 32, pairs & 0xFFFFFFFF
+    return shingles, (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
 
 
 def _count_holders(width: int, block: Block) -> list[np.ndarray]:
