@@ -35,12 +35,34 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def _scanned_paths(leaf) -> str:
+    """The folders that one leaf of a plan scans, as text. The files in them are never listed."""
+    if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+        return leaf.relation().location().rootPaths().mkString(" ")
+    return leaf.name() if leaf.nodeName() == "DataSourceV2Relation" else ""
+
+
 def _read_by(rows: DataFrame, folders: list[Location]) -> list[Location]:
     """The folders that the rows may read. Spark does not list what a subquery reads, so that could be any of them."""
-    if not folders or rows._jdf.queryExecution().analyzed().subqueriesAll().nonEmpty():
+    if not folders or (plan := rows._jdf.queryExecution().analyzed()).subqueriesAll().nonEmpty():
         return list(folders)
-    read = {name for file in rows.inputFiles() for name in file.split("/")}
-    return [folder for folder in folders if folder.path.rsplit("/", 1)[-1] in read]
+    leaves = plan.collectLeaves()
+    scanned = " ".join(_scanned_paths(leaves.apply(number)) for number in range(leaves.size()))
+    return [folder for folder in folders if folder.path.rsplit("/", 1)[-1] in scanned]
+
+
+def _remove(folder: Location) -> None:
+    files, path = folder._resolve()
+    files.delete(path, True)
+    files.cancelDeleteOnExit(path)
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that this scope materialized before the scope ends, as a loop does with each step's input."""
+    made = _MADE.get([])
+    for folder in _read_by(table, made):
+        made.remove(folder)
+        _remove(folder)
 
 
 @contextmanager
@@ -63,18 +85,19 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     finally:
         _MADE.reset(entered)
         for folder in made:
-            files, path = folder._resolve()
-            files.delete(path, True)
-            files.cancelDeleteOnExit(path)
+            _remove(folder)
 
 
 def frees_scratch(function: Callable) -> Callable:
-    """Run a function in a scope of its own, which keeps only the tables that a returned DataFrame reads."""
+    """Run a function in a scope of its own, which keeps only the tables that the returned DataFrames read."""
 
     @wraps(function)
     def scoped(*args, **kwargs):
         with scratch_scope() as keep:
             result = function(*args, **kwargs)
-            return keep(result) if isinstance(result, DataFrame) else result
+            for part in result if isinstance(result, tuple) else [result]:
+                if isinstance(part, DataFrame):
+                    keep(part)
+            return result
 
     return scoped
