@@ -15,6 +15,9 @@ _JOBS = (
     queries.jaccard_join,
     queries.packed_sequences,
     queries.packed_conversations,
+    queries.conversation_trie,
+    queries.phrase_collocations,
+    queries.suffix_array_dedup,
 )
 
 if __name__ == "__main__":

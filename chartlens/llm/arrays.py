@@ -61,6 +61,13 @@ def sums(slots: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
     return np.bincount(slots, values, size).astype(np.int64)
 
 
+def least(slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The least of the integer values in each slot."""
+    found = np.full(slots.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(found, slots, values.astype(np.int64))
+    return found
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive segments starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

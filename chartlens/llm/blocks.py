@@ -10,7 +10,7 @@ just one entry per block.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,7 @@ from chartlens.llm.packets import (
     compress,
     equal_ranges,
     expand,
+    grouped,
     range_counts,
     read_packets,
     relayed,
@@ -37,8 +38,9 @@ from chartlens.llm.packets import (
 from chartlens.llm.words import slices, split_words
 from chartlens.session import session_setting
 
+SHARD_KEYS = 2_000_000
+
 _BLOCK_WORDS = 1_000_000
-_SHARD_KEYS = 2_000_000
 # Multiplying by an odd number spreads block numbers evenly over the addresses, and its inverse gives them back.
 _SPREAD = 0x9E3779B97F4A7C15
 _GATHER = pow(_SPREAD, -1, 1 << 64)
@@ -128,28 +130,35 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     return [sums(slots, counts)[slots]]
 
 
+def shard_count(blocks: DataFrame, column: str, per_shard: float) -> int:
+    """The number of shards that gives each its share of a column's total, and every core a shard."""
+    total = blocks.agg(F.sum(column)).first()[0] or 0
+    return max(blocks.sparkSession.sparkContext.defaultParallelism, int(total / per_shard))
+
+
 def ask_corpus(
     blocks: DataFrame,
-    ask: Callable[[Block], Sequence[np.ndarray]],
+    ask: Callable[[Any], Sequence[np.ndarray]],
     answer: Callable[..., Sequence[np.ndarray]] = add_up,
-    keys_per_word: float = 1,
+    n_shards: int | None = None,
     tally: Callable[..., int] | None = None,
+    read: Callable[[pa.Table | pa.RecordBatch], Any] = _read_block,
 ) -> DataFrame:
     """The stored answers to every block's questions.
 
-    ``ask(block)`` gives ascending 64-bit keys, followed by parallel integer arrays. ``answer(keys, *arrays)`` gets
-    what all blocks sent to one shard and gives arrays parallel to it. ``tally`` gets the same and gives one number;
-    the column ``tally`` adds up to the total of those numbers. ``keys_per_word`` sizes the shards.
+    ``ask(block)`` gives ascending 64-bit keys, followed by parallel arrays of integers or byte strings.
+    ``answer(keys, *arrays)`` gets what all blocks sent to one shard and gives arrays parallel to it. ``tally`` gets the
+    same and gives one number; the column ``tally`` adds up to the total of those numbers. By default the shards are
+    sized for one key per word. Blocks of something other than words bring their own ``read`` and ``n_shards``.
     """
-    n_blocks, n_words = blocks.selectExpr("count(*)", "coalesce(sum(n_words), 0)").first()
-    n_shards = max(blocks.sparkSession.sparkContext.defaultParallelism, int(n_words * keys_per_word / _SHARD_KEYS))
-    there, back = range_counts(n_shards), range_counts(n_blocks)
+    n_blocks, n_shards = blocks.count(), n_shards or shard_count(blocks, "n_words", SHARD_KEYS)
+    there, back = (range_counts(blocks.sparkSession, n_targets) for n_targets in (n_shards, n_blocks))
     to_shards = list(map(equal_ranges, there))
     to_blocks = [*map(equal_ranges, back[:-1]), lambda addresses: addresses * np.uint64(_GATHER)]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
-            keys, *values = ask(_read_block(row))
+            keys, *values = ask(read(row))
             yield from write_packets(row["block"][0].as_py(), Entries(keys, values), to_shards[0]).to_batches()
 
     def reply(packets: pa.Table) -> pa.Table:
@@ -161,12 +170,16 @@ def ask_corpus(
         return write_packets(packets["target"][0].as_py(), replies, to_blocks[0], counted)
 
     questions = relayed(blocks.mapInArrow(send, PACKET_COLUMNS), n_blocks, there[0], to_shards[1:])
-    answers = questions.groupBy("target").applyInArrow(reply, PACKET_COLUMNS)
+    answers = grouped(questions, there[-1], "target").applyInArrow(reply, PACKET_COLUMNS)
     return store(relayed(answers, there[-1], back[0], to_blocks[1:]))
 
 
 def with_answers(
-    blocks: DataFrame, answers: Sequence[DataFrame], use: Callable[..., pa.Table], schema: str
+    blocks: DataFrame,
+    answers: Sequence[DataFrame],
+    use: Callable[..., pa.Table],
+    schema: str,
+    read: Callable[[pa.Table], Any] = _read_block,
 ) -> DataFrame:
     """The rows that ``use(block, *arrays)`` gives for every block.
 
@@ -178,7 +191,8 @@ def with_answers(
         questions = sorted(packets["question"].unique().to_pylist())
         replies = (read_packets(packets.filter(pc.field("question") == number)) for number in questions)
         arrays = list(map(np.concatenate, zip(*(entries.sorted_by(entries.origins).values for entries in replies))))
-        return use(_read_block(row), *(arrays or [np.zeros(0, np.int64)]))
+        return use(read(row), *(arrays or [np.zeros(0, np.int64)]))
 
     numbered = union_all(rows.withColumn("question", F.lit(number)) for number, rows in enumerate(answers))
-    return blocks.groupBy("block").cogroup(numbered.groupBy("target")).applyInArrow(apply, schema)
+    n_blocks = blocks.count()
+    return grouped(blocks, n_blocks, "block").cogroup(grouped(numbered, n_blocks, "target")).applyInArrow(apply, schema)

@@ -1,26 +1,29 @@
-"""Shuffling very many small integer entries as compressed arrays, a few hundred or more to a row.
+"""Shuffling very many small entries as compressed arrays, a few hundred or more to a row.
 
 An entry has a 64-bit *address*, and goes to the target that owns that range of addresses. A sender that dealt its
-entries out to millions of targets would be left with one per row. So no sender has more than a few thousand targets,
-and beyond that entries travel in two or more shuffles, each of which narrows the range further.
+entries out to millions of targets would be left with one per row. So no sender has more targets than the *fan-out*, and
+beyond that entries travel in two or more shuffles, each of which narrows the range further.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from itertools import pairwise
+from itertools import pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.llm.arrays import changes
 
 PACKET_COLUMNS = """
-    source long, target long, first long, entries long, arrays array<array<binary>>, origins array<binary>, tally long
+    source long, target long, first long, entries long, arrays array<array<binary>>, widths array<int>,
+    origins array<binary>, tally long
 """
-_MAX_FAN_OUT = 4096
+# A session setting with the most targets that one sender deals its entries out to.
+FAN_OUT = "spark.chartlens.llm.fanOut"
+_DEFAULT_FAN_OUT = 4096
 
 # Gives the target of each of some ascending addresses.
 Targets = Callable[[np.ndarray], np.ndarray]
@@ -40,25 +43,43 @@ class Entries(NamedTuple):
         return Entries(self.addresses[order], [values[order] for values in self.values], origins)
 
 
+def _width(values: np.ndarray) -> int:
+    return values.itemsize if values.dtype.kind == "S" else 0
+
+
 def compress(values: np.ndarray) -> list[bytes]:
-    """Integers as one compressed plane per byte position, so that small numbers take less than a byte each."""
+    """Integers as one compressed plane per byte position, so that small numbers take less than a byte each.
+
+    Byte strings of one width stay together, as a single plane.
+    """
+    if _width(values):
+        return [pa.compress(values.tobytes(), "zstd", asbytes=True)]
     wide = values.astype("<u8")
     planes = wide.view(np.uint8).reshape(-1, 8).T
     used = max(1, (int(wide.max(initial=0)).bit_length() + 7) // 8)
     return [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes[:used]]
 
 
-def expand(planes: Sequence[bytes], count: int) -> np.ndarray:
-    """The integers that :func:`compress` was given."""
+def expand(planes: Sequence[bytes], count: int, width: int = 0) -> np.ndarray:
+    """The integers, or the byte strings of that ``width``, that :func:`compress` was given."""
+    if width:
+        return np.frombuffer(pa.decompress(planes[0], count * width, "zstd", asbytes=True), f"S{width}")
     wide = np.zeros((count, 8), np.uint8)
     for position, plane in enumerate(planes if count else []):
         wide[:, position] = np.frombuffer(pa.decompress(plane, count, "zstd", asbytes=True), np.uint8)
     return wide.view("<i8").ravel()
 
 
-def range_counts(n_targets: int) -> list[int]:
+def grouped(rows: DataFrame, n_groups: int, *key: str) -> GroupedData:
+    """Groups that are each a task's worth of work, in as many tasks as there are groups if the session has fewer."""
+    has_too_few = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) < n_groups
+    return (rows.repartition(n_groups, *key) if has_too_few else rows).groupBy(*key)
+
+
+def range_counts(spark: SparkSession, n_targets: int) -> list[int]:
     """The number of address ranges after each shuffle, for at least that many targets in the end."""
-    shuffles = max(1, math.ceil(math.log(max(n_targets, 1), _MAX_FAN_OUT)))
+    most = max(2, int(spark.conf.get(FAN_OUT, str(_DEFAULT_FAN_OUT))))
+    shuffles = max(1, math.ceil(math.log(max(n_targets, 1), most)))
     fan_out = math.ceil(max(n_targets, 1) ** (1 / shuffles))
     return [fan_out ** (done + 1) for done in range(shuffles)]
 
@@ -84,6 +105,7 @@ def write_packets(source: int, entries: Entries, targets_of: Targets, tally: int
             "first": entries.addresses[firsts].view(np.int64),
             "entries": np.diff(firsts, append=len(targets)),
             "arrays": pa.array(arrays, pa.list_(pa.list_(pa.binary()))),
+            "widths": pa.array([list(map(_width, entries.values))] * len(parts), pa.list_(pa.int32())),
             "origins": pa.array(origins, pa.list_(pa.binary())),
             "tally": tally * (firsts == 0),
         }
@@ -94,7 +116,7 @@ def read_packets(packets: pa.Table) -> Entries:
     """The entries of one or more rows, one row after another."""
     parts = []
     for row in packets.to_pylist():
-        gaps, *values = (expand(planes, row["entries"]) for planes in row["arrays"])
+        gaps, *values = map(expand, row["arrays"], repeat(row["entries"]), [0, *row["widths"]])
         gaps[0] = row["first"]
         origins = expand(row["origins"], len(gaps)) if row["origins"] else np.full(len(gaps), row["source"])
         parts.append([np.cumsum(gaps.view(np.uint64)), origins, *values])
@@ -110,13 +132,18 @@ def relayed(packets: DataFrame, n_sources: int, fan_out: int, later_targets: Seq
 
     A relay gathers one range from ``fan_out`` sources, and so holds about as many entries as a single source did.
     """
-    if not later_targets:
-        return packets
-    n_relays, (targets_of, *further) = math.ceil(max(n_sources, 1) / fan_out), later_targets
 
-    def relay(rows: pa.Table) -> pa.Table:
-        entries, tally = read_packets(rows), rows["tally"].to_numpy().sum()
-        return write_packets(rows["relay"][0].as_py(), entries.sorted_by(entries.addresses), targets_of, tally)
+    def relay_to(targets_of: Targets) -> Callable[[pa.Table], pa.Table]:
+        def relay(rows: pa.Table) -> pa.Table:
+            entries, tally = read_packets(rows), rows["tally"].to_numpy().sum()
+            return write_packets(rows["relay"][0].as_py(), entries.sorted_by(entries.addresses), targets_of, tally)
+
+        return relay
 
-    relays = packets.withColumn("relay", F.pmod(F.xxhash64("source"), n_relays)).groupBy("relay", "target")
-    return relayed(relays.applyInArrow(relay, PACKET_COLUMNS), n_relays, fan_out, further)
+    n_relays = n_sources
+    for targets_of in later_targets:
+        n_relays = math.ceil(max(n_relays, 1) / fan_out)
+        assigned = packets.withColumn("relay", F.pmod(F.xxhash64("source"), n_relays))
+        relays = grouped(assigned, max(n_sources, fan_out), "relay", "target")
+        packets = relays.applyInArrow(relay_to(targets_of), PACKET_COLUMNS)
+    return packets

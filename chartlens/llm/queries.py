@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from chartlens.core.scratch import frees_scratch, scratch_folder
 from chartlens.llm import (
+    collocations,
     decontamination,
     host_rules,
     jaccard,
     language_model,
     packing,
     pii,
+    prefix_trie,
     quality,
     repeats,
     secret_scan,
     starter_labels,
+    suffix_dedup,
     warc,
 )
 
@@ -154,3 +157,33 @@ def packed_conversations(spark: SparkSession, data_dir: str, tokenizer_dir: str
     chats, vocabulary = read_table(spark, data_dir, "conversations"), _tokenizer_file(tokenizer_dir)
     pieces = packing.pack_conversations(chats, vocabulary, _END_OF_DOCUMENT, _CHAT_LIMITS, by_word=True)
     return packing.assemble_sequences(pieces, _CHAT_LIMITS.tokens)
+
+
+def trie_report(trie: prefix_trie.Trie) -> DataFrame:
+    """A trie's nodes, each with a digest of the conversations that end there."""
+    return prefix_trie.with_ending_digests(trie).select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"
+    )
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge chats on their shared first turns, and tell at every turn how many bytes the sharing saves from there."""
+    return trie_report(prefix_trie.build_trie(read_table(spark, data_dir, "conversations")))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 most cohesive phrases of two to four words among those that occur 30 times or more."""
+    docs = read_table(spark, data_dir, "documents")
+    phrases = collocations.frequent_phrases(docs, F.coalesce("lang", F.lit("und")), min_count=30, max_words=4)
+    return collocations.best_collocations(phrases, limit=2000).selectExpr(
+        *("`group` AS lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r"),
+        *("group_words AS n", "score"),
+    )
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove strings of 50 bytes or more that an earlier document holds, and digest the bytes that remain."""
+    cut = suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"), window=50)
+    return cut.selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )

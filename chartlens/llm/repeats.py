@@ -27,13 +27,24 @@ from chartlens.llm.arrays import (
     changes,
     combine,
     distinct,
+    least,
     merge_windows,
     owners_of,
     ranges,
     window_hashes,
     window_starts,
 )
-from chartlens.llm.blocks import Block, ask_corpus, block_schema, store, store_blocks, with_answers, word_blocks
+from chartlens.llm.blocks import (
+    SHARD_KEYS,
+    Block,
+    ask_corpus,
+    block_schema,
+    shard_count,
+    store,
+    store_blocks,
+    with_answers,
+    word_blocks,
+)
 from chartlens.llm.words import slices, text_bytes, words_in
 
 _ROW = ["doc_id", "text_key"]
@@ -100,13 +111,7 @@ def _count_holders(window: int, block: Block) -> list[np.ndarray]:
     symbols = interior_symbols(block.hashes, window)
     names, slots = distinct(symbols.names)
     holders = owners_of(block.lengths)[symbols.context_starts]
-    return [names, 1 + (_least(slots, holders) != -_least(slots, -holders))]
-
-
-def _least(slots: np.ndarray, values: np.ndarray) -> np.ndarray:
-    least = np.full(slots.max(initial=-1) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, slots, values.astype(np.int64))
-    return least
+    return [names, 1 + (least(slots, holders) != -least(slots, -holders))]
 
 
 def _stretches(block: Block, starts: np.ndarray) -> dict[str, np.ndarray]:
@@ -141,13 +146,13 @@ def _first_holder_in_block(window: int, block: Block) -> list[np.ndarray]:
     starts, keys, slots = _windows(window, block)
     checks = np.empty_like(keys)
     checks[slots] = window_hashes(combine(block.hashes, 1), window)[starts]
-    return [keys, checks, _least(slots, np.repeat(block.column("doc_id"), block.lengths)[starts])]
+    return [keys, checks, least(slots, np.repeat(block.column("doc_id"), block.lengths)[starts])]
 
 
 def _first_holder_in_corpus(_keys: np.ndarray, checks: np.ndarray, holders: np.ndarray) -> list[np.ndarray]:
     """The key chose the shard and the check tells windows apart in it, so errors do not grow with the corpus."""
     _, slots = distinct(checks.view(np.uint64))
-    return [_least(slots, holders)[slots]]
+    return [least(slots, holders)[slots]]
 
 
 def _verified_stretches(window: int, block: Block, first_holders: np.ndarray) -> pa.Table:
@@ -162,7 +167,8 @@ def _verified_stretches(window: int, block: Block, first_holders: np.ndarray) ->
 def _reveal(rows: DataFrame, window: int) -> DataFrame:
     whole = rows.where("doc_id IS NOT NULL").selectExpr(*_ROW, "0L AS start", "text")
     blocks = word_blocks(whole)
-    holders = ask_corpus(blocks, partial(_count_holders, window), keys_per_word=min(1, 15 / window))
+    n_shards = shard_count(blocks, "n_words", SHARD_KEYS * max(1, window / 15))
+    holders = ask_corpus(blocks, partial(_count_holders, window), n_shards=n_shards)
     schema = block_schema(whole.drop("text").schema)
     return store_blocks(with_answers(blocks, [holders], partial(_suspect_stretches, window), schema))
 

@@ -1,8 +1,8 @@
 """Splitting texts into words and fingerprinting them, a batch at a time and without a Python object per word."""
 
 import hashlib
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,8 @@ _SLICE_BYTES = 1 << 20
 _LONG_WORD_BYTES = 64
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+_Item = TypeVar("_Item")
+
 
 class Words(NamedTuple):
     """The words of several texts, as byte ranges of one buffer. Text ``i`` owns words ``bounds[i]:bounds[i + 1]``."""
@@ -29,10 +31,9 @@ class Words(NamedTuple):
         return np.diff(self.bounds)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit fingerprint of each word, read eight bytes at a time."""
-        lanes = np.ndarray(len(self.data) + 1, "<u8", np.pad(self.data, (0, 8)), strides=(1,))
-        sizes = self.ends - self.starts
-        hashes = combine(sizes.astype(np.uint64), lanes[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)])
+        """A 64-bit fingerprint of each word: of its bytes, read eight at a time, and then of its length."""
+        lanes, sizes = eight_bytes(self.data), self.ends - self.starts
+        hashes = combine(lanes[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)], 1)
         unread = np.flatnonzero(sizes > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             left = sizes[unread] - done
@@ -42,7 +43,13 @@ class Words(NamedTuple):
         for word in unread:
             digest = hashlib.blake2b(self.data[self.starts[word] : self.ends[word]], digest_size=8).digest()
             hashes[word] = int.from_bytes(digest)
-        return hashes
+        return combine(hashes, sizes.view(np.uint64))
+
+    def to_arrow(self) -> pa.Array:
+        """The bytes of every word."""
+        edges = np.concatenate([[0], np.column_stack([self.starts, self.ends]).ravel()])
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).take(np.arange(1, len(edges), 2))
 
     def spell(self, chosen: np.ndarray) -> list[str]:
         """The words with the given numbers, as text."""
@@ -51,6 +58,19 @@ class Words(NamedTuple):
         return [data[start:end].decode(errors="replace") for start, end in places]
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """For every position, and the end, the next eight bytes as one little-endian number. Zeros follow the data."""
+    return np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+
+def byte_hashes(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit fingerprint of the ``width`` bytes from each of the starts."""
+    lanes, hashes = eight_bytes(data), np.ones(len(starts), np.uint64)
+    for done in range(0, width, 8):
+        hashes = combine(hashes, lanes[starts + done] & _LOW_BYTES[min(width - done, 8)])
+    return hashes
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of the texts, each followed by a line feed, and the bounds of the texts in them."""
     nothing, line_feed = (pa.scalar(value, pa.large_binary()) for value in (b"", b"\n"))
@@ -87,3 +107,17 @@ def slices(*columns: pa.Array) -> Iterator[slice]:
     sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy() for texts in columns)
     cuts = np.flatnonzero(changes(bounds_of(sizes)[:-1] // _SLICE_BYTES)).tolist()
     return map(slice, cuts, [*cuts[1:], len(sizes)])
+
+
+def in_lots(items: Iterable[_Item], size_of: Callable[[_Item], int], limit: int) -> Iterator[list[_Item]]:
+    """Consecutive items in lists whose sizes add up to the limit at most. A larger item is a list by itself."""
+    lot, total = [], 0
+    for item in items:
+        size = size_of(item)
+        if lot and total + size > limit:
+            yield lot
+            lot, total = [], 0
+        lot.append(item)
+        total += size
+    if lot:
+        yield lot

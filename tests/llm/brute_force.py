@@ -3,7 +3,7 @@
 import base64
 import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -75,3 +75,71 @@ def plain_pattern_spans(text):
 def digest(html):
     """The SHA-1 of a page in base 32."""
     return base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
+
+
+def without_repeated_bytes(rows, window):
+    """Each row's ID, its numbers of bytes and of removed ones, the maximal removed runs, and the bytes that remain."""
+
+    def windows(content):
+        return [content[start : start + window] for start in range(len(content) - window + 1)]
+
+    first = {}
+    for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda row: row[0]):
+        for passage in windows((text or "").encode()):
+            first.setdefault(passage, doc_id)
+    for doc_id, text in rows:
+        content = (text or "").encode()
+        gone = bytearray(len(content))
+        for start, passage in enumerate(windows(content)):
+            if doc_id is not None and first[passage] < doc_id:
+                gone[start : start + window] = b"x" * window
+        runs = [found.span() for found in re.finditer(b"x+", gone)]
+        yield doc_id, len(content), gone.count(b"x"), runs, bytes(b for b, mark in zip(content, gone) if not mark)
+
+
+def phrase_counts(rows, max_words):
+    """How often each phrase, as a tuple of words, occurs in each group of ``(group, text)`` rows."""
+    counts = Counter()
+    for group, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", text or ""):
+            words = words_of(piece, lower=True)
+            for start in range(len(words)):
+                for end in range(start, min(start + max_words, len(words)) + 1):
+                    counts[group, tuple(words[start:end])] += 1
+    return counts
+
+
+def collocations(rows, min_count, max_words, limit):
+    """Each group's best phrases: group, rank, phrase, count, cut, the counts of both parts, all words, and score."""
+    counts, ranked = phrase_counts(rows, max_words), defaultdict(list)
+    frequent = {(group, words): n for (group, words), n in counts.items() if n >= min_count and len(words) > 1}
+    enclosed = {
+        (group, words[start:end])
+        for (group, words), count in frequent.items()
+        for start, end in combinations(range(len(words) + 1), 2)
+        if end - start < len(words) and 100 * count >= 80 * counts[group, words[start:end]]
+    }
+    for group, words in frequent.keys() - enclosed:
+        count = counts[group, words]
+        sides = [(cut, counts[group, words[:cut]], counts[group, words[cut:]]) for cut in range(1, len(words))]
+        score, *weakest = min((2_000_000 * count // (left + right), cut, left, right) for cut, left, right in sides)
+        ranked[group].append((-score, -count, " ".join(words).encode(), *weakest))
+    for group, entries in ranked.items():
+        for rank, (score, count, phrase, *weakest) in enumerate(sorted(entries)[:limit], 1):
+            yield group, rank, phrase.decode(), -count, *weakest, counts[group, ()], -score
+
+
+def trie_nodes(conversations):
+    """For a mapping of IDs to lists of ``(role, text)``, the columns of ``queries.trie_report`` for every node."""
+    members, children = defaultdict(list), defaultdict(set)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+            children[tuple(turns[:depth])].update(turns[depth : depth + 1])
+    for node, ids in members.items():
+        subtree = [other for other in members if other[: len(node)] == node]
+        leaves = sum(not children[other] for other in subtree)
+        saved = sum((len(members[other]) - 1) * len(other[-1][1].encode()) for other in subtree if other)
+        ends = ",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(node))
+        parent, digest_of_ends = members[node[:-1]][0] if node else None, hashlib.sha256(ends.encode()).hexdigest()
+        yield ids[0], len(node), parent, len(ids), len(children[node]), leaves, saved, digest_of_ends

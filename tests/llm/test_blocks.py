@@ -29,11 +29,11 @@ def test_distinct_is_exact_even_where_only_the_lowest_bits_differ():
 
 
 @pytest.mark.parametrize("fan_out", [4096, 3], ids=["direct", "relayed twice"])
-def test_every_word_learns_its_count_across_many_blocks_and_shards(spark, many_tasks, monkeypatch, fan_out):
-    monkeypatch.setattr(packets, "_MAX_FAN_OUT", fan_out)
+def test_every_word_learns_its_count_across_many_blocks_and_shards(spark, many_tasks, settings, monkeypatch, fan_out):
+    settings({packets.FAN_OUT: fan_out})
     monkeypatch.setattr(words, "_SLICE_BYTES", 500)
     monkeypatch.setattr(blocks, "_BLOCK_WORDS", 200)
-    monkeypatch.setattr(blocks, "_SHARD_KEYS", 100)
+    monkeypatch.setattr(blocks, "SHARD_KEYS", 100)
     rng = random.Random(2)
     texts = [*ODD_TEXTS, *(" hot ".join(prose(rng, 20)) for _ in range(100))]
 
