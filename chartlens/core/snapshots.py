@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.core.frames import first_per_key
+from chartlens.functions.parsing import utc_date
 
 
 def current_rows(rows: DataFrame, key: Sequence[str], version: str = "row_id") -> DataFrame:
@@ -20,6 +21,11 @@ def current_figures(rows: DataFrame, key: Sequence[str], *figures: str) -> DataF
     return rows.groupBy(*key).agg(*(F.expr(f"max_by({name}, row_id) AS {name}") for name in figures))
 
 
+def landing_day() -> Column:
+    """The day, in UTC, on which a row landed. One that does not say is taken to have come on time."""
+    return F.coalesce(utc_date(F.unix_seconds("landed_at")), "snapshot_date")
+
+
 def newest_date(rows: DataFrame) -> Column:
     """The greatest ``snapshot_date`` of the rows, as a scalar subquery."""
     return rows.agg(F.max("snapshot_date")).scalar()

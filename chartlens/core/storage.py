@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,14 @@ from pyspark.sql.types import StructType
 from chartlens.errors import SharedFolderError
 
 
+class FileEntry(NamedTuple):
+    """A file's name, its size in bytes, and when it was last changed, in milliseconds since the epoch."""
+
+    name: str
+    size: int
+    modified_at: int
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, handled through Hadoop's file system so that local, HDFS and object-store paths all work."""
@@ -53,6 +63,14 @@ class Location:
         files, path = self._resolve()
         return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
 
+    def files(self) -> Iterator[FileEntry]:
+        """The files directly in this folder, in any order and fetched as they are needed; none if it does not exist."""
+        files, path = self._resolve()
+        entries = files.listStatusIterator(path) if files.exists(path) else None
+        while entries is not None and entries.hasNext():
+            if (entry := entries.next()).isFile():
+                yield FileEntry(entry.getPath().getName(), entry.getLen(), entry.getModificationTime())
+
     def touch(self) -> None:
         """Create an empty marker file."""
         files, path = self._resolve()
@@ -117,9 +135,10 @@ def read_parquet(source: Location, schema: StructType | str) -> DataFrame:
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A handful of rows as literals in the plan, which needs no Python worker to produce them."""
-    values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(values.cast(f"array<struct<{schema}>>")))
+    """Up to some thousand flat rows as one literal in the plan, which needs no Python worker to produce them."""
+    names = [column.split()[0] for column in schema.split(",")]
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows], default=str)
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -15,10 +15,10 @@ from chartlens.core.snapshots import current_rows, newest_snapshot
 from chartlens.core.storage import Location, no_rows, shared_folder
 from chartlens.errors import MissingInputError
 from chartlens.operators import charts
-from chartlens.schemas import ARTIST_DAY, CHART_TABLES, MASTER_TABLES, TABLES, VIDEO_DAY
+from chartlens.schemas import ARTIST_DAY, CHART_TABLES, MASTER_KEYS, TABLES, VIDEO_DAY
 from chartlens.sources.csv_files import write_csv
 from chartlens.sources.partitioned import DatedCsv, DatedTable
-from chartlens.sources.state import SavedTable
+from chartlens.sources.state import SavedChanges
 
 logger = logging.getLogger(__name__)
 
@@ -46,6 +46,7 @@ class Workspace:
         self._output_dir = output_dir
         self._run_name = f"chartlens-output-{uuid.uuid4().hex}"
         self._tables: dict[str, DataFrame] = {}
+        self._own_editions: dict[str, Location] = {}
 
     @cached_property
     def output(self) -> Location:
@@ -107,9 +108,10 @@ class Workspace:
         return Calendar.of(self.table("apple_chart")) if as_of is None else Calendar([as_of])
 
     def save_master(self, name: str, rows: DataFrame) -> DataFrame:
-        """Save a master table as the state for later reads and runs, and return it as saved."""
-        saved = self._saved(name)
-        self._tables[name] = saved.read(saved.save(conform(rows, TABLES[name].types), self.run_date))
+        """Save a master table for later reads and runs by writing the rows that changed, and return it as saved."""
+        saved, whole = self._saved(name), conform(rows, TABLES[name].types)
+        self._own_editions[name] = saved.save_differences(whole, self._edition(name), self.run_date)
+        self._tables[name] = saved.read(self._own_editions[name])
         return self._tables[name]
 
     def write_dated_csv(
@@ -135,13 +137,18 @@ class Workspace:
         """Replace one of the CSV reports meant for people."""
         write_csv(rows, self.output / "reports" / name)
 
-    def _saved(self, name: str) -> SavedTable:
-        return SavedTable(self.output / "state" / name, TABLES[name].ddl)
+    def _saved(self, name: str) -> SavedChanges:
+        return SavedChanges(self.output / "state" / name, TABLES[name].ddl, MASTER_KEYS[name])
+
+    def _edition(self, name: str) -> Location | None:
+        """The saved edition of a master that is in force here, if there is one."""
+        if name in self._own_editions or name not in MASTER_KEYS or self._output_dir is None:
+            return self._own_editions.get(name)
+        return next(self._saved(name).editions(before=self.run_date or date.max), None)
 
     def _open(self, name: str) -> DataFrame:
-        may_be_saved = name in MASTER_TABLES and self._output_dir is not None
-        saved = self._saved(name).newest(before=self.run_date or date.max) if may_be_saved else None
-        return self._stored(name) if saved is None else saved
+        edition = self._edition(name)
+        return self._stored(name) if edition is None else self._saved(name).read(edition)
 
     def _stored(self, name: str) -> DataFrame:
         if self.require(name):

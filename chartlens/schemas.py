@@ -113,6 +113,9 @@ TABLES = {
     ),
 }
 
+# What identifies a row of each master. An act may have several roster lines, so a line is known by its row ID.
+MASTER_KEYS = {name: ("row_id",) if name == "artists" else TABLES[name].key for name in MASTER_TABLES}
+
 # The parts of each JSON feed's body that the library reads.
 PAYLOADS = {
     "country_chart": """
@@ -134,6 +137,9 @@ PAYLOADS = {
     "channel_uploads": """
         items array<struct<
             contentDetails struct<videoId string, videoPublishedAt string>, snippet struct<title string>>>""",
+    "channel_details": """
+        items array<struct<id string, contentDetails struct<relatedPlaylists struct<uploads string>>>>""",
+    "playlist_items": "items array<struct<contentDetails struct<videoId string>>>",
     "channel_top": """
         items array<struct<id struct<videoId string>, snippet struct<publishedAt string, title string>>>""",
     "video_details": """

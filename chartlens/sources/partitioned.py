@@ -81,11 +81,30 @@ class PartitionedTable:
 
         self.rewrite(self.parts_of(rows) if self.folder.exists() else [], revise)
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Put the rows in the place of all stored rows that match a row of ``keys``, even if there are no new ones."""
+        self.recover()
+        outdated = self.read().join(keys, keys.columns, "left_semi")
+        if parts := self.parts_of(outdated.select(self.column).union(rows.select(self.column))):
+            self.rewrite(parts, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows))
+
     def upsert_versions(self, rows: DataFrame, key: Sequence[str], version: str) -> None:
         """Keep the greatest version of every key, whichever side it is on, so that arrival order does not matter."""
         parts = self.parts_of(rows) if self.folder.exists() else []
         self.rewrite(parts, lambda stored: current_rows(stored.unionByName(rows), key, version))
 
+    def differing_parts(self, rows: DataFrame, parts: Iterable) -> list:
+        """Those of some parts whose stored rows are not just the given ones."""
+        stored = self.read(parts)
+        signed = stored.withColumn("_sign", F.lit(-1)).unionByName(rows.withColumn("_sign", F.lit(1)))
+        return self.parts_of(signed.groupBy(stored.columns).agg(F.sum("_sign").alias("_sum")).where("_sum != 0"))
+
+    def synchronize(self, rows: DataFrame, parts: Iterable) -> None:
+        """Make some parts hold just the given rows, and rewrite only those in which that changes anything."""
+        self.recover()
+        if changed := self.differing_parts(rows, parts):
+            self.rewrite(changed, lambda _: rows.where(F.col(self.column).isin(changed)))
+
     def rewrite(self, parts: Iterable, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some parts with ``revise(their stored rows)``.
 

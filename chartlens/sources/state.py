@@ -1,16 +1,28 @@
 """Tables that one run hands to the next."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartlens.core.frames import first_per_key
 from chartlens.core.storage import Location, no_rows
 
 _COMPLETE = "_COMPLETE"
 _DATE_INDEX = "_DATES.json"
+_NOTES = "_NOTES.json"
+_CHAIN = "_CHAIN.json"
+
+
+def _name(edition: Location) -> str:
+    return edition.path.rsplit("/", 1)[1]
+
+
+def _read_json(file: Location, default: object):
+    return json.loads(file.read_text()) if file.exists() else default
 
 
 class SavedTable:
@@ -55,7 +67,7 @@ class SavedTable:
         names = self._names()
         last_of_run = {name.split(".")[0]: name for name in names if (self.folder / name / _COMPLETE).exists()}
         starts = list(last_of_run.values())[-max(keep_runs, 0) - 1 :]
-        needed = {holder for name in starts for holder in [name, *self._index(name).values()]}
+        needed = {holder for name in starts for holder in [*self._chain(name), *self._index(name).values()]}
         return [self.folder / name for name in names if name not in needed and name < max(needed, default="")]
 
     def _names(self) -> list[str]:
@@ -66,6 +78,10 @@ class SavedTable:
         run = str(run_date or max((run for run, _ in taken), default=date.min))
         return f"{run}.{max((int(number) for other_run, number in taken if other_run == run), default=0) + 1:06d}"
 
+    def _chain(self, name: str) -> list[str]:
+        """The editions that one builds on, oldest first, and then itself."""
+        return [*_read_json(self.folder / name / _CHAIN, []), name]
+
     def _index(self, name: str) -> dict[date, str]:
         edition = self.folder / name
         if not ((edition / _COMPLETE).exists() and (edition / _DATE_INDEX).exists()):
@@ -84,20 +100,79 @@ class SavedDates(SavedTable):
     def index(self, before: date) -> dict[date, str]:
         """The index of the newest complete edition of the runs before a date."""
         newest = next(self.editions(before), None)
-        return {} if newest is None else self._index(newest.path.rsplit("/", 1)[1])
+        return {} if newest is None else self._index(_name(newest))
+
+    def notes(self, before: date) -> dict:
+        """What was noted with that edition."""
+        newest = next(self.editions(before), None)
+        return {} if newest is None else _read_json(newest / _NOTES, {})
 
     def read_dates(self, index: Mapping[date, str]) -> DataFrame:
         """The rows of all dates in a non-empty index."""
         folders = (self.folder / name / f"date={day}" for day, name in index.items())
         return self.folder.spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
 
-    def save_dates(self, rows: DataFrame, run_date: date, index: Mapping[date, str]) -> dict[date, str]:
-        """Write the rows' dates as a run's next edition on top of an index, and return the new index."""
+    def save_dates(
+        self, rows: DataFrame, run_date: date, index: Mapping[date, str], notes: Callable[[], dict] = dict
+    ) -> dict[date, str]:
+        """Write the rows' dates, and then some notes, as a run's next edition on an index. Return the new index."""
         name = self._next_name(run_date)
         edition = self.folder / name
         rows.withColumn("date", rows["snapshot_date"]).write.parquet(edition.path, partitionBy="date")
         days = [date.fromisoformat(part.removeprefix("date=")) for part in edition.names() if part.startswith("date=")]
         index = {**index, **dict.fromkeys(days, name)}
         (edition / _DATE_INDEX).write_text(json.dumps({str(day): holder for day, holder in index.items()}))
+        (edition / _NOTES).write_text(json.dumps(notes()))
         (edition / _COMPLETE).touch()
         return index
+
+
+class SavedChanges(SavedTable):
+    """Editions of a table with a unique, non-null key that hold only the rows they change or remove.
+
+    Reading one merges its chain of changes into the last whole edition. Every ``max_chain`` editions a whole one is
+    written again, which bounds that work and lets the older ones expire.
+    """
+
+    def __init__(self, folder: Location, schema: str, key: Sequence[str], max_chain: int = 16) -> None:
+        super().__init__(folder, schema)
+        self.key = list(key)
+        self.max_chain = max_chain
+
+    def read(self, edition: Location) -> DataFrame:
+        """The whole table as of one edition."""
+        whole, *later = self._chain(_name(edition))
+        rows = super().read(self.folder / whole)
+        if not later:
+            return rows
+        reader = self.folder.spark.read.schema(f"{self.schema}, is_removed boolean, step int")
+        changes = reader.parquet(*((self.folder / name).path for name in later))
+        return self._applied(rows, first_per_key(changes, self.key, F.desc("step")) if later[1:] else changes)
+
+    def save_differences(self, rows: DataFrame, base: Location | None, run_date: date | None = None) -> Location:
+        """Save the whole table by writing how it differs from an edition, and return the new edition."""
+        if base is None or len(self._chain(_name(base))) >= self.max_chain:
+            return self.save(rows, run_date)
+        old = self.read(base).select(*self.key, F.struct("*").alias("old"))
+        new = rows.select(*self.key, F.struct("*").alias("new"))
+        differing = new.join(old, self.key, "full").where("NOT new <=> old")
+        changes = differing.selectExpr("coalesce(new, old) AS row", "new IS NULL AS is_removed")
+        return self._extend(base, changes.select("row.*", "is_removed"), run_date)
+
+    def save_changes(self, changes: DataFrame) -> Location:
+        """Apply rows that each replace their key's, or remove it if ``is_removed``. Doing so twice does no harm."""
+        base = next(self.editions(), None)
+        if base is None or len(self._chain(_name(base))) >= self.max_chain:
+            return self.save(self._applied(self.rows(), changes))
+        return self._extend(base, changes, None)
+
+    def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = rows.join(changes, self.key, "left_anti").select(rows.columns)
+        return untouched.union(changes.where("NOT is_removed").select(rows.columns))
+
+    def _extend(self, base: Location, changes: DataFrame, run_date: date | None) -> Location:
+        chain, edition = self._chain(_name(base)), self.folder / self._next_name(run_date)
+        changes.withColumn("step", F.lit(len(chain))).write.parquet(edition.path)
+        (edition / _CHAIN).write_text(json.dumps(chain))
+        (edition / _COMPLETE).touch()
+        return edition
