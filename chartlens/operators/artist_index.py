@@ -11,6 +11,12 @@ from chartlens.functions.measures import at_least_zero, rounded
 from chartlens.operators.scoring import blend
 from chartlens.rules import INDEPENDENT, INDEX, SCORING, IndexRules, ScoringRules
 
+RANKED_DAY = """
+    as_of date, artist_name string, sub_agency string, chart_points bigint, platforms_hit int,
+    youtube_subscribers bigint, chart_norm double, subscribers_norm double, score double, pool_rank int
+"""
+MEMBER = f"index_rank int, {RANKED_DAY}, is_new boolean"
+
 _ARTIST_DAY = ["as_of", "artist_name"]
 
 
@@ -114,10 +120,26 @@ def changelog(lists: DataFrame, ranked: DataFrame, pool: DataFrame, rules: Index
     return changes(lists).join(blended, "as_of").withColumns(details)
 
 
-def announcements(ranked: DataFrame, lists: DataFrame) -> DataFrame:
-    """One row per entry and exit, with the artist's rank that day; null for one who has left the pool."""
-    moves = changes(lists).unpivot("as_of", ["entered", "dropped"], "change", "artists")
-    named = moves.select("as_of", F.explode("artists").alias("artist_name"), "change")
+def with_pool_ranks(moves: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Entries and exits with the artist's rank that day; null for one who has left the pool."""
     # At most two moves per index place and day, so the large side can be probed where it lies.
-    ranks = ranked.join(F.broadcast(named), _ARTIST_DAY, "left_semi").select(*_ARTIST_DAY, "pool_rank")
-    return named.join(ranks, _ARTIST_DAY, "left")
+    ranks = ranked.join(F.broadcast(moves), _ARTIST_DAY, "left_semi").select(*_ARTIST_DAY, "pool_rank").distinct()
+    return moves.join(ranks, _ARTIST_DAY, "left")
+
+
+def restatements(published: DataFrame, restated: DataFrame) -> DataFrame:
+    """Every artist on either of two versions of a day's list, with both ranks and scores and the ``change``."""
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr(*_ARTIST_DAY, f"index_rank AS {name}_rank", f"score AS {name}_score")
+
+    both = side(published, "published").join(side(restated, "restated"), _ARTIST_DAY, "full")
+    return both.selectExpr(
+        *(*_ARTIST_DAY, "published_rank", "restated_rank", "published_score", "restated_score"),
+        """CASE
+               WHEN published_rank IS NULL THEN 'added'
+               WHEN restated_rank IS NULL THEN 'removed'
+               WHEN published_rank != restated_rank THEN 'moved'
+               ELSE 'same'
+           END AS change""",
+    )

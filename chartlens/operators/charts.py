@@ -29,8 +29,8 @@ ISSUE = ("platform", *ISSUE_KEY)
 _SKETCH_PRECISION = 14
 
 
-def chart_rows(store: DataFrame, streaming: DataFrame, weekly: DataFrame) -> DataFrame:
-    """All rows of the three chart tables, or streams, in the long layout."""
+def chart_rows(store: DataFrame, streaming: DataFrame, weekly: DataFrame, *further: str) -> DataFrame:
+    """All rows of the three chart tables, or streams, in the long layout, with any further columns that all have."""
 
     def lengthen(rows: DataFrame, platform: str, *own_columns: str) -> DataFrame:
         return rows.selectExpr(
@@ -45,6 +45,7 @@ def chart_rows(store: DataFrame, streaming: DataFrame, weekly: DataFrame) -> Dat
             "track_name",
             "artist_name_master",
             "agency",
+            *further,
             *own_columns,
         )
 
@@ -77,15 +78,19 @@ def issue_sizes(all_rows: DataFrame, having: Column | None = None) -> DataFrame:
     return issues.where("is_wanted").drop("is_wanted")
 
 
+def place_points() -> Column:
+    """A ranked place's points: the ``chart_size`` at the top, one less per place below, and at least 1."""
+    return F.expr("if(chart_rank IS NULL, NULL, greatest(chart_size - chart_rank + 1, 1))")
+
+
 def scored_entries(all_rows: DataFrame, issues: DataFrame | None = None) -> DataFrame:
-    """The entries with ``chart_size`` and ``points``: the size at the top, one less per place below, and at least 1.
+    """The entries with ``chart_size`` and ``points``.
 
     ``issues`` narrows them to some of the :func:`issue_sizes`. Those are stored first, so that Spark knows how few they
     are and can drop the rows of all others before it shuffles any.
     """
     sized = skew_join(all_rows, materialize(issue_sizes(all_rows) if issues is None else issues), ISSUE)
-    points = F.expr("if(chart_rank IS NULL, NULL, greatest(chart_size - chart_rank + 1, 1))")
-    return current_entries(sized).withColumn("points", points)
+    return current_entries(sized).withColumn("points", place_points())
 
 
 def _shares(rows: DataFrame, issue: Sequence[str], holder: Column) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
 from chartlens.core.scratch import materialize
+from chartlens.core.skew import skew_join
+from chartlens.core.snapshots import landing_day
 from chartlens.functions.measures import at_least_zero, or_zero
-from chartlens.operators.charts import issue_sizes, scored_entries
+from chartlens.operators.charts import ISSUE, issue_sizes, place_points, scored_entries
 from chartlens.operators.tracks import resolve_titles
 from chartlens.rules import SCORING, STORE, STREAMING, WEEKLY, ScoringRules
 
@@ -29,6 +31,11 @@ def source_names(sources: Column | str, rules: ScoringRules = SCORING) -> Column
     return F.filter(F.lit(_source_labels(rules)), lambda _, bit: F.getbit(sources, bit) == 1)
 
 
+def _source(rules: ScoringRules) -> Column:
+    """The number of a row's source, from 1, or 0 if it does not score."""
+    return F.array_position(F.lit(_source_labels(rules)), F.concat_ws("_", "platform", "country")).cast("int")
+
+
 def _counting_entries(chart_rows: DataFrame, days: Calendar, daily_span: int, rules: ScoringRules) -> DataFrame:
     """The entries that count on any of the days, with ``points``, their ``sources`` bit and ``counts_until``.
 
@@ -37,7 +44,7 @@ def _counting_entries(chart_rows: DataFrame, days: Calendar, daily_span: int, ru
     is_weekly = F.col("platform") == WEEKLY
     is_recent = F.col("snapshot_date") > F.date_sub(days.first, daily_span)
     known = chart_rows.where((F.col("snapshot_date") <= days.last) & (is_weekly | is_recent))
-    source = F.array_position(F.lit(_source_labels(rules)), F.concat_ws("_", "platform", "country")).cast("int")
+    source = _source(rules)
     by_chart = Window.partitionBy("platform", "chart_id").orderBy("snapshot_date")
     displaced_on = F.lead("snapshot_date", rules.weekly_issues).over(by_chart)
     expires_on = F.when(is_weekly, displaced_on).otherwise(F.date_add("snapshot_date", daily_span))
@@ -111,23 +118,75 @@ def breakout_signals(dated: DataFrame, days: Calendar, rules: ScoringRules = SCO
     return periods.withColumn("bonus", bonus)
 
 
+def _scores_for_artist() -> Column:
+    is_tracked = (F.col("platform") != STORE) | F.col("in_genre") | F.isnotnull("agency")
+    return is_tracked & F.isnotnull("artist_name_master")
+
+
+def _for_whole_pool(charted: DataFrame, pool: DataFrame, days: Calendar) -> DataFrame:
+    return (
+        days.repeat(pool)
+        .join(charted, ["as_of", "artist_name"], "left")
+        .withColumns({"chart_points": or_zero("chart_points"), "platforms_hit": or_zero(F.bit_count("sources"))})
+        .drop("sources")
+    )
+
+
 def artist_momentum(chart_rows: DataFrame, pool: DataFrame, days: Calendar, rules: ScoringRules = SCORING) -> DataFrame:
     """Every pool artist's points and number of sources on every day, 0 for those off the charts."""
-    is_tracked = (F.col("platform") != STORE) | F.col("in_genre") | F.isnotnull("agency")
     dated = (
         _counting_entries(chart_rows, days, rules.lookback_days, rules)
-        .where(is_tracked & F.isnotnull("artist_name_master"))
+        .where(_scores_for_artist())
         .groupBy(F.col("artist_name_master").alias("artist_name"), *_SPAN, "is_weekly")
         .agg(F.sum("points").alias("points"), F.bit_or("sources").alias("sources"))
         .join(pool, "artist_name", "left_semi")
     )
-    charted = window_points(dated, "artist_name", days, rules)
-    return (
-        days.repeat(pool)
-        .join(charted, ["as_of", "artist_name"], "left")
-        .withColumns({"chart_points": or_zero("chart_points"), "platforms_hit": or_zero(F.bit_count("sources"))})
-        .drop("sources")
+    return _for_whole_pool(window_points(dated, "artist_name", days, rules), pool, days)
+
+
+def with_last_counting_day(issues: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:
+    """Add ``counts_until`` to issues that are each ``known_from`` some day, or null while nothing displaces one.
+
+    A weekly issue is displaced only once enough newer ones are known, and those may land in any order.
+    """
+    newest_first = Window.partitionBy("platform", "chart_id").orderBy(F.desc("snapshot_date"))
+    is_weekly, newer = F.col("platform") == WEEKLY, newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    arrivals = F.sort_array(F.collect_list(F.when(is_weekly, F.col("known_from"))).over(newer))
+    displaced_on = F.when(is_weekly, F.get(arrivals, rules.weekly_issues - 1))
+    expires_on = displaced_on.otherwise(F.date_add("snapshot_date", rules.lookback_days))
+    return issues.withColumn("counts_until", F.date_sub(expires_on, 1))
+
+
+def momentum_as_known(
+    chart_rows: DataFrame, pool: DataFrame, days: Calendar, rules: ScoringRules = SCORING
+) -> DataFrame:
+    """:func:`artist_momentum` with each day limited to the rows whose ``landed_at`` lies on or before it.
+
+    A row is current from the day it lands until a later row for its place does. Those spans also give every issue's
+    size on every day, so all days come from one pass and not from one per day.
+    """
+    later_rows = Window.partitionBy(*ISSUE, "chart_rank").orderBy(F.desc("row_id"))
+    superseded_on = F.min("known_from").over(later_rows.rowsBetween(Window.unboundedPreceding, -1))
+    scorer = F.when(_scores_for_artist() & (_source(rules) > 0), F.col("artist_name_master"))
+    spans = materialize(
+        chart_rows.withColumn("known_from", F.greatest("snapshot_date", landing_day()))
+        .withColumns({"current_until": F.date_sub(superseded_on, 1), "artist_name": scorer, "source": _source(rules)})
+        .where("(current_until < known_from) IS NOT TRUE")
+        .select(*ISSUE, "chart_rank", "known_from", "current_until", "artist_name", "source")
+    )
+    issues = with_last_counting_day(spans.groupBy(*ISSUE).agg(F.min("known_from").alias("known_from")), rules)
+    bounded = skew_join(spans, materialize(issues.drop("known_from")), ISSUE)
+    counting = bounded.withColumn("counts_until", F.least("counts_until", "current_until"))
+
+    def daily(rows: DataFrame) -> DataFrame:
+        return days.spread(rows, "known_from", "counts_until")
+
+    sizes = materialize(daily(counting).groupBy(*ISSUE, "as_of").agg(F.count("*").alias("chart_size")))
+    places = skew_join(daily(skew_join(counting, pool, "artist_name", "left_semi")), sizes, [*ISSUE, "as_of"])
+    charted = places.groupBy("as_of", "artist_name").agg(
+        F.sum(place_points()).alias("chart_points"), F.expr("bit_or(shiftleft(1L, source - 1)) AS sources")
     )
+    return _for_whole_pool(charted, pool, days)
 
 
 def release_curves(dated: DataFrame, tracks: DataFrame) -> DataFrame:

@@ -71,9 +71,13 @@ def agency_power(scores: DataFrame) -> DataFrame:
 
 
 def agency_ranking(totals: DataFrame) -> DataFrame:
-    """The :func:`agency_power` of every week with ``agency_rank``, and ``rank_change``: places gained in seven days."""
+    """The :func:`agency_power` of every week with its ``agency_rank``."""
     that_week = Window.partitionBy("snapshot_date").orderBy(rounded("total_score", _RANK_DECIMALS).desc(), "agency")
-    ranked = totals.withColumn("agency_rank", F.row_number().over(that_week))
+    return totals.withColumn("agency_rank", F.row_number().over(that_week))
+
+
+def with_rank_change(ranked: DataFrame) -> DataFrame:
+    """Add the places that each agency has gained in exactly seven days."""
     return ranked.withColumn("rank_change", -gain("agency_rank", 7, "agency"))
 
 

@@ -10,17 +10,12 @@ from chartlens.core.calendar import Calendar
 from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.operators import artist_index, metrics, points
 from chartlens.operators.roster import index_pool
+from chartlens.plans.index_ledger import IndexLedger
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import INDEX, SCORING, IndexRules, ScoringRules
 from chartlens.session import run_concurrently
 from chartlens.sources.partitioned import DatedCsv
 
-RANKED_DAY = """
-    as_of date, artist_name string, sub_agency string, chart_points bigint, platforms_hit int,
-    youtube_subscribers bigint, chart_norm double, subscribers_norm double, score double, pool_rank int
-"""
-_MEMBER = f"index_rank int, {RANKED_DAY}, is_new boolean"
-
 
 def _pool(work: Workspace) -> DataFrame:
     return index_pool(work.current("artists"))
@@ -36,14 +31,11 @@ def _contenders(work: Workspace, days: Calendar, rules: IndexRules) -> DataFrame
     return materialize(artist_index.contenders(score_pool(work, days, rules.scoring), rules))
 
 
-def index_history(work: Workspace, rules: IndexRules = INDEX) -> DataFrame:
-    """The members of every day, worked out from the first."""
-    ranked = _contenders(work, work.ranking_days(), rules)
-    return artist_index.members(ranked, artist_index.member_lists(ranked, rules=rules))
-
-
 def members_in_force(work: Workspace, days: Calendar, rules: IndexRules = INDEX) -> DataFrame:
-    """For each of the days, as ``snapshot_date``, every ``artist_name`` on the newest index list up to it."""
+    """For each of the days, as ``snapshot_date``, every ``artist_name`` on the newest index list up to it.
+
+    This works all lists out from the first, for jobs that keep no state. The others use an ``IndexLedger``.
+    """
     last = max(days, default=date.min)
     ranked_days = Calendar(day for day in work.ranking_days() if day <= last)
     lists = artist_index.member_lists(_contenders(work, ranked_days, rules), rules=rules)
@@ -53,7 +45,7 @@ def members_in_force(work: Workspace, days: Calendar, rules: IndexRules = INDEX)
 
 def publish_index(work: Workspace, days: Calendar, rules: IndexRules = INDEX) -> DataFrame:
     """Rebalance over the days, from the newest list stored before them, and write members and changelog per date."""
-    stored = DatedCsv(work.output / "index_members", _MEMBER, "as_of")
+    stored = DatedCsv(work.output / "index_members", artist_index.MEMBER, "as_of")
     last_stored = Calendar(stored.days()).newest(before=min(days, default=date.min))
     ranked = _contenders(work, days, rules)
     lists = materialize(artist_index.member_lists(ranked, stored.read(last_stored) if last_stored else None, rules))
@@ -99,6 +91,19 @@ def index_rebalance(
     return members.selectExpr("as_of", "index_rank", "artist_name", "sub_agency", "pool_rank", "score", "is_new")
 
 
+@frees_scratch
+def index_restatements(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: IndexRules = INDEX
+) -> DataFrame:
+    """Restate the index after late and corrected rows, and compare each day's list with the one published that day.
+
+    Both series are stored per date. A later run scores only the days that new rows affect, and rewrites only the dates
+    whose lists change.
+    """
+    ledger = IndexLedger(Workspace(spark, data_dir, output_dir), rules)
+    return artist_index.restatements(*run_concurrently(spark, ledger.published, ledger.restated))
+
+
 @frees_scratch
 def index_membership_changes(spark: SparkSession, data_dir: str, rules: IndexRules = INDEX) -> DataFrame:
     """Log who entered and who left the index on each day."""

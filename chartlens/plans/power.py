@@ -12,6 +12,7 @@ from chartlens.errors import InvalidInputError
 from chartlens.operators import metrics, power
 from chartlens.operators.roster import MONDAY
 from chartlens.plans.artist_index import members_in_force
+from chartlens.plans.index_ledger import IndexLedger
 from chartlens.plans.workspace import Workspace
 from chartlens.schemas import Layout
 from chartlens.session import run_concurrently
@@ -22,27 +23,29 @@ _WEEK = Layout(
     top_artist string""",
     key=("snapshot_date",),
 )
-# A rank change needs the week before, and that week's scores the four weeks before it.
-_LOOKBACK = timedelta(days=35)
+# A week's scores need the four weeks before it.
+_LOOKBACK = timedelta(days=28)
 
 
 def _scores(work: Workspace, method: str = "min_max", as_of: date | None = None) -> DataFrame:
-    """The artists' scores on every Monday, or on one and the Monday before."""
+    """The artists' scores on every Monday, or on one."""
     if as_of is None:
         return power.artist_power(work.artist_days(), work.entries(), method)
     is_needed = F.col("snapshot_date").between(as_of - _LOOKBACK, as_of)
     scores = power.artist_power(work.artist_days().where(is_needed), work.entries().where(is_needed), method)
-    return scores.where(F.col("snapshot_date") >= as_of - timedelta(days=7))
+    return scores.where(F.col("snapshot_date") == as_of)
 
 
 def _scores_and_counted(
-    work: Workspace, method: str = "min_max", as_of: date | None = None
+    work: Workspace, method: str = "min_max", as_of: date | None = None, keeps_state: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """All scores, and those that count for an agency: an independent's only while it is in the index."""
-    days = Calendar.of(work.table("artist_daily")) if as_of is None else [as_of - timedelta(days=7), as_of]
+    days = Calendar.of(work.table("artist_daily")) if as_of is None else [as_of]
     mondays = Calendar(day for day in days if day.weekday() == MONDAY)
     scores, members = run_concurrently(
-        work.spark, lambda: materialize(_scores(work, method, as_of)), lambda: members_in_force(work, mondays)
+        work.spark,
+        lambda: materialize(_scores(work, method, as_of)),
+        lambda: IndexLedger(work).members_in_force(mondays) if keeps_state else members_in_force(work, mondays),
     )
     return scores, materialize(metrics.counted_for_agencies(scores, members))
 
@@ -89,25 +92,25 @@ def weekly_power_report(
     """Score artists and rank agencies for one Monday or all, publish ``power.json``, and return the series it holds.
 
     The scores are stored per date, and the document is built from all stored weeks: every agency's series, and the
-    newest week's artists by score. Independents count only while they are in the index.
+    newest week's artists by score. Independents count only while they are in the index, whose lists are stored as well,
+    so one more Monday reads only its own look-back.
     """
     if as_of is not None and as_of.weekday() != MONDAY:
         raise InvalidInputError(f"{as_of} is not a Monday")
     work, days = Workspace(spark, data_dir, output_dir), [] if as_of is None else [as_of]
-    scores, counted = _scores_and_counted(work, as_of=as_of)
+    scores, counted = _scores_and_counted(work, as_of=as_of, keeps_state=True)
     marks = counted.selectExpr("snapshot_date", "artist_name", "TRUE AS is_counted")
     tables = {
         "artist_power": scores.join(marks, ["snapshot_date", "artist_name"], "left").fillna({"is_counted": False}),
-        "agency_power": power.agency_ranking(power.agency_power(counted)).select("agency", *_WEEK.types),
+        "agency_power": power.agency_ranking(power.agency_power(counted)).drop("top3_share"),
     }
 
     def stored(name: str) -> DataFrame:
-        rows = tables[name] if as_of is None else tables[name].where(F.col("snapshot_date") == as_of)
-        return work.write_dated_table(name, rows, days=days).read()
+        return work.write_dated_table(name, tables[name], days=days).read()
 
     artists, agencies = run_concurrently(spark, lambda: stored("artist_power"), lambda: stored("agency_power"))
     sections = {
-        "agencies": power.agency_series(agencies, list(_WEEK.types)),
+        "agencies": power.agency_series(power.with_rank_change(agencies), list(_WEEK.types)),
         "artists": power.artist_ranking(newest_snapshot(artists.where("is_counted")).drop("is_counted")),
     }
     meta = agencies.agg(F.max("snapshot_date").alias("newest_week"), F.lit(datetime.now(UTC)).alias("generated_at"))
