@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
@@ -19,11 +20,13 @@ _OPTIONS = {
     date: {"type": date.fromisoformat},
     bool: {"action": "store_true"},
     Sequence[str]: {"nargs": "+"},
+    Mapping[str, Mapping[str, str]]: {"type": json.loads, "metavar": "JSON"},
 }
 _HELP = {
     "output_dir": "folder for outputs and state; by default a new one under spark.checkpoint.dir",
     "as_of": "handle only this day (YYYY-MM-DD) instead of every day",
     "run_date": "the collection run (YYYY-MM-DD)",
+    "header_maps": 'what header names stand for, per folder: {"csv_artist_daily": {"date": "snapshot_date"}}',
     "files_per_batch": "take in at most this many new files at a time",
 }
 

@@ -1,6 +1,6 @@
 """Checking that every dataset delivered on every day, and that the master tables agree with each other."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartlens.core.frames import union_all
 from chartlens.core.skew import skew_join
 from chartlens.core.snapshots import current_figures
+from chartlens.core.storage import literal_rows
 from chartlens.functions.parsing import utc_date
 from chartlens.functions.text import match_key
 from chartlens.operators.attribution import usable
@@ -18,6 +19,8 @@ _FILLED = {
     "pv_ja_filled": "wikipedia_pv_ja",
     "pv_en_filled": "wikipedia_pv_en",
 }
+DELIVERY_FIGURES = ("row_count", *_FILLED)
+DELIVERY = ", ".join(["dataset string", "data_date date", *(f"{name} bigint" for name in DELIVERY_FIGURES)])
 
 # The warning raised when a required dataset is absent.
 _REQUIRED_DATASETS = {
@@ -27,6 +30,12 @@ _REQUIRED_DATASETS = {
 }
 
 
+def delivery_figures(columns: Collection[str], counts: Column) -> list[Column]:
+    """The aggregates of :func:`deliveries` for a table with those columns, over the rows that meet a condition."""
+    filled = (F.count_if(counts & F.isnotnull(name)).alias(label) for label, name in _FILLED.items() if name in columns)
+    return [F.count_if(counts).alias("row_count"), *filled]
+
+
 def deliveries(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Per snapshot table and ``data_date``, the number of current rows and of artist figures that are filled.
 
@@ -34,11 +43,10 @@ def deliveries(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def count(name: str, rows: DataFrame) -> DataFrame:
-        filled = {label: column for label, column in _FILLED.items() if column in rows.columns}
         key = [column for column in TABLES[name].key if column in rows.columns]
-        current = current_figures(rows, key, *filled.values())
+        current = current_figures(rows, key, *(column for column in _FILLED.values() if column in rows.columns))
         days = current.groupBy(F.lit(name).alias("dataset"), F.col("snapshot_date").alias("data_date"))
-        return days.agg(F.count("*").alias("row_count"), *(F.count(filled[label]).alias(label) for label in filled))
+        return days.agg(*delivery_figures(rows.columns, F.lit(True)))
 
     return union_all(count(name, rows) for name, rows in datasets.items())
 
@@ -108,3 +116,27 @@ def master_problems(roster: DataFrame, agencies: DataFrame, tracks: DataFrame, c
         "id_of_unknown_artist": _dangling(usable(crosswalk), provider_id, "artist_name_en", roster),
     }
     return union_all(rows.selectExpr(f"'{name}' AS problem", "subject", "detail") for name, rows in problems.items())
+
+
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For every column of some tables: the rows, those ``filled`` with a value, and the exact number of different ones.
+
+    All columns share one scan and one aggregation, which folds a frequent value together inside each task.
+    """
+
+    def cells(table: str, rows: DataFrame) -> DataFrame:
+        # Adding zero turns -0.0 into 0.0, which are one value but would be two texts.
+        texts = (f"'{name}', string({name}{' + 0D' if kind == 'double' else ''})" for name, kind in rows.dtypes)
+        stacked = f"stack({len(rows.columns)}, {', '.join(texts)}) AS (column_name, value)"
+        return rows.selectExpr(f"'{table}' AS table_name", stacked)
+
+    column = ["table_name", "column_name"]
+    values = union_all(cells(table, rows) for table, rows in tables.items()).groupBy(*column, "value").count()
+    counts = values.groupBy(column).agg(
+        F.sum("count").alias("row_count"),
+        F.expr("sum(if(value IS NULL, 0, count)) AS filled"),
+        F.count("value").alias("distinct_values"),
+    )
+    names = [(table, name) for table, rows in tables.items() for name in rows.columns]
+    every = literal_rows(values.sparkSession, names, "table_name string, column_name string")
+    return every.join(counts, column, "left").fillna(0)

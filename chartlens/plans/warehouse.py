@@ -1,7 +1,6 @@
 """Jobs that load CSV files into the warehouse in ``output_dir``, publish it by name, and export history as CSV."""
 
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
@@ -13,19 +12,19 @@ from chartlens.core.ranking import number_rows
 from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.core.snapshots import current_rows, newest_snapshot
 from chartlens.core.storage import Location, literal_rows, no_rows
-from chartlens.errors import MissingInputError
-from chartlens.operators import songs
-from chartlens.plans.artist_index import index_history
+from chartlens.operators import audit, songs
 from chartlens.plans.day_workspace import DayWorkspace
+from chartlens.plans.index_ledger import IndexLedger
 from chartlens.plans.songs import SONG_LISTS
 from chartlens.plans.views import ARTIST_VIEWS, SONG_VIEWS, publish_views
 from chartlens.plans.workspace import Workspace
 from chartlens.schemas import SNAPSHOT_TABLES, TABLES
 from chartlens.session import run_concurrently
 from chartlens.sources import warehouse
+from chartlens.sources.archive import Archive
 from chartlens.sources.catalog import Catalog
-from chartlens.sources.csv_files import DATED_FILE, land_folder, read_csv
-from chartlens.sources.partitioned import BucketedTable, DatedCsv, DatedTable
+from chartlens.sources.csv_files import land_folder, read_csv
+from chartlens.sources.partitioned import DatedCsv, DatedTable
 from chartlens.sources.warehouse import Fact, Warehouse, make_readable
 
 # The column of each artist view that the catalog's overview adds up.
@@ -34,6 +33,19 @@ _SUBSCRIBER_COLUMNS = {
     "v_artist_metrics_7d": "subscribers_delta_7d",
     "v_agency_power_daily": "youtube_subscribers",
 }
+# The stored columns that a table's job leaves out of its result.
+_NOT_SHOWN = {
+    "dim_track": ("selection_reason", "platforms"),
+    "fact_apple_chart_daily": ("feed_updated", "sub_agency"),
+    "fact_line_chart_daily": (
+        "album_image_url", "artist_name_local", "agency", "sub_agency", "match_status", "source_entry_url"
+    ),
+    "fact_youtube_video_daily": ("agency", "sub_agency", "youtube_channel_id", "url"),
+    "fact_stock_price_daily": ("market", "exchange_name", "quote_symbol"),
+    "fact_song_rank_daily": (
+        "sub_agency", "youtube_video_id", "agency_logo_url", "artist_image_url", "artwork_url", "thumbnail_url"
+    ),
+}
 
 
 def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Workspace, Warehouse]:
@@ -57,11 +69,15 @@ def _key_first(columns: list[str], key: tuple[str, ...]) -> list[str]:
     return [*key, *(name for name in columns if name not in key)]
 
 
+def _shown(fact: Fact) -> list[str]:
+    return [name for name in _key_first(list(fact.types), fact.key) if name not in _NOT_SHOWN.get(fact.name, ())]
+
+
 def _load_with_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None, fact: Fact) -> DataFrame:
     """Load one fact, and return all its rows with what loads last did to each: inserted, updated or kept."""
     work, store = _open(spark, data_dir, output_dir)
     fact.check_delivery(work.landed())
-    return _load(work, store, fact).select(*_key_first(list(fact.types), fact.key), "outcome")
+    return _load(work, store, fact).select(*_shown(fact), "outcome")
 
 
 @frees_scratch
@@ -91,51 +107,32 @@ def load_artist_fact(spark: SparkSession, data_dir: str, output_dir: str | None
 @frees_scratch
 def load_country_chart_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert landed store-chart files, corrections included, into the country chart fact."""
-    rows = _load_with_outcomes(spark, data_dir, output_dir, warehouse.COUNTRY_CHART_FACT)
-    return rows.drop("feed_updated", "sub_agency")
+    return _load_with_outcomes(spark, data_dir, output_dir, warehouse.COUNTRY_CHART_FACT)
 
 
 @frees_scratch
 def load_daily_chart_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert landed streaming-chart files. The key includes the track, so a corrected rank keeps both tracks."""
-    return _load_with_outcomes(spark, data_dir, output_dir, warehouse.DAILY_CHART_FACT).selectExpr(
-        *warehouse.DAILY_CHART_FACT.key,
-        "chart_date",
-        "rank_variation",
-        "is_new",
-        "track_name",
-        "line_artist_id",
-        "score",
-        "listened_count",
-        "like_count",
-        "artist_image_url",
-        "artist_name_master",
-        "outcome",
-    )
+    return _load_with_outcomes(spark, data_dir, output_dir, warehouse.DAILY_CHART_FACT)
 
 
 @frees_scratch
 def load_video_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert landed video snapshot files, in old and new layouts, into the daily video fact."""
-    rows = _load_with_outcomes(spark, data_dir, output_dir, warehouse.VIDEO_FACT)
-    return rows.drop("agency", "sub_agency", "youtube_channel_id", "url")
+    return _load_with_outcomes(spark, data_dir, output_dir, warehouse.VIDEO_FACT)
 
 
 @frees_scratch
 def load_share_price_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert landed share-price files into the daily price fact."""
-    rows = _load_with_outcomes(spark, data_dir, output_dir, warehouse.SHARE_PRICE_FACT)
-    return rows.drop("market", "exchange_name", "quote_symbol")
+    return _load_with_outcomes(spark, data_dir, output_dir, warehouse.SHARE_PRICE_FACT)
 
 
 @frees_scratch
 def load_song_rank_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load archived TOP and HOT song lists into one ranking fact, dating each by its file name."""
     work, store = _open(spark, data_dir, output_dir)
-    fact = warehouse.SONG_RANK_FACT
-    song = ("track_id", "artist_name_en", "track_name", "agency")
-    measures = ("score", "chart_points", "chart_delta", "youtube_views", "platforms")
-    return _load(work, store, fact).selectExpr(*fact.key, *song, *measures)
+    return _load(work, store, warehouse.SONG_RANK_FACT).select(_shown(warehouse.SONG_RANK_FACT))
 
 
 @frees_scratch
@@ -205,8 +202,9 @@ def publish_warehouse_catalog(
         return table.read()
 
     def index(name: str) -> DataFrame:
-        members = index_history(work).withColumnRenamed("as_of", "snapshot_date")
-        table = work.write_dated_table(name, members)
+        members = IndexLedger(work).restated().withColumnRenamed("as_of", "snapshot_date")
+        table = DatedTable(store.folder / name, members.schema)
+        table.synchronize(members, table.days())
         make_readable(table)
         return table.read()
 
@@ -233,47 +231,65 @@ def publish_warehouse_catalog(
 
 
 @frees_scratch
-def load_csv_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert folders of dated CSV files of any size into the five snapshot facts, and account for every file.
+def load_csv_folders(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    header_maps: Mapping[str, Mapping[str, str]] | None = None,
+    files_per_batch: int = 5000,
+) -> DataFrame:
+    """Upsert folders of dated CSV files of any size and width into the five snapshot facts, and account for each file.
 
     ``data_dir`` holds a folder per feed, such as ``csv_artist_daily``, which is the only one required. Of the records
     with one key, the last in the file with the greatest name is *loaded*, and the others are *superseded*. Those that
     lack a whole key are *rejected* and go to quarantine. A file whose name is not dated is a stray, and is not read.
+    A rerun parses only new and changed files. ``header_maps`` is as in ``import_csv_archive``.
     """
     work, store = _open(spark, data_dir, output_dir)
-    facts = [fact for fact in warehouse.FACTS if fact.history]
-    names = {fact.feed: (work.data / fact.feed).names() for fact in facts}
-    files = [(feed, name, not re.match(DATED_FILE, name)) for feed in names for name in names[feed]]
-    delivered = {feed for feed, _, is_stray in files if not is_stray}
-    if missing := [fact.feed for fact in facts if fact.required and fact.feed not in delivered]:
-        raise MissingInputError(f"{work.data.path} has no dated file in {', '.join(missing)}")
-
-    def load(fact: Fact) -> list[DataFrame]:
-        store.prepare(fact)
-        if fact.feed not in delivered:
-            return []
-        records = materialize(fact.records_in_folder(work.data / fact.feed))
-        rejected = fact.keyless(records)
-        aside = BucketedTable(store.folder / "quarantine" / fact.feed, rejected.schema, ["request_key"], buckets=16)
-        aside.upsert(aside.bucketed(rejected), ["request_key"])
-        loaded = store.upsert(fact, records)
+    archive = Archive(work.data, store, header_maps, files_per_batch)
+    archive.check_delivery()
+
+    def load(fact: Fact) -> DataFrame:
+        account = archive.load_fact(fact)
         _written(store, fact)
-        counted = [(records, "1 AS records", "unreadable_cells"), (rejected, "1 AS rejected"), (loaded, "1 AS loaded")]
-        file = (f"'{fact.feed}' AS feed", "request_key AS file_name")
-        return [rows.selectExpr(*file, *counts) for rows, *counts in counted]
-
-    tallies = [rows for found in run_concurrently(spark, *(partial(load, fact) for fact in facts)) for rows in found]
-    listed = spark.createDataFrame(files, "feed string, file_name string, is_stray boolean")
-    totals = [
-        F.expr(f"if(max(is_stray), NULL, coalesce(sum({name}), 0)) AS {name}")
-        for name in ("records", "rejected", "loaded", "unreadable_cells")
-    ]
-    return (
-        union_all([listed, *tallies])
-        .groupBy("feed", "file_name")
-        .agg(F.max("is_stray").alias("is_stray"), *totals)
-        .withColumn("superseded", F.expr("records - rejected - loaded"))
-        .select(*listed.columns, "records", "rejected", "superseded", "loaded", "unreadable_cells")
+        return account
+
+    return union_all(run_concurrently(spark, *(partial(load, fact) for fact in warehouse.FACTS if fact.history)))
+
+
+@frees_scratch
+def import_csv_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    header_maps: Mapping[str, Mapping[str, str]] | None = None,
+    files_per_batch: int = 5000,
+) -> DataFrame:
+    """Load a whole CSV archive under its own header names into all eight tables, and profile their main columns.
+
+    Beside the folders of ``load_csv_folders``, the archive may hold rosters in ``csv_artist_master``, the track master
+    in ``csv_track_master`` and song lists in ``csv_song_ranking``. ``header_maps`` says per folder which column a
+    header name stands for, as in ``{"csv_apple_chart": {"date": "snapshot_date", "rank": "chart_rank"}}``. A rerun
+    parses only what has changed. The result counts each column's rows, values and different values, to compare with the
+    source.
+    """
+    work, store = _open(spark, data_dir, output_dir)
+    archive = Archive(work.data, store, header_maps, files_per_batch)
+    archive.check_delivery()
+
+    def load(fact: Fact) -> DataFrame:
+        archive.load_fact(fact)
+        return _written(store, fact).select(_shown(fact))
+
+    loads = (archive.load_artists, archive.load_tracks, *(partial(load, fact) for fact in warehouse.FACTS))
+    artists, tracks, *facts = run_concurrently(spark, *loads)
+    Catalog.of(store.folder).refresh([("dim_artist", artists.schema), ("dim_track", tracks.schema)])
+    return audit.column_profile(
+        {
+            "dim_artist": artists.select("source_file", *warehouse.ROSTER_COLUMNS),
+            "dim_track": tracks.drop("loaded_at", *_NOT_SHOWN["dim_track"]),
+            **{fact.name: rows for fact, rows in zip(warehouse.FACTS, facts, strict=True)},
+        }
     )
 
 
@@ -300,7 +316,7 @@ def load_daily_run(
         rows = after_run.table(fact.history).where(F.col("snapshot_date") == run_date) if fact.history else song_lists()
         records = materialize(fact.records_of_run(rows, run_date))
         store.prepare(fact, work.table)
-        store.quarantine(fact, records)
+        store.quarantine(fact, records, records.select("run_date", "request_key").distinct())
         outcomes = store.upsert(fact, records, list_files)
         _written(store, fact)
         return outcomes.groupBy(F.lit(fact.name).alias("table_name"), "outcome").agg(F.count("*").alias("row_count"))

@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from chartlens.core.storage import Location
@@ -11,6 +12,8 @@ from chartlens.errors import InvalidInputError
 
 _COMMENT = "chartlens warehouse at "
 _SCHEMAS = "_SCHEMAS.json"
+_TABLE_SCHEMA = "chart_warehouse"
+_PARTITION = "snapshot_date="
 
 
 def _quoted(*parts: str) -> str:
@@ -21,6 +24,19 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def follow_warehouse(spark: SparkSession, table_schema: str = _TABLE_SCHEMA) -> None:
+    """Make a session that only reads see what other sessions load.
+
+    Spark remembers each table's files for as long as a session lives, and fails once a load has replaced one. This
+    forgets them, and stops the session from remembering a date's files again. The facts and all views then show every
+    later load by themselves. Call it again after a load has replaced the dimensions, which have no dates.
+    """
+    spark.conf.set("spark.sql.hive.filesourcePartitionFileCacheSize", "0")
+    for table in spark.sql(f"SHOW TABLES IN {_quoted(table_schema)}").collect():
+        if not table.isTemporary:
+            spark.catalog.refreshTable(_quoted(table_schema, table.tableName))
+
+
 @dataclass(frozen=True)
 class Catalog:
     """A warehouse folder, the schema that names its tables and the schema that holds its views.
@@ -29,7 +45,7 @@ class Catalog:
     """
 
     folder: Location
-    table_schema: str = "chart_warehouse"
+    table_schema: str = _TABLE_SCHEMA
     view_schema: str = "chart_reporting"
 
     @classmethod
@@ -72,7 +88,7 @@ class Catalog:
                 f"LOCATION {_literal((self.folder / name).qualified())} COMMENT {_literal(self._own_comment())}"
             )
         if name.startswith("fact_"):
-            spark.catalog.recoverPartitions(table)
+            self._add_new_dates(name)
         spark.catalog.refreshTable(table)
 
     def refresh(self, tables: Iterable[tuple[str, StructType]]) -> None:
@@ -86,6 +102,15 @@ class Catalog:
         self.folder.spark.sql(f"CREATE OR REPLACE VIEW {self.view(name)} AS {query}")
         self.folder.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS {query}")
 
+    def _add_new_dates(self, name: str) -> None:
+        """Register the dates that the catalog lacks. This compares names only, and looks into no date's folder."""
+        spark, table = self.folder.spark, self.table(name)
+        known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        new = [part for part in (self.folder / name).names() if part.startswith(_PARTITION) and part not in known]
+        if new:
+            dates = " ".join(f"PARTITION ({_PARTITION}{_literal(part.removeprefix(_PARTITION))})" for part in new)
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {dates}")
+
     def _own_comment(self) -> str:
         return _COMMENT + self.folder.uri()
 

@@ -2,7 +2,7 @@
 
 Spark's CSV reader binds by position, so it cannot read files with shuffled or missing columns in one scan. Here a
 record is first a list of cells, which its own file's header then names. Landed files are small and arrive whole, one
-per row, and are split where they lie. Files in a folder may be of any size, and Spark's reader streams through them.
+per row, and are split where they lie. Files in a folder may be of any size, and are read by ``csv_folders``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,11 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.core.frames import explode_numbered
-from chartlens.core.scratch import materialize
-from chartlens.core.skew import skew_join
 from chartlens.core.snapshots import current_rows
 from chartlens.core.storage import Location
-from chartlens.errors import InvalidInputError
 from chartlens.functions.parsing import parse_as
 
 _DIALECT = {
@@ -31,14 +28,13 @@ CSV_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "
 
 # Snapshot files start with their date; anything else in the feed, such as a summary, is a stray.
 DATED_FILE = r"(?s)^[0-9].*\.csv(?!.)"
-_FOLDER_OPTIONS = {**_DIALECT, "header": "false", "multiLine": "true", "pathGlobFilter": "[0-9]*.csv"}
 
 # Possessive quantifiers keep matching linear, and off the stack, for cells of any length.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n])(?!\A﻿){_CELL}(?:,{_CELL})*+"
 
 
-def _cells(record: Column | str) -> Column:
+def split_cells(record: Column | str) -> Column:
     """A record's cells without their quoting. Most records hold no quote at all, and are simply split."""
 
     def unquoted(cell: Column) -> Column:
@@ -49,7 +45,7 @@ def _cells(record: Column | str) -> Column:
 
 
 def _header() -> Column:
-    return _cells(F.regexp_extract("body", _RECORD, 0))
+    return split_cells(F.regexp_extract("body", _RECORD, 0))
 
 
 def current_files(landed: DataFrame, feed: str, name_pattern: str | None = None) -> DataFrame:
@@ -60,18 +56,25 @@ def current_files(landed: DataFrame, feed: str, name_pattern: str | None = None)
     return current_rows(files, ["request_key"], version="file_id")
 
 
-def column_names(files: DataFrame) -> list[str]:
-    """The sorted column names that occur in any file's header."""
-    names = files.select(F.explode(_header()).alias("name")).where("name != ''").distinct()
+def header_names(files: DataFrame) -> list[str]:
+    """The sorted names that occur in the list ``header`` of any row."""
+    names = files.select(F.explode("header").alias("name")).where("name != ''").distinct()
     return sorted(row.name for row in names.collect())
 
 
-def _with_places(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def column_names(files: DataFrame) -> list[str]:
+    """The sorted column names that occur in any landed file's header."""
+    return header_names(files.select(_header().alias("header")))
+
+
+def with_places(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The files with the ``_places`` that the wanted columns have in their ``header``; -1 for an absent one."""
     places = F.transform(F.lit(list(types)), lambda name: (F.array_position("header", name) - 1).cast("int"))
     return files.withColumn("_places", places)
 
 
-def _typed(records: DataFrame, types: Mapping[str, str], keep: Sequence[Column | str]) -> DataFrame:
+def typed_records(records: DataFrame, types: Mapping[str, str], keep: Sequence[Column | str]) -> DataFrame:
+    """Typed columns from the records' ``_cells`` and their files' ``_places``."""
     texts = {name: F.expr(f"nullif(get(_cells, _places[{place}]), '')") for place, name in enumerate(types)}
     values = {name: parse_as(texts[name], spark_type) for name, spark_type in types.items()}
     lost = [texts[name].isNotNull() & values[name].isNull() for name in types if types[name] != "string"]
@@ -85,41 +88,11 @@ def csv_records(files: DataFrame, types: Mapping[str, str], keep: Sequence[Colum
     ``keep`` adds expressions over the file's own columns, its ``header``, the number of ``unreadable_cells`` and the
     ``record_number``, which counts from 1 after the header.
     """
-    located = _with_places(files.withColumn("header", _header()), types)
+    located = with_places(files.withColumn("header", _header()), types)
     lines = explode_numbered(located, F.regexp_extract_all("body", F.lit(_RECORD), 0), "_line", "_record")
-    records = lines.where("_line > 1").withColumns({"record_number": F.expr("_line - 1L"), "_cells": _cells("_record")})
-    return _typed(records, types, keep)
-
-
-def folder_records(
-    folder: Location, types: Mapping[str, str], keep: Sequence[Column | str] = (), max_columns: int = 63
-) -> DataFrame:
-    """The same for the dated files of a folder, whose names are ``request_key``. No file is ever held whole.
-
-    A quoted cell may hold line breaks, so one task reads each file. A bare carriage return that ends a record's last
-    cell counts as part of the line end, even in quotes. A header of more than ``max_columns`` raises.
-    """
-    names = [f"_c{place}" for place in range(max_columns + 1)]
-    reader = folder.spark.read.schema(", ".join(f"{name} string" for name in names))
-    raw = reader.options(**_FOLDER_OPTIONS).csv(folder.path)
-    # Lines are split at the line feed, which leaves quoted line breaks alone but a carriage return in the last cell.
-    cells = F.expr(r"transform(_raw, (cell, at) -> if(at = _last, regexp_replace(cell, '\r\\z', ''), cell))")
-    last = F.coalesce(*(F.when(F.isnotnull(name), place) for place, name in reversed(list(enumerate(names)))))
-    lines = materialize(
-        raw.select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("request_key"),
-            F.array(*names).alias("_raw"),
-            last.alias("_last"),
-        )
-        .where(r"NOT (_last <=> 0 AND _raw[0] = '\r')")
-        .select("request_key", F.monotonically_increasing_id().alias("_line"), cells.alias("_cells"))
-    )
-    header = F.transform(F.min_by("_cells", "_line"), lambda name: F.ltrim(name, F.lit("\ufeff")))
-    files = materialize(lines.groupBy("request_key").agg(F.min("_line").alias("_first"), header.alias("header")))
-    if too_wide := files.where(F.isnotnull(F.get("header", max_columns))).first():
-        raise InvalidInputError(f"{too_wide.request_key} has more than {max_columns} columns")
-    records = skew_join(lines, _with_places(files, types), "request_key").where("_line > _first")
-    return _typed(records.withColumn("record_number", F.expr("_line - _first")), types, keep)
+    cells = {"record_number": F.expr("_line - 1L"), "_cells": split_cells("_record")}
+    records = lines.where("_line > 1").withColumns(cells)
+    return typed_records(records, types, keep)
 
 
 def land_folder(folder: Location, feed: str, run_date: date) -> DataFrame:

@@ -1,6 +1,6 @@
 """The warehouse: two dimensions that every load replaces, and six date-partitioned facts that it upserts."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
-from chartlens.core.frames import conform, first_per_key
+from chartlens.core.frames import conform, first_per_key, union_all
 from chartlens.core.scratch import materialize
 from chartlens.core.snapshots import current_rows
 from chartlens.core.storage import Location, read_parquet
@@ -18,9 +18,10 @@ from chartlens.functions.parsing import parse_as
 from chartlens.functions.urls import thumbnail_url
 from chartlens.schemas import TABLES, Layout
 from chartlens.session import run_concurrently
-from chartlens.sources.csv_files import DATED_FILE, column_names, csv_records, current_files, folder_records
+from chartlens.sources.csv_files import DATED_FILE, column_names, csv_records, current_files
 from chartlens.sources.partitioned import DatedTable
 
+ROSTER_FEED = "csv_artist_master"
 ROSTER_COLUMNS = (
     "artist_name_en",
     "agency",
@@ -43,9 +44,10 @@ _SONG_RANKS = Layout(
 _SONG_LIST_FILE = r"^(top|hot)_(\d{4}-\d\d-\d\d)\.csv\z"
 
 _ORIGIN = ("run_date", "file_id", "request_key", "record_number")
-# What every fact row says about its last load: when, from which landed file, and "inserted", "updated" or "kept".
-_LOAD_COLUMNS = "loaded_at timestamp, file_id bigint, outcome string"
+# What every fact row says about its last load: when, from which file, and "inserted", "updated" or "kept".
+_LOAD_COLUMNS = "loaded_at timestamp, file_id bigint, source_file string, outcome string"
 _CREATED = "_CREATED"
+_SEEDED = "_SEEDED"
 # A table without rows gets an empty file under this date, from which any reader learns its columns.
 _NO_DATE = date(1970, 1, 1)
 
@@ -104,10 +106,10 @@ class Fact:
         files = current_files(landed, self.feed, self.file_pattern)
         return self.reader(partial(csv_records, files), self.types, _ORIGIN)
 
-    def records_in_folder(self, folder: Location) -> DataFrame:
-        """Every typed record of a folder's dated files, with its position and its number of ``unreadable_cells``."""
+    def records_of_files(self, source: RecordSource) -> DataFrame:
+        """Every typed record of some files in a folder, with its position and its number of ``unreadable_cells``."""
         origin = [F.lit(None).cast("bigint").alias("file_id"), "request_key", "record_number", "unreadable_cells"]
-        return self.reader(partial(folder_records, folder), self.types, origin)
+        return self.reader(source, self.types, origin)
 
     def records_of_run(self, rows: DataFrame, run_date: date) -> DataFrame:
         """A daily run's own rows as records, as if from one file in the order of their ``row_id``."""
@@ -156,6 +158,13 @@ SONG_RANK_FACT = Fact(
 FACTS = (ARTIST_FACT, COUNTRY_CHART_FACT, DAILY_CHART_FACT, VIDEO_FACT, SHARE_PRICE_FACT, SONG_RANK_FACT)
 
 
+def roster_types(header_names: Iterable[str]) -> dict[str, str]:
+    """The columns of the artist dimension: the usual ones, and any other that a roster file has."""
+    known = {*ROSTER_COLUMNS, "source_file", "loaded_at"}
+    further = {name.lower(): name for name in header_names if name.lower() not in known}
+    return dict.fromkeys([*ROSTER_COLUMNS, *further.values()], "string")
+
+
 def make_readable(table: DatedTable) -> None:
     """See to it that a table has at least one file, even if it has no rows."""
     if not table.days():
@@ -175,15 +184,30 @@ class Warehouse:
         return DatedTable(self.folder / fact.name, f"{columns}, {_LOAD_COLUMNS}")
 
     def prepare(self, fact: Fact, history: Callable[[str], DataFrame] | None = None) -> None:
-        """Create a fact, from the table that ``history`` gives for its name, and finish an interrupted load."""
+        """Create a fact, and finish an interrupted load.
+
+        The first call with a ``history`` adds the rows of the table that it gives for the fact, except for keys that
+        have been loaded by then.
+        """
         table = self.table(fact)
+        table.recover()
+        if history and fact.history and not (table.folder / _SEEDED).exists():
+            current = self._stamped(current_rows(history(fact.history), fact.key).selectExpr(*fact.types))
+            no_file = "bigint(NULL) AS file_id", "string(NULL) AS source_file"
+            rows = current.selectExpr("*", *no_file, "'kept' AS outcome")
+
+            def beneath(stored: DataFrame) -> DataFrame:
+                both = union_all([stored, rows.withColumn("is_history", F.lit(True))])
+                return first_per_key(both, fact.key, F.asc_nulls_first("is_history"))
+
+            if (table.folder / _CREATED).exists():
+                table.rewrite(Calendar.of(history(fact.history)), beneath)
+            else:
+                table.replace(rows, fact.key)
+            (table.folder / _SEEDED).touch()
         if not (table.folder / _CREATED).exists():
-            if history and fact.history:
-                rows = self._stamped(current_rows(history(fact.history), fact.key).selectExpr(*fact.types))
-                table.replace(rows.selectExpr("*", "bigint(NULL) AS file_id", "'kept' AS outcome"), fact.key)
             make_readable(table)
             (table.folder / _CREATED).touch()
-        table.recover()
 
     def load_landed(self, fact: Fact, landed: DataFrame, history: Callable[[str], DataFrame]) -> None:
         """Upsert the current files of a fact's feed that have not been loaded yet. No other file is parsed."""
@@ -202,11 +226,12 @@ class Warehouse:
         news, _ = run_concurrently(spark, parse, lambda: self.prepare(fact, history))
         if news:
             files, records = news
-            run_concurrently(spark, lambda: self.upsert(fact, records, files), lambda: self.quarantine(fact, records))
+            set_aside = partial(self.quarantine, fact, records, files.select("request_key"))
+            run_concurrently(spark, partial(self.upsert, fact, records, files), set_aside)
             files.write.mode("append").parquet(log.path)
 
     def upsert(self, fact: Fact, records: DataFrame, files: DataFrame | None = None) -> DataFrame:
-        """Upsert records into a prepared fact, and return each winner's key, ``request_key`` and ``outcome``.
+        """Upsert records into a prepared fact, and return each winner's key and ``outcome``.
 
         Only dates on which a row changes are rewritten. A row that comes again unchanged keeps its load time, and a
         row from a later landed file is never replaced. ``files`` names those that the records came from, so that a list
@@ -218,7 +243,7 @@ class Warehouse:
             named = records if files is None else files.withColumns(fact.list_of_file())
             lists = named.select(*fact.list_of_file()).dropna().distinct()
         stored = table.read(Calendar.of(records if lists is None else lists))
-        before = stored.selectExpr(*fact.key, f"struct({values} AS row, loaded_at, file_id) AS stored")
+        before = stored.selectExpr(*fact.key, f"struct({values} AS row, loaded_at, file_id, source_file) AS stored")
         compared = materialize(
             self._stamped(fact.winners(records))
             .join(before, list(fact.key), "left")
@@ -228,48 +253,45 @@ class Warehouse:
                 f"if(stored.row <=> {values}, stored.loaded_at, loaded_at) AS loaded_at",
                 "file_id",
                 "if(stored IS NULL, 'inserted', 'updated') AS outcome",
-                "request_key",
-                f"NOT (stored.row <=> {values} AND stored.file_id <=> file_id) AS differs",
+                "request_key AS source_file",
+                f"""stored.row <=> {values} AND stored.file_id <=> file_id AND stored.source_file <=> request_key
+                    AS same""",
             )
         )
-        changed = compared.where("differs").drop("request_key", "differs")
+        changed = compared.where("NOT same").drop("same")
         outdated = changed.select(*fact.key)
         if lists is not None:
             withdrawn = stored.join(lists, lists.columns, "left_semi").join(compared, list(fact.key), "left_anti")
             outdated = outdated.union(withdrawn.select(*fact.key))
         if days := Calendar.of(outdated):
             table.rewrite(days, lambda rows: rows.join(outdated, list(fact.key), "left_anti").unionByName(changed))
-        return compared.select(*fact.key, "request_key", "outcome")
+        return compared.select(*fact.key, "outcome")
 
-    def quarantine(self, fact: Fact, records: DataFrame) -> None:
-        """Set a run's records without a whole key aside, in place of those that their files gave before."""
+    def quarantine(self, fact: Fact, records: DataFrame, sources: DataFrame) -> None:
+        """Set the records without a whole key aside, in place of all that their ``sources`` gave before."""
         keyless = fact.keyless(records)
-        table = DatedTable(self.folder / "quarantine" / fact.name, keyless.schema, "run_date")
-        table.upsert(keyless, ["run_date", "request_key"])
+        DatedTable(self.folder / "quarantine" / fact.name, keyless.schema, "run_date").replace_keys(sources, keyless)
 
     def replace_artists(self, landed: DataFrame) -> DataFrame:
         """Replace ``dim_artist`` with all roster files, taking every column that any of them has, and return it.
 
         Without a roster file the dimension stays as it is, or is created empty.
         """
-        spark, folder = self.folder.spark, self.folder / "dim_artist"
-        files = current_files(landed, "csv_artist_master")
-        known = {*ROSTER_COLUMNS, "source_file", "loaded_at"}
-        further = {name.lower(): name for name in column_names(files) if name.lower() not in known}
-        types = dict.fromkeys([*ROSTER_COLUMNS, *further.values()], "string")
-        records = csv_records(files, types, keep=[F.col("request_key").alias("source_file")])
-        if folder.exists() and landed.where("feed = 'csv_artist_master'").isEmpty():
-            return spark.read.parquet(folder.path)
-        return self._replace(folder, records)
+        folder, files = self.folder / "dim_artist", current_files(landed, ROSTER_FEED)
+        if folder.exists() and landed.where(F.col("feed") == ROSTER_FEED).isEmpty():
+            return folder.spark.read.parquet(folder.path)
+        records = csv_records(files, roster_types(column_names(files)), [F.col("request_key").alias("source_file")])
+        return self.replace_dimension("dim_artist", records)
 
     def replace_tracks(self, tracks: DataFrame) -> DataFrame:
         """Replace ``dim_track`` with the track master, and return it."""
-        return self._replace(self.folder / "dim_track", tracks)
+        return self.replace_dimension("dim_track", tracks)
 
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("loaded_at", F.lit(self.loaded_at))
-
-    def _replace(self, folder: Location, rows: DataFrame) -> DataFrame:
-        stamped = self._stamped(rows)
+    def replace_dimension(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a dimension, its columns included, and return it as stored."""
+        folder, stamped = self.folder / name, self._stamped(rows)
         stamped.write.mode("overwrite").parquet(folder.path)
         return folder.spark.read.schema(stamped.schema).parquet(folder.path)
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("loaded_at", F.lit(self.loaded_at))

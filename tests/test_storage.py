@@ -7,16 +7,17 @@ from types import SimpleNamespace
 
 import pytest
 
-from chartlens.core.scratch import frees_scratch, materialize
+from chartlens.core.scratch import frees_scratch, materialize, release
 from chartlens.core.storage import Location, shared_folder
-from chartlens.errors import InvalidInputError, MissingInputError, SharedFolderError
+from chartlens.errors import MissingInputError, SharedFolderError
 from chartlens.plans.workspace import OPTIONAL_TABLES, Workspace
 from chartlens.session import run_concurrently
-from chartlens.sources.csv_files import csv_records, folder_records
+from chartlens.sources.csv_files import csv_records
+from chartlens.sources.csv_folders import CsvFiles
 from chartlens.sources.document import read_entries, write_document
 from chartlens.sources.partitioned import DatedCsv, DatedTable
-from chartlens.sources.state import SavedDates, SavedTable
-from tests.support import assert_same_rows, csv_file, day, frame, lookup, read_csv
+from chartlens.sources.state import SavedChanges, SavedDates, SavedTable
+from tests.support import assert_same_rows, csv_file, day, frame, lookup, read_csv, read_parquet
 
 NOTES = "id int, note string, snapshot_date date"
 
@@ -44,11 +45,25 @@ def test_csv_cells_survive_and_bind_by_header_whether_landed_or_in_a_folder(spar
 
     for number, file in enumerate(files):
         (tmp_path / f"{number}.csv").write_bytes((file["body"] or "").encode())
-    folder = Location(spark, str(tmp_path))
-    up_to_line_end = {number: (note or "").removesuffix("\r") or None for number, note in expected.items()}
-    assert lookup(folder_records(folder, {"id": "int", "note": "string"}), "id", "note") == up_to_line_end
-    with pytest.raises(InvalidInputError, match="1.csv has more than 2 columns"):
-        folder_records(folder, {"id": "int"}, max_columns=2)
+    in_folder = CsvFiles(Location(spark, str(tmp_path)), [f"{number}.csv" for number in range(len(files))])
+    assert lookup(in_folder.records({"id": "int", "note": "string"}), "id", "note") == expected
+
+
+def test_one_csv_file_is_read_by_many_tasks_even_where_they_start_inside_a_cell(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": 150, "spark.sql.files.openCostInBytes": 1})
+    texts = [*awkward_texts(150), 'looks like\n7,"a record"\n' * 30, *awkward_texts(150)]
+    body = csv_file("", "", [("id", "note"), *enumerate(texts)])["body"] + '-1,bare\r-2,"never closed\n-3,still read'
+    (tmp_path / "big [1].csv").write_bytes(body.encode())
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+    records = CsvFiles(Location(spark, str(tmp_path)), ["big [1].csv"]).records({"id": "int", "note": "string"})
+    assert lookup(records, "id", "note") == {**dict(enumerate(texts)), -1: "bare", -2: "never closed", -3: "still read"}
+
+
+def test_a_csv_file_may_have_any_width_and_its_own_header_names(spark, tmp_path):
+    header = [*(f"extra_{number}" if number % 7 else "" for number in range(200)), "number", "note"]
+    (tmp_path / "wide.csv").write_text(csv_file("", "", [header, [*["x"] * 200, 77, "last"]])["body"])
+    files = CsvFiles(Location(spark, str(tmp_path)), ["wide.csv"], {"number": "id"})
+    assert lookup(files.records({"id": "int", "note": "string"}), "id", "note") == {77: "last"}
 
 
 def test_dated_csv_reads_back_exactly_in_spark_and_elsewhere(spark, tmp_path):
@@ -183,3 +198,29 @@ def test_an_edition_expires_once_no_kept_run_reads_it(spark, tmp_path):
     assert lookup(dates.read_dates(dates.index(before=day(4))), "snapshot_date", "id") == {day(1): 1, day(2): 3}
     assert [Path(edition.path).stem for edition in masters.expired(keep_runs=1)] == [str(day(1)), str(day(2))]
     assert [Path(edition.path).stem for edition in dates.expired(keep_runs=1)] == [str(day(2))]
+
+
+def test_editions_hold_only_changed_rows_and_each_still_reads_whole(spark, tmp_path):
+    table = SavedChanges(Location(spark, str(tmp_path)), "id int, note string", ["id"], max_chain=3)
+    states = [{1: "a", 2: "b", 3: None}, {1: "a", 2: "c", 3: None}, {1: "a", 3: None, 4: "d"}, {1: "a", 2: "back"}]
+    editions = [None]
+    for number, state in enumerate(states, start=1):
+        editions.append(table.save_differences(frame(spark, table.schema, state.items()), editions[-1], day(number)))
+    assert [len(read_parquet(Path(edition.path))) for edition in editions[1:]] == [3, 1, 2, 2]
+    assert [lookup(table.newest(before=day(number + 2)), "id", "note") for number in range(4)] == states
+    assert table.expired(keep_runs=1) == [] and table.expired(keep_runs=0) == editions[1:4]
+
+
+def test_a_loop_can_release_its_own_scratch_tables_but_not_its_input(spark):
+    given = materialize(spark.range(3))
+
+    @frees_scratch
+    def step(rows):
+        first = materialize(rows)
+        files, second = first.inputFiles(), materialize(first)
+        release(first)
+        release(rows)
+        assert not any(Location(spark, file).exists() for file in files)
+        return second
+
+    assert step(given).count() == given.count() == 3

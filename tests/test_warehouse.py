@@ -4,6 +4,7 @@ import pytest
 
 from chartlens.errors import InvalidInputError, MissingInputError
 from chartlens.plans import warehouse
+from chartlens.sources.catalog import follow_warehouse
 from chartlens.sources.warehouse import FACTS
 from tests.support import assert_same_rows, csv_file, data_files, day, lookup, read_parquet, write_tables
 
@@ -192,3 +193,44 @@ def test_folders_load_with_an_account_of_every_file_and_record(spark, tmp_path):
     written = data_files(output / "fact_artist_daily")
     assert_same_rows(warehouse.load_csv_folders(spark, inbox, output).collect(), expected)
     assert data_files(output / "fact_artist_daily") == written
+
+
+def test_a_reader_that_is_already_open_follows_loads_which_register_only_new_dates(spark, tmp_path, monkeypatch):
+    first = snapshot_file(1, "1.csv", (day(1), "North", "A", 5), (day(2), "North", "A", 6))
+    data, schemas = write_tables(tmp_path / "data", landed_files=[first]), ("open_tables", "open_views")
+    warehouse.warehouse_load(spark, data, tmp_path, *schemas)
+    reader = spark.newSession()
+
+    def shown():
+        return lookup(reader.table("open_views.v_agency_power_daily"), "snapshot_date", "youtube_subscribers")
+
+    assert shown() == {day(1): 5, day(2): 6}
+    follow_warehouse(reader, "open_tables")
+    assert shown() == {day(1): 5, day(2): 6}
+
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda statement: statements.append(statement) or run(statement))
+    later = snapshot_file(2, "3.csv", (day(1), "North", "A", 7), (day(3), "North", "A", 8))
+    warehouse.load_artist_fact(spark, write_tables(tmp_path / "data", landed_files=[later]), tmp_path)
+    assert shown() == {day(1): 7, day(2): 6, day(3): 8}
+    [change] = [statement for statement in statements if not statement.startswith("SHOW")]
+    assert change.endswith(f"ADD IF NOT EXISTS PARTITION (snapshot_date='{day(3)}')")
+
+
+def test_history_is_added_beneath_what_a_folder_load_brought_first(spark, tmp_path):
+    (tmp_path / "inbox" / "csv_artist_daily").mkdir(parents=True)
+    loaded_first = snapshot_file(1, "1.csv", (day(1), "North", "A", 9))
+    (tmp_path / "inbox" / "csv_artist_daily" / "1.csv").write_text(loaded_first["body"])
+    warehouse.load_csv_folders(spark, tmp_path / "inbox", tmp_path)
+    history = [snapshot("A", 1), snapshot("B", 2), snapshot("C", 3, number=2)]
+    data = write_tables(tmp_path / "data", artist_daily=history, landed_files=[snapshot_file(1, "2.csv")])
+    fact = lookup(warehouse.load_artist_fact(spark, data, tmp_path), "artist_name", "youtube_subscribers", "outcome")
+    assert fact == {"A": (9, "inserted"), "B": (2, "kept"), "C": (3, "kept")}
+
+
+def test_a_file_that_lands_corrected_on_a_later_day_clears_its_rejects(spark, tmp_path):
+    faulty = [snapshot_file(number, f"{number}.csv", ("soon", "North", f"A{number}", 1)) for number in (1, 2)]
+    corrected = snapshot_file(3, "1.csv", (day(1), "North", "A1", 1)) | {"run_date": day(2)}
+    for landed in (faulty, [corrected]):
+        warehouse.load_artist_fact(spark, write_tables(tmp_path / "data", landed_files=landed), tmp_path)
+    assert [row["artist_name"] for row in read_parquet(tmp_path / "quarantine")] == ["A2"]
