@@ -136,22 +136,6 @@ def alerts(artist_days: DataFrame, rules: AlertRules = ALERTS) -> DataFrame:
     return measured.select("snapshot_date", "artist_name", F.inline(checks)).dropna(subset="alert")
 
 
-def record_highs(artist_days: DataFrame, rules: AlertRules = ALERTS) -> DataFrame:
-    """The days on which an artist has more subscribers than ever, with the ``milestone`` if that is a new level.
-
-    The first reading is a record but no milestone, and regaining a level is neither.
-    """
-    readings = artist_days.dropna(subset="youtube_subscribers").select(
-        "artist_name",
-        "snapshot_date",
-        _whole_steps(F.col("youtube_subscribers"), rules).alias("milestone"),
-        F.col("youtube_subscribers").alias("subscribers"),
-        F.max("youtube_subscribers").over(_earlier_days()).alias("previous_best"),
-    )
-    records = readings.where("previous_best IS NULL OR subscribers > previous_best")
-    return records.withColumn("milestone", F.expr("if(milestone > 0 AND milestone > previous_best, milestone, NULL)"))
-
-
 def attention_spikes(artist_days: DataFrame, promotions: DataFrame, rules: AlertRules = ALERTS) -> DataFrame:
     """Page-view surges, each with the artist's last ``promoted_on`` date and whether it came without a recent one.
 

@@ -1,17 +1,19 @@
 """The artist index, carried forward by a stream of ranked days."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
+from chartlens.core.frames import union_all
 from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.core.storage import read_parquet
 from chartlens.operators import artist_index
-from chartlens.plans.artist_index import RANKED_DAY, score_pool
+from chartlens.operators.artist_index import RANKED_DAY
+from chartlens.plans.artist_index import score_pool
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import INDEX, IndexRules
 from chartlens.sources.state import SavedTable
 from chartlens.streaming.runner import catch_up, read_stream
+from chartlens.streaming.state import index_moves
 
 _CHANGE = "as_of date, artist_name string, change string, pool_rank int"
 
@@ -19,24 +21,19 @@ _CHANGE = "as_of date, artist_name string, change string, pool_rank int"
 def follow_rankings(work: Workspace, ranked_days: DataFrame, rules: IndexRules = INDEX) -> DataFrame:
     """Apply a stream of whole ranked days to the index, and return the log of all entries and exits so far.
 
-    The members are the state between batches. A day at or before theirs is ignored. A batch writes its part of the
-    log before it saves the members, so one that is replayed either rewrites that part or finds nothing new.
+    The members are kept in Spark's state store, and a day at or before theirs is ignored. Each batch has its own part
+    of the log, which a replay writes afresh. A dropped member may rank anywhere, so the whole days pass by beside the
+    moves.
     """
-    members = SavedTable(work.output / "live_index_members", "as_of date, artist_name string")
-    log = work.output / "live_index_log"
+    log, ranks = work.output / "live_index_log", ranked_days.select("as_of", "artist_name", "pool_rank")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = members.newest()
-        if previous is not None:
-            batch = batch.where(F.col("as_of") > previous.agg(F.max("as_of")).scalar())
-        if batch.isEmpty():
-            return
-        lists = materialize(artist_index.member_lists(batch, previous, rules))
-        changes = artist_index.announcements(batch, lists).distinct()
-        changes.write.mode("overwrite").parquet((log / f"batch={batch_id}").path)
-        members.save(lists.orderBy(F.desc("as_of")).limit(1).selectExpr("as_of", "explode(members) AS artist_name"))
-
-    catch_up(work, "live_index", ranked_days, apply)
+        rows = materialize(batch)
+        unranked = rows.dropna(subset="change").drop("pool_rank")
+        moves = artist_index.with_pool_ranks(unranked, rows.where("change IS NULL"))
+        moves.write.mode("overwrite").parquet((log / f"batch={batch_id}").path)
+
+    catch_up(work, "live_index", union_all([index_moves(ranks, rules), ranks]), apply)
     return read_parquet(log, _CHANGE).drop("batch")
 
 

@@ -1,20 +1,18 @@
 """Streams that keep artists' and channels' figures current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from chartlens.core.calendar import Calendar
-from chartlens.core.frames import union_all
-from chartlens.core.scratch import frees_scratch
-from chartlens.operators import feeds, metrics
+from chartlens.core.scratch import frees_scratch, materialize
+from chartlens.operators import feeds
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import ALERTS, AlertRules
 from chartlens.schemas import TABLES
 from chartlens.session import run_concurrently
 from chartlens.sources import responses
-from chartlens.sources.partitioned import BucketedTable, DatedTable
+from chartlens.sources.partitioned import DatedTable
+from chartlens.sources.state import SavedChanges
 from chartlens.streaming.runner import catch_up, quarantine, table_stream
+from chartlens.streaming.state import milestone_changes
 
 _CHANNEL_STATS = """
     snapshot_date date, youtube_channel_id string, channel_title string, subscribers bigint, total_views bigint,
@@ -80,36 +78,15 @@ def stream_subscriber_milestones(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = 16,
     rules: AlertRules = ALERTS,
 ) -> DataFrame:
     """Announce when an artist first reaches a new million of subscribers, and retract it if a correction says so.
 
-    The state is every artist's record highs, milestones among them, in ``buckets`` by artist. A batch changes nothing
-    for other artists or before its earliest date, so it reads only later readings and rewrites only its own buckets.
+    Each artist's readings are kept in Spark's state store. A batch writes only the milestones that it adds, revises or
+    retracts, as the next edition of the stored table.
     """
     work = Workspace(spark, data_dir, output_dir)
-    stream = table_stream(work, "artist_daily", files_per_batch).select(
-        "row_id", "snapshot_date", "artist_name", "youtube_subscribers"
-    )
-    readings = DatedTable(work.output / "subscriber_readings", stream.schema)
-    columns = StructType.fromDDL(_MILESTONE)
-    highs = BucketedTable(work.output / "subscriber_milestones", columns, ["artist_name"], buckets)
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        first = min(Calendar.of(batch), default=None)
-        if first is None:
-            return
-        readings.upsert_versions(batch, ["snapshot_date", "artist_name"], "row_id")
-        artists = highs.bucketed(batch.select("artist_name").distinct())
-
-        def revise(stored: DataFrame) -> DataFrame:
-            settled = stored.where(F.col("snapshot_date") < first).selectExpr("*", "subscribers AS youtube_subscribers")
-            series = union_all([settled, readings.read(day for day in readings.days() if day >= first)])
-            revised = metrics.record_highs(series.join(artists.drop("bucket"), "artist_name", "left_semi"), rules)
-            return stored.join(artists, "artist_name", "left_anti").unionByName(highs.bucketed(revised))
-
-        highs.rewrite(highs.parts_of(artists), revise)
-
-    catch_up(work, "subscriber_milestones", stream, apply)
-    return highs.read().dropna(subset="milestone").drop("bucket")
+    changes = milestone_changes(table_stream(work, "artist_daily", files_per_batch), rules.milestone_step)
+    saved = SavedChanges(work.output / "state" / "subscriber_milestones", _MILESTONE, ["artist_name", "snapshot_date"])
+    catch_up(work, "milestone_changes", changes, lambda batch, _: saved.save_changes(materialize(batch)))
+    return saved.rows()

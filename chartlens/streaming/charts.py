@@ -10,7 +10,8 @@ from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.operators import charts, identity
 from chartlens.plans.workspace import Workspace
 from chartlens.schemas import CHART_TABLES, TABLES
-from chartlens.sources.partitioned import BucketedTable, DatedTable
+from chartlens.sources.partitioned import DatedTable
+from chartlens.sources.state import SavedChanges
 from chartlens.streaming.runner import catch_up, table_stream
 
 _SHARE = "window_end date, country string, agency string, charted_rows bigint, share_pct double"
@@ -49,26 +50,22 @@ def stream_agency_chart_share(
 
 @frees_scratch
 def stream_new_chart_artists(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    buckets: int = 16,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep a register of charting artist IDs that nobody has matched yet, as a source of pool candidates.
 
     The stream's state and the stored register cover every ID. Matched ones are left out on reading, so an ID leaves
-    the list as soon as it is matched, and comes back with its whole record if the match is undone. The register is
-    stored in ``buckets`` by ID, and a batch rewrites only those of the IDs that it changed.
+    the list as soon as it is matched, and comes back with its whole record if the match is undone. A batch writes
+    only the records of its own IDs, as the next edition of the register.
     """
     work = Workspace(spark, data_dir, output_dir)
     rows = charts.chart_rows(*(table_stream(work, name, files_per_batch) for name in CHART_TABLES))
     records = identity.chart_records(rows)
     key = ["platform", "external_artist_id"]
-    register = BucketedTable(work.output / "artist_register", records.schema, key, buckets)
+    register = SavedChanges(work.output / "state" / "artist_register", records.schema.toDDL(), key)
 
     def apply(changed: DataFrame, _batch_id: int) -> None:
-        register.upsert(materialize(register.bucketed(changed)), key)
+        register.save_changes(materialize(changed.withColumn("is_removed", F.lit(False))))
 
-    catch_up(work, "artist_register", records, apply, mode="update")
-    return identity.unmatched(register.read().drop("bucket"), work.table("artist_crosswalk"), work.table("artists"))
+    catch_up(work, "register_changes", records, apply, mode="update")
+    return identity.unmatched(register.rows(), work.table("artist_crosswalk"), work.table("artists"))

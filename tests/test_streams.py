@@ -7,8 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from chartlens.core.storage import Location
 from chartlens.definitions import sql_for
-from chartlens.plans.artist_index import RANKED_DAY
+from chartlens.operators.artist_index import RANKED_DAY
 from chartlens.plans.workspace import Workspace
+from chartlens.rules import IndexRules
 from chartlens.schemas import CHART_TABLES
 from chartlens.streaming import artist_index, audience, charts, runner
 from tests.awkward_data import awkward_tables
@@ -20,6 +21,7 @@ from tests.support import (
     frame,
     lookup,
     read_parquet,
+    response,
     sql_rows,
     write_tables,
 )
@@ -93,19 +95,79 @@ def test_a_correction_retracts_a_milestone_and_leaves_earlier_ones(spark, tmp_pa
         (charts.stream_new_chart_artists, "line_chart", "artist_register"),
     ],
 )
-def test_a_batch_of_one_row_rewrites_one_bucket(spark, tmp_path, job, table, state):
-    def row(artist, number):
-        return reading(number, number * 1_000_000, number) | dict.fromkeys(
-            ["artist_name", "line_artist_id"], str(artist)
-        )
-
-    job(
-        spark, write_tables(tmp_path / "data", **{table: [row(artist, 1) for artist in range(40)]}), tmp_path, buckets=4
+def test_a_batch_writes_only_the_artists_that_it_changes(spark, tmp_path, job, table, state):
+    def row(artist, number, subscribers):
+        return reading(number, subscribers, number) | dict.fromkeys(["artist_name", "line_artist_id"], str(artist))
+
+    job(spark, write_tables(tmp_path / "data", **{table: [row(artist, 1, 10) for artist in range(40)]}), tmp_path)
+    before = data_files(tmp_path / "state" / state)
+    uneventful = [row(artist, 2, 20) | {"line_artist_id": None} for artist in range(1, 40)]
+    job(spark, write_tables(tmp_path / "data", **{table: [row(0, 2, 1_000_000), *uneventful]}), tmp_path)
+    assert spark.read.parquet(*map(str, data_files(tmp_path / "state" / state) - before)).count() == 1
+
+
+def test_channel_figures_come_from_the_last_good_response_whatever_the_order_of_arrival(spark, tmp_path):
+    def stats(file_id, subscribers, **columns):
+        counters = {"subscriberCount": subscribers, "viewCount": "x"}
+        item = {"id": "UC1", "snippet": {"title": "A"}, "statistics": counters}
+        return response("channel_stats", "batch", {"items": [item, {"id": ""}]}, file_id=file_id, **columns)
+
+    write_tables(tmp_path / "data", landed_files=[stats(2, "20"), stats(3, "30", http_status=500)])
+    data = write_tables(tmp_path / "data", landed_files=[stats(1, "10"), stats(4, "40", run_date=day(2))])
+    assert_same_rows(
+        audience.stream_channel_stats(spark, data, files_per_batch=1).collect(),
+        [(day(1), "UC1", "A", 20, None, None, None), (day(2), "UC1", "A", 40, None, None, None)],
+    )
+
+
+def test_a_corrected_place_moves_from_one_agencys_rolling_share_to_anothers(spark, tmp_path):
+    def place(number, rank, agency, row_id):
+        issue = {"snapshot_date": day(number), "chart_id": "c", "country": "jp"}
+        return {**issue, "chart_rank": rank, "agency": agency, "row_id": row_id}
+
+    write_tables(tmp_path / "data", apple_chart=[place(1, 1, "North", 1), place(1, 2, "North", 2)])
+    later = [place(1, 2, "South", 3), place(2, 1, "South", 4), place(2, 2, "South", 5)]
+    data = write_tables(tmp_path / "data", apple_chart=later)
+    assert_same_rows(
+        charts.stream_agency_chart_share(spark, data, files_per_batch=1, window_days=2).drop("country").collect(),
+        [
+            *[(day(1), "North", 1, 50.0), (day(1), "South", 1, 50.0)],
+            *[(day(2), "North", 1, 25.0), (day(2), "South", 3, 75.0), (day(3), "South", 2, 100.0)],
+        ],
+    )
+
+
+def test_the_register_keeps_the_whole_record_of_each_unmatched_id(spark, tmp_path):
+    def place(artist_id, number, rank, name):
+        dates = {"snapshot_date": day(number), "chart_date": day(number - 1)}
+        return {**dates, "line_artist_id": artist_id, "chart_rank": rank, "artist_name_local": name}
+
+    matched = {"platform": "line", "external_artist_id": "known", "artist_name_en": "A", "match_status": "candidate"}
+    rows = [place("new", 5, 9, None), place("new", 3, 4, "Nova"), place("known", 3, 1, "A"), place(None, 3, 2, "?")]
+    write_tables(tmp_path / "data", line_chart=rows, artist_crosswalk=[matched])
+    data = write_tables(tmp_path / "data", line_chart=[place("new", 2, 7, "Early spelling")])
+    register = charts.stream_new_chart_artists(spark, data, files_per_batch=1)
+    assert_same_rows(register.collect(), [("line", "new", "Nova", day(1), day(4), 4)])
+
+
+def test_the_index_stream_keeps_members_until_they_fall_out_and_fills_vacancies_from_the_top(spark, tmp_path):
+    feed, work = Location(spark, str(tmp_path / "feed")), Workspace(spark, tmp_path, tmp_path)
+    for batch in ({1: "ABCD", 2: "CABD"}, {2: "DCBA", 3: "CDBA", 4: "ADC"}):
+        rows = [
+            {"as_of": day(number), "artist_name": name, "pool_rank": rank}
+            for number, ranking in batch.items()
+            for rank, name in enumerate(ranking, start=1)
+        ]
+        frame(spark, RANKED_DAY, rows).write.mode("append").parquet(feed.path)
+        log = artist_index.follow_rankings(work, runner.read_stream(feed, RANKED_DAY), IndexRules(size=2, stay_rank=3))
+    assert_same_rows(
+        log.collect(),
+        [
+            *[(day(1), "A", "entered", 1), (day(1), "B", "entered", 2)],
+            *[(day(3), "C", "entered", 1), (day(3), "A", "dropped", 4)],
+            *[(day(4), "A", "entered", 1), (day(4), "B", "dropped", None)],
+        ],
     )
-    before = data_files(tmp_path / state)
-    job(spark, write_tables(tmp_path / "data", **{table: [row(0, 2)]}), tmp_path)
-    after = data_files(tmp_path / state)
-    assert len(before) == len(after) == 4 and len(after - before) == 1
 
 
 def test_the_index_stream_ignores_old_days_and_survives_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
