@@ -39,11 +39,11 @@ def merged_sightings(seen: DataFrame, *per: Column | str) -> DataFrame:
     )
 
 
-def observed_ids(seen: DataFrame, entity: str) -> DataFrame:
-    """Every ``artist`` or ``track`` ID among some :func:`sightings`, with its date range and latest names."""
+def observed_ids(seen: DataFrame, entity: str, *per: str) -> DataFrame:
+    """Each ``artist`` or ``track`` ID among :func:`sightings`, with dates and latest names, overall or per period."""
     identified = seen.withColumnRenamed(f"external_{entity}_id", "external_id").dropna(subset="external_id")
     title = _latest("track_name") if entity == "track" else F.lit(None).cast("string")
-    return identified.groupBy(F.lit(entity).alias("entity"), "platform", "external_id").agg(
+    return identified.groupBy(F.lit(entity).alias("entity"), "platform", "external_id", *per).agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         _latest("artist_name_local").alias("observed_artist_name"),

@@ -1,21 +1,32 @@
 """Jobs that keep the master tables up to date: the two crosswalks, the track master and all images.
 
-Each ``update_...`` step saves a new edition of its table under ``state/``, which later steps and runs then read.
+Each ``update_...`` step saves the rows that it changes as a new edition under ``state/``, for later steps and runs.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlens.core.calendar import Calendar
 from chartlens.core.frames import union_all
 from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.errors import InvalidInputError
-from chartlens.operators import identity, media, tracks, videos
+from chartlens.operators import identity, master_log, media, tracks, videos
+from chartlens.operators.master_log import NAMES, STATES
+from chartlens.plans.inventory import DoneDays, take_inventory
 from chartlens.plans.workspace import Workspace
-from chartlens.schemas import GROWN_MASTERS, MASTER_TABLES, TABLES
+from chartlens.schemas import CHART_TABLES, GROWN_MASTERS, MASTER_KEYS, MASTER_TABLES, TABLES
 from chartlens.session import run_concurrently
+from chartlens.sources.partitioned import DatedTable
 
 _ENTITIES = ("artist", "track")
 
 
+def _check_among(table: str, tables: tuple[str, ...]) -> None:
+    if table not in tables:
+        raise InvalidInputError(f"{table} is none of the master tables {', '.join(tables)}")
+
+
 def _suggestions(work: Workspace, seen: DataFrame) -> DataFrame:
     return identity.suggest_owners(identity.observed_ids(seen, "artist"), work.current("artists"))
 
@@ -204,12 +215,69 @@ def enrich_agency_logos(spark: SparkSession, data_dir: str, output_dir: str | No
 @frees_scratch
 def adopt_edited_master(spark: SparkSession, data_dir: str, output_dir: str, table: str, edited: str) -> DataFrame:
     """Make a hand-edited Parquet copy of a master table the edition that later jobs and daily runs start from."""
-    if table not in MASTER_TABLES:
-        raise InvalidInputError(f"{table} is none of the master tables {', '.join(MASTER_TABLES)}")
-    rows = spark.read.parquet(str(edited))
-    # An act may have several roster lines, so a line is known by its row ID.
-    key = ("row_id",) if table == "artists" else TABLES[table].key
+    _check_among(table, MASTER_TABLES)
+    rows, key = spark.read.parquet(str(edited)), MASTER_KEYS[table]
     is_faulty = " OR ".join(["count > 1", *(f"{name} IS NULL" for name in key)])
     if not rows.groupBy(*key).count().where(is_faulty).isEmpty():
         raise InvalidInputError(f"the edited {table} has a missing or repeated {', '.join(key)}")
     return Workspace(spark, data_dir, output_dir).save_master(table, rows.select(*TABLES[table].types))
+
+
+@frees_scratch
+def saved_master(
+    spark: SparkSession, data_dir: str, output_dir: str, table: str, as_of: date | None = None
+) -> DataFrame:
+    """Read a whole master table as it stands, or as the daily runs up to a date left it."""
+    _check_among(table, MASTER_TABLES)
+    work = Workspace(spark, data_dir, output_dir, optional=GROWN_MASTERS)
+    work.run_date = as_of and as_of + timedelta(days=1)
+    return work.table(table)
+
+
+def _master_log(work: Workspace) -> DatedTable:
+    return DatedTable(work.output / "master_log", STATES.ddl, "valid_from")
+
+
+def _log_days(work: Workspace, earlier: Calendar, days: Calendar) -> None:
+    """Derive some days of the log from their own chart rows and from the log of all ``earlier`` days."""
+    log, name_log = _master_log(work), DatedTable(work.output / "state" / "name_log", NAMES.ddl, "valid_from")
+    standing_names = master_log.newest(name_log.read(earlier), NAMES)
+    names = materialize(master_log.name_changes(work.entries().where(days.contains()), standing_names, min(days)))
+
+    def log_states() -> None:
+        standing, roster = materialize(master_log.newest(log.read(earlier), STATES)), work.current("artists")
+        changes = master_log.state_changes(names.unionByName(standing_names), standing, roster, min(days))
+        log.synchronize(materialize(changes), days)
+
+    run_concurrently(work.spark, log_states, lambda: name_log.synchronize(names, days))
+
+
+@frees_scratch
+def master_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_day: date = date.max
+) -> DataFrame:
+    """Replay the daily upkeep of both crosswalks and the track master as a dated log, and list every version in it.
+
+    The masters start empty. A run adds the chart dates up to ``last_day`` that the stored log lacks, and writes for
+    each only the entries that it changes. If rows have landed for a logged date, the log is derived again from there.
+    """
+    work = Workspace(spark, data_dir, output_dir)
+    done, stocks = DoneDays(work, "master_log"), take_inventory(work, tables=CHART_TABLES).values()
+    last_day = max([last_day, *done.days])
+    days = Calendar(day for stock in stocks for day in stock.days if day <= last_day)
+    inputs = {day: [stock.version(day) for stock in stocks] for day in days}
+    if start := min(done.outdated(inputs), default=None):
+        earlier = Calendar(day for day in done.days if day < start)
+        _log_days(work, earlier, Calendar(day for day in [*days, *done.days] if day >= start))
+        done.confirm(inputs)
+    versions = master_log.with_valid_to(_master_log(work).read(done.days), STATES.key)
+    return versions.select(*STATES.key, "valid_from", "valid_to", "artist_name_en", "track_name", "status")
+
+
+@frees_scratch
+def logged_master(spark: SparkSession, data_dir: str, output_dir: str, table: str, as_of: date) -> DataFrame:
+    """Read a master's entries, with their owners and statuses, from the log of ``master_history`` as of a date."""
+    _check_among(table, GROWN_MASTERS)
+    work = Workspace(spark, data_dir, output_dir)
+    log = _master_log(work).read(day for day in DoneDays(work, "master_log").days if day <= as_of)
+    return master_log.newest(log.where(log["master"] == table), STATES).select(*STATES.types).drop("master")
