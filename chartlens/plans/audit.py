@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartlens.core.frames import union_all
 from chartlens.core.scratch import frees_scratch
@@ -19,16 +18,9 @@ def _audit_history(datasets: Mapping[str, DataFrame]) -> DataFrame:
     return audit.completeness(delivered, audit.every_day(delivered), list(datasets))
 
 
-def publish_audit(work: Workspace, day: date) -> None:
-    """Write one day's counts per dataset, each beside its warning if it has one."""
-    datasets = {
-        name: work.table(name).where(
-            F.col("snapshot_date") <= day if name == "weekly_chart" else F.col("snapshot_date") == day
-        )
-        for name in SNAPSHOT_TABLES
-    }
-    due = literal_rows(work.spark, [(day,)], "audit_date date")
-    counts = audit.completeness(audit.deliveries(datasets), due, list(datasets))
+def publish_audit(work: Workspace, day: date, delivered: DataFrame) -> None:
+    """Write what each dataset has ``delivered`` for one day, each beside its warning if it has one."""
+    counts = audit.completeness(delivered, literal_rows(work.spark, [(day,)], "audit_date date"), list(SNAPSHOT_TABLES))
     work.write_dated_csv("audit", audit.with_warning(counts), "audit_date", order=["dataset"])
 
 

@@ -22,7 +22,8 @@ from chartlens.operators import identity
 from chartlens.plans import collection, masters
 from chartlens.plans.artist_index import publish_index
 from chartlens.plans.audit import publish_audit
-from chartlens.plans.day_workspace import DayWorkspace, take_inventory
+from chartlens.plans.day_workspace import DayWorkspace, without_copies
+from chartlens.plans.inventory import take_inventory
 from chartlens.plans.report import publish_report
 from chartlens.plans.songs import publish_song_lists
 from chartlens.plans.workspace import Workspace
@@ -77,7 +78,7 @@ class DailyRun:
             )
             self._together(report=lambda: publish_report(work, today, song_lists))
         finally:
-            self._together(audit=lambda: publish_audit(work, work.run_date))
+            self._together(audit=lambda: publish_audit(work, work.run_date, work.deliveries()))
             self._write_statuses()
         entries = [_list_entries(name, rows, "song_rank", "track_id") for name, rows in (song_lists or {}).items()]
         return entries if members is None else [*entries, _list_entries("index", members, "index_rank", "artist_name")]
@@ -170,7 +171,7 @@ def archive_collected_rows(spark: SparkSession, data_dir: str, output_dir: str)
     def archive(name: str) -> DataFrame:
         revised = collected.revised_days(name).contains()
         archived = stored.table(name).where(revised)
-        rows = materialize(collected.table(name).where(revised).join(archived, "row_id", "left_anti"))
+        rows = materialize(without_copies(collected.table(name).where(revised), archived, name))
         rows.write.mode("append").parquet((stored.data / f"{name}.parquet").path)
         return rows.selectExpr(f"'{name}' AS dataset", "count(*) AS appended")
 

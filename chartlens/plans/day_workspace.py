@@ -4,73 +4,40 @@ import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, time
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
 from chartlens.core.frames import conform, union_all
 from chartlens.core.ranking import number_rows
-from chartlens.operators import identity
+from chartlens.core.storage import literal_rows
+from chartlens.operators import audit, identity
+from chartlens.plans.inventory import Inventory
 from chartlens.plans.workspace import Workspace
 from chartlens.schemas import CHART_TABLES, GROWN_MASTERS, ISSUE_KEY, SNAPSHOT_TABLES, TABLES
 from chartlens.sources.partitioned import DatedTable
-from chartlens.sources.state import SavedDates, SavedTable
+from chartlens.sources.state import SavedDates
 
-_INVENTORY = "dataset string, snapshot_date date, row_count bigint, last_row_id bigint"
 
+def without_copies(rows: DataFrame, others: DataFrame, table: str) -> DataFrame:
+    """The rows of a snapshot table that are not among the others.
 
-class Inventory(NamedTuple):
-    """The rows per date of one snapshot table in the data folder, and its greatest ``row_id``."""
-
-    row_counts: dict[date, int]
-    last_row_id: int | None
-
-
-def _by_table(rows: DataFrame) -> dict[str, Inventory]:
-    dates = defaultdict(list)
-    for row in rows.collect():
-        dates[row.dataset].append(row)
-    return {
-        name: Inventory(
-            {row.snapshot_date: row.row_count for row in dates[name]},
-            max((row.last_row_id for row in dates[name]), default=None),
-        )
-        for name in SNAPSHOT_TABLES
-    }
-
-
-def take_inventory(work: Workspace, run_date: date | None = None) -> dict[str, Inventory]:
-    """Bring the saved inventory of the snapshot tables up to date, and return it.
-
-    Only rows above the last greatest ``row_id`` are read; Parquet's statistics skip the rest. The tables' sizes, which
-    cost only their footers, then show whether anything else has changed, and if so all rows are counted afresh.
+    Runs and the data folder number their rows apart from each other, so the ``row_id`` alone does not identify one.
     """
-    saved = SavedTable(work.output / "state" / "inventory", _INVENTORY)
-
-    def updated(known: DataFrame) -> dict[str, Inventory]:
-        arrivals = [
-            work.table(name)
-            .where(F.lit(True) if stock.last_row_id is None else F.col("row_id") > stock.last_row_id)
-            .selectExpr(f"'{name}' AS dataset", "snapshot_date", "1L AS row_count", "row_id AS last_row_id")
-            for name, stock in _by_table(known).items()
-        ]
-        dates = union_all([known, *arrivals]).groupBy("dataset", "snapshot_date")
-        totals = dates.agg(F.sum("row_count").alias("row_count"), F.max("last_row_id").alias("last_row_id"))
-        return _by_table(saved.read(saved.save(totals, run_date)))
-
-    inventory = updated(saved.rows())
-    sizes = union_all(work.table(name).selectExpr(f"'{name}' AS dataset", "count(*) AS size") for name in inventory)
-    is_whole = all(sum(inventory[name].row_counts.values()) == size for name, size in sizes.collect())
-    return inventory if is_whole else updated(saved.rows().limit(0))
+    same = F.struct("row_id", "landed_at", *TABLES[table].key).alias("_same")
+    known = others.select("snapshot_date", same)
+    return rows.select("*", same).join(known, known.columns, "left_anti").select(rows.columns)
 
 
 class DayWorkspace(Workspace):
     """The tables as one day's run sees them. On a first day only the roster and the landed files need to exist.
 
-    Stored history is never copied. A run saves only the dates it changes, and each date of a snapshot table is read
-    from the newest edition that has it, or else from the data folder. To add rows it needs that folder's inventory.
+    Stored history is never copied. A run saves only the dates it changes, as an edition whose rows each have a *role*:
+    ``collected`` by a run, ``stored`` in the data folder, or ``replaced`` by collected ones. Such a date is read from
+    its newest edition. If the data folder has gained rows for it since, they are merged in on reading, ahead of
+    collected rows with their key, and the next edition takes them in. To add rows, a run needs the data folder's
+    inventory.
     """
 
     def __init__(
@@ -85,20 +52,51 @@ class DayWorkspace(Workspace):
         self.run_date = run_date
         self._inventory = inventory
         self._revisions = {name: self._editions(name).index(before=run_date) for name in SNAPSHOT_TABLES}
+        # Per table: the last row ID that was given out, and the version of each date that its edition has taken in.
+        self._notes = {name: self._editions(name).notes(before=run_date) for name in SNAPSHOT_TABLES}
+        self._delivered: dict[str, tuple] = {}
 
     def add_rows(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
         """Add collected rows to a snapshot table as its latest. A collected chart issue replaces the stored one."""
+        if not (days := Calendar([*Calendar.of(rows), *self._outdated_days(name)])):
+            return
+        layout, stock, notes = TABLES[name], self._inventory[name], self._notes[name]
+        last_row_id = max(notes.get("last_row_id", 0), stock.last_row_id or 0)
         arrival = {
-            "row_id": F.col("row_id") + self._last_row_id(name),
+            "row_id": F.col("row_id") + last_row_id,
             "landed_at": F.lit(datetime.combine(self.run_date, time.min, UTC)),
         }
-        added = conform(number_rows(rows, order, "row_id").withColumns(arrival), TABLES[name].types)
-        kept = self.table(name).where(Calendar.of(rows).contains())
-        if name in CHART_TABLES:
-            kept = kept.join(rows.select(*ISSUE_KEY).distinct(), list(ISSUE_KEY), "left_anti")
-        revised = added.unionByName(kept)
-        self._revisions[name] = self._editions(name).save_dates(revised, self.run_date, self._revisions[name])
+        added = conform(number_rows(rows, order, "row_id").withColumns(arrival), layout.types)
+        replaced_together = Window.partitionBy(*(ISSUE_KEY if name in CHART_TABLES else layout.key))
+        is_displaced = F.bool_or(F.isnull("role")).over(replaced_together)
+        role = F.when(F.isnull("role"), "collected").when(is_displaced, "replaced").otherwise(F.col("role"))
+        revised = union_all([added, self._with_roles(name, days)]).withColumn("role", role)
+
+        # The audit's figures are taken while the edition is written, which saves reading it again.
+        audited, written = self._audited_day(name, days), Observation()
+        in_force = Window.partitionBy(*layout.key).orderBy(F.col("role") == "replaced", F.desc("row_id"))
+        is_current = (F.row_number().over(in_force) == 1) & (F.col("role") != "replaced")
+        counts = is_current & (F.col("snapshot_date") == audited)
+        figures = audit.delivery_figures(layout.types, F.col("counts"))
+        observed = revised.withColumn("counts", counts).observe(written, F.max("row_id").alias("last_row_id"), *figures)
+
+        def noted() -> dict:
+            versions = notes.get("versions", {}) | {str(day): stock.version(day) for day in days}
+            return {"last_row_id": max(last_row_id, written.get["last_row_id"]), "versions": versions}
+
+        editions, index = self._editions(name), self._revisions[name]
+        self._revisions[name] = editions.save_dates(observed.drop("counts"), self.run_date, index, noted)
+        self._notes[name] = noted()
         self._tables[name] = self._open(name)
+        if audited in days:
+            self._delivered[name] = (name, audited, *map(written.get.get, audit.DELIVERY_FIGURES))
+
+    def deliveries(self) -> DataFrame:
+        """Each table's ``audit.deliveries`` for the run's date. Only a date that this run has not written is read."""
+        due = {name: self._audited_day(name) for name in SNAPSHOT_TABLES if name not in self._delivered}
+        unseen = {name: self.table(name).where(F.col("snapshot_date") == day) for name, day in due.items() if day}
+        observed = literal_rows(self.spark, list(self._delivered.values()), audit.DELIVERY)
+        return union_all([observed, audit.deliveries(unseen)]) if unseen else observed
 
     def revised_days(self, name: str) -> Calendar:
         """The dates of a snapshot table that runs have changed."""
@@ -108,8 +106,9 @@ class DayWorkspace(Workspace):
         """The sightings in all chart history. They are saved per date and month, and only changed ones are redone."""
         months: dict[date, dict[date, list]] = defaultdict(lambda: defaultdict(list))
         for name in CHART_TABLES:
-            for day, version in sorted({**self._inventory[name].row_counts, **self._revisions[name]}.items()):
-                months[day.replace(day=1)][day].append((name, version))
+            for day in self._days(name):
+                version = name, self._inventory[name].version(day), self._revisions[name].get(day)
+                months[day.replace(day=1)][day].append(version)
 
         def of_days(days: Calendar) -> DataFrame:
             return identity.sightings(self.entries().where(days.contains()), "snapshot_date")
@@ -125,22 +124,51 @@ class DayWorkspace(Workspace):
         return monthly.drop("snapshot_date")
 
     def _editions(self, name: str) -> SavedDates:
-        return SavedDates(self.output / "state" / name, TABLES[name].ddl)
-
-    def _last_row_id(self, name: str) -> int:
-        """Added rows count on from all before them, so the greatest is in the data folder or in the newest edition."""
-        newest = max(self._revisions[name].values(), default=None)
-        index = {day: edition for day, edition in self._revisions[name].items() if edition == newest}
-        added = self._editions(name).read_dates(index).agg(F.max("row_id")).first()[0] if index else 0
-        return max(added, self._inventory[name].last_row_id or 0)
+        return SavedDates(self.output / "state" / name, f"{TABLES[name].ddl}, role string")
+
+    def _days(self, name: str) -> Calendar:
+        return Calendar([*self._inventory[name].days, *self._revisions[name]])
+
+    def _audited_day(self, name: str, new_days: Calendar | tuple = ()) -> date | None:
+        """The run's date if the table has it. The weekly chart is not expected daily, so there it is the newest."""
+        newest = max((day for day in [*self._days(name), *new_days] if day <= self.run_date), default=None)
+        return newest if name == "weekly_chart" or newest == self.run_date else None
+
+    def _outdated_days(self, name: str) -> Calendar:
+        """The revised dates on which the data folder has changed since. Without an inventory that may be any."""
+        if self._inventory is None:
+            return self.revised_days(name)
+        taken_in = self._notes[name].get("versions", {})
+        stock = self._inventory[name]
+        return Calendar(day for day in self._revisions[name] if taken_in.get(str(day)) != stock.version(day))
+
+    def _edition_rows(self, name: str, days: Calendar) -> DataFrame | None:
+        index = {day: self._revisions[name][day] for day in days if day in self._revisions[name]}
+        return self._editions(name).read_dates(index).fillna({"role": "collected"}) if index else None
+
+    def _with_roles(self, name: str, days: Calendar) -> DataFrame:
+        """What runs have collected and replaced on some dates, merged with what the data folder holds now."""
+        stored = self._stored(name).where(days.contains()).withColumn("role", F.lit("stored"))
+        if (saved := self._edition_rows(name, days)) is None:
+            return stored
+        own = saved.where("role != 'stored'")
+        # A collected row replaced all rows of its key, so any other must have landed later.
+        is_overtaken = F.bool_or(F.col("role") == "stored").over(Window.partitionBy(*TABLES[name].key))
+        role = F.when((F.col("role") == "collected") & is_overtaken, "replaced").otherwise(F.col("role"))
+        return without_copies(stored, own, name).unionByName(own).withColumn("role", role)
 
     def _open(self, name: str) -> DataFrame:
         if name == "landed_files":
             return self._stored(name).where(F.col("run_date") <= self.run_date)
         if not self._revisions.get(name):
             return super()._open(name)
-        unrevised = self._stored(name).where(~self.revised_days(name).contains())
-        return unrevised.unionByName(self._editions(name).read_dates(self._revisions[name]))
+        outdated = self._outdated_days(name)
+        revised = [
+            self._edition_rows(name, Calendar(self._revisions[name].keys() - outdated)),
+            self._with_roles(name, outdated) if outdated else None,
+        ]
+        in_force = union_all(rows for rows in revised if rows is not None).where("role != 'replaced'").drop("role")
+        return self._stored(name).where(~self.revised_days(name).contains()).unionByName(in_force)
 
 
 def _up_to_date(

@@ -4,8 +4,10 @@ import json
 
 import pytest
 
+from chartlens.operators import audit
 from chartlens.plans import charts, daily, masters, warehouse
-from chartlens.plans.day_workspace import DayWorkspace, take_inventory
+from chartlens.plans.day_workspace import DayWorkspace
+from chartlens.plans.inventory import take_inventory
 from chartlens.plans.workspace import Workspace
 from tests.awkward_data import RUNS
 from tests.daily_cycle_in_sql import DailyCycleInSql
@@ -13,8 +15,11 @@ from tests.support import (
     assert_same_rows,
     data_files,
     day,
+    frame,
     hashed_id,
+    landed_on,
     lookup,
+    plan_of,
     read_csv,
     read_parquet,
     response,
@@ -41,6 +46,10 @@ def test_a_run_that_was_stopped_and_resumed_equals_the_jobs_done_one_by_one(spar
     saved = Workspace(spark, awkward_dir, tmp_path)
     for name in ("artist_crosswalk", "track_crosswalk", "tracks", "artists"):
         assert_same_rows(saved.table(name).collect(), expected.table(name))
+    editions = sorted((tmp_path / "state" / "track_crosswalk").iterdir())
+    assert 0 < len(read_parquet(editions[-1])) < saved.table("track_crosswalk").count()
+    as_of_first_day = masters.saved_master(spark, awkward_dir, tmp_path, "track_crosswalk", RUNS[0])
+    assert_same_rows(as_of_first_day.collect(), [row.values() for row in read_parquet(editions[0])])
     assert len(read_csv(tmp_path / "top_songs")) == len(read_csv(tmp_path / "hot_songs")) == 40
     assert [row["as_of"] for row in read_csv(tmp_path / "index_changelog")] == [str(run) for run in RUNS]
     assert json.loads((tmp_path / "report.json").read_text(encoding="utf-8"))["meta"]["report_date"] == str(RUNS[1])
@@ -66,8 +75,8 @@ def test_a_day_goes_on_past_a_failed_stage_and_absent_tables(first_day):
     assert lists == {"top": hashed_id("Unit A", "Glow"), "hot": hashed_id("Unit A", "Glow"), "index": "Unit A"}
     failed = {row["stage"]: row["error"] for row in read_csv(output / "stage_status") if row["status"] != "ok"}
     assert failed == {"collect_stock_daily": "MissingInputError: no listed agency has a price"}
-    audit = {row["dataset"]: (row["row_count"], row["warning"]) for row in read_csv(output / "audit")}
-    assert (audit["apple_chart"], audit["line_chart"]) == (("1", ""), ("", "line_chart_missing"))
+    counts = {row["dataset"]: (row["row_count"], row["warning"]) for row in read_csv(output / "audit")}
+    assert (counts["apple_chart"], counts["line_chart"]) == (("1", ""), ("", "line_chart_missing"))
 
 
 def test_a_day_reaches_the_warehouse_and_the_data_folder(spark, first_day, tmp_path):
@@ -111,3 +120,64 @@ def test_later_runs_mine_only_chart_dates_with_new_rows(spark, tmp_path, written
 
     assert run(7, place(1, "right", 13)) == (["a", "b", "right"], [str(day(1))])
     assert run(8, place(3, "low row ID", 1)) == (["a", "b", "low row ID", "right"], [str(day(3))])
+
+
+def test_a_late_row_on_a_collected_date_reaches_the_next_days_crosswalk_and_lists(spark, tmp_path):
+    def chart(number, *titles):
+        results = [{"id": title, "name": title, "artistId": "007", "artistName": "Unit A"} for title in titles]
+        return response("country_chart", "c", {"feed": {"results": results}}, locale="jp", run_date=day(number))
+
+    roster = [{"artist_name_en": "Unit A", "agency": "OTHER", "apple_artist_id": "007"}]
+    landed = [chart(1, "Glow", "Misprint"), chart(2, "Glow")]
+    data = write_only(tmp_path / "data", landed_files=landed, artists=roster)
+    daily.daily_refresh(spark, data, tmp_path, last_day=day(1))
+
+    place = {"snapshot_date": day(1), "chart_id": "c", "country": "jp", "chart_rank": 2, "landed_at": landed_on(2)}
+    correction = {"track_name": "Echo", "apple_artist_id": "008", "artist_name_master": "Unit A", "row_id": 1}
+    write_only(tmp_path / "data", apple_chart=[place | correction])
+    lists = daily.daily_refresh(spark, data, tmp_path, first_day=day(2))
+    top = lookup(lists.where("list_name = 'top'"), "list_rank", "member")
+    assert top == {1: hashed_id("Unit A", "Glow"), 2: hashed_id("Unit A", "Echo")}
+    crosswalk = Workspace(spark, data, tmp_path).table("artist_crosswalk")
+    assert lookup(crosswalk, "external_artist_id", "artist_name_en") == {"007": "Unit A", "008": "Unit A"}
+
+
+def test_late_rows_are_merged_until_an_edition_takes_them_in_and_replaced_rows_stay_away(spark, tmp_path):
+    def place(number, rank, title, **columns):
+        return {"snapshot_date": day(number), "chart_id": "c", "chart_rank": rank, "track_name": title, **columns}
+
+    def run(number, *landed):
+        data = write_tables(tmp_path / "data", apple_chart=landed)
+        return DayWorkspace(spark, data, tmp_path, day(number), take_inventory(Workspace(spark, data, tmp_path)))
+
+    def first_issue(work):
+        return lookup(work.current("apple_chart").where(f"snapshot_date = '{day(1)}'"), "chart_rank", "track_name")
+
+    work = run(1, *(place(1, rank, "stored") for rank in (1, 2, 3)))
+    work.add_rows("apple_chart", frame(spark, "apple_chart", [place(1, 1, "new"), place(1, 2, "new")]), ["chart_rank"])
+    assert first_issue(work) == {1: "new", 2: "new"}
+
+    work = run(2, place(1, 2, "late", row_id=4), place(1, 4, "late", row_id=5))
+    expected = {1: "new", 2: "late", 4: "late"}
+    assert first_issue(work) == expected
+    work.add_rows("apple_chart", frame(spark, "apple_chart", [place(2, 1, "new")]), ["chart_rank"])
+    assert first_issue(run(3)) == expected and "Join" not in plan_of(run(3).table("apple_chart"))
+
+
+def test_the_audit_of_what_a_run_wrote_reads_nothing_and_equals_a_scan(spark, tmp_path):
+    def snapshot(name, subscribers):
+        return {"snapshot_date": day(3), "artist_name": name, "youtube_subscribers": subscribers}
+
+    data = write_tables(tmp_path / "data", artist_daily=[snapshot("A", 1), snapshot("B", 2), snapshot("B", 3)])
+    work = DayWorkspace(spark, data, tmp_path, day(3), take_inventory(Workspace(spark, data, tmp_path)))
+    collected = frame(spark, "artist_daily", [snapshot("A", None), snapshot("C", 4)])
+    work.add_rows("artist_daily", collected, ["artist_name"])
+    issues = [{"snapshot_date": day(number), "chart_id": "w", "chart_rank": 1} for number in (-6, 1, 1, 8)]
+    work.add_rows("weekly_chart", frame(spark, "weekly_chart", issues), ["row_id"])
+
+    observed = work.deliveries()
+    assert observed.inputFiles() == []
+    expected = [("artist_daily", day(3), 3, 2, 0, 0), ("weekly_chart", day(1), 1, None, None, None)]
+    assert_same_rows(observed.collect(), expected)
+    scanned = audit.deliveries({name: work.table(name) for name in ("artist_daily", "weekly_chart")})
+    assert set(observed.collect()) <= set(scanned.collect())
