@@ -26,8 +26,8 @@ _FEATURES = ("name_vote", "title_votes", "title_coverage", "title_overlap")
 _OTHER_SCRIPT = r"[\p{IsHiragana}\p{IsKatakana}\p{IsHangul}０-９Ａ-Ｚａ-ｚ]"
 _BRACKETS = r"[()\[\]（）]"
 _HELD_OUT_ONE_IN = 5
-# A clue that more artists than this are known for is *common*.
-_RARE_CLUE_ARTISTS = 16
+# A holder of more common clues than this scans their lists, which then costs less than pairing them up.
+_PAIRED_CLUES = 12
 
 # Full-width ASCII and hiragana each lie a fixed distance from plain ASCII and katakana.
 _FOLDS = {
@@ -47,13 +47,13 @@ def _name_clues(rows: DataFrame, spelling: Column | str, *keep: Column | str) ->
     return parts.withColumns({"kind": F.lit("name"), "clue": folded_key("clue")}).where("clue != ''")
 
 
-def _title_clues(rows: DataFrame, title: Column | str, *keep: Column | str) -> DataFrame:
+def title_clues(rows: DataFrame, title: Column | str, *keep: Column | str) -> DataFrame:
     """Providers add guests and versions in brackets or after a dash; the clue is the title without those."""
     bare = F.regexp_replace(title, r"\([^()]*\)|\[[^\[\]]*\]| - .*", "")
     return rows.select(*keep, F.lit("title").alias("kind"), folded_key(bare).alias("clue")).where("clue != ''")
 
 
-def _votes(evidence: DataFrame) -> DataFrame:
+def _votes(evidence: DataFrame, rare_clue_artists: int) -> DataFrame:
     """For use on each platform, every artist whom a clue points to, with that artist's ``share`` of the evidence."""
     support = materialize(
         evidence.withColumn("platform", F.explode(F.lit(list(PLATFORMS.values()))))
@@ -61,9 +61,8 @@ def _votes(evidence: DataFrame) -> DataFrame:
         .groupBy("platform", *_CLUE, F.col("artist_name_en").alias("candidate"))
         .count()
     )
-    totals = support.groupBy("platform", *_CLUE).agg(
-        F.sum("count").alias("total"), (F.count("*") > _RARE_CLUE_ARTISTS).alias("is_common")
-    )
+    is_common = F.count("*") > rare_clue_artists if rare_clue_artists else F.lit(False)
+    totals = support.groupBy("platform", *_CLUE).agg(F.sum("count").alias("total"), is_common.alias("is_common"))
     votes = skew_join(support, totals, ["platform", *_CLUE])
     return materialize(votes.withColumn("share", F.expr("count / total")).drop("count", "total"))
 
@@ -74,7 +73,23 @@ def _clue_pairs(rows: DataFrame, holder: str) -> DataFrame:
     return skew_join(keyed, keyed.withColumnRenamed("one", "other"), ["platform", holder]).where("one < other")
 
 
-def _cast_votes(clues: DataFrame, votes: DataFrame) -> DataFrame:
+def _sharing_two(clues: DataFrame, votes: DataFrame) -> DataFrame:
+    """The IDs and candidates with two clues in common: by pairs of clues for small holders, else by counting."""
+
+    def by_size(rows: DataFrame, holder: str) -> tuple[DataFrame, DataFrame]:
+        sized = materialize(skew_join(rows, rows.groupBy("platform", holder).count(), ["platform", holder]))
+        is_small = F.col("count") <= _PAIRED_CLUES
+        return sized.where(is_small).drop("count"), sized.where(~is_small).drop("count")
+
+    (few_clues, many_clues), (few_votes, many_votes) = by_size(clues, "external_artist_id"), by_size(votes, "candidate")
+    pairs = _clue_pairs(few_clues, "external_artist_id"), _clue_pairs(few_votes, "candidate")
+    scans = (many_clues, votes), (few_clues, many_votes)
+    hits = union_all(skew_join(*sides, ["platform", *_CLUE]) for sides in scans)
+    counted = hits.groupBy(*_ID, "candidate").count().where("count > 1")
+    return union_all([skew_join(*pairs, ["platform", "one", "other"]), counted])
+
+
+def _cast_votes(clues: DataFrame, votes: DataFrame, rare_clue_artists: int) -> DataFrame:
     """All votes of each ID's clues for each of its candidates.
 
     A common clue would pair every ID that has it with every artist who does. A candidate therefore needs a rare clue,
@@ -83,26 +98,30 @@ def _cast_votes(clues: DataFrame, votes: DataFrame) -> DataFrame:
     key = ["platform", *_CLUE]
     common_votes = votes.where("is_common")
     common_clues = skew_join(clues, common_votes.select(key).distinct(), key)
-    telling = votes.where(f"NOT is_common OR share * {_RARE_CLUE_ARTISTS} >= 1")
+    telling = votes.where(f"NOT is_common OR share * {rare_clue_artists:d} >= 1")
     by_one = materialize(skew_join(clues, telling, key))
-    by_two = skew_join(
-        _clue_pairs(common_clues, "external_artist_id"),
-        _clue_pairs(common_votes, "candidate"),
-        ["platform", "one", "other"],
-    )
+    by_two = _sharing_two(common_clues, common_votes)
     paired = union_all(rows.select(*_ID, "candidate") for rows in (by_one, by_two)).distinct()
     on_common_clues = skew_join(skew_join(paired, common_clues, _ID), common_votes, [*key, "candidate"])
     return by_one.where("NOT is_common").unionByName(on_common_clues)
 
 
 def candidates(
-    artist_crosswalk: DataFrame, track_crosswalk: DataFrame, roster: DataFrame, chart_rows: DataFrame
+    artist_crosswalk: DataFrame,
+    track_crosswalk: DataFrame,
+    roster: DataFrame,
+    chart_rows: DataFrame,
+    rare_clue_artists: int = 16,
 ) -> DataFrame:
-    """One row per crosswalk ID and roster artist whom its clues point to, with the model's features."""
+    """One row per crosswalk ID and roster artist whom its clues point to, with the model's features.
+
+    A clue that more than ``rare_clue_artists`` are known for is *common*, and makes a candidate by itself only of an
+    artist with that large a share of it. With 0 no clue is common, and every artist who shares any is a candidate.
+    """
     charted = materialize(chart_rows.select(*_ID, "artist_name_local", "track_name").dropna(subset=_ID).distinct())
     spellings = artist_crosswalk.select(*_ID, "observed_name").union(charted.select(*_ID, "artist_name_local"))
     clues = materialize(
-        union_all([_name_clues(spellings, "observed_name", *_ID), _title_clues(charted, "track_name", *_ID)]).distinct()
+        union_all([_name_clues(spellings, "observed_name", *_ID), title_clues(charted, "track_name", *_ID)]).distinct()
     )
     is_confirmed, source = F.col("match_status") == "confirmed", F.col("platform").alias("source")
     roster_names = F.concat_ws("(", "artist_name_en", "artist_name_ja", "wikipedia_title_ja")
@@ -110,12 +129,12 @@ def candidates(
     evidence = union_all(
         [
             _name_clues(roster, roster_names, F.lit("roster").alias("source"), "artist_name_en"),
-            _title_clues(track_crosswalk.where(is_confirmed), title, source, "artist_name_en"),
+            title_clues(track_crosswalk.where(is_confirmed), title, source, "artist_name_en"),
             skew_join(clues, artist_crosswalk.where(is_confirmed), _ID).select(source, "artist_name_en", *_CLUE),
         ]
     ).transform(skew_join, roster, "artist_name_en", "left_semi")
     tallies = (
-        _cast_votes(clues, _votes(evidence))
+        _cast_votes(clues, _votes(evidence, rare_clue_artists), rare_clue_artists)
         .groupBy(*_ID, "candidate")
         .agg(
             F.expr("max(if(kind = 'name', share, 0)) AS name_vote"),

@@ -1,59 +1,70 @@
 """Matching names that kana or hangul render by sound to the roster's Latin names.
 
-Confirmed spellings teach how each *unit*, a kana or a part of a hangul syllable, is read: as the longest run of Latin
-letters that usually stands at about the same place in the owner's name. A new spelling is read unit by unit, and the
-roster name that sounds nearest is found by edit distance, without comparing all pairs.
+Confirmed spellings teach what it costs to read each *unit*, a kana or a part of a hangul syllable, as some letters.
+A new spelling's usual reading then finds its candidates in an index of the roster's letter triples, and so does a title
+that only one artist has. Each candidate is weighed by the learned costs and by the titles it shares, against the others
+and against the chance that the act is not on the roster at all.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlens.core.frames import first_per_key
+from chartlens.core.frames import union_all
 from chartlens.core.scratch import materialize
-from chartlens.core.skew import skew_join
+from chartlens.core.skew import in_parallel, skew_join
 from chartlens.functions.text import match_key
-from chartlens.learning.cross_script import folded_key
-from chartlens.operators.similarity import nearest_keys
+from chartlens.learning.cross_script import folded_key, title_clues
+from chartlens.learning.edit_costs import EditCosts, learn_edit_costs
 
 _ID = ["platform", "external_artist_id"]
 
-# Letters that Japanese or Korean does not tell apart, and accented vowels. Both scripts pad consonants with a "u".
-_SAME_SOUND = {"l": "r", "v": "b", "f": "p", "z": "j", "c": "k", "q": "k", "á": "a", "é": "e", "í": "i", "ó": "o"}
+_PLAIN_VOWELS = {"á": "a", "é": "e", "í": "i", "ó": "o", "ú": "u"}
+# Letters that Japanese or Korean does not tell apart. Both scripts also pad consonants with a "u".
+_SAME_SOUND = {"l": "r", "v": "b", "f": "p", "z": "j", "c": "k", "q": "k"}
 _PADDING_VOWEL = "u"
 # A character, with the small kana that changes its sound.
 _SYLLABLE = ".[ァィゥェォャュョ]?"
 # Unicode numbers the hangul syllables by initial consonant, then 21 vowels, then 28 endings.
 _FIRST_HANGUL, _VOWELS, _ENDINGS = ord("가"), 21, 28
+_LAST_WORD = r"(?U)(?<=\w)\W+(\w+)\W*\z"
 
-_LONGEST_READING = 3
-_PLACE_SLACK = 2
-_USUAL_SHARE = 0.6
-# A reading with one more letter wins if its share is less than this much lower.
-_WORTH_OF_A_LETTER = 0.2
-_MAX_EDITS = 2
-_LETTERS_PER_EDIT = 5
+_GRAM = 3
 _HELD_OUT_ONE_IN = 5
+# A listed title is taken to be the artist's own nine times in ten, and otherwise some other act's.
+_OWN_TITLE_ODDS = 9
+# Odds beyond this would overflow when they are added up.
+_GREATEST_LOG_ODDS = 600
+
 
+def _plain(name: Column | str) -> Column:
+    return F.translate(F.lower(name), "".join(_PLAIN_VOWELS), "".join(_PLAIN_VOWELS.values()))
 
-def sound_key(name: Column | str) -> Column:
-    """A match key under which Latin names that kana and hangul would spell alike are equal."""
-    return match_key(F.translate(F.lower(name), "".join(_SAME_SOUND) + _PADDING_VOWEL, "".join(_SAME_SOUND.values())))
 
+def _grams(letters: Column | str) -> Column:
+    """The different letter triples of a name as kana and hangul can render it, its beginning and its end included."""
+    sound = F.translate(letters, "".join(_SAME_SOUND) + _PADDING_VOWEL, "".join(_SAME_SOUND.values()))
+    padded = F.concat(F.lit("^" * (_GRAM - 1)), sound, F.lit("$" * (_GRAM - 1)))
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{_GRAM}}}))"), 1))
 
-def _units(spellings: DataFrame) -> DataFrame:
-    """One row per ``unit`` of each ``observed_name``, without any part in brackets, with its ``place`` from 0 to 1."""
 
+def _units(spelling: Column) -> Column:
     def parts(syllable: Column) -> Column:
         code = F.ascii(syllable) - _FIRST_HANGUL
         numbers = {"initial": code / _ENDINGS / _VOWELS, "vowel": code / _ENDINGS % _VOWELS, "ending": code % _ENDINGS}
         jamo = F.array(*(F.concat(F.lit(f"{part} "), F.floor(number)) for part, number in numbers.items()))
         return F.when(syllable.rlike("^[가-힣]"), F.array_remove(jamo, "ending 0")).otherwise(F.array(syllable))
 
-    bare = folded_key(F.regexp_replace("observed_name", "[(（][^)）]*[)）]", ""))
-    syllables = F.regexp_extract_all(bare, F.lit(_SYLLABLE), 0)
-    listed = spellings.withColumn("units", F.flatten(F.transform(syllables, parts)))
-    placed = F.expr("inline(transform(units, (unit, at) -> struct(unit AS unit, at / size(units) AS place)))")
-    return listed.select(*spellings.columns, placed)
+    return F.flatten(F.transform(F.regexp_extract_all(_plain(folded_key(spelling)), F.lit(_SYLLABLE), 0), parts))
+
+
+def _described(spellings: DataFrame) -> DataFrame:
+    """Add each name's ``units`` outside brackets, its ``last_word`` if it has several, and the units before that."""
+    bare = F.regexp_replace("observed_name", "[(（][^)）]*[)）]", "")
+    last_word = F.nullif(F.regexp_extract(bare, _LAST_WORD, 1), F.lit(""))
+    without_it = F.regexp_replace(bare, _LAST_WORD, "")
+    return spellings.withColumns({"units": _units(bare), "last_word": last_word, "earlier_units": _units(without_it)})
 
 
 def _is_held_out() -> Column:
@@ -65,51 +76,90 @@ def _is_confirmed() -> Column:
     return F.expr("match_status <=> 'confirmed' AND artist_name_en IS NOT NULL")
 
 
-def learn_readings(spellings: DataFrame) -> DataFrame:
-    """Each ``unit`` that has a usual ``reading``, with the ``share`` of its occurrences that bear it out."""
-    examples = spellings.where(_is_confirmed() & ~_is_held_out())
-    units = _units(examples.select("observed_name", sound_key("artist_name_en").alias("key")))
-    nearby = f"""
-        array_distinct(flatten(transform(
-            sequence(int(place * length(key)) - {_PLACE_SLACK}, int(place * length(key)) + {_PLACE_SLACK}),
-            start -> transform(sequence(0, {_LONGEST_READING}), size -> substr(key, greatest(start, 0) + 1, size))
-        )))
-    """
-    readings = units.select("unit", F.explode(F.expr(nearby)).alias("reading")).groupBy("unit", "reading").count()
-    # The empty reading is near every occurrence, so its count is the unit's own. A unit has a bounded set of readings.
-    share = F.col("count") / F.max("count").over(Window.partitionBy("unit"))
-    usual = readings.withColumn("share", share).where(F.col("share") >= _USUAL_SHARE)
-    merit = F.col("share") + _WORTH_OF_A_LETTER * F.length("reading")
-    best = first_per_key(usual.where("reading != ''"), ["unit"], merit.desc(), "reading")
-    return best.select("unit", "reading", "share")
+def learn_readings(spellings: DataFrame) -> tuple[EditCosts, DataFrame, DataFrame]:
+    """The edit costs, the same as a table, and whether each ``last_word`` is a mere addition, such as "official"."""
+    examples = _described(spellings.where(_is_confirmed() & ~_is_held_out()).drop("track_titles"))
+    lettered = examples.withColumn("letters", match_key(_plain("artist_name_en")))
+    named = lettered.where("size(units) > 0 AND letters != ''")
+    pairs = materialize(in_parallel(named))
+    costs, table = learn_edit_costs(pairs)
+    with_it, without_it = (costs.log_odds(units, "letters") for units in ("units", "earlier_units"))
+    is_addition = without_it > F.greatest(with_it, F.lit(0.0))
+    verdicts = pairs.dropna(subset="last_word").select("last_word", is_addition.cast("int").alias("is_addition"))
+    return costs, table, verdicts.groupBy("last_word").agg((F.avg("is_addition") > 0.5).alias("is_addition"))
+
 
+def _sounding_alike(probes: DataFrame, names: DataFrame, min_shared: float) -> DataFrame:
+    """Every ID with each name that has ``min_shared`` of its triples, and at least one.
 
-def best_matches(spellings: DataFrame, readings: DataFrame, roster: DataFrame) -> DataFrame:
+    Such a name must have one of the ID's rarest triples, so the long lists of the common ones are seldom read.
+    """
+    index = names.select("artist_name_en", "name_grams", F.explode("name_grams").alias("gram"))
+    wanted = probes.select(*_ID, "grams", F.explode("grams").alias("gram"))
+    rarity = F.row_number().over(Window.partitionBy(_ID).orderBy("count", "gram"))
+    ranked = skew_join(wanted, index.groupBy("gram").count(), "gram", "left").withColumn("rarity", rarity)
+    needed = F.greatest(F.ceil(F.size("grams") * min_shared), F.lit(1))
+    met = skew_join(ranked.where(F.col("rarity") <= F.size("grams") - needed + 1), index, "gram")
+    return met.where(F.size(F.array_intersect("grams", "name_grams")) >= needed).select(*_ID, "artist_name_en")
+
+
+def _title_owners(spellings: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The titles that the track master and the spellings learned from credit to just one artist."""
+    listed = spellings.where(_is_confirmed() & ~_is_held_out()).select("artist_name_en", F.explode("track_titles"))
+    credits = title_clues(tracks.select("artist_name_en", "track_name").union(listed), "track_name", "artist_name_en")
+    owner = F.expr("if(min(artist_name_en) = max(artist_name_en), min(artist_name_en), NULL) AS artist_name_en")
+    return credits.groupBy("clue").agg(owner).dropna()
+
+
+def best_matches(
+    spellings: DataFrame,
+    costs: EditCosts,
+    last_words: DataFrame,
+    roster: DataFrame,
+    tracks: DataFrame,
+    min_shared: float = 0.35,
+    min_probability: float = 0.6,
+) -> DataFrame:
     """The unmatched and the held-out spellings, with how each ``sounds_like`` and the ``proposal``, if there is one.
 
-    A roster name is proposed if it is nearer than all others, and needs at most one edit per five letters.
+    A name is a candidate if it has ``min_shared`` of the spelling's letter triples, however many edits that takes; at 0
+    any one triple is enough. The likeliest candidate is proposed if its ``probability`` reaches ``min_probability``.
     """
     targets = spellings.where((F.col("match_status") == "unmatched") | (_is_confirmed() & _is_held_out()))
-    reading = F.when(F.col("unit").rlike(r"^[\p{IsLatin}0-9]$"), sound_key("unit")).otherwise(F.col("reading"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", reading.alias("reading"))))["reading"]
-    read = skew_join(_units(targets.select(*_ID, "observed_name")), readings, "unit", "left")
-    probes = materialize(read.groupBy(_ID).agg(F.array_join(in_order, "").alias("probe_key")).where("probe_key != ''"))
-
-    names = roster.select(F.col("artist_name_en").alias("name"), sound_key("artist_name_en").alias("name_key"))
-    nearest = nearest_keys(probes, names, _MAX_EDITS, shown=2).groupBy("probe_key")
-    winners = nearest.agg(
-        F.min_by("name", "candidate_rank").alias("proposal"),
-        F.min("distance").alias("distance"),
-        F.expr("count(*) = 1 OR min(distance) < max(distance) AS is_clear"),
-    ).where(f"is_clear AND distance * {_LETTERS_PER_EDIT} <= length(probe_key)")
-    matched = skew_join(probes, winners, "probe_key", "left").withColumnRenamed("probe_key", "sounds_like")
-    return targets.join(matched, _ID, "left")
+    trimmed = skew_join(_described(targets), last_words, "last_word", "left").selectExpr(
+        *_ID, "if(is_addition, earlier_units, units) AS units"
+    )
+    read = trimmed.withColumn("sounds_like", costs.usual_reading("units"))
+    probes = materialize(read.withColumn("grams", _grams("sounds_like")))
+    lettered = roster.select("artist_name_en", match_key(_plain("artist_name_en")).alias("letters"))
+    names = materialize(lettered.withColumn("name_grams", _grams("letters")))
+
+    titles = title_clues(targets.select(*_ID, F.explode("track_titles").alias("title")), "title", *_ID).distinct()
+    by_title = skew_join(titles, _title_owners(spellings, tracks), "clue")
+    by_sound = _sounding_alike(probes.where("sounds_like != ''"), names.where("letters != ''"), min_shared)
+    found = union_all([by_sound, by_title]).groupBy(*_ID, "artist_name_en").agg(F.count("clue").alias("shared_titles"))
+    candidates = in_parallel(skew_join(found, names, "artist_name_en").join(probes, _ID))
+
+    # Beforehand an act is as likely to be off the roster as on it, and any one name has its share of that.
+    n_names = max(names.count(), 1)
+    by_name = F.when(F.size("units") > 0, costs.log_odds("units", "letters")).otherwise(0.0)
+    log_odds = by_name + F.col("shared_titles") * math.log(_OWN_TITLE_ODDS * n_names)
+    weighed = candidates.withColumn("odds", F.exp(F.least(log_odds, F.lit(_GREATEST_LOG_ODDS))))
+    best = weighed.groupBy(_ID).agg(
+        F.max(F.struct("odds", "artist_name_en", "shared_titles")).alias("best"),
+        (F.max("odds") / (F.sum("odds") + n_names)).alias("probability"),
+    )
+    proposed = best.where(F.col("probability") >= min_probability).selectExpr(
+        *_ID, "best.artist_name_en AS proposal", "probability", "best.shared_titles"
+    )
+    return targets.drop("track_titles").join(probes.select(*_ID, "sounds_like"), _ID).join(proposed, _ID, "left")
 
 
 def proposals(matches: DataFrame) -> DataFrame:
     """The :func:`best_matches` for the people who keep the register to confirm."""
-    proposed = matches.where("match_status = 'unmatched' AND proposal IS NOT NULL")
-    return proposed.selectExpr(*_ID, "locale", "observed_name", "sounds_like", "proposal AS artist_name_en", "distance")
+    return matches.where("match_status = 'unmatched' AND proposal IS NOT NULL").selectExpr(
+        *_ID, "locale", "observed_name", "sounds_like", "proposal AS artist_name_en", "probability", "shared_titles"
+    )
 
 
 def quality(matches: DataFrame) -> DataFrame:

@@ -51,24 +51,43 @@ def artist_segments(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @frees_scratch
 def learn_cross_script_matches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_probability: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_probability: float = 0.5,
+    rare_clue_artists: int = 16,
 ) -> DataFrame:
-    """Propose roster artists for unmatched IDs spelt in kana, hangul or full-width letters."""
+    """Propose roster artists for unmatched IDs spelt in kana, hangul or full-width letters.
+
+    A name or title that over ``rare_clue_artists`` artists share needs a second one to suggest any. 0 lifts that rule.
+    """
     work = Workspace(spark, data_dir, output_dir)
     crosswalk, roster = work.table("artist_crosswalk"), work.current("artists")
-    pairs = cross_script.candidates(crosswalk, work.table("track_crosswalk"), roster, work.chart_rows())
+    track_crosswalk = work.table("track_crosswalk")
+    pairs = cross_script.candidates(crosswalk, track_crosswalk, roster, work.chart_rows(), rare_clue_artists)
     model = cross_script.fit(pairs)
     _publish(work, "cross_script_matches", model, cross_script.quality(crosswalk, pairs, model, min_probability))
     return cross_script.proposals(pairs, model, min_probability)
 
 
 @frees_scratch
-def match_transliterated_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn how kana and hangul render Latin names, and propose roster artists for unmatched catalogue spellings."""
-    work = Workspace(spark, data_dir, output_dir)
-    spellings = materialize(work.current("artist_spellings").drop("track_titles"))
-    readings = materialize(transliteration.learn_readings(spellings))
-    matches = materialize(transliteration.best_matches(spellings, readings, work.current("artists")))
+def match_transliterated_names(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_shared: float = 0.35,
+    min_probability: float = 0.6,
+) -> DataFrame:
+    """Learn how kana and hangul render Latin names, and propose roster artists for unmatched catalogue spellings.
+
+    A roster name is weighed if it has ``min_shared`` of a spelling's letter triples; at 0 any one is enough.
+    """
+    work = Workspace(spark, data_dir, output_dir, optional=["tracks"])
+    spellings, masters = materialize(work.current("artist_spellings")), (work.current("artists"), work.table("tracks"))
+    costs, readings, last_words = transliteration.learn_readings(spellings)
+    matches = materialize(
+        transliteration.best_matches(spellings, costs, last_words, *masters, min_shared, min_probability)
+    )
     run_concurrently(
         spark,
         lambda: readings.write.mode("overwrite").parquet((work.output / "models" / "transliteration").path),

@@ -1,5 +1,6 @@
 """The learned jobs, judged on data that their models have not seen."""
 
+import random
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
+from chartlens.learning import cross_script, transliteration
 from chartlens.learning.cross_script import folded_key
+from chartlens.learning.edit_costs import learn_edit_costs
 from chartlens.plans import learning
 from tests.support import day, frame, lookup, read_csv, sample_data, sql_rows, write_tables
 
@@ -187,4 +190,54 @@ def test_spellings_by_sound_find_their_artists_and_leave_strangers_alone(spark,
     proposals = learning.match_transliterated_names(spark, data, tmp_path).where("platform = 'own'")
     assert lookup(proposals, "observed_name", "artist_name_en") == {name: act for name, act in spelt.items() if act}
     reports = read_csv(tmp_path / "reports" / "transliteration_quality")
-    assert len(reports) == 2 and all(float(row["precision"]) > 0.9 and float(row["recall"]) > 0.6 for row in reports)
+    assert len(reports) == 2 and all(float(row["precision"]) >= 0.95 and float(row["recall"]) >= 0.9 for row in reports)
+
+
+def test_edit_costs_recover_a_made_up_script_and_forgive_what_its_writers_often_do(spark):
+    chance, script = random.Random(1), {"α": "ka", "β": "mi", "γ": "n", "δ": "sto", "ε": "", "ζ": "re"}
+    spellings = [chance.choices(list(script), k=5) for _ in range(150)]
+    pairs = [(units, "".join(map(script.get, units)).replace("r", chance.choice("rl"))) for units in spellings]
+    costs, _ = learn_edit_costs(frame(spark, "units array<string>, letters string", [*pairs, (["α"], "mistaken")]))
+    names = ["kamisto", "rekamisto", "lekamisto", "pekamisto", "unrelated"]
+    trials = frame(spark, "units array<string>, letters string", [(list("ζαεβδ"), name) for name in names])
+    odds = lookup(trials.withColumn("odds", costs.log_odds("units", "letters")), "letters", "odds")
+    assert trials.select(costs.usual_reading("units")).first()[0][1:] == "ekamisto"
+    assert odds["rekamisto"] == pytest.approx(odds["lekamisto"], abs=0.5)
+    assert odds["lekamisto"] > max(odds["pekamisto"], odds["kamisto"]) + 5 and odds["unrelated"] < 0
+
+
+@pytest.mark.parametrize("min_shared", [0, 0.35, 1])
+def test_the_index_of_triples_finds_every_name_that_shares_enough(spark, min_shared):
+    chance = random.Random(2)
+    sets = {str(number): chance.sample("abcdefghijklmnop", chance.randint(1, 9)) for number in range(60)}
+    probes = frame(spark, "external_artist_id string, grams array<string>", sets.items())
+    probes = probes.selectExpr("*", "'line' AS platform")
+    names = frame(spark, "artist_name_en string, name_grams array<string>", sets.items())
+    found = {row[1:] for row in transliteration._sounding_alike(probes, names, min_shared).collect()}
+    shared = {(one, other): len({*sets[one]} & {*sets[other]}) for one in sets for other in sets}
+    assert found == {pair for pair, count in shared.items() if count >= max(1, min_shared * len(sets[pair[0]]))}
+
+
+def test_holders_of_few_and_of_many_common_clues_all_meet_whoever_shares_two(spark):
+    chance, holders = random.Random(3), ("external_artist_id", "candidate")
+    held = {str(number): chance.sample(range(90), chance.choice([1, 4, 12, 13, 40])) for number in range(40)}
+    rows = [("p", holder, "title", str(clue)) for holder, clues in held.items() for clue in clues]
+    layouts = (f"platform string, {name} string, kind string, clue string" for name in holders)
+    sides = (frame(spark, layout, rows) for layout in layouts)
+    found = set(map(tuple, cross_script._sharing_two(*sides).select(*holders).collect()))
+    assert found == {(one, other) for one in held for other in held if len({*held[one]} & {*held[other]}) > 1}
+
+
+@pytest.mark.parametrize(("rare_clue_artists", "expected"), [(16, 0), (0, 20)])
+def test_the_rule_on_common_clues_can_be_lifted(spark, rare_clue_artists, expected):
+    owners = {f"Act {number}": ["Glow"] for number in range(20)}
+    unmatched = {"platform": "line", "external_artist_id": "9", "match_status": "unmatched"}
+    columns = "platform string, external_artist_id string, artist_name_local string, track_name string"
+    pairs = cross_script.candidates(
+        frame(spark, "artist_crosswalk", [unmatched]),
+        frame(spark, "track_crosswalk", confirmed_titles(owners)),
+        frame(spark, "artists", [{"artist_name_en": name} for name in owners]),
+        frame(spark, columns, [("line", "9", None, "Glow")]),
+        rare_clue_artists,
+    )
+    assert pairs.count() == expected
