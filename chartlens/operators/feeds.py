@@ -192,6 +192,26 @@ def video_details(landed: DataFrame) -> DataFrame:
     ).drop("file_id")
 
 
+def upload_playlists(landed: DataFrame) -> DataFrame:
+    """The ``playlist_id`` of each channel's uploads per run, from the last item that names one."""
+    items = explode_numbered(good_payloads(landed, "channel_details"), "payload.items", "position")
+    named = items.withColumn("playlist_id", F.col("item.contentDetails.relatedPlaylists.uploads"))
+    channels = named.where("item.id != '' AND playlist_id != ''").groupBy(
+        F.col("run_date").alias("snapshot_date"), F.col("item.id").alias("youtube_channel_id")
+    )
+    return channels.agg(F.max_by("playlist_id", F.struct("file_id", "position")).alias("playlist_id"))
+
+
+def playlist_videos(landed: DataFrame, length: int) -> DataFrame:
+    """The first ``video_ids`` of each playlist's newest good response per run, in its order."""
+    listed = F.expr("coalesce(filter(payload.items.contentDetails.videoId, id -> id != ''), array())")
+    return good_payloads(landed, "playlist_items", _DAILY_REQUEST).select(
+        F.col("run_date").alias("snapshot_date"),
+        F.col("request_key").alias("playlist_id"),
+        F.slice(listed, 1, length).alias("video_ids"),
+    )
+
+
 def video_listings(landed: DataFrame, feed: str, length: int | None = None, every_run: bool = True) -> DataFrame:
     """All videos, or the first few, of each channel's ``channel_uploads`` or ``channel_top`` listing, in its order.
 

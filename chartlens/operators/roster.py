@@ -165,3 +165,19 @@ def track_seeds(landed: DataFrame, roster: DataFrame, entries: DataFrame, top_vi
     from_videos = skew_join(artists, videos, "youtube_channel_id")
     from_charts = skew_join(titles.dropna().distinct(), artists, "artist_name_en")
     return union_all([from_videos, from_charts]).drop("youtube_channel_id")
+
+
+def upload_chains(roster: DataFrame, runs: Calendar, playlists: DataFrame, videos: DataFrame) -> DataFrame:
+    """Every real artist with a channel on every run: its uploads playlist, that one's videos, and the ``outcome``."""
+    artists = real_artists(roster).dropna(subset="youtube_channel_id")
+    due = runs.repeat(artists.selectExpr("artist_name_en AS artist_name", "youtube_channel_id"), "snapshot_date")
+    with_playlist = skew_join(due, playlists, ["snapshot_date", "youtube_channel_id"], "left")
+    return skew_join(with_playlist, videos, ["snapshot_date", "playlist_id"], "left").selectExpr(
+        *("snapshot_date", "artist_name", "youtube_channel_id", "playlist_id"),
+        """CASE
+               WHEN playlist_id IS NULL THEN 'no_playlist'
+               WHEN video_ids IS NULL THEN 'no_response'
+               ELSE 'listed'
+           END AS outcome""",
+        "coalesce(video_ids, array()) AS video_ids",
+    )

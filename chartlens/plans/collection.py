@@ -147,6 +147,25 @@ def publish_video_selections(work: Workspace, landed: DataFrame, rules: VideoRul
     return rows
 
 
+def publish_upload_playlists(work: Workspace, landed: DataFrame, rules: VideoRules = VIDEOS) -> DataFrame:
+    """Publish each artist's uploads playlist with its newest videos, and report the artists that have no playlist."""
+    runs = Calendar.of(responses.of_feeds(landed, "channel_details"), "run_date")
+    links = feeds.upload_playlists(landed), feeds.playlist_videos(landed, rules.newest_uploads)
+    rows, _ = _collect(
+        work,
+        "upload_playlists",
+        lambda: roster.upload_chains(work.current("artists"), runs, *links),
+        responses.of_feeds(landed, "channel_details", "playlist_items"),
+    )
+    missing = rows.where("outcome = 'no_playlist'").select("snapshot_date", "artist_name", "youtube_channel_id")
+    run_concurrently(
+        work.spark,
+        lambda: work.write_dated_csv("upload_playlists", rows, order=["artist_name"], days=runs),
+        lambda: work.write_report("artists_without_uploads", missing),
+    )
+    return rows
+
+
 @frees_scratch
 def collect_country_charts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
@@ -252,6 +271,18 @@ def flatten_video_listings(spark: SparkSession, data_dir: str, run_date: date |
     return feeds.video_listings(landed, "channel_uploads").union(feeds.video_listings(landed, "channel_top"))
 
 
+@frees_scratch
+def resolve_upload_playlists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Follow each artist's channel to its uploads playlist and on to its newest videos, and tell where that breaks.
+
+    It reads the feeds ``channel_details`` and ``playlist_items``, whose requests are keyed by playlist.
+    """
+    work = Workspace(spark, data_dir, output_dir)
+    return publish_upload_playlists(work, work.landed(run_date))
+
+
 @frees_scratch
 def hot_videos_per_channel(
     spark: SparkSession, data_dir: str, run_date: date | None = None, rules: VideoRules = VIDEOS

@@ -249,3 +249,35 @@ def test_track_seeds_come_from_ten_top_videos_and_three_chart_dates(spark, tmp_p
     )
     expected = [(f"v{number}", "youtube_top10") for number in range(10)] + [(None, "line_chart")]
     assert_same_rows(seeds.collect(), [("Unit A", "North", "Glow", None, *source) for source in expected])
+
+
+def test_channels_are_followed_to_their_uploads_and_every_break_in_the_chain_is_named(spark, tmp_path):
+    def channel(channel_id, playlist):
+        return {"id": channel_id, "contentDetails": {"relatedPlaylists": {"uploads": playlist}}}
+
+    def uploads(playlist, *video_ids, **columns):
+        items = [{"contentDetails": {"videoId": video_id}} for video_id in video_ids]
+        return response("playlist_items", playlist, {"items": items}, **columns)
+
+    channels = {"A": "UC1", "Twin": "UC1", "Lost": "UC2", "Bare": "UC3", "Quiet": "UC4", "(Spare)": "UC1", "None": None}
+    landed = [
+        response("channel_details", "1", {"items": [channel(f"UC{number}", f"p{number}") for number in (1, 2, 4)]}),
+        response("channel_details", "2", {"items": [channel("UC1", ""), channel("UC3", None)]}),
+        uploads("p1", "outdated"),
+        uploads("p1", "v", "", "v", *map(str, range(60))),
+        uploads("p2", "failed", http_status=500),
+        uploads("p2", "another day", run_date=day(2)),
+        response("playlist_items", "p4", {}),
+    ]
+    roster = [{"artist_name_en": name, "youtube_channel_id": channel_id} for name, channel_id in channels.items()]
+    data = write_tables(tmp_path / "data", artists=roster, landed_files=landed)
+    newest = ("p1", "listed", ["v", "v", *map(str, range(48))])
+    chains = collection.resolve_upload_playlists(spark, data, tmp_path)
+    assert lookup(chains, "artist_name", "playlist_id", "outcome", "video_ids") == {
+        **dict.fromkeys(["A", "Twin"], newest),
+        "Lost": ("p2", "no_response", []),
+        "Bare": (None, "no_playlist", []),
+        "Quiet": ("p4", "listed", []),
+    }
+    assert [row["artist_name"] for row in read_csv(tmp_path / "reports" / "artists_without_uploads")] == ["Bare"]
+    assert [row["reason"] for row in read_parquet(tmp_path / "quarantine")] == ["http_500"]
