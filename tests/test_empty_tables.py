@@ -13,6 +13,10 @@ from tests.support import write_tables
         "daily_refresh",
         "report_document",
         "index_rebalance",
+        "index_restatements",
+        "master_history",
+        "resolve_upload_playlists",
+        "stream_subscriber_milestones",
         "collection_audit",
         "artist_segments",
         "match_transliterated_names",
