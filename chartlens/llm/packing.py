@@ -182,7 +182,8 @@ def pack_examples(
     packs them the same.
 
     A null text or prompt is empty, so every example has at least its end token. A null ID passes through, and repeated
-    rows are packed as often as they occur.
+    rows are packed as often as they occur. Of pieces that suit a sequence equally well, the first in the task's order
+    is placed. An empty table has no pieces.
     """
     rows = docs.select("doc_id", (F.lit("") if prompt is None else prompt).alias("prompt"), "text")
     in_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns))

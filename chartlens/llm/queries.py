@@ -27,6 +27,8 @@ QUALITY_THRESHOLD = 0.7
 
 _TOKENIZER = "word_bpe_49k.json"
 _END_OF_DOCUMENT = 1
+# Every token of a plain document bears loss, and a sequence may hold as many documents as fit.
+_DOCUMENT_LIMITS = packing.Limits(tokens=2048, segments=2048, loss_tokens=2048)
 _CHAT_LIMITS = packing.Limits(tokens=2048, segments=8, loss_tokens=1536)
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -68,7 +70,8 @@ def _tokenizer_file(tokenizer_dir: str | None) -> str:
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents as pieces of 2,048-token sequences. The vocabulary's folder defaults to ``TOKENIZER_DIR``."""
-    pieces = packing.pack_examples(docs, _tokenizer_file(tokenizer_dir), _END_OF_DOCUMENT, max_padding=8, by_word=True)
+    vocabulary = _tokenizer_file(tokenizer_dir)
+    pieces = packing.pack_examples(docs, vocabulary, _END_OF_DOCUMENT, _DOCUMENT_LIMITS, max_padding=8, by_word=True)
     in_document = ("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
     return pieces.selectExpr(*in_document, "sequence_id", "offset", "loss_tokens", "ids")
 
@@ -138,7 +141,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None
     """
     folder = archive_dir or scratch_folder(spark).path
     warc.write_warc(read_table(spark, data_dir, "pages"), folder)
-    return warc.page_index(warc.read_warc(spark, folder))
+    return warc.page_index(warc.read_warc(spark, folder, with_payloads=False))
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ class WordEncoder(TextEncoder):
         if len(self._known) > _MAX_REMEMBERED_WORDS:
             self._forget()
         words = _simplified_words(texts)
-        hashes = words.hashes()
+        hashes, spellings = words.hashes(), words.to_arrow()
         entries = pd.Index(self._known).get_indexer(hashes)
         unknown = np.flatnonzero(entries < 0)
         new_hashes, firsts, slots = np.unique(hashes[unknown], return_index=True, return_inverse=True)
@@ -71,6 +71,10 @@ class WordEncoder(TextEncoder):
         self._known = np.concatenate([self._known, new_hashes])
         self._sizes = np.concatenate([self._sizes, np.fromiter(map(len, new_ids), np.int64)])
         self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(new_ids), np.uint32)])
+        self._spellings = pa.concat_arrays([self._spellings, spellings.take(unknown[firsts])])
+        # A fingerprint only finds a word's entry. Should two words share one, these texts are encoded the plain way.
+        if not self._spellings.take(entries).equals(spellings):
+            return super().encode(texts)
 
         sizes = self._sizes[entries]
         ids = self._ids[ranges(bounds_of(self._sizes)[entries], sizes)]
@@ -88,3 +92,4 @@ class WordEncoder(TextEncoder):
 
     def _forget(self) -> None:
         self._known, self._sizes, self._ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self._spellings = pa.array([], pa.large_binary())

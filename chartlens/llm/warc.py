@@ -1,7 +1,7 @@
 """Reading and writing web archives (WARC 1.1, ISO 28500) in which every record is a gzip member of its own.
 
-Spark deals the files out, and each task streams its files through ``pyarrow.fs``, holding one record at a time.
-Archives can therefore be of any size, on any file system that Arrow reaches: local, HDFS, S3, GCS or Azure.
+Spark deals the files out, and each task streams its files through ``pyarrow.fs``, a bounded piece at a time.
+Archives and records can be of any size, on any file system that Arrow reaches: local, HDFS, S3, GCS or Azure.
 """
 
 import base64
@@ -10,12 +10,12 @@ import hashlib
 import re
 import uuid
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
 from string import punctuation
-from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -29,6 +29,7 @@ from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.core.skew import skew_join
 from chartlens.core.storage import Location
 from chartlens.errors import InvalidInputError
+from chartlens.llm.words import in_lots
 
 PAGE_ID_FIELD = "Page-ID"
 
@@ -36,7 +37,9 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _READ_BYTES = 64 << 10
+_INFLATED_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
+_HEADER_BYTES = 2 << 10
 _RECORD = pa.schema(
     {
         "file": pa.string(),
@@ -47,6 +50,7 @@ _RECORD = pa.schema(
         "target_uri": pa.string(),
         "headers": pa.map_(pa.string(), pa.string()),
         "payload": pa.binary(),
+        "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
         "problem": pa.string(),
     }
@@ -61,13 +65,22 @@ def _sha1(content: bytes) -> str:
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
-def _agrees(declared: str | None, content: bytes) -> bool:
-    """Whether the content has the declared digest, in base 32 or 16. An absent or unknown digest passes."""
-    algorithm, _, value = (declared or "").lower().replace("-", "").partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
-    digest = hashlib.new(algorithm, content).digest()
-    return value.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+class _DeclaredDigest:
+    """Checks content, piece by piece, against a digest in base 32 or 16. An absent or unknown digest passes."""
+
+    def __init__(self, declared: str | None) -> None:
+        algorithm, _, self._value = (declared or "").lower().replace("-", "").rstrip("=").partition(":")
+        self._digest = hashlib.new(algorithm) if algorithm in ("md5", "sha1", "sha256", "sha512") else None
+
+    def update(self, piece: bytes) -> None:
+        if self._digest is not None:
+            self._digest.update(piece)
+
+    def agrees(self) -> bool:
+        if self._digest is None:
+            return True
+        found = self._digest.digest()
+        return self._value in (base64.b32encode(found).decode().lower().rstrip("="), found.hex())
 
 
 def _next_member(stream: pa.NativeFile, offset: int) -> int:
@@ -79,97 +92,123 @@ def _next_member(stream: pa.NativeFile, offset: int) -> int:
     return stream.seek(stream.size())
 
 
-class _Member(NamedTuple):
-    """Where a gzip member lies, and its content: none if it is damaged, and only the beginning if it is too large."""
-
-    start: int
-    end: int
-    content: bytes | None
-    is_too_large: bool
-
-
-def _members(stream: pa.NativeFile, max_bytes: int) -> Iterator[_Member]:
-    """Each gzip member in turn. A damaged one reaches to the next header."""
-    start, unread = 0, b""
-    while unread := unread or stream.read(_READ_BYTES):
-        inflater, parts, size = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS), [], 0
-        try:
-            while unread and not inflater.eof:
-                parts.append(inflater.decompress(unread))
-                if (size := size + len(parts[-1])) > max_bytes:
-                    parts = [parts[0][:_READ_BYTES]]
-                unread = inflater.unused_data if inflater.eof else stream.read(_READ_BYTES)
-        except zlib.error:
-            unread = b""
-        end = stream.tell() - len(unread) if inflater.eof else _next_member(stream, start + 1)
-        yield _Member(start, end, b"".join(parts) if inflater.eof else None, size > max_bytes)
-        start = end
+class _Member:
+    """The gzip member that starts with some bytes already read. Once it is through, ``unread`` starts the next."""
+
+    def __init__(self, stream: pa.NativeFile, unread: bytes) -> None:
+        self.unread, self.is_whole = unread, False
+        self.pieces = self._inflate(stream)
+
+    def _inflate(self, stream: pa.NativeFile) -> Iterator[bytes]:
+        inflater = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS)
+        while not inflater.eof:
+            try:
+                piece = inflater.decompress(self.unread, _INFLATED_BYTES)
+            except zlib.error:
+                return
+            if not (piece or self.unread):
+                return
+            self.unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail or stream.read(_READ_BYTES)
+            yield piece
+        self.is_whole = True
+
+
+def _read_header(pieces: Iterator[bytes]) -> tuple[dict[str, str] | None, bytes]:
+    """A record's header fields, or None if it has no valid header, and the bytes that were read beyond them."""
+    start = b""
+    for piece in pieces:
+        start += piece
+        if _BLANK_LINE in start or not b"WARC/".startswith(start[: len("WARC/")]):
+            break
+    head, _, rest = start.partition(_BLANK_LINE)
+    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+    headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    is_valid = version.startswith("WARC/") and re.fullmatch("[0-9]{1,18}", headers.get("content-length", ""))
+    return headers if is_valid else None, rest
 
 
-def _parse(member: bytes) -> dict:
+def _parse(pieces: Iterator[bytes], with_payload: bool) -> dict:
     """A record's fields. Its block is as long as its header says, whatever the block itself looks like."""
-    head, _, rest = member.partition(_BLANK_LINE)
-    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
-    headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-    if not version.startswith("WARC/") or not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")):
+    headers, rest = _read_header(pieces)
+    if headers is None:
         return {"problem": "bad_header"}
-    length = int(headers["content-length"])
-    block, is_revisit = rest[:length], headers.get("warc-type") == "revisit"
-    is_http = headers.get("content-type", "").startswith("application/http")
-    payload = block.partition(_BLANK_LINE)[2] if is_http else block
+    missing, is_revisit = int(headers["content-length"]), headers.get("warc-type") == "revisit"
+    block, payload = (_DeclaredDigest(headers.get(f"warc-{part}-digest")) for part in ("block", "payload"))
+    # The last bytes of an HTTP header that has not ended yet, since its blank line may span two pieces.
+    http_tail = b"" if headers.get("content-type", "").startswith("application/http") else None
+    sha1, size, kept, trailer = hashlib.sha1(), 0, [], b""
+    for piece in chain([rest], pieces):
+        part, trailer = piece[:missing], (trailer + piece[missing:])[: len(_BLANK_LINE) + 1]
+        missing -= len(part)
+        block.update(part)
+        if http_tail is not None:
+            head, has_ended, part = (http_tail + part).partition(_BLANK_LINE)
+            http_tail = None if has_ended else head[-len(_BLANK_LINE) :]
+        payload.update(part)
+        sha1.update(part)
+        size += len(part)
+        if with_payload:
+            kept.append(part)
     checks = {
-        "bad_length": rest[length:] == _BLANK_LINE,
-        "bad_block_digest": _agrees(headers.get("warc-block-digest"), block),
-        "bad_payload_digest": is_revisit or _agrees(headers.get("warc-payload-digest"), payload),
+        "bad_length": trailer == _BLANK_LINE,
+        "bad_block_digest": block.agrees(),
+        "bad_payload_digest": is_revisit or payload.agrees(),
+    }
+    content = {
+        "payload": b"".join(kept) if with_payload else None,
+        "payload_bytes": size,
+        "payload_digest": base64.b32encode(sha1.digest()).decode(),
     }
     return {
         "record_type": headers.get("warc-type"),
         "record_id": headers.get("warc-record-id"),
         "target_uri": headers.get("warc-target-uri"),
         "headers": headers,
-        "payload": None if is_revisit else payload,
-        "payload_digest": None if is_revisit else _sha1(payload),
+        **({} if is_revisit else content),
         "problem": next((problem for problem, passed in checks.items() if not passed), None),
     }
 
 
-def _fields(member: _Member) -> dict:
-    if member.content is None:
-        return {"problem": "bad_gzip"}
-    unread = {"payload": None, "payload_digest": None, "problem": "too_large"}
-    return _parse(member.content) | (unread if member.is_too_large else {})
+def _records(stream: pa.NativeFile, with_payloads: bool) -> Iterator[dict]:
+    """Each gzip member's record in turn. A damaged member reaches to the next gzip header."""
+    start, unread = 0, b""
+    while unread := unread or stream.read(_READ_BYTES):
+        member = _Member(stream, unread)
+        fields = _parse(member.pieces, with_payloads)
+        deque(member.pieces, maxlen=0)
+        if member.is_whole:
+            unread, end = member.unread, stream.tell() - len(member.unread)
+        else:
+            unread, end, fields = b"", _next_member(stream, start + 1), {"problem": "bad_gzip"}
+        yield {"offset": start, "stored_bytes": end - start, **fields}
+        start = end
+
 
+def _read_files(with_payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def records() -> Iterator[dict]:
+        for uri in (uri for batch in batches for uri in batch[0].to_pylist()):
+            files, path = _file_system(uri)
+            with files.open_input_file(path) as stream:
+                yield from ({"file": uri, **record} for record in _records(stream, with_payloads))
 
-def _read_files(max_record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records, held = [], 0
-    for uri in (uri for batch in batches for uri in batch[0].to_pylist()):
-        files, path = _file_system(uri)
-        with files.open_input_file(path) as stream:
-            for member in _members(stream, max_record_bytes):
-                place = {"file": uri, "offset": member.start, "stored_bytes": member.end - member.start}
-                records.append(place | _fields(member))
-                held += len(member.content or b"") + len(uri)
-                if held >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(records, _RECORD)
-                    records, held = [], 0
-    yield pa.RecordBatch.from_pylist(records, _RECORD)
+    for lot in in_lots(records(), lambda record: len(record.get("payload") or b"") + _HEADER_BYTES, _BATCH_BYTES):
+        yield pa.RecordBatch.from_pylist(lot, _RECORD)
 
 
-def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = 1 << 30) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
     """One row per record of the ``*.warc.gz`` files under a folder.
 
     The columns are ``file``, ``offset`` and ``stored_bytes``, ``record_type``, ``record_id``, ``target_uri``, all
-    ``headers`` under lower-case names, the ``payload`` (the block without any HTTP header; null in a revisit), its
-    SHA-1 in base 32 as ``payload_digest``, and ``problem``. That is null for a sound record, and otherwise one of
-    ``bad_gzip``, ``bad_header``, ``bad_length``, ``bad_block_digest`` and ``bad_payload_digest``. Reading goes on after
-    damage, and an empty file or folder has no rows.
+    ``headers`` under lower-case names, the ``payload`` (the block without any HTTP header; null in a revisit), its size
+    as ``payload_bytes``, its SHA-1 in base 32 as ``payload_digest``, and ``problem``. That is null for a sound record,
+    and otherwise one of ``bad_gzip``, ``bad_header``, ``bad_length``, ``bad_block_digest`` and ``bad_payload_digest``.
+    Reading goes on after damage, and an empty file or folder has no rows.
 
-    A few megabytes of gzip can hold gigabytes. A record that inflates to over ``max_record_bytes`` is therefore listed
-    with its place and headers but no payload, and with the problem ``too_large``.
+    Unless ``with_payloads``, the payload is null and is never held, so a record of any size is measured and verified.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup="true")
     files = listing.load(folder).select("_metadata.file_path")
-    return files.mapInArrow(partial(_read_files, max_record_bytes), from_arrow_schema(_RECORD))
+    return files.mapInArrow(partial(_read_files, with_payloads), from_arrow_schema(_RECORD))
 
 
 def _record_id(page_id: object, content_key: str) -> str:
@@ -225,7 +264,7 @@ def write_warc(
     others are revisits of it. Only hashes are shuffled to find those. Every task writes one file.
 
     A null ``html`` is an empty payload and a null ``url`` is ``about:blank``. A page with a null ID is always a
-    response. Repeated rows give as many records, with the same type and record ID.
+    response. Repeated rows give as many records, with the same type and record ID. An empty table gives no file.
     """
     target = Location(pages.sparkSession, folder)
     if target.names():
@@ -259,8 +298,7 @@ def page_index(records: DataFrame) -> DataFrame:
             F.col("headers")[PAGE_ID_FIELD.lower()].try_cast("long").alias("page_id"),
             F.col("headers")["warc-refers-to"].alias("source_id"),
             F.col("headers")["warc-payload-digest"].alias("declared"),
-            F.length("payload").cast("long").alias("payload_bytes"),
-            *("payload_digest", "record_type", "record_id", "target_uri", "problem"),
+            *("payload_bytes", "payload_digest", "record_type", "record_id", "target_uri", "problem"),
         )
     )
     sources = (

@@ -3,7 +3,8 @@
 import os
 import random
 import re
-from collections.abc import Iterable
+import tracemalloc
+from collections.abc import Callable, Iterable
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
@@ -51,3 +52,13 @@ def tokenizer_file(name: str) -> Path:
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("set TOKENIZER_DIR to the folder of vocabulary files")
     return Path(os.environ["TOKENIZER_DIR"], name)
+
+
+def peak_megabytes(work: Callable[[], object]) -> float:
+    """The most memory that Python and numpy hold at once for some work."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()

@@ -16,6 +16,7 @@ def test_words_are_split_as_defined_and_equal_exactly_when_their_fingerprints_ar
     rng = random.Random(1)
     texts = [*ODD_TEXTS, *("".join(rng.choices("ab\x00é \n\x0c\x1c", k=rng.randrange(30))) for _ in range(500))]
     texts.append(" ".join("x" * before + "y" + "x" * after for before in range(75) for after in (0, 1, 8, 70)))
+    texts.append("aha1taab v\u4af0-\u06d8")
     found = words.split_words(pa.array(["skipped", *texts])[1:])
     spelled = found.spell(np.arange(len(found.starts)))
     assert spelled == [word for text in texts for word in words_of(text)]
@@ -35,7 +36,7 @@ def test_every_word_learns_its_count_across_many_blocks_and_shards(spark, many_t
     monkeypatch.setattr(blocks, "_BLOCK_WORDS", 200)
     monkeypatch.setattr(blocks, "SHARD_KEYS", 100)
     rng = random.Random(2)
-    texts = [*ODD_TEXTS, *(" hot ".join(prose(rng, 20)) for _ in range(100))]
+    texts = [*ODD_TEXTS, *(" hot ".join(prose(rng, 20)) for _ in range(100)), " ".join(prose(rng, 900))]
 
     def ask(block):
         return np.unique(block.hashes, return_counts=True)

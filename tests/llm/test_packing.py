@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from chartlens.llm import packing, tokenization
 from chartlens.llm.packing import Limits, Piece, assemble_sequences, pack, pack_conversations, pack_examples
+from chartlens.llm.queries import pack_documents
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tokenizer_file
 from tests.support import assert_same_rows, frame
 
@@ -127,3 +128,33 @@ def test_chats_come_back_in_order_with_loss_on_the_answers_alone(spark, many_tas
                 found.append((*segment.doc_id, segment.start + at, token, bears_loss))
     assert_same_rows(found, [(*key, at, *token) for key in expected for at, token in enumerate(expected[key])])
     assert pack_conversations(frame(spark, _CHATS), path, 1).collect() == []
+
+
+def test_placement_is_that_of_a_plain_dot_product_packer():
+    rng, limits = random.Random(5), (128, 4, 64)
+    sizes = [(rng.randrange(60), rng.randint(1, 60)) for _ in range(300)]
+    waiting, expected = {number: (prompt + answer, 1, answer) for number, (prompt, answer) in enumerate(sizes)}, []
+    while waiting:
+        room = limits
+        expected.append([])
+        while fitting := [number for number, needs in waiting.items() if all(map(int.__le__, needs, room))]:
+            best = max(fitting, key=lambda n: sum(d * r / most**2 for d, r, most in zip(waiting[n], room, limits)))
+            room = [left - needed for left, needed in zip(room, waiting.pop(best))]
+            expected[-1].append(best)
+    packed = pack([example(number, *size) for number, size in enumerate(sizes)], Limits(*limits))
+    assert [[piece.doc_id for piece in sequence] for sequence in packed] == expected
+
+
+def test_very_short_documents_fill_their_sequences(spark):
+    docs = documents(spark, enumerate(["one two three four five six seven eight nine ten"] * 5000), partitions=1)
+    pieces = pack_documents(docs, str(tokenizer_file("")))
+    tokens, sequences = pieces.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
+    assert tokens >= 55_000 and tokens > 0.97 * 2048 * sequences
+
+
+def test_words_that_share_a_fingerprint_keep_their_own_ids(monkeypatch):
+    definition = tokenizer_file("word_bpe_49k.json").read_text(encoding="utf-8")
+    by_word, plain = tokenization.WordEncoder(definition), tokenization.TextEncoder(definition)
+    monkeypatch.setattr(tokenization.Words, "hashes", lambda words: (words.ends - words.starts).astype(np.uint64))
+    for texts in (pa.array(["house cat"]), pa.array(["mouse", "dog house"])):
+        assert list(map(list, by_word.encode(texts))) == list(map(list, plain.encode(texts)))

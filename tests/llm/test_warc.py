@@ -4,12 +4,14 @@ import gzip
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from chartlens.errors import InvalidInputError
+from chartlens.llm import warc
 from chartlens.llm.warc import page_index, read_warc, write_warc
 from tests.llm.brute_force import digest
-from tests.llm.corpus import ODD_TEXTS
+from tests.llm.corpus import ODD_TEXTS, peak_megabytes
 from tests.support import assert_same_rows, frame
 
 _PAGES = "page_id bigint, url string, html string, payload string"
@@ -83,18 +85,26 @@ def test_each_kind_of_damage_is_named_and_reading_goes_on(spark, tmp_path):
     assert page_index(records).where("verified").count() == 1
 
 
-def test_a_record_that_inflates_beyond_the_limit_is_listed_without_its_payload(spark, tmp_path):
-    blocks = [b"first", bytes(3_000_000), random.Random(2).randbytes(300_000), b"last"]
-    members = [record(block, WARC_Record_ID=number) for number, block in enumerate(blocks)]
+def test_a_record_far_larger_than_any_buffer_is_measured_and_verified_without_being_held(spark, tmp_path):
+    blocks = [b"first", b"x" * 60_000_000, random.Random(2).randbytes(300_000).hex().encode(), b"last"]
+    members = [record(block, WARC_Block_Digest=f"md5:{hashlib.md5(block).hexdigest()}") for block in blocks]
     (tmp_path / "large.warc.gz").write_bytes(b"".join(members))
-    found = read_warc(spark, str(tmp_path), max_record_bytes=100_000).orderBy("offset").collect()
-    assert [row.stored_bytes for row in found] == list(map(len, members))
-    assert [(row.record_id, row.payload, row.problem) for row in found] == [
-        ("0", b"first", None),
-        ("1", None, "too_large"),
-        ("2", None, "too_large"),
-        ("3", b"last", None),
+    found = read_warc(spark, str(tmp_path), with_payloads=False).orderBy("offset").collect()
+    assert [(row.stored_bytes, row.payload_bytes, row.payload_digest, row.problem) for row in found] == [
+        (len(member), len(block), digest(block.decode()), None) for member, block in zip(members, blocks)
     ]
+    assert peak_megabytes(lambda: list(warc._records(pa.BufferReader(members[1]), with_payloads=False))) < 10
+
+
+def test_records_read_the_same_wherever_their_pieces_end(monkeypatch):
+    page = record(b"HTTP/1.1 200 OK\r\n\r\nbody\r\n\r\nmore", Content_Type="application/http")
+    archive = page + gzip.compress(b"no record") + record(b"long", Content_Length=2) + page[:-9]
+    expected = list(warc._records(pa.BufferReader(archive), with_payloads=True))
+    assert [row["problem"] for row in expected] == [None, "bad_header", "bad_length", "bad_gzip"]
+    for size in range(1, 8):
+        monkeypatch.setattr(warc, "_INFLATED_BYTES", size)
+        monkeypatch.setattr(warc, "_READ_BYTES", size + 3)
+        assert list(warc._records(pa.BufferReader(archive), with_payloads=True)) == expected
 
 
 def test_an_empty_table_and_a_folder_in_use(spark, tmp_path):
