@@ -5,19 +5,23 @@ average of its vectors, and a softmax layer turns that into the probability of e
 together by stochastic gradient descent on a bounded sample; scoring is one pass over whole texts, without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.llm.arrays import bounds_of, combine, owners_of, ranges, window_starts
+from chartlens.llm.arrays import combine, owners_of
 from chartlens.llm.words import Words, slices, split_words
 
 _NGRAM_SIZES = (2, 3, 4)
+_LONGEST_NGRAM_BYTES = 4 * max(_NGRAM_SIZES)
+_BYTES_AT_ONCE = 1 << 16
 # A word contributes in equal parts itself, its pair with the word before, and the mean of its character n-grams.
 _PARTS = 3
 
@@ -41,30 +45,41 @@ class Training:
 
 
 class _Features(NamedTuple):
-    """The hashed features of some texts. Those that depend on the word alone are listed once per different word."""
+    """The words of some texts. Features that depend on the word alone are worked out once per different word."""
 
     counts: np.ndarray
     slots: np.ndarray
     pairs: np.ndarray
-    piece_slots: np.ndarray
-    pieces: np.ndarray
-    piece_weights: np.ndarray
-
-
-def _character_ngrams(words: Words, chosen: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the chosen words with a space on either side: which of them each n-gram is from, and its bucket."""
-    sizes = words.ends[chosen] - words.starts[chosen] + 2
-    data, bounds = words.data[ranges(words.starts[chosen] - 1, sizes)], bounds_of(sizes)
-    data[bounds[:-1]] = data[bounds[1:] - 1] = ord(" ")
-    characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    lengths = np.diff(np.searchsorted(characters, bounds))
-    owners, found = [], []
-    for size in _NGRAM_SIZES:
-        firsts = window_starts(lengths, size)
-        ngrams = Words(data, characters[firsts], characters[firsts + size], bounds)
-        owners.append(owners_of(lengths)[firsts])
-        found.append((ngrams.hashes() % buckets).astype(np.int32))
-    return np.concatenate(owners), np.concatenate(found)
+    different: np.ndarray
+    spellings: pa.Array
+
+    def pieces(self, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The slot, bucket and weight of each different word, and of its n-grams with a space on either side.
+
+        The n-grams come a bounded range of bytes at a time, however long a word is.
+        """
+        yield np.arange(len(self.different)), _bucket(combine(self.different, 0), buckets), np.ones(len(self.different))
+        space, nothing = (pa.scalar(text, pa.large_binary()) for text in (b" ", b""))
+        spaced = pc.binary_join_element_wise(space, self.spellings, space, nothing)
+        bounds = np.frombuffer(spaced.buffers()[1], np.int64, len(spaced) + 1)
+        data = np.frombuffer(spaced.buffers()[2], np.uint8, bounds[-1])
+        lengths = pc.utf8_length(spaced.view(pa.large_string())).to_numpy()
+        weights = 1 / sum(np.maximum(lengths - size + 1, 0) for size in _NGRAM_SIZES)
+        for start in range(0, len(data), _BYTES_AT_ONCE):
+            part = data[start : start + _BYTES_AT_ONCE + _LONGEST_NGRAM_BYTES]
+            characters = np.append(np.flatnonzero(part & 0xC0 != 0x80), len(part))
+            first, last = np.searchsorted(bounds, [start, start + _BYTES_AT_ONCE], side="right")
+            ends = bounds[first : last + 1] - start
+            owners = owners_of(np.diff(np.searchsorted(characters, np.minimum(ends, _BYTES_AT_ONCE)), prepend=0))
+            for size in _NGRAM_SIZES:
+                stops = characters[size : size + len(owners)]
+                whole = np.flatnonzero(stops <= ends[owners[: len(stops)]])
+                slots, ngrams = first - 1 + owners[whole], Words(part, characters[whole], stops[whole], bounds)
+                yield slots, _bucket(ngrams.hashes(), buckets), weights[slots]
+
+
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes % buckets).astype(np.int32)
 
 
 def _features(texts: pa.Array, buckets: int) -> _Features:
@@ -73,28 +88,28 @@ def _features(texts: pa.Array, buckets: int) -> _Features:
     slots, different = pd.factorize(hashes)
     examples = np.empty(len(different), np.int64)
     examples[slots] = np.arange(len(slots))
-    ngram_slots, ngrams = _character_ngrams(words, examples, buckets)
-
     before = np.roll(hashes, 1)
     before[words.bounds[:-1][words.counts > 0]] = 1
     # All pairs of a word with itself share one vector, so stuttering is learned once and not word by word.
     pairs = np.where(before == hashes, 0, combine(before, hashes))
-    return _Features(
-        counts=words.counts,
-        slots=slots,
-        pairs=(pairs % buckets).astype(np.int32),
-        piece_slots=np.concatenate([np.arange(len(different)), ngram_slots]),
-        pieces=np.concatenate([(combine(different, 0) % buckets).astype(np.int32), ngrams]),
-        piece_weights=np.concatenate([np.ones(len(different)), 1 / np.bincount(ngram_slots)[ngram_slots]]),
-    )
+    return _Features(words.counts, slots, _bucket(pairs, buckets), different, words.to_arrow().take(examples))
+
+
+def _folded(buckets: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    slots, used = pd.factorize(buckets)
+    return used, np.bincount(slots, weights)
 
 
 def _bag(text: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of a single text and their weights in its average."""
     found = _features(text, buckets)
-    weights = np.concatenate([found.piece_weights * np.bincount(found.slots)[found.piece_slots], np.ones(found.counts)])
-    slots, used = pd.factorize(np.concatenate([found.pieces, found.pairs]))
-    return used, (np.bincount(slots, weights) / (_PARTS * max(found.counts[0], 1))).astype(np.float32)
+    occurrences, parts = np.bincount(found.slots), [(found.pairs, np.ones(found.counts))]
+    for slots, used, weights in found.pieces(buckets):
+        parts.append((used, weights * occurrences[slots]))
+        if sum(len(used) for used, _ in parts) > 4 * buckets:
+            parts = [_folded(*map(np.concatenate, zip(*parts)))]
+    used, weights = _folded(*map(np.concatenate, zip(*parts)))
+    return used, (weights / (_PARTS * max(found.counts[0], 1))).astype(np.float32)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -104,10 +119,14 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def _probabilities(bucket_logits: np.ndarray, texts: pa.Array) -> np.ndarray:
     found = _features(texts, bucket_logits.shape[1])
-    owners, totals = owners_of(found.counts), []
-    for logits in bucket_logits:
-        by_word = np.bincount(found.piece_slots, found.piece_weights * logits[found.pieces])
-        totals.append(np.bincount(owners, by_word[found.slots] + logits[found.pairs], len(texts)))
+    word_logits, owners = np.zeros((len(bucket_logits), len(found.different))), owners_of(found.counts)
+    for slots, used, weights in found.pieces(bucket_logits.shape[1]):
+        for by_word, logits in zip(word_logits, bucket_logits):
+            np.add.at(by_word, slots, weights * logits[used])
+    totals = [
+        np.bincount(owners, by_word[found.slots] + logits[found.pairs], len(texts))
+        for by_word, logits in zip(word_logits, bucket_logits)
+    ]
     return _softmax(np.array(totals) / (_PARTS * np.maximum(found.counts, 1)))
 
 
@@ -120,7 +139,10 @@ class QualityModel:
     n_examples: int
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1. It is 0.5 for an empty or null text, and for all texts without training."""
+        """The probability of label 1. It is 0.5 for an empty or null text, and for all texts without training.
+
+        A text of any length is scored whole, in memory of about ten times its size.
+        """
         # Averaging and the output layer are both linear, so tasks need only each bucket's logits.
         bucket_logits = self.output @ self.embeddings.T
 
@@ -148,7 +170,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
     """Learn from the texts of the documents that ``labels`` (``doc_id``, ``label``) marks 0 or 1.
 
     Null or other labels, IDs with contradicting labels, and empty or null texts are ignored; repeated rows count once.
-    The result depends on the rows and the seed alone, not on their order or partitioning.
+    The result depends on the rows and the seed alone, not on their order or partitioning. Labels of one class give a
+    model that puts every text with a word in that class, and empty tables one that is untrained.
     """
     sample = _sample(docs, labels, training)
     texts, targets = sample["text"].combine_chunks(), sample["label"].to_numpy().astype(int)

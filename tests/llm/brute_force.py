@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -143,3 +144,33 @@ def trie_nodes(conversations):
         ends = ",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(node))
         parent, digest_of_ends = members[node[:-1]][0] if node else None, hashlib.sha256(ends.encode()).hexdigest()
         yield ids[0], len(node), parent, len(ids), len(children[node]), leaves, saved, digest_of_ends
+
+
+def _mixed(left, right):
+    value = (left * 0x9E3779B97F4A7C15 + right) % 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def _fingerprint(text):
+    content = text.encode()
+    value = _mixed(int.from_bytes(content[:8], "little"), 1)
+    for start in range(8, len(content), 8):
+        value = _mixed(value, int.from_bytes(content[start : start + 8], "little"))
+    if len(content) > 64:
+        value = int.from_bytes(hashlib.blake2b(content, digest_size=8).digest())
+    return _mixed(value, len(content))
+
+
+def quality_score(text, embeddings, output):
+    """The probability of label 1 for the average of each word's own, pair and mean n-gram vectors."""
+    vectors, before = [], 1
+    for word in words_of(text):
+        own, spaced = _fingerprint(word), f" {word} "
+        ngrams = [spaced[at : at + size] for size in (2, 3, 4) for at in range(len(spaced) - size + 1)]
+        for hashes in ([_mixed(own, 0)], [0 if own == before else _mixed(before, own)], map(_fingerprint, ngrams)):
+            vectors.append(embeddings[[value % len(embeddings) for value in hashes]].astype(float).mean(axis=0))
+        before = own
+    bad, good = output @ (sum(vectors) / len(vectors)) if vectors else (0, 0)
+    return 1 / (1 + math.exp(bad - good))

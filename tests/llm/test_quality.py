@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from chartlens.llm import quality
 from chartlens.llm.quality import Training, _bag, drop_low_quality, train_quality_model
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.brute_force import quality_score
+from tests.llm.corpus import ODD_TEXTS, documents, peak_megabytes, prose
 from tests.support import frame, lookup
 
 # Deliberately corrupted versions of made-up prose.
@@ -83,3 +85,22 @@ def test_filtering_keeps_the_columns_and_an_untrained_model_rejects_nothing(spar
     assert drop_low_quality(documents(spark, []), model).collect() == []
     untrained = train(spark, [], [])
     assert scores(spark, untrained, ["any text"]) == [0.5] and drop_low_quality(docs, untrained).count() == 3
+
+
+@pytest.mark.parametrize("bytes_at_once", [1 << 16, 7])
+def test_scores_match_averaging_one_feature_at_a_time(spark, model, monkeypatch, bytes_at_once):
+    monkeypatch.setattr(quality, "_BYTES_AT_ONCE", bytes_at_once)
+    texts = [*ODD_TEXTS, "é😀" * 30, "so so so", *(text for text, _ in labelled_texts(6, seed=6))]
+    expected = [quality_score(text, model.embeddings, model.output) for text in texts]
+    assert scores(spark, model, texts) == pytest.approx(expected, abs=1e-4)
+
+
+def test_one_huge_word_is_scored_in_little_more_memory_than_its_bytes(model):
+    text, logits = pa.array([random.Random(7).randbytes(2_500_000).hex()]), model.output @ model.embeddings.T
+    assert peak_megabytes(lambda: quality._probabilities(logits, text)) < 40
+
+
+def test_labels_of_one_class_put_every_text_in_it(spark):
+    texts = [text for text, _ in labelled_texts(20, seed=8)]
+    model = train(spark, enumerate(texts), [(number, 1) for number in range(10)])
+    assert min(scores(spark, model, texts[10:])) > 0.5
