@@ -4,12 +4,15 @@ Tokens of all sequences lie one after another, and ``lengths`` gives the sequenc
 a recursion handles one position of all sequences that are long enough. Tag 0 also stands before and after a sequence.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
 from chartlens.llm.arrays import bounds_of, ranges
 
+_STRETCH = 256
+
 
 def _later_positions(lengths: np.ndarray) -> list[np.ndarray]:
     """For the second position, the third and so on, the tokens that stand there."""
@@ -19,6 +22,24 @@ def _later_positions(lengths: np.ndarray) -> list[np.ndarray]:
     return [firsts[:count] + position for position, count in enumerate(long_enough, start=1)]
 
 
+def _recur(rows: np.ndarray, derive: Callable[[np.ndarray], np.ndarray], given: np.ndarray, step: int) -> None:
+    """Derive each row from the one a step before it, except for the ``given`` ones, at which sequences begin.
+
+    A long sequence is begun in many places at once, on guesses. A walk goes on into the next one's rows for as long as
+    it changes them, so the result is exact, and a best path forgets its beginning so soon that this costs little
+    (Maleki, Musuvathi and Mytkowicz, 2014).
+    """
+    is_derived, is_visited = np.ones(len(rows) + 1, bool), np.zeros(len(rows), bool)
+    is_derived[given] = is_derived[-1] = False
+    walks = np.union1d(given + step, np.arange(0, len(rows), _STRETCH))
+    while len(walks := walks[is_derived[walks]]):
+        derived, goes_on = derive(walks), ~is_visited[walks]
+        again = np.flatnonzero(~goes_on)
+        goes_on[again] = (derived[again] != rows[walks[again]]).any(axis=1)
+        rows[walks], is_visited[walks] = derived, True
+        walks = walks[goes_on] + step
+
+
 def _normalized(values: np.ndarray) -> np.ndarray:
     return values / values.sum(axis=1, keepdims=True)
 
@@ -40,14 +61,21 @@ class Crf(NamedTuple):
 
     def viterbi(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each token's tag on the best path through its sequence."""
-        best, positions = self.scores(features, lengths), _later_positions(lengths)
-        for tokens in positions:
+        scores, into = self.scores(features, lengths), np.ascontiguousarray(self.transitions.T)
+        best, bounds = scores.copy(), bounds_of(lengths)
+
+        def best_scores(tokens: np.ndarray) -> np.ndarray:
             before = np.ascontiguousarray(best.take(tokens - 1, axis=0).T)
-            best[tokens] += (before[:, None, :] + self.transitions[:, :, None]).max(axis=0).T
-        tags, into = best.argmax(axis=1), np.ascontiguousarray(self.transitions.T)
-        for tokens in reversed(positions):
-            tags[tokens - 1] = (best.take(tokens - 1, axis=0) + into.take(tags[tokens], axis=0)).argmax(axis=1)
-        return tags
+            before -= before.max(axis=0)
+            return scores.take(tokens, axis=0) + (before[:, None, :] + self.transitions[:, :, None]).max(axis=0).T
+
+        def best_tags(tokens: np.ndarray) -> np.ndarray:
+            return (best.take(tokens, axis=0) + into.take(tags[tokens + 1, 0], axis=0)).argmax(axis=1, keepdims=True)
+
+        _recur(best, best_scores, bounds[:-1], 1)
+        tags = best.argmax(axis=1, keepdims=True)
+        _recur(tags, best_tags, bounds[1:] - 1, -1)
+        return tags[:, 0]
 
     def marginals(self, features: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By forward-backward: each token's probability of each tag, and the expected count of each transition."""

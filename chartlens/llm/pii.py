@@ -3,7 +3,7 @@
 Fixed patterns find well-formed e-mail addresses, IPv4 addresses, card numbers and international phone numbers. A
 conditional random field adds what patterns cannot: names, street addresses, national numbers, disguised addresses, and
 numbers that run into their neighbours. It tags every token of every line from the shapes of the token and of those
-around it, and from nearby cue words. Each text is handled where it lies, so there is no shuffle.
+around it, from nearby cue words and from common given names. Each text is handled where it lies, without a shuffle.
 """
 
 import ipaddress
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chartlens.llm.arrays import bounds_of, changes, ranges
 from chartlens.llm.crf import Crf, fit_crf
-from chartlens.llm.words import Words, slices, strings, text_bytes, translate, words_in
+from chartlens.llm.words import Words, slices, split_words, strings, text_bytes, translate, words_in
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}))
 
@@ -86,6 +86,17 @@ _TEMPLATES = {"word": (-2, -1, 0, 1, 2), "shape": (-1, 0, 1), "short_shape": (-1
 # Within a template, feature 0 is a place outside the line, 1 a value too rare to have been learned, and the rest known.
 _NO_TOKEN, _FIRST_KNOWN = 0, 2
 _MIN_OCCURRENCES = 3
+# Common given names. They all count as one word, so what is learned about some holds for the others.
+GIVEN_NAMES = """
+    adam ahmed aisha alan alex alice amanda amy andrea andrew angela anna anthony antonio barbara ben brian camille
+    carlos carmen carol charles chen chris christopher claire daniel david deborah diego donald edward elena elizabeth
+    emily emma eric fatima francisco gary george giulia hannah hans helen henry hiroshi isabel ivan jacob james jane
+    jason javier jean jeffrey jennifer jessica john jonathan jorge josé joseph joshua juan julia karen kate kenneth
+    kevin klaus laura linda lisa louis lucas lucy luis marco margaret maria marie martin mary matthew mei melissa
+    michael michelle miguel mohammed nancy nicholas nicole olga oliver olivia omar pablo patricia patrick paul pedro
+    peter pierre priya rachel rahul rebecca richard robert ryan samuel sandra sarah scott sofia sophie stefan stephanie
+    stephen steven susan thomas timothy wei william yuki
+""".split()
 
 
 def pattern_spans(text: str) -> Iterator[Span]:
@@ -131,8 +142,9 @@ def _tokenize(texts: pa.Array) -> _Tokens:
     inside |= _among(data, b"+(") & np.roll(is_digit, -1) | (data == ord(")")) & np.roll(is_digit, 1)
     shapes[~inside] = ord(" ")
     words = words_in(shapes, offsets)._replace(data=np.frombuffer(data.tobytes().lower(), np.uint8))
+    spellings, given_names = words.hashes(), split_words(pa.array(GIVEN_NAMES)).hashes()
     attributes = {
-        "word": words.hashes(),
+        "word": np.where(pd.Index(given_names).get_indexer(spellings) < 0, spellings, given_names[0]),
         "shape": words_in(shapes[changes(shapes) | is_digit], offsets[:1]).hashes(),
         "short_shape": words_in(shapes[changes(shapes)], offsets[:1]).hashes(),
         "next_byte": data[words.ends].astype(np.uint64),
@@ -191,7 +203,11 @@ class PiiTagger:
         return spans
 
     def spans(self, text: Column | str) -> Column:
-        """The text's spans as structs of ``kind``, ``start``, ``end`` and ``by_pattern``; none if empty or null."""
+        """The text's spans as structs of ``kind``, ``start``, ``end`` and ``by_pattern``; none if empty or null.
+
+        A text or a line of any length is tagged whole. Each row stands alone, so repeated rows get the same spans, and
+        an empty table has none. Of equally good tags the lowest wins, which is to find nothing.
+        """
 
         def pii_spans(texts: pa.Array) -> pa.Array:
             return pa.array([spans for part in slices(texts) for spans in self.find(texts[part])], _SPANS)

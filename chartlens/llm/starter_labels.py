@@ -1,7 +1,7 @@
 """Labelled examples that give the personal-data tagger and the secret filter a start where no reviewed ones exist.
 
-Every name, number and credential here is made up from random characters. Reviewed findings from the real corpus make
-better models; they can simply be added to these rows.
+Every surname, number and credential here is made up from random characters. Reviewed findings from the real corpus
+make better models; they can simply be added to these rows.
 """
 
 import re
@@ -11,6 +11,7 @@ from string import ascii_letters, ascii_uppercase, digits
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlens.llm.pii import GIVEN_NAMES
 from chartlens.llm.secret_scan import DICTIONARY
 
 _HEX = "0123456789abcdef"
@@ -19,6 +20,7 @@ _COMMON_WORDS = """
     road mail contact signed order version de la le les des et que un el los en der die das und von mit ist
 """.split()
 _NAME_CUES = "Mr.|Mrs.|Ms.|Dr.|Prof.|Dear|my name is|Name:|signed by|Regards,|Herr|Frau|Madame|Señor".split("|")
+_ADDRESSEES = "Customer Sir Madam Team Colleagues Friends Reader User Member All".split()
 
 # In a format, # is a digit, ~ a hexadecimal digit, ^ a capital or digit, & a letter or digit, {word} and {Word} are
 # invented words and {term} is a dictionary word.
@@ -113,14 +115,26 @@ def _prose(rng: Random, n_words: int) -> str:
     return text
 
 
+def _almost_a_name(rng: Random) -> str:
+    """A greeting to nobody in particular, or a word that is also a given name but has no surname after it."""
+    if rng.random() < 0.2:
+        return f"Dear {rng.choice(_ADDRESSEES)}{rng.choice([', ', ' '])}"
+    word = rng.choice([str.title, str.title, str.lower, str.upper])(rng.choice(GIVEN_NAMES))
+    return word + _fill(rng, [" {word} ", " {word} ", ", {word} ", ". {Word} ", "! {Word} ", "* {word} "])
+
+
 def personal_data_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
     """Lines of ``text`` with the ``spans`` of their personal data, as ``train_pii_tagger`` takes them."""
     rng, rows = Random(seed), []
     for _ in range(count):
         text, spans = _prose(rng, rng.choice([0, 1, 3, 6, 12, 24])), []
-        for kind in rng.choices(list(_PERSONAL_FORMATS), k=rng.randint(0, 2)):
-            text += f"{rng.choice(_NAME_CUES)} " if kind == "name" else ""
+        text += _almost_a_name(rng) if rng.random() < 0.2 else ""
+        for kind in rng.choices([*_PERSONAL_FORMATS, "name"], k=rng.randint(0, 2)):
             value = _fill(rng, _PERSONAL_FORMATS[kind])
+            if kind == "name":
+                is_common = rng.random() < 0.5
+                value = _fill(rng, [rng.choice(GIVEN_NAMES).title() + " {Word}"]) if is_common else value
+                text += "" if is_common and rng.random() < 0.7 else f"{rng.choice(_NAME_CUES)} "
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
             text += value + rng.choice([" ", " ", ", ", ". ", "! "]) + _prose(rng, rng.randint(0, 5)).lower()
         rows.append({"text": (text + _prose(rng, rng.choice([0, 0, 2, 6]))).rstrip(), "spans": spans})

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from chartlens.llm import crf as field
 from chartlens.llm.crf import Crf
 from chartlens.llm.pii import pattern_spans, train_pii_tagger
 from chartlens.llm.starter_labels import personal_data_examples
@@ -86,3 +87,36 @@ def test_spans_count_code_points_and_reach_the_end_of_hostile_texts(spark, tagge
 def test_without_usable_examples_the_patterns_still_work(spark, rows):
     labelled = spark.createDataFrame(rows, "text string, spans array<struct<kind string, start int, end int>>")
     assert train_pii_tagger(labelled).find(pa.array(["Dr. No a@b.example"])) == [[("email", 7, 18, True)]]
+
+
+@pytest.mark.parametrize("stickiness", [0, 50], ids=["paths that forget", "paths that remember"])
+def test_a_long_line_begun_in_many_places_gets_the_tags_of_one_walk(monkeypatch, stickiness):
+    rng = np.random.default_rng(9)
+    crf = Crf(rng.normal(size=(30, 4)), rng.normal(size=(4, 4)) + stickiness * np.eye(4))
+    features, lengths = rng.integers(30, size=(2, 3010)), np.array([3, 3000, 7])
+    monkeypatch.setattr(field, "_STRETCH", 10_000)
+    expected = crf.viterbi(features, lengths)
+    monkeypatch.setattr(field, "_STRETCH", 16)
+    assert np.array_equal(crf.viterbi(features, lengths), expected)
+
+
+def test_a_line_of_very_many_tokens_takes_few_array_steps(tagger, monkeypatch):
+    steps, recur = [], field._recur
+    monkeypatch.setattr(
+        field, "_recur", lambda rows, derive, *rest: recur(rows, lambda at: steps.append(at) or derive(at), *rest)
+    )
+    line = " ".join([*prose(random.Random(2), 100_000), "signed by Dr. Maria Okafor"])
+    assert tagger.find(pa.array([line])) == [[("name", len(line) - 12, len(line), False)]] and len(steps) < 1000
+
+
+def test_common_names_are_found_without_a_cue_and_forms_of_address_are_not_names(tagger):
+    sentences = {
+        "Please contact Maria Okafor about the invoice.": ["Maria Okafor"],
+        "John Smith lives in Leeds.": ["John Smith"],
+        "The report was written by Priya Raman and checked by Stefan Vogel.": ["Priya Raman", "Stefan Vogel"],
+        "We thank Olivia Brandt, who found the error.": ["Olivia Brandt"],
+        "Dear Customer, your parcel has left New York.": [],
+        "The United Nations met on Monday.": [],
+    }
+    found = tagger.find(pa.array(list(sentences)))
+    assert {text: [text[s.start : s.end] for s in spans] for text, spans in zip(sentences, found)} == sentences
