@@ -8,11 +8,12 @@ Texts are never shuffled. A Bloom filter of bounded size lets each task cut its
 lie in a seed; a benchmark too large for the filter only makes those excerpts longer.
 """
 
-from bisect import bisect_left
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from chartlens.core.frames import union_all
 from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.core.skew import skew_join
 from chartlens.llm.arrays import merge_windows, owners_of, ranges, window_hashes, window_starts
@@ -66,30 +68,43 @@ def _running_hashes(words: list[int | None], length: int) -> Iterator[tuple[int,
             yield value, place - length + 1
 
 
-def _matches(item: list[int | None], text: list[int | None], length: int) -> Iterator[tuple[int, int]]:
-    """The starts of equal runs of that length, skipping those that get marked along the way."""
-    places = defaultdict(list)
-    for value, start in _running_hashes(text, length):
-        places[value].append(start)
-    for value, start in list(_running_hashes(item, length)):
-        if value in places and None not in (run := item[start : start + length]):
-            found = next((place for place in places[value] if text[place : place + length] == run), None)
-            if found is not None:
-                yield start, found
+def _maximal_matches(item: list[int | None], text: list[int | None], length: int) -> Iterator[tuple[int, int, int]]:
+    """The negated length and both starts of every unmarked common run that is so long and cannot be extended."""
+    places = defaultdict(lambda: defaultdict(list))
+    for value, place in _running_hashes(text, length):
+        places[value][text[place - 1] if place else None].append(place)
+    for value, start in _running_hashes(item, length):
+        for word_before, found in places.get(value, {}).items():
+            if word_before is None or not start or word_before != item[start - 1]:
+                for place in found:
+                    size, most = length, min(len(item) - start, len(text) - place)
+                    while size < most and item[start + size] is not None and item[start + size] == text[place + size]:
+                        size += 1
+                    if item[start : start + length] == text[place : place + length]:
+                        yield -size, start, place
 
 
 def greedy_tiles(item: Sequence[int], text: Sequence[int | None], min_match: int) -> list[tuple[int, int, int]]:
-    """Each tile's start in the item and the text, and its length: longest first, then leftmost. None is a gap."""
+    """Each tile's start in the item and the text, and its length: longest first, then leftmost. None is a gap.
+
+    Each scan finds all matches of half the last length or more, so the number of scans is logarithmic.
+    """
     item, text, tiles = list(item), list(text), []
-    longest = min(len(item), len(text))
-    while True:
-        lengths = range(min_match, longest + 1)
-        longest = min_match - 1 + bisect_left(lengths, True, key=lambda length: not any(_matches(item, text, length)))
-        if longest < min_match:
-            return tiles
-        for start, place in _matches(item, text, longest):
-            item[start : start + longest] = text[place : place + longest] = [None] * longest
-            tiles.append((start, place, longest))
+    length = 2 * min(len(item), len(text))
+    while length > min_match:
+        length = max(length // 2, min_match)
+        waiting = sorted(_maximal_matches(item, text, length))
+        while waiting:
+            negated, start, place = heappop(waiting)
+            pairs = zip(item[start : start - negated], text[place : place - negated])
+            unmarked = bytes(None not in pair for pair in pairs)
+            if all(unmarked):
+                item[start : start - negated] = text[place : place - negated] = [None] * -negated
+                tiles.append((start, place, -negated))
+                continue
+            for part in re.finditer(b"\x01{%d,}" % length, unmarked):
+                heappush(waiting, (-len(part[0]), start + part.start(), place + part.start()))
+    return tiles
 
 
 def _seeded_part(min_match: int, item: np.ndarray, words: np.ndarray, places: np.ndarray) -> tuple[tuple, np.ndarray]:
@@ -155,21 +170,48 @@ def _bloom_filter(seeds: DataFrame) -> np.ndarray:
     return cells.view(np.uint64)
 
 
-def _candidates(excerpts: DataFrame, seeds: DataFrame, tiling: Tiling) -> DataFrame:
-    """The pairs of a ``doc`` and an ``item`` whose shared seeds cover enough of the item.
+def _covered_places(tiling: Tiling) -> Column:
+    """The places of an item that the seeds of a group cover."""
+    spans = F.transform(F.collect_set("place"), lambda place: F.sequence(place, place + tiling.min_match - 1))
+    return F.array_distinct(F.flatten(spans))
 
-    Seeds that several items hold, such as a question template, would pair each of them with every document that quotes
-    it. They are left out of the join and credited in full, unless they alone would make a leak.
+
+def _with_templates(items: DataFrame, seeds: DataFrame, tiling: Tiling) -> tuple[DataFrame, DataFrame]:
+    """The items and templates to look for, and their seeds to join on, each with a ``credit`` of words.
+
+    Seeds that several items hold would pair each of them with every document that quotes one. They are left out of the
+    join and credited in full. Where they alone make a leak, equally long items with the same such words have a
+    *template*, which is looked for once on behalf of all. It is the first of them without its other words.
     """
-    spans = F.transform(F.collect_set("place"), lambda place: F.sequence(place, place + tiling.min_match - 1))
-    covered = F.size(F.array_distinct(F.flatten(spans)))
     holders = seeds.groupBy("seed").agg((F.min("item") < F.max("item")).alias("is_common"))
-    marked = skew_join(seeds, holders, "seed")
-    credits = marked.where("is_common").groupBy("item", "item_words").agg(covered.alias("credit"))
-    harmless = credits.where(~tiling.is_enough(F.col("credit"))).drop("item_words")
-    telling = marked.join(harmless, "item", "left").where("credit IS NULL OR NOT is_common").fillna({"credit": 0})
-    shared = skew_join(excerpts.select("doc", F.explode(F.array_distinct("seeds")).alias("seed")), telling, "seed")
-    pairs = shared.groupBy("doc", "item", "item_words", "credit").agg(covered.alias("covered"))
+    marked = materialize(skew_join(seeds, holders, "seed"))
+    common = marked.where("is_common").groupBy("item", "item_words").agg(_covered_places(tiling).alias("common"))
+    steps = "transform(common, (place, at) -> struct(words[place], place - get(common, at - 1) <=> 1))"
+    ordered = common.withColumn("common", F.sort_array("common")).join(items, "item")
+    key = F.when(tiling.is_enough(F.size("common")), F.xxhash64("item_words", F.expr(steps)))
+    sharing = materialize(ordered.select("item", "item_id", "words", "common", key.alias("template")))
+    first = F.min(F.struct("item_id", "item", "words", "common")).alias("first")
+    groups = sharing.dropna(subset="template").groupBy("template").agg(first, F.count("*").alias("n_items"))
+    templates = groups.select("template", "n_items", "first.*")
+
+    # An item that has its template to itself is simply joined on all its seeds.
+    credited = sharing.join(templates.where("n_items = 1"), "item", "left_anti")
+    credits = credited.selectExpr("item", "template", "size(common) AS credit")
+    own_seeds = marked.join(credits, "item", "left").where("credit IS NULL OR NOT is_common")
+    own = items.join(credits, "item", "left").selectExpr("item", "item_id", "template", "1L AS n_items", "words")
+    shared, stand_in = templates.where("n_items > 1"), {"item": -1 - F.col("item")}
+    masked = F.expr("transform(words, (word, place) -> if(array_contains(common, place), word, 0))")
+    template_seeds = marked.where("is_common").join(shared, "item", "left_semi").withColumns(stand_in)
+    return (
+        own.unionByName(shared.withColumns({**stand_in, "words": masked}).drop("common")),
+        union_all([own_seeds, template_seeds]).fillna({"credit": 0}),
+    )
+
+
+def _candidates(excerpts: DataFrame, seeds: DataFrame, tiling: Tiling) -> DataFrame:
+    """The pairs of a ``doc`` and an ``item`` whose shared seeds, with the item's credit, cover enough of it."""
+    shared = skew_join(excerpts.select("doc", F.explode(F.array_distinct("seeds")).alias("seed")), seeds, "seed")
+    pairs = shared.groupBy("doc", "item", "item_words", "credit").agg(F.size(_covered_places(tiling)).alias("covered"))
     return pairs.where(tiling.is_enough(F.col("covered") + F.col("credit"))).select("doc", "item", "item_words")
 
 
@@ -178,10 +220,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Ti
     """Every leak of an item of ``benchmark`` (``item_id``, ``text``) into a document.
 
     The columns are ``doc_id``, ``text_key`` (a hash that tells apart rows which share an ID), ``item_id``,
-    ``item_words``, the ``tiles`` in word positions, and the ``coverage`` of the item.
+    ``item_words``, the ``tiles`` in word positions, and the ``coverage`` of the item. Items of one length may have a
+    ``template`` of shared words that is a leak of each by itself. That leak is one row, under their least ID and with
+    their number as ``n_items``; one of them gets a row of its own only if the document quotes more of it.
 
-    Texts with fewer than ``min_match`` words, the empty and null ones included, match nothing. Items with equal texts
-    count once, under their least ID. Repeated documents are listed as often as they occur, and null IDs pass through.
+    Texts with fewer than ``min_match`` words, the empty and null ones included, match nothing, and long ones are
+    searched whole. Items with equal texts count once, under their least ID. Repeated documents are listed as often as
+    they occur, and null IDs pass through. If either table is empty there is no leak.
     """
     texts = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = _excerpts(texts, "item", tiling.min_match)
@@ -189,31 +234,35 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Ti
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     excerpts = _excerpts(keyed, "doc", tiling.min_match, _bloom_filter(seeds))
 
-    wanted = items.selectExpr("item", "item_id", "words AS wanted")
-    pairs = skew_join(_candidates(excerpts, seeds, tiling), wanted, "item")
+    wanted, telling_seeds = _with_templates(items, seeds, tiling)
+    pairs = skew_join(_candidates(excerpts, telling_seeds, tiling), wanted.withColumnRenamed("words", "wanted"), "item")
     tiles = _tiles(tiling.min_match, "wanted", "words", "places").alias("tiles")
-    tiled = skew_join(pairs, excerpts, "doc").select("doc_id", "text_key", "item_id", "item_words", tiles)
+    columns = ("doc_id", "text_key", "item_id", "item_words", "template", "n_items")
+    tiled = materialize(skew_join(pairs, excerpts, "doc").select(*columns, tiles))
     covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
-    return materialize(tiled).where(tiling.is_enough(covered)).withColumn("coverage", covered / F.col("item_words"))
+    return tiled.where(tiling.is_enough(covered)).withColumn("coverage", covered / F.col("item_words"))
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
     """Each document as the struct ``row``, beside a summary of its leaks if it has any."""
     key = ["id_text", "text_key"]
     id_text = F.concat_ws("", F.col("doc_id").cast("string")).alias("id_text")
+    best = F.expr("min_by(item_id, struct(-coverage, item_id)) AS item_id"), F.max("coverage").alias("coverage")
+    # A template's row counts all its items, those with rows of their own among them.
+    n_items = F.greatest(F.count_distinct("item_id"), F.max("n_items")).alias("n_items")
     matches = benchmark_matches(docs, benchmark, tiling)
-    leaks = matches.groupBy(id_text, "text_key").agg(
-        F.count_distinct("item_id").alias("n_items"),
-        F.min_by("item_id", F.struct(-F.col("coverage"), "item_id")).alias("item_id"),
-        F.max("coverage").alias("coverage"),
-    )
+    by_template = matches.groupBy(id_text, "text_key", "template").agg(n_items, *best)
+    leaks = by_template.groupBy(key).agg(F.sum("n_items").alias("n_items"), *best)
     rows = docs.select(id_text, F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
     return skew_join(rows, materialize(leaks), key, "left")
 
 
 @frees_scratch
 def contamination(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
-    """Per input row: whether it is ``contaminated``, by how many items, and the best-covered one and its coverage."""
+    """Per input row: whether it is ``contaminated``, by how many items, and the best-covered one and its coverage.
+
+    Of equally covered items the one with the least ID is named.
+    """
     return _with_leaks(docs.select("doc_id", "text"), benchmark, tiling).selectExpr(
         "row.doc_id AS doc_id",
         "coverage IS NOT NULL AS contaminated",

@@ -91,3 +91,29 @@ def test_empty_tables(spark):
     some = [(1, "a b c d e f g h")]
     assert contamination(documents(spark, []), benchmark(spark, some)).collect() == []
     assert drop_contaminated(documents(spark, some), benchmark(spark, [])).count() == 1
+
+
+def test_a_template_that_is_a_leak_by_itself_is_tiled_once_for_all_its_items(spark):
+    rng = random.Random(4)
+    opening, ending = prose(rng, 9), prose(rng, 6)
+    items = [[*opening, *(f"q{number}w{at}" for at in range(6 + number % 2)), *ending] for number in range(200)]
+    quotes = [opening + ending, ending + prose(rng, 3) + opening, opening, items[7], items[8] + items[9][5:]] * 60
+    docs = documents(spark, [(number, " ".join(words)) for number, words in enumerate(quotes)])
+    questions = benchmark(spark, [(number, " ".join(words)) for number, words in enumerate(items)])
+
+    def summary(words):
+        covered = [sum(length for _, _, length in textbook_tiles(item, words, 4)) / len(item) for item in items]
+        leaks = sum(share >= 0.5 for share in covered)
+        return (leaks, max(covered), covered.index(max(covered))) if leaks else (0, 0, None)
+
+    found = lookup(contamination(docs, questions), "doc_id", "n_items", "coverage", "item_id")
+    assert found == dict(enumerate(list(map(summary, quotes[:5])) * 60))
+    assert benchmark_matches(docs, questions).count() <= 3 * len(quotes)
+
+
+def test_a_long_item_in_many_parts_takes_few_scans(monkeypatch):
+    rng, item, scans, scan = random.Random(5), list(range(20_000)), [], decontamination._maximal_matches
+    cuts = [0, *sorted(rng.sample(range(4, len(item), 4), 300)), len(item)]
+    text = [word for part in rng.sample(list(map(slice, cuts, cuts[1:])), 301) for word in [*item[part], None]]
+    monkeypatch.setattr(decontamination, "_maximal_matches", lambda *call: scans.append(call[2]) or scan(*call))
+    assert sorted(start for start, _, _ in greedy_tiles(item, text, 4)) == cuts[:-1] and len(scans) < 16
