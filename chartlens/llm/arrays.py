@@ -93,3 +93,15 @@ def merge_windows(starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarra
     """The starts and lengths of the stretches that overlapping windows form. ``starts`` must ascend."""
     opens = np.diff(starts, prepend=-width) >= width
     return starts[opens], starts[np.roll(opens, -1)] + width - starts[opens]
+
+
+def as_strings(rows: np.ndarray) -> np.ndarray:
+    """Each row of a matrix as one byte string, which can be sorted, searched and sent as a whole."""
+    return np.ascontiguousarray(rows).view(f"S{rows.shape[1] * rows.itemsize}").ravel()
+
+
+def shared_with_previous(rows: np.ndarray) -> np.ndarray:
+    """How many leading values each row of a matrix shares with the row before it; 0 for the first."""
+    differs = np.ones((len(rows), rows.shape[1] + 1), bool)
+    differs[1:, :-1] = rows[1:] != rows[:-1]
+    return differs.argmax(axis=1)

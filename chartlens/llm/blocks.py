@@ -75,7 +75,8 @@ class Block(NamedTuple):
         )
 
 
-def _read_block(row: pa.Table | pa.RecordBatch) -> Block:
+def read_block(row: pa.Table | pa.RecordBatch) -> Block:
+    """The block that ``Block.to_row`` stored."""
     # Arrow keeps the memory that earlier batches freed, and numpy, which is about to need its most, cannot use that.
     pa.default_memory_pool().release_unused()
     vocabulary = expand(row["vocabulary"][0].as_py(), row["n_different"][0].as_py()).view(np.uint64)
@@ -142,7 +143,7 @@ def ask_corpus(
     answer: Callable[..., Sequence[np.ndarray]] = add_up,
     n_shards: int | None = None,
     tally: Callable[..., int] | None = None,
-    read: Callable[[pa.Table | pa.RecordBatch], Any] = _read_block,
+    read: Callable[[pa.Table | pa.RecordBatch], Any] = read_block,
 ) -> DataFrame:
     """The stored answers to every block's questions.
 
@@ -179,7 +180,7 @@ def with_answers(
     answers: Sequence[DataFrame],
     use: Callable[..., pa.Table],
     schema: str,
-    read: Callable[[pa.Table], Any] = _read_block,
+    read: Callable[[pa.Table], Any] = read_block,
 ) -> DataFrame:
     """The rows that ``use(block, *arrays)`` gives for every block.
 

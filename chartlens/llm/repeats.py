@@ -4,25 +4,31 @@ Recompression shortens a text level by level. Each level first replaces every ru
 splits the alphabet into left and right symbols and replaces every left-right pair. A symbol's name is a fingerprint of
 what it replaces, and its side follows from its name, so all tasks name alike without exchanging a dictionary.
 
-Wherever a passage occurs it is therefore parsed alike, but for a few symbols at its ends. A window that has, in its
-interior, a symbol that no other document has cannot be a repeat. One shuffle finds which long symbols are shared and
-so reveals the stretches that may be repeats; a second verifies those stretches window by window.
+Wherever a passage occurs it is therefore parsed alike, but for a few symbols at its ends. Three Spark rounds use that:
+
+1. The lower levels are named on all text. A window with an interior symbol that no other document has is no repeat.
+2. What is left is named up to the top, and every window goes by its highest interior symbol, if another does too.
+3. The occurrences of each such symbol meet, and are extended word by word at both ends. Two windows are equal exactly
+   if they have the same symbol in the same place and the extensions reach their ends.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlens.core.scratch import frees_scratch
-from chartlens.core.skew import skew_join
 from chartlens.llm.arrays import (
+    as_strings,
     bounds_of,
     changes,
     combine,
@@ -31,6 +37,7 @@ from chartlens.llm.arrays import (
     merge_windows,
     owners_of,
     ranges,
+    shared_with_previous,
     window_hashes,
     window_starts,
 )
@@ -39,24 +46,29 @@ from chartlens.llm.blocks import (
     Block,
     ask_corpus,
     block_schema,
+    read_block,
     shard_count,
     store,
     store_blocks,
     with_answers,
     word_blocks,
 )
+from chartlens.llm.sieve import with_few
 from chartlens.llm.words import slices, text_bytes, words_in
 
 _ROW = ["doc_id", "text_key"]
+_STRETCH = "doc_id long, text_key long, start long"
+_EXTENDED_WORDS_PER_SHARD = 5_000_000
 
 
 class Symbols(NamedTuple):
-    """Symbols in text order, each standing for ``sizes`` words.
+    """Symbols in text order, each standing for ``sizes`` words from ``starts``.
 
     The words ``context_starts:context_ends`` decide that a symbol forms: it forms wherever those words recur.
     """
 
     names: np.ndarray
+    starts: np.ndarray
     sizes: np.ndarray
     context_starts: np.ndarray
     context_ends: np.ndarray
@@ -70,7 +82,7 @@ def _name_runs(symbols: Symbols) -> tuple[Symbols, np.ndarray]:
     names[is_new] = combine(names[is_new], repeats[is_new].astype(np.uint64))
     starts = symbols.context_starts.take(firsts - 1, mode="clip")
     ends = symbols.context_ends.take(firsts + repeats, mode="clip")
-    return Symbols(names, symbols.sizes[firsts] * repeats, starts, ends), is_new
+    return Symbols(names, symbols.starts[firsts], symbols.sizes[firsts] * repeats, starts, ends), is_new
 
 
 def _name_pairs(symbols: Symbols, level: int) -> tuple[Symbols, np.ndarray]:
@@ -84,31 +96,48 @@ def _name_pairs(symbols: Symbols, level: int) -> tuple[Symbols, np.ndarray]:
     sizes[pairs] += symbols.sizes[lasts[pairs]]
     starts = symbols.context_starts.take(firsts - ~is_left[firsts], mode="clip")
     ends = symbols.context_ends.take(lasts + is_left[lasts], mode="clip")
-    return Symbols(names, sizes, starts, ends), is_new
+    return Symbols(names, symbols.starts[firsts], sizes, starts, ends), is_new
 
 
-def interior_symbols(words: np.ndarray, window: int) -> Symbols:
-    """The symbols of all levels that can lie in a window's interior and span at least a tenth of it.
+class _Anchors(NamedTuple):
+    """Runs of ``n_windows`` windows from ``firsts`` that have one highest symbol, and whether that is very frequent."""
 
-    Shorter symbols recur by chance, so asking about them would rule nothing out.
-    """
+    firsts: np.ndarray
+    n_windows: np.ndarray
+    names: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    is_frequent: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Anchors":
+        return _Anchors(*(values[chosen] for values in self))
+
+
+def interior_symbols(words: np.ndarray, window: int, least_size: int = 1, levels: int | None = None) -> Symbols:
+    """The symbols of the first levels, or of all, that can lie in a window's interior and span enough words."""
     # A guard at either end has a context that no window holds, and passes that on to whatever depends on it.
     starts = np.concatenate([[-window - 1], np.arange(len(words) + 1)]).astype(np.int32)
     ends = np.concatenate([np.arange(len(words) + 1), [len(words) + window + 1]]).astype(np.int32)
-    symbols, found = Symbols(np.pad(words, 1), np.ones(len(starts), np.int32), starts, ends), []
-    for level in count():
+    symbols, found = Symbols(np.pad(words, 1), starts, np.ones(len(starts), np.int32), starts, ends), []
+    for level in islice(count(), levels):
         for step in (_name_runs, partial(_name_pairs, level=level)):
             symbols, is_new = step(symbols)
             fits = symbols.context_ends - symbols.context_starts <= window
-            wanted = np.flatnonzero(is_new & fits & (symbols.sizes >= window // 10))
+            wanted = np.flatnonzero(is_new & fits & (symbols.sizes >= least_size))
             found.append([values[wanted] for values in symbols])
         if not fits.any():
-            return Symbols(*map(np.concatenate, zip(*found)))
+            break
+    return Symbols(*map(np.concatenate, zip(*found)))
+
+
+def _lower_symbols(window: int, block: Block) -> Symbols:
+    """The symbols up to the level where they average a fifth of a window, without those that would recur by chance."""
+    return interior_symbols(block.hashes, window, window // 10, max(round(math.log(window / 5, 4 / 3)), 1))
 
 
 def _count_holders(window: int, block: Block) -> list[np.ndarray]:
-    """The block's symbols, each with 1 if one of its documents holds it and 2 if several do."""
-    symbols = interior_symbols(block.hashes, window)
+    """The block's lower symbols, each with 1 if one of its documents holds it and 2 if several do."""
+    symbols = _lower_symbols(window, block)
     names, slots = distinct(symbols.names)
     holders = owners_of(block.lengths)[symbols.context_starts]
     return [names, 1 + (least(slots, holders) != -least(slots, -holders))]
@@ -123,8 +152,8 @@ def _stretches(block: Block, starts: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def _suspect_stretches(window: int, block: Block, holders: np.ndarray) -> pa.Table:
-    """A smaller block, of the stretches covered by windows whose interior symbols are all shared."""
-    symbols = interior_symbols(block.hashes, window)
+    """A smaller block, of the stretches covered by windows whose lower interior symbols are all shared."""
+    symbols = _lower_symbols(window, block)
     unshared = holders[distinct(symbols.names)[1]] == 1
     first_cleared = np.maximum(symbols.context_ends[unshared] - window, 0)
     last_cleared = symbols.context_starts[unshared]
@@ -136,43 +165,148 @@ def _suspect_stretches(window: int, block: Block, holders: np.ndarray) -> pa.Tab
     return Block(places, lengths, block.hashes[ranges(starts, lengths)]).to_row()
 
 
-def _windows(window: int, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    starts = window_starts(block.lengths, window)
-    return starts, *distinct(window_hashes(block.hashes, window)[starts])
-
-
-def _first_holder_in_block(window: int, block: Block) -> list[np.ndarray]:
-    """Each different window's key, a second and independent fingerprint, and the least ID that holds it."""
-    starts, keys, slots = _windows(window, block)
-    checks = np.empty_like(keys)
-    checks[slots] = window_hashes(combine(block.hashes, 1), window)[starts]
-    return [keys, checks, least(slots, np.repeat(block.column("doc_id"), block.lengths)[starts])]
-
-
-def _first_holder_in_corpus(_keys: np.ndarray, checks: np.ndarray, holders: np.ndarray) -> list[np.ndarray]:
-    """The key chose the shard and the check tells windows apart in it, so errors do not grow with the corpus."""
-    _, slots = distinct(checks.view(np.uint64))
-    return [least(slots, holders)[slots]]
-
-
-def _verified_stretches(window: int, block: Block, first_holders: np.ndarray) -> pa.Table:
-    starts, _, slots = _windows(window, block)
-    is_repeat = first_holders[slots] < np.repeat(block.column("doc_id"), block.lengths)[starts]
-    starts, lengths = merge_windows(starts[is_repeat], window)
+def _greatest_covering(firsts: np.ndarray, lasts: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """For each position the greatest value whose range holds it, or 0. A range is entered as two of a power of two."""
+    powers, greatest = np.log2(lasts - firsts + 1).astype(int), np.zeros(size, np.int64)
+    for power in range(powers.max(initial=0), -1, -1):
+        span, chosen = 1 << power, powers == power
+        greatest[span:] = np.maximum(greatest[span:], greatest[:-span])
+        for starts in (firsts[chosen], lasts[chosen] - span + 1):
+            np.maximum.at(greatest, starts, values[chosen])
+    return greatest
+
+
+def _anchors(window: int, block: Block) -> _Anchors:
+    """Every window's longest interior symbol, the last of equally long ones, or its first word if it has none."""
+    symbols, windows = interior_symbols(block.hashes, window), window_starts(block.lengths, window)
+    order = np.argsort(symbols.sizes.astype(np.int64) << 32 | symbols.starts)
+    reach = np.maximum(symbols.context_ends[order] - window, 0), symbols.context_starts[order]
+    ranks = _greatest_covering(*reach, np.arange(1, len(order) + 1), len(block.hashes))[windows]
+    opens = np.flatnonzero(changes(ranks) | changes(windows - np.arange(len(windows))) | (ranks == 0))
+    firsts, has_symbol = windows[opens], ranks[opens] > 0
+    names, starts, sizes = block.hashes[firsts], firsts.copy(), np.ones_like(firsts)
+    names[has_symbol], starts[has_symbol], sizes[has_symbol] = (
+        values[order[ranks[opens][has_symbol] - 1]] for values in (symbols.names, symbols.starts, symbols.sizes)
+    )
+    return _Anchors(firsts, np.diff(opens, append=len(windows)), names, starts, sizes, np.zeros(len(firsts), bool))
+
+
+def _count_anchors(window: int, block: Block) -> list[np.ndarray]:
+    names, slots = distinct(_anchors(window, block).names)
+    return [names, np.bincount(slots)]
+
+
+def _with_shared_anchors(window: int, most_per_symbol: int, block: Block, counts: np.ndarray) -> pa.Table:
+    anchors = _anchors(window, block)
+    counts = counts[distinct(anchors.names)[1]]
+    shared = anchors._replace(is_frequent=counts > most_per_symbol).take(counts > 1)
+    listed = pa.array([[values.astype(np.int64) for values in shared]], pa.list_(pa.list_(pa.int64())))
+    n_extended = pa.array([np.where(shared.is_frequent, shared.n_windows, 1).sum()])
+    return block.to_row().append_column("anchors", listed).append_column("n_extended", n_extended)
+
+
+class _Extensions(NamedTuple):
+    """A block's anchors, the slot of each among the different ones, and the ascending addresses of those."""
+
+    block: Block
+    anchors: _Anchors
+    slots: np.ndarray
+    addresses: np.ndarray
+
+    @classmethod
+    def read(cls, window: int, row: pa.Table | pa.RecordBatch) -> "_Extensions":
+        """A symbol's occurrences meet at its name. Those of a very frequent one spread out, window by window."""
+        block, anchors = read_block(row), _Anchors(*(values.values.to_numpy() for values in row["anchors"][0]))
+        parts = np.where(anchors.is_frequent, anchors.n_windows, 1)
+        anchors = anchors._replace(n_windows=anchors.n_windows // parts).take(owners_of(parts))
+        anchors = anchors._replace(firsts=anchors.firsts + ranges(np.zeros_like(parts), parts))
+        first, last = window_hashes(block.hashes, window)[[anchors.firsts, anchors.firsts + anchors.n_windows - 1]]
+        different, slots = distinct(combine(combine(first, last), anchors.n_windows.view(np.uint64)))
+        different[slots] = np.where(anchors.is_frequent, first, anchors.names.view(np.uint64))
+        order = np.argsort(different, kind="stable")
+        return cls(block, anchors, np.argsort(order)[slots], different[order])
+
+    @property
+    def holders(self) -> np.ndarray:
+        return _stretches(self.block, self.anchors.firsts)["doc_id"]
+
+
+def _surroundings(window: int, found: _Extensions) -> list[np.ndarray]:
+    """Each different anchor's name followed by its windows' words before it, nearest first, and by those after it.
+
+    Then come its size, the fewest and the most words that its windows have before it, and its least holder.
+    """
+    one = np.empty(len(found.addresses), np.int64)
+    one[found.slots] = np.arange(len(found.slots))
+    anchors, words = found.anchors.take(one), sliding_window_view(np.pad(found.block.hashes, window), window)
+    most_before = anchors.starts - anchors.firsts
+    fewest_before = most_before - anchors.n_windows + 1
+    sides = words[:, ::-1][anchors.starts + 1], words[anchors.starts + anchors.sizes + window - 1]
+    for side, reach in zip(sides, (most_before, window - anchors.sizes - fewest_before)):
+        side[np.arange(window) > reach[:, None]] = 0
+        side[:, 0] = anchors.names.view(np.uint64)
+    holders = least(found.slots, found.holders)
+    return [found.addresses, *map(as_strings, sides), anchors.sizes, fewest_before, most_before, holders]
+
+
+def _extend(window: int, _addresses: np.ndarray, before: np.ndarray, after: np.ndarray, *about: np.ndarray) -> list:
+    """Bits per anchor, of which bit ``k`` says that the window with ``k`` words before it has an earlier holder."""
+    sizes, fewest_before, most_before, holders = about
+    left_order, right_order = np.argsort(before), np.argsort(after)
+    left_reach, right_reach = (
+        shared_with_previous(side.take(order).view(np.uint64).reshape(len(order), -1)) - 1
+        for side, order in ((before, left_order), (after, right_order))
+    )
+    right_reach += sizes[right_order]
+    (left, right), is_repeat = np.empty((2, len(sizes)), np.int64), np.zeros((len(sizes), window), bool)
+    for back in range(window):
+        left[left_order], right[right_order] = np.cumsum(left_reach < back), np.cumsum(right_reach < window - back)
+        asked = np.flatnonzero((fewest_before <= back) & (back <= most_before))
+        windows = pd.factorize(left[asked] << 32 | right[asked])[0]
+        is_repeat[asked, back] = least(windows, holders[asked])[windows] < holders[asked]
+    return [as_strings(np.packbits(is_repeat, axis=1))]
+
+
+def _verified_stretches(window: int, found: _Extensions, bits: np.ndarray) -> pa.Table:
+    block, anchors, slots, _ = found
+    windows, owners = ranges(anchors.firsts, anchors.n_windows), owners_of(anchors.n_windows)
+    held_elsewhere = np.unpackbits(bits.view(np.uint8).reshape(-1, bits.itemsize), axis=1).view(bool)
+    held_here = least(slots, found.holders)[slots] < found.holders
+    is_repeat = held_here[owners] | held_elsewhere[slots[owners], anchors.starts[owners] - windows]
+    starts, lengths = merge_windows(windows[is_repeat], window)
     stretches = _stretches(block, starts)
     return pa.table({**stretches, "end": stretches["start"] + lengths})
 
 
 @frees_scratch
-def _reveal(rows: DataFrame, window: int) -> DataFrame:
-    whole = rows.where("doc_id IS NOT NULL").selectExpr(*_ROW, "0L AS start", "text")
-    blocks = word_blocks(whole)
+def _name_lower_levels(rows: DataFrame, window: int) -> DataFrame:
+    blocks = word_blocks(rows.where("doc_id IS NOT NULL").selectExpr(*_ROW, "0L AS start", "text"))
     n_shards = shard_count(blocks, "n_words", SHARD_KEYS * max(1, window / 15))
     holders = ask_corpus(blocks, partial(_count_holders, window), n_shards=n_shards)
-    schema = block_schema(whole.drop("text").schema)
+    schema = block_schema(StructType.fromDDL(_STRETCH))
     return store_blocks(with_answers(blocks, [holders], partial(_suspect_stretches, window), schema))
 
 
+@frees_scratch
+def _name_upper_levels(rows: DataFrame, window: int, most_per_symbol: int) -> DataFrame:
+    suspects = _name_lower_levels(rows, window)
+    counts = ask_corpus(suspects, partial(_count_anchors, window))
+    schema = f"{block_schema(StructType.fromDDL(_STRETCH))}, anchors array<array<long>>, n_extended long"
+    anchor = partial(_with_shared_anchors, window, most_per_symbol)
+    return store_blocks(with_answers(suspects, [counts], anchor, schema))
+
+
+@frees_scratch
+def _repeated_spans(rows: DataFrame, window: int) -> DataFrame:
+    """The ranges of words to be ``removed``, for each text that has any."""
+    per_shard, read = max(_EXTENDED_WORDS_PER_SHARD // (2 * window), 1), partial(_Extensions.read, window)
+    anchored = _name_upper_levels(rows, window, per_shard // 4)
+    n_shards = shard_count(anchored, "n_extended", per_shard)
+    bits = ask_corpus(anchored, partial(_surroundings, window), partial(_extend, window), n_shards, read=read)
+    repeats = with_answers(anchored, [bits], partial(_verified_stretches, window), f"{_STRETCH}, end long", read)
+    return store(repeats.groupBy(_ROW).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")))
+
+
 def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
         data, offsets = text_bytes(rows["text"])
@@ -196,20 +330,13 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     the ranges of word numbers that went.
 
     An empty or null text gives an empty one. Repeats within a document stay, and rows that share an ID never remove
-    anything from each other. A row with a null ID neither loses words nor causes any loss. Windows are compared by
-    fingerprints; about one in 10^13 is mistaken for another, whatever the size of the corpus.
+    anything from each other. A row with a null ID neither loses words nor causes any loss. An empty table gives no
+    rows. A long text is handled whole by one task. Words and symbols go by 64-bit fingerprints.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    suspects = _reveal(rows, window)
-    first_holders = ask_corpus(suspects, partial(_first_holder_in_block, window), _first_holder_in_corpus)
-    columns = "doc_id long, text_key long, start long, end long"
-    repeats = with_answers(suspects, [first_holders], partial(_verified_stretches, window), columns)
-    spans = store(repeats.groupBy(_ROW).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")))
-
-    # The spans grow with the corpus and take many times their stored size in memory, so they are never broadcast.
-    joined = skew_join(rows, spans.hint("shuffle_hash"), _ROW, "left")
+    joined = with_few(rows, _repeated_spans(rows, window), _ROW)
     marked = joined.selectExpr("doc_id", "coalesce(removed, array()) AS removed", "text")
     cut = marked.mapInArrow(_cut_texts, StructType(list(marked.schema)).add("n_words", "long"))
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])

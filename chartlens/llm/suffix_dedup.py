@@ -25,7 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.core.scratch import frees_scratch
-from chartlens.llm.arrays import bounds_of, changes, distinct, least, merge_windows, ranges
+from chartlens.llm.arrays import (
+    as_strings,
+    bounds_of,
+    changes,
+    distinct,
+    least,
+    merge_windows,
+    ranges,
+    shared_with_previous,
+)
 from chartlens.llm.blocks import SHARD_KEYS, ask_corpus, shard_count, store, store_blocks, with_answers
 from chartlens.llm.packets import compress, equal_ranges, expand
 from chartlens.llm.sieve import with_few
@@ -183,10 +192,6 @@ def _index_shard(window: int, most_per_anchor: int, shard: _Shard, counts: np.nd
     return _Index(shard._replace(data=needed), compress(distances), 2 * chosen[numbers] + kinds).to_row()
 
 
-def _as_strings(rows: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel()
-
-
 def _dealt_out(window: int, n_ranges: int, index: _Index) -> _Index:
     """The index with its exports range by range, each range's still in ascending order, and with their addresses."""
     positions, is_window = index.exports >> 1, index.exports & 1 == 1
@@ -203,17 +208,15 @@ def _sorted_runs(window: int, index: _Index) -> list[np.ndarray]:
     owners, before = shard.locate(positions)
     surroundings = sliding_window_view(np.pad(shard.data, (lead, window)), lead + window)[positions]
     own_bytes = np.minimum(before, lead), np.minimum(shard.column("length")[owners] - before, window)
-    return [index.addresses, _as_strings(surroundings), shard.column("doc_id")[owners], *own_bytes]
+    return [index.addresses, as_strings(surroundings), shard.column("doc_id")[owners], *own_bytes]
 
 
 def _merge_range(window: int, _range: np.ndarray, surroundings: np.ndarray, *about: np.ndarray) -> list[np.ndarray]:
     """One number per suffix, whose bit ``k`` says that the window from ``k`` bytes before it has an earlier holder."""
     lead, rows = _lead(window), surroundings.view(np.uint8).reshape(len(surroundings), -1)
-    order = merge_runs(_as_strings(rows[:, lead:]))
+    order = merge_runs(as_strings(rows[:, lead:]))
     rows, holders, before, after = (values.take(order, axis=0) for values in (rows, *about))
-    differs = np.ones((len(order), window + 1), bool)
-    differs[1:, :-1] = rows[1:, lead:] != rows[:-1, lead:]
-    shared, leads, found = differs.argmax(axis=1), np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+    shared, (leads, found) = shared_with_previous(rows[:, lead:]), np.zeros((2, len(order)), np.int64)
     for back in range(lead + 1):
         if back:
             leads = pd.factorize(leads << 8 | rows[:, lead - back])[0]

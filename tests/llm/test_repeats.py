@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from chartlens.llm import repeats
 from chartlens.llm.arrays import combine
 from chartlens.llm.repeats import interior_symbols, remove_repeats
 from tests.llm.brute_force import without_repeats
@@ -27,8 +28,9 @@ def corpus_with_repeats(window):
     return [*rows, rows[0], (rows[1][0], rows[2][1]), (None, texts[3]), (2**62, texts[4])]
 
 
-@pytest.mark.parametrize("window", [1, 7, 50])
-def test_removal_matches_brute_force(spark, many_tasks, window):
+@pytest.mark.parametrize(("window", "words_per_shard"), [(1, 20_000), (7, 5_000_000), (50, 5_000_000), (50, 10_000)])
+def test_removal_matches_brute_force(spark, many_tasks, monkeypatch, window, words_per_shard):
+    monkeypatch.setattr(repeats, "_EXTENDED_WORDS_PER_SHARD", words_per_shard)
     rows = corpus_with_repeats(window)
     found = remove_repeats(documents(spark, rows), window).collect()
     assert_same_rows(
