@@ -138,7 +138,8 @@ def _frequent_keys(texts: DataFrame, min_count: int, max_words: int, scanning: S
         counts = shard.mapInArrow(count, "key long, length short, since short, row long, count long")
         # The tasks have folded their repeats already, so the counts are shuffled before they are added up.
         shuffled = (counts if counters is None else counts.union(counters)).repartition(n_tasks, "key")
-        totals = shuffled.groupBy("key", "length", "since").agg(F.min("row").alias("row"), F.sum("count").alias("count"))
+        phrases = shuffled.groupBy("key", "length", "since")
+        totals = phrases.agg(F.min("row").alias("row"), F.sum("count").alias("count"))
         counters, outdated = store(totals.where(is_frequent | (F.col("since") > oldest))), counters
         known.destroy()
         if outdated is not None:

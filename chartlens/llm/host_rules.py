@@ -124,7 +124,8 @@ def apply_rules(docs: DataFrame, host: Column, rules: Rules = Rules()) -> DataFr
 
     An empty or null text has no words and is too short. A document with a null host has no rate and answers only for
     itself. Repeated rows count as often as they occur, and a null ID is passed through. Texts are read once and never
-    shuffled; hosts are counted in place, and Spark splits a hot host's rows when the verdicts are joined back.
+    shuffled; hosts are counted in place, and Spark splits a hot host's rows when the verdicts are joined back. A long
+    text is judged whole. A text or a host exactly at a limit passes, and an empty table gives no rows.
     """
     broken = F.array_compact(F.array(*(F.when(fails, name) for name, fails in rules.failures().items())))
     judged = materialize(measure(docs, host)).withColumn("failed_rules", broken)

@@ -23,6 +23,7 @@ from chartlens.core.scratch import frees_scratch
 from chartlens.core.skew import skew_join
 from chartlens.llm.blocks import store
 from chartlens.llm.shingles import shingle_sets
+from chartlens.llm.sieve import sift
 
 _CROWDED_LIST = 8
 _SIZE_CLASSES_PER_DOUBLING = 4
@@ -193,7 +194,8 @@ def near_duplicate_groups(
     counts as large, change the cost and never the result; by default the boundary is chosen by cost.
 
     A text of fewer than ``width`` words is one shingle. An empty or null text has none and links with nothing. Rows
-    with a null ID are left out. Of rows that share an ID, one with the largest set stands for all.
+    with a null ID are left out. Of rows that share an ID, one with the largest set stands for all. A similarity of
+    exactly the threshold links. A long text is read whole by one task, and an empty table gives no rows.
     """
     bounds = _Bounds.of(threshold, subset_size)
     members, sets = _different_sets(docs, width, bounds)
@@ -218,9 +220,13 @@ def similar_pairs(
     return links.selectExpr("other AS doc_id", "id AS other_id", "jaccard")
 
 
+@frees_scratch
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the least ID of every group, once and with all its columns. Rows with a null ID all stay."""
-    firsts = near_duplicate_groups(docs, width, threshold).where("doc_id = component_id").select("doc_id")
-    kept = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
+    groups = near_duplicate_groups(docs, width, threshold).selectExpr("doc_id", "doc_id = component_id AS stays")
+    in_doubt = store(groups.join(docs.groupBy("doc_id").count(), "doc_id").where("count > 1 OR NOT stays"))
+    # Only rows that may have to go, or that may share their ID, are shuffled.
+    checked, untouched = sift(docs.select("doc_id", F.struct("*").alias("row")), in_doubt, ["doc_id"])
+    kept = checked.where("doc_id IS NOT NULL").join(in_doubt.where("NOT stays").hint("merge"), "doc_id", "left_anti")
     once = first_per_key(kept, ["doc_id"], F.octet_length("row.text").desc(), F.xxhash64("row.text"))
-    return once.select("row.*").union(docs.where("doc_id IS NULL"))
+    return once.union(untouched.where("doc_id IS NOT NULL")).select("row.*").union(docs.where("doc_id IS NULL"))

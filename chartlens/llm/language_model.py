@@ -177,6 +177,7 @@ def score_documents(
 
     An empty or null text is just the end token. Repeated rows count, and are scored, as often as they occur. A null ID
     is passed through, and a null ``training`` is false. Without training text every token has probability 1.
+    A long text is counted and scored whole, by one task. An empty table gives no rows.
     """
     if order < 1:
         raise ValueError("order must be at least 1")

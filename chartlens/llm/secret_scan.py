@@ -173,7 +173,8 @@ def scan_secrets(docs: DataFrame, path: Column, secret_filter: SecretFilter, thr
     """One row per candidate: ``doc_id``, ``path``, ``kind``, ``start`` and ``end`` in code points, and the verdict.
 
     The value itself is reported only as ``value_sha256``. An empty or null text has no candidates, a null path says
-    nothing either way, a null ID passes through, and repeated rows are reported as often as they occur. There is no
+    nothing either way, a null ID passes through, and repeated rows are reported as often as they occur. A long text is
+    searched whole, a probability of exactly ``threshold`` is a secret, and an empty table gives no rows. There is no
     shuffle.
     """
     return secret_filter.judge(find_candidates(docs, path)).select(

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from chartlens.llm.host_rules import apply_rules, beta_prior, measure, url_host
+from chartlens.llm.host_rules import apply_rules, beta_prior, host_verdicts, measure, url_host
 from tests.llm.brute_force import rule_counts
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, frame, lookup, plan_of
@@ -68,3 +68,10 @@ def test_hosts_of_urls_and_an_empty_table(spark):
     hosts = frame(spark, "url string", [(url,) for url in urls]).withColumn("host", url_host(F.col("url")))
     assert lookup(hosts, "url", "host") == urls
     assert apply_rules(documents(spark, []), F.col("host")).collect() == []
+
+
+def test_a_host_exactly_at_the_limit_is_not_blocked(spark):
+    judged = frame(spark, "host string, failed_rules array<string>", [("a", ["too_short"]), ("a", [])])
+    for limit, is_blocked in ((0.5, False), (0.49, True)):
+        verdicts = lookup(host_verdicts(judged, limit), "host", "host_failure_rate", "host_blocked")
+        assert verdicts == {"a": (0.5, is_blocked)}

@@ -145,3 +145,25 @@ def test_every_chat_is_packed_within_all_three_limits_and_with_little_padding(sp
         assert row.n_tokens <= 2048 and len(row.segments) <= 8
         assert sum(segment.loss_tokens for segment in row.segments) <= 1536
     assert np.mean([row.n_tokens for row in sequences]) > 0.85 * 2048
+
+
+def test_the_trie_of_the_sample_chats_matches_brute_force(spark, data):
+    chats = defaultdict(list)
+    for conv_id, _, role, text in sorted(table(data, "conversations", "conv_id", "turn", "role", "text")):
+        chats[conv_id].append((role or "", text or ""))
+    assert_same_rows(queries.conversation_trie(spark, data).collect(), brute_force.trie_nodes(chats))
+
+
+def test_collocations_match_counting_every_phrase(spark, data):
+    rows = [(lang or "und", text) for lang, text in table(data, "documents", "lang", "text")]
+    expected = [(*row[:4], *row[5:]) for row in brute_force.collocations(rows, 30, 4, 2000)]
+    assert len(expected) > 100
+    assert_same_rows(queries.phrase_collocations(spark, data).collect(), expected)
+
+
+def test_removed_bytes_match_a_dictionary_of_all_windows(spark, data, docs):
+    expected = [
+        (*counts, len(runs), hashlib.sha256(kept).hexdigest())
+        for *counts, runs, kept in brute_force.without_repeated_bytes(docs, 50)
+    ]
+    assert_same_rows(queries.suffix_array_dedup(spark, data).collect(), expected)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartlens.llm.secret_scan import describe, scan_secrets, train_secret_filter
 from chartlens.llm.starter_labels import secret_findings
 from tests.llm.corpus import ODD_TEXTS, documents
-from tests.support import frame, lookup
+from tests.support import frame, lookup, read_parquet
 
 _HEX = hashlib.sha1(b"made up").hexdigest()
 
@@ -66,3 +66,25 @@ def test_without_both_verdicts_nothing_is_cleared(spark):
     findings = frame(spark, "value string, before string, after string, path string, is_secret boolean", rows)
     found = scan_secrets(documents(spark, [(1, "pwd=changeme")]), F.lit(""), train_secret_filter(findings))
     assert lookup(found, "doc_id", "is_secret") == {1: True}
+
+
+def test_a_probability_is_the_mean_vote_of_walking_every_tree_on_features_worked_out_by_hand(
+    spark, secret_filter, tmp_path
+):
+    secret_filter.forest.save(str(tmp_path / "forest"))
+    nodes = {(row["treeID"], row["nodeData"]["id"]): row["nodeData"] for row in read_parquet(tmp_path / "forest/data")}
+    # Length, entropy, four character classes, three kinds of transition, dictionary coverage, key prefix, assignment.
+    of_value = [8, 3, 3 / 8, 2 / 8, 2 / 8, 1 / 8, 3 / 8, 0, 2 / 8, 3 / 8, 0, 1]
+    features = [*of_value, 1, 1, 0, 0, 0, 1, 1, 0, 0, 0]
+
+    def vote(tree, number=0):
+        node = nodes[tree, number]
+        if node["leftChild"] < 0:
+            return node["impurityStats"][1] / sum(node["impurityStats"])
+        goes_left = features[node["split"]["featureIndex"]] <= node["split"]["leftCategoriesOrThreshold"][0]
+        return vote(tree, node["leftChild" if goes_left else "rightChild"])
+
+    docs, path = documents(spark, [(1, "token = keyAB-12 for example")]), F.lit("tests/login.py")
+    [found] = scan_secrets(docs, path, secret_filter).collect()
+    assert found.probability == pytest.approx(sum(map(vote, range(40))) / 40)
+    assert scan_secrets(docs, path, secret_filter, threshold=found.probability).first().is_secret
