@@ -1,15 +1,16 @@
 """Removing byte strings that an earlier document already holds, found with suffix arrays (after Lee et al., 2022).
 
-The corpus is stored as *shards* of two megabytes. Each gets a suffix array with common prefixes, where equal *windows*
-of text stand together. That settles all repeats within the shard, and leaves one first occurrence of every window.
+The corpus is stored as *shards* of two megabytes. Every *window* of text has an *anchor*, a long part of it that its
+own content picks (Grabowski and Raniszewski, 2015). A window whose anchor occurs only once in the corpus cannot be a
+repeat, so a count of the anchors frees each shard of such text. The rest gets a suffix array with common prefixes,
+where equal windows stand together. That settles all repeats within the shard, and leaves one first occurrence of each.
 
-Those have to meet the other shards', but a suffix per byte would shuffle fifty times the corpus. So every window has an
-*anchor*, a long part of it that its own content picks, and only the suffixes at anchors travel (Grabowski and
-Raniszewski, 2015), unless a count shows that no other shard has the anchor at all. They are dealt into ranges by
-anchor. A range gets one sorted run from each shard, merges the runs by binary search, and reads off which windows have
-an earlier holder. An anchor too frequent for one range is replaced by its windows, which spread over all of them.
+Those have to meet the other shards', but a suffix per byte would shuffle fifty times the text. So only the suffixes at
+anchors that another shard has too are dealt into ranges, by anchor. A range gets one sorted run from each shard, merges
+the runs by binary search, and reads off which windows have an earlier holder. An anchor too frequent for one range is
+replaced by its windows, which spread over all of them.
 
-Fingerprints only decide what travels where. Every removal rests on a comparison of the bytes themselves.
+Fingerprints only decide what is sorted and where it travels. Every removal rests on comparing the bytes themselves.
 """
 
 from collections.abc import Iterator
@@ -47,6 +48,8 @@ _SHARD_COLUMNS = "pieces array<struct<doc_id long, text_key long, start long, le
 _INDEX_COLUMNS = f"{_SHARD_COLUMNS}, distances array<binary>, n_exports long, exports array<binary>"
 # Any large odd number: multiplying by it puts eight bytes into an order that has nothing to do with the alphabet.
 _SCRAMBLE = np.uint64(0xD6E8FEB86659FD93)
+# How far an anchor is spread: it occurs once, in one shard only, in several, or too often for one range.
+_UNIQUE, _LOCAL, _SHARED, _FREQUENT = range(4)
 
 
 @dataclass(frozen=True)
@@ -90,6 +93,13 @@ class _Shard(NamedTuple):
         fits[ends[:, None] - np.arange(1, window)] = False
         return fits
 
+    def cut_to(self, windows: np.ndarray, window: int) -> tuple["_Shard", np.ndarray]:
+        """A shard of the stretches that some ascending windows cover, and where each of its bytes lay in this one."""
+        starts, lengths = merge_windows(windows, window)
+        (owners, before), origins = self.locate(starts), ranges(starts, lengths)
+        places = [*(self.column(name)[owners] for name in _ROW), self.column("start")[owners] + before, lengths]
+        return _Shard(pa.StructArray.from_arrays(places, type=_PIECE), self.data.take(origins)), origins
+
 
 class _Index(NamedTuple):
     """What a shard's suffix array showed.
@@ -170,26 +180,25 @@ def _distances_to_first(shard: _Shard, order: np.ndarray, overlaps: np.ndarray,
     return distances
 
 
-def _index_shard(window: int, most_per_anchor: int, shard: _Shard, counts: np.ndarray) -> pa.Table:
-    """The shard's index, given the corpus-wide ``counts`` of its anchors. Bytes that no export needs are blanked."""
+def _index_shard(window: int, most_per_anchor: int, whole: _Shard, counts: np.ndarray) -> pa.Table:
+    """The index of a shard's possible repeats, given the corpus-wide ``counts`` of its anchors."""
+    anchors = _anchors(whole.data, window)
+    positions, _, slots = _different_anchors(whole, anchors, window)
+    cases = {_UNIQUE: counts == 1, _LOCAL: counts == np.bincount(slots), _SHARED: counts <= most_per_anchor}
+    spread = np.zeros(len(anchors), np.int8)
+    spread[positions] = np.select(list(cases.values()), list(cases), _FREQUENT)[slots]
+    spread = spread.take(anchors) * whole.starts_window(window)
+    shard, origins = whole.cut_to(np.flatnonzero(spread != _UNIQUE), window)
+    spread, leads = spread.take(origins), anchors.take(origins) - origins
+
     order, candidates = suffix_array(shard.data, window)
     distances = _distances_to_first(shard, order, common_prefixes(shard.data, order, candidates, window), window)
-    anchors = _anchors(shard.data, window)
-    positions, _, slots = _different_anchors(shard, anchors, window)
-    is_shared, is_frequent = np.zeros((2, len(order)), bool)
-    is_shared[positions], is_frequent[positions] = (counts > np.bincount(slots))[slots], counts[slots] > most_per_anchor
-
-    asking = np.flatnonzero(shard.starts_window(window) & (distances == 0) & is_shared.take(anchors))
-    by_itself = is_frequent[anchors[asking]]
+    by_anchor, by_itself = (np.flatnonzero((spread == case) & (distances == 0)) for case in (_SHARED, _FREQUENT))
     roles = np.zeros((len(order), 2), bool)
-    roles[anchors[asking[~by_itself]], 0] = roles[asking[by_itself], 1] = True
+    roles[by_anchor + leads[by_anchor], 0] = roles[by_itself, 1] = True
     chosen = order[(roles[:, 0] | roles[:, 1]).take(order)]
     numbers, kinds = np.nonzero(roles[chosen])
-
-    lead, needed = _lead(window), np.zeros_like(shard.data)
-    around = ranges(*merge_windows(np.sort(chosen), lead + window)) - lead
-    needed.put(around, shard.data.take(around, mode="clip"), mode="clip")
-    return _Index(shard._replace(data=needed), compress(distances), 2 * chosen[numbers] + kinds).to_row()
+    return _Index(shard, compress(distances), 2 * chosen[numbers] + kinds).to_row()
 
 
 def _dealt_out(window: int, n_ranges: int, index: _Index) -> _Index:
@@ -211,18 +220,34 @@ def _sorted_runs(window: int, index: _Index) -> list[np.ndarray]:
     return [index.addresses, as_strings(surroundings), shard.column("doc_id")[owners], *own_bytes]
 
 
-def _merge_range(window: int, _range: np.ndarray, surroundings: np.ndarray, *about: np.ndarray) -> list[np.ndarray]:
-    """One number per suffix, whose bit ``k`` says that the window from ``k`` bytes before it has an earlier holder."""
-    lead, rows = _lead(window), surroundings.view(np.uint8).reshape(len(surroundings), -1)
-    order = merge_runs(as_strings(rows[:, lead:]))
-    rows, holders, before, after = (values.take(order, axis=0) for values in (rows, *about))
-    shared, (leads, found) = shared_with_previous(rows[:, lead:]), np.zeros((2, len(order)), np.int64)
+def _earlier_holders(window: int, rows: np.ndarray, shared: np.ndarray, *about: np.ndarray) -> np.ndarray:
+    """The bits of :func:`_merge_range` for sorted suffixes, of which each has ``shared`` bytes of the one before."""
+    (holders, before, after), lead, (leads, found) = about, _lead(window), np.zeros((2, len(rows)), np.int64)
     for back in range(lead + 1):
         if back:
             leads = pd.factorize(leads << 8 | rows[:, lead - back])[0]
         whole = np.flatnonzero((before >= back) & (after >= window - back))
-        windows = pd.factorize((np.cumsum(shared < window - back) * len(order) + leads)[whole])[0]
-        found[order[whole[least(windows, holders[whole])[windows] < holders[whole]]]] |= 1 << back
+        windows = pd.factorize((np.cumsum(shared < window - back) * len(rows) + leads)[whole])[0]
+        found[whole[least(windows, holders[whole])[windows] < holders[whole]]] |= 1 << back
+    return found
+
+
+def _merge_range(window: int, _range: np.ndarray, surroundings: np.ndarray, *about: np.ndarray) -> list[np.ndarray]:
+    """One number per suffix, whose bit ``k`` says that the window from ``k`` bytes before it has an earlier holder.
+
+    Inside a copied passage all of an anchor's suffixes have the same surroundings, and one look settles all windows.
+    """
+    lead, rows = _lead(window), surroundings.view(np.uint8).reshape(len(surroundings), -1)
+    order = merge_runs(as_strings(rows[:, lead:]))
+    rows, holders, before, after = (values.take(order, axis=0) for values in (rows, *about))
+    shared = shared_with_previous(rows[:, lead:])
+    opens = shared < window - lead
+    anchors, found = np.cumsum(opens), np.zeros(len(order), np.int64)
+    all_windows = (2 << before) - (1 << window - after)
+    found[order] = all_windows * (least(anchors, holders)[anchors] < holders)
+    differs = (changes(as_strings(rows)) | changes(all_windows)) & ~opens
+    mixed = np.flatnonzero(np.bincount(anchors, differs)[anchors])
+    found[order[mixed]] = _earlier_holders(window, *(part[mixed] for part in (rows, shared, holders, before, after)))
     return [found]
 
 
