@@ -6,6 +6,8 @@ numbers that run into their neighbours. It tags every token of every line from t
 around it, from nearby cue words and from common given names. Each text is handled where it lies, without a shuffle.
 """
 
+from __future__ import annotations
+
 import ipaddress
 import re
 from collections.abc import Callable, Iterator
@@ -20,8 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.core.storage import Location
 from chartlens.llm.arrays import bounds_of, changes, ranges
 from chartlens.llm.crf import Crf, fit_crf
+from chartlens.llm.model_files import read_arrays, write_arrays
 from chartlens.llm.words import Words, slices, split_words, strings, text_bytes, translate, words_in
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}))
@@ -226,6 +230,17 @@ class PiiTagger:
 
         return F.arrow_udf(redact, "string")(F.make_valid_utf8(text))
 
+    def save(self, folder: Location) -> None:
+        """Write the tagger into a folder that holds none."""
+        write_arrays(folder, {"kinds": np.array(self.kinds, str), **self.known, **self.crf._asdict()})
+
+    @classmethod
+    def load(cls, folder: Location) -> PiiTagger:
+        """The tagger that was saved in the folder."""
+        arrays = read_arrays(folder)
+        known = {attribute: arrays[attribute] for attribute in _TEMPLATES}
+        return cls(arrays["kinds"].tolist(), known, Crf(*map(arrays.get, Crf._fields)))
+
     def _tagged(self, texts: pa.Array) -> Iterator[tuple[int, Span]]:
         tokens = _tokenize(texts)
         tags = self.crf.viterbi(_features(tokens, self.known)[0], tokens.line_lengths)

@@ -16,7 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.core.storage import Location
 from chartlens.llm.arrays import combine, owners_of
+from chartlens.llm.model_files import read_arrays, write_arrays
 from chartlens.llm.words import Words, slices, split_words
 
 _NGRAM_SIZES = (2, 3, 4)
@@ -152,6 +154,16 @@ class QualityModel:
 
         return F.arrow_udf(quality_score, "double")(text)
 
+    def save(self, folder: Location) -> None:
+        """Write the model into a folder that holds none."""
+        write_arrays(folder, {name: np.asarray(values) for name, values in vars(self).items()})
+
+    @classmethod
+    def load(cls, folder: Location) -> "QualityModel":
+        """The model that was saved in the folder."""
+        arrays = read_arrays(folder)
+        return cls(arrays["embeddings"], arrays["output"], int(arrays["n_examples"]))
+
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """Labelled texts in a pseudo-random order. The choice is made on IDs and sizes, so no text is shuffled."""

@@ -1,4 +1,7 @@
-"""The corpus operators as jobs over a data folder, with the parameters used in production."""
+"""The corpus operators as jobs over a data folder, with the parameters used in production.
+
+A job with a ``model_dir`` saves the model that it trains there, and later runs load it instead of training again.
+"""
 
 import os
 
@@ -6,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.core.scratch import frees_scratch, scratch_folder
+from chartlens.core.storage import Location
 from chartlens.llm import (
     collocations,
     decontamination,
@@ -22,6 +26,7 @@ from chartlens.llm import (
     suffix_dedup,
     warc,
 )
+from chartlens.llm.model_files import load_or_train
 
 QUALITY_THRESHOLD = 0.7
 
@@ -53,15 +58,37 @@ def _is_quality_test() -> Column:
     return _fold(4).eqNullSafe(2)
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+def _model_folder(spark: SparkSession, model_dir: str | None, name: str) -> Location | None:
+    return None if model_dir is None else Location(spark, str(model_dir)) / name
+
+
+def quality_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> quality.QualityModel:
     """The quality classifier, learned from three quarters of the folder's labels."""
-    labels = read_table(spark, data_dir, "labels").where(~_is_quality_test()).selectExpr("doc_id", "quality AS label")
-    return quality.train_quality_model(read_table(spark, data_dir, "documents"), labels)
 
+    def train() -> quality.QualityModel:
+        docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+        known = labels.where(~_is_quality_test()).selectExpr("doc_id", "quality AS label")
+        return quality.train_quality_model(docs, known)
 
-def pii_tagger(spark: SparkSession) -> pii.PiiTagger:
+    return load_or_train(_model_folder(spark, model_dir, "quality"), quality.QualityModel, train)
+
+
+def pii_tagger(spark: SparkSession, model_dir: str | None = None) -> pii.PiiTagger:
     """The personal-data tagger, learned from the starter examples."""
-    return pii.train_pii_tagger(starter_labels.personal_data_examples(spark))
+
+    def train() -> pii.PiiTagger:
+        return pii.train_pii_tagger(starter_labels.personal_data_examples(spark))
+
+    return load_or_train(_model_folder(spark, model_dir, "personal_data"), pii.PiiTagger, train)
+
+
+def secret_filter(spark: SparkSession, model_dir: str | None = None) -> secret_scan.SecretFilter:
+    """The filter for false credentials, learned from the starter findings."""
+
+    def train() -> secret_scan.SecretFilter:
+        return secret_scan.train_secret_filter(starter_labels.secret_findings(spark))
+
+    return load_or_train(_model_folder(spark, model_dir, "secrets"), secret_scan.SecretFilter, train)
 
 
 def _tokenizer_file(tokenizer_dir: str | None) -> str:
@@ -87,9 +114,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination(docs, benchmark)
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every document's quality, marking those whose labels were held out of training."""
-    score = quality_model(spark, data_dir).score("text")
+    score = quality_model(spark, data_dir, model_dir).score("text")
     docs = read_table(spark, data_dir, "documents")
     scored = docs.select("doc_id", _is_quality_test().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
@@ -112,13 +139,13 @@ def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_findings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """List every possible credential in the documents with the forest's verdict. The source serves as the path."""
-    secret_filter = secret_scan.train_secret_filter(starter_labels.secret_findings(spark))
-    return secret_scan.scan_secrets(read_table(spark, data_dir, "documents"), F.col("source"), secret_filter)
+    docs = read_table(spark, data_dir, "documents")
+    return secret_scan.scan_secrets(docs, F.col("source"), secret_filter(spark, model_dir))
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_data(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """List every document's personal data, with counts and a digest of what the fixed patterns alone find."""
 
     def listed(spans: Column) -> Column:
@@ -128,7 +155,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(by_pattern, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     by_pattern = F.filter("spans", lambda span: span["by_pattern"])
-    found = read_table(spark, data_dir, "documents").select("doc_id", pii_tagger(spark).spans("text").alias("spans"))
+    tagged = pii_tagger(spark, model_dir).spans("text")
+    found = read_table(spark, data_dir, "documents").select("doc_id", tagged.alias("spans"))
     digest = F.sha2(listed(by_pattern), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, pii.PATTERN_KINDS), digest, listed(F.col("spans")).alias("spans"))
 

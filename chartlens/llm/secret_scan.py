@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlens.core.scratch import frees_scratch, materialize
+from chartlens.core.storage import Location
+from chartlens.llm.model_files import read_arrays, write_arrays
 from chartlens.llm.words import strings
 
 # The named group of each alternative is the candidate, and its name the kind. Key prefixes are the providers' own.
@@ -131,6 +134,19 @@ class SecretFilter:
         voted = self.forest.transform(_with_features(findings, self.dictionary))
         return voted.select(*findings.columns, vector_to_array("probability")[1].alias("probability"))
 
+    def save(self, folder: Location) -> None:
+        """Write the filter into a folder that holds none."""
+        write_arrays(folder, {"dictionary": np.array(self.dictionary, str)})
+        if self.forest is not None:
+            self.forest.save((folder / "forest").path)
+
+    @classmethod
+    def load(cls, folder: Location) -> "SecretFilter":
+        """The filter that was saved in the folder."""
+        saved = folder / "forest"
+        forest = RandomForestClassificationModel.load(saved.path) if saved.exists() else None
+        return cls(forest, read_arrays(folder)["dictionary"].tolist())
+
 
 @frees_scratch
 def train_secret_filter(
