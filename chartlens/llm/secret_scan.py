@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from chartlens.core.scratch import frees_scratch, materialize
 from chartlens.core.storage import Location
 from chartlens.llm.model_files import read_arrays, write_arrays
+from chartlens.llm.sieve import with_few
 from chartlens.llm.words import strings
 
 # The named group of each alternative is the candidate, and its name the kind. Key prefixes are the providers' own.
@@ -199,3 +200,26 @@ def scan_secrets(docs: DataFrame, path: Column, secret_filter: SecretFilter, thr
         "probability",
         (F.col("probability") >= threshold).alias("is_secret"),
     )
+
+
+@frees_scratch
+def mask_secrets(docs: DataFrame, path: Column, secret_filter: SecretFilter, threshold: float = 0.5) -> DataFrame:
+    """All rows with all their columns, and ``[SECRET]`` in the ``text`` wherever :func:`scan_secrets` finds one.
+
+    A null text stays null, IDs play no part, repeated rows are masked alike, and an empty table stays empty. Only
+    texts that may hold a secret are shuffled.
+    """
+    key, is_secret = F.xxhash64(path.cast("string"), "text"), F.col("is_secret")
+    keyed = docs.select(key.alias("doc_id"), path.alias("path"), "text")
+    found = scan_secrets(keyed, F.col("path"), secret_filter, threshold).groupBy(F.col("doc_id").alias("text_key"))
+    spans = found.agg(F.sort_array(F.collect_set(F.when(is_secret, F.struct("start", "end")))).alias("spans"))
+    rows = docs.select(key.alias("text_key"), F.struct("*").alias("document"))
+    marked = with_few(rows, materialize(spans.where("size(spans) > 0")), ["text_key"])
+    between = """zip_with(
+        array_prepend(spans.end, 0),
+        array_append(spans.start, length(readable)),
+        (first, last) -> substring(readable, first + 1, last - first)
+    )"""
+    masked = F.expr(f"if(spans IS NULL, document.text, array_join({between}, '[SECRET]'))")
+    readable = marked.withColumn("readable", F.when(F.isnotnull("spans"), F.make_valid_utf8("document.text")))
+    return readable.select(F.col("document").withField("text", masked).alias("document")).select("document.*")

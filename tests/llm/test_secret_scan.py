@@ -5,10 +5,10 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from chartlens.llm.secret_scan import describe, scan_secrets, train_secret_filter
+from chartlens.llm.secret_scan import describe, mask_secrets, scan_secrets, train_secret_filter
 from chartlens.llm.starter_labels import secret_findings
 from tests.llm.corpus import ODD_TEXTS, documents
-from tests.support import frame, lookup, read_parquet
+from tests.support import assert_same_rows, frame, lookup, read_parquet
 
 _HEX = hashlib.sha1(b"made up").hexdigest()
 
@@ -61,6 +61,19 @@ def test_odd_rows_and_empty_tables(spark, secret_filter):
     assert scan_secrets(documents(spark, []), F.lit(None), secret_filter).collect() == []
 
 
+def test_masking_replaces_the_secrets_and_nothing_else(spark, secret_filter):
+    template = 'é😀 token = "{0}" after commit {1}, or DB_PASSWORD={0}'
+    leaky, masked = template.format(_HEX, _HEX), template.format("[SECRET]", _HEX)
+
+    def corpus(text):
+        return documents(spark, [*enumerate(ODD_TEXTS), (None, text), (1, text), (1, text), (2, "word " * 9999 + text)])
+
+    found = mask_secrets(corpus(leaky), F.lit(None), secret_filter)
+    assert found.dtypes == corpus(leaky).dtypes
+    assert_same_rows(found.collect(), corpus(masked).collect())
+    assert mask_secrets(documents(spark, []), F.lit(None), secret_filter).collect() == []
+
+
 def test_without_both_verdicts_nothing_is_cleared(spark):
     rows = [("abc", None, None, None, False), (None, "", "", "", True), ("abc", "", "", "", None)]
     findings = frame(spark, "value string, before string, after string, path string, is_secret boolean", rows)
