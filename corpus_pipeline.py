@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.core.scratch import frees_scratch
-from chartlens.llm import decontamination, jaccard, quality, queries
+from chartlens.llm import decontamination, jaccard, quality, queries, secret_scan
 from chartlens.llm.blocks import store
 from chartlens.session import build_session
 
@@ -32,8 +32,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and bring ``n_chars`` up to date. Every row stays, and null stays null."""
-    redacted = docs.withColumn("text", queries.pii_tagger(spark).redacted("text"))
+    """Replace personal data, credentials included, by placeholders and bring ``n_chars`` up to date.
+
+    Every row stays, and a null text stays null.
+    """
+    path = F.col("source") if "source" in docs.columns else F.lit(None)
+    masked = secret_scan.mask_secrets(docs, path, queries.secret_filter(spark))
+    redacted = masked.withColumn("text", queries.pii_tagger(spark).redacted("text"))
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
