@@ -59,7 +59,8 @@ def brute_force(rows, order, iterations):
 
 @pytest.mark.parametrize("order", [1, 3])
 def test_scores_match_brute_force(spark, many_tasks, monkeypatch, order):
-    monkeypatch.setattr(blocks, "_SHARD_KEYS", 1000)
+    monkeypatch.setattr(blocks, "SHARD_KEYS", 1000)
+    monkeypatch.setattr(blocks, "_BLOCK_WORDS", 5000)
     rng = random.Random(order)
     texts = [" ".join(prose(rng, rng.choice([1, 2, 30, 90]))) for _ in range(80)]
     rows = list(enumerate([*texts, *ODD_TEXTS, *ODD_TEXTS, "ONE One", " ".join(prose(rng, 20_000))]))

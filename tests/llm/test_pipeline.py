@@ -1,4 +1,4 @@
-"""Every stage's decisions reach the packed sequences. The corpus, junk and addresses are made up for the test."""
+"""Every stage's decisions reach the packed sequences. The corpus, junk, address and key are made up for the test."""
 
 import random
 import zlib
@@ -30,7 +30,7 @@ def test_junk_copies_and_leaks_go_and_personal_data_is_masked(spark, tmp_path, t
     rng = random.Random(1)
     clean = {number: " ".join(prose(rng, 3000 if number == 9 else 150)) for number in range(60)}
     junk = {number: "$$$ ".join(prose(rng, 80)) for number in range(100, 130)}
-    item = prose(rng, 30)
+    item, key = prose(rng, 30), random.Random(2).randbytes(20).hex()
     planted = {
         200: clean[1],
         201: " ".join(edited(rng, clean[2].split(), 1)),
@@ -38,6 +38,7 @@ def test_junk_copies_and_leaks_go_and_personal_data_is_masked(spark, tmp_path, t
         203: " ".join([*prose(rng, 70), "kim@mail.example", *prose(rng, 70)]),
         204: None,
         205: "",
+        206: " ".join([*prose(rng, 70), f'token = "{key}"', *prose(rng, 70)]),
     }
     rows = [*clean.items(), *junk.items(), *planted.items(), (3, clean[3])]
     labels = [*((number, 1) for number in clean), *((number, 0) for number in junk)]
@@ -48,6 +49,7 @@ def test_junk_copies_and_leaks_go_and_personal_data_is_masked(spark, tmp_path, t
         assert piece.ids_crc32 == zlib.crc32(piece.ids)
         packed[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     expected = {**clean, 203: planted[203].replace("kim@mail.example", "[EMAIL]")}
+    expected[206] = planted[206].replace(key, "[SECRET]")
     assert packed == {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for n, text in expected.items()}
 
 
