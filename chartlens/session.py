@@ -1,9 +1,11 @@
 """Starting a Spark session, and keeping it busy with several independent actions."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,6 +24,11 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# For each session and setting, the blocks that are holding it at some value, and what it was before the first.
+_HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
+_ORIGINALS: dict[tuple[SparkSession, str], str] = {}
+_HOLDING = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. They give the same results on any other session."""
@@ -31,13 +38,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one of the session's settings for the length of the block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Change one of the session's settings for the length of the block.
+
+    Blocks that overlap, as those of concurrent jobs do, should ask for the same value. The last to end restores it.
+    """
+    held = spark, name
+    with _HOLDING:
+        _ORIGINALS.setdefault(held, spark.conf.get(name))
+        spark.conf.set(name, value)
+        _HOLDERS[held] += 1
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _HOLDING:
+            _HOLDERS[held] -= 1
+            if not _HOLDERS[held]:
+                del _HOLDERS[held]
+                spark.conf.set(name, _ORIGINALS.pop(held))
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
