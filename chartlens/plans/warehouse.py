@@ -37,15 +37,25 @@ _SUBSCRIBER_COLUMNS = {
 _NOT_SHOWN = {
     "dim_track": ("selection_reason", "platforms"),
     "fact_apple_chart_daily": ("feed_updated", "sub_agency"),
-    "fact_line_chart_daily": (
-        "album_image_url", "artist_name_local", "agency", "sub_agency", "match_status", "source_entry_url"
-    ),
     "fact_youtube_video_daily": ("agency", "sub_agency", "youtube_channel_id", "url"),
     "fact_stock_price_daily": ("market", "exchange_name", "quote_symbol"),
     "fact_song_rank_daily": (
         "sub_agency", "youtube_video_id", "agency_logo_url", "artist_image_url", "artwork_url", "thumbnail_url"
     ),
 }
+# The streaming chart's job shows these beside the key, in an order that is not the stored one.
+_SHOWN_OF_DAILY_CHART = (
+    "chart_date",
+    "rank_variation",
+    "is_new",
+    "track_name",
+    "line_artist_id",
+    "score",
+    "listened_count",
+    "like_count",
+    "artist_image_url",
+    "artist_name_master",
+)
 
 
 def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Workspace, Warehouse]:
@@ -70,6 +80,8 @@ def _key_first(columns: list[str], key: tuple[str, ...]) -> list[str]:
 
 
 def _shown(fact: Fact) -> list[str]:
+    if fact is warehouse.DAILY_CHART_FACT:
+        return [*fact.key, *_SHOWN_OF_DAILY_CHART]
     return [name for name in _key_first(list(fact.types), fact.key) if name not in _NOT_SHOWN.get(fact.name, ())]
 
 
