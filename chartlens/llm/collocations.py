@@ -5,8 +5,9 @@ the first scan. A longer phrase becomes *active* with the scan after both of its
 without its last word, have reached the threshold, and stays so until it has been counted in every shard once. One scan
 thus counts phrases of all lengths, and a common one is finished long before a pass per length would reach it.
 
-The counters are a Spark table. What the scans need to know of them, when a phrase reached the threshold, travels in a
-hash table of bounded size. Two phrases in one slot only cause some counting that was not needed.
+The counters are a Spark table with a row of compressed arrays per range of keys, to which every scan's counts are
+shuffled. What the scans need to know of them, when a phrase reached the threshold, travels in a hash table of bounded
+size. Two phrases in one slot only cause some counting that was not needed.
 """
 
 from collections.abc import Iterator
@@ -21,14 +22,25 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chartlens.core.frames import top_per_group
 from chartlens.core.scratch import frees_scratch, release, scratch_folder
 from chartlens.core.skew import skew_join
-from chartlens.llm.arrays import bounds_of, combine, distinct, ranges
+from chartlens.llm.arrays import bounds_of, combine, distinct, least, ranges, sums
 from chartlens.llm.blocks import store
+from chartlens.llm.packets import (
+    PACKET_COLUMNS,
+    Entries,
+    Targets,
+    equal_ranges,
+    grouped,
+    range_counts,
+    read_packets,
+    relayed,
+    write_packets,
+)
 from chartlens.llm.sieve import PAGE_BITS, bitmap_pages, sift
 from chartlens.llm.words import Words, in_lots, slices, text_bytes, translate, words_in
 
@@ -38,7 +50,9 @@ _NEVER = 255
 _FOLDED_AT_ONCE = 2_000_000
 _BYTES_PER_SLOT = 64
 _BYTES_PER_COUNTING_TASK = 32 << 20
+_RANGES_PER_TASK = 4
 _RANKING_TASKS = 256
+_COUNTER_COLUMNS = f"{PACKET_COLUMNS}, frequent array<struct<key long, length long, row long, count long>>"
 _PHRASE = ["group_key", "phrase"]
 
 
@@ -83,8 +97,19 @@ def _activated(rows: pa.RecordBatch, reached: np.ndarray, max_words: int) -> tup
     return words, _Occurrences(*map(np.concatenate, zip(*found)))
 
 
-def _count_active(reached: Broadcast, max_words: int, oldest: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    """The counts of the phrases that are active since scan ``oldest`` or later, each with a row that holds it."""
+def _folded(keys: np.ndarray, *about: np.ndarray, counts: np.ndarray | None = None) -> Entries:
+    """One counter for each different key: the least of each value given ``about`` it, and then its total count."""
+    keys, slots = distinct(keys)
+    return Entries(keys, [*(least(slots, values) for values in about), sums(slots, counts)])
+
+
+def _count_active(
+    reached: Broadcast, max_words: int, oldest: int, ranges_of: Targets, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Packets of counters for the phrases that are active since scan ``oldest`` or later.
+
+    A counter holds the phrase's length, the scan since which it is active, a row that holds it, and its count.
+    """
 
     def active(rows: pa.RecordBatch) -> list[np.ndarray]:
         words, found = _activated(rows, reached.value, max_words)
@@ -96,11 +121,25 @@ def _count_active(reached: Broadcast, max_words: int, oldest: int, batches: Iter
     for lot in in_lots(parts, lambda columns: len(columns[0]), _FOLDED_AT_ONCE):
         keys, lengths, since, holders = map(np.concatenate, zip(*lot))
         lot.clear()
-        keys, slots = distinct(keys)
-        one = np.empty(len(keys), np.int32)
-        one[slots] = np.arange(len(slots), dtype=np.int32)
-        about = {"length": lengths[one].astype(np.int16), "since": since[one].astype(np.int16), "row": holders[one]}
-        yield pa.record_batch({"key": keys.view(np.int64), **about, "count": np.bincount(slots)})
+        if len(keys):
+            yield from write_packets(holders[0], _folded(keys, lengths, since, holders), ranges_of).to_batches()
+
+
+def _added_up(packets: GroupedData, min_count: int, oldest: int, ranges_of: Targets) -> DataFrame:
+    """Each range's row after a scan. Phrases that have now completed their cycle below the threshold are dropped."""
+
+    def add_up(of_range: pa.Table) -> pa.Table:
+        keys, (*about, counts), _ = read_packets(of_range)
+        keys, (lengths, since, holders, counts), _ = _folded(keys, *about, counts=counts)
+        is_frequent = counts >= min_count
+        stays = np.flatnonzero(is_frequent | (since > oldest))
+        counters = Entries(keys[stays], [values[stays] for values in (lengths, since, holders, counts)])
+        row = write_packets(of_range["target"][0].as_py(), counters, ranges_of)
+        columns = {"key": keys.view(np.int64), "length": lengths, "row": holders, "count": counts}
+        frequent = pa.record_batch(columns).filter(is_frequent).to_struct_array()
+        return row.append_column("frequent", pa.ListArray.from_arrays([0, len(frequent)], frequent)[: len(row)])
+
+    return packets.applyInArrow(add_up, _COUNTER_COLUMNS)
 
 
 def _sharded(docs: DataFrame, group: Column, shards: int) -> DataFrame:
@@ -130,25 +169,25 @@ def _frequent_keys(texts: DataFrame, min_count: int, max_words: int, scanning: S
     n_slots = min(max(2 * n_bytes // _BYTES_PER_SLOT, PAGE_BITS), scanning.max_slots)
     n_tasks = max(context.defaultParallelism, n_bytes // _BYTES_PER_COUNTING_TASK)
     reached, is_frequent = np.full(1 << n_slots.bit_length() - 1, _NEVER, np.uint8), F.col("count") >= min_count
+    n_ranges = range_counts(texts.sparkSession, n_tasks * _RANGES_PER_TASK)
+    targets = list(map(equal_ranges, n_ranges))
     counters, scan, last_scan = None, 0, cycle - 1
     while scan <= last_scan:
         known, oldest = context.broadcast(reached), scan - cycle + 1
         shard = texts.where(F.col("shard") == scan % cycle).select("group_key", "row", "text")
-        count = partial(_count_active, known, max_words, max(oldest, 0))
-        counts = shard.mapInArrow(count, "key long, length short, since short, row long, count long")
-        # The tasks have folded their repeats already, so the counts are shuffled before they are added up.
-        shuffled = (counts if counters is None else counts.union(counters)).repartition(n_tasks, "key")
-        phrases = shuffled.groupBy("key", "length", "since")
-        totals = phrases.agg(F.min("row").alias("row"), F.sum("count").alias("count"))
-        counters, outdated = store(totals.where(is_frequent | (F.col("since") > oldest))), counters
+        counts = shard.mapInArrow(partial(_count_active, known, max_words, max(oldest, 0), targets[0]), PACKET_COLUMNS)
+        arriving = relayed(counts, n_ranges[-1], n_ranges[0], targets[1:])
+        packets = arriving if counters is None else arriving.union(counters.drop("frequent"))
+        totals = _added_up(grouped(packets, n_tasks, "target"), min_count, oldest, targets[-1])
+        counters, outdated = store(totals), counters
         known.destroy()
         if outdated is not None:
             release(outdated)
-        scan += 1
-        if _enter_frequent(reached, counters.where(is_frequent & F.col("length").between(1, max_words - 1)), scan):
+        frequent, scan = counters.selectExpr("inline(frequent)"), scan + 1
+        if _enter_frequent(reached, frequent.where(F.col("length").between(1, max_words - 1)), scan):
             # A frequent phrase is finished within a cycle per word. Anything later stems from a shared slot.
             last_scan = min(scan + cycle, max_words * cycle) - 1
-    return counters.where(is_frequent)
+    return frequent
 
 
 def _spell(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

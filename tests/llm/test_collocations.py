@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chartlens.llm import collocations
+from chartlens.llm import collocations, packets
 from chartlens.llm.collocations import Scanning, best_collocations, frequent_phrases
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -31,8 +31,12 @@ def corpus_with_phrases():
     return [*rows, *((1, odd) for odd in ODD_TEXTS * 5), (2, " ".join(prose(rng, 5000)))]
 
 
-@pytest.mark.parametrize("scanning", [Scanning(), Scanning(shards=2, max_slots=512), Scanning(shards=1, max_slots=1)])
-def test_phrases_and_their_ranking_match_brute_force(spark, scanning):
+@pytest.mark.parametrize(
+    ("scanning", "fan_out"),
+    [(Scanning(), 4096), (Scanning(shards=2, max_slots=512), 6), (Scanning(shards=1, max_slots=1), 4096)],
+)
+def test_phrases_and_their_ranking_match_brute_force(spark, settings, scanning, fan_out):
+    settings({packets.FAN_OUT: fan_out})
     rows = corpus_with_phrases()
     phrases = frequent_phrases(documents(spark, rows), F.col("doc_id"), 5, 4, scanning)
     named = [(group and str(group), text) for group, text in rows]
@@ -61,7 +65,7 @@ def test_a_phrase_is_active_from_the_scan_after_both_subphrases_reached_the_thre
 def test_lengths_are_interleaved_so_common_phrases_take_under_two_cycles(spark, written_plans):
     phrases = frequent_phrases(documents(spark, [(1, "to be or not")] * 400), scanning=Scanning(shards=4))
     assert {row["count"] for row in phrases.where("length > 0").collect()} == {400}
-    assert sum("_count_active" in plan or "since#" in plan and "MapInArrow" in plan for plan in written_plans) == 7
+    assert sum("add_up(" in plan and "MapInArrow" in plan for plan in written_plans) == 7
 
 
 def test_scores_are_exact_beyond_64_bits_and_ties_go_to_the_first_cut(spark):
