@@ -209,9 +209,11 @@ def mask_secrets(docs: DataFrame, path: Column, secret_filter: SecretFilter, thr
     A null text stays null, IDs play no part, repeated rows are masked alike, and an empty table stays empty. Only
     texts that may hold a secret are shuffled.
     """
-    key, is_secret = F.xxhash64(path.cast("string"), "text"), F.col("is_secret")
+    key, is_secret = F.xxhash64(path.cast("string"), "text"), F.col("probability") >= threshold
     keyed = docs.select(key.alias("doc_id"), path.alias("path"), "text")
-    found = scan_secrets(keyed, F.col("path"), secret_filter, threshold).groupBy(F.col("doc_id").alias("text_key"))
+    # Searching and judging in one task would give every core a second Python worker, and those stay for later jobs.
+    candidates = materialize(find_candidates(keyed, F.col("path")))
+    found = secret_filter.judge(candidates).groupBy(F.col("doc_id").alias("text_key"))
     spans = found.agg(F.sort_array(F.collect_set(F.when(is_secret, F.struct("start", "end")))).alias("spans"))
     rows = docs.select(key.alias("text_key"), F.struct("*").alias("document"))
     marked = with_few(rows, materialize(spans.where("size(spans) > 0")), ["text_key"])
