@@ -20,24 +20,46 @@ def sample():
 
 @pytest.fixture(scope="module")
 def awkward(tmp_path_factory):
-    """Odd texts, near copies, missing hosts, and one host whose documents are nearly all too short."""
+    """Odd texts, near copies, missing hosts, one host whose documents are nearly all too short, and made-up chats."""
     rng, folder = random.Random(1), tmp_path_factory.mktemp("corpus")
     originals = [prose(rng, length) for length in (3, 49, 50, 120, 300, 300)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE"]
     texts += [" ".join(edited(rng, rng.choice(originals), rng.randrange(4))) for _ in range(90)]
     rows = [(text, rng.choice(["a", "b", "c", None])) for text in texts]
     rows += [(" ".join(prose(rng, length)), "thin") for length in [*range(20), 200]]
-    table = [{"doc_id": number, "text": text, "source": host} for number, (text, host) in enumerate(rows)]
+    table = [
+        {"doc_id": number, "text": text, "source": host, "lang": rng.choice(["en", None, None, "und"])}
+        for number, (text, host) in enumerate(rows)
+    ]
+    turns = [
+        {"conv_id": chat, "turn": turn or None, "role": rng.choice(["user", None]), "text": rng.choice(ODD_TEXTS[:5])}
+        for chat in range(-20, 200)
+        for turn in range(rng.randint(1, 5))
+    ]
     pq.write_table(pa.Table.from_pylist(table), folder / "documents.parquet")
+    pq.write_table(pa.Table.from_pylist(turns), folder / "conversations.parquet")
     return str(folder)
 
 
 @pytest.mark.parametrize("corpus", ["awkward", "sample"])
-@pytest.mark.parametrize("job", [queries.substring_dedup, queries.host_quality_rules, queries.jaccard_join])
+@pytest.mark.parametrize(
+    "job",
+    [
+        queries.substring_dedup,
+        queries.host_quality_rules,
+        queries.jaccard_join,
+        queries.conversation_trie,
+        queries.phrase_collocations,
+        queries.suffix_array_dedup,
+    ],
+)
 def test_a_job_matches_its_statement(spark, request, job, corpus):
     folder = request.getfixturevalue(corpus)
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for name in ("documents", "conversations"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         expected, result = connection.sql(sql_for(job.__name__)), job(spark, folder)
         assert result.columns == expected.columns
-        assert_same_rows(result.collect(), expected.fetchall())
+        rows = expected.fetchall()
+        assert rows
+        assert_same_rows(result.collect(), rows)
