@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,17 +71,19 @@ def _video_section(work: Workspace, ranked: DataFrame, *measures: str) -> DataFr
     )
 
 
-def _meta(work: Workspace, sections: Mapping[str, DataFrame], song_days: Calendar, rules: ReportRules) -> DataFrame:
+def _meta(
+    work: Workspace, agencies: DataFrame, trending: DataFrame, song_days: Calendar, rules: ReportRules
+) -> DataFrame:
     source_dates = {
         "artists": newest_date(work.table("artist_daily")),
         "songs": song_days.last,
         "videos": newest_date(work.table("video_daily")),
     }
-    from_hot_lists = sections["youtube_hot"].selectExpr("bool_or(selection = 'hot_mv')").scalar()
+    from_hot_lists = trending.selectExpr("bool_or(selection = 'hot_mv')").scalar()
     population = F.when(from_hot_lists, "each channel's hot music videos").otherwise("all videos")
     method = F.concat(F.lit(f"views / (age in days + {rules.age_offset_days}) among "), population)
-    agencies = sections["agencies"].selectExpr("sort_array(collect_list(struct(list_position, agency))) AS agencies")
-    return agencies.withColumns(source_dates).select(
+    listed = agencies.selectExpr("sort_array(collect_list(struct(agency_rank, agency))) AS agencies")
+    return listed.withColumns(source_dates).select(
         F.lit(rules.title).alias("title"),
         F.coalesce(*source_dates).alias("report_date"),
         F.lit(datetime.now(UTC)).alias("generated_at"),
@@ -97,32 +100,36 @@ def publish_report(
     rules: ReportRules = REPORT,
 ) -> Location:
     """Replace ``report.json``. The songs of ``song_days`` are ranked here unless the lists are passed in."""
-    snapshot, agencies = work.newest("artist_daily"), work.table("agencies")
-
-    def agency_section() -> dict[str, DataFrame]:
-        ranked = leaderboards.agencies_by_subscribers(snapshot, agencies)
-        return {"agencies": ranked.withColumnRenamed("agency_rank", "list_position")}
+    snapshot, agencies, target = work.newest("artist_daily"), work.table("agencies"), work.output / "report.json"
 
-    def artist_section() -> dict[str, DataFrame]:
+    def write_artists() -> None:
         ranked = leaderboards.artists_by_subscribers(snapshot, work.table("artists"), agencies)
-        return {"artists": ranked.withColumnRenamed("overall_rank", "list_position")}
+        draft.write_section("artists", ranked.withColumnRenamed("overall_rank", "list_position"))
+
+    def write_song_list(name: str, rows: DataFrame) -> DataFrame:
+        draft.write_section(f"{name}_songs", _song_section(rows))
+        return rows
 
-    def song_sections() -> dict[str, DataFrame]:
-        lists = song_lists or rank_songs(work, song_days)
-        return {f"{name}_songs": _song_section(rows) for name, rows in lists.items()}
+    def write_songs() -> None:
+        if song_lists:
+            run_concurrently(work.spark, *(partial(write_song_list, *named) for named in song_lists.items()))
+        else:
+            rank_songs(work, song_days, finish=write_song_list)
 
-    def video_sections() -> dict[str, DataFrame]:
+    def write_agencies_and_videos() -> None:
+        ranked = leaderboards.agencies_by_subscribers(snapshot, agencies)
         rows = materialize(work.newest("video_daily"))
         trending = materialize(videos.trending(rows, newest_date(work.table("artist_daily")), rules))
-        return {
-            "youtube_hot": _video_section(work, trending, *_VELOCITY_COLUMNS),
-            "youtube_videos": _video_section(work, videos.most_viewed(rows, rules)),
-        }
-
-    built = run_concurrently(work.spark, agency_section, artist_section, song_sections, video_sections)
-    sections = {name: rows for part in built for name, rows in part.items()}
-    target = work.output / "report.json"
-    document.write_document(target, _meta(work, sections, song_days, rules), sections)
+        run_concurrently(
+            work.spark,
+            lambda: draft.write_meta(_meta(work, ranked, trending, song_days, rules)),
+            lambda: draft.write_section("agencies", ranked.withColumnRenamed("agency_rank", "list_position")),
+            lambda: draft.write_section("youtube_hot", _video_section(work, trending, *_VELOCITY_COLUMNS)),
+            lambda: draft.write_section("youtube_videos", _video_section(work, videos.most_viewed(rows, rules))),
+        )
+
+    with document.new_document(target, list(_SECTION_FIELDS)) as draft:
+        run_concurrently(work.spark, write_songs, write_artists, write_agencies_and_videos)
     return target
 
 

@@ -1,6 +1,6 @@
 """Jobs that score and rank songs. Those with ``as_of`` handle that day, or backfill every day in one pass."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -26,9 +26,16 @@ def _counters(master: DataFrame, video_rows: DataFrame) -> DataFrame:
 
 
 def rank_songs(
-    work: Workspace, days: Calendar, names: Sequence[str] = SONG_LISTS, rules: ScoringRules = SCORING
+    work: Workspace,
+    days: Calendar,
+    names: Sequence[str] = SONG_LISTS,
+    rules: ScoringRules = SCORING,
+    finish: Callable[[str, DataFrame], DataFrame] = lambda _, rows: materialize(rows),
 ) -> dict[str, DataFrame]:
-    """The named song lists of the days, with images. Lists ranked together share the work on charts and videos."""
+    """The named song lists of the days, with images. Lists ranked together share the work on charts and videos.
+
+    Each list goes through ``finish`` with its name as soon as it is ranked. By default that stores it for later reads.
+    """
     master = work.table("tracks")
 
     def from_videos() -> tuple[DataFrame, DataFrame]:
@@ -49,7 +56,7 @@ def rank_songs(
             ranked = songs.hot_songs(points.breakout_signals(dated, days, rules), counters, master, rules)
         details = tracks.active(master).select("track_id", "sub_agency", "youtube_video_id", "artwork_url")
         detailed = ranked.join(details, "track_id", "left").select(*ranked.columns, *details.columns[1:])
-        return materialize(media.with_images(detailed, work.table("artists"), work.table("agencies"), thumbnails))
+        return finish(name, media.with_images(detailed, work.table("artists"), work.table("agencies"), thumbnails))
 
     return dict(zip(names, run_concurrently(work.spark, *(partial(rank, name) for name in names)), strict=True))
 

@@ -5,13 +5,16 @@ The same layout lets Spark read the entries back in parallel.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.core.frames import union_all
 from chartlens.core.storage import Location, shared_folder
+from chartlens.session import run_concurrently
 
 _OPENING = '{"meta":'
 
@@ -20,28 +23,58 @@ def _as_json(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timeZone": "UTC"})
 
 
-def _line(section: int, position: Column, text: Column) -> Column:
-    return F.struct(F.lit(section).alias("section"), position.alias("position"), text.alias("text"))
+def _text_files(folder: Location) -> list[Location]:
+    """The files of a finished write, in the order of the tasks that wrote them."""
+    if not folder.exists():
+        raise ValueError("a document needs its meta and all its sections")
+    names = [name for name in folder.names() if name.startswith("part-")]
+    return [folder / name for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
 
 
-def write_document(target: Location, meta: DataFrame, sections: Mapping[str, DataFrame]) -> None:
-    """Replace the document. ``meta`` has one row, and each section's rows have a ``list_position`` from 1."""
-    first = F.lit(0)
-    frame = [_line(0, first, F.concat(F.lit(_OPENING), _as_json("*")))]
-    entries, closing = [], ""
-    for number, (name, rows) in enumerate(sections.items(), start=1):
-        frame.append(_line(number, first, F.lit(f"{closing},{json.dumps(name)}:[")))
+@dataclass(frozen=True)
+class Draft:
+    """A document in the making. Its pieces may be written in any order, and at the same time."""
+
+    folder: Location
+    sections: Sequence[str]
+
+    def write_meta(self, meta: DataFrame) -> None:
+        """Render the one row that opens the document."""
+        opening = meta.select(F.concat(F.lit(_OPENING), _as_json("*")))
+        opening.write.text((self.folder / "meta").path, compression="none")
+
+    def write_section(self, name: str, rows: DataFrame) -> None:
+        """Render a section's rows, which have a ``list_position`` from 1."""
         position = F.col("list_position")
         entry = F.concat_ws("", F.when(position > 1, ","), _as_json(F.lit(name).alias("section"), "*"))
-        entries.append(rows.select(_line(number, position, entry).alias("line")))
-        closing = "]"
-    frame.append(_line(len(sections) + 1, first, F.lit(closing + "}")))
-    lines = union_all([meta.select(F.explode(F.array(*frame)).alias("line")), *entries]).select("line.*")
-
-    with shared_folder(target.spark).working_folder() as parts:
-        lines.orderBy("section", "position").select("text").write.text(parts.path, compression="none")
-        names = [name for name in parts.names() if name.startswith("part-")]
-        target.join_files(parts / name for name in sorted(names, key=lambda name: int(name.split("-")[1])))
+        folder = self.folder / f"entries-{self.sections.index(name)}"
+        rows.orderBy(position).select(entry).write.text(folder.path, compression="none")
+
+    def files(self) -> list[Location]:
+        """The pieces in order, with the brackets that go between them."""
+        files, closing = _text_files(self.folder / "meta"), ""
+        for number, name in enumerate(self.sections):
+            (heading := self.folder / f"heading-{number}").write_text(f"{closing},{json.dumps(name)}:[\n")
+            files += [heading, *_text_files(self.folder / f"entries-{number}")]
+            closing = "]"
+        (end := self.folder / "end").write_text(closing + "}\n")
+        return [*files, end]
+
+
+@contextmanager
+def new_document(target: Location, sections: Sequence[str]) -> Iterator[Draft]:
+    """A draft with the named sections. It replaces the document when the block ends, unless the block fails."""
+    with shared_folder(target.spark).working_folder() as folder:
+        draft = Draft(folder, sections)
+        yield draft
+        target.join_files(draft.files())
+
+
+def write_document(target: Location, meta: DataFrame, sections: Mapping[str, DataFrame]) -> None:
+    """Replace the document. ``meta`` has one row, and each section's rows have a ``list_position`` from 1."""
+    with new_document(target, list(sections)) as draft:
+        writes = (partial(draft.write_section, name, rows) for name, rows in sections.items())
+        run_concurrently(target.spark, partial(draft.write_meta, meta), *writes)
 
 
 def read_meta(document: Location, schema: str) -> DataFrame:
