@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from chartlens.core.snapshots import current_rows
 from chartlens.core.storage import Location, no_rows
+from chartlens.session import session_setting
 from chartlens.sources.csv_files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, flatten_lists
 
 _PENDING = "_pending"
@@ -17,6 +18,7 @@ _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
 _REPLACED_PARTS = "_PARTS.json"
 _BUCKET_COUNT = "_BUCKETS"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 class PartitionedTable:
@@ -58,7 +60,9 @@ class PartitionedTable:
         # A new table has nothing to replace, which saves moving every file a second time.
         if self.folder.exists():
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        self._save(writer, self.folder)
+        # Opening a file costs the same however small it is, so small parts must not all be left to one task.
+        with session_setting(self.folder.spark, _SMALLEST_TASK, "1b"):
+            self._save(writer, self.folder)
 
     def clear(self, value: object) -> None:
         """Make one part a file without rows, which still states the columns."""
