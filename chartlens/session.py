@@ -24,8 +24,6 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Adaptive execution describes the whole plan again after every stage, and the short form is far cheaper.
     "spark.sql.ui.explainMode": "simple",
-    # Few bytes can mean much work here: rows get repeated over many days, or written to a file per date.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 # For each session and setting, the blocks that are holding it at some value, and what it was before the first.
