@@ -28,7 +28,7 @@ _SETTINGS = {
 
 # For each session and setting, the blocks that are holding it at some value, and what it was before the first.
 _HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
-_ORIGINALS: dict[tuple[SparkSession, str], str] = {}
+_ORIGINALS: dict[tuple[SparkSession, str], str | None] = {}
 _HOLDING = Lock()
 
 
@@ -46,7 +46,7 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
     """
     held = spark, name
     with _HOLDING:
-        _ORIGINALS.setdefault(held, spark.conf.get(name))
+        _ORIGINALS.setdefault(held, spark.conf.get(name, None))
         spark.conf.set(name, value)
         _HOLDERS[held] += 1
     try:
@@ -56,7 +56,10 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             _HOLDERS[held] -= 1
             if not _HOLDERS[held]:
                 del _HOLDERS[held]
-                spark.conf.set(name, _ORIGINALS.pop(held))
+                if (original := _ORIGINALS.pop(held)) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, original)
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
