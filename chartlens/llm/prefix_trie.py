@@ -20,7 +20,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -158,12 +158,18 @@ def _contract_partition(is_all: bool, batches: Iterator[pa.RecordBatch]) -> Iter
         yield _as_result({"path": list(paths), "conv_id": list(conv_ids), "tallies": listed})
 
 
-def _paths(turns: DataFrame, size: Column | None, conv_ids: DataFrame | None) -> DataFrame:
-    """Every conversation's ``path``. Texts are replaced by their symbols before anything is shuffled."""
+def _content() -> tuple[Column, Column, Column]:
+    """A turn's role and text, and their digest in hexadecimal."""
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     digest = F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)
+    return role, text, F.substring(digest, 1, 2 * _DIGEST_BYTES)
+
+
+def _paths(turns: DataFrame, size: Column | None, conv_ids: DataFrame | None) -> DataFrame:
+    """Every conversation's ``path``. Texts are replaced by their symbols before anything is shuffled."""
+    _, text, digest = _content()
     size = F.octet_length(text) if size is None else F.greatest(size.cast("int"), F.lit(0))
-    symbol = F.concat(F.substring(digest, 1, 2 * _DIGEST_BYTES), F.lpad(F.hex(size), 8, "0"))
+    symbol = F.concat(digest, F.lpad(F.hex(size), 8, "0"))
     rows = turns.select("conv_id", F.struct("turn", symbol.alias("symbol")).alias("step"))
     known = (rows if conv_ids is None else union_all([rows, conv_ids.select("conv_id")])).dropna(subset="conv_id")
     path = F.unhex(F.array_join(F.sort_array(F.collect_list("step"))["symbol"], ""))
@@ -213,6 +219,20 @@ def build_trie(
     )
 
 
+def with_turns(trie: Trie, turns: DataFrame) -> Trie:
+    """The trie with the ``role`` and ``text`` of each node's last turn, taken from the ``turns`` it was built from.
+
+    It then holds the conversations themselves, with every shared opening stored once: following ``parent`` from an
+    ending spells one backwards. Both columns are null for the root alone. A node reads only its least member, so it
+    meets one row however many conversations share it.
+    """
+    role, text, digest = _content()
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", role.alias("role"), text.alias("text"))
+    depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", digest)).cast("long")
+    placed = rows.dropna(subset="conv_id").withColumn("depth", depth).drop("turn")
+    return trie._replace(nodes=trie.nodes.join(placed.hint("merge"), ["conv_id", "depth"], "left"))
+
+
 def _digest_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digests() -> Iterator[dict]:
         rows = (row for batch in batches for row in zip(batch["node"].to_pylist(), batch["conv_id"].to_pylist()))

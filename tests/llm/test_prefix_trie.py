@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlens.llm import prefix_trie
-from chartlens.llm.prefix_trie import build_trie
+from chartlens.llm.prefix_trie import build_trie, with_turns
 from chartlens.llm.queries import trie_report
 from tests.llm.brute_force import trie_nodes
 from tests.support import assert_same_rows, frame
@@ -57,5 +57,33 @@ def test_endings_lead_up_to_the_root_and_sizes_may_be_tokens(spark):
     assert nodes[bytes(ends[2].parent)].parent is None and nodes[bytes(ends[2].parent)].saved_tokens == 3
 
 
+def spelled_out(trie):
+    """Every conversation as the turns on the way from the root to its ending."""
+    nodes = {bytes(row.node): row for row in trie.nodes.collect()}
+
+    def turns_to(node):
+        return [*turns_to(nodes[bytes(node.parent)]), (node.role, node.text)] if node.depth else []
+
+    return {row.conv_id: turns_to(nodes[bytes(row.node)]) for row in trie.endings.collect()}
+
+
+def test_with_its_turns_the_trie_gives_every_chat_back_and_stores_each_opening_once(spark, many_tasks):
+    chats = branching_chats()
+    turns = turns_of(spark, [(conv_id, at, *turn) for conv_id, chat in chats.items() for at, turn in enumerate(chat)])
+    conv_ids = frame(spark, "conv_id bigint", [(conv_id,) for conv_id in chats])
+    trie = with_turns(build_trie(turns, conv_ids=conv_ids), turns)
+    assert spelled_out(trie) == chats
+    assert trie.nodes.count() == len({tuple(chat[:depth]) for chat in chats.values() for depth in range(len(chat) + 1)})
+
+
+def test_tied_null_and_repeated_turns_get_the_texts_that_their_nodes_were_built_from(spark):
+    tied = [(0, "user", "x" * size) for size in range(1, 7)]
+    turns = turns_of(spark, [(conv_id, *turn) for conv_id in (1, 2, None) for turn in [*tied, tied[0], (None,) * 3]])
+    root, *nodes = with_turns(build_trie(turns), turns).nodes.orderBy("depth").collect()
+    assert (root.role, root.text, nodes[0].role, nodes[0].text, len(nodes)) == (None, None, "", "", 8)
+    assert [node.saved_tokens for node in nodes] == [sum(len(node.text) for node in nodes[at:]) for at in range(8)]
+
+
 def test_an_empty_table_has_no_root(spark):
+    assert with_turns(build_trie(turns_of(spark, [])), turns_of(spark, [])).nodes.collect() == []
     assert trie_report(build_trie(turns_of(spark, []))).collect() == []
