@@ -8,10 +8,11 @@ days alone, and the next one joins its spans. A window holds one entry's changes
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartlens.core.frames import first_per_key, union_all
+from chartlens.core.intervals import greatest_in_force
 from chartlens.core.scratch import materialize
 from chartlens.core.skew import skew_join
 from chartlens.functions.text import hashed_track_id, match_key
@@ -64,14 +65,6 @@ def name_changes(entries: DataFrame, standing: DataFrame, start: date) -> DataFr
     return _changes(filled, NAMES, start)
 
 
-def _leaders(spans: DataFrame, key: Sequence[str], value: Column) -> DataFrame:
-    """For each day on which one of a key's spans begins or ends, the greatest value in force then, if any."""
-    alike = spans.groupBy(*key, "valid_from", "valid_to").agg(F.max(value).alias("value"))
-    turns = alike.select(*key, F.explode(F.array_compact(F.array("valid_from", "valid_to"))).alias("day")).distinct()
-    leader = F.expr(f"max(if(valid_from <= day AND day < {_OPEN_END}, value, NULL)) AS leader")
-    return skew_join(alike, turns, key).groupBy(*key, F.col("day").alias("valid_from")).agg(leader)
-
-
 def _crosswalk(name: str, offers: DataFrame, standing: DataFrame) -> DataFrame:
     """An ID's state after each day's ``offer`` of an owner: the first confirmed one holds, and until then the last."""
     accepted = "if(artist_name_en IS NULL, NULL, struct(artist_name_en, status)) AS offer"
@@ -102,8 +95,8 @@ def _track_offers(names: DataFrame, artists: DataFrame) -> DataFrame:
     key = ["platform", "artist_key"]
     alias = F.explode(F.array(match_key("observed_name"), match_key("artist_name_en")))
     aliases = artists.withColumn("artist_key", alias).where("artist_key != ''")
-    owners = _leaders(aliases, key, F.expr("struct(entry_id, struct(artist_name_en, status) AS offer)"))
-    links = with_valid_to(owners, key).where("leader IS NOT NULL")
+    offer = F.expr("struct(entry_id, struct(artist_name_en, status) AS offer)")
+    links = with_valid_to(greatest_in_force(aliases, key, offer, "leader"), key).where("leader IS NOT NULL")
 
     tracks = names.where("entity = 'track'").withColumnRenamed("external_id", "entry_id")
     uncredited = with_valid_to(tracks, _ID).where("chart_master_name IS NULL")
@@ -124,7 +117,7 @@ def _tracks(crosswalk: DataFrame, standing: DataFrame) -> DataFrame:
     """A track keeps the longest title of its first day, and has the artist of the last ID that is in its group."""
     track_id = hashed_track_id("artist_name_en", "track_name")
     members = crosswalk.dropna(subset="track_name").withColumn("track_id", track_id)
-    owners = _leaders(members, ["track_id"], F.struct(*_ID, "artist_name_en")).where("leader IS NOT NULL")
+    owners = greatest_in_force(members, ["track_id"], F.struct(*_ID, "artist_name_en"), "leader").dropna()
     title = F.min_by("track_name", F.struct("valid_from", -F.length("track_name"), "track_name")).alias("track_name")
     found = owners.join(members.groupBy("track_id").agg(title), "track_id").selectExpr(
         *("'tracks' AS master", "track_id AS entry_id", "valid_from"),
