@@ -140,3 +140,25 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     names = [(table, name) for table, rows in tables.items() for name in rows.columns]
     every = literal_rows(values.sparkSession, names, "table_name string, column_name string")
     return every.join(counts, column, "left").fillna(0)
+
+
+def upsert_effects(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per date and column, what some records do to the ``stored`` row that each carries, which is null for a new key.
+
+    A stored value is ``filled`` if it was null, ``changed`` if it becomes another, and ``erased`` if it becomes null.
+    """
+
+    def effects(name: str) -> str:
+        return f"""struct(
+            '{name}' AS column_name,
+            count_if(stored IS NOT NULL AND stored.{name} IS NULL AND {name} IS NOT NULL) AS filled,
+            count_if(stored.{name} != {name}) AS changed,
+            count_if(stored.{name} IS NOT NULL AND {name} IS NULL) AS erased
+        )"""
+
+    days = records.groupBy("snapshot_date").agg(
+        F.count_if(F.isnull("stored")).alias("new_keys"),
+        F.count("stored").alias("stored_keys"),
+        F.expr(f"array({', '.join(map(effects, columns))}) AS effects"),
+    )
+    return days.selectExpr("snapshot_date", "new_keys", "stored_keys", "inline(effects)")

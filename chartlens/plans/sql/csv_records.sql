@@ -1,21 +1,8 @@
+-- uses: csv_lines
 -- One row per record of every current CSV file, with its cells by header as text and under each stricter reading.
-WITH files AS (
-    SELECT feed, file_id, request_key, regexp_extract_all(body, '(?:"[^"]*"|[^"\r\n])+') AS lines
-    FROM landed_files
-    WHERE starts_with(feed, 'csv_')
-    QUALIFY row_number() OVER (PARTITION BY feed, request_key ORDER BY file_id DESC) = 1
-), lines AS (
-    SELECT feed, file_id, request_key, generate_subscripts(lines, 1) AS line_number, unnest(lines) AS line FROM files
-), split AS (
-    SELECT *,
-        list_transform(
-            regexp_extract_all(line || ',', '((?:"[^"]*"|[^",])*),', 1),
-            lambda cell: nullif(if(starts_with(cell, '"'), replace(cell[2:-2], '""', '"'), cell), '')
-        ) AS cells
-    FROM lines
-), records AS (
+WITH records AS (
     SELECT r.* REPLACE (list_resize(r.cells, len(h.cells)) AS cells), h.cells AS header
-    FROM split r JOIN split h ON h.file_id = r.file_id AND h.line_number = 1 AND r.line_number > 1
+    FROM csv_lines r JOIN csv_lines h ON h.file_id = r.file_id AND h.line_number = 1 AND r.line_number > 1
 )
 SELECT feed, request_key, (file_id, line_number) AS arrival, regexp_matches(request_key, '^\d.*\.csv$') AS is_dated,
     map(header, cells) AS texts,

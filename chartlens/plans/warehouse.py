@@ -23,7 +23,8 @@ from chartlens.session import run_concurrently
 from chartlens.sources import warehouse
 from chartlens.sources.archive import Archive
 from chartlens.sources.catalog import Catalog
-from chartlens.sources.csv_files import land_folder, read_csv
+from chartlens.sources.csv_columns import column_report
+from chartlens.sources.csv_files import csv_records, current_files, land_folder, read_csv
 from chartlens.sources.partitioned import DatedCsv, DatedTable
 from chartlens.sources.warehouse import Fact, Warehouse, make_readable
 
@@ -266,7 +267,7 @@ def load_csv_folders(
         _written(store, fact)
         return account
 
-    return union_all(run_concurrently(spark, *(partial(load, fact) for fact in warehouse.FACTS if fact.history)))
+    return union_all(run_concurrently(spark, *(partial(load, fact) for fact in warehouse.SNAPSHOT_FACTS)))
 
 
 @frees_scratch
@@ -305,6 +306,49 @@ def import_csv_archive(
     )
 
 
+@frees_scratch
+def landed_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every landed snapshot file which columns a load reads, lacks or ignores, and which cells it loses."""
+    landed = Workspace(spark, data_dir).landed()
+    return union_all(
+        column_report(fact, partial(csv_records, current_files(landed, fact.feed, fact.file_pattern)))
+        for fact in warehouse.SNAPSHOT_FACTS
+    )
+
+
+@frees_scratch
+def archive_column_report(
+    spark: SparkSession,
+    data_dir: str,
+    header_maps: Mapping[str, Mapping[str, str]] | None = None,
+    files_per_batch: int = 5000,
+) -> DataFrame:
+    """Show which columns and cells of an archive's snapshot files an import would lose, to try out header maps."""
+    work, store = _open(spark, data_dir, None)
+    archive = Archive(work.data, store, header_maps, files_per_batch)
+    archive.check_delivery()
+    feeds = run_concurrently(spark, *(partial(list, archive.column_reports(fact)) for fact in warehouse.SNAPSHOT_FACTS))
+    return union_all(report for reports in feeds for report in reports)
+
+
+@frees_scratch
+def preview_warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count the stored values that the next load would fill, change or erase, per snapshot fact, date and column.
+
+    An upsert replaces whole rows, so a file in an older layout erases the newer columns. This shows it beforehand, and
+    writes nothing to the warehouse. Without one, the files are compared with the history that it would start from.
+    """
+    work, store = _open(spark, data_dir, output_dir)
+
+    def preview(fact: Fact) -> DataFrame:
+        values = [name for name in fact.types if name not in fact.key]
+        effects = audit.upsert_effects(store.pending(fact, work.landed(), work.table), values)
+        counts = ("new_keys", "stored_keys", "filled", "changed", "erased")
+        return effects.select(F.lit(fact.name).alias("table_name"), "snapshot_date", "column_name", *counts)
+
+    return union_all(run_concurrently(spark, *(partial(preview, fact) for fact in warehouse.SNAPSHOT_FACTS)))
+
+
 @frees_scratch
 def load_daily_run(
     spark: SparkSession, data_dir: str, daily_dir: str, run_date: date, output_dir: str | None = None

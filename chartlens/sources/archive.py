@@ -23,6 +23,7 @@ from chartlens.core.storage import FileEntry, Location, literal_rows, no_rows
 from chartlens.errors import MissingInputError
 from chartlens.schemas import TABLES
 from chartlens.session import run_concurrently
+from chartlens.sources.csv_columns import column_report
 from chartlens.sources.csv_folders import CsvFiles
 from chartlens.sources.partitioned import BucketedTable, DatedTable
 from chartlens.sources.state import SavedTable
@@ -85,6 +86,18 @@ class Archive:
             )
         )
 
+    def column_reports(self, fact: Fact) -> Iterator[DataFrame]:
+        """What loading would make of every column of a fact's files, a batch of files at a time."""
+
+        @frees_scratch
+        def report(names: list[str]) -> DataFrame:
+            files = CsvFiles(self.folder / fact.feed, names, self._header_maps.get(fact.feed))
+            return materialize(column_report(fact, files.records))
+
+        entries = self._files(fact.feed, fact.file_pattern)
+        while page := list(islice(entries, self._files_per_batch)):
+            yield report([entry.name for entry in page])
+
     def load_artists(self) -> DataFrame:
         """Replace ``dim_artist`` with all roster files, taking every column that any of them has, and return it."""
 

@@ -85,8 +85,8 @@ def typed_records(records: DataFrame, types: Mapping[str, str], keep: Sequence[C
 def csv_records(files: DataFrame, types: Mapping[str, str], keep: Sequence[Column | str] = ()) -> DataFrame:
     """One typed row per record of some landed files. Absent columns, empty cells and unreadable values are null.
 
-    ``keep`` adds expressions over the file's own columns, its ``header``, the number of ``unreadable_cells`` and the
-    ``record_number``, which counts from 1 after the header.
+    ``keep`` adds expressions over the file's own columns, its ``header``, the record's ``_cells`` as text, its
+    number of ``unreadable_cells`` and the ``record_number``, which counts from 1 after the header.
     """
     located = with_places(files.withColumn("header", _header()), types)
     lines = explode_numbered(located, F.regexp_extract_all("body", F.lit(_RECORD), 0), "_line", "_record")

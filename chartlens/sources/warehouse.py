@@ -156,6 +156,7 @@ SONG_RANK_FACT = Fact(
     list_of_file=_song_list_of_file,
 )
 FACTS = (ARTIST_FACT, COUNTRY_CHART_FACT, DAILY_CHART_FACT, VIDEO_FACT, SHARE_PRICE_FACT, SONG_RANK_FACT)
+SNAPSHOT_FACTS = tuple(fact for fact in FACTS if fact.history)
 
 
 def roster_types(header_names: Iterable[str]) -> dict[str, str]:
@@ -211,13 +212,10 @@ class Warehouse:
 
     def load_landed(self, fact: Fact, landed: DataFrame, history: Callable[[str], DataFrame]) -> None:
         """Upsert the current files of a fact's feed that have not been loaded yet. No other file is parsed."""
-        spark, log = self.folder.spark, self.folder / "loaded_files" / fact.name
-        loaded = read_parquet(log, "request_key string, file_id bigint")
-        copies = fact.landed_files(landed).select("request_key", "file_id").union(loaded)
-        current = copies.groupBy("request_key").agg(F.max("file_id").alias("file_id"))
+        spark = self.folder.spark
 
         def parse() -> tuple[DataFrame, DataFrame] | None:
-            files = materialize(current.join(loaded, ["request_key", "file_id"], "left_anti"))
+            files = materialize(self._unloaded(fact, landed))
             if (least := files.agg(F.min("file_id")).first()[0]) is None:
                 return None
             bodies = landed.where(F.col("file_id") >= least).join(files, "file_id", "left_semi")
@@ -228,7 +226,23 @@ class Warehouse:
             files, records = news
             set_aside = partial(self.quarantine, fact, records, files.select("request_key"))
             run_concurrently(spark, partial(self.upsert, fact, records, files), set_aside)
-            files.write.mode("append").parquet(log.path)
+            files.write.mode("append").parquet(self._file_log(fact).path)
+
+    def pending(self, fact: Fact, landed: DataFrame, history: Callable[[str], DataFrame]) -> DataFrame:
+        """The records that :meth:`load_landed` would upsert, each with the ``stored`` row it would replace, if any.
+
+        Nothing is written to the warehouse, and only the records' dates are read from it.
+        """
+        bodies = fact.landed_files(landed).join(self._unloaded(fact, landed), "file_id", "left_semi")
+        winners, table, key = materialize(fact.winners(fact.records(bodies))), self.table(fact), list(fact.key)
+        days = Calendar.of(winners)
+        stored = table.read(days)
+        if fact.history and not (table.folder / _SEEDED).exists():
+            seed = current_rows(history(fact.history).where(days.contains()), key)
+            stored = union_all([stored, seed.join(stored, key, "left_anti")])
+        before = stored.select(*key, F.struct(*fact.types, "file_id").alias("stored"))
+        compared = winners.join(before, key, "left").where("(stored.file_id > file_id) IS NOT TRUE")
+        return compared.select(*fact.types, "stored")
 
     def upsert(self, fact: Fact, records: DataFrame, files: DataFrame | None = None) -> DataFrame:
         """Upsert records into a prepared fact, and return each winner's key and ``outcome``.
@@ -288,10 +302,24 @@ class Warehouse:
         return self.replace_dimension("dim_track", tracks)
 
     def replace_dimension(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a dimension, its columns included, and return it as stored."""
-        folder, stamped = self.folder / name, self._stamped(rows)
+        """Replace a dimension, its columns included, and return it as stored.
+
+        Spark empties a folder before it computes what overwrites it. The rows are therefore computed first, so that a
+        source which cannot be read leaves the old dimension in place.
+        """
+        folder, stamped = self.folder / name, self._stamped(materialize(rows))
         stamped.write.mode("overwrite").parquet(folder.path)
         return folder.spark.read.schema(stamped.schema).parquet(folder.path)
 
+    def _file_log(self, fact: Fact) -> Location:
+        return self.folder / "loaded_files" / fact.name
+
+    def _unloaded(self, fact: Fact, landed: DataFrame) -> DataFrame:
+        """The name and ID of each of a feed's current files that no load has taken yet."""
+        loaded = read_parquet(self._file_log(fact), "request_key string, file_id bigint")
+        copies = fact.landed_files(landed).select("request_key", "file_id").union(loaded)
+        current = copies.groupBy("request_key").agg(F.max("file_id").alias("file_id"))
+        return current.join(loaded, ["request_key", "file_id"], "left_anti")
+
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("loaded_at", F.lit(self.loaded_at))
