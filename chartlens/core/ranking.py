@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlens.core.scratch import materialize
@@ -28,3 +28,16 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, withi
         return numbered
     starts = numbered.groupBy(*within).agg(F.min(name).alias("_start"))
     return skew_join(numbered, starts, within).withColumn(name, F.expr(f"{name} - _start + 1")).drop("_start")
+
+
+def renumber_within(rows: DataFrame, number: str, group: Sequence[str], name: str, stretch: int = 1 << 18) -> DataFrame:
+    """Number rows from 1 within groups of non-null keys, in the order of the ``number`` that they have overall.
+
+    That takes no second range sort: a window counts within each ``stretch`` of numbers, and adds the stretches before.
+    """
+    part = [*group, "_stretch"]
+    placed = rows.withColumn("_stretch", F.expr(f"{number} div {stretch:d}"))
+    so_far = F.sum("count").over(Window.partitionBy(*group).orderBy("_stretch"))
+    starts = placed.groupBy(part).count().select(*part, (so_far - F.col("count")).alias("_before"))
+    counted = placed.withColumn(name, F.row_number().over(Window.partitionBy(part).orderBy(number)))
+    return counted.join(starts, part).select(*rows.columns, F.expr(f"_before + {name} AS {name}"))

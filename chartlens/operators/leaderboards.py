@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlens.core.ranking import number_rows
+from chartlens.core.ranking import number_rows, renumber_within
 from chartlens.core.skew import skew_join
 from chartlens.operators.media import agency_logos, roster_images
 from chartlens.operators.metrics import AUDIENCE_FIGURES
@@ -25,7 +25,7 @@ def artists_by_subscribers(snapshot: DataFrame, artists: DataFrame, agencies: Da
     shown = ["artist_name", "agency", "sub_agency", *AUDIENCE_FIGURES, "image_url", "agency_logo_url"]
     order = [F.desc("youtube_subscribers"), "artist_name", "row_id"]
     overall = number_rows(pictured.select(*shown, "row_id"), order, "overall_rank")
-    return number_rows(overall, ["overall_rank"], "agency_rank", within=["agency"]).selectExpr(
+    return renumber_within(overall, "overall_rank", ["agency"], "agency_rank").selectExpr(
         "int(overall_rank) AS overall_rank", "int(agency_rank) AS agency_rank", *shown
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
 from chartlens.core.graph import connected_components
-from chartlens.core.ranking import number_rows
+from chartlens.core.ranking import number_rows, renumber_within
 from chartlens.core.skew import skew_join
 from chartlens.core.snapshots import current_rows
 from chartlens.operators import similarity
@@ -160,3 +160,10 @@ def test_a_snapshot_is_carried_forward_but_never_back(spark):
     rows = frame(spark, "snapshot_date date", [(day(2),), (day(3),), (day(5),), (day(20),)])
     carried = Calendar(map(day, (1, 2, 5, 9))).carry_forward(rows, Calendar.of(rows))
     assert lookup(carried, "as_of", "snapshot_date") == {day(2): day(2), day(5): day(5), day(9): day(5)}
+
+
+def test_renumbering_within_groups_carries_on_over_stretches_that_lack_the_group(spark):
+    labels = random.Random(4).choices(["hot", "warm", "rare"], [20, 9, 1], k=300)
+    rows = frame(spark, "overall bigint, label string", enumerate(labels, start=1))
+    expected = [(number, label, labels[:number].count(label)) for number, label in enumerate(labels, start=1)]
+    assert_same_rows(renumber_within(rows, "overall", ["label"], "place", stretch=7).collect(), expected)
