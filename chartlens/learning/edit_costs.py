@@ -8,10 +8,12 @@ and Spark adds up how often each edit was used. The model's size depends on the
 import math
 import sys
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,10 @@ _LONGEST_READING = 3
 _GAP = ""
 _FIRST_GAP_COUNTS = {(_GAP, "?" * size): 1.0 if size else 300.0 for size in range(_LONGEST_READING + 1)}
 _RAREST_SHARE = 0.001
+# Pairs are weighed side by side, in groups with about so many letters, which stay in the processor's cache.
+_LETTERS_AT_ONCE = 1 << 14
+# Learning keeps the odds of every place, a unit with a letter, so long spellings make smaller groups.
+_PLACES_AT_ONCE = 1 << 19
 
 
 class EditCosts:
@@ -55,50 +61,179 @@ class EditCosts:
         """How much likelier the letters are as a reading of the units than as an unrelated name, as a logarithm."""
 
         def weigh(lists: pa.Array, names: pa.Array) -> pa.Array:
-            pairs = zip(lists.to_pylist(), names.to_pylist())
-            odds = (_sum_over_ways(self.edits(row, name), (0, 0))[len(row), len(name)] for row, name in pairs)
-            return pa.array([math.log(min(max(value, 1e-300), 1e300)) for value in odds], pa.float64())
+            rows = np.arange(len(lists))
+            return pa.array(Alignments(self, lists, names).log_odds(rows, rows))
 
         return F.arrow_udf(weigh, "double")(units, letters)
 
-    def edits(self, units: Sequence[str], letters: str) -> list[tuple]:
-        """Every possible edit in reading order: its start and end in both, its odds, and its unit and reading."""
-        found = []
-        for done, unit in enumerate([*units, None]):
-            for start in range(len(letters) + 1):
-                for end in range(start, min(start + _LONGEST_READING, len(letters)) + 1):
-                    size, gap, reading = end - start, (_GAP, "?" * (end - start)), (unit, letters[start:end])
-                    if size:
-                        found.append(((done, start), (done, end), self._counts[gap] / self._totals[_GAP], gap))
-                    if unit is not None:
-                        # One more occurrence, read as any letters at all, leaves room for readings not seen yet.
-                        seen = self._counts[reading] * self._choices**size + 1 / (_LONGEST_READING + 1)
-                        found.append(((done, start), (done + 1, end), seen / (self._totals[unit] + 1), reading))
-        return found
-
-
-def _sum_over_ways(edits: list[tuple], origin: tuple[int, int]) -> Counter:
-    """The odds of all ways from the origin to each place."""
-    odds = Counter({origin: 1.0})
-    for start, end, factor, _ in edits:
-        odds[end] += odds[start] * factor
-    return odds
+    def odds(self, unit: str, size: int, count: float = 0.0) -> float:
+        """The odds of reading a unit as ``size`` letters that it has been read as ``count`` times."""
+        # One more occurrence, read as any letters at all, leaves room for readings not seen yet.
+        return (count * self._choices**size + 1 / (_LONGEST_READING + 1)) / (self._totals[unit] + 1)
+
+    def known_odds(self) -> Iterator[tuple[str, str, float]]:
+        """Every unit with each reading that it has had, and its odds."""
+        for (unit, reading), count in self._counts.items():
+            yield unit, reading, self.odds(unit, len(reading), count)
+
+    def gap_odds(self) -> list[float]:
+        """The odds of passing over one letter, two letters and so on."""
+        return [self._counts[_GAP, "?" * size] / self._totals[_GAP] for size in range(1, _LONGEST_READING + 1)]
+
+
+class Alignments:
+    """The ways to edit any of some spellings into any of some names. A pair is given by its row in both.
+
+    Pairs whose names are equally long are weighed together, in arrays with a row per letter and a column per pair.
+    """
+
+    def __init__(self, costs: EditCosts, spellings: pa.Array, names: pa.Array) -> None:
+        units = spellings.flatten().dictionary_encode()
+        text = np.frombuffer("".join(names.to_pylist()).encode("utf-32-le"), "<u4")
+        alphabet, self._letters = np.unique(text, return_inverse=True)
+        self._script, self._alphabet = units.dictionary.to_pylist(), list(map(chr, alphabet))
+        self._units = units.indices.to_numpy().astype(np.intp)
+        self._n_units, self._n_letters = spellings.value_lengths().to_numpy(), pc.utf8_length(names).to_numpy()
+        self._first_unit, self._first_letter = (np.cumsum(sizes) - sizes for sizes in (self._n_units, self._n_letters))
+        self._gaps = np.array(costs.gap_odds())[:, None]
+        self._tabulate(costs)
+
+    def log_odds(self, spellings: np.ndarray, names: np.ndarray) -> np.ndarray:
+        """The logarithm of the odds of all ways to read each pair's spelling as its name."""
+        odds = np.empty(len(spellings))
+        for pairs, units, letters in self._groups(spellings, names):
+            rows = self._forward((self._factors(unit, letters) for unit in units), letters)
+            with np.errstate(over="ignore"):
+                ends = np.array([row[-1] for row in rows])
+            odds[pairs] = ends[self._n_units[spellings[pairs]], np.arange(len(pairs))]
+        return np.log(odds.clip(1e-300, 1e300))
+
+    def expected_edits(self, doubt: float) -> pa.Table:
+        """How often each edit is used to read every spelling as the name in its own row.
+
+        A pair counts for less the nearer its odds are to ``doubt``: it may be a mistake.
+        """
+        gaps, used = np.zeros(_LONGEST_READING + 1), []
+        for n_units in np.unique(self._n_units):
+            rows = np.flatnonzero(self._n_units == n_units)
+            for _, units, letters in self._groups(rows, rows):
+                with np.errstate(over="ignore"):
+                    more_gaps, edits = self._count(units, letters, doubt)
+                gaps += more_gaps
+                used.append(_added_up(edits))
+        edits, counts = _added_up(pa.concat_tables(used)).columns
+        unit, *letters = np.unravel_index(edits.to_numpy(), self._edit_shape)
+        alphabet = pa.array(["", *self._alphabet])
+        readings = pc.binary_join_element_wise(*map(alphabet.take, letters), "")
+        table = pa.table({"unit": pa.array(self._script, "string").take(unit), "reading": readings, "count": counts})
+        passed = [{"unit": _GAP, "reading": "?" * size, "count": count} for size, count in enumerate(gaps) if count]
+        return pa.concat_tables([table, pa.Table.from_pylist(passed, table.schema)])
+
+    @property
+    def _edit_shape(self) -> tuple[int, ...]:
+        """An edit is numbered by its unit and its letters, with 0 for each letter that a short reading lacks."""
+        return max(len(self._script), 1), *[len(self._alphabet) + 1] * _LONGEST_READING
+
+    def _tabulate(self, costs: EditCosts) -> None:
+        """Lay the odds out as a tree of readings per unit, so that they take room only for readings that are known.
+
+        A *stem* is a unit with the letters read so far, or only their number once no known reading begins with them.
+        For each further letter it has the ``_odds`` of that reading, and where the ``_next`` stem starts.
+        """
+        letters = {letter: number for number, letter in enumerate(self._alphabet)}
+        stems = {(unit, ""): number for number, unit in enumerate(self._script)}
+        known = [edit for edit in costs.known_odds() if (edit[0], "") in stems and set(edit[1]) <= letters.keys()]
+        for size in range(1, _LONGEST_READING):
+            begun = [(unit, reading[:size]) for unit, reading, _ in known if len(reading) > size]
+            for stem in [*((unit, size) for unit in self._script), *begun]:
+                stems.setdefault(stem, len(stems))
+        self._silent = np.array([costs.odds(unit, 0) for unit in self._script])
+        self._odds, self._next = (np.zeros((len(stems), len(letters)), kind) for kind in (float, np.intp))
+        for (unit, read), stem in stems.items():
+            size = (read if isinstance(read, int) else len(read)) + 1
+            self._odds[stem], self._next[stem] = costs.odds(unit, size), stems.get((unit, size), 0) * len(letters)
+            if read and isinstance(read, str):
+                self._next[stems[unit, read[:-1]], letters[read[-1]]] = stem * len(letters)
+        for unit, reading, odds in known:
+            if reading:
+                self._odds[stems[unit, reading[:-1]], letters[reading[-1]]] = odds
+            else:
+                self._silent[stems[unit, ""]] = odds
+
+    def _groups(self, spellings: np.ndarray, names: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The numbers, units and letters of pairs with equally long names. Any units may follow a spelling's last."""
+        n_units, n_letters = self._n_units[spellings], self._n_letters[names]
+        for size in np.flatnonzero(np.bincount(n_letters)):
+            rest = np.flatnonzero(n_letters == size)
+            rest = rest[np.argsort(-n_units[rest], kind="stable")]
+            while len(rest):
+                longest = int(n_units[rest[0]])
+                room = min(_LETTERS_AT_ONCE, _PLACES_AT_ONCE // (longest + 1)) // (size + 1) + 1
+                pairs, rest = rest[:room], rest[room:]
+                units = self._units.take(self._first_unit[spellings[pairs]] + np.arange(longest)[:, None], mode="clip")
+                yield pairs, units, self._letters.take(self._first_letter[names[pairs]] + np.arange(size)[:, None])
+
+    def _factors(self, unit: np.ndarray, letters: np.ndarray) -> list[np.ndarray]:
+        """For each size from 0, the odds of reading each pair's unit as so many letters from each place on."""
+        factors, stems = [self._silent.take(unit)], unit * len(self._alphabet)
+        for size in range(1, min(_LONGEST_READING, len(letters)) + 1):
+            readings = stems + letters[size - 1 :]
+            factors.append(self._odds.take(readings, mode="clip"))
+            if size < _LONGEST_READING:
+                stems = self._next.take(readings[:-1], mode="clip")
+        return factors
+
+    def _forward(self, steps: Iterable[list[np.ndarray]], letters: np.ndarray) -> Iterator[np.ndarray]:
+        """The odds of all ways to each place in the letters: at the outset, and after the factors of each unit."""
+        row = np.zeros((len(letters) + 1, letters.shape[1]))
+        row[0] = 1.0
+        yield self._with_gaps(row)
+        for factors in steps:
+            before, row = row, row * factors[0]
+            for size, factor in enumerate(factors[1:], 1):
+                row[size:] += before[:-size] * factor
+            yield self._with_gaps(row)
+
+    def _with_gaps(self, row: np.ndarray) -> np.ndarray:
+        for place in range(1, len(row)):
+            row[place : place + _LONGEST_READING] += self._gaps[: len(row) - place] * row[place - 1]
+        return row
+
+    def _count(self, units: np.ndarray, letters: np.ndarray, doubt: float) -> tuple[np.ndarray, pa.Table]:
+        """How often some pairs of one shape use a gap of each size, and each ``edit`` of a unit."""
+        steps, places = [self._factors(unit, letters) for unit in units], len(letters) + 1
+        mirrored = ([silent, *(factor[::-1] for factor in others)] for silent, *others in reversed(steps))
+        before = np.array(list(self._forward(steps, letters)))
+        after = np.array(list(self._forward(mirrored, letters)))[::-1, ::-1]
+        total = before[-1, -1] + doubt
+        is_usable = (0 < total) & (total < math.inf)
+        before, after = np.where(is_usable, before, 0.0), np.where(is_usable, after, 0.0)
+        total = np.where(is_usable, total, 1.0)
+
+        gaps = np.zeros(_LONGEST_READING + 1)
+        gaps[0] = ((len(units) + 1) * before[-1, -1] / total).sum()
+        for size, factor in enumerate(self._gaps[: len(letters)], 1):
+            gaps[size] = (before[:, :-size] * factor * after[:, size:] / total).sum()
+        edits, counts, base = [], [], self._edit_shape[-1]
+        for done, factors in enumerate(steps):
+            edit = np.tile(units[done] * base**_LONGEST_READING, (places, 1))
+            for size, factor in enumerate(factors):
+                if size:
+                    edit = edit[:-1] + (letters[size - 1 :] + 1) * base ** (_LONGEST_READING - size)
+                edits.append(edit.ravel())
+                counts.append((before[done, : places - size] * factor * after[done + 1, size:] / total).ravel())
+        return gaps, pa.table({"edit": pa.chunked_array(edits, "int64"), "count": pa.chunked_array(counts, "double")})
+
+
+def _added_up(edits: pa.Table) -> pa.Table:
+    totals = edits.group_by("edit", use_threads=False).aggregate([("count", "sum")])
+    return pa.table({"edit": totals["edit"], "count": totals["count_sum"]})
 
 
 def _expected_edits(costs: EditCosts, doubt: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each edit is used. A pair counts for less the nearer its odds are to ``doubt``: it may be a mistake."""
     for batch in batches:
-        used = Counter()
-        for units, letters in zip(batch["units"].to_pylist(), batch["letters"].to_pylist()):
-            edits, goal = costs.edits(units, letters), (len(units), len(letters))
-            before = _sum_over_ways(edits, (0, 0))
-            after = _sum_over_ways([(end, start, *rest) for start, end, *rest in reversed(edits)], goal)
-            if 0 < (total := before[goal] + doubt) < math.inf:
-                used[_GAP, ""] += (len(units) + 1) * before[goal] / total
-                for start, end, factor, edit in edits:
-                    used[edit] += before[start] * factor * after[end] / total
-        if used:
-            yield pa.record_batch([*map(list, zip(*used)), list(used.values())], ["unit", "reading", "count"])
+        if batch.num_rows:
+            yield from Alignments(costs, batch["units"], batch["letters"]).expected_edits(doubt).to_batches()
 
 
 def learn_edit_costs(pairs: DataFrame, rounds: int = 6) -> tuple[EditCosts, DataFrame]:

@@ -7,8 +7,14 @@ and against the chance that the act is not on the roster at all.
 """
 
 import math
-
-from pyspark.sql import Column, DataFrame, Window
+import sys
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.core.frames import union_all
@@ -16,9 +22,14 @@ from chartlens.core.scratch import materialize
 from chartlens.core.skew import in_parallel, skew_join
 from chartlens.functions.text import match_key
 from chartlens.learning.cross_script import folded_key, title_clues
-from chartlens.learning.edit_costs import EditCosts, learn_edit_costs
+from chartlens.learning.edit_costs import Alignments, EditCosts, learn_edit_costs
+from chartlens.learning.overlaps import compare_blocks, overlapping
+
+# This code travels with its tasks, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ID = ["platform", "external_artist_id"]
+_CANDIDATE = "platform string, external_artist_id string, artist_name_en string"
 
 _PLAIN_VOWELS = {"á": "a", "é": "e", "í": "i", "ó": "o", "ú": "u"}
 # Letters that Japanese or Korean does not tell apart. Both scripts also pad consonants with a "u".
@@ -89,18 +100,49 @@ def learn_readings(spellings: DataFrame) -> tuple[EditCosts, DataFrame, DataFram
     return costs, table, verdicts.groupBy("last_word").agg((F.avg("is_addition") > 0.5).alias("is_addition"))
 
 
-def _sounding_alike(probes: DataFrame, names: DataFrame, min_shared: float) -> DataFrame:
+def _sounding_alike(
+    probes: DataFrame, names: DataFrame, min_shared: float, costs: EditCosts | None = None
+) -> DataFrame:
     """Every ID with each name that has ``min_shared`` of its triples, and at least one.
 
-    Such a name must have one of the ID's rarest triples, so the long lists of the common ones are seldom read.
+    An ID has more such names the longer the roster is. With ``costs`` they are therefore weighed in the task that finds
+    them, and one row stands for all of a block of the roster: see :func:`_likeliest`.
+    """
+
+    def compare(spelt: pa.Table, roster: pa.Table) -> pa.Table:
+        roster = roster.sort_by("artist_name_en")
+        found = overlapping(spelt["grams"].combine_chunks(), roster["name_grams"].combine_chunks(), min_shared)
+        if costs is not None:
+            return _likeliest(spelt, roster, found, costs)
+        return _candidates(spelt, roster, *np.hstack([np.empty((2, 0), np.intp), *found]))
+
+    return compare_blocks(probes, names, compare, f"{_CANDIDATE}, odds double, total double" if costs else _CANDIDATE)
+
+
+def _candidates(spelt: pa.Table, roster: pa.Table, ids: np.ndarray, names: np.ndarray) -> pa.Table:
+    return spelt.select(_ID).take(ids).append_column("artist_name_en", roster["artist_name_en"].take(names))
+
+
+def _likeliest(spelt: pa.Table, roster: pa.Table, found: Iterable[tuple], costs: EditCosts) -> pa.Table:
+    """Each ID's likeliest name among some pairs of rows, the last on a tie, with its ``odds`` and the ``total`` of all.
+
+    An ID's ``title_owners`` are left out, since they are weighed together with their titles.
     """
-    index = names.select("artist_name_en", "name_grams", F.explode("name_grams").alias("gram"))
-    wanted = probes.select(*_ID, "grams", F.explode("grams").alias("gram"))
-    rarity = F.row_number().over(Window.partitionBy(_ID).orderBy("count", "gram"))
-    ranked = skew_join(wanted, index.groupBy("gram").count(), "gram", "left").withColumn("rarity", rarity)
-    needed = F.greatest(F.ceil(F.size("grams") * min_shared), F.lit(1))
-    met = skew_join(ranked.where(F.col("rarity") <= F.size("grams") - needed + 1), index, "gram")
-    return met.where(F.size(F.array_intersect("grams", "name_grams")) >= needed).select(*_ID, "artist_name_en")
+    ways = Alignments(costs, spelt["units"].combine_chunks(), roster["letters"].combine_chunks())
+    artists, owners = roster["artist_name_en"].combine_chunks(), spelt["title_owners"].combine_chunks()
+    artist, owner = (pc.index_in(some, artists).fill_null(-1).to_numpy() for some in (artists, owners.flatten()))
+    by_title = pa.array((pc.list_parent_indices(owners).to_numpy() * len(roster) + owner)[owner >= 0])
+    best, greatest, total = np.full(len(spelt), -1), np.zeros(len(spelt)), np.zeros(len(spelt))
+    for ids, names in found:
+        by_sound = ~pc.is_in(ids * len(roster) + artist[names], by_title).to_numpy(zero_copy_only=False)
+        ids, names = ids[by_sound], names[by_sound]
+        odds = np.exp(np.minimum(ways.log_odds(ids, names), _GREATEST_LOG_ODDS))
+        np.add.at(total, ids, odds)
+        np.maximum.at(greatest, ids, odds)
+        np.maximum.at(best, ids, np.where(odds == greatest[ids], names, -1))
+    ids = np.flatnonzero(best >= 0)
+    likeliest = _candidates(spelt, roster, ids, best[ids])
+    return likeliest.append_column("odds", pa.array(greatest[ids])).append_column("total", pa.array(total[ids]))
 
 
 def _title_owners(spellings: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -135,19 +177,23 @@ def best_matches(
     names = materialize(lettered.withColumn("name_grams", _grams("letters")))
 
     titles = title_clues(targets.select(*_ID, F.explode("track_titles").alias("title")), "title", *_ID).distinct()
-    by_title = skew_join(titles, _title_owners(spellings, tracks), "clue")
-    by_sound = _sounding_alike(probes.where("sounds_like != ''"), names.where("letters != ''"), min_shared)
-    found = union_all([by_sound, by_title]).groupBy(*_ID, "artist_name_en").agg(F.count("clue").alias("shared_titles"))
-    candidates = in_parallel(skew_join(found, names, "artist_name_en").join(probes, _ID))
+    credited = skew_join(titles, _title_owners(spellings, tracks), "clue").groupBy(*_ID, "artist_name_en")
+    shared = materialize(credited.agg(F.count("clue").alias("shared_titles")))
+    candidates = in_parallel(skew_join(shared, names, "artist_name_en").join(probes, _ID))
 
     # Beforehand an act is as likely to be off the roster as on it, and any one name has its share of that.
     n_names = max(names.count(), 1)
     by_name = F.when(F.size("units") > 0, costs.log_odds("units", "letters")).otherwise(0.0)
     log_odds = by_name + F.col("shared_titles") * math.log(_OWN_TITLE_ODDS * n_names)
-    weighed = candidates.withColumn("odds", F.exp(F.least(log_odds, F.lit(_GREATEST_LOG_ODDS))))
+    by_title = candidates.withColumn("odds", F.exp(F.least(log_odds, F.lit(_GREATEST_LOG_ODDS))))
+
+    owners = shared.groupBy(_ID).agg(F.sort_array(F.collect_list("artist_name_en")).alias("title_owners"))
+    readable = probes.where("sounds_like != ''").drop("sounds_like").join(owners, _ID, "left")
+    by_sound = _sounding_alike(readable, names.where("letters != ''"), min_shared, costs)
+    weighed = union_all([by_title.withColumn("total", F.col("odds")), by_sound.withColumn("shared_titles", F.lit(0))])
     best = weighed.groupBy(_ID).agg(
         F.max(F.struct("odds", "artist_name_en", "shared_titles")).alias("best"),
-        (F.max("odds") / (F.sum("odds") + n_names)).alias("probability"),
+        (F.max("odds") / (F.sum("total") + n_names)).alias("probability"),
     )
     proposed = best.where(F.col("probability") >= min_probability).selectExpr(
         *_ID, "best.artist_name_en AS proposal", "probability", "best.shared_titles"

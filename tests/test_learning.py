@@ -1,17 +1,20 @@
 """The learned jobs, judged on data that their models have not seen."""
 
+import math
 import random
 from datetime import timedelta
+from functools import cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
-from chartlens.learning import cross_script, transliteration
+from chartlens.learning import cross_script, overlaps, transliteration
 from chartlens.learning.cross_script import folded_key
-from chartlens.learning.edit_costs import learn_edit_costs
+from chartlens.learning.edit_costs import Alignments, EditCosts, learn_edit_costs
 from chartlens.plans import learning
 from tests.support import day, frame, lookup, read_csv, sample_data, sql_rows, write_tables
 
@@ -218,6 +221,59 @@ def test_the_index_of_triples_finds_every_name_that_shares_enough(spark, min_sha
     assert found == {pair for pair, count in shared.items() if count >= max(1, min_shared * len(sets[pair[0]]))}
 
 
+# A script and its readings, made up for the tests.
+READINGS = {("α", "ka"): 9.0, ("α", "k"): 2.0, ("β", "mik"): 5.0, ("β", ""): 1.0, ("γ", "a"): 7.0}
+
+
+def odds_of_all_ways(costs, units, letters):
+    """A pair's odds, by trying every first edit in turn."""
+
+    @cache
+    def rest(done, start):
+        odds = float((done, start) == (len(units), len(letters)))
+        for size in range(min(3, len(letters) - start) + 1):
+            if size:
+                odds += costs.gap_odds()[size - 1] * rest(done, start + size)
+            if done < len(units):
+                count = READINGS.get((units[done], letters[start : start + size]), 0.0)
+                odds += costs.odds(units[done], size, count) * rest(done + 1, start + size)
+        return odds
+
+    return rest(0, 0)
+
+
+def test_pairs_of_any_lengths_are_weighed_together_as_they_would_be_alone():
+    chance, costs = random.Random(4), EditCosts(READINGS, 4.0)
+    spellings = [chance.choices("αβγδ", k=number % 7) for number in range(20)]
+    names = ["".join(chance.choices(["ka", "mik", "a", "i"], k=number % 6)) for number in range(20)]
+    ones, others = np.divmod(np.arange(400), 20)
+    expected = [math.log(odds_of_all_ways(costs, spellings[one], names[other])) for one, other in zip(ones, others)]
+    assert Alignments(costs, pa.array(spellings), pa.array(names)).log_odds(ones, others) == pytest.approx(expected)
+    assert Alignments(costs, pa.array([["β"]]), pa.array([""])).log_odds(ones[:1], others[:1]) < 0
+
+
+def test_all_names_that_sound_alike_count_but_only_one_per_block_leaves_its_task(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "_BLOCK_ROWS", 70)
+    chance, costs = random.Random(5), EditCosts(READINGS, 4.0)
+    roster = {f"Act {number}": "".join(chance.choices(["ka", "mik", "a"], k=3)) for number in range(200)}
+    spelt = {str(number): chance.choices("αβγ", k=3) for number in range(10)}
+    probes = [("line", number, units, ["x", "y"], [f"Act {number}"]) for number, units in spelt.items()]
+    names = [(name, letters, ["x"]) for name, letters in roster.items()] + [("Unlike", "kakaka", ["z"])]
+    lists = "units array<string>, grams array<string>, title_owners array<string>"
+    rows = transliteration._sounding_alike(
+        frame(spark, f"platform string, external_artist_id string, {lists}", probes),
+        frame(spark, "artist_name_en string, letters string, name_grams array<string>", names),
+        0.35,
+        costs,
+    ).collect()
+    assert len(rows) == 3 * len(spelt)
+    for number, units in spelt.items():
+        odds = {name: odds_of_all_ways(costs, units, roster[name]) for name in roster if name != f"Act {number}"}
+        own = [row for row in rows if row.external_artist_id == number]
+        assert sum(row.total for row in own) == pytest.approx(sum(odds.values()), rel=1e-12)
+        assert max((row.odds, row.artist_name_en) for row in own)[1] == max(odds, key=lambda name: (odds[name], name))
+
+
 def test_holders_of_few_and_of_many_common_clues_all_meet_whoever_shares_two(spark):
     chance, holders = random.Random(3), ("external_artist_id", "candidate")
     held = {str(number): chance.sample(range(90), chance.choice([1, 4, 12, 13, 40])) for number in range(40)}
