@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartlens.core.snapshots import current_rows
+from chartlens.core.calendar import Calendar
+from chartlens.core.scratch import frees_scratch
+from chartlens.core.snapshots import current_rows, split_off_repeats
 from chartlens.core.storage import Location, no_rows
 from chartlens.session import session_setting
 from chartlens.sources.csv_files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, flatten_lists
@@ -19,6 +21,9 @@ _APPLIED = "_APPLIED"
 _REPLACED_PARTS = "_PARTS.json"
 _BUCKET_COUNT = "_BUCKETS"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# A date's rows are worth writing where they lie if that gives its files so many rows on average.
+_LEAST_FILE_ROWS = 10_000
 
 
 class PartitionedTable:
@@ -54,15 +59,7 @@ class PartitionedTable:
         if replaced := set(map(str, self._stored_among(parts))):
             for value in replaced - set(map(str, self.parts_of(rows))):
                 self.clear(value)
-        # Rebalancing gives a small part one file and spreads a large one over as many tasks as it needs.
-        arranged = self._as_stored(rows).hint("rebalance", self._partition)
-        writer = arranged.sortWithinPartitions(self._partition, *order).write.partitionBy(self._partition)
-        # A new table has nothing to replace, which saves moving every file a second time.
-        if self.folder.exists():
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        # Opening a file costs the same however small it is, so small parts must not all be left to one task.
-        with session_setting(self.folder.spark, _SMALLEST_TASK, "1b"):
-            self._save(writer, self.folder)
+        self._write_parts(self._gathered(rows, order))
 
     def clear(self, value: object) -> None:
         """Make one part a file without rows, which still states the columns."""
@@ -135,6 +132,19 @@ class PartitionedTable:
             if (staging / _STAGED).exists() and not (staging / _APPLIED).exists():
                 self._apply(staging)
 
+    def _gathered(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        # Rebalancing gives a small part one file and spreads a large one over as many tasks as it needs.
+        return self._as_stored(rows).hint("rebalance", self._partition).sortWithinPartitions(self._partition, *order)
+
+    def _write_parts(self, arranged: DataFrame) -> None:
+        writer = arranged.write.partitionBy(self._partition)
+        # A new table has nothing to replace, which saves moving every file a second time.
+        if self.folder.exists():
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Opening a file costs the same however small it is, so small parts must not all be left to one task.
+        with session_setting(self.folder.spark, _SMALLEST_TASK, "1b"):
+            self._save(writer, self.folder)
+
     def _stored_among(self, parts: Iterable) -> list:
         return [value for value in parts if self.part(value).exists()] if self.folder.exists() else []
 
@@ -164,6 +174,25 @@ class DatedTable(PartitionedTable):
         prefix, names = f"{self._partition}=", self.folder.names()
         return [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
+    @frees_scratch
+    def replace_with_current(self, history: DataFrame, key: Sequence[str], version: str = "row_id") -> None:
+        """Replace the dates of a stored history with its current rows, less their ``version``. The key has the date.
+
+        A task that reads many rows of a date writes them itself, but for keys that repeat. Only those, and dates that
+        would so end up in many small files, are shuffled.
+        """
+        per_task = history.select(self.column, F.spark_partition_id().alias("_task")).groupBy(self.column, "_task")
+        sizes = per_task.count().groupBy(self.column).agg(F.avg("count").alias("size"))
+        if not (dense := Calendar.of(sizes.where(F.col("size") >= _LEAST_FILE_ROWS), self.column)):
+            self.replace(current_rows(history, key, version).drop(version), key)
+            return
+        alone, repeats = split_off_repeats(history.where(dense.contains(self.column)), key)
+        scattered = history.where(~dense.contains(self.column) | F.isnull(self.column))
+        gathered = self._gathered(current_rows(repeats.unionByName(scattered), key, version).drop(version), key)
+        # With a file open for each of its dates, a task need not sort its rows, which could spill them all.
+        with session_setting(self.folder.spark, _OPEN_FILES, "32"):
+            self._write_parts(self._as_stored(alone.drop(version)).unionByName(gathered))
+
 
 class DatedCsv(DatedTable):
     """The same as UTF-8 CSV with a header, in folders named ``date=...``.

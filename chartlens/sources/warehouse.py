@@ -193,18 +193,19 @@ class Warehouse:
         table = self.table(fact)
         table.recover()
         if history and fact.history and not (table.folder / _SEEDED).exists():
-            current = self._stamped(current_rows(history(fact.history), fact.key).selectExpr(*fact.types))
+            versions = self._stamped(history(fact.history).selectExpr("row_id", *fact.types))
             no_file = "bigint(NULL) AS file_id", "string(NULL) AS source_file"
-            rows = current.selectExpr("*", *no_file, "'kept' AS outcome")
+            rows = versions.selectExpr("*", *no_file, "'kept' AS outcome")
 
             def beneath(stored: DataFrame) -> DataFrame:
-                both = union_all([stored, rows.withColumn("is_history", F.lit(True))])
+                current = current_rows(rows, fact.key).drop("row_id")
+                both = union_all([stored, current.withColumn("is_history", F.lit(True))])
                 return first_per_key(both, fact.key, F.asc_nulls_first("is_history"))
 
             if (table.folder / _CREATED).exists():
                 table.rewrite(Calendar.of(history(fact.history)), beneath)
             else:
-                table.replace(rows, fact.key)
+                table.replace_with_current(rows, fact.key)
             (table.folder / _SEEDED).touch()
         if not (table.folder / _CREATED).exists():
             make_readable(table)
