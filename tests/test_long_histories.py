@@ -43,6 +43,17 @@ def test_no_key_that_repeats_is_taken_to_be_alone(spark, monkeypatch, words, lea
     assert len(alone) >= least_alone and {row.chart_rank for row in alone} <= set(range(1000))
 
 
+def test_a_load_writes_large_dates_where_they_are_read(spark, history, tmp_path, written_plans):
+    (data, expected), settings_before = history, spark.conf.getAll
+    counts = warehouse.warehouse_load(spark, data, tmp_path, "long_tables", "long_views")
+    assert lookup(counts, "table_name", "row_count")["fact_artist_daily"] == len(expected)
+    stored = spark.table("long_tables.fact_artist_daily").select(*KEY, "youtube_subscribers")
+    assert {row[:3]: row[3] for row in stored.collect()} == expected
+    assert len(list(tmp_path.glob(f"fact_artist_daily/snapshot_date={day(9)}/*.parquet"))) == 1
+    assert_seeded_in_place(written_plans)
+    assert spark.conf.getAll == settings_before
+
+
 def test_the_published_views_show_each_current_row_of_a_long_history_once(spark, history, tmp_path, written_plans):
     data, expected = history
     overview = warehouse.publish_warehouse_catalog(spark, data, tmp_path, "published_tables", "published_views")
