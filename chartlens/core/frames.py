@@ -6,6 +6,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Key columns that have only a few values, however large a table is.
+_COARSE = ("platform", "snapshot_date", "run_date", "as_of")
+
+
+def finest_first(key: Iterable[str]) -> list[str]:
+    """A key's columns in the order in which a window, join or aggregate sorts by them fastest.
+
+    Spark keeps the start of the first column beside each row's pointer, and fetches the rows only where that ties.
+    """
+    return sorted(key, key=lambda name: name in _COARSE)
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, position: str
@@ -14,7 +25,7 @@ def top_per_group(
 
     Spark applies the limit in every task before the shuffle, so a huge group never gathers in one place.
     """
-    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    number = F.row_number().over(Window.partitionBy(*finest_first(group)).orderBy(*order))
     return rows.withColumn(position, number).where(f"{position} <= {limit:d}")
 
 

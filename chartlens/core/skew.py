@@ -1,10 +1,16 @@
 """Joining and partitioning on keys that can be hot, such as an artist, an agency or a missing ID."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The rows that are worth a task and a file of their own, and those that a task can sort and group in memory.
+_LEAST_TASK_ROWS = 50_000
+_MOST_TASK_ROWS = 750_000
+
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join that Spark can always spread over several tasks where one key holds many of the ``rows``.
@@ -12,13 +18,34 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     A small side is broadcast as usual. Otherwise adaptive execution splits a hot partition, but only in a join that
     reads both sides straight from a shuffle and whose partitioning no later step relies on. A side that was just made
     unique on the key breaks that rule, since Spark reuses its shuffle. Joining on the key's hash as well changes no
-    result, and gives the join a partitioning that it shares with nothing before or after it.
+    result, and gives the join a partitioning that it shares with nothing before or after it. The hash comes first,
+    so that the join's sorts seldom have to compare the keys themselves.
     """
     key = [on] if isinstance(on, str) else list(on)
     if any(rows.schema[name].dataType != other.schema[name].dataType for name in key):
         raise TypeError(f"{', '.join(key)} must have the same type on both sides, or equal keys would hash differently")
     tag = F.hash(*key)
-    return rows.withColumn("_tag", tag).join(other.withColumn("_tag", tag), [*key, "_tag"], how).drop("_tag")
+    return rows.withColumn("_tag", tag).join(other.withColumn("_tag", tag), ["_tag", *key], how).drop("_tag")
+
+
+def deal_by_date(
+    rows: DataFrame, row_counts: Mapping[date, int], together: Sequence[str], column: str = "snapshot_date"
+) -> DataFrame:
+    """The rows dealt out so that each numbered ``_task`` holds one date, and rows equal in ``together`` share a task.
+
+    A date gets as many tasks as its rough row count calls for, and rows of any other date join the first task. Windows
+    and aggregates that have ``_task`` among their keys, and then a write by date, need no further shuffle.
+    """
+    even_share = sum(row_counts.values()) / rows.sparkSession.sparkContext.defaultParallelism
+    task_rows = min(max(even_share, _LEAST_TASK_ROWS), _MOST_TASK_ROWS)
+    shares, total = [], 0
+    for day, count in sorted(row_counts.items()):
+        tasks = max(ceil(count / task_rows), 1)
+        shares.append(f"DATE '{day}', named_struct('start', {total}, 'tasks', {tasks})")
+        total += tasks
+    share = f"CAST(map({', '.join(shares)}) AS map<date, struct<start int, tasks int>>)[{column}]"
+    task = F.expr(f"coalesce({share}.start + pmod(hash({', '.join(together)}), {share}.tasks), 0)")
+    return rows.withColumn("_task", task).repartitionById(max(total, 1), "_task")
 
 
 def in_parallel(rows: DataFrame) -> DataFrame:

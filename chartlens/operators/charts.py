@@ -5,15 +5,17 @@ the long layout; a filter on their platform or date reaches the scans underneath
 rows as they are stored, repeated and superseded ones included.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlens.core.calendar import Calendar
 from chartlens.core.frames import union_all
 from chartlens.core.scratch import materialize
-from chartlens.core.skew import skew_join
+from chartlens.core.skew import deal_by_date, skew_join
 from chartlens.core.snapshots import current_rows
 from chartlens.functions.measures import percent
 from chartlens.rules import STORE, STREAMING, UNREGISTERED, UNREGISTERED_IN_GENRE, WEEKLY
@@ -58,9 +60,15 @@ def chart_rows(store: DataFrame, streaming: DataFrame, weekly: DataFrame, *furth
     )
 
 
-def current_entries(all_rows: DataFrame) -> DataFrame:
-    """The latest row of each place among :func:`chart_rows`."""
-    return current_rows(all_rows, [*ISSUE, "chart_rank"])
+def current_entries(all_rows: DataFrame, *dealt_by: str) -> DataFrame:
+    """The latest row of each place among :func:`chart_rows`. Rows ``dealt_by`` a column of their issue stay put."""
+    return current_rows(all_rows, [*ISSUE, "chart_rank", *dealt_by])
+
+
+def entries_by_date(all_rows: DataFrame, row_counts: Mapping[date, int]) -> DataFrame:
+    """The :func:`current_entries` of the dates that have a rough row count, each ``_task`` holding issues of one."""
+    rows = all_rows.where(Calendar(row_counts).contains())
+    return current_entries(deal_by_date(rows, row_counts, ISSUE), "_task")
 
 
 def issue_sizes(all_rows: DataFrame, having: Column | None = None) -> DataFrame:

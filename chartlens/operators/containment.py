@@ -29,15 +29,15 @@ def join_contained(
     through an index of key fragments.
     """
     track_is_long, title_is_long = (f"length({key}) >= {min_length:d}" for key in ("track_key", "title_key"))
-    catalogue = (catalogue if or_equal else catalogue.where(track_is_long)).dropna(subset=[artist])
+    catalogue = materialize((catalogue if or_equal else catalogue.where(track_is_long)).dropna(subset=[artist]))
     matches = f"title_key = track_key OR ({track_is_long} AND contains(title_key, track_key))"
     if either_way:
         matches += f" OR ({title_is_long} AND contains(track_key, title_key))"
-    prolific = catalogue.groupBy(artist).count().where(F.col("count") > small_catalogue).select(artist)
+    prolific = materialize(catalogue.groupBy(artist).count().where(F.col("count") > small_catalogue).select(artist))
     if prolific.isEmpty():
         return skew_join(titles, catalogue, artist).where(matches)
 
-    titles, prolific = materialize(titles), materialize(prolific)
+    titles = materialize(titles)
     large = materialize(skew_join(catalogue, prolific, artist, "left_semi"))
     pairs = [
         skew_join(titles, skew_join(catalogue, prolific, artist, "left_anti"), artist).where(matches),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlens.core.frames import first_per_key
+from chartlens.core.frames import finest_first, first_per_key
 from chartlens.core.skew import skew_join
 from chartlens.functions.text import match_key
 from chartlens.operators.attribution import ACCEPTED, store_id_owners, usable
@@ -43,13 +43,15 @@ def observed_ids(seen: DataFrame, entity: str, *per: str) -> DataFrame:
     """Each ``artist`` or ``track`` ID among :func:`sightings`, with dates and latest names, overall or per period."""
     identified = seen.withColumnRenamed(f"external_{entity}_id", "external_id").dropna(subset="external_id")
     title = _latest("track_name") if entity == "track" else F.lit(None).cast("string")
-    return identified.groupBy(F.lit(entity).alias("entity"), "platform", "external_id", *per).agg(
+    key = ["platform", "external_id", *per]
+    observed = identified.groupBy(finest_first(key)).agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         _latest("artist_name_local").alias("observed_artist_name"),
         title.alias("observed_track_name"),
         _latest("artist_name_master").alias("chart_master_name"),
     )
+    return observed.select(F.lit(entity).alias("entity"), *key, *observed.columns[len(key) :])
 
 
 def chart_records(rows: DataFrame) -> DataFrame:
@@ -153,7 +155,7 @@ def suggest_owners(artist_ids: DataFrame, roster: DataFrame) -> DataFrame:
 
 def _beside(stored: DataFrame, mined: DataFrame, id_column: str) -> DataFrame:
     """One row per ID on either side: the stored columns, and what was mined as the struct ``mined``."""
-    key = ["platform", id_column]
+    key = finest_first(["platform", id_column])
     return stored.join(mined.select(*key, F.struct("*").alias("mined")), key, "full").withColumns(
         {
             "first_seen": F.least("first_seen", "mined.first_seen"),

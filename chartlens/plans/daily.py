@@ -27,7 +27,7 @@ from chartlens.plans.inventory import take_inventory
 from chartlens.plans.report import publish_report
 from chartlens.plans.songs import publish_song_lists
 from chartlens.plans.workspace import Workspace
-from chartlens.schemas import ISSUE_KEY, SNAPSHOT_TABLES
+from chartlens.schemas import CHART_TABLES, ISSUE_KEY, SNAPSHOT_TABLES
 from chartlens.session import run_concurrently
 from chartlens.sources.state import SavedTable
 
@@ -67,14 +67,16 @@ class DailyRun:
     def run(self) -> list[DataFrame]:
         """Run every stage, independent ones side by side, and return the entries of the lists that were ranked."""
         work, today = self.work, Calendar([self.work.run_date])
+
+        def rank_songs() -> dict[str, DataFrame] | None:
+            self._attempt("track_artwork", lambda: masters.update_track_artwork(work))
+            return self._attempt("song_lists", lambda: publish_song_lists(work, today))
+
         try:
-            self._together(
-                **{f"collect_{name}": partial(self._collect, name) for name in _COLLECTORS},
-                agency_logos=lambda: masters.update_agency_logos(work),
-            )
-            self._update_masters()
-            song_lists, members = self._together(
-                song_lists=lambda: publish_song_lists(work, today), index=lambda: publish_index(work, today)
+            seen, _ = run_concurrently(work.spark, self._match_charted_artists, self._collect_counters)
+            run_concurrently(work.spark, partial(self._update_tracks, seen), self._credit_newly_matched_ids)
+            song_lists, members = run_concurrently(
+                work.spark, rank_songs, partial(self._attempt, "index", lambda: publish_index(work, today))
             )
             self._together(report=lambda: publish_report(work, today, song_lists))
         finally:
@@ -87,28 +89,32 @@ class DailyRun:
         collector = _COLLECTORS[table]
         self.work.add_rows(table, collector.publish(self.work, self.work.landed(self.work.run_date)), collector.order)
 
-    def _update_masters(self) -> None:
+    def _collect_counters(self) -> None:
+        tables = [name for name in _COLLECTORS if name not in CHART_TABLES]
+        self._together(
+            **{f"collect_{name}": partial(self._collect, name) for name in tables},
+            agency_logos=lambda: masters.update_agency_logos(self.work),
+        )
+
+    def _match_charted_artists(self) -> DataFrame:
+        """Collect the charts, merge their artist IDs into the crosswalk, and return the sightings of all history."""
         work = self.work
-        [seen] = self._together(mine_ids=work.sightings)
-        if seen is None:
+        self._together(**{f"collect_{name}": partial(self._collect, name) for name in CHART_TABLES})
+        if (seen := self._attempt("mine_ids", work.sightings)) is None:
             seen = identity.sightings(work.entries().limit(0))
+        self._attempt("artist_crosswalk", lambda: masters.update_artist_crosswalk(work, seen))
+        return seen
 
-        def update_tracks() -> None:
-            self._together(track_crosswalk=lambda: masters.update_track_crosswalk(work, seen))
-            self._together(track_master=lambda: masters.update_track_master(work))
-
-        def credit_newly_matched_ids() -> None:
-            self._together(
-                recollect_line_chart=partial(self._collect, "line_chart"),
-                recollect_weekly_chart=partial(self._collect, "weekly_chart"),
-            )
+    def _update_tracks(self, seen: DataFrame) -> None:
+        self._attempt("track_crosswalk", lambda: masters.update_track_crosswalk(self.work, seen))
+        self._attempt("track_master", lambda: masters.update_track_master(self.work))
 
-        self._together(artist_crosswalk=lambda: masters.update_artist_crosswalk(work, seen))
-        run_concurrently(work.spark, update_tracks, credit_newly_matched_ids)
+    def _credit_newly_matched_ids(self) -> None:
         self._together(
-            artist_images=lambda: masters.update_artist_images(work),
-            track_artwork=lambda: masters.update_track_artwork(work),
+            recollect_line_chart=partial(self._collect, "line_chart"),
+            recollect_weekly_chart=partial(self._collect, "weekly_chart"),
         )
+        self._attempt("artist_images", lambda: masters.update_artist_images(self.work))
 
     def _together(self, **stages: Callable[[], Any]) -> list[Any]:
         """Run independent stages at once, and return their results: None for one that failed."""

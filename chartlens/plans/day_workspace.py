@@ -5,14 +5,15 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
-from chartlens.core.frames import conform, union_all
+from chartlens.core.frames import conform, finest_first, union_all
 from chartlens.core.ranking import number_rows
+from chartlens.core.scratch import materialize
 from chartlens.core.storage import literal_rows
-from chartlens.operators import audit, identity
+from chartlens.operators import audit, charts, identity
 from chartlens.plans.inventory import Inventory
 from chartlens.plans.workspace import Workspace
 from chartlens.schemas import CHART_TABLES, GROWN_MASTERS, ISSUE_KEY, SNAPSHOT_TABLES, TABLES
@@ -52,10 +53,29 @@ class DayWorkspace(Workspace):
         self.run_date = run_date
         self._inventory = inventory
         self._revisions = {name: self._editions(name).index(before=run_date) for name in SNAPSHOT_TABLES}
-        # Per table: the last row ID that was given out, and the version of each date that its edition has taken in.
+        # Per table: the last row ID given out, and for each date its edition's size and the version it has taken in.
         self._notes = {name: self._editions(name).notes(before=run_date) for name in SNAPSHOT_TABLES}
         self._delivered: dict[str, tuple] = {}
 
+    def days(self, name: str) -> Calendar:
+        """The dates on which a snapshot table has rows. With an inventory, no row is read to tell."""
+        if self._inventory is None:
+            return super().days(name)
+        return Calendar([*self._inventory[name].days, *self._revisions[name]])
+
+    def newest_date(self, name: str) -> Column:
+        """The newest date as a literal, so that reading a date which a run collected never opens the history."""
+        return self.days(name).last
+
+    def save_master(self, name: str, rows: DataFrame) -> DataFrame:
+        """Save a master's changes, and keep it whole for the day's later stages, which would each merge them again."""
+        if (base := self._edition(name)) is None:
+            return super().save_master(name, rows)
+        whole = materialize(conform(rows, TABLES[name].types))
+        self._own_editions[name] = self._saved(name).save_differences(whole, base, self.run_date, self.table(name))
+        self._tables[name] = whole
+        return whole
+
     def add_rows(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
         """Add collected rows to a snapshot table as its latest. A collected chart issue replaces the stored one."""
         if not (days := Calendar([*Calendar.of(rows), *self._outdated_days(name)])):
@@ -67,22 +87,25 @@ class DayWorkspace(Workspace):
             "landed_at": F.lit(datetime.combine(self.run_date, time.min, UTC)),
         }
         added = conform(number_rows(rows, order, "row_id").withColumns(arrival), layout.types)
-        replaced_together = Window.partitionBy(*(ISSUE_KEY if name in CHART_TABLES else layout.key))
+        replaced_together = Window.partitionBy(*finest_first(ISSUE_KEY if name in CHART_TABLES else layout.key))
         is_displaced = F.bool_or(F.isnull("role")).over(replaced_together)
         role = F.when(F.isnull("role"), "collected").when(is_displaced, "replaced").otherwise(F.col("role"))
         revised = union_all([added, self._with_roles(name, days)]).withColumn("role", role)
 
         # The audit's figures are taken while the edition is written, which saves reading it again.
         audited, written = self._audited_day(name, days), Observation()
-        in_force = Window.partitionBy(*layout.key).orderBy(F.col("role") == "replaced", F.desc("row_id"))
+        in_force = Window.partitionBy(*finest_first(layout.key)).orderBy(F.col("role") == "replaced", F.desc("row_id"))
         is_current = (F.row_number().over(in_force) == 1) & (F.col("role") != "replaced")
         counts = is_current & (F.col("snapshot_date") == audited)
-        figures = audit.delivery_figures(layout.types, F.col("counts"))
+        figures = [F.count("*").alias("edition_rows"), *audit.delivery_figures(layout.types, F.col("counts"))]
         observed = revised.withColumn("counts", counts).observe(written, F.max("row_id").alias("last_row_id"), *figures)
 
         def noted() -> dict:
-            versions = notes.get("versions", {}) | {str(day): stock.version(day) for day in days}
-            return {"last_row_id": max(last_row_id, written.get["last_row_id"]), "versions": versions}
+            return {
+                "last_row_id": max(last_row_id, written.get["last_row_id"]),
+                "versions": notes.get("versions", {}) | {str(day): stock.version(day) for day in days},
+                "edition_rows": notes.get("edition_rows", {}) | {str(day): written.get["edition_rows"] for day in days},
+            }
 
         editions, index = self._editions(name), self._revisions[name]
         self._revisions[name] = editions.save_dates(observed.drop("counts"), self.run_date, index, noted)
@@ -106,12 +129,13 @@ class DayWorkspace(Workspace):
         """The sightings in all chart history. They are saved per date and month, and only changed ones are redone."""
         months: dict[date, dict[date, list]] = defaultdict(lambda: defaultdict(list))
         for name in CHART_TABLES:
-            for day in self._days(name):
+            for day in self.days(name):
                 version = name, self._inventory[name].version(day), self._revisions[name].get(day)
                 months[day.replace(day=1)][day].append(version)
 
         def of_days(days: Calendar) -> DataFrame:
-            return identity.sightings(self.entries().where(days.contains()), "snapshot_date")
+            entries = charts.entries_by_date(self.chart_rows(), {day: self._chart_row_count(day) for day in days})
+            return identity.sightings(entries, "snapshot_date", "_task").drop("_task")
 
         def of_months(starts: Calendar) -> DataFrame:
             versions = {day: version for start in starts for day, version in months[start].items()}
@@ -126,12 +150,16 @@ class DayWorkspace(Workspace):
     def _editions(self, name: str) -> SavedDates:
         return SavedDates(self.output / "state" / name, f"{TABLES[name].ddl}, role string")
 
-    def _days(self, name: str) -> Calendar:
-        return Calendar([*self._inventory[name].days, *self._revisions[name]])
+    def _chart_row_count(self, day: date) -> int:
+        """Roughly how many chart rows a date has: those in the data folder, and those of the edition that holds it."""
+        return sum(
+            self._inventory[name].row_count(day) + self._notes[name].get("edition_rows", {}).get(str(day), 0)
+            for name in CHART_TABLES
+        )
 
     def _audited_day(self, name: str, new_days: Calendar | tuple = ()) -> date | None:
         """The run's date if the table has it. The weekly chart is not expected daily, so there it is the newest."""
-        newest = max((day for day in [*self._days(name), *new_days] if day <= self.run_date), default=None)
+        newest = max((day for day in [*self.days(name), *new_days] if day <= self.run_date), default=None)
         return newest if name == "weekly_chart" or newest == self.run_date else None
 
     def _outdated_days(self, name: str) -> Calendar:
@@ -183,7 +211,7 @@ def _up_to_date(
         for day, version in versions.items()
     }
     if stale := Calendar(day for day, marker in markers.items() if not marker.exists()):
-        table.replace(derive(stale))
+        table.replace_as_dealt(derive(stale))
         for day in stale:
             markers[day].touch()
     return table.read(versions)

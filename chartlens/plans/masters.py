@@ -68,9 +68,10 @@ def update_track_master(work: Workspace) -> DataFrame:
 
 def _save_enriched(work: Workspace, table: str, rows: DataFrame, report: str, *counts: str) -> DataFrame:
     rows = materialize(rows)
+    save = work.revise_master if "changed" in rows.columns else work.save_master
     run_concurrently(
         work.spark,
-        lambda: work.save_master(table, rows),
+        lambda: save(table, rows),
         lambda: work.write_report(report, rows.selectExpr("count(*) AS total", *counts)),
     )
     return rows

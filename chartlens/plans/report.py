@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
 from chartlens.core.scratch import frees_scratch, materialize
-from chartlens.core.snapshots import newest_date
 from chartlens.core.storage import Location
 from chartlens.functions.urls import thumbnail_url, watch_url
 from chartlens.operators import leaderboards, media, songs, videos
@@ -75,9 +74,9 @@ def _meta(
     work: Workspace, agencies: DataFrame, trending: DataFrame, song_days: Calendar, rules: ReportRules
 ) -> DataFrame:
     source_dates = {
-        "artists": newest_date(work.table("artist_daily")),
+        "artists": work.newest_date("artist_daily"),
         "songs": song_days.last,
-        "videos": newest_date(work.table("video_daily")),
+        "videos": work.newest_date("video_daily"),
     }
     from_hot_lists = trending.selectExpr("bool_or(selection = 'hot_mv')").scalar()
     population = F.when(from_hot_lists, "each channel's hot music videos").otherwise("all videos")
@@ -119,7 +118,7 @@ def publish_report(
     def write_agencies_and_videos() -> None:
         ranked = leaderboards.agencies_by_subscribers(snapshot, agencies)
         rows = materialize(work.newest("video_daily"))
-        trending = materialize(videos.trending(rows, newest_date(work.table("artist_daily")), rules))
+        trending = materialize(videos.trending(rows, work.newest_date("artist_daily"), rules))
         run_concurrently(
             work.spark,
             lambda: draft.write_meta(_meta(work, ranked, trending, song_days, rules)),
@@ -173,7 +172,7 @@ def agency_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_videos(spark: SparkSession, data_dir: str, rules: ReportRules = REPORT) -> DataFrame:
     """List the videos of the newest snapshot that gather views fastest for their age."""
     work = Workspace(spark, data_dir)
-    ranked = videos.trending(work.newest("video_daily"), newest_date(work.table("artist_daily")), rules)
+    ranked = videos.trending(work.newest("video_daily"), work.newest_date("artist_daily"), rules)
     return ranked.selectExpr(*_VIDEO_COLUMNS, "view_count", *_VELOCITY_COLUMNS)
 
 

@@ -36,27 +36,33 @@ def rank_songs(
 
     Each list goes through ``finish`` with its name as soon as it is ranked. By default that stores it for later reads.
     """
-    master = work.table("tracks")
+    master, videos = work.table("tracks"), work.table("video_daily")
 
-    def from_videos() -> tuple[DataFrame, DataFrame]:
-        snapshots = days.in_force(Calendar.of(work.table("video_daily")))
-        rows = work.table("video_daily").where(snapshots.contains())
-        own_videos = rows.join(master.selectExpr("youtube_video_id AS video_id"), "video_id", "left_semi")
-        thumbnails = days.carry_forward(media.seen_thumbnails(own_videos), snapshots).drop("snapshot_date")
-        return materialize(days.carry_forward(_counters(master, rows), snapshots)), thumbnails
+    def from_videos() -> tuple[DataFrame, Calendar]:
+        snapshots = days.in_force(work.days("video_daily"))
+        rows = videos.where(snapshots.contains())
+        return materialize(days.carry_forward(_counters(master, rows), snapshots)), snapshots
 
-    dated, (counters, thumbnails) = run_concurrently(
+    dated, (counters, snapshots) = run_concurrently(
         work.spark, lambda: points.dated_track_points(work.chart_rows(), master, days, rules), from_videos
     )
 
+    def pictured(ranked: DataFrame) -> DataFrame:
+        """The stored lists are short, so the masters and videos are narrowed to them before anything is shuffled."""
+        details = tracks.active(master).select("track_id", "sub_agency", "youtube_video_id", "artwork_url")
+        details = materialize(details.join(ranked, "track_id", "left_semi"))
+        shown = videos.join(details.selectExpr("youtube_video_id AS video_id"), "video_id", "left_semi")
+        thumbnails = days.carry_forward(media.seen_thumbnails(shown.where(snapshots.contains())), snapshots)
+        artists = work.table("artists").join(ranked, "artist_name_en", "left_semi")
+        detailed = ranked.join(details, "track_id", "left").select(*ranked.columns, *details.columns[1:])
+        return media.with_images(detailed, artists, work.table("agencies"), thumbnails.drop("snapshot_date"))
+
     def rank(name: str) -> DataFrame:
         if name == "top":
             ranked = songs.top_songs(points.window_points(dated, "track_id", days, rules), counters, master, rules)
         else:
             ranked = songs.hot_songs(points.breakout_signals(dated, days, rules), counters, master, rules)
-        details = tracks.active(master).select("track_id", "sub_agency", "youtube_video_id", "artwork_url")
-        detailed = ranked.join(details, "track_id", "left").select(*ranked.columns, *details.columns[1:])
-        return finish(name, media.with_images(detailed, work.table("artists"), work.table("agencies"), thumbnails))
+        return finish(name, pictured(materialize(ranked)))
 
     return dict(zip(names, run_concurrently(work.spark, *(partial(rank, name) for name in names)), strict=True))
 

@@ -6,12 +6,12 @@ from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.core.calendar import Calendar
 from chartlens.core.frames import conform
-from chartlens.core.snapshots import current_rows, newest_snapshot
+from chartlens.core.snapshots import current_rows, newest_date
 from chartlens.core.storage import Location, no_rows, shared_folder
 from chartlens.errors import MissingInputError
 from chartlens.operators import charts
@@ -78,9 +78,17 @@ class Workspace:
         """A table's latest row per key, by default its natural key."""
         return current_rows(self.table(name), key or TABLES[name].key)
 
+    def days(self, name: str) -> Calendar:
+        """The dates on which a snapshot table has rows."""
+        return Calendar.of(self.table(name))
+
+    def newest_date(self, name: str) -> Column:
+        """A snapshot table's newest date, or null if it is empty."""
+        return newest_date(self.table(name))
+
     def newest(self, name: str) -> DataFrame:
         """A snapshot table's current rows on its newest date."""
-        return current_rows(newest_snapshot(self.table(name)), TABLES[name].key)
+        return current_rows(self.table(name).where(F.col("snapshot_date") == self.newest_date(name)), TABLES[name].key)
 
     def landed(self, run_date: date | None = None) -> DataFrame:
         """The landed responses and files of one run, or of all."""
@@ -114,6 +122,13 @@ class Workspace:
         self._tables[name] = saved.read(self._own_editions[name])
         return self._tables[name]
 
+    def revise_master(self, name: str, rows: DataFrame) -> DataFrame:
+        """The same for a stored copy of all the master's rows that flags those a step has ``changed``."""
+        whole, revised = (conform(part, TABLES[name].types) for part in (rows, rows.where("changed")))
+        self._own_editions[name] = self._saved(name).save_revised(whole, revised, self._edition(name), self.run_date)
+        self._tables[name] = whole
+        return whole
+
     def write_dated_csv(
         self,
         name: str,

@@ -61,6 +61,10 @@ class PartitionedTable:
                 self.clear(value)
         self._write_parts(self._gathered(rows, order))
 
+    def replace_as_dealt(self, rows: DataFrame) -> None:
+        """Replace the parts that the rows hold, without a shuffle. Each task writes a file for each of its parts."""
+        self._write_parts(self._as_stored(rows))
+
     def clear(self, value: object) -> None:
         """Make one part a file without rows, which still states the columns."""
         nothing = self._as_stored(no_rows(self.folder.spark, self.schema)).drop(self._partition)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartlens.core.frames import first_per_key
+from chartlens.core.frames import finest_first, first_per_key
 from chartlens.core.storage import Location, no_rows
 
 _COMPLETE = "_COMPLETE"
@@ -136,7 +136,7 @@ class SavedChanges(SavedTable):
 
     def __init__(self, folder: Location, schema: str, key: Sequence[str], max_chain: int = 16) -> None:
         super().__init__(folder, schema)
-        self.key = list(key)
+        self.key = finest_first(key)
         self.max_chain = max_chain
 
     def read(self, edition: Location) -> DataFrame:
@@ -149,23 +149,39 @@ class SavedChanges(SavedTable):
         changes = reader.parquet(*((self.folder / name).path for name in later))
         return self._applied(rows, first_per_key(changes, self.key, F.desc("step")) if later[1:] else changes)
 
-    def save_differences(self, rows: DataFrame, base: Location | None, run_date: date | None = None) -> Location:
-        """Save the whole table by writing how it differs from an edition, and return the new edition."""
-        if base is None or len(self._chain(_name(base))) >= self.max_chain:
+    def save_differences(
+        self, rows: DataFrame, base: Location | None, run_date: date | None = None, base_rows: DataFrame | None = None
+    ) -> Location:
+        """Save the whole table by writing how it differs from an edition, and return the new edition.
+
+        A caller that has the ``base_rows`` at hand saves merging that edition's chain again.
+        """
+        if self._needs_whole(base):
             return self.save(rows, run_date)
-        old = self.read(base).select(*self.key, F.struct("*").alias("old"))
+        old = (self.read(base) if base_rows is None else base_rows).select(*self.key, F.struct("*").alias("old"))
         new = rows.select(*self.key, F.struct("*").alias("new"))
         differing = new.join(old, self.key, "full").where("NOT new <=> old")
         changes = differing.selectExpr("coalesce(new, old) AS row", "new IS NULL AS is_removed")
         return self._extend(base, changes.select("row.*", "is_removed"), run_date)
 
+    def save_revised(
+        self, rows: DataFrame, revised: DataFrame, base: Location | None, run_date: date | None = None
+    ) -> Location:
+        """The same without a comparison, for a table that differs from the edition in just its ``revised`` rows."""
+        if self._needs_whole(base):
+            return self.save(rows, run_date)
+        return self._extend(base, revised.withColumn("is_removed", F.lit(False)), run_date)
+
     def save_changes(self, changes: DataFrame) -> Location:
         """Apply rows that each replace their key's, or remove it if ``is_removed``. Doing so twice does no harm."""
         base = next(self.editions(), None)
-        if base is None or len(self._chain(_name(base))) >= self.max_chain:
+        if self._needs_whole(base):
             return self.save(self._applied(self.rows(), changes))
         return self._extend(base, changes, None)
 
+    def _needs_whole(self, base: Location | None) -> bool:
+        return base is None or len(self._chain(_name(base))) >= self.max_chain
+
     def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes, self.key, "left_anti").select(rows.columns)
         return untouched.union(changes.where("NOT is_removed").select(rows.columns))
