@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from chartlens.core.calendar import Calendar
 from chartlens.core.scratch import frees_scratch
+from chartlens.core.skew import deal_by_date
 from chartlens.core.snapshots import current_rows, split_off_repeats
 from chartlens.core.storage import Location, no_rows
 from chartlens.session import session_setting
@@ -24,6 +25,8 @@ _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 # A date's rows are worth writing where they lie if that gives its files so many rows on average.
 _LEAST_FILE_ROWS = 10_000
+# So many such dates are written in one pass. A task that reaches its limit of open files sorts all its other rows.
+_OPEN_DATES = 32
 
 
 class PartitionedTable:
@@ -183,19 +186,31 @@ class DatedTable(PartitionedTable):
         """Replace the dates of a stored history with its current rows, less their ``version``. The key has the date.
 
         A task that reads many rows of a date writes them itself, but for keys that repeat. Only those, and dates that
-        would so end up in many small files, are shuffled.
+        would so end up in many small files, are shuffled, and only once, in whatever order the history is stored.
         """
         per_task = history.select(self.column, F.spark_partition_id().alias("_task")).groupBy(self.column, "_task")
-        sizes = per_task.count().groupBy(self.column).agg(F.avg("count").alias("size"))
-        if not (dense := Calendar.of(sizes.where(F.col("size") >= _LEAST_FILE_ROWS), self.column)):
-            self.replace(current_rows(history, key, version).drop(version), key)
-            return
-        alone, repeats = split_off_repeats(history.where(dense.contains(self.column)), key)
-        scattered = history.where(~dense.contains(self.column) | F.isnull(self.column))
-        gathered = self._gathered(current_rows(repeats.unionByName(scattered), key, version).drop(version), key)
+        sizes = per_task.count().dropna().groupBy(self.column).agg(F.sum("count"), F.avg("count")).collect()
+        totals = {day: total for day, total, _ in sizes}
+        dense = sorted(day for day, _, file_rows in sizes if file_rows >= _LEAST_FILE_ROWS)
+
+        def gathered(rows: DataFrame, days: Iterable[date]) -> DataFrame:
+            dealt = deal_by_date(rows, {day: totals[day] for day in days}, key, self.column)
+            current = current_rows(dealt, [*key, "_task"], version).drop(version, "_task")
+            return self._as_stored(current).sortWithinPartitions(self._partition, *key)
+
+        def in_place(days: Calendar) -> DataFrame:
+            alone, repeats = split_off_repeats(history.where(days.contains(self.column)), key)
+            return self._as_stored(alone.drop(version)).unionByName(gathered(repeats, days))
+
+        is_scattered = ~Calendar(dense).contains(self.column) | F.isnull(self.column)
+        scattered = gathered(history.where(is_scattered), totals.keys() - dense)
+        if not dense:
+            self._write_parts(scattered)
         # With a file open for each of its dates, a task need not sort its rows, which could spill them all.
-        with session_setting(self.folder.spark, _OPEN_FILES, "32"):
-            self._write_parts(self._as_stored(alone.drop(version)).unionByName(gathered))
+        for start in range(0, len(dense), _OPEN_DATES):
+            rows = in_place(Calendar(dense[start : start + _OPEN_DATES]))
+            with session_setting(self.folder.spark, _OPEN_FILES, str(_OPEN_DATES + 1)):
+                self._write_parts(rows if start else rows.unionByName(scattered))
 
 
 class DatedCsv(DatedTable):

@@ -5,7 +5,9 @@ import random
 import pytest
 
 from chartlens.core import snapshots
+from chartlens.core.storage import Location
 from chartlens.plans import warehouse
+from chartlens.sources import partitioned
 from tests.support import assert_same_rows, csv_file, day, frame, lookup, write_tables
 
 KEY = ("snapshot_date", "agency", "artist_name")
@@ -61,3 +63,32 @@ def test_the_published_views_show_each_current_row_of_a_long_history_once(spark,
     days = {key[0] for key in expected}
     assert totals == {dated: sum(value for key, value in expected.items() if key[0] == dated) for dated in days}
     assert_seeded_in_place(written_plans)
+
+
+def seed_interleaved(spark, folder, dates):
+    """Seed a table from one task's history whose dates take turns, with two of each date's ten keys corrected."""
+    columns = f"date_add(DATE '{day(1)}', int(id % {dates})) AS snapshot_date", f"id div {dates} % 10 AS act"
+    history = spark.range(12 * dates, numPartitions=1).selectExpr("id AS row_id", *columns, "id AS figure")
+    table = partitioned.DatedTable(Location(spark, str(folder / "fact")), history.drop("row_id").schema)
+    table.replace_with_current(history, ["snapshot_date", "act"])
+    assert sorted(row.figure for row in table.read().collect()) == list(range(2 * dates, 12 * dates))
+
+
+def test_a_thinly_scattered_history_is_shuffled_once(spark, tmp_path, written_plans):
+    seed_interleaved(spark, tmp_path, dates=5)
+    assert [plan.count("Exchange") for plan in written_plans] == [1]
+    assert len(list(tmp_path.glob("fact/*/*.parquet"))) == 5
+
+
+def test_no_pass_writes_so_many_dates_that_a_task_has_to_sort(spark, tmp_path, monkeypatch):
+    save, spare_files = partitioned.DatedTable._save, []
+
+    def counting(table, writer, folder):
+        before = len(table.days())
+        save(table, writer, folder)
+        spare_files.append(int(spark.conf.get(partitioned._OPEN_FILES)) - (len(table.days()) - before))
+
+    monkeypatch.setattr(partitioned, "_LEAST_FILE_ROWS", 10)
+    monkeypatch.setattr(partitioned.DatedTable, "_save", counting)
+    seed_interleaved(spark, tmp_path, dates=40)
+    assert min(spare_files) > 0
