@@ -52,33 +52,42 @@ def _by_table(rows: DataFrame, tables: Sequence[str]) -> dict[str, Inventory]:
     return {name: Inventory(dict(arrivals[name])) for name in tables}
 
 
+def _is_whole(work: Workspace, inventory: Mapping[str, Inventory]) -> bool:
+    """Whether each of some tables has just as many rows as its inventory counts."""
+    sizes = [work.table(name).selectExpr(f"'{name}' AS dataset", "count(*) AS size") for name in inventory]
+    counted = {name: sum(map(stock.row_count, stock.days)) for name, stock in inventory.items()}
+    return not sizes or dict(union_all(sizes).collect()) == counted
+
+
 def take_inventory(
     work: Workspace, run_date: date | None = None, tables: Sequence[str] = SNAPSHOT_TABLES
 ) -> dict[str, Inventory]:
     """Bring the saved inventory of some snapshot tables up to date, and return it.
 
     Only rows above the last greatest ``row_id`` are read; Parquet's statistics skip the rest. The tables' sizes, which
-    cost only their footers, then show whether anything else has changed, and if so all rows are counted afresh.
-    Corrections land as new rows, so a row that is edited in place goes unnoticed.
+    cost only their footers, then show whether anything else has changed, and if so all rows are counted afresh. A table
+    that is new to the inventory is read whole, and so needs no such check. Corrections land as new rows, so a row that
+    is edited in place goes unnoticed.
     """
     saved = SavedTable(work.output / "state" / "arrivals", _ARRIVALS)
 
     def updated(known: DataFrame) -> dict[str, Inventory]:
+        before = _by_table(known, tables)
         arrivals = [
             work.table(name)
             .where(F.lit(True) if stock.last_row_id is None else F.col("row_id") > stock.last_row_id)
             .withColumns({"dataset": F.lit(name), "landed_on": landing_day(), "row_count": F.lit(1)})
             .select("dataset", "snapshot_date", "landed_on", "row_count", F.col("row_id").alias("last_row_id"))
-            for name, stock in _by_table(known, tables).items()
+            for name, stock in before.items()
         ]
         dates = union_all([known, *arrivals]).groupBy("dataset", "snapshot_date", "landed_on")
         totals = dates.agg(F.sum("row_count").alias("row_count"), F.max("last_row_id").alias("last_row_id"))
-        return _by_table(saved.read(saved.save(totals, run_date)), tables)
+        inventory = _by_table(saved.read(saved.save(totals, run_date)), tables)
+        if _is_whole(work, {name: inventory[name] for name in tables if before[name].arrivals}):
+            return inventory
+        return updated(saved.rows().where(~F.col("dataset").isin(*tables)))
 
-    inventory = updated(saved.rows())
-    sizes = union_all(work.table(name).selectExpr(f"'{name}' AS dataset", "count(*) AS size") for name in inventory)
-    is_whole = all(sum(map(inventory[name].row_count, inventory[name].days)) == size for name, size in sizes.collect())
-    return inventory if is_whole else updated(saved.rows().where(~F.col("dataset").isin(*tables)))
+    return updated(saved.rows())
 
 
 class DoneDays:

@@ -66,3 +66,17 @@ def written_plans(spark, monkeypatch):
 
     monkeypatch.setattr(frame_type, "write", property(recording))
     return plans
+
+
+@pytest.fixture
+def collected_plans(spark, monkeypatch):
+    """The plan of everything that gets collected."""
+    plans, frame_type = [], type(spark.range(0))
+    collect = frame_type.collect
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(frame_type, "collect", recording)
+    return plans

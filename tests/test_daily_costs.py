@@ -35,6 +35,25 @@ def chart_history(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("charts"), apple_chart=rows + rows[::9])
 
 
+def test_a_first_inventory_reads_a_table_once(spark, chart_history, tmp_path, written_plans, collected_plans):
+    take_inventory(Workspace(spark, chart_history, tmp_path))
+    assert sum("apple_chart.parquet" in plan for plan in written_plans + collected_plans) == 1
+
+
+def test_a_later_inventory_counts_copies_of_known_rows_and_tables_that_were_empty(spark, tmp_path):
+    def row_counts():
+        inventory = take_inventory(Workspace(spark, tmp_path / "data", tmp_path))
+        return [inventory[name].row_count(day(1)) for name in ("apple_chart", "line_chart", "weekly_chart")]
+
+    row = {"row_id": 5, "snapshot_date": day(1)}
+    write_tables(tmp_path / "data", apple_chart=[row, row])
+    assert row_counts() == [2, 0, 0]
+    write_tables(tmp_path / "data", line_chart=[row])
+    assert row_counts() == [2, 1, 0]
+    write_tables(tmp_path / "data", apple_chart=[row, row | {"row_id": None}])
+    assert row_counts() == [4, 1, 0]
+
+
 def test_mining_shuffles_the_chart_history_once(spark, chart_history, tmp_path, written_plans):
     work = run_of(spark, chart_history, tmp_path, 3)
     written_plans.clear()
