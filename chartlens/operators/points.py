@@ -62,14 +62,32 @@ def _counting_entries(chart_rows: DataFrame, days: Calendar, daily_span: int, ru
     )
 
 
+def credited_entries(chart_rows: DataFrame, days: Calendar, rules: ScoringRules = SCORING) -> DataFrame:
+    """The entries that can earn a track or an artist points on any of the days, with just the columns that takes.
+
+    A caller that ranks both songs and artists can store these once and pass them to each as ``entries``.
+    """
+    span = max(rules.lookback_days, 2 * rules.momentum_days)
+    credited = _counting_entries(chart_rows, days, span, rules).dropna(subset="artist_name_master")
+    measures = ("points", "sources", "is_new", "rank_variation")
+    return credited.select(*_TITLE, *_SPAN, "is_weekly", "platform", "in_genre", "agency", *measures)
+
+
 def dated_track_points(
-    chart_rows: DataFrame, tracks: DataFrame, days: Calendar, rules: ScoringRules = SCORING
+    chart_rows: DataFrame,
+    tracks: DataFrame,
+    days: Calendar,
+    rules: ScoringRules = SCORING,
+    entries: DataFrame | None = None,
 ) -> DataFrame:
-    """Points, debuts and climbs per chart date and title, with the title's ``track_id``. Both song lists start here."""
-    span = max(rules.lookback_days, 2 * rules.momentum_days)
+    """Points, debuts and climbs per chart date and title, with the title's ``track_id``. Both song lists start here.
+
+    ``entries`` are the :func:`credited_entries` of the same rows, days and rules, if the caller has them.
+    """
+    if entries is None:
+        entries = credited_entries(chart_rows, days, rules)
     by_title = materialize(
-        _counting_entries(chart_rows, days, span, rules)
-        .dropna(subset=_TITLE)
+        entries.dropna(subset=_TITLE)
         .groupBy(*_TITLE, *_SPAN, "is_weekly")
         .agg(
             F.sum("points").alias("points"),
@@ -132,11 +150,21 @@ def _for_whole_pool(charted: DataFrame, pool: DataFrame, days: Calendar) -> Data
     )
 
 
-def artist_momentum(chart_rows: DataFrame, pool: DataFrame, days: Calendar, rules: ScoringRules = SCORING) -> DataFrame:
-    """Every pool artist's points and number of sources on every day, 0 for those off the charts."""
+def artist_momentum(
+    chart_rows: DataFrame,
+    pool: DataFrame,
+    days: Calendar,
+    rules: ScoringRules = SCORING,
+    entries: DataFrame | None = None,
+) -> DataFrame:
+    """Every pool artist's points and number of sources on every day, 0 for those off the charts.
+
+    ``entries`` are the :func:`credited_entries` of the same rows, days and rules, if the caller has them.
+    """
+    if entries is None:
+        entries = _counting_entries(chart_rows, days, rules.lookback_days, rules)
     dated = (
-        _counting_entries(chart_rows, days, rules.lookback_days, rules)
-        .where(_scores_for_artist())
+        entries.where(_scores_for_artist())
         .groupBy(F.col("artist_name_master").alias("artist_name"), *_SPAN, "is_weekly")
         .agg(F.sum("points").alias("points"), F.bit_or("sources").alias("sources"))
         .join(pool, "artist_name", "left_semi")

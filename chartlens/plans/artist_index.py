@@ -21,14 +21,16 @@ def _pool(work: Workspace) -> DataFrame:
     return index_pool(work.current("artists"))
 
 
-def score_pool(work: Workspace, days: Calendar, rules: ScoringRules = SCORING) -> DataFrame:
-    """Every pool artist's score on each of the days."""
-    momentum = points.artist_momentum(work.chart_rows(), _pool(work), days, rules)
+def score_pool(
+    work: Workspace, days: Calendar, rules: ScoringRules = SCORING, entries: DataFrame | None = None
+) -> DataFrame:
+    """Every pool artist's score on each of the days, from their ``points.credited_entries`` if those are passed in."""
+    momentum = points.artist_momentum(work.chart_rows(), _pool(work), days, rules, entries)
     return artist_index.pool_scores(momentum, work.table("artist_daily").where(days.contains()), rules)
 
 
-def _contenders(work: Workspace, days: Calendar, rules: IndexRules) -> DataFrame:
-    return materialize(artist_index.contenders(score_pool(work, days, rules.scoring), rules))
+def _contenders(work: Workspace, days: Calendar, rules: IndexRules, entries: DataFrame | None = None) -> DataFrame:
+    return materialize(artist_index.contenders(score_pool(work, days, rules.scoring, entries), rules))
 
 
 def members_in_force(work: Workspace, days: Calendar, rules: IndexRules = INDEX) -> DataFrame:
@@ -43,11 +45,13 @@ def members_in_force(work: Workspace, days: Calendar, rules: IndexRules = INDEX)
     return in_force.selectExpr("as_of AS snapshot_date", "explode(members) AS artist_name")
 
 
-def publish_index(work: Workspace, days: Calendar, rules: IndexRules = INDEX) -> DataFrame:
+def publish_index(
+    work: Workspace, days: Calendar, rules: IndexRules = INDEX, entries: DataFrame | None = None
+) -> DataFrame:
     """Rebalance over the days, from the newest list stored before them, and write members and changelog per date."""
     stored = DatedCsv(work.output / "index_members", artist_index.MEMBER, "as_of")
     last_stored = Calendar(stored.days()).newest(before=min(days, default=date.min))
-    ranked = _contenders(work, days, rules)
+    ranked = _contenders(work, days, rules, entries)
     lists = materialize(artist_index.member_lists(ranked, stored.read(last_stored) if last_stored else None, rules))
     members = artist_index.members(ranked, lists)
     changelog = artist_index.changelog(lists, ranked, _pool(work), rules)

@@ -18,7 +18,7 @@ from chartlens.core.calendar import Calendar
 from chartlens.core.frames import union_all
 from chartlens.core.scratch import frees_scratch, materialize, scratch_scope
 from chartlens.core.storage import literal_rows, no_rows
-from chartlens.operators import identity
+from chartlens.operators import identity, points
 from chartlens.plans import collection, masters
 from chartlens.plans.artist_index import publish_index
 from chartlens.plans.audit import publish_audit
@@ -27,6 +27,7 @@ from chartlens.plans.inventory import take_inventory
 from chartlens.plans.report import publish_report
 from chartlens.plans.songs import publish_song_lists
 from chartlens.plans.workspace import Workspace
+from chartlens.rules import INDEX, SCORING
 from chartlens.schemas import CHART_TABLES, ISSUE_KEY, SNAPSHOT_TABLES
 from chartlens.session import run_concurrently
 from chartlens.sources.state import SavedTable
@@ -67,17 +68,10 @@ class DailyRun:
     def run(self) -> list[DataFrame]:
         """Run every stage, independent ones side by side, and return the entries of the lists that were ranked."""
         work, today = self.work, Calendar([self.work.run_date])
-
-        def rank_songs() -> dict[str, DataFrame] | None:
-            self._attempt("track_artwork", lambda: masters.update_track_artwork(work))
-            return self._attempt("song_lists", lambda: publish_song_lists(work, today))
-
         try:
             seen, _ = run_concurrently(work.spark, self._match_charted_artists, self._collect_counters)
             run_concurrently(work.spark, partial(self._update_tracks, seen), self._credit_newly_matched_ids)
-            song_lists, members = run_concurrently(
-                work.spark, rank_songs, partial(self._attempt, "index", lambda: publish_index(work, today))
-            )
+            song_lists, members = self._rank(today)
             self._together(report=lambda: publish_report(work, today, song_lists))
         finally:
             self._together(audit=lambda: publish_audit(work, work.run_date, work.deliveries()))
@@ -116,6 +110,25 @@ class DailyRun:
         )
         self._attempt("artist_images", lambda: masters.update_artist_images(self.work))
 
+    def _rank(self, today: Calendar) -> list[Any]:
+        """Refresh the artwork, and publish the song lists and the index from one scoring of the charts."""
+        work = self.work
+
+        def score_charts() -> DataFrame | None:
+            try:
+                return materialize(points.credited_entries(work.chart_rows(), today))
+            except Exception:
+                # Each ranking then scores the charts by itself, and a failure is recorded under its own stage.
+                logger.exception("scoring the charts failed on %s", work.run_date)
+                return None
+
+        refresh_artwork = partial(self._attempt, "track_artwork", lambda: masters.update_track_artwork(work))
+        entries, _ = run_concurrently(work.spark, score_charts, refresh_artwork)
+        return self._together(
+            song_lists=lambda: publish_song_lists(work, today, entries=entries),
+            index=lambda: publish_index(work, today, entries=entries if INDEX.scoring == SCORING else None),
+        )
+
     def _together(self, **stages: Callable[[], Any]) -> list[Any]:
         """Run independent stages at once, and return their results: None for one that failed."""
         return run_concurrently(self.work.spark, *(partial(self._attempt, *stage) for stage in stages.items()))

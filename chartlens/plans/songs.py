@@ -31,10 +31,12 @@ def rank_songs(
     names: Sequence[str] = SONG_LISTS,
     rules: ScoringRules = SCORING,
     finish: Callable[[str, DataFrame], DataFrame] = lambda _, rows: materialize(rows),
+    entries: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The named song lists of the days, with images. Lists ranked together share the work on charts and videos.
 
     Each list goes through ``finish`` with its name as soon as it is ranked. By default that stores it for later reads.
+    The charts are scored here unless the days' ``points.credited_entries`` are passed in.
     """
     master, videos = work.table("tracks"), work.table("video_daily")
 
@@ -44,7 +46,7 @@ def rank_songs(
         return materialize(days.carry_forward(_counters(master, rows), snapshots)), snapshots
 
     dated, (counters, snapshots) = run_concurrently(
-        work.spark, lambda: points.dated_track_points(work.chart_rows(), master, days, rules), from_videos
+        work.spark, lambda: points.dated_track_points(work.chart_rows(), master, days, rules, entries), from_videos
     )
 
     def pictured(ranked: DataFrame) -> DataFrame:
@@ -68,10 +70,14 @@ def rank_songs(
 
 
 def publish_song_lists(
-    work: Workspace, days: Calendar, names: Sequence[str] = SONG_LISTS, rules: ScoringRules = SCORING
+    work: Workspace,
+    days: Calendar,
+    names: Sequence[str] = SONG_LISTS,
+    rules: ScoringRules = SCORING,
+    entries: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Rank the named lists and write each as CSV per date."""
-    lists = rank_songs(work, days, names, rules)
+    lists = rank_songs(work, days, names, rules, entries=entries)
     write = partial(work.write_dated_csv, date_column="as_of", order=["song_rank"], days=days)
     run_concurrently(work.spark, *(partial(write, f"{name}_songs", rows) for name, rows in lists.items()))
     return lists

@@ -5,13 +5,16 @@ import random
 import pytest
 
 from chartlens.core import skew
-from chartlens.operators import identity
+from chartlens.core.calendar import Calendar
+from chartlens.operators import identity, points
 from chartlens.operators.containment import join_contained
-from chartlens.plans import masters
+from chartlens.operators.roster import index_pool
+from chartlens.plans import daily, masters
 from chartlens.plans.day_workspace import DayWorkspace
 from chartlens.plans.inventory import take_inventory
 from chartlens.plans.workspace import Workspace
-from tests.support import assert_same_rows, day, frame, lookup, plan_of, write_tables
+from chartlens.rules import ScoringRules
+from tests.support import assert_same_rows, day, frame, hashed_id, lookup, plan_of, response, write_tables
 
 
 def run_of(spark, data, output, number):
@@ -97,6 +100,38 @@ def test_later_stages_read_a_saved_master_without_merging_its_changes_again(spar
         assert_same_rows(artwork.collect(), [("Glow", "cover"), ("Echo", None)])
 
 
+def test_the_song_lists_and_the_index_share_one_scoring_of_the_charts(spark, tmp_path, written_plans):
+    results = [{"id": "1", "name": "Glow", "artistId": "007"}, {"id": "2", "artistId": "008"}, {"name": "Echo"}]
+    chart = response("country_chart", "c", {"feed": {"results": results}}, locale="jp", file_id=1)
+    roster = [
+        {"artist_name_en": name, "agency": "OTHER", "apple_artist_id": artist_id}
+        for name, artist_id in (("Unit A", "007"), ("Untitled", "008"), ("Absent", None))
+    ]
+    lists = daily.daily_refresh(spark, write_tables(tmp_path, landed_files=[chart, chart], artists=roster))
+    songs = [(name, 1, hashed_id("Unit A", "Glow")) for name in ("top", "hot")]
+    index = [("index", 1, "Unit A"), ("index", 2, "Untitled"), ("index", 3, "Absent")]
+    assert_same_rows(lists.select("list_name", "list_rank", "member").collect(), songs + index)
+    assert sum("bit_count(ranks" in plan for plan in written_plans) == 1
+
+
+def test_shared_entries_give_artists_the_same_points_where_songs_look_further_back(spark, awkward_dir):
+    work, rules = Workspace(spark, awkward_dir), ScoringRules(lookback_days=2, momentum_days=3)
+    rows, pool, days = work.chart_rows(), index_pool(work.current("artists")), work.ranking_days().newest(2)
+    shared = points.artist_momentum(rows, pool, days, rules, points.credited_entries(rows, days, rules)).collect()
+    assert_same_rows(shared, points.artist_momentum(rows, pool, days, rules).collect())
+    assert any(row.chart_points for row in shared)
+
+
+def test_charts_that_cannot_be_scored_fail_both_rankings_and_nothing_else(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise ValueError("unreadable")
+
+    monkeypatch.setattr(points, "scored_entries", fail)
+    run = daily.DailyRun(run_of(spark, write_tables(tmp_path / "data"), tmp_path, 1))
+    assert run._rank(Calendar([day(1)])) == [None, None]
+    assert run.errors == {"track_artwork": None} | dict.fromkeys(("song_lists", "index"), "ValueError: unreadable")
+
+
 def test_a_catalogue_is_derived_once_however_its_titles_are_matched(spark, written_plans):
     catalogue = spark.range(5).selectExpr("'A' AS artist", "md5(string(id)) AS track_key")
     titles = frame(spark, "artist string, title_key string", [("A", f"{catalogue.first().track_key}remix")])
