@@ -5,7 +5,7 @@ them in full. The jobs run a step for one ``run_date``, or for every run that ha
 leaves its date empty.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +61,19 @@ def _credited(work: Workspace, rows: DataFrame, platform: str) -> DataFrame:
     return attribution.by_crosswalk(rows, platform, work.table("artist_crosswalk"), work.current("artists"))
 
 
+def _credited_again(work: Workspace, published: DataFrame, platform: str) -> DataFrame:
+    return materialize(_credited(work, published.drop(*attribution.CREDIT_COLUMNS, "match_status"), platform))
+
+
+def _write_daily_charts(work: Workspace, rows: DataFrame, runs: Iterable[date] = ()) -> DataFrame:
+    run_concurrently(
+        work.spark,
+        lambda: work.write_dated_csv("line_chart", rows, order=["chart_id", "list_position"], days=runs),
+        lambda: work.write_dated_csv("line_chart_summary", charts.genre_chart_shares(rows, ISSUE_KEY), days=runs),
+    )
+    return rows
+
+
 def publish_daily_charts(work: Workspace, landed: DataFrame) -> DataFrame:
     """Publish the streaming charts, credited through the crosswalk, and their agency shares."""
     rows, runs = _collect(
@@ -69,11 +82,18 @@ def publish_daily_charts(work: Workspace, landed: DataFrame) -> DataFrame:
         lambda: _credited(work, feeds.daily_chart_rows(landed), STREAMING),
         responses.of_feeds(landed, "daily_chart"),
     )
-    run_concurrently(
-        work.spark,
-        lambda: work.write_dated_csv("line_chart", rows, order=["chart_id", "list_position"], days=runs),
-        lambda: work.write_dated_csv("line_chart_summary", charts.genre_chart_shares(rows, ISSUE_KEY), days=runs),
-    )
+    return _write_daily_charts(work, rows, runs)
+
+
+def recredit_daily_charts(work: Workspace, published: DataFrame) -> DataFrame:
+    """Publish the rows of :func:`publish_daily_charts` again as the crosswalk now credits them, parsing nothing."""
+    return _write_daily_charts(work, _credited_again(work, published, STREAMING))
+
+
+def _write_weekly_charts(work: Workspace, rows: DataFrame) -> DataFrame:
+    issues = DatedCsv(work.output / "weekly_chart", rows.schema)
+    issues.upsert(rows, ISSUE_KEY, version="file_id")
+    work.write_dated_csv("weekly_chart_summary", charts.genre_chart_shares(issues.read(Calendar.of(rows)), ISSUE_KEY))
     return rows
 
 
@@ -89,10 +109,12 @@ def publish_weekly_charts(work: Workspace, landed: DataFrame) -> DataFrame:
         lambda: _credited(work, feeds.weekly_chart_rows(landed), WEEKLY),
         responses.of_feeds(landed, "weekly_issue"),
     )
-    issues = DatedCsv(work.output / "weekly_chart", rows.schema)
-    issues.upsert(rows, ISSUE_KEY, version="file_id")
-    work.write_dated_csv("weekly_chart_summary", charts.genre_chart_shares(issues.read(Calendar.of(rows)), ISSUE_KEY))
-    return rows
+    return _write_weekly_charts(work, rows)
+
+
+def recredit_weekly_charts(work: Workspace, published: DataFrame) -> DataFrame:
+    """Publish the rows of :func:`publish_weekly_charts` again as the crosswalk now credits them, parsing nothing."""
+    return _write_weekly_charts(work, _credited_again(work, published, WEEKLY))
 
 
 def publish_share_prices(work: Workspace, landed: DataFrame) -> DataFrame:

@@ -36,14 +36,19 @@ logger = logging.getLogger(__name__)
 
 _STAGE_STATUS = "run_date date, stage string, status string, error string"
 _LIST_ENTRY = "as_of date, list_name string, list_rank int, member string, score double"
+_LIST_PLACE = (*ISSUE_KEY, "list_position")
 
 
 @dataclass(frozen=True)
 class _Collector:
-    """A step that collects rows for a snapshot table, and the order in which they count as having arrived."""
+    """A step that collects rows for a snapshot table, and the order in which they count as having arrived.
+
+    Rows that are credited through the crosswalk also have a step to ``recredit`` them once it has changed.
+    """
 
     publish: Callable[[Workspace, DataFrame], DataFrame]
     order: tuple[str, ...]
+    recredit: Callable[[Workspace, DataFrame], DataFrame] | None = None
 
 
 _COLLECTORS = {
@@ -53,8 +58,8 @@ _COLLECTORS = {
     ),
     "stock_daily": _Collector(collection.publish_share_prices, ("snapshot_date", "agency")),
     "apple_chart": _Collector(collection.publish_country_charts, (*ISSUE_KEY, "country", "chart_rank")),
-    "line_chart": _Collector(collection.publish_daily_charts, (*ISSUE_KEY, "list_position")),
-    "weekly_chart": _Collector(collection.publish_weekly_charts, (*ISSUE_KEY, "list_position")),
+    "line_chart": _Collector(collection.publish_daily_charts, _LIST_PLACE, collection.recredit_daily_charts),
+    "weekly_chart": _Collector(collection.publish_weekly_charts, _LIST_PLACE, collection.recredit_weekly_charts),
 }
 
 
@@ -64,6 +69,7 @@ class DailyRun:
     def __init__(self, work: DayWorkspace) -> None:
         self.work = work
         self.errors: dict[str, str | None] = {}
+        self._published: dict[str, DataFrame] = {}
 
     def run(self) -> list[DataFrame]:
         """Run every stage, independent ones side by side, and return the entries of the lists that were ranked."""
@@ -80,8 +86,13 @@ class DailyRun:
         return entries if members is None else [*entries, _list_entries("index", members, "index_rank", "artist_name")]
 
     def _collect(self, table: str) -> None:
-        collector = _COLLECTORS[table]
-        self.work.add_rows(table, collector.publish(self.work, self.work.landed(self.work.run_date)), collector.order)
+        """Add the day's rows to a table. Those that the day has published already only need crediting again."""
+        work, collector = self.work, _COLLECTORS[table]
+        if table in self._published:
+            rows = collector.recredit(work, self._published[table])
+        else:
+            rows = self._published[table] = collector.publish(work, work.landed(work.run_date))
+        work.add_rows(table, rows, collector.order)
 
     def _collect_counters(self) -> None:
         tables = [name for name in _COLLECTORS if name not in CHART_TABLES]

@@ -14,7 +14,7 @@ from chartlens.plans.day_workspace import DayWorkspace
 from chartlens.plans.inventory import take_inventory
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import ScoringRules
-from tests.support import assert_same_rows, day, frame, hashed_id, lookup, plan_of, response, write_tables
+from tests.support import assert_same_rows, day, frame, hashed_id, lookup, plan_of, read_csv, response, write_tables
 
 
 def run_of(spark, data, output, number):
@@ -132,6 +132,29 @@ def test_charts_that_cannot_be_scored_fail_both_rankings_and_nothing_else(spark,
     assert run.errors == {"track_artwork": None} | dict.fromkeys(("song_lists", "index"), "ValueError: unreadable")
 
 
+def test_newly_matched_ids_are_credited_without_parsing_their_charts_again(spark, tmp_path, written_plans):
+    acts = [{"artistId": "a", "artistName": "Unit A"}, {"artistName": "No ID"}]
+    tracks = [{"artists": [act], "rank": {"currentRank": rank}} for rank, act in enumerate(acts, start=1)]
+    ranking = [act | {"rank": str(rank)} for rank, act in enumerate(acts, start=1)]
+    landed = [
+        response("daily_chart", "c", {"response": {"result": {"chart": {"items": {"tracks": tracks}}}}}, file_id=1),
+        response("weekly_issue", "w", {"ranking": ranking}, file_id=2),
+        response("daily_chart", "failed", None, http_status=500, file_id=3),
+        response("country_chart", "empty", {}, file_id=4),
+    ]
+    data = write_tables(tmp_path / "data", landed_files=landed * 2, artists=[{"artist_name_en": "Unit A"}])
+    daily.daily_refresh(spark, data, tmp_path)
+
+    next_day = DayWorkspace(spark, data, tmp_path, day(2))
+    for table in ("line_chart", "weekly_chart"):
+        assert lookup(next_day.table(table), "chart_rank", "artist_name_master") == {1: "Unit A", 2: None}
+        assert sorted(row["artist_name_master"] for row in read_csv(tmp_path / table)) == ["", "Unit A"]
+    assert lookup(spark.read.parquet(str(tmp_path / "quarantine/line_chart")), "file_id", "reason") == {3: "http_500"}
+    # Each feed is read once for its rows and once for its rejects.
+    for feed in ("daily_chart", "weekly_issue"):
+        assert sum(f"EqualTo(feed,{feed})" in plan for plan in written_plans) == 2
+
+
 def test_a_catalogue_is_derived_once_however_its_titles_are_matched(spark, written_plans):
     catalogue = spark.range(5).selectExpr("'A' AS artist", "md5(string(id)) AS track_key")
     titles = frame(spark, "artist string, title_key string", [("A", f"{catalogue.first().track_key}remix")])
