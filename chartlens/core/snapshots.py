@@ -18,21 +18,24 @@ def current_rows(rows: DataFrame, key: Sequence[str], version: str = "row_id") -
     return first_per_key(rows, key, F.desc(version))
 
 
-def split_off_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_off_repeats(rows: DataFrame, key: Sequence[str], among: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Stored rows in two parts: those that are surely the only one of their key, and the rest.
 
     Most keys of a history occur once, so only the small second part needs the shuffle of :func:`current_rows`. To tell
     them apart, only the keys' hashes are shuffled, and those that repeat are marked in a Bloom filter. All rows of a
     key land in the same part, and a full filter merely makes the second one larger.
+
+    ``among`` is a condition on the key. Rows that do not meet it go to the second part unexamined.
     """
+    is_examined = F.lit(True) if among is None else among
     hashed = rows.withColumn("_hash", F.xxhash64(*key))
     word = F.pmod("_hash", F.lit(_FILTER_WORDS))
     bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (32, 40, 48))
-    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    repeated = hashed.where(is_examined).groupBy("_hash").count().where("count > 1")
     marks = materialize(repeated.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _marks")))
     probed = hashed.withColumn("_word", word).join(F.broadcast(marks), "_word", "left")
-    is_alone = F.expr(f"(({bits}) & ~coalesce(_marks, 0L)) != 0")
-    return probed.where(is_alone).select(rows.columns), probed.where(~is_alone).select(rows.columns)
+    is_alone = is_examined & F.expr(f"(({bits}) & ~coalesce(_marks, 0L)) != 0")
+    return probed.where(is_alone).select(rows.columns), probed.where(~is_alone.eqNullSafe(True)).select(rows.columns)
 
 
 def current_figures(rows: DataFrame, key: Sequence[str], *figures: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stored tables with one folder per date or bucket, in Parquet or CSV, that are safe to write again."""
 
 import json
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
@@ -198,19 +199,19 @@ class DatedTable(PartitionedTable):
             current = current_rows(dealt, [*key, "_task"], version).drop(version, "_task")
             return self._as_stored(current).sortWithinPartitions(self._partition, *key)
 
-        def in_place(days: Calendar) -> DataFrame:
-            alone, repeats = split_off_repeats(history.where(days.contains(self.column)), key)
-            return self._as_stored(alone.drop(version)).unionByName(gathered(repeats, days))
-
-        is_scattered = ~Calendar(dense).contains(self.column) | F.isnull(self.column)
-        scattered = gathered(history.where(is_scattered), totals.keys() - dense)
         if not dense:
-            self._write_parts(scattered)
-        # With a file open for each of its dates, a task need not sort its rows, which could spill them all.
-        for start in range(0, len(dense), _OPEN_DATES):
-            rows = in_place(Calendar(dense[start : start + _OPEN_DATES]))
+            self._write_parts(gathered(history, totals))
+            return
+        # Each pass takes a stretch of dates, so that one scan finds both the repeats and the scattered dates in it.
+        later_starts = dense[_OPEN_DATES::_OPEN_DATES]
+        for number in range(len(later_starts) + 1):
+            days = {day for day in totals if bisect_right(later_starts, day) == number}
+            in_stretch = Calendar(days).contains(self.column)
+            rows = history.where(in_stretch if number else in_stretch | F.isnull(self.column))
+            alone, rest = split_off_repeats(rows, key, among=Calendar(days.intersection(dense)).contains(self.column))
+            # With a file open for each of its dates, a task need not sort its rows, which could spill them all.
             with session_setting(self.folder.spark, _OPEN_FILES, str(_OPEN_DATES + 1)):
-                self._write_parts(rows if start else rows.unionByName(scattered))
+                self._write_parts(self._as_stored(alone.drop(version)).unionByName(gathered(rest, days)))
 
 
 class DatedCsv(DatedTable):

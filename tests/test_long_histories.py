@@ -1,12 +1,14 @@
 """A long history reaches the warehouse without most of its rows being shuffled or sorted."""
 
 import random
+from datetime import date
 
 import pytest
 
 from chartlens.core import snapshots
 from chartlens.core.storage import Location
 from chartlens.plans import warehouse
+from chartlens.plans.workspace import Workspace
 from chartlens.sources import partitioned
 from tests.support import assert_same_rows, csv_file, day, frame, lookup, write_tables
 
@@ -65,6 +67,24 @@ def test_the_published_views_show_each_current_row_of_a_long_history_once(spark,
     assert_seeded_in_place(written_plans)
 
 
+@pytest.mark.parametrize(("open_dates", "passes"), [(32, 1), (2, 2)])
+def test_repeats_and_small_dates_come_from_one_scan(spark, tmp_path, monkeypatch, written_plans, open_dates, passes):
+    monkeypatch.setattr(partitioned, "_LEAST_FILE_ROWS", 10)
+    monkeypatch.setattr(partitioned, "_OPEN_DATES", open_dates)
+    sizes = {None: 2, day(1): 2, day(2): 12, day(3): 12, day(4): 2, day(5): 12, date.max: 2}
+    keys = [(dated, None, f"Act {n}" if n else None) for dated, size in sizes.items() for n in range(size)]
+    landed = list(enumerate(keys + [(dated, None, None) for dated in sizes]))
+    rows = [{**dict(zip(KEY, key)), "row_id": number, "youtube_subscribers": number} for number, key in landed]
+    versions = Workspace(spark, write_tables(tmp_path / "data", artist_daily=rows + rows[::5])).table("artist_daily")
+
+    table = partitioned.DatedTable(Location(spark, str(tmp_path / "fact")), versions.drop("row_id").schema)
+    table.replace_with_current(versions, KEY)
+    current = {key: (*key, number) for number, key in landed}
+    assert_same_rows(table.read().select(*KEY, "youtube_subscribers").collect(), current.values())
+    # A pass reads the keys, and then the rows that stay in place and those that are shuffled.
+    assert [plan.count("artist_daily.parquet") for plan in written_plans] == [1, 2] * passes
+
+
 def seed_interleaved(spark, folder, dates):
     """Seed a table from one task's history whose dates take turns, with two of each date's ten keys corrected."""
     columns = f"date_add(DATE '{day(1)}', int(id % {dates})) AS snapshot_date", f"id div {dates} % 10 AS act"
