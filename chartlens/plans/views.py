@@ -14,7 +14,8 @@ ARTIST_VIEWS = {
         FROM {source}
         WINDOW series AS (PARTITION BY agency, artist_name ORDER BY snapshot_date)
     """,
-    # Each snapshot's change over exactly seven days under the same, known agency.
+    # Each snapshot's change over exactly seven days under the same, known agency. It is ordered just like the series
+    # above, so that a query for the same figure in both views can scan and shuffle the snapshots once.
     "v_artist_metrics_7d": """
         SELECT snapshot_date, agency, artist_name, sub_agency, youtube_subscribers, youtube_total_views,
             wikipedia_pv_ja, wikipedia_pv_en,
@@ -24,7 +25,7 @@ ARTIST_VIEWS = {
                 AS views_delta_7d
         FROM {source}
         WINDOW week_before AS (
-            PARTITION BY agency, artist_name ORDER BY unix_date(snapshot_date) RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING
+            PARTITION BY agency, artist_name ORDER BY snapshot_date RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING
         )
     """,
     # Each agency's artists, subscribers, views and page views per day.

@@ -10,9 +10,10 @@ from chartlens.core.calendar import Calendar
 from chartlens.jobs import all_jobs
 from chartlens.operators import attribution, feeds, points
 from chartlens.plans import songs
+from chartlens.plans.views import ARTIST_VIEWS
 from chartlens.plans.workspace import Workspace
 from chartlens.rules import SCORING
-from tests.support import day, frame, lookup, plan_of, write_tables
+from tests.support import assert_same_rows, day, frame, lookup, plan_of, write_tables
 
 
 @pytest.mark.parametrize(
@@ -53,6 +54,28 @@ def test_a_body_is_checked_once_and_parsed_once(spark, awkward_dir, flatten):
     assert sum(step.count("from_json(") for step in steps if "FileScan" not in step) == 2
 
 
+def test_both_views_of_an_artists_series_share_one_scan_and_shuffle(spark, tmp_path):
+    # The date, agency and subscribers of each snapshot, and then its previous figure and its change over seven days.
+    series = [
+        (None, "North", 1, None, 0),
+        (day(1), "North", 10, 1, None),
+        (day(2), "North", None, 10, None),
+        (day(8), "North", 15, None, 5),
+        (day(9), "North", 20, 15, None),
+        (day(17), "North", 30, 20, None),
+        (day(1), None, 3, None, None),
+        (day(8), None, 4, 3, None),
+    ]
+    rows = [dict(zip(("snapshot_date", "agency", "youtube_subscribers"), snapshot)) for snapshot in series]
+    source = Workspace(spark, write_tables(tmp_path, artist_daily=rows)).table("artist_daily")
+    lagged = spark.sql(ARTIST_VIEWS["v_artist_daily_with_lag"], source=source)
+    weekly = spark.sql(ARTIST_VIEWS["v_artist_metrics_7d"], source=source)
+    key = ("snapshot_date", "agency")
+    both = lagged.select(*key, "youtube_subscribers_prev").union(weekly.select(*key, "subscribers_delta_7d"))
+    assert_same_rows(both.collect(), [(*snapshot[:2], figure) for snapshot in series for figure in snapshot[3:]])
+    assert "ReusedExchange" in plan_of(both)
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_an_act_with_a_third_of_all_chart_rows_is_joined_in_several_tasks(spark, settings):
     settings(
