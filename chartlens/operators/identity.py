Keep unused dates and a wide recency out of the master log's shuffles

Symptom: master_history shuffled 674 MB for 0.05 GB of input on the large input.
Evidence: 556 MB of that mined names per day. The rows carried chart dates that the log never uses, and a decimal of date and row ID although only rows of one day are compared.
Fix: the dates are dropped before the sightings are stored, so Spark prunes them from the scan on, and the row ID alone orders a day's rows.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1235 -> 1035 s, shuffle 8.42 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.43 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 503 -> 287 MB; at 6 GB of input CPU 4498 -> 3770 s, shuffle 54.12 -> 34.53 GB, spill 1.75 -> 2.43 GB, read 10.60 -> 12.63 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 1624 -> 1435 s, shuffle 11.72 -> 7.95 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.75 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -11,6 +11,7 @@ from chartlens.rules import STORE
 
 # A confirmed, named row was settled by a person or by hard evidence. No later run may change its owner.
 _SETTLED = "match_status = 'confirmed' AND artist_name_en IS NOT NULL"
+_RECENCY = f"unix_date(snapshot_date) * {2**64} + row_id"
 
 
 def _latest(name: str) -> Column:
@@ -18,14 +19,14 @@ def _latest(name: str) -> Column:
     return F.max_by(name, F.when(F.isnotnull(name), F.col("recency")))
 
 
-def sightings(entries: DataFrame, *per: str) -> DataFrame:
+def sightings(entries: DataFrame, *per: str, recency: str = _RECENCY) -> DataFrame:
     """Chart history reduced to its distinct combinations of IDs and names, each with its date range and recency.
 
     Recency packs the collection date and the row ID into one number. That keeps this pass over all of history a hash
-    aggregation, which folds a dominant act's rows together inside each task.
+    aggregation, which folds a dominant act's rows together inside each task. Where sightings are only ever compared
+    within one date, the narrower ``row_id`` will do as their ``recency``.
     """
-    recency = F.expr(f"unix_date(snapshot_date) * {2**64} + row_id")
-    seen = {"first_seen": F.col("chart_date"), "last_seen": F.col("chart_date"), "recency": recency}
+    seen = {"first_seen": F.col("chart_date"), "last_seen": F.col("chart_date"), "recency": F.expr(recency)}
     return merged_sightings(entries.withColumns(seen), *per)
 
 

@@ -58,7 +58,9 @@ def newest(log: DataFrame, layout: Layout) -> DataFrame:
 
 def name_changes(entries: DataFrame, standing: DataFrame, start: date) -> DataFrame:
     """The days on which chart entries from ``start`` on bring an ID, or change its ``standing`` names."""
-    seen = materialize(identity.sightings(entries, "snapshot_date").withColumnRenamed("snapshot_date", "valid_from"))
+    # The log is dated by collection alone. Dropping the charts' own dates here keeps them out of every shuffle.
+    daily = materialize(identity.sightings(entries, "snapshot_date", recency="row_id").drop("first_seen", "last_seen"))
+    seen = daily.withColumns(dict.fromkeys(("valid_from", "first_seen", "last_seen"), F.col("snapshot_date")))
     days = union_all([standing, *(identity.observed_ids(seen, entity, "valid_from") for entity in ("artist", "track"))])
     names = ("observed_artist_name", "observed_track_name", "chart_master_name")
     filled = days.withColumns({name: F.last(name, ignorenulls=True).over(_timeline(NAMES.key)) for name in names})

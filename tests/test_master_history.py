@@ -86,6 +86,18 @@ def test_runs_for_some_days_at_a_time_and_after_a_late_row_end_in_the_same_log(s
     assert min(file.parent.name for file in data_files(tmp_path / "master_log") - written) == f"valid_from={day(10)}"
 
 
+def test_names_are_mined_without_chart_dates_and_a_days_last_row_names_an_id(spark, tmp_path, written_plans):
+    def place(row_id, number, rank, title, track_id="t"):
+        row = {"row_id": row_id, "snapshot_date": day(number), "chart_rank": rank}
+        return row | {"line_track_id": track_id, "track_name": title}
+
+    rows = [place(-5, 1, 3, "Draft"), place(7, 1, 1, "Glow"), place(2**62, 1, 2, None), place(8, 1, None, "X", None)]
+    log = master_history(spark, data_folder(tmp_path, [*rows, *rows, place(1, 2, 1, "Later")]))
+    assert_same_rows(log.collect(), [("track_crosswalk", "line", "t", day(1), None, None, "Glow", "unmatched")])
+    [mining] = [plan for plan in written_plans if "line_track_id" in plan]
+    assert "chart_date#" not in mining and "decimal" not in mining
+
+
 def test_a_day_writes_only_what_it_changes_and_any_day_can_be_read_back(spark, tmp_path):
     def place(number, rank, artist_id, track_id, name, credit=None):
         ids = {"line_artist_id": artist_id, "line_track_id": track_id, "artist_name_master": credit}
