@@ -26,6 +26,7 @@ ARTIST_ID_COLUMNS = {STORE: "apple_artist_id", STREAMING: "line_artist_id", WEEK
 TRACK_ID_COLUMNS = {STORE: "apple_track_id", STREAMING: "line_track_id", WEEKLY: "spaceshower_song_id"}
 
 ISSUE = ("platform", *ISSUE_KEY)
+PLACE = (*ISSUE, "chart_rank")
 
 # Sketches with 2^14 registers err by under 1% and take at most 16 KB each.
 _SKETCH_PRECISION = 14
@@ -65,10 +66,13 @@ def current_entries(all_rows: DataFrame, *dealt_by: str) -> DataFrame:
     return current_rows(all_rows, [*ISSUE, "chart_rank", *dealt_by])
 
 
-def entries_by_date(all_rows: DataFrame, row_counts: Mapping[date, int]) -> DataFrame:
-    """The :func:`current_entries` of the dates that have a rough row count, each ``_task`` holding issues of one."""
+def entries_by_date(all_rows: DataFrame, row_counts: Mapping[date, int], together: Sequence[str] = ISSUE) -> DataFrame:
+    """The :func:`current_entries` of the dates that have a rough row count, each ``_task`` holding rows of one.
+
+    A task gets whole issues. Keeping only each ``PLACE`` ``together`` spreads a huge issue over its date's tasks.
+    """
     rows = all_rows.where(Calendar(row_counts).contains())
-    return current_entries(deal_by_date(rows, row_counts, ISSUE), "_task")
+    return current_entries(deal_by_date(rows, row_counts, together), "_task")
 
 
 def issue_sizes(all_rows: DataFrame, having: Column | None = None) -> DataFrame:

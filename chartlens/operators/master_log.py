@@ -56,10 +56,14 @@ def newest(log: DataFrame, layout: Layout) -> DataFrame:
     return first_per_key(log, layout.key, F.desc("valid_from"))
 
 
-def name_changes(entries: DataFrame, standing: DataFrame, start: date) -> DataFrame:
-    """The days on which chart entries from ``start`` on bring an ID, or change its ``standing`` names."""
+def name_changes(entries: DataFrame, standing: DataFrame, start: date, *dealt_by: str) -> DataFrame:
+    """The days on which chart entries from ``start`` on bring an ID, or change its ``standing`` names.
+
+    Entries that were ``dealt_by`` a column are reduced to their sightings where they lie.
+    """
+    sighted = identity.sightings(entries, "snapshot_date", *dealt_by, recency="row_id")
     # The log is dated by collection alone. Dropping the charts' own dates here keeps them out of every shuffle.
-    daily = materialize(identity.sightings(entries, "snapshot_date", recency="row_id").drop("first_seen", "last_seen"))
+    daily = materialize(sighted.drop("first_seen", "last_seen", *dealt_by))
     seen = daily.withColumns(dict.fromkeys(("valid_from", "first_seen", "last_seen"), F.col("snapshot_date")))
     days = union_all([standing, *(identity.observed_ids(seen, entity, "valid_from") for entity in ("artist", "track"))])
     names = ("observed_artist_name", "observed_track_name", "chart_master_name")

@@ -3,6 +3,7 @@
 Each ``update_...`` step saves the rows that it changes as a new edition under ``state/``, for later steps and runs.
 """
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -239,11 +240,12 @@ def _master_log(work: Workspace) -> DatedTable:
     return DatedTable(work.output / "master_log", STATES.ddl, "valid_from")
 
 
-def _log_days(work: Workspace, earlier: Calendar, days: Calendar) -> None:
-    """Derive some days of the log from their own chart rows and from the log of all ``earlier`` days."""
+def _log_days(work: Workspace, earlier: Calendar, row_counts: Mapping[date, int]) -> None:
+    """Derive the days that have a row count from their own chart rows and from the log of all ``earlier`` days."""
+    days = Calendar(row_counts)
     log, name_log = _master_log(work), DatedTable(work.output / "state" / "name_log", NAMES.ddl, "valid_from")
     standing_names = master_log.newest(name_log.read(earlier), NAMES)
-    names = materialize(master_log.name_changes(work.entries().where(days.contains()), standing_names, min(days)))
+    names = materialize(master_log.name_changes(work.entries(row_counts), standing_names, min(days), "_task"))
 
     def log_states() -> None:
         standing, roster = materialize(master_log.newest(log.read(earlier), STATES)), work.current("artists")
@@ -269,7 +271,8 @@ def master_history(
     inputs = {day: [stock.version(day) for stock in stocks] for day in days}
     if start := min(done.outdated(inputs), default=None):
         earlier = Calendar(day for day in done.days if day < start)
-        _log_days(work, earlier, Calendar(day for day in [*days, *done.days] if day >= start))
+        due = Calendar(day for day in [*days, *done.days] if day >= start)
+        _log_days(work, earlier, {day: sum(stock.row_count(day) for stock in stocks) for day in due})
         done.confirm(inputs)
     versions = master_log.with_valid_to(_master_log(work).read(done.days), STATES.key)
     return versions.select(*STATES.key, "valid_from", "valid_to", "artist_name_en", "track_name", "status")

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import cached_property
 
@@ -107,8 +107,13 @@ class Workspace:
         """All rows of the three chart tables in the long layout."""
         return charts.chart_rows(*(self.table(name) for name in CHART_TABLES))
 
-    def entries(self) -> DataFrame:
-        """The current rows of the three chart tables in the long layout."""
+    def entries(self, row_counts: Mapping[date, int] | None = None) -> DataFrame:
+        """The current rows of the three chart tables in the long layout.
+
+        Given some dates' rough ``row_counts``, only those dates, dealt out so that each ``_task`` holds rows of one.
+        """
+        if row_counts is not None:
+            return charts.entries_by_date(self.chart_rows(), row_counts, together=charts.PLACE)
         return charts.current_entries(self.chart_rows())
 
     def ranking_days(self, as_of: date | None = None) -> Calendar:

@@ -4,8 +4,10 @@ import random
 
 import pytest
 
+from chartlens.core import skew
 from chartlens.definitions import sql_for
 from chartlens.plans.masters import logged_master, master_history
+from chartlens.plans.workspace import Workspace
 from chartlens.schemas import CHART_TABLES, GROWN_MASTERS, TABLES
 from tests.support import assert_same_rows, connect, data_files, day, hashed_id, lookup, read_parquet, write_tables
 
@@ -120,3 +122,22 @@ def test_a_day_writes_only_what_it_changes_and_any_day_can_be_read_back(spark, t
     for number, status in ((2, "unmatched"), (3, "confirmed")):
         entries = logged_master(spark, data, tmp_path, "track_crosswalk", day(number))
         assert lookup(entries, "entry_id", "status") == {"t": status}
+
+
+def test_names_are_mined_with_one_shuffle_though_a_date_has_several_tasks(spark, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr(skew, "_MOST_TASK_ROWS", 6)
+    rows = [row | {"row_id": number} for number, row in enumerate(restless_charts(seed=3)[:48])]
+    unplaced = [row | {"row_id": 100 + row["row_id"], "chart_id": None, "chart_rank": None} for row in rows[::5]]
+    data = data_folder(tmp_path, rows + rows[::7] + unplaced)
+    assert_same_rows(master_history(spark, data).collect(), merged_day_by_day(data))
+    mining = [plan for plan in written_plans if "line_chart.parquet" in plan and "line_track_id" in plan]
+    assert [plan.count("Exchange") for plan in mining] == [1]
+
+
+def test_one_huge_issue_of_one_track_is_spread_over_its_dates_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "_MOST_TASK_ROWS", 100)
+    rows = [{"snapshot_date": day(1), "chart_id": "c", "chart_rank": rank, "line_track_id": "1"} for rank in range(400)]
+    entries = Workspace(spark, data_folder(tmp_path, rows)).entries({day(1): len(rows), day(2): 0})
+    sizes = [size for _, size in entries.groupBy("_task").count().collect()]
+    assert sum(sizes) == len(rows)
+    assert max(sizes) < 150
