@@ -50,6 +50,14 @@ def landing_day() -> Column:
     return F.coalesce(utc_date(F.unix_seconds("landed_at")), "snapshot_date")
 
 
+def census(rows: DataFrame) -> DataFrame:
+    """A stored table's ``row_count`` and ``last_row_id`` per date, landing day and the ``_task`` that reads them."""
+    placed = rows.withColumns({"landed_on": landing_day(), "_task": F.spark_partition_id()})
+    return placed.groupBy("snapshot_date", "landed_on", "_task").agg(
+        F.count("*").alias("row_count"), F.max("row_id").alias("last_row_id")
+    )
+
+
 def newest_date(rows: DataFrame) -> Column:
     """The greatest ``snapshot_date`` of the rows, as a scalar subquery."""
     return rows.agg(F.max("snapshot_date")).scalar()

@@ -25,6 +25,8 @@ from chartlens.schemas import CHART_TABLES, ISSUE_KEY
 from chartlens.sources.partitioned import DatedTable
 from chartlens.sources.state import SavedTable
 
+INDEX_TABLES = ("artist_daily", *CHART_TABLES)
+
 _FIRST_REPLAY_MARGIN = 7
 
 
@@ -45,12 +47,15 @@ class IndexLedger:
 
     ``index_restated`` follows from all rows. ``index_published`` ranks each day on the rows that had landed by its end,
     in UTC, as a run on that day did. A change to the pool or the rules changes every day of both.
+    ``censuses`` of the ``INDEX_TABLES`` are as in ``take_inventory``.
     """
 
-    def __init__(self, work: Workspace, rules: IndexRules = INDEX) -> None:
+    def __init__(
+        self, work: Workspace, rules: IndexRules = INDEX, censuses: Mapping[str, DataFrame] | None = None
+    ) -> None:
         self.work = work
         self.rules = rules
-        self._inventory = take_inventory(work, tables=("artist_daily", *CHART_TABLES))
+        self._inventory = take_inventory(work, tables=INDEX_TABLES, censuses=censuses)
         self._weekly_issues = _weekly_issues(work, self._inventory["weekly_chart"])
         self._pool = index_pool(work.current("artists"))
         self._pool_version = tuple(self._pool.selectExpr("count(*)", "bit_xor(xxhash64(*))").first())

@@ -60,24 +60,33 @@ def _is_whole(work: Workspace, inventory: Mapping[str, Inventory]) -> bool:
 
 
 def take_inventory(
-    work: Workspace, run_date: date | None = None, tables: Sequence[str] = SNAPSHOT_TABLES
+    work: Workspace,
+    run_date: date | None = None,
+    tables: Sequence[str] = SNAPSHOT_TABLES,
+    censuses: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, Inventory]:
     """Bring the saved inventory of some snapshot tables up to date, and return it.
 
     Only rows above the last greatest ``row_id`` are read; Parquet's statistics skip the rest. The tables' sizes, which
     cost only their footers, then show whether anything else has changed, and if so all rows are counted afresh. A table
     that is new to the inventory is read whole, and so needs no such check. Corrections land as new rows, so a row that
-    is edited in place goes unnoticed.
+    is edited in place goes unnoticed. A table is not read whole if its ``census`` is among the ``censuses``.
     """
     saved = SavedTable(work.output / "state" / "arrivals", _ARRIVALS)
 
+    def new_rows(name: str, stock: Inventory) -> DataFrame:
+        if censuses and name in censuses and stock.last_row_id is None:
+            return censuses[name]
+        return (
+            work.table(name)
+            .where(F.lit(True) if stock.last_row_id is None else F.col("row_id") > stock.last_row_id)
+            .withColumns({"landed_on": landing_day(), "row_count": F.lit(1), "last_row_id": F.col("row_id")})
+        )
+
     def updated(known: DataFrame) -> dict[str, Inventory]:
         before = _by_table(known, tables)
         arrivals = [
-            work.table(name)
-            .where(F.lit(True) if stock.last_row_id is None else F.col("row_id") > stock.last_row_id)
-            .withColumns({"dataset": F.lit(name), "landed_on": landing_day(), "row_count": F.lit(1)})
-            .select("dataset", "snapshot_date", "landed_on", "row_count", F.col("row_id").alias("last_row_id"))
+            new_rows(name, stock).withColumn("dataset", F.lit(name)).select(known.columns)
             for name, stock in before.items()
         ]
         dates = union_all([known, *arrivals]).groupBy("dataset", "snapshot_date", "landed_on")

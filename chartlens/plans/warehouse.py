@@ -14,7 +14,7 @@ from chartlens.core.snapshots import current_rows, newest_snapshot
 from chartlens.core.storage import Location, literal_rows, no_rows
 from chartlens.operators import audit, songs
 from chartlens.plans.day_workspace import DayWorkspace
-from chartlens.plans.index_ledger import IndexLedger
+from chartlens.plans.index_ledger import INDEX_TABLES, IndexLedger
 from chartlens.plans.songs import SONG_LISTS
 from chartlens.plans.views import ARTIST_VIEWS, SONG_VIEWS, publish_views
 from chartlens.plans.workspace import Workspace
@@ -204,6 +204,8 @@ def publish_warehouse_catalog(
     """Load the warehouse, add the weekly chart and the index, publish all by name, and count what each name shows."""
     work, store = _open(spark, data_dir, output_dir)
     catalog = Catalog.of(store.folder, table_schema, view_schema)
+    # New facts and the index both start by counting a history's rows per date, which one scan does for the two.
+    censuses = store.count_histories({name: work.table(name) for name in INDEX_TABLES})
 
     def weekly_chart(name: str) -> DataFrame:
         rows, layout = work.table("weekly_chart"), TABLES["weekly_chart"]
@@ -215,7 +217,7 @@ def publish_warehouse_catalog(
         return table.read()
 
     def index(name: str) -> DataFrame:
-        members = IndexLedger(work).restated().withColumnRenamed("as_of", "snapshot_date")
+        members = IndexLedger(work, censuses=censuses).restated().withColumnRenamed("as_of", "snapshot_date")
         table = DatedTable(store.folder / name, members.schema)
         table.synchronize(members, table.days())
         make_readable(table)

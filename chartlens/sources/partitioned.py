@@ -183,14 +183,19 @@ class DatedTable(PartitionedTable):
         return [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
     @frees_scratch
-    def replace_with_current(self, history: DataFrame, key: Sequence[str], version: str = "row_id") -> None:
+    def replace_with_current(
+        self, history: DataFrame, key: Sequence[str], version: str = "row_id", census: DataFrame | None = None
+    ) -> None:
         """Replace the dates of a stored history with its current rows, less their ``version``. The key has the date.
 
         A task that reads many rows of a date writes them itself, but for keys that repeat. Only those, and dates that
         would so end up in many small files, are shuffled, and only once, in whatever order the history is stored.
+        The history's ``census``, if the caller has one, saves the scan that tells such dates apart.
         """
-        per_task = history.select(self.column, F.spark_partition_id().alias("_task")).groupBy(self.column, "_task")
-        sizes = per_task.count().dropna().groupBy(self.column).agg(F.sum("count"), F.avg("count")).collect()
+        if census is None:
+            census = history.select(self.column, F.spark_partition_id().alias("_task"), F.lit(1).alias("row_count"))
+        per_task = census.groupBy(self.column, "_task").agg(F.sum("row_count").alias("count"))
+        sizes = per_task.dropna().groupBy(self.column).agg(F.sum("count"), F.avg("count")).collect()
         totals = {day: total for day, total, _ in sizes}
         dense = sorted(day for day, _, file_rows in sizes if file_rows >= _LEAST_FILE_ROWS)
 

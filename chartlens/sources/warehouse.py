@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartlens.core.calendar import Calendar
 from chartlens.core.frames import conform, first_per_key, union_all
 from chartlens.core.scratch import materialize
-from chartlens.core.snapshots import current_rows
+from chartlens.core.snapshots import census, current_rows
 from chartlens.core.storage import Location, read_parquet
 from chartlens.errors import MissingInputError
 from chartlens.functions.parsing import parse_as
@@ -178,12 +178,24 @@ class Warehouse:
     def __init__(self, folder: Location, loaded_at: datetime) -> None:
         self.folder = folder
         self.loaded_at = loaded_at
+        self._censuses: dict[str, DataFrame] = {}
 
     def table(self, fact: Fact) -> DatedTable:
         """The stored table of a fact."""
         columns = ", ".join(f"{name} {kind}" for name, kind in fact.types.items())
         return DatedTable(self.folder / fact.name, f"{columns}, {_LOAD_COLUMNS}")
 
+    def count_histories(self, histories: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """The stored ``census`` of each of the histories that a new fact starts from. :meth:`prepare` reuses it."""
+
+        def count(name: str) -> None:
+            self._censuses[name] = materialize(census(histories[name]))
+
+        new = {fact.history for fact in SNAPSHOT_FACTS if not (self.table(fact).folder / _CREATED).exists()}
+        if counts := [partial(count, name) for name in histories if name in new]:
+            run_concurrently(self.folder.spark, *counts)
+        return dict(self._censuses)
+
     def prepare(self, fact: Fact, history: Callable[[str], DataFrame] | None = None) -> None:
         """Create a fact, and finish an interrupted load.
 
@@ -205,7 +217,7 @@ class Warehouse:
             if (table.folder / _CREATED).exists():
                 table.rewrite(Calendar.of(history(fact.history)), beneath)
             else:
-                table.replace_with_current(rows, fact.key)
+                table.replace_with_current(rows, fact.key, census=self._censuses.get(fact.history))
             (table.folder / _SEEDED).touch()
         if not (table.folder / _CREATED).exists():
             make_readable(table)
